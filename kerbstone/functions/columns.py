@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def mapped(key: ColumnOrName, table: Mapping) -> Column:
     """The value that a small constant table has for ``key``, or null."""
     entries = F.create_map(*(F.lit(item) for item in chain.from_iterable(table.items())))

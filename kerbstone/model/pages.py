@@ -119,3 +119,6 @@ STATIC = PageKind("static", "statics", 820, _fields(_STATIC_LAYOUT))
 
 # In the order in which pages of the same instant count as captured.
 PAGE_KINDS = (PHYSICS, GRAPHICS, STATIC)
+
+TOPIC_NAMES = {kind.name: kind.topic for kind in PAGE_KINDS}
+BRONZE_TABLES = {kind.topic: kind.table for kind in PAGE_KINDS}

@@ -67,3 +67,14 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(fetched) > limit:
         raise ValueError(f"more than {limit} {what}")
     return fetched
+
+
+class VerificationError(RuntimeError):
+    """A job found that what it wrote is not what it meant to write."""
+
+
+def require_none(offenders: DataFrame, problem: str) -> None:
+    """Fail, with the number of ``offenders`` and an example, unless there are none."""
+    count, example = offenders.agg(F.count("*"), F.first(F.struct("*"))).first()
+    if count:
+        raise VerificationError(f"{count} rows {problem}, such as {example.asDict()}")

@@ -10,8 +10,9 @@ from kerbstone.functions.times import WINDOW_MS, calendar_parts, floor_ms
 
 STREAM = ("topic", "usuario_id", "session_id")
 WINDOW = (*STREAM, "start_ms", "end_ms")
-PARTITIONS = ("usuario_id", "session_id", "year", "month", "day", "hour")
-CALENDAR_DDL = "year bigint, month bigint, day bigint, hour bigint"
+CALENDAR = ("year", "month", "day", "hour")
+CALENDAR_DDL = ", ".join(f"{name} bigint" for name in CALENDAR)
+PARTITIONS = ("usuario_id", "session_id", *CALENDAR)
 
 # What events without a user or a session are filed under.
 FALLBACK_IDS = {"usuario_id": "unknown", "session_id": "no_session"}

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 class FileSystem:
     """Hadoop's view of the store that holds ``root``."""
@@ -21,11 +23,17 @@ class FileSystem:
         """Create an empty marker file."""
         self._store.createNewFile(self._path(path))
 
-    def subfolders(self, path: str, holding: str | None = None) -> list[str]:
-        """The names in the folder ``path``; with ``holding``, of folders that have that entry."""
-        pattern = f"{literal_path(path)}/*" + (f"/{holding}" if holding else "")
-        found = [status.getPath() for status in self._store.globStatus(self._path(pattern)) or ()]
-        return sorted((entry.getParent() if holding else entry).getName() for entry in found)
+    def names(self, path: str) -> list[str]:
+        """What a folder holds, sorted; nothing if it does not exist."""
+        return sorted(found.rsplit("/", 1)[1] for found in self._glob(path, "*"))
+
+    def nested_names(self, path: str) -> list[tuple[str, str]]:
+        """Each subfolder's name paired with each name in it, sorted."""
+        return sorted(tuple(found.rsplit("/", 2)[1:]) for found in self._glob(path, "*/*"))
+
+    def _glob(self, path: str, pattern: str) -> list[str]:
+        statuses = self._store.globStatus(self._path(f"{literal_path(path)}/{pattern}"))
+        return [status.getPath().toString() for status in statuses or ()]
 
 
 def literal_path(path: str) -> str:
@@ -37,4 +45,4 @@ def folder_name(value: object) -> str:
     """A value as Spark spells it in the name of a partition folder."""
     if value is None or value == "":
         return "__HIVE_DEFAULT_PARTITION__"
-    return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", str(value))
+    return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))

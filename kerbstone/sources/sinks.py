@@ -7,10 +7,13 @@ before intact. Each table takes one writer at a time.
 from __future__ import annotations
 
 import secrets
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +27,14 @@ from kerbstone.sources.filesystem import FileSystem, folder_name, literal_path
 MAX_TOUCHED_PARTITIONS = 10_000
 COMMIT_MARKER = "_COMMITTED"
 
+# How a failed write reaches Python.
+WRITE_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("r")).select("r.*").limit(0)
+    row = F.lit(None).cast(T.StructType.fromDDL(schema))
+    return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:
@@ -40,6 +47,11 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def partitioned(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer of one file per partition, except that it splits a hot one among several tasks."""
+    return appender(rows.hint("rebalance", *columns) if columns else rows).partitionBy(*columns)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows and holds each ``key`` once.
@@ -72,10 +84,7 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what the table holds."""
         rows = rows.select(*map(quoted, T.StructType.fromDDL(self.schema).names))
-        if self.partition_by:
-            # One file per partition, except that a hot partition is split among several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        appender(rows).partitionBy(*self.partition_by).save(self.path, self.table_format)
+        partitioned(rows, self.partition_by).save(self.path, self.table_format)
 
     def _folders_for(self, rows: DataFrame) -> list[str]:
         """The existing folders that could hold copies of ``rows``."""
@@ -114,25 +123,33 @@ class Snapshots:
         self.path = path
         self._files = FileSystem(spark, path)
 
-    def commit(self, **tables: DataFrame) -> None:
+    def commit(self, /, **tables: DataFrame | DataFrameWriter) -> None:
         """Replace the given tables and leave the others as they are."""
-        taken = [int(name) for name in self._files.subfolders(self.path) if name.isdigit()]
+        taken = [int(name) for name in self._files.names(self.path) if name.isdigit()]
         folder = f"{self.path}/{max(taken, default=0) + 1:010d}"
-        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
+        writers = {name: t.write if isinstance(t, DataFrame) else t for name, t in tables.items()}
+        writes = [partial(writer.parquet, f"{folder}/{name}") for name, writer in writers.items()]
         run_together(self.spark, writes)
         self._files.mark(f"{folder}/{COMMIT_MARKER}")
 
+    def history(self) -> dict[str, list[str]]:
+        """For each table, the folders of its committed versions, oldest first."""
+        entries = self._files.nested_names(self.path)
+        committed = {version for version, name in entries if name == COMMIT_MARKER}
+        folders = defaultdict(list)
+        for version, name in entries:
+            if version in committed and name != COMMIT_MARKER:
+                folders[name].append(f"{self.path}/{version}/{name}")
+        return dict(folders)
+
     def versions(self, name: str) -> list[str]:
-        """The folders of all committed versions of a table, oldest first."""
-        committed = set(self._files.subfolders(self.path, holding=COMMIT_MARKER))
-        written = self._files.subfolders(self.path, holding=name)
-        return [f"{self.path}/{version}/{name}" for version in written if version in committed]
+        return self.history().get(name, [])
 
     def load(self, folders: Sequence[str], schema: str) -> DataFrame:
         """The rows of some ``versions`` together."""
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The table's newest version; empty before its first commit."""

@@ -8,19 +8,31 @@ from kerbstone.model.schemas import TABLES
 from kerbstone.session import apply_defaults
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema; it may be one file or a folder of files."""
     apply_defaults(spark)
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of the files that it has and gains."""
+    return stream_files(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """One Parquet file, or all those under a folder, as a stream."""
     apply_defaults(spark)
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only as a pattern, and the braces make the name one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
