@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import ColumnOrName, stable_uuid
 from kerbstone.functions.times import plus_hours
 from kerbstone.operators.joins import lookup
+from kerbstone.settings import require
 
 # The reasons that revoked rows carry.
 USER_MOVED = "user logged in from another machine"
@@ -32,8 +33,13 @@ class Policy:
     token_secret: str = field(default_factory=secrets.token_hex, repr=False)
 
     def __post_init__(self) -> None:
-        if self.session_hours <= 0 or self.token_hours <= 0 or not self.token_secret:
-            raise ValueError("lifetimes must be positive and the token secret must not be empty")
+        require(
+            {
+                "session_hours must be positive": self.session_hours > 0,
+                "token_hours must be positive": self.token_hours > 0,
+                "token_secret must not be empty": self.token_secret,
+            }
+        )
 
     def token_text(self, token_id: ColumnOrName) -> Column:
         return F.sha2(F.concat_ws(":", token_id, F.lit(self.token_secret)), 256)

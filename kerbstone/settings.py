@@ -40,7 +40,7 @@ class ProducerSettings:
     files_per_batch: int | None = None
 
     def __post_init__(self) -> None:
-        _require(
+        require(
             {
                 "data_dir is required": self.data_dir.strip(),
                 "target is required": self.target.strip(),
@@ -89,7 +89,7 @@ class ConsumerSettings:
 
     def __post_init__(self) -> None:
         named = ("earliest", "latest") if self.broker.startswith(KAFKA_SCHEME) else ("earliest",)
-        _require(
+        require(
             {
                 "broker is required": self.broker.strip(),
                 "broker addresses must be host:port": _is_location(self.broker),
@@ -113,7 +113,8 @@ class ConsumerSettings:
         return self.window_seconds * SECOND_MS
 
 
-def _require(rules: Mapping[str, object]) -> None:
+def require(rules: Mapping[str, object]) -> None:
+    """Fail with the wording of each rule whose value is false."""
     if broken := [rule for rule, kept in rules.items() if not kept]:
         raise SettingsError("; ".join(broken))
 

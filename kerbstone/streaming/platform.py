@@ -82,3 +82,10 @@ def capture_to_bronze_end_to_end(
 ) -> DataFrame:
     """Run the whole platform, from raw pages through topics to bronze, and account for each page."""
     return run_platform(spark, data_dir, output_folder(spark, target))
+
+
+def capture_to_bronze_over_avro(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Run the whole platform with binary Avro bodies on the topics, and account for each page."""
+    return run_platform(spark, data_dir, output_folder(spark, target), body_format="avro")
