@@ -15,7 +15,7 @@ DAY_MS = 24 * HOUR_MS
 # The default length of a landing window.
 WINDOW_MS = 5 * MINUTE_MS
 
-_ISO_LOCAL = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_ISO_LOCAL = r"\A(\d{4}|[+-]\d{4,6})-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -39,6 +39,11 @@ def utc_date(ms: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(ms, DAY_MS).try_cast("int"))
 
 
+def date_of(moment: ColumnOrName) -> Column:
+    """The UTC date of a timestamp."""
+    return utc_date(F.unix_millis(moment))
+
+
 def calendar_parts(ms: ColumnOrName) -> dict[str, Column]:
     """The year, month, day and hour of ``ms``, by name."""
     date = utc_date(ms)

@@ -15,10 +15,10 @@ from kerbstone.session import checkpoint
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow each ``node`` along ``successor`` to a node whose successor is null.
 
-    Every successor must be a node. Returns ``node``, that ``last`` node and the ``hops`` to it; both
-    are null for nodes on or leading into a loop. Each pass doubles the distance that a node has
-    looked ahead. As long as any chain is unfinished, its nearest node finishes in the next pass, so
-    a pass that finishes none leaves only loops.
+    Every successor must be a node. Returns ``node``, that ``last`` node and the ``hops`` to it;
+    both are null for nodes on or leading into a loop. Each pass doubles the distance that a node
+    has looked ahead. As long as any chain is unfinished, its nearest node finishes in the next
+    pass, so a pass that finishes none leaves only loops.
     """
     reach = links.selectExpr(
         "node",

@@ -43,12 +43,11 @@ def as_of(
     is one sort and no pairing of rows. ``like`` is as for ``Timeline``.
     """
     wants = F.col("_wants")
-    both_roles = F.explode(F.lit([False, True]))
-    sample = (rows if like is None else like).withColumn("_wants", both_roles)
+    sample = (rows if like is None else like).withColumn("_wants", F.hash(tiebreak) > 0)
     timeline = Timeline(keys, [time, "_wants", tiebreak], sample)
 
     roles = (
-        rows.withColumn("_wants", both_roles)
+        rows.withColumn("_wants", F.explode(F.lit([False, True])))
         .where(F.when(wants, wanted).otherwise(offered.isNotNull()))
         .withColumn(name, F.when(~wants, offered))
     )

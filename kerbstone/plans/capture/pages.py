@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies, mapped
 from kerbstone.functions.pages import decode_page
-from kerbstone.functions.times import utc_date
+from kerbstone.functions.times import date_of
 from kerbstone.model.pages import GRAPHICS, PAGE_KINDS, PHYSICS, STATIC, PageKind
 from kerbstone.model.schemas import TABLES
 from kerbstone.session import output_folder
@@ -51,7 +51,7 @@ class PageQuarantine:
         details = {
             "got_bytes": _got_bytes(),
             "want_bytes": _want_bytes(),
-            "date": utc_date(F.unix_millis("captured_at")),
+            "date": date_of("captured_at"),
         }
         self.table.append_missing(pages.where(F.col("reason").isNotNull()).withColumns(details))
 

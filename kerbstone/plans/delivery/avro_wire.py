@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies
 from kerbstone.functions.frames import frame, frame_body, frame_schema_id
-from kerbstone.operators.rows import require_none, spread
+from kerbstone.operators.rows import require_none
 from kerbstone.session import output_folder
 from kerbstone.sources.bodies import AvroBodies, decoded
 from kerbstone.sources.registry import SchemaRegistry, read_registry
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
-
-
-def _fingerprint(data: list[Column]) -> Column:
-    """A hash of whichever of ``data`` is not null."""
-    return F.xxhash64(F.lit(0), *data)
+from kerbstone.sources.topics import topics_in
 
 
 def encode_events(events: DataFrame, registry: SchemaRegistry) -> DataFrame:
@@ -27,21 +23,20 @@ def encode_events(events: DataFrame, registry: SchemaRegistry) -> DataFrame:
         {"no_schema": ~F.col("topic").isin(*bodies.by_topic), "incomplete": F.isnull("body")},
         otherwise="encoded",
     )
-    fingerprint = _fingerprint([bodies.datum(topic) for topic in bodies.by_topic])
-    return events.withColumn("body", bodies.encode()).select(
-        "record_id",
-        outcome.alias("outcome"),
-        frame(registry.latest_id("topic"), "body").alias("msg_value"),
-        fingerprint.alias("fingerprint"),
+    value = frame(registry.latest_id("topic"), "body").alias("msg_value")
+    return bodies.encode(events).select(
+        "record_id", "topic", outcome.alias("outcome"), value, "fingerprint"
     )
 
 
 def altered_messages(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Those of ``encode_events`` that, decoded by their frame's schema id, are something else."""
+    encoded = messages.where(F.col("outcome") == "encoded")
+    used = {s.schema_id: s for s in map(registry.by_topic.get, topics_in(encoded))}
     schema_id, body = frame_schema_id("msg_value"), frame_body("msg_value")
-    schemas = {schema.schema_id: schema for schema in AvroBodies(registry).by_topic.values()}
-    found = _fingerprint([decoded(schema, schema_id, body) for schema in schemas.values()])
-    return messages.where((F.col("outcome") == "encoded") & (found != F.col("fingerprint")))
+    # At most one of these is not null, and nulls leave a hash as it is.
+    values = [decoded(schema, schema_id, body) for schema in used.values()]
+    return encoded.where(F.xxhash64(*values, F.lit(None)) != F.col("fingerprint"))
 
 
 def avro_wire_round_trip(
@@ -52,7 +47,7 @@ def avro_wire_round_trip(
     Fails if any written message decodes to something other than what was encoded.
     """
     registry = read_registry(spark, data_dir)
-    encoded = encode_events(spread(read_table(spark, data_dir, "telemetry_events")), registry)
+    encoded = encode_events(read_table(spark, data_dir, "telemetry_events"), registry)
     written = Snapshots(spark, f"{output_folder(spark, target)}/wire").replace("messages", encoded)
     require_none(altered_messages(written, registry).select("record_id"), "changed on the wire")
     body = frame_body("msg_value")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.text import non_empty
 from kerbstone.model.schemas import POSITION
 from kerbstone.operators.timeline import Timeline, previous
-from kerbstone.plans.ingest.messages import decode_messages, is_readable
+from kerbstone.plans.ingest.messages import is_readable, read_decoded
 from kerbstone.sources.registry import read_registry
 from kerbstone.sources.tables import read_table
 
@@ -34,14 +34,15 @@ def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     last_readable = F.max(F.when(is_readable(), F.col("msg_offset"))).alias("last_consumed_offset")
-    return coverage.join(decode_messages(polls).groupBy(*partition).agg(last_readable), partition)
+    progress = read_decoded(spark, data_dir).groupBy(*partition).agg(last_readable)
+    return coverage.join(progress, partition)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which schema versions each topic carries, when, and from how many users."""
     version = read_registry(spark, data_dir).version("schema_id")
     return (
-        decode_messages(read_table(spark, data_dir, "topic_messages"))
+        read_decoded(spark, data_dir)
         .where(is_readable())
         .select(*POSITION, "broker_ts", "schema_id", "usuario_id")
         .distinct()

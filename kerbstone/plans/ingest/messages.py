@@ -15,8 +15,9 @@ from kerbstone.functions.envelopes import (
 from kerbstone.functions.frames import frame_body, frame_problem, frame_schema_id
 from kerbstone.functions.json_text import document, parse_document
 from kerbstone.functions.text import non_empty, utf8_text
-from kerbstone.functions.times import utc_date
+from kerbstone.functions.times import date_of
 from kerbstone.model.schemas import ENVELOPE, POSITION, TABLES
+from kerbstone.operators.rows import spread
 from kerbstone.session import output_folder
 from kerbstone.sources.bodies import Bodies, JsonBodies
 from kerbstone.sources.registry import read_registry
@@ -35,10 +36,11 @@ def decode_messages(messages: DataFrame, bodies: Bodies | None = None) -> DataFr
     """
     problem = frame_problem("msg_value")
     body = F.when(problem.isNull(), frame_body("msg_value"))
+    text = (bodies or JsonBodies()).as_json(F.col("schema_id"), body)
     envelope = F.col("envelope")
     return (
         messages.withColumn("schema_id", F.when(problem.isNull(), frame_schema_id("msg_value")))
-        .withColumn("text", computed_once((bodies or JsonBodies()).as_json(F.col("schema_id"), body)))
+        .withColumn("text", computed_once(text))
         .withColumn("parsed", computed_once(parse_document("text", ENVELOPE_FIELDS)))
         .withColumn("envelope", document(F.col("parsed")))
         .withColumns(
@@ -52,6 +54,11 @@ def decode_messages(messages: DataFrame, bodies: Bodies | None = None) -> DataFr
     )
 
 
+def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll in ``topic_messages``, decoded."""
+    return decode_messages(spread(read_table(spark, data_dir, "topic_messages")))
+
+
 def is_readable() -> Column:
     return F.isnull("reason")
 
@@ -80,13 +87,13 @@ class MessageQuarantine:
     def add(self, decoded: DataFrame) -> None:
         """Keep the unreadable ones among decoded messages."""
         rejected = decoded.where(~is_readable()).dropDuplicates(list(POSITION))
-        self.table.append_missing(rejected.withColumn("date", utc_date(F.unix_millis("broker_ts"))))
+        self.table.append_missing(rejected.withColumn("date", date_of("broker_ts")))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the broker messages that cannot be decoded, with the reason."""
     quarantine = MessageQuarantine(spark, output_folder(spark, target))
-    quarantine.add(decode_messages(read_table(spark, data_dir, "topic_messages")))
+    quarantine.add(read_decoded(spark, data_dir))
     size = F.octet_length("msg_value").alias("value_bytes")
     return quarantine.table.read().select(*POSITION, "reason", size, "schema_id")
 
@@ -95,7 +102,7 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unframe broker messages into flat envelope records with their key and their schema."""
     registry = read_registry(spark, data_dir)
     return (
-        decode_messages(read_table(spark, data_dir, "topic_messages"))
+        read_decoded(spark, data_dir)
         .where(is_readable())
         .select(
             *POSITION,

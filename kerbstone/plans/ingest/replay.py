@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies
+from kerbstone.model.schemas import POSITION
 from kerbstone.operators.rows import first_per_key, stack
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.plans.ingest.saved_windows import SavedWindows, parse_windows, window_records
@@ -27,7 +29,10 @@ WINDOW_SUFFIX = ".wal"
 
 
 def replay_windows(
-    files: DataFrame, bronze: BronzeStore, landed: DataFrame | None = None
+    files: DataFrame,
+    bronze: BronzeStore,
+    landed: DataFrame | None = None,
+    identity: Sequence[str] = RECORD_IDENTITY,
 ) -> DataFrame:
     """Append the records of window documents that neither ``bronze`` nor ``landed`` holds.
 
@@ -35,13 +40,19 @@ def replay_windows(
     and how many of its records were ``appended`` and ``skipped``; a corrupt file stops nothing.
     """
     windows = parse_windows(files)
-    records = first_per_key(window_records(windows, *FILE), RECORD_IDENTITY, [*FILE, "record_no"])
+    records = first_per_key(window_records(windows, *FILE), identity, [*FILE, "record_no"])
     if landed is not None:
-        known = with_fallback_ids(landed).select(*RECORD_IDENTITY).distinct()
-        records = records.join(known, list(RECORD_IDENTITY), "left_anti")
+        known = with_fallback_ids(landed).select(*identity).distinct()
+        records = records.join(known, list(identity), "left_anti")
     records = checkpoint(with_fallback_ids(records).withColumn("table", bronze.table_name()))
 
-    appends = [partial(_append_new, bronze, name, records) for name in topics_in(records, "table")]
+    def append_new(name: str) -> DataFrame:
+        """The result stays as it was before the append: a read lists its files when it is made."""
+        new = bronze.table(name).missing(records.where(F.col("table") == name), identity)
+        bronze.append(name, new)
+        return new
+
+    appends = [partial(append_new, name) for name in topics_in(records, "table")]
     appended = stack([records.limit(0), *run_together(bronze.spark, appends)])
     status = first_that_applies(
         {"corrupt": ~F.col("is_readable"), "empty": F.col("records") == 0}, otherwise="replayed"
@@ -58,17 +69,13 @@ def replay_windows(
     return report
 
 
-def _append_new(bronze: BronzeStore, name: str, records: DataFrame) -> DataFrame:
-    """The result stays as it was before the append: a read lists its files when it is made."""
-    new = bronze.table(name).missing(records.where(F.col("table") == name), RECORD_IDENTITY)
-    bronze.append(name, new)
-    return new
-
-
 def replay_pending(saved: SavedWindows, bronze: BronzeStore) -> None:
-    """Replay what a consumer has saved and not replayed yet."""
+    """Replay what a consumer has saved and not replayed yet.
+
+    Its records know their place on the broker, so bronze ends up as if the writes had never failed.
+    """
     if saves := saved.pending():
-        replay_windows(saved.read(saves), bronze)
+        replay_windows(saved.read(saves), bronze, identity=POSITION)
         saved.mark_replayed(saves)
 
 

@@ -1,130 +1,163 @@
-"""The silver layer, kept current by merging in one day of messages at a time."""
+"""The silver layer, kept current by merging in the messages of each new day."""
 
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import parse_payload, payload_columns
-from kerbstone.functions.times import utc_date
+from kerbstone.functions.times import date_of
 from kerbstone.model.pages import PAGE_KINDS, PageKind
 from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, POSITION, POSITION_DDL
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import collect_bounded, first_per_key, stack
+from kerbstone.operators.rows import collect_bounded, first_per_key
 from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable
 from kerbstone.plans.racing.samples import EVENT_KEY, USER_SESSION
-from kerbstone.session import cached, output_folder
+from kerbstone.session import cached, checkpoint, output_folder
+from kerbstone.sources.filesystem import folder_name
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
+from kerbstone.sources.topics import topics_in
 
 MAX_LOAD_DAYS = 100_000
 
 # Where an id is empty, only the event time tells events apart; elsewhere ``apart`` is 0.
 IDENTITY = (*EVENT_KEY, "apart")
+COUNTS = ("copies", "last_seen")
 
 # The fields of all page kinds together, so that one parse types a payload of any topic. The two
 # names that are a float in physics and an integer in graphics are stored as floats.
 ANY_PAYLOAD = tuple({f.name: f for kind in reversed(PAGE_KINDS) for f in kind.fields}.values())
 
-_CHANGES_DDL = ", ".join(
-    [POSITION_DDL, ENVELOPE_DDL, "apart bigint, is_insert boolean, load_day date"]
-    + ["copies bigint, last_seen timestamp"]
-    + [f"{field.name} {field.data_type.simpleString()}" for field in ANY_PAYLOAD]
-)
+_COUNTS_DDL = "load_day date, copies bigint, last_seen timestamp"
+_SCHEMAS = {
+    "events": ", ".join(
+        [POSITION_DDL, ENVELOPE_DDL, "apart bigint", _COUNTS_DDL]
+        + [f"{field.name} {field.data_type.simpleString()}" for field in ANY_PAYLOAD]
+    ),
+    "ledger": (
+        "topic string, usuario_id string, session_id string, event_id string, apart bigint, "
+        f"is_insert boolean, {_COUNTS_DDL}"
+    ),
+}
+
+
+def _load_day() -> Column:
+    return date_of("broker_ts").alias("load_day")
 
 
 class SilverEvents:
     """Typed events under ``<target>/silver_events``, each once, with how often it was sent.
 
-    A load commits the new events and, for known ones, only their new ``copies`` and ``last_seen``.
-    Reading applies those few updates, so no load rewrites the wide rows of an earlier one.
+    A *load* is the messages that the broker took on one UTC day. It inserts its new events into
+    their topic's table, and notes the ``COUNTS`` of every event that it saw in a narrow ledger.
+    Reading applies the ledger's few updates, so no load rewrites the wide rows of an earlier one.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._loads = Snapshots(spark, f"{target}/silver_events")
+        self._commits = Snapshots(spark, f"{target}/silver_events")
 
-    def last_day(self) -> date | None:
-        """The newest day that has been loaded."""
-        return max(map(date.fromisoformat, self._loads.history()), default=None)
+    def ledger(self) -> DataFrame:
+        """Each event's counts as they stood after every load that changed them."""
+        return self._committed("ledger")
 
-    def apply(self, messages: DataFrame, day: date) -> None:
-        """Merge the messages that the broker took on one UTC day; days must come oldest first.
+    def apply(self, messages: DataFrame, first: date, last: date) -> None:
+        """Commit the loads of the days from ``first`` to ``last``; days must come oldest first.
 
-        Counts are worked out from the days before, never added on, so applying a day again changes
-        nothing unless it has gained messages.
+        Counts are worked out from the days before, never added on, so applying a load again changes
+        nothing unless its day has gained messages.
         """
-        midnight = datetime.combine(day, time.min, UTC)
-        taken = F.col("broker_ts")
-        of_day = messages.where((taken >= midnight) & (taken < midnight + timedelta(days=1)))
+        start, end = (datetime.combine(day, time.min, UTC) for day in (first, last + timedelta(1)))
+        taken = messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
         anonymous = (F.col("session_id") == "") | (F.col("event_id") == "")
         apart = F.when(anonymous, F.col("event_time")).otherwise(0).alias("apart")
-        load = distinct_readable(of_day).select("topic", *ARRIVAL, *ENVELOPE, "payload", apart)
-        with cached(load):
-            self._loads.commit(**{day.isoformat(): self._changes(load, day)})
+        columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, _load_day()]
+        with cached(distinct_readable(taken).select(*columns)) as loads:
+            changes = checkpoint(self._changes(loads, first))
+            inserts = changes.where("is_insert").select(*POSITION, *COUNTS)
+            typed = (
+                loads.join(inserts, list(POSITION))
+                .withColumn("payload", parse_payload("payload", ANY_PAYLOAD))
+                .select("*", *payload_columns("payload", ANY_PAYLOAD))
+                .drop("payload", "broker_ts")
+            )
+            tables = {
+                f"events_{folder_name(topic)}": typed.where(F.col("topic") == topic)
+                for topic in topics_in(inserts)
+            }
+            self._commits.commit(ledger=changes.drop(*ARRIVAL), **tables)
 
     def read(self) -> DataFrame:
         """Every event, as its first message had it, with a column for each known payload field."""
-        changes = self._all_changes()
         updates = (
-            changes.where("NOT is_insert")
+            self.ledger()
+            .where("NOT is_insert")
             .groupBy(*IDENTITY)
-            .agg(F.max("copies").alias("new_copies"), F.max("last_seen").alias("new_last_seen"))
+            .agg(F.max(F.struct(*COUNTS)).alias("update"))
         )
         return (
-            changes.where("is_insert")
+            self._committed("events")
             .join(updates, list(IDENTITY), "left")
-            .withColumns({name: F.coalesce(f"new_{name}", name) for name in ("copies", "last_seen")})
-            .drop("new_copies", "new_last_seen", "is_insert", "apart")
+            .withColumns({name: F.coalesce(f"update.{name}", name) for name in COUNTS})
+            .drop("update", "apart")
         )
 
     def table(self, kind: PageKind) -> DataFrame:
         """The events of one kind's topic, with exactly that kind's payload fields."""
         fields = [F.col(field.name).try_cast(field.data_type) for field in kind.fields]
         of_kind = self.read().where(F.col("topic") == kind.topic)
-        return of_kind.select(*POSITION, *ENVELOPE, "copies", "last_seen", *fields)
-
-    def _all_changes(self) -> DataFrame:
-        folders = [folder for of_day in self._loads.history().values() for folder in of_day]
-        return self._loads.load(folders, _CHANGES_DDL)
-
-    def _changes(self, load: DataFrame, day: date) -> DataFrame:
-        # Only the key columns of the load's own sessions are taken from the history.
-        history = self._all_changes().select(*IDENTITY, "load_day", "copies")
-        known = lookup(history, load.select(*USER_SESSION).distinct(), USER_SESSION, "left_semi")
-        counted, on = F.col("copies"), F.col("load_day")
-        merged = first_per_key(
-            stack([load, known]),
-            IDENTITY,
+        return of_kind.select(*POSITION, *ENVELOPE, *COUNTS, *fields)
+
+    def _committed(self, name: str) -> DataFrame:
+        history = self._commits.history()
+        folders = [path for table in history if table.startswith(name) for path in history[table]]
+        return self._commits.load(folders, _SCHEMAS[name])
+
+    def _changes(self, loads: DataFrame, first: date) -> DataFrame:
+        """The ledger rows for some loads, each with the position of its day's first message."""
+        sessions = loads.select(*USER_SESSION).distinct()
+        known = (
+            lookup(self.ledger(), sessions, USER_SESSION, "left_semi")
+            .groupBy(*IDENTITY)
+            .agg(
+                F.max(F.when(F.col("load_day") < first, F.col("copies"))).alias("before"),
+                F.max("copies").alias("recorded"),
+            )
+        )
+        daily = first_per_key(
+            loads.select(*IDENTITY, "load_day", *ARRIVAL),
+            [*IDENTITY, "load_day"],
             ARRIVAL,
-            copies=F.count("broker_ts") + F.coalesce(F.max(F.when(on < day, counted)), F.lit(0)),
-            recorded=F.max(counted),
+            sent=F.count("*"),
             last_seen=F.max("broker_ts"),
         )
+        # An event has one row per load here.
+        so_far = F.sum("sent").over(Window.partitionBy(*IDENTITY).orderBy("load_day"))
         return (
-            merged.where("copies > coalesce(recorded, 0)")
-            .withColumn("typed", parse_payload("payload", ANY_PAYLOAD))
-            .select(
-                *POSITION,
-                *ENVELOPE,
-                "apart",
-                F.isnull("recorded").alias("is_insert"),
-                F.lit(day).alias("load_day"),
-                "copies",
-                "last_seen",
-                *payload_columns("typed", ANY_PAYLOAD),
-            )
+            daily.join(known, list(IDENTITY), "left")
+            .withColumn("copies", F.coalesce("before", F.lit(0)) + so_far)
+            .where("copies > coalesce(recorded, 0)")
+            .withColumn("is_insert", F.expr("recorded IS NULL AND copies = sent"))
+            .drop("sent", "before", "recorded")
         )
 
 
-def merge_pending_days(messages: DataFrame, silver: SilverEvents) -> None:
-    """Apply each day from the last loaded one on; that one may have been incomplete."""
-    days = messages.select(utc_date(F.unix_millis("broker_ts")).alias("day")).distinct()
-    resume = silver.last_day() or date.min
-    for row in sorted(collect_bounded(days, MAX_LOAD_DAYS, "days of messages")):
-        if row.day >= resume:
-            silver.apply(messages, row.day)
+def merge_pending_days(
+    messages: DataFrame, silver: SilverEvents, loads_per_commit: int = 7
+) -> None:
+    """Apply the daily loads from the last applied one on; that one may have been incomplete.
+
+    A backlog is committed several loads at a time, which stores exactly what one at a time would
+    and reads the ledger less often.
+    """
+    resume = silver.ledger().agg(F.max("load_day")).first()[0] or date.min
+    found = collect_bounded(messages.select(_load_day()).distinct(), MAX_LOAD_DAYS, "days")
+    pending = sorted(row.load_day for row in found if row.load_day >= resume)
+    for start in range(0, len(pending), loads_per_commit):
+        days = pending[start : start + loads_per_commit]
+        silver.apply(messages, days[0], days[-1])
 
 
 def bronze_to_silver_merge(
@@ -138,8 +171,7 @@ def bronze_to_silver_merge(
         *USER_SESSION,
         "event_id",
         "event_time",
-        "copies",
-        "last_seen",
+        *COUNTS,
         "SpeedKmh AS speed_kmh",
         "CompletedLaps AS completed_laps",
         "Track AS track",

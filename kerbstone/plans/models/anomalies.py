@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.columns import computed_once
 from kerbstone.functions.readings import finite
 from kerbstone.model.labels import WHEELS
 from kerbstone.operators.joins import lookup
@@ -60,25 +62,25 @@ def channel_readings(events: DataFrame) -> DataFrame:
     return lookup(readings, setups, "session_id", "inner")
 
 
-def _precision(mean: np.ndarray, mean_products: np.ndarray) -> list[list[float]]:
+def _precision(mean: np.ndarray, mean_products: np.ndarray) -> np.ndarray:
     products = np.zeros((len(mean), len(mean)))
     products[np.triu_indices(len(mean))] = mean_products
     covariance = products + np.triu(products, 1).T - np.outer(mean, mean)
     ridge = np.maximum(OWN_VARIANCE_SHARE * np.diag(covariance), VARIANCE_FLOOR)
     scale = np.outer(np.sqrt(ridge), np.sqrt(ridge))
-    return (np.linalg.pinv(covariance / scale + np.eye(len(mean))) / scale).tolist()
+    return (np.linalg.pinv(covariance / scale + np.eye(len(mean))) / scale).ravel()
 
 
 def normal_behaviour(readings: DataFrame) -> DataFrame:
-    """The ``mean`` and the inverse covariance, ``precision``, of each car on each track."""
+    """The ``mean`` and the flattened inverse covariance, ``precision``, per car and track."""
 
     def precisions(means: pd.Series, products: pd.Series) -> pd.Series:
         return pd.Series(map(_precision, means, products), dtype=object)
 
-    rows, columns = np.triu_indices(len(CHANNELS))
+    pairs = zip(*np.triu_indices(len(CHANNELS)))
     means = ", ".join(f"sum(reading[{i}]) / count(*)" for i in range(len(CHANNELS)))
-    products = ", ".join(f"sum(reading[{i}] * reading[{j}]) / count(*)" for i, j in zip(rows, columns))
-    precision = F.pandas_udf(precisions, "array<array<double>>")("mean", "products")
+    products = ", ".join(f"sum(reading[{i}] * reading[{j}]) / count(*)" for i, j in pairs)
+    precision = F.pandas_udf(precisions, "array<double>")("mean", "products")
     return (
         readings.groupBy(*PEERS)
         .agg(
@@ -91,23 +93,25 @@ def normal_behaviour(readings: DataFrame) -> DataFrame:
     )
 
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+def _distances(readings: pa.Array, means: pa.Array, precisions: pa.Array) -> pa.Array:
+    count = len(CHANNELS)
+    deviation = (readings.flatten().to_numpy() - means.flatten().to_numpy()).reshape(-1, count)
+    precision = precisions.flatten().to_numpy().reshape(-1, count, count)
+    pull = np.einsum("nij,nj->ni", precision, deviation)
+    # How far each channel is from what all the others suggest, in its own squared units.
+    surprise = pull**2 / np.einsum("nii->ni", precision)
+    score = (pull * deviation).sum(axis=1)
+    channel = pa.array(CHANNELS).take(surprise.argmax(axis=1))
+    return pa.StructArray.from_arrays([score, channel], ["score", "channel"])
 
 
 def score_readings(readings: DataFrame, normal: DataFrame) -> DataFrame:
-    """Add each reading's ``score`` and, above the limit, the ``channel`` most out of line."""
-    deviation, pull = F.col("deviation"), F.col("pull")
-    # How far each channel is from what all the others suggest, in its own squared units.
-    surprise = F.transform(pull, lambda value, i: value * value / F.col("precision")[i][i])
-    suspects = F.zip_with(surprise, F.lit(list(CHANNELS)), lambda s, name: F.struct(s, name.alias("name")))
-    channel = F.when(F.col("score") > SCORE_LIMIT, F.array_max(suspects)["name"])
+    """Add each reading's ``score`` and the ``channel`` that is most out of line."""
+    distance = F.arrow_udf(_distances, "score double, channel string")
     return (
         lookup(readings, normal, PEERS, "inner")
-        .withColumn("deviation", F.zip_with("reading", "mean", lambda value, mean: value - mean))
-        .withColumn("pull", F.transform("precision", lambda row: _dot(row, deviation)))
-        .withColumn("score", _dot(pull, deviation))
-        .select(*readings.columns, "score", channel.alias("channel"))
+        .withColumn("distance", computed_once(distance("reading", "mean", "precision")))
+        .select(*readings.columns, "distance.*")
     )
 
 

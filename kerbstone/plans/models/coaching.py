@@ -73,7 +73,7 @@ def similar_laps(spark: SparkSession, data_dir: str, matches: int = 3) -> DataFr
     signed = with_signatures(lap_traces(read_table(spark, data_dir, "telemetry_events")))
     signed = signed.withColumn("id", F.to_json(F.struct(*LAP)))
     points = signed.selectExpr(
-        "id", "track AS group", "usuario_id AS owner", "vector", "lap_ms IS NOT NULL AS is_candidate"
+        "id", "track AS group", "usuario_id AS owner", "vector", "isnotnull(lap_ms) AS is_candidate"
     )
     details = [*LAP, "lap_ms"]
     others = signed.selectExpr("id AS neighbour", *(f"{name} AS match_{name}" for name in details))

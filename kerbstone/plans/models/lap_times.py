@@ -63,9 +63,9 @@ def lap_starts(events: DataFrame) -> DataFrame:
         previous_ms=at_first(lap_time("graphics.ILastTime")),
     )
     both = checkpoint(stack([driven, _fuel_readings(events)]))
-    is_lap = F.isnotnull("lap_no")
+    is_lap, litres = F.isnotnull("lap_no"), F.col("litres")
     fuelled = as_of(
-        both, ["session_id"], "start_time", "lap_no", wanted=is_lap, offered=F.col("litres"), name="fuel"
+        both, ["session_id"], "start_time", "lap_no", wanted=is_lap, offered=litres, name="fuel"
     )
     stints = both.where(is_lap).groupBy(*USER_SESSION, "tyres")
     fitted_on = stints.agg(F.min(F.struct("start_time", "lap_no"))["lap_no"].alias("fitted_on"))
@@ -106,8 +106,11 @@ def predict_lap_times(starts: DataFrame, trains: Column) -> DataFrame:
         return rows.withColumns({"baseline_ms": nothing, "predicted_ms": nothing})
 
     tracks = rows.where(trains).groupBy("track").agg(F.avg("lap_ms").alias("baseline_ms"))
-    rows = lookup(rows, tracks, "track").fillna({"baseline_ms": overall_ms, "fuel": usual_fuel or 0})
-    rows = rows.withColumn("expected", F.log("baseline_ms"))
+    rows = (
+        lookup(rows, tracks, "track")
+        .fillna({"baseline_ms": overall_ms, "fuel": usual_fuel or 0})
+        .withColumn("expected", F.log("baseline_ms"))
+    )
     unexplained = F.log("lap_ms") - F.col("expected")
     effects = {}
     for factor in FACTORS:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup
@@ -27,11 +27,14 @@ def driver_pace_ratings(spark: SparkSession, data_dir: str, iterations: int = 10
         .agg(F.count("*").alias("n"), F.sum(F.log("lap_ms")).alias("total"))
     )
     level = F.expr("sum(total - n * effect) / sum(n) AS level")
-    effect = F.expr("sum(total - n * level) / (sum(n) + 1) AS effect")
-    laps = F.sum("n").alias("laps")
+    # A driver has one cell per setting, however many laps they drove.
+    own = Window.partitionBy("usuario_id")
+    effect = F.sum(F.expr("total - n * level")).over(own) / (F.sum("n").over(own) + 1)
 
-    drivers = cells.groupBy("usuario_id").agg(laps, F.lit(0.0).alias("effect"))
+    fitted = cells.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):
-        levels = lookup(cells, drivers, "usuario_id").groupBy(*SETTING).agg(level)
-        drivers = checkpoint(lookup(cells, levels, SETTING).groupBy("usuario_id").agg(laps, effect))
-    return drivers.select("usuario_id", "laps", F.exp("effect").alias("pace_factor"))
+        levels = checkpoint(fitted.groupBy(*SETTING).agg(level))
+        fitted = lookup(cells, levels, SETTING).withColumn("effect", effect)
+    return fitted.groupBy("usuario_id").agg(
+        F.sum("n").alias("laps"), F.exp(F.max("effect")).alias("pace_factor")
+    )

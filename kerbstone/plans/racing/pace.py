@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import first_per_key
 from kerbstone.operators.timeline import Timeline, earlier_min, row_number
 from kerbstone.plans.racing.laps import LAP, clean_laps_on_tracks, laps

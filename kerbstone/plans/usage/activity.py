@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.text import non_empty, or_empty
-from kerbstone.functions.times import HOUR_MS, period_number, utc_date
+from kerbstone.functions.times import HOUR_MS, date_of, period_number, utc_date
 from kerbstone.operators.joins import lookup
 from kerbstone.plans.racing.samples import EVENT_KEY, USER_SESSION, in_sessions, session_setups
 from kerbstone.sources.tables import read_table
@@ -119,7 +119,7 @@ def active_driver_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = {"drivers": non_empty("usuario_id"), "events": F.xxhash64(*EVENT_KEY)}
     days = (
         read_table(spark, data_dir, "telemetry_events")
-        .groupBy(utc_date(F.unix_millis("received_at")).alias("date"))
+        .groupBy(date_of("received_at").alias("date"))
         .agg(
             F.count("*").alias("rows"),
             *(F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in counted.items()),

@@ -16,10 +16,12 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 4
 
-# Settings that the jobs count on at scale: hot join keys are always split, and streaming state
-# lives on disk instead of the executors' heap.
 RUNTIME_DEFAULTS = {
+    # Split hot join keys even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that a megabyte of shuffle is seconds of parsing and writing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Keep streaming state on disk instead of in the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -94,12 +96,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +17,9 @@ from kerbstone.functions.text import utf8_text
 from kerbstone.model.avro_schemas import record_fields, spark_type
 from kerbstone.model.pages import PAGE_KINDS, PageKind
 from kerbstone.model.schemas import ENVELOPE
+from kerbstone.operators.rows import stack
 from kerbstone.sources.registry import RegisteredSchema, SchemaRegistry
+from kerbstone.sources.topics import topics_in
 
 BODY_FORMATS = ("json", "avro")
 
@@ -28,12 +30,10 @@ _PROMOTIONS = [T.IntegerType(), T.LongType(), T.FloatType(), T.DoubleType()]
 class JsonBodies:
     """Envelopes as UTF-8 JSON; the schema id in the frame is only a label."""
 
-    def encode(self) -> Column:
-        """The body of each event."""
-        return envelope_json(payload_json()).cast("binary")
-
-    def can_encode(self) -> Column:
-        return F.lit(True)
+    def encode(self, events: DataFrame) -> DataFrame:
+        """Add each event's ``body``; every event has one, so ``event_json`` is null."""
+        body = envelope_json(payload_json()).cast("binary")
+        return events.withColumns({"body": body, "event_json": F.lit(None).cast("string")})
 
     def as_json(self, schema_id: Column, body: Column) -> Column:
         """A body as JSON text; null if it cannot be read."""
@@ -46,44 +46,36 @@ class AvroBodies:
     def __init__(self, registry: SchemaRegistry) -> None:
         self.by_topic = {topic: s for topic, s in registry.by_topic.items() if s.is_record}
         self.by_id = {schema_id: s for schema_id, s in registry.by_id.items() if s.is_record}
-        self._payload_kind = payload_kind()
-
-    def encode(self) -> Column:
-        """The body of each event under its topic's latest schema; null if it does not fit."""
-        bodies = [encode_avro(self.datum(name), s.definition) for name, s in self.by_topic.items()]
-        return F.coalesce(*bodies, F.lit(None).cast("binary"))
-
-    def can_encode(self) -> Column:
-        """Whether ``encode`` gives a body, found out without encoding."""
-        tests = [
-            F.when(self._carries(topic, column), F.expr(fit.is_complete))
-            for topic in self.by_topic
-            for column, fit in self._fits(topic).items()
-        ]
-        return F.coalesce(*tests, F.lit(False))
+
+    def encode(self, events: DataFrame) -> DataFrame:
+        """Add each event's ``body`` under its topic's latest schema, filling in its defaults.
+
+        ``fingerprint`` is a hash of the values that went in. An event that does not fit has no body
+        and is spelled out in ``event_json`` instead.
+        """
+        carried = payload_kind()
+        encoded, others = [], events
+        # One branch per topic and payload kind, so that each reads only its own payload column.
+        for topic in sorted(self.by_topic.keys() & topics_in(events)):
+            schema = self.by_topic[topic].definition
+            for kind in PAGE_KINDS:
+                if sql := _record_sql(record_fields(schema), _event_columns(kind)):
+                    chosen = (F.col("topic") == topic) & (carried == kind.column)
+                    datum = F.expr(sql)
+                    columns = {"body": encode_avro(datum, schema), "fingerprint": F.xxhash64(datum)}
+                    encoded.append(events.where(chosen).withColumns(columns))
+                    others = others.where(~chosen)
+        spelled_out = F.when(F.isnull("body"), envelope_json(payload_json()))
+        unfit = others.withColumns(
+            {"body": F.lit(None).cast("binary"), "fingerprint": F.lit(None).cast("bigint")}
+        )
+        return stack([*encoded, unfit]).withColumn("event_json", spelled_out)
 
     def as_json(self, schema_id: Column, body: Column) -> Column:
         """A body as JSON text; null if its schema is unknown or it cannot be read."""
         texts = [to_finite_json(decoded(s, schema_id, body)) for s in self.by_id.values()]
         return F.coalesce(*texts, F.lit(None).cast("string"))
 
-    def datum(self, topic: str) -> Column:
-        """Each event of a topic in the shape of its schema, with defaults for what it lacks."""
-        data = [
-            F.when(self._carries(topic, column), F.expr(fit.value))
-            for column, fit in self._fits(topic).items()
-        ]
-        return F.coalesce(*data, F.lit(None).cast(spark_type(self.by_topic[topic].definition)))
-
-    def _fits(self, topic: str) -> dict[str, _Fit]:
-        """How events fill the topic's schema, for each payload column that can."""
-        fields = record_fields(self.by_topic[topic].definition)
-        fits = {kind.column: _fit_record(fields, _event_columns(kind)) for kind in PAGE_KINDS}
-        return {column: fit for column, fit in fits.items() if fit}
-
-    def _carries(self, topic: str, column: str) -> Column:
-        return (F.col("topic") == topic) & (self._payload_kind == column)
-
 
 Bodies = JsonBodies | AvroBodies
 
@@ -97,13 +89,6 @@ def decoded(schema: RegisteredSchema, schema_id: Column, body: Column) -> Column
     return decode_avro(F.when(schema_id == schema.schema_id, body), schema.definition)
 
 
-class _Fit(NamedTuple):
-    """SQL for a value in the shape of a schema, and for whether it is free of nulls."""
-
-    value: str
-    is_complete: str
-
-
 class _Source(NamedTuple):
     """A column of the event, or a field within one."""
 
@@ -117,36 +102,26 @@ def _event_columns(kind: PageKind) -> dict[str, _Source]:
     return envelope | {"payload": _Source(kind.column, kind.payload_type)}
 
 
-def _fit_record(fields: Mapping[str, dict], sources: Mapping[str, _Source]) -> _Fit | None:
-    """Match a record's fields by name; None if one has neither a source nor a default."""
-    fits = {name: _fit_field(field, sources.get(name)) for name, field in fields.items()}
-    if None in fits.values():
+def _record_sql(fields: Mapping[str, dict], sources: Mapping[str, _Source]) -> str | None:
+    """A struct of ``fields``, matched by name; None if one has neither a source nor a default."""
+    values = {name: _field_sql(field, sources.get(name)) for name, field in fields.items()}
+    if None in values.values():
         return None
-    values = ", ".join(f"{fit.value} AS {quoted(name)}" for name, fit in fits.items())
-    return _Fit(f"struct({values})", " AND ".join(fit.is_complete for fit in fits.values()))
+    return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in values.items())})"
 
 
-def _fit_field(field: dict, source: _Source | None) -> _Fit | None:
+def _field_sql(field: dict, source: _Source | None) -> str | None:
     wanted = spark_type(field["type"])
     if source and isinstance(source.data_type, T.StructType) and isinstance(wanted, T.StructType):
         inner = {f.name: _Source(f"{source.path}.{f.name}", f.dataType) for f in source.data_type}
-        return _fit_record(record_fields(field["type"]), inner)
+        return _record_sql(record_fields(field["type"]), inner)
     options = []
     if source and _promotes(source.data_type, wanted):
         options.append(f"CAST({source.path} AS {wanted.simpleString()})")
     if "default" in field:
         default = sql_string(json.dumps([field["default"]]))
         options.append(f"from_json({default}, {sql_string(T.ArrayType(wanted).json())})[0]")
-    value = f"coalesce({', '.join(options)})"
-    return _Fit(value, _free_of_nulls(value, wanted)) if options else None
-
-
-def _free_of_nulls(value: str, data_type: T.DataType) -> str:
-    while isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.ArrayType):
-        value, data_type = f"flatten({value})", data_type.elementType
-    if isinstance(data_type, T.ArrayType):
-        return f"forall({value}, item -> item IS NOT NULL)"
-    return f"{value} IS NOT NULL"
+    return f"coalesce({', '.join(options)})" if options else None
 
 
 def _promotes(held: T.DataType, wanted: T.DataType) -> bool:

@@ -14,12 +14,11 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.functions.columns import quoted
-from kerbstone.operators.rows import last_per_key
 from kerbstone.session import run_together
 from kerbstone.sources.filesystem import FileSystem, folder_name, literal_path
 
@@ -58,6 +57,8 @@ class AppendTable:
 
     Copies of a row must agree in the ``partition_by`` columns. Then new rows need to be compared
     only with the partitions they fall in, and an append costs the same however large the table is.
+    Within those, only files whose range of the last key column overlaps theirs are read, so that
+    column should be the one that rises over time.
     """
 
     spark: SparkSession
@@ -73,9 +74,21 @@ class AppendTable:
 
     def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """Those of ``rows`` whose key, by default the table's, the table does not hold."""
+        files = FileSystem(self.spark, self.path)
+        if not files.exists(self.path):
+            return rows
         key = list(key or self.key)
-        folders = self._folders_for(rows)
-        return rows.join(self._load(folders).select(*key), key, "left_anti") if folders else rows
+        partitions = rows.dropna(subset=key).groupBy(*self.partition_by)
+        ranges = partitions.agg(F.min(key[-1]).alias("_low"), F.max(key[-1]).alias("_high"))
+        touched = ranges.dropna(subset="_low").take(MAX_TOUCHED_PARTITIONS + 1)
+        if len(touched) > MAX_TOUCHED_PARTITIONS:
+            held = self.read()
+        elif folders := sorted(filter(files.exists, set(map(self._folder, touched)))):
+            low, high = min(row["_low"] for row in touched), max(row["_high"] for row in touched)
+            held = self._load(folders).where(F.col(key[-1]).between(low, high))
+        else:
+            return rows
+        return rows.join(held.select(*key), key, "left_anti")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that are not there yet; ``rows`` must not repeat a key."""
@@ -86,21 +99,10 @@ class AppendTable:
         rows = rows.select(*map(quoted, T.StructType.fromDDL(self.schema).names))
         partitioned(rows, self.partition_by).save(self.path, self.table_format)
 
-    def _folders_for(self, rows: DataFrame) -> list[str]:
-        """The existing folders that could hold copies of ``rows``."""
-        files = FileSystem(self.spark, self.path)
-        if not files.exists(self.path):
-            return []
-        if not self.partition_by or self.table_format == "delta":
-            return [self.path]
-        touched = rows.select(*self.partition_by).distinct().take(MAX_TOUCHED_PARTITIONS + 1)
-        if len(touched) > MAX_TOUCHED_PARTITIONS:
-            return [self.path]
-        folders = {
-            "/".join([self.path, *(f"{name}={folder_name(row[name])}" for name in row.asDict())])
-            for row in touched
-        }
-        return sorted(filter(files.exists, folders))
+    def _folder(self, partition: Row) -> str:
+        """Where a partition is read from; Delta finds its files through its own log."""
+        levels = () if self.table_format == "delta" else self.partition_by
+        return "/".join([self.path, *(f"{name}={folder_name(partition[name])}" for name in levels)])
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:

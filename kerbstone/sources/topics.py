@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.times import HOUR_MS, period_number
+from kerbstone.functions.times import date_of
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import collect_bounded
 from kerbstone.sources.filesystem import FileSystem, folder_name
@@ -55,16 +55,16 @@ class FileTopics:
         log = AppendTable(
             self.spark,
             f"{self.path}/{folder_name(topic)}",
-            f"{TABLES['topic_messages']}, epoch_hour bigint",
+            f"{TABLES['topic_messages']}, date date",
             key=["partition_no", "msg_offset"],
-            partition_by=["epoch_hour"],
+            partition_by=["date"],
         )
         columns = {
             "partition_no": F.col("origin"),
             "msg_offset": F.col("sequence"),
             "broker_ts": F.col("created_at"),
             "msg_key": F.col("message_key").cast("binary"),
-            "epoch_hour": period_number(F.unix_millis("created_at"), HOUR_MS),
+            "date": date_of("created_at"),
         }
         log.append_missing(framed.withColumns(columns))
 

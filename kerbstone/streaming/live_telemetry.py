@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite
-from kerbstone.functions.times import HOUR_MS, period_number
+from kerbstone.functions.times import utc_date
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.replay import RECORD_IDENTITY
@@ -86,8 +86,8 @@ class DistinctEvents(StreamJob):
     """Appends each event to ``table`` once, however far apart its deliveries are.
 
     Remembering every event in the state store would grow without end. The output is the memory
-    instead: deliveries of one event share their hour, so a batch is checked against just the hours
-    that it touches.
+    instead: deliveries of one event share their event time, so a batch is checked against just the
+    stretch of time that it touches.
     """
 
     name = "distinct_events"
@@ -98,13 +98,13 @@ class DistinctEvents(StreamJob):
         self.table = AppendTable(
             self.spark,
             f"{target}/distinct_events",
-            f"{TABLES['telemetry_events']}, epoch_hour bigint",
+            f"{TABLES['telemetry_events']}, event_date date",
             key=RECORD_IDENTITY,
-            partition_by=["epoch_hour"],
+            partition_by=["event_date"],
         )
 
     def rows(self) -> DataFrame:
-        return self.events.withColumn("epoch_hour", period_number("event_time", HOUR_MS))
+        return self.events.withColumn("event_date", utc_date("event_time"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(first_per_key(batch, RECORD_IDENTITY, ["record_id"])) as events:

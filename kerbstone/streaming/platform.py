@@ -80,7 +80,7 @@ def run_platform(
 def capture_to_bronze_end_to_end(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Run the whole platform, from raw pages through topics to bronze, and account for each page."""
+    """Run the whole platform, from pages through topics to bronze, and account for each page."""
     return run_platform(spark, data_dir, output_folder(spark, target))
 
 

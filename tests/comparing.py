@@ -22,7 +22,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if path.is_file() or any(path.glob("*.parquet")):
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
