@@ -22,9 +22,11 @@ ENVELOPE_FIELDS = ", ".join(
     + ["payload struct<>"]
 )
 
-# Producers write a payload without nested objects as the last key of the envelope.
+# Producers write a payload without nested objects as the last key of the envelope. Its strings
+# need looking into only if there is a closing brace before the end.
 _NO_BRACES = rf'(?:[^{{}}"]++|{STRING_PATTERN})*+'
-_TRAILING_PAYLOAD = rf'\A\{{{_NO_BRACES}(?<=[{{,]"payload":)(\{{{_NO_BRACES}\}})\}}\z'
+_FLAT_OBJECT = rf"\{{(?:[^}}]*+|{_NO_BRACES})\}}"
+_TRAILING_PAYLOAD = rf'\A\{{{_NO_BRACES}(?<=[{{,]"payload":)({_FLAT_OBJECT})\}}\z'
 
 # Spark spells non-finite numbers as strings; this finds them everywhere but in text fields.
 _TEXT_FIELDS = "|".join(

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.rows import stack
 from kerbstone.session import checkpoint
 
+JUMPS_PER_PASS = 3
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow each ``node`` along ``successor`` to a node whose successor is null.
 
     Every successor must be a node. Returns ``node``, that ``last`` node and the ``hops`` to it;
-    both are null for nodes on or leading into a loop. Each pass doubles the distance that a node
-    has looked ahead. As long as any chain is unfinished, its nearest node finishes in the next
-    pass, so a pass that finishes none leaves only loops.
+    both are null for nodes on or leading into a loop. In each pass a node jumps along what others
+    have found out so far, which multiplies the distance it has covered. As long as any chain is
+    unfinished, its nearest node finishes in the next pass, so a pass that finishes none leaves only
+    loops.
     """
     reach = links.selectExpr(
         "node",
@@ -26,17 +30,22 @@ def chain_ends(links: DataFrame) -> DataFrame:
         "bigint(successor IS NOT NULL) AS hops",
         "successor IS NULL AS done",
     )
-    under_way, before = reach.where("NOT done").count(), None
+    finished, under_way, before = [], reach.where("NOT done").count(), None
     while under_way not in (0, before):
-        ahead = reach.selectExpr("node AS last", "struct(last, hops, done) AS ahead")
-        moved = (
-            reach.where("NOT done")
-            .join(ahead, "last")
-            .selectExpr("node", "ahead.last", "hops + ahead.hops AS hops", "ahead.done")
+        known = stack([*finished, reach]).selectExpr(
+            "node AS last", "struct(last, hops, done) AS ahead"
         )
-        reach = checkpoint(reach.where("done").unionByName(moved).hint("rebalance"))
+        finished.append(reach.where("done"))
+        reach = reach.where("NOT done")
+        for _ in range(JUMPS_PER_PASS):
+            reach = reach.join(known, "last", "left").selectExpr(
+                "node", "ahead.last", "hops + ahead.hops AS hops", "ahead.done"
+            )
+        reach = checkpoint(reach)
         under_way, before = reach.where("NOT done").count(), under_way
-    return reach.selectExpr("node", "if(done, last, NULL) AS last", "if(done, hops, NULL) AS hops")
+    return stack([*finished, reach]).selectExpr(
+        "node", "if(done, last, NULL) AS last", "if(done, hops, NULL) AS hops"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

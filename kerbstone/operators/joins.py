@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.timeline import Timeline, latest
-from kerbstone.session import apply_defaults
+from kerbstone.functions.columns import computed_once
+from kerbstone.operators.timeline import Scan, Timeline, latest
+from kerbstone.session import apply_defaults, checkpoint
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(
@@ -16,15 +20,31 @@ def lookup(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to an aggregate with one row per key.
 
-    Nothing is broadcast on trust. Spark broadcasts ``summary`` if it measures it to be small, and
+    Nothing is broadcast on trust. Spark broadcasts ``summary`` if it finds it to be small, and
     otherwise splits the hot partitions of ``facts``. It can split them only when both sides of the
     join come straight from a shuffle, which an aggregate on the join key does not; hence the
     rebalance.
     """
+    if how == "inner":
+        # Given the choice, Spark may broadcast the facts, and then one task gets all of a hot key.
+        joined = lookup(facts, summary.withColumn("_found", F.lit(True)), on)
+        fenced = joined.withColumn("_found", computed_once(F.col("_found")))
+        return fenced.where("_found").drop("_found")
     apply_defaults(facts.sparkSession)
     return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute a summary now, and have it broadcast if it is within ``MAX_BROADCAST_BYTES``.
+
+    Spark learns a summary's size only after it has begun to shuffle the facts as well. Where those
+    are wide or many, measuring first saves that shuffle; a larger summary is joined as usual.
+    """
+    saved = checkpoint(summary)
+    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(saved) if size <= MAX_BROADCAST_BYTES else saved
+
+
 def as_of(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,12 +55,14 @@ def as_of(
     offered: Column,
     name: str,
     like: DataFrame | None = None,
+    **scans: Scan,
 ) -> DataFrame:
     """The ``wanted`` rows, each with the last ``offered`` value of its key at no later ``time``.
 
     Rows whose ``offered`` is null offer nothing; among offers of the same time the highest
     ``tiebreak`` wins. A row may both offer and want. To match two tables, pass their union. This
-    is one sort and no pairing of rows. ``like`` is as for ``Timeline``.
+    is one sort and no pairing of rows, and backward-looking ``scans`` over the wanted rows can
+    share that sort. ``like`` is as for ``Timeline``.
     """
     wants = F.col("_wants")
     sample = (rows if like is None else like).withColumn("_wants", F.hash(tiebreak) > 0)
@@ -51,4 +73,5 @@ def as_of(
         .where(F.when(wants, wanted).otherwise(offered.isNotNull()))
         .withColumn(name, F.when(~wants, offered))
     )
-    return timeline.scan(roles, **{name: latest(name)}).where(wants).drop("_wants")
+    of_wanted = {key: replace(scan, value=F.when(wants, scan.value)) for key, scan in scans.items()}
+    return timeline.scan(roles, **{name: latest(name)}, **of_wanted).where(wants).drop("_wants")

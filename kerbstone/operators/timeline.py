@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName, as_column
+from kerbstone.session import checkpoint
 
 # Session setting: a key with fewer rows than this is not worth slicing.
 MIN_SLICE_ROWS_SETTING = "spark.kerbstone.timeline.minSliceRows"
@@ -103,12 +104,9 @@ class Timeline:
             {name: scan.over_rows(scan.value, window) for name, scan in scans.items()}
         )
 
-    def stretches(self, rows: DataFrame, state: ColumnOrName, **scans: Scan) -> DataFrame:
-        """Like ``scan``, and number each key's stretches of equal ``state`` in ``stretch``."""
-        boxed = F.struct(as_column(state).alias("state"))
-        compared = self.scan(rows, _state_before=previous(boxed), **scans)
-        opens = ~boxed.eqNullSafe(F.col("_state_before"))
-        return self.scan(compared, stretch=running_sum(opens.cast("int"))).drop("_state_before")
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint costly ``rows`` if there are slices, because then a scan reads them twice."""
+        return checkpoint(rows) if self.is_sliced else rows
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Number the slices of hot keys in ``_slice``, which is null for all other keys."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies, holds, stable_uuid
 from kerbstone.operators.joins import lookup
+from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.accounts.requests import has_email, has_machine, requests_to
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.session import checkpoint
@@ -85,4 +86,5 @@ def machine_upsert(spark: SparkSession, data_dir: str, target: str | None = None
     logins = accepted(decide_logins(store.pending_requests(), store.table("app_users")))
     machines = checkpoint(merge_machines(store.table("machines"), logins))
     store.commit(machines=machines)
-    return machines
+    # Should an export repeat a uid, the table keeps all its rows and the lowest id is reported.
+    return first_per_key(machines, ["machine_uid"], ["id"])

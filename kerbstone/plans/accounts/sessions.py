@@ -53,7 +53,8 @@ def _stored_sessions(sessions: DataFrame, machines: DataFrame, logins: DataFrame
 def _opened_sessions(machines: DataFrame, logins: DataFrame, policy: Policy) -> DataFrame:
     opened = logins.select(*_RIVALS, *MOMENT)
     for key, name in _RIVALS.items():
-        opened = Timeline([key], MOMENT, like=logins).scan(opened, **{name: next_row(*MOMENT)})
+        timeline = Timeline([key], MOMENT, like=logins)
+        opened = timeline.scan(timeline.settle(opened), **{name: next_row(*MOMENT)})
     machine_ids = machines.groupBy("machine_uid").agg(F.min("id").alias("machine_id"))
     return lookup(opened, machine_ids, "machine_uid").withColumns(
         {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import first_that_applies, holds
 from kerbstone.functions.times import plus_hours
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import stack
+from kerbstone.operators.rows import first_per_key, stack
 from kerbstone.plans.accounts.credentials import (
     LOGGED_OUT,
     ROTATED,
@@ -70,7 +70,9 @@ def _presented(log: DataFrame, endpoint: str, records: DataFrame) -> DataFrame:
         ((F.col("refresh_token") != "") & has_machine()).alias("well_formed"),
         token_hash("refresh_token").alias("token_hash"),
     )
-    return requests.join(records, "token_hash", "left")
+    # Hashes are unique in the database; should an export repeat one, the lowest id answers for it.
+    asked_for = records.join(requests.select("token_hash").distinct(), "token_hash", "left_semi")
+    return lookup(requests, first_per_key(asked_for, ["token_hash"], ["token_id"]), "token_hash")
 
 
 def _outcome(unusable: Column, success: str) -> Column:

@@ -21,7 +21,7 @@ def identity_periods(stored_files: DataFrame) -> DataFrame:
     """
     of_runs = user_file_rows(stored_files).where(F.col("run_id").isNotNull())
     timeline = Timeline(["run_id"], READING_ORDER, like=of_runs)
-    readings = (
+    readings = timeline.settle(
         read_user_files(of_runs)
         .where("is_readable")
         .select("run_id", *READING_ORDER, "active_user_id", "active_user")
@@ -29,7 +29,7 @@ def identity_periods(stored_files: DataFrame) -> DataFrame:
     changes = timeline.scan(readings, id_before=previous("active_user_id")).where(
         "active_user IS NOT NULL AND active_user_id IS DISTINCT FROM id_before"
     )
-    return timeline.scan(changes, after=next_row("read_at")).selectExpr(
+    return timeline.scan(timeline.settle(changes), after=next_row("read_at")).selectExpr(
         "file_id",
         "run_id",
         "active_user.user_id AS usuario_id",

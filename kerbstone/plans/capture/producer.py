@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import mapped, stable_uuid
 from kerbstone.functions.pages import decode_page
 from kerbstone.model.pages import PAGE_KINDS, TOPIC_NAMES
-from kerbstone.operators.rows import stack
+from kerbstone.operators.joins import lookup, measured
+from kerbstone.operators.rows import spread
 from kerbstone.plans.capture.identity import identity_periods
 from kerbstone.plans.capture.pages import PageQuarantine, page_problem
 from kerbstone.plans.capture.sessions import attribute_pages
-from kerbstone.plans.delivery.publisher import Origin, Publisher, message_key, outgoing_messages
-from kerbstone.session import cached, checkpoint, output_folder, run_together
+from kerbstone.plans.delivery.publisher import Origin, Publisher, message_key
+from kerbstone.session import checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
-from kerbstone.sources.bodies import open_bodies
 from kerbstone.sources.tables import read_table
 
 # Why a valid page is quarantined: nobody had been signed in on its run yet.
@@ -32,8 +33,8 @@ def page_payloads() -> dict[str, Column]:
     }
 
 
-def page_events(pages: DataFrame, topic_names: Mapping[str, str] = TOPIC_NAMES) -> DataFrame:
-    """Attributed pages that have an identity, as events with a topic, an envelope and a payload."""
+def page_envelopes(pages: DataFrame, topic_names: Mapping[str, str] = TOPIC_NAMES) -> DataFrame:
+    """Attributed pages that have an identity, with their topic and envelope."""
     captured_ms = F.unix_millis("captured_at")
     packet_text = F.col("packet_id").cast("string")
     envelope = {
@@ -45,7 +46,7 @@ def page_events(pages: DataFrame, topic_names: Mapping[str, str] = TOPIC_NAMES)
         "username": F.col("identity.username"),
         "source": mapped("page_kind", {kind.name: kind.source for kind in PAGE_KINDS}),
     }
-    return pages.where(F.col("identity").isNotNull()).withColumns(envelope | page_payloads())
+    return pages.where(F.col("identity").isNotNull()).withColumns(envelope)
 
 
 class Producer:
@@ -61,45 +62,39 @@ class Producer:
         return read_table(self.spark, self.settings.data_dir, name)
 
     def send(self, captures: DataFrame, pages: DataFrame) -> None:
-        """Handle all ``captures``; ``pages`` are the valid ones, attributed and cached."""
-        invalid = captures.withColumn("reason", page_problem())
-        anonymous = pages.where(F.isnull("identity")).withColumn("reason", F.lit(NO_IDENTITY))
-        messages = outgoing_messages(
-            page_events(pages, self.settings.topic_names),
-            open_bodies(self.settings.body_format, self.publisher.registry),
-            Origin.PAGES,
-            sequence="capture_id",
-            created_at="captured_at",
+        """Handle all ``captures``; ``pages`` are their checkpointed ``attribute_pages``."""
+        anonymous = pages.where(F.isnull("identity")).select(
+            "capture_id", F.lit(NO_IDENTITY).alias("reason")
         )
-        run_together(
-            self.spark,
-            [
-                lambda: self.quarantine.add(stack([invalid, anonymous])),
-                lambda: self.publisher.publish(messages),
-            ],
+        judged = captures.join(measured(anonymous), "capture_id", "left").withColumn(
+            "reason", F.coalesce(page_problem(), "reason")
         )
+        contents = spread(captures.select("capture_id", "page_bytes"))
+        envelopes = page_envelopes(pages, self.settings.topic_names)
+        events = lookup(contents, envelopes, "capture_id", "inner").withColumns(page_payloads())
+        publish = partial(
+            self.publisher.publish, events, Origin.PAGES, sequence="capture_id", time="captured_at"
+        )
+        run_together(self.spark, [publish, partial(self.quarantine.add, judged)])
 
     def produce(self) -> DataFrame:
         """Send all captured pages, and return the envelope and key that each event was given."""
         captures = self.table("page_captures")
-        identities = identity_periods(self.table("stored_files"))
-        with cached(attribute_pages(captures, identities)) as pages:
-            sent = page_events(pages, self.settings.topic_names).select(
-                "capture_id",
-                "run_id",
-                "topic",
-                self.publisher.registry.latest_id("topic").alias("schema_id"),
-                "session_ordinal",
-                "usuario_id",
-                "username",
-                "event_time",
-                "packet_id",
-                "event_id",
-                message_key().alias("message_key"),
-            )
-            report = checkpoint(sent)
-            self.send(captures, pages)
-        return report
+        pages = checkpoint(attribute_pages(captures, identity_periods(self.table("stored_files"))))
+        self.send(captures, pages)
+        return page_envelopes(pages, self.settings.topic_names).select(
+            "capture_id",
+            "run_id",
+            "topic",
+            self.publisher.registry.latest_id("topic").alias("schema_id"),
+            "session_ordinal",
+            "usuario_id",
+            "username",
+            "event_time",
+            "packet_id",
+            "event_id",
+            message_key().alias("message_key"),
+        )
 
 
 def capture_to_topics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def _session_id() -> Column:
 def attribute_pages(
     captures: DataFrame, identities: DataFrame | None = None, resumed: DataFrame | None = None
 ) -> DataFrame:
-    """The valid pages with ``packet_id``, ``session_ordinal`` and ``session_id``.
+    """The headers of valid pages, with ``packet_id``, ``session_ordinal`` and ``session_id``.
 
     With ``identities`` (see ``identity_periods``) each page also gets the ``identity`` in force, or
     null; it rides along in the same sort. ``resumed`` continues runs from their ``run_states``.
@@ -45,6 +45,7 @@ def attribute_pages(
         ranked.where(page_problem().isNull())
         .withColumn("packet_id", F.when(kind != STATIC.name, packet_id("page_bytes")))
         .withColumn("counter", F.when(kind == PHYSICS.name, F.col("packet_id")))
+        .drop("page_bytes")
     ]
     scans = {"counter_before": previous("counter")}
     resets = F.when(F.col("counter") < F.coalesce("counter_before", F.lit(0)), 1).otherwise(0)
@@ -64,8 +65,9 @@ def attribute_pages(
         rows.append(resumed.selectExpr("run_id", "counter", "session_ordinal AS resets_so_far"))
         resets = F.coalesce("resets_so_far", resets)
 
+    compared = timeline.scan(timeline.settle(stack(rows)), **scans)
     return (
-        timeline.scan(timeline.scan(stack(rows), **scans), session_ordinal=running_sum(resets))
+        timeline.scan(timeline.settle(compared), session_ordinal=running_sum(resets))
         .where(kind.isNotNull())
         .withColumn("session_id", _session_id())
         .drop("counter_before", "resets_so_far")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import computed_once
 from kerbstone.functions.readings import finite
 from kerbstone.model.labels import WHEELS
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.timeline import previous
 from kerbstone.plans.racing.car_state import TYRE_CHANNELS
 from kerbstone.plans.racing.samples import (
@@ -109,7 +109,7 @@ def score_readings(readings: DataFrame, normal: DataFrame) -> DataFrame:
     """Add each reading's ``score`` and the ``channel`` that is most out of line."""
     distance = F.arrow_udf(_distances, "score double, channel string")
     return (
-        lookup(readings, normal, PEERS, "inner")
+        lookup(readings, measured(normal), PEERS, "inner")
         .withColumn("distance", computed_once(distance("reading", "mean", "precision")))
         .select(*readings.columns, "distance.*")
     )
@@ -126,9 +126,10 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     is_normal = F.col("score") <= SCORE_LIMIT
     cleaned = score_readings(readings, normal_behaviour(readings)).where(is_normal)
     scored = score_readings(readings, normal_behaviour(cleaned)).drop("reading")
+    timeline = session_timeline(events)
+    last_normal = previous(F.when(is_normal, F.col("record_id")))
     return (
-        session_timeline(events)
-        .scan(scored, last_normal=previous(F.when(is_normal, F.col("record_id"))))
+        timeline.scan(timeline.settle(scored), last_normal=last_normal)
         .where(~is_normal)
         .groupBy("session_id", *PEERS, "last_normal")
         .agg(

@@ -11,12 +11,10 @@ from kerbstone.operators.joins import lookup
 from kerbstone.operators.timeline import previous
 from kerbstone.plans.racing.laps import LAP
 from kerbstone.plans.racing.samples import (
-    USER_SESSION,
     at_last,
     physics_with_lap,
     session_samples,
     session_setups,
-    session_timeline,
 )
 from kerbstone.sources.tables import read_table
 
@@ -35,17 +33,16 @@ def lap_fuel_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the fuel burnt and added in each lap, and how many laps the rest would last."""
     events = read_table(spark, data_dir, "telemetry_events")
     samples = session_samples(events, physics=["Fuel"], graphics=["CompletedLaps"])
-    readings = physics_with_lap(samples, events).withColumn("fuel", positive("physics.Fuel"))
-    change = F.col("fuel") - F.col("fuel_before")
+    fuel = positive("physics.Fuel")
+    change = fuel - F.col("fuel_before")
     return (
-        session_timeline(events, USER_SESSION)
-        .scan(readings, fuel_before=previous("fuel"))
-        .dropna(subset=["fuel", "lap_no"])
+        physics_with_lap(samples, events, fuel_before=previous(fuel))
+        .where(fuel.isNotNull() & F.isnotnull("lap_no"))
         .groupBy(*LAP)
         .agg(
             F.sum(F.when(change < 0, -change).otherwise(0.0)).alias("fuel_used"),
             F.sum(F.when(change > 0, change).otherwise(0.0)).alias("fuel_added"),
-            at_last("fuel").alias("fuel_left"),
+            at_last(fuel).alias("fuel_left"),
         )
         .withColumn("laps_left", F.try_divide("fuel_left", "fuel_used"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite, positive
 from kerbstone.model.labels import DAMAGE_ZONES
-from kerbstone.operators.timeline import Timeline, next_row, previous
+from kerbstone.operators.timeline import Timeline, latest, next_row, previous, row_number
 from kerbstone.plans.racing.samples import (
     EVENT_ORDER,
     at_first,
@@ -101,18 +101,29 @@ def flag_penalty_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = Timeline(
         ["session_id", "kind"], EVENT_ORDER, like=_flag_and_penalty_codes(in_sessions(events))
     )
+    code = F.col("code")
+    opens, closes = ~code.eqNullSafe(F.col("code_before")), ~code.eqNullSafe(F.col("after.code"))
+    # Only the first and the last row of each episode go on to be paired.
+    edges = timeline.scan(
+        _flag_and_penalty_codes(samples),
+        row_no=row_number(),
+        code_before=previous(code),
+        after=next_row("event_time", "code"),
+    ).where((code != 0) & (opens | closes))
+    opening = F.when(opens, F.struct(*EVENT_ORDER, "lap_no", "row_no"))
     return (
-        timeline.stretches(_flag_and_penalty_codes(samples), "code", after=next_row("event_time"))
-        .where(F.col("code") != 0)
-        .groupBy("kind", "session_id", "stretch", "code")
-        .agg(
-            at_first("record_id").alias("first_record_id"),
-            F.min("event_time").alias("start_time"),
-            at_last("after.event_time").alias("end_time"),
-            at_first("lap_no").alias("lap_no"),
-            F.count("*").alias("samples"),
+        timeline.scan(timeline.settle(edges), opening=latest(opening))
+        .where(closes)
+        .selectExpr(
+            "opening.record_id AS first_record_id",
+            "kind",
+            "session_id",
+            "code",
+            "opening.event_time AS start_time",
+            "after.event_time AS end_time",
+            "opening.lap_no",
+            "row_no - opening.row_no + 1 AS samples",
         )
-        .selectExpr("first_record_id", "* EXCEPT (first_record_id, stretch)")
     )
 
 
@@ -126,17 +137,10 @@ def damage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = session_samples(
         events, physics=damage, graphics=["CompletedLaps", "NormalizedCarPosition"]
     )
-    compared = session_timeline(events).scan(
-        samples, **{f"{zone}_before": previous(f"physics.{zone}") for zone in DAMAGE_ZONES}
-    )
+    earlier = {f"{zone}_before": previous(f"physics.{zone}") for zone in DAMAGE_ZONES}
     increase = {zone: F.col(f"physics.{zone}") - F.col(f"{zone}_before") for zone in DAMAGE_ZONES}
-    hits = with_latest(
-        compared,
-        events,
-        wanted=F.greatest(*increase.values()) > 0,
-        offered=F.col("graphics"),
-        name="spot",
-    )
+    placed = with_latest(samples, events, "physics", F.col("graphics"), "spot", **earlier)
+    hits = placed.where(F.greatest(*increase.values()) > 0)
     per_zone = [
         F.struct(
             F.lit(zone).alias("zone"),

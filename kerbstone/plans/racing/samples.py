@@ -11,7 +11,7 @@ from kerbstone.functions.columns import ColumnOrName
 from kerbstone.functions.text import non_empty
 from kerbstone.operators.joins import as_of
 from kerbstone.operators.rows import first_per_key
-from kerbstone.operators.timeline import Timeline
+from kerbstone.operators.timeline import Scan, Timeline
 
 EVENT_KEY = ("topic", "usuario_id", "session_id", "event_id")
 EVENT_ORDER = ("event_time", "record_id")
@@ -41,47 +41,38 @@ def session_samples(events: DataFrame, **fields: Sequence[ColumnOrName]) -> Data
     return first_per_key(deliveries, EVENT_KEY, ["record_id"])
 
 
-def session_timeline(events: DataFrame, keys: Sequence[str] = SESSION) -> Timeline:
+def session_timeline(events: DataFrame) -> Timeline:
     """The order of samples within a session."""
-    return Timeline(keys, EVENT_ORDER, like=in_sessions(events))
+    return Timeline(SESSION, EVENT_ORDER, like=in_sessions(events))
 
 
 def with_latest(
     samples: DataFrame,
     events: DataFrame,
-    keys: Sequence[str] = SESSION,
-    *,
-    wanted: Column,
+    payload: str,
     offered: Column,
     name: str,
+    keys: Sequence[str] = SESSION,
+    **scans: Scan,
 ) -> DataFrame:
-    """``as_of`` along the sessions of ``samples``, which were taken from ``events``."""
-    like = in_sessions(events)
-    return as_of(samples, keys, *EVENT_ORDER, wanted=wanted, offered=offered, name=name, like=like)
+    """The samples that have ``payload``, each with the session's latest ``offered`` in ``name``.
+
+    ``events`` are the rows that the samples were taken from; see ``as_of`` for the rest.
+    """
+    matching = {"wanted": F.isnotnull(payload), "offered": offered, "name": name}
+    return as_of(samples, keys, *EVENT_ORDER, like=in_sessions(events), **matching, **scans)
 
 
 def graphics_with_physics(samples: DataFrame, events: DataFrame) -> DataFrame:
     """Graphics samples, each with the session's latest physics sample in ``car``."""
-    has_physics = F.col("physics").isNotNull()
-    return with_latest(
-        samples,
-        events,
-        wanted=F.col("graphics").isNotNull(),
-        offered=F.when(has_physics, F.struct(*EVENT_ORDER, "physics.*")),
-        name="car",
-    )
+    car = F.when(F.isnotnull("physics"), F.struct(*EVENT_ORDER, "physics.*"))
+    return with_latest(samples, events, "graphics", car, "car")
 
 
-def physics_with_lap(samples: DataFrame, events: DataFrame) -> DataFrame:
+def physics_with_lap(samples: DataFrame, events: DataFrame, **scans: Scan) -> DataFrame:
     """Physics samples with ``lap_no``: the lap that the user's graphics last reported, or null."""
-    return with_latest(
-        samples,
-        events,
-        USER_SESSION,
-        wanted=F.col("physics").isNotNull(),
-        offered=F.col("graphics.CompletedLaps"),
-        name="lap_no",
-    )
+    lap_no = F.col("graphics.CompletedLaps")
+    return with_latest(samples, events, "physics", lap_no, "lap_no", USER_SESSION, **scans)
 
 
 def session_setups(rows: DataFrame, **fields: str) -> DataFrame:

@@ -45,7 +45,8 @@ def _channel_readings() -> Column:
 
 def sensor_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing, non-finite and out-of-range physics readings per channel and schema."""
-    value = finite("reading")
+    # Adding zero turns negative zero into zero.
+    value = finite("reading") + 0.0
     return (
         read_table(spark, data_dir, "telemetry_events")
         .where(F.col("physics").isNotNull())

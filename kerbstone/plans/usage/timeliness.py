@@ -17,7 +17,7 @@ from kerbstone.functions.times import (
     period_start,
     utc_date,
 )
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.plans.ingest.windows import STREAM, schema_versions, with_fallback_ids
 from kerbstone.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def anchored_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     opener = F.when(holds(bucket <= arrival), bucket).otherwise(arrival)
     window_start = opener["window"] * WINDOW_MS
     return (
-        lookup(rows, open_buckets, [*STREAM, "slot"])
+        lookup(rows, measured(open_buckets), [*STREAM, "slot"])
         .groupBy(
             opener["record_id"].alias("first_record_id"),
             *STREAM,

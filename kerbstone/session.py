@@ -17,10 +17,14 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 4
 
 RUNTIME_DEFAULTS = {
-    # Split hot join keys even where that costs the next operator a shuffle.
+    # Split hot join keys early, and even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Telemetry compresses so well that a megabyte of shuffle is seconds of parsing and writing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Merge small and split hot partitions for cached frames too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep streaming state on disk instead of in the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import plus_hours
+from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import last_per_key
 from kerbstone.plans.accounts.credentials import Policy
 from kerbstone.plans.accounts.logins import accepted, decide_logins
 from kerbstone.plans.accounts.requests import MOMENT
-from kerbstone.session import output_folder
-from kerbstone.sources.sinks import Snapshots
+from kerbstone.session import checkpoint, output_folder
 from kerbstone.sources.tables import read_table, stream_table
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
 
-LOGIN = ("user_id", "machine_uid", "request_id", "requested_at")
-LOGIN_DDL = "user_id string, machine_uid string, request_id bigint"
+LOGIN = ("user_id", "machine_uid", *MOMENT)
+LOGIN_DDL = "user_id string, machine_uid string, requested_at timestamp, request_id bigint"
 
 
 class ActiveLogins(StreamJob):
@@ -34,25 +34,38 @@ class ActiveLogins(StreamJob):
         super().__init__(spark, target)
         self.data_dir = data_dir
         self.policy = policy
-        self._latest = UpsertTable(
+        self._machines = UpsertTable(spark, f"{target}/machine_logins", LOGIN_DDL, ["machine_uid"])
+        self._users = UpsertTable(
             spark,
-            f"{target}/latest_logins",
-            f"scope string, holder string, {LOGIN_DDL}, requested_at timestamp",
-            key=["scope", "holder"],
-            order=MOMENT,
+            f"{target}/user_logins",
+            f"{LOGIN_DDL}, is_displaced boolean",
+            key=["user_id"],
+            order=[*MOMENT, "is_displaced"],
         )
-        self._active = Snapshots(spark, f"{target}/active_logins")
 
     def rows(self) -> DataFrame:
         return stream_table(self.spark, self.data_dir, "auth_requests")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        logins = accepted(decide_logins(batch, read_table(self.spark, self.data_dir, "app_users")))
-        claims = logins.unpivot(list(LOGIN), ["user_id", "machine_uid"], "scope", "holder")
-        self._latest.upsert(last_per_key(claims, self._latest.key, MOMENT), batch_id)
-        latest_of_both = self._latest.read(batch_id).groupBy(*LOGIN).count().where("count = 2")
-        self._active.commit(
-            logins=latest_of_both.select(
+        accounts = read_table(self.spark, self.data_dir, "app_users")
+        logins = checkpoint(accepted(decide_logins(batch, accounts)).select(*LOGIN))
+        used = logins.select("machine_uid").distinct()
+        rivals = logins.unionByName(self._machines.read(batch_id - 1).join(used, "machine_uid"))
+        holders = last_per_key(rivals, ["machine_uid"], MOMENT)
+        self._machines.upsert(holders, batch_id)
+
+        winners = holders.selectExpr("machine_uid", "request_id AS winner")
+        judged = lookup(rivals, winners, "machine_uid").selectExpr(
+            *LOGIN, "request_id <> winner AS is_displaced"
+        )
+        self._users.upsert(last_per_key(judged, self._users.key, self._users.order), batch_id)
+
+    def read(self) -> DataFrame:
+        """The logins that are active after the last complete batch."""
+        return (
+            self._users.read()
+            .where("NOT is_displaced")
+            .select(
                 "user_id",
                 "machine_uid",
                 "request_id",
@@ -61,10 +74,6 @@ class ActiveLogins(StreamJob):
             )
         )
 
-    def read(self) -> DataFrame:
-        schema = f"{LOGIN_DDL}, logged_in_at timestamp, expires_at timestamp"
-        return self._active.read("logins", schema)
-
 
 def stream_active_logins(
     spark: SparkSession, data_dir: str, target: str | None = None

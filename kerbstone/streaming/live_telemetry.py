@@ -16,13 +16,20 @@ from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.replay import RECORD_IDENTITY
 from kerbstone.plans.ingest.windows import STREAM, in_windows, schema_versions
-from kerbstone.plans.racing.samples import EVENT_ORDER, at_last
+from kerbstone.plans.racing.samples import EVENT_ORDER, USER_SESSION, at_last, narrowed
 from kerbstone.session import cached, output_folder
 from kerbstone.sources.sinks import AppendTable
 from kerbstone.sources.tables import stream_table
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
 
+# The payload fields that make up a driver's state, with their column names.
+STATE_FIELDS = {
+    "physics": {"SpeedKmh": "speed_kmh", "Fuel": "fuel"},
+    "graphics": {"CompletedLaps": "lap_no", "Position": "race_position"},
+    "statics": {"Track": "track", "CarModel": "car_model"},
+}
+
 
 class LiveTable(StreamJob):
     """Keeps the result of a streaming aggregation in ``table``, upserting the keys that change."""
@@ -59,25 +66,29 @@ def window_summaries(events: DataFrame, target: str) -> LiveTable:
     return LiveTable("window_summaries", summaries, [*STREAM, "window_start"], target)
 
 
-def _latest(payload: str, **fields: str) -> Column:
-    """Aggregate: some fields of the latest row that has this payload."""
-    values = F.struct(*(F.col(f"{payload}.{field}").alias(name) for name, field in fields.items()))
-    return F.max_by(values, F.when(F.isnotnull(payload), F.struct(*EVENT_ORDER))).alias(payload)
+def _latest(payload: str) -> Column:
+    """Aggregate: a payload as of the latest row that has one."""
+    return F.max_by(payload, F.when(F.isnotnull(payload), F.struct(*EVENT_ORDER))).alias(payload)
 
 
 def driver_states(events: DataFrame, target: str) -> LiveTable:
     """Each driver's latest car and race state by event time; a late row overwrites nothing."""
+    payloads = [narrowed(payload, *fields) for payload, fields in STATE_FIELDS.items()]
+    columns = [
+        F.col(f"{payload}.{field}").alias(name)
+        for payload, fields in STATE_FIELDS.items()
+        for field, name in fields.items()
+    ]
     states = (
         events.where(F.col("usuario_id") != "")
+        .select(*USER_SESSION, *EVENT_ORDER, *payloads)
         .groupBy("usuario_id")
         .agg(
             at_last("session_id").alias("session_id"),
             F.max("event_time").alias("last_event_time"),
-            _latest("physics", speed_kmh="SpeedKmh", fuel="Fuel"),
-            _latest("graphics", lap_no="CompletedLaps", race_position="Position"),
-            _latest("statics", track="Track", car_model="CarModel"),
+            *map(_latest, STATE_FIELDS),
         )
-        .selectExpr("* EXCEPT (physics, graphics, statics)", "physics.*", "graphics.*", "statics.*")
+        .select(*USER_SESSION, "last_event_time", *columns)
     )
     return LiveTable("driver_states", states, ["usuario_id"], target)
 

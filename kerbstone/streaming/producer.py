@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,11 @@ from kerbstone.functions.times import SECOND_MS, period_number
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import spread, stack
 from kerbstone.plans.capture.identity import identity_periods
-from kerbstone.plans.capture.producer import Producer, page_events
+from kerbstone.plans.capture.producer import Producer, page_envelopes
 from kerbstone.plans.capture.sessions import RUN_STATE_DDL, attribute_pages, run_states
-from kerbstone.plans.delivery.publisher import Origin, Publisher, outgoing_messages
-from kerbstone.session import cached, output_folder, run_together
+from kerbstone.plans.delivery.publisher import Origin, Publisher
+from kerbstone.session import cached, checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
-from kerbstone.sources.bodies import open_bodies
 from kerbstone.sources.tables import stream_table
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
@@ -56,19 +57,19 @@ class PageStream(StreamJob):
 
             identities = identity_periods(of_these_runs(self.producer.table("stored_files")))
             resumed = of_these_runs(self.runs.read(batch_id - 1))
-            with cached(attribute_pages(captures, identities, resumed)) as pages:
-                self.runs.upsert(run_states(pages, resumed), batch_id)
-                tallies = self._tallies(pages, of_these_runs(self.tallies.read(batch_id - 1)))
-                run_together(
-                    self.spark,
-                    [
-                        lambda: self.producer.send(captures, pages),
-                        lambda: self.tallies.upsert(tallies, batch_id),
-                    ],
-                )
+            pages = checkpoint(attribute_pages(captures, identities, resumed))
+            tallies = self._tallies(pages, of_these_runs(self.tallies.read(batch_id - 1)))
+            run_together(
+                self.spark,
+                [
+                    partial(self.producer.send, captures, pages),
+                    partial(self.runs.upsert, run_states(pages, resumed), batch_id),
+                    partial(self.tallies.upsert, tallies, batch_id),
+                ],
+            )
 
     def _tallies(self, pages: DataFrame, before: DataFrame) -> DataFrame:
-        sent = page_events(pages, self.settings.topic_names).selectExpr(
+        sent = page_envelopes(pages, self.settings.topic_names).selectExpr(
             *TALLY_KEY, "1L AS messages", "captured_at AS first_at", "captured_at AS last_at"
         )
         return (
@@ -97,11 +98,8 @@ class EventStream(StreamJob):
         return stream_table(self.spark, data_dir, "telemetry_events", limit)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        bodies = open_bodies(self.settings.body_format, self.publisher.registry)
-        messages = outgoing_messages(
-            spread(batch), bodies, Origin.EVENTS, sequence="record_id", created_at="received_at"
-        )
-        self.publisher.publish(messages)
+        events = spread(batch)
+        self.publisher.publish(events, Origin.EVENTS, sequence="record_id", time="received_at")
 
 
 def capture_to_topics_stream(

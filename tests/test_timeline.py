@@ -58,8 +58,11 @@ def test_scans_equal_a_loop_over_each_key(frame, request):
     assert rows_of(scanned.drop("key", "time", "value")) == sorted(expected)
 
 
-def test_stretches_are_numbered_across_slices(frame):
-    numbered = Timeline(["key"], ["time", "id"], like=frame).stretches(frame, "value")
+def test_one_scan_can_build_on_another(frame):
+    order = Timeline(["key"], ["time", "id"], like=frame)
+    compared = order.settle(order.scan(frame, before=timeline.previous(F.struct("value"))))
+    changes = ~F.struct("value").eqNullSafe(F.col("before"))
+    numbered = order.scan(compared, stretch=timeline.running_sum(changes.cast("int")))
     expected = []
     for sequence in by_key(random_rows()):
         stretch, state = 0, object()
