@@ -40,7 +40,7 @@ from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.live_logins import ActiveLogins
 from kerbstone.streaming.live_telemetry import DistinctEvents, driver_states, window_summaries
 from kerbstone.streaming.monitoring import ConsumptionCounters, SchemaAlerts
-from kerbstone.streaming.producer import EventStream, PageStream
+from kerbstone.streaming.producer import RETRY_SECONDS, EventStream, PageStream
 
 Settings = TypeVar("Settings", ProducerSettings, ConsumerSettings, Policy)
 
@@ -85,7 +85,7 @@ def produce(args: argparse.Namespace) -> DataFrame | None:
 
 
 def retry(args: argparse.Namespace) -> DataFrame:
-    """Republish a producer's pending dead letters."""
+    """Republish a stopped producer's dead letters; a running one retries its own."""
     settings = _settings(ProducerSettings, args)
     stop = _stop_on_signal() if args.follow else None
     while True:
@@ -180,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     producing.add_argument("--body-format", choices=BODY_FORMATS)
     producing.add_argument("--files-per-batch", type=int)
     retrying = command("retry", retry, "--data-dir", "--target")
-    for sub, seconds in ((producing, 1), (retrying, 5)):
+    for sub, seconds in ((producing, 1), (retrying, RETRY_SECONDS)):
         sub.add_argument("--broker", help="kafka://host:port[,host:port...] or a folder")
         followable(sub, seconds)
 

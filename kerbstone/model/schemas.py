@@ -14,9 +14,6 @@ ENVELOPE = {
 }
 ENVELOPE_DDL = ", ".join(f"{name} {data_type}" for name, data_type in ENVELOPE.items())
 PAYLOADS_DDL = ", ".join(f"{kind.column} {kind.payload_type.simpleString()}" for kind in PAGE_KINDS)
-
-# What identifies a message on the broker.
-POSITION = ("topic", "partition_no", "msg_offset")
 POSITION_DDL = "topic string, partition_no int, msg_offset bigint"
 
 TABLES = {

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies, holds
 from kerbstone.functions.times import period_number
+from kerbstone.model.keys import EVENT_ORDER, USER_SESSION
 from kerbstone.operators.graphs import chain_ends, connected_components
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import stack
 from kerbstone.operators.timeline import Timeline, running_max
-from kerbstone.plans.racing.samples import EVENT_ORDER, USER_SESSION
 from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
 

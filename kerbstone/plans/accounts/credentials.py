@@ -25,7 +25,8 @@ class Policy:
     """How long credentials last, and the secret that new tokens are derived from.
 
     A new token's text is ``token_text`` of its id, so retried tasks issue the same token, and only
-    a service that holds the secret can hand it out. The default is a random one.
+    a service that holds the secret can hand it out. The default is a random one. The secret is part
+    of the query plans, so guard the job's event logs as you would the secret itself.
     """
 
     session_hours: int = 720

@@ -16,10 +16,11 @@ from kerbstone.operators.rows import spread
 from kerbstone.plans.capture.identity import identity_periods
 from kerbstone.plans.capture.pages import PageQuarantine, page_problem
 from kerbstone.plans.capture.sessions import attribute_pages
-from kerbstone.plans.delivery.publisher import Origin, Publisher, message_key
+from kerbstone.plans.delivery.publisher import Publisher, message_key
 from kerbstone.session import checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
 from kerbstone.sources.tables import read_table
+from kerbstone.sources.topics import Origin
 
 # Why a valid page is quarantined: nobody had been signed in on its run yet.
 NO_IDENTITY = "no_identity"

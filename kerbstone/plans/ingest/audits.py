@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.text import non_empty
-from kerbstone.model.schemas import POSITION
+from kerbstone.model.keys import POSITION
 from kerbstone.operators.timeline import Timeline, previous
 from kerbstone.plans.ingest.messages import is_readable, read_decoded
 from kerbstone.sources.registry import read_registry

@@ -21,7 +21,7 @@ from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import collect_bounded
 from kerbstone.plans.ingest.replay import FILE, window_files
 from kerbstone.session import checkpoint, output_folder, setting
-from kerbstone.sources.filesystem import folder_name
+from kerbstone.sources.filesystem import table_folder
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
 
@@ -131,6 +131,6 @@ def frozen_schema_enforcement(
     with setting(spark, "spark.sql.caseSensitive", "true"):
         tables = frozen_tables(fitted.where(F.col("status") == "written"))
         Snapshots(spark, f"{output_folder(spark, target)}/frozen").commit(
-            **{f"records_{folder_name(topic)}": rows for topic, rows in tables.items()}
+            **{f"records_{table_folder(topic)}": rows for topic, rows in tables.items()}
         )
     return fitted.select("file_id", "topic", "status", "records", "dropped_values", "filled_nulls")

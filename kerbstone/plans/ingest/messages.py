@@ -16,7 +16,8 @@ from kerbstone.functions.frames import frame_body, frame_problem, frame_schema_i
 from kerbstone.functions.json_text import document, parse_document
 from kerbstone.functions.text import non_empty, utf8_text
 from kerbstone.functions.times import date_of
-from kerbstone.model.schemas import ENVELOPE, POSITION, TABLES
+from kerbstone.model.keys import POSITION
+from kerbstone.model.schemas import ENVELOPE, TABLES
 from kerbstone.operators.rows import spread
 from kerbstone.session import output_folder
 from kerbstone.sources.bodies import Bodies, JsonBodies

@@ -18,11 +18,12 @@ from kerbstone.functions.json_text import (
     outlines,
 )
 from kerbstone.model.avro_schemas import AvroSchema, spark_type, type_name
-from kerbstone.model.schemas import ENVELOPE, POSITION
+from kerbstone.model.keys import POSITION
+from kerbstone.model.schemas import ENVELOPE
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable, payload_keys
 from kerbstone.session import checkpoint, output_folder
-from kerbstone.sources.filesystem import folder_name
+from kerbstone.sources.filesystem import table_folder
 from kerbstone.sources.registry import read_registry
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
@@ -151,7 +152,7 @@ def payload_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_readable(read_table(spark, data_dir, "topic_messages"))
         .select("topic", "schema_id", outlines("payload").alias("members"))
         .select("*", F.inline(F.when(known, checked).otherwise(F.array(absent(F.lit(""))))))
-        .join(F.broadcast(declared), ["schema_id", "key"], "left")
+        .join(declared, ["schema_id", "key"], "left")
         .select("topic", "schema_id", F.col("key").alias("field_name"), problem.alias("problem"))
         .dropna()
         .groupBy("topic", "schema_id", "field_name", "problem")
@@ -220,6 +221,6 @@ def payload_schema_upgrade(
     for topic in topics_in(compared.where(usable)):
         payload = upgraded_payload(targets[topic]).alias("payload")
         rows = compared.where(usable & (F.col("topic") == topic)).select(*kept, payload)
-        tables[f"events_{folder_name(topic)}"] = rows
+        tables[f"events_{table_folder(topic)}"] = rows
     Snapshots(spark, f"{output_folder(spark, target)}/upgraded").commit(**tables)
     return compared.select(*POSITION, "status", "defaulted_fields", "dropped_fields")

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies
-from kerbstone.model.schemas import POSITION
+from kerbstone.model.keys import POSITION, RECORD_KEY
 from kerbstone.operators.rows import first_per_key, stack
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.plans.ingest.saved_windows import SavedWindows, parse_windows, window_records
-from kerbstone.plans.ingest.windows import STREAM, with_fallback_ids
+from kerbstone.plans.ingest.windows import with_fallback_ids
 from kerbstone.session import checkpoint, output_folder, run_together
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.topics import topics_in
@@ -22,7 +22,6 @@ from kerbstone.sources.topics import topics_in
 log = logging.getLogger(__name__)
 
 FILE = ("file_name", "file_id")
-RECORD_IDENTITY = (*STREAM, "event_id", "event_time")
 
 # Windows get this ending once they have been saved completely.
 WINDOW_SUFFIX = ".wal"
@@ -32,7 +31,7 @@ def replay_windows(
     files: DataFrame,
     bronze: BronzeStore,
     landed: DataFrame | None = None,
-    identity: Sequence[str] = RECORD_IDENTITY,
+    identity: Sequence[str] = RECORD_KEY,
 ) -> DataFrame:
     """Append the records of window documents that neither ``bronze`` nor ``landed`` holds.
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import parse_payload, payload_columns
 from kerbstone.functions.times import date_of
+from kerbstone.model.keys import EVENT_KEY, POSITION, USER_SESSION
 from kerbstone.model.pages import PAGE_KINDS, PageKind
-from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, POSITION, POSITION_DDL
+from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, POSITION_DDL
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import collect_bounded, first_per_key
 from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable
-from kerbstone.plans.racing.samples import EVENT_KEY, USER_SESSION
 from kerbstone.session import cached, checkpoint, output_folder
-from kerbstone.sources.filesystem import folder_name
+from kerbstone.sources.filesystem import table_folder
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.topics import topics_in
@@ -84,7 +84,7 @@ class SilverEvents:
                 .drop("payload", "broker_ts")
             )
             tables = {
-                f"events_{folder_name(topic)}": typed.where(F.col("topic") == topic)
+                f"events_{table_folder(topic)}": typed.where(F.col("topic") == topic)
                 for topic in topics_in(inserts)
             }
             self._commits.commit(ledger=changes.drop(*ARRIVAL), **tables)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import NO_PAYLOAD, payload_kind
 from kerbstone.functions.times import utc_date
+from kerbstone.model.keys import EVENT_KEY
 from kerbstone.model.pages import PAGE_KINDS
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.windows import with_fallback_ids
-from kerbstone.plans.racing.samples import EVENT_KEY
 from kerbstone.session import checkpoint, output_folder
 from kerbstone.sources.sinks import Snapshots, partitioned
 from kerbstone.sources.tables import read_table

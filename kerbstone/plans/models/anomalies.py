@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import computed_once
 from kerbstone.functions.readings import finite
+from kerbstone.model.keys import EVENT_ORDER
 from kerbstone.model.labels import WHEELS
 from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.timeline import previous
 from kerbstone.plans.racing.car_state import TYRE_CHANNELS
 from kerbstone.plans.racing.samples import (
-    EVENT_ORDER,
     at_first,
     session_samples,
     session_setups,

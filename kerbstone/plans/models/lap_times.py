@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import lap_time, positive
 from kerbstone.functions.times import SECOND_MS, period_number
+from kerbstone.model.keys import USER_SESSION
 from kerbstone.operators.joins import as_of, lookup
 from kerbstone.operators.rows import stack
 from kerbstone.plans.racing.laps import LAP, laps
-from kerbstone.plans.racing.samples import (
-    USER_SESSION,
-    at_first,
-    at_last,
-    in_sessions,
-    session_setups,
-)
-from kerbstone.session import checkpoint
+from kerbstone.plans.racing.samples import at_first, at_last, in_sessions, session_setups
+from kerbstone.session import checkpoint, output_folder
+from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -134,12 +130,16 @@ def predict_lap_times(starts: DataFrame, trains: Column) -> DataFrame:
     return model.transform(rows).withColumn("predicted_ms", predicted)
 
 
-def lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the lap times of held-out sessions, and log the error of model and baseline."""
+def lap_time_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Predict held-out sessions' lap times; the mean absolute errors are stored and logged."""
     held_out = F.col("session_id") < HOLD_OUT_BELOW
     starts = lap_starts(read_table(spark, data_dir, "telemetry_events"))
-    estimates = ("baseline_ms", "predicted_ms")
-    scored = predict_lap_times(starts, ~held_out).where(held_out).select(*LAP, "lap_ms", *estimates)
-    errors = scored.agg(*(F.avg(F.abs(F.col(name) - F.col("lap_ms"))) for name in estimates))
-    log.info("held-out mean absolute error: baseline %s ms, model %s ms", *errors.first())
-    return scored
+    scored = predict_lap_times(starts, ~held_out).where(held_out)
+    errors = scored.selectExpr(
+        "count(*) AS laps",
+        "avg(abs(baseline_ms - lap_ms)) AS baseline_error_ms",
+        "avg(abs(predicted_ms - lap_ms)) AS model_error_ms",
+    )
+    reports = Snapshots(spark, f"{output_folder(spark, target)}/models")
+    log.info("held-out laps: %s", reports.replace("lap_time_errors", errors).first().asDict())
+    return scored.select(*LAP, "lap_ms", "baseline_ms", "predicted_ms")

@@ -16,7 +16,7 @@ SETTING = ("track", "rain")
 def driver_pace_ratings(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Give each driver a ``pace_factor``: 0.98 laps two percent faster than is usual.
 
-    The logarithm of a lap time is taken as the level of its track and rain plus the driver's
+    The logarithm of a lap time is taken as the level of its track and rain plus its driver's
     effect, and the two are fitted in turns. One imaginary average lap per driver keeps those with
     few laps from extreme ratings. The turns run on sums per driver and setting, not on laps.
     """

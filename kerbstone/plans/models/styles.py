@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import mapped
 from kerbstone.functions.readings import finite, positive
 from kerbstone.plans.racing.samples import session_samples
-from kerbstone.session import checkpoint
+from kerbstone.session import checkpoint, output_folder
+from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -65,9 +66,12 @@ def style_centres(styled: DataFrame) -> DataFrame:
     return styled.groupBy("style").agg(F.count("*").alias("sessions"), *means)
 
 
-def driving_style_clusters(spark: SparkSession, data_dir: str, styles: int = 3) -> DataFrame:
-    """Give each session its driving style, and log each style's centre and size."""
+def driving_style_clusters(
+    spark: SparkSession, data_dir: str, target: str | None = None, styles: int = 3
+) -> DataFrame:
+    """Give each session its driving style; each style's centre and size are stored and logged."""
     styled = assign_styles(style_features(read_table(spark, data_dir, "telemetry_events")), styles)
-    for centre in sorted(style_centres(styled).take(styles)):
+    reports = Snapshots(spark, f"{output_folder(spark, target)}/models")
+    for centre in sorted(reports.replace("style_centres", style_centres(styled)).take(styles)):
         log.info("driving style %s", centre.asDict())
     return styled

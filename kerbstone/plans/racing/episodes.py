@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite, positive
+from kerbstone.model.keys import EVENT_ORDER
 from kerbstone.model.labels import DAMAGE_ZONES
 from kerbstone.operators.timeline import Timeline, latest, next_row, previous, row_number
 from kerbstone.plans.racing.samples import (
-    EVENT_ORDER,
     at_first,
     at_last,
     in_sessions,

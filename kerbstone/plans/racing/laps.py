@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import lap_time
+from kerbstone.model.keys import USER_SESSION
 from kerbstone.operators.joins import lookup
-from kerbstone.plans.racing.samples import USER_SESSION, in_sessions, session_setups
+from kerbstone.plans.racing.samples import in_sessions, session_setups
 from kerbstone.session import output_folder
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table

@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbstone.model.keys import USER_SESSION
+from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import first_per_key
 from kerbstone.operators.timeline import Timeline, earlier_min, row_number
 from kerbstone.plans.racing.laps import LAP, clean_laps_on_tracks, laps
-from kerbstone.plans.racing.samples import USER_SESSION
 from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
 
 
 def pace_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast and how steadily a driver lapped in each session."""
-    clean = laps(read_table(spark, data_dir, "telemetry_events")).where("is_clean")
-    # The median keeps one counter per distinct millisecond, however many laps share it.
+    events = read_table(spark, data_dir, "telemetry_events")
+    clean = checkpoint(laps(events).where("is_clean").select(*LAP, "lap_ms"))
+    # The median is picked by rank, so no task has to hold all laps of a session.
+    ranked = Timeline(USER_SESSION, ["lap_ms", "lap_no"], clean).scan(clean, rank=row_number())
+    in_the_middle = (2 * F.col("rank") - F.col("count")).between(0, 2)
     return (
-        clean.groupBy(*USER_SESSION)
+        lookup(ranked, clean.groupBy(*USER_SESSION).count(), USER_SESSION)
+        .groupBy(*USER_SESSION)
         .agg(
             F.count("*").alias("clean_laps"),
             F.min("lap_ms").alias("best_ms"),
             F.avg("lap_ms").alias("mean_ms"),
-            F.median("lap_ms").alias("median_ms"),
+            F.avg(F.when(in_the_middle, F.col("lap_ms"))).alias("median_ms"),
             F.stddev_samp("lap_ms").alias("stddev_ms"),
         )
         .withColumn("variation", F.col("stddev_ms") / F.col("mean_ms"))

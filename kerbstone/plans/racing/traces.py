@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite
 from kerbstone.functions.times import SECOND_MS, period_start
+from kerbstone.model.keys import EVENT_ORDER, USER_SESSION
 from kerbstone.model.labels import STATUS_LIVE
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import first_per_key
 from kerbstone.operators.timeline import Timeline, next_row
 from kerbstone.plans.racing.laps import LAP, lap_rows, laps
 from kerbstone.plans.racing.samples import (
-    EVENT_ORDER,
-    USER_SESSION,
     at_first,
     at_last,
     graphics_with_physics,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.text import non_empty, or_empty
 from kerbstone.functions.times import HOUR_MS, date_of, period_number, utc_date
+from kerbstone.model.keys import EVENT_KEY, USER_SESSION
 from kerbstone.operators.joins import lookup
-from kerbstone.plans.racing.samples import EVENT_KEY, USER_SESSION, in_sessions, session_setups
+from kerbstone.plans.racing.samples import in_sessions, session_setups
 from kerbstone.sources.tables import read_table
 
 # Sketches of 2**14 buckets estimate distinct counts with a standard error below one percent.

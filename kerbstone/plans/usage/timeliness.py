@@ -17,8 +17,9 @@ from kerbstone.functions.times import (
     period_start,
     utc_date,
 )
+from kerbstone.model.keys import STREAM
 from kerbstone.operators.joins import lookup, measured
-from kerbstone.plans.ingest.windows import STREAM, schema_versions, with_fallback_ids
+from kerbstone.plans.ingest.windows import schema_versions, with_fallback_ids
 from kerbstone.sources.tables import read_table
 
 # Quantile estimates are off by at most one part in this many, by rank.

@@ -3,9 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+CONCURRENT_CHECKS = 16
+
+# File systems allow 255 bytes for a name, and a partition folder's also holds the column's.
+MAX_FOLDER_VALUE_BYTES = 240
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
@@ -19,6 +29,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def existing(self, paths: Iterable[str]) -> list[str]:
+        """Those of ``paths`` that exist, sorted; asked side by side, as object stores are slow."""
+        distinct = sorted(set(paths))
+        with ThreadPoolExecutor(CONCURRENT_CHECKS) as pool:
+            return list(compress(distinct, pool.map(self.exists, distinct)))
+
     def mark(self, path: str) -> None:
         """Create an empty marker file."""
         self._store.createNewFile(self._path(path))
@@ -44,5 +60,22 @@ def literal_path(path: str) -> str:
 def folder_name(value: object) -> str:
     """A value as Spark spells it in the name of a partition folder."""
     if value is None or value == "":
-        return "__HIVE_DEFAULT_PARTITION__"
-    return _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+        return _NULL_FOLDER
+    return _ESCAPED_IN_FOLDERS.sub(_escape, str(value))
+
+
+def table_folder(name: str) -> str:
+    """A folder name for a table that is named by data: never hidden, and never '..'."""
+    return re.sub("^[._]", _escape, folder_name(name))
+
+
+def fits_folder_name(column: str) -> Column:
+    """Whether a text can be written as a partition value and read back."""
+    text, size = F.col(column), F.octet_length(column)
+    escapes = F.regexp_count(text, F.lit(_ESCAPED_IN_FOLDERS.pattern))
+    is_short = (3 * size <= MAX_FOLDER_VALUE_BYTES) | (size + 2 * escapes <= MAX_FOLDER_VALUE_BYTES)
+    return is_short & ~text.contains("\0") & (text != _NULL_FOLDER)
+
+
+def _escape(character: re.Match) -> str:
+    return f"%{ord(character[0]):02X}"

@@ -83,12 +83,12 @@ class AppendTable:
         touched = ranges.dropna(subset="_low").take(MAX_TOUCHED_PARTITIONS + 1)
         if len(touched) > MAX_TOUCHED_PARTITIONS:
             held = self.read()
-        elif folders := sorted(filter(files.exists, set(map(self._folder, touched)))):
+        elif folders := files.existing(map(self._folder, touched)):
             low, high = min(row["_low"] for row in touched), max(row["_high"] for row in touched)
             held = self._load(folders).where(F.col(key[-1]).between(low, high))
         else:
             return rows
-        return rows.join(held.select(*key), key, "left_anti")
+        return rows.join(held.select(*key).distinct(), key, "left_anti")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that are not there yet; ``rows`` must not repeat a key."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from enum import IntEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,12 @@ from pyspark.sql import functions as F
 from kerbstone.functions.times import date_of
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import collect_bounded
-from kerbstone.sources.filesystem import FileSystem, folder_name
+from kerbstone.sources.filesystem import FileSystem, table_folder
 from kerbstone.sources.sinks import AppendTable, no_rows
 from kerbstone.sources.tables import stream_files
 
+log = logging.getLogger(__name__)
+
 KAFKA_SCHEME = "kafka://"
 MAX_TOPICS = 10_000
 
@@ -23,6 +27,14 @@ MAX_TOPICS = 10_000
 Start = str | datetime
 
 
+class Origin(IntEnum):
+    """The tables whose rows become messages."""
+
+    PAGES = 0
+    EVENTS = 1
+    JOURNAL = 2
+
+
 @dataclass(frozen=True)
 class FileTopics:
     """Topics as Parquet files, with a subfolder for each topic that is written.
@@ -45,6 +57,8 @@ class FileTopics:
         self, topics: Sequence[str] = (), start: Start = "earliest", batch_limit: int | None = None
     ) -> DataFrame:
         """The given topics, or all, as one stream of at most ``batch_limit`` files per batch."""
+        if not FileSystem(self.spark, self.path).exists(self.path):
+            log.warning("nothing has been published to %s yet", self.path)
         messages = stream_files(self.spark, self.path, TABLES["topic_messages"], batch_limit)
         if isinstance(start, datetime):
             messages = messages.where(F.col("broker_ts") >= start)
@@ -54,7 +68,7 @@ class FileTopics:
         """Publish framed outgoing messages of one topic."""
         log = AppendTable(
             self.spark,
-            f"{self.path}/{folder_name(topic)}",
+            f"{self.path}/{table_folder(topic)}",
             f"{TABLES['topic_messages']}, date date",
             key=["partition_no", "msg_offset"],
             partition_by=["date"],

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import parse_payload, payload_columns
 from kerbstone.functions.times import calendar_parts, period_start
+from kerbstone.model.keys import POSITION
 from kerbstone.model.pages import PAGE_KINDS, PageKind
-from kerbstone.model.schemas import ENVELOPE, POSITION, POSITION_DDL
+from kerbstone.model.schemas import ENVELOPE, POSITION_DDL
 from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.landing import Consumer
 from kerbstone.plans.ingest.messages import is_readable

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite
 from kerbstone.functions.times import utc_date
+from kerbstone.model.keys import EVENT_ORDER, RECORD_KEY, STREAM, USER_SESSION
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import first_per_key
-from kerbstone.plans.ingest.replay import RECORD_IDENTITY
-from kerbstone.plans.ingest.windows import STREAM, in_windows, schema_versions
-from kerbstone.plans.racing.samples import EVENT_ORDER, USER_SESSION, at_last, narrowed
+from kerbstone.plans.ingest.windows import in_windows, schema_versions
+from kerbstone.plans.racing.samples import at_last, narrowed
 from kerbstone.session import cached, output_folder
 from kerbstone.sources.sinks import AppendTable
 from kerbstone.sources.tables import stream_table
@@ -110,7 +110,7 @@ class DistinctEvents(StreamJob):
             self.spark,
             f"{target}/distinct_events",
             f"{TABLES['telemetry_events']}, event_date date",
-            key=RECORD_IDENTITY,
+            key=RECORD_KEY,
             partition_by=["event_date"],
         )
 
@@ -118,7 +118,7 @@ class DistinctEvents(StreamJob):
         return self.events.withColumn("event_date", utc_date("event_time"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(first_per_key(batch, RECORD_IDENTITY, ["record_id"])) as events:
+        with cached(first_per_key(batch, RECORD_KEY, ["record_id"])) as events:
             self.table.append_missing(events)
 
 
@@ -150,4 +150,4 @@ def stream_redelivery_dedup(
     """Remove redelivered events from the stream, so that each reaches the output once."""
     stream = DistinctEvents(_events(spark, data_dir), output_folder(spark, target))
     stream.drain()
-    return stream.table.read().select(*RECORD_IDENTITY, "record_id", "received_at")
+    return stream.table.read().select(*RECORD_KEY, "record_id", "received_at")

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.model.schemas import POSITION, POSITION_DDL
+from kerbstone.model.keys import POSITION
+from kerbstone.model.schemas import POSITION_DDL
 from kerbstone.plans.ingest.messages import decode_messages, is_readable
 from kerbstone.session import cached
 from kerbstone.settings import ConsumerSettings

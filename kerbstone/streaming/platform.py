@@ -9,10 +9,10 @@ from kerbstone.functions.envelopes import payload_json
 from kerbstone.functions.times import HOUR_MS, period_start
 from kerbstone.operators.rows import require_none, spread, stack
 from kerbstone.plans.capture.producer import NO_IDENTITY, Producer, page_payloads
-from kerbstone.plans.delivery.publisher import Origin
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.session import checkpoint, output_folder
 from kerbstone.settings import ConsumerSettings, ProducerSettings
+from kerbstone.sources.topics import Origin
 from kerbstone.streaming.consumer import BronzeStream
 
 FATES = ("invalid", "no_identity", "dead_lettered", "landed")
@@ -24,8 +24,7 @@ def page_fates(producer: Producer, bronze: BronzeStore) -> DataFrame:
     ``altered`` says that the landed payload differs from what the page decodes to.
     """
     captured = spread(producer.table("page_captures")).withColumns(page_payloads())
-    publisher = producer.publisher
-    letters = publisher.acknowledgements.missing(publisher.dead_letters.read())
+    letters = producer.publisher.pending_letters()
     traces = [
         captured.select(
             "capture_id", "run_id", "captured_at", F.xxhash64(payload_json()).alias("decoded")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +11,22 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.frames import frame_body
 from kerbstone.functions.times import SECOND_MS, period_number
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import spread, stack
 from kerbstone.plans.capture.identity import identity_periods
 from kerbstone.plans.capture.producer import Producer, page_envelopes
 from kerbstone.plans.capture.sessions import RUN_STATE_DDL, attribute_pages, run_states
-from kerbstone.plans.delivery.publisher import Origin, Publisher
+from kerbstone.plans.delivery.dead_letters import retry_letters
+from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.session import cached, checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
 from kerbstone.sources.tables import stream_table
+from kerbstone.sources.topics import Origin
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
 
+RETRY_SECONDS = 5
+
 TALLY_KEY = ("run_id", "session_ordinal", "usuario_id", "topic")
 TALLY_DDL = (
     "run_id bigint, session_ordinal bigint, usuario_id string, topic string, messages bigint, "
@@ -28,7 +34,40 @@ TALLY_DDL = (
 )
 
 
-class PageStream(StreamJob):
+class PublishingStream(StreamJob):
+    """Publishes the rows of ``source``, and between batches retries the dead letters.
+
+    Letters are looked at once after a start, and from then on only while writes have been failing.
+    """
+
+    source: str
+
+    def __init__(self, publisher: Publisher, settings: ProducerSettings) -> None:
+        super().__init__(publisher.spark, settings.target)
+        self.settings = settings
+        self.publisher = publisher
+        self._failures_retried = None
+        self._next_retry = time.monotonic()
+
+    @abstractmethod
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Hand one micro-batch to the publisher."""
+
+    def rows(self) -> DataFrame:
+        data_dir, limit = self.settings.data_dir, self.settings.files_per_batch
+        return stream_table(self.spark, data_dir, self.source, limit)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        failures = self.publisher.failures
+        if failures != self._failures_retried and time.monotonic() >= self._next_retry:
+            letters = self.publisher.dead_letters.read()
+            if not letters.isEmpty():
+                retry_letters(letters, self.publisher)
+            self._failures_retried, self._next_retry = failures, time.monotonic() + RETRY_SECONDS
+        self.publish(batch, batch_id)
+
+
+class PageStream(PublishingStream):
     """The producer, fed with each run's pages in capture order.
 
     Between batches a run is one row: its session ordinal and last packet counter. Keeping that in a
@@ -37,34 +76,32 @@ class PageStream(StreamJob):
     """
 
     name = "producer"
+    source = "page_captures"
 
     def __init__(self, spark: SparkSession, settings: ProducerSettings) -> None:
-        super().__init__(spark, settings.target)
-        self.settings = settings
         self.producer = Producer(spark, settings)
+        super().__init__(self.producer.publisher, settings)
         self.runs = UpsertTable(spark, f"{self.target}/runs", RUN_STATE_DDL, ["run_id"])
         self.tallies = UpsertTable(spark, f"{self.target}/sent", TALLY_DDL, TALLY_KEY)
 
-    def rows(self) -> DataFrame:
-        data_dir, limit = self.settings.data_dir, self.settings.files_per_batch
-        return stream_table(self.spark, data_dir, "page_captures", limit)
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as captures, cached(captures.select("run_id").distinct()) as runs:
-
-            def of_these_runs(rows: DataFrame) -> DataFrame:
-                return lookup(rows, runs, "run_id", "left_semi")
-
-            identities = identity_periods(of_these_runs(self.producer.table("stored_files")))
-            resumed = of_these_runs(self.runs.read(batch_id - 1))
-            pages = checkpoint(attribute_pages(captures, identities, resumed))
-            tallies = self._tallies(pages, of_these_runs(self.tallies.read(batch_id - 1)))
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as captures:
+            runs = measured(captures.select("run_id").distinct())
+            files, resumed, tallied = (
+                rows.join(runs, "run_id", "left_semi")
+                for rows in (
+                    self.producer.table("stored_files"),
+                    self.runs.read(batch_id - 1),
+                    self.tallies.read(batch_id - 1),
+                )
+            )
+            pages = checkpoint(attribute_pages(captures, identity_periods(files), resumed))
             run_together(
                 self.spark,
                 [
                     partial(self.producer.send, captures, pages),
                     partial(self.runs.upsert, run_states(pages, resumed), batch_id),
-                    partial(self.tallies.upsert, tallies, batch_id),
+                    partial(self.tallies.upsert, self._tallies(pages, tallied), batch_id),
                 ],
             )
 
@@ -83,21 +120,16 @@ class PageStream(StreamJob):
         )
 
 
-class EventStream(StreamJob):
-    """Publishes every row of ``telemetry_events`` to its topic, or keeps it as a dead letter."""
+class EventStream(PublishingStream):
+    """Publishes every decoded event to its topic, or keeps it as a dead letter."""
 
     name = "publisher"
+    source = "telemetry_events"
 
     def __init__(self, spark: SparkSession, settings: ProducerSettings) -> None:
-        super().__init__(spark, settings.target)
-        self.settings = settings
-        self.publisher = Publisher(spark, settings)
-
-    def rows(self) -> DataFrame:
-        data_dir, limit = self.settings.data_dir, self.settings.files_per_batch
-        return stream_table(self.spark, data_dir, "telemetry_events", limit)
+        super().__init__(Publisher(spark, settings), settings)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
         events = spread(batch)
         self.publisher.publish(events, Origin.EVENTS, sequence="record_id", time="received_at")
 
@@ -119,7 +151,7 @@ def publish_with_dead_letters(
     stream.drain()
     publisher = stream.publisher
     sent = publisher.topics.read().select("topic", frame_body("msg_value").alias("payload"))
-    kept = publisher.dead_letters.read().select("topic", "payload", "reason")
+    kept = publisher.pending_letters().select("topic", "payload", "reason")
     event_time = F.from_json(F.col("payload").cast("string"), "event_time bigint")["event_time"]
     return (
         stack([sent, kept])

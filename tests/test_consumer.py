@@ -76,6 +76,16 @@ def test_no_clock_value_stops_the_stream(spark, data, target):
     assert values_of(BronzeStore(spark, target).read(), "event_time") == sorted(extremes)
 
 
+def test_no_id_or_topic_name_keeps_others_from_landing(spark, data, target):
+    hostile = ["x" * 241, "/" * 81, "a\0b"]
+    data.add("topic_messages", [sent(i, usuario_id=user) for i, user in enumerate(hostile)])
+    data.add("topic_messages", [sent(3, session_id="x" * 240), sent(4, topic="../..")])
+    stream = stream_of(spark, data, target)
+    stream.drain()
+    assert landed_offsets(spark, target) == [3, 4]
+    assert values_of(stream.consumer.quarantine.table.read(), "reason") == ["unusable_id"] * 3
+
+
 def test_following_ends_with_a_drain(spark, data, target, monkeypatch):
     stream, stop = stream_of(spark, data, target), threading.Event()
     write = stream.write

@@ -161,6 +161,22 @@ def test_a_failing_topic_leaves_dead_letters_that_a_retry_sends(spark, data, tar
     assert values_of(published(spark, target), "msg_offset") == [0, 1, 2]
 
 
+def test_a_running_producer_retries_once_the_broker_is_back(spark, data, target, monkeypatch):
+    monkeypatch.setattr("kerbstone.streaming.producer.RETRY_SECONDS", 0)
+    data.add("schema_registry", b.full_registry())
+    stream = EventStream(spark, ProducerSettings(data.path, target))
+    with monkeypatch.context() as outage:
+        fail_topic(outage, PHYSICS.topic)
+        data.add("telemetry_events", [b.event(1)])
+        stream.drain()
+    assert values_of(stream.publisher.pending_letters(), "sequence") == [1]
+
+    data.add("telemetry_events", [b.event(2)])
+    stream.drain()
+    assert values_of(published(spark, target), "msg_offset") == [1, 2]
+    assert stream.publisher.pending_letters().isEmpty()
+
+
 def test_an_event_that_avro_cannot_encode_is_kept(spark, data, target):
     gear = [{"name": "Gear", "type": "int"}]
     data.add("schema_registry", [b.registration(PHYSICS.topic, 1, gear)])

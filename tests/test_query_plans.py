@@ -5,6 +5,7 @@ import re
 import pytest
 
 from kerbstone.plans.lake.silver import first_deliveries
+from kerbstone.plans.racing.laps import laps
 from kerbstone.queries import QUERIES
 from kerbstone.session import setting
 from kerbstone.settings import ConsumerSettings
@@ -13,7 +14,7 @@ from kerbstone.streaming.consumer import TopicStream
 from tests.builders import message
 
 PAYLOAD_FIELDS_READ = {
-    "pace_consistency": {"CompletedLaps", "ILastTime", "IsInPitLane", "IsValidLap"},
+    "session_car_specs": {"CarModel"},
     "braking_zones": {"Brake", "SpeedKmh"},
     "lap_fuel_use": {"Fuel", "CompletedLaps"},
     "damage_incidents": {"CarDamage", "CompletedLaps", "NormalizedCarPosition"},
@@ -41,6 +42,11 @@ def test_only_the_needed_payload_fields_are_read(spark, sample_dir, name):
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
+def test_laps_read_only_the_fields_behind_the_columns_asked_for(spark, sample_dir):
+    times = laps(read_table(spark, sample_dir, "telemetry_events")).select("lap_ms")
+    assert payload_fields_in(final_plan(times)) == {"CompletedLaps", "ILastTime", "IsValidLap"}
+
+
 def test_finding_copies_reads_one_field_per_payload(spark, sample_dir):
     firsts = first_deliveries(read_table(spark, sample_dir, "telemetry_events"))
     assert payload_fields_in(final_plan(firsts)) == {"PacketID", "NumberOfSessions"}

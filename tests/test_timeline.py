@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import timeline
-from kerbstone.operators.joins import as_of, lookup
+from kerbstone.operators.joins import as_of, lookup, measured
 from kerbstone.operators.timeline import Timeline
+from kerbstone.session import setting
 from tests.builders import rows_of, values_of
 
 
@@ -110,6 +111,16 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
+def test_a_summary_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("kerbstone.operators.joins.MAX_BROADCAST_BYTES", limit)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = lookup(spark.range(1000), measured(spark.range(100)), "id", "inner")
+        assert values_of(joined, "id") == list(range(100))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
 def test_an_empty_frame_has_nothing_to_scan(spark, tiny_slices):
     rows = spark.range(0).withColumn("key", F.col("id"))
     scanned = Timeline(["key"], ["id"], like=rows).scan(rows, number=timeline.row_number())
