@@ -8,7 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName, first_that_applies
-from kerbstone.functions.json_text import STRICT, STRING_PATTERN, is_optional_text, text_of
+from kerbstone.functions.json_text import (
+    STRICT,
+    STRING_PATTERN,
+    is_optional_text,
+    text_of,
+    with_member,
+)
 from kerbstone.functions.text import non_empty
 from kerbstone.model.pages import PAGE_KINDS, PageField, PageKind
 from kerbstone.model.schemas import ENVELOPE
@@ -109,5 +115,4 @@ def payload_json() -> Column:
 
 def envelope_json(payload: ColumnOrName, *extra: str) -> Column:
     """The envelope columns and any ``extra`` ones as a JSON object around the text ``payload``."""
-    opened = F.rtrim(F.to_json(F.struct(*ENVELOPE, *extra)), F.lit("}"))
-    return F.concat(opened, F.lit(',"payload":'), F.coalesce(payload, F.lit("null")), F.lit("}"))
+    return with_member(F.struct(*ENVELOPE, *extra), "payload", F.coalesce(payload, F.lit("null")))

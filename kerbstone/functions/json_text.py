@@ -53,6 +53,15 @@ def text_of(variant: Column) -> Column:
     return F.when(is_text(variant), variant.cast("string"))
 
 
+def with_member(struct: Column, key: str, json_value: Column) -> Column:
+    """A struct as a JSON object with one more member, whose value is JSON text already.
+
+    The struct's last field must not be an object itself.
+    """
+    unclosed = F.btrim(F.to_json(struct), F.lit("}"))
+    return F.concat(unclosed, F.lit(f',"{key}":'), json_value, F.lit("}"))
+
+
 def blank_strings(text: ColumnOrName) -> Column:
     """JSON with every string value emptied and every key kept.
 

@@ -1,6 +1,6 @@
 """Window functions over keyed sequences that stay parallel when one key is huge.
 
-``Window.partitionBy(key)`` hands all rows of a key to one task. A ``Timeline`` samples the rows
+``Window.partitionBy(key)`` hands all rows of a key to one task. A ``Timeline`` counts the rows
 first and cuts every key that is too large into slices of consecutive rows. Each slice runs its own
 window, and a one-row summary per slice carries the state over the cuts. Results never depend on
 where the cuts fall; without a hot key there are none, and the plan is a plain window.
@@ -11,15 +11,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName, as_column
 from kerbstone.session import checkpoint
 
-# Session setting: a key with fewer rows than this is not worth slicing.
-MIN_SLICE_ROWS_SETTING = "spark.kerbstone.timeline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+# Session setting: about how many rows a slice has. Slices are larger where there would be too many,
+# and smaller, down to a minimum, in a table that would have too few.
+SLICE_ROWS_SETTING = "spark.kerbstone.timeline.sliceRows"
+DEFAULT_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 500
+MIN_SLICES = 8
 
 # These bound the sample, and with it the cuts and slice summaries that are broadcast.
 MAX_SLICES = 32_768
@@ -80,9 +83,9 @@ def earlier_min(value: ColumnOrName) -> Scan:
 class Timeline:
     """Rows grouped by ``keys`` and totally ordered within each key by the columns ``order``.
 
-    ``like`` is sampled here, once, to find the hot keys. It needs only the key and order columns
-    and roughly the distribution of the rows to be scanned, so pass the cheapest such frame: the
-    stored table rather than something derived from it.
+    ``like`` is counted here and, if a key is hot, sampled for the cuts. It needs only the key and
+    order columns and roughly the distribution of the rows to be scanned, so pass the cheapest such
+    frame: the stored table rather than something derived from it.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame) -> None:
@@ -123,18 +126,16 @@ class Timeline:
     def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cuts of each hot key, if there is one, and the most that any key has."""
         spark = rows.sparkSession
-        total = rows.count()
-        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(total // min_rows, SLICES_PER_PARTITION * partitions, MAX_SLICES)
-        if slices < 4:
+        sizes = rows.groupBy(*self.keys).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if not total or largest <= 2 * (slice_rows := _slice_rows(spark, total)):
             return None, 0
 
-        step = min(SAMPLES_PER_SLICE, total // slices)
+        step = min(SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_cut"))
         cuts = (
             rows.select(*self.keys, self._position.alias("_cut"))
-            .sample(step * slices / total, seed=0)
+            .sample(step / slice_rows, seed=0)
             .withColumn("_before", rank - 1)
             .where((F.col("_before") > 0) & (F.col("_before") % step == 0))
             .groupBy(*self.keys)
@@ -164,6 +165,14 @@ class Timeline:
         return joined.select(*dict.fromkeys([*rows.columns, *scans]))
 
 
+def _slice_rows(spark: SparkSession, total: int) -> int:
+    wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at_least = total // min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    at_most = max(total // MIN_SLICES, MIN_SLICE_ROWS)
+    return max(at_least, min(wanted, at_most))
+
+
 def _so_far(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
     return lambda value, w: aggregate(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
 

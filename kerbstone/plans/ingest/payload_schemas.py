@@ -20,6 +20,7 @@ from kerbstone.functions.json_text import (
 from kerbstone.model.avro_schemas import AvroSchema, spark_type, type_name
 from kerbstone.model.keys import POSITION
 from kerbstone.model.schemas import ENVELOPE
+from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable, payload_keys
 from kerbstone.session import checkpoint, output_folder
@@ -152,7 +153,7 @@ def payload_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_readable(read_table(spark, data_dir, "topic_messages"))
         .select("topic", "schema_id", outlines("payload").alias("members"))
         .select("*", F.inline(F.when(known, checked).otherwise(F.array(absent(F.lit(""))))))
-        .join(declared, ["schema_id", "key"], "left")
+        .join(measured(declared), ["schema_id", "key"], "left")
         .select("topic", "schema_id", F.col("key").alias("field_name"), problem.alias("problem"))
         .dropna()
         .groupBy("topic", "schema_id", "field_name", "problem")

@@ -9,6 +9,7 @@ from kerbstone.functions.envelopes import NO_PAYLOAD, payload_kind
 from kerbstone.functions.times import utc_date
 from kerbstone.model.keys import EVENT_KEY
 from kerbstone.model.pages import PAGE_KINDS
+from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.windows import with_fallback_ids
 from kerbstone.session import checkpoint, output_folder
@@ -42,8 +43,9 @@ def silver_tables(events: DataFrame, firsts: DataFrame) -> dict[str, DataFrame]:
     tables = {"without_payload": firsts.where(F.col("payload_kind") == NO_PAYLOAD)}
     for kind in PAGE_KINDS:
         payloads = events.where(F.isnotnull(kind.column)).select("record_id", kind.column)
-        chosen = firsts.where(F.col("payload_kind") == kind.column).join(payloads, "record_id")
-        tables[kind.column] = chosen.select(*firsts.columns, f"{kind.column}.*")
+        chosen = firsts.where(F.col("payload_kind") == kind.column)
+        joined = lookup(payloads, chosen, "record_id", "inner")
+        tables[kind.column] = joined.select(*firsts.columns, f"{kind.column}.*")
     return tables
 
 

@@ -21,8 +21,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Telemetry compresses so well that a megabyte of shuffle is seconds of parsing and writing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Telemetry compresses so well that file sizes say little: broadcast by measured size only, and
+    # keep small shuffles parallel, since a megabyte can be seconds of parsing and writing.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Merge small and split hot partitions for cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep streaming state on disk instead of in the executors' heap.

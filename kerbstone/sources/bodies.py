@@ -39,6 +39,10 @@ class JsonBodies:
         """A body as JSON text; null if it cannot be read."""
         return utf8_text(body)
 
+    def carried_payload(self, topic: str, kind: PageKind) -> Column:
+        """The JSON text that an event's payload has once it is across the wire."""
+        return to_finite_json(kind.column)
+
 
 class AvroBodies:
     """Envelopes in Avro's binary encoding, which only their schema can decode."""
@@ -76,6 +80,12 @@ class AvroBodies:
         texts = [to_finite_json(decoded(s, schema_id, body)) for s in self.by_id.values()]
         return F.coalesce(*texts, F.lit(None).cast("string"))
 
+    def carried_payload(self, topic: str, kind: PageKind) -> Column:
+        """The JSON text that an event's payload has once it is across: its schema's fields."""
+        fields = record_fields(self.by_topic[topic].definition) if topic in self.by_topic else {}
+        sql = "payload" in fields and _field_sql(fields["payload"], _event_columns(kind)["payload"])
+        return to_finite_json(F.expr(sql)) if sql else F.lit(None).cast("string")
+
 
 Bodies = JsonBodies | AvroBodies
 

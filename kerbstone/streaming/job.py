@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
@@ -43,15 +44,18 @@ class StreamJob(ABC):
     def follow(self, stop: threading.Event, interval_seconds: float = 1) -> None:
         """Process what arrives, a batch per interval, until ``stop`` is set; then drain the rest.
 
-        The batch under way is allowed to finish, so a shutdown never looks like a failed write.
+        The batch under way is allowed to finish and to be recorded, so a shutdown neither looks
+        like a failed write nor repeats a batch.
         """
-        writing, halted = threading.Lock(), threading.Event()
+        writing, halted, last_written = threading.Lock(), threading.Event(), -1
 
         def write_unless_halted(batch: DataFrame, batch_id: int) -> None:
+            nonlocal last_written
             with writing:
                 if halted.is_set():
                     raise InterruptedError(f"batch {batch_id} is left for the final drain")
                 self.write(batch, batch_id)
+                last_written = batch_id
 
         interval = f"{int(interval_seconds * 1000)} milliseconds"
         query = self._writer(write_unless_halted).trigger(processingTime=interval).start()
@@ -59,8 +63,10 @@ class StreamJob(ABC):
             while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
                 pass
         finally:
+            halted.set()
             with writing:
-                halted.set()
+                while query.isActive and _last_recorded(query) < last_written:
+                    time.sleep(_POLL_SECONDS)
             query.stop()
         self.drain()
 
@@ -75,3 +81,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.target}/progress/{self.name}")
             .foreachBatch(write_and_log)
         )
+
+
+def _last_recorded(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return progress.batchId if progress else -1

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.envelopes import payload_json
 from kerbstone.functions.times import HOUR_MS, period_start
+from kerbstone.model.pages import PAGE_KINDS
 from kerbstone.operators.rows import require_none, spread, stack
+from kerbstone.plans.capture.pages import CAPTURE
 from kerbstone.plans.capture.producer import NO_IDENTITY, Producer, page_payloads
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.session import checkpoint, output_folder
@@ -24,11 +25,14 @@ def page_fates(producer: Producer, bronze: BronzeStore) -> DataFrame:
     ``altered`` says that the landed payload differs from what the page decodes to.
     """
     captured = spread(producer.table("page_captures")).withColumns(page_payloads())
+    bodies, topics = producer.publisher.bodies, producer.settings.topic_names
+    carried = [
+        F.when(F.col("page_kind") == kind.name, bodies.carried_payload(topics[kind.name], kind))
+        for kind in PAGE_KINDS
+    ]
     letters = producer.publisher.pending_letters()
     traces = [
-        captured.select(
-            "capture_id", "run_id", "captured_at", F.xxhash64(payload_json()).alias("decoded")
-        ),
+        captured.select(*CAPTURE, F.xxhash64(F.coalesce(*carried)).alias("decoded")),
         producer.quarantine.table.read().selectExpr(
             "capture_id", f"if(reason = '{NO_IDENTITY}', reason, 'invalid') AS fate"
         ),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kerbstone.operators.timeline import MIN_SLICE_ROWS_SETTING
+from kerbstone.operators.timeline import SLICE_ROWS_SETTING
 from kerbstone.session import build_session, setting
 from tests.builders import DataFolder
 
@@ -46,5 +46,5 @@ def target(tmp_path: Path) -> str:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make timelines treat a handful of rows as a hot key."""
-    with setting(spark, MIN_SLICE_ROWS_SETTING, "3"):
+    with setting(spark, SLICE_ROWS_SETTING, "3"):
         yield

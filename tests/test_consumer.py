@@ -88,9 +88,10 @@ def test_no_id_or_topic_name_keeps_others_from_landing(spark, data, target):
 
 def test_following_ends_with_a_drain(spark, data, target, monkeypatch):
     stream, stop = stream_of(spark, data, target), threading.Event()
-    write = stream.write
+    write, written = stream.write, []
 
     def write_while_more_arrives(batch, batch_id):
+        written.append(batch_id)
         if not stop.is_set():
             data.add("topic_messages", [sent(2)])
             stop.set()
@@ -100,6 +101,7 @@ def test_following_ends_with_a_drain(spark, data, target, monkeypatch):
     data.add("topic_messages", [sent(1)])
     with ThreadPoolExecutor() as pool:
         pool.submit(stream.follow, stop, 0.1).result(timeout=120)
+    assert written == [0, 1]
     assert landed_offsets(spark, target) == [1, 2]
     assert stream.consumer.saved.pending() == []
     assert spark.streams.active == []

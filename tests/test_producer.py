@@ -243,9 +243,10 @@ def test_the_platform_resumes_between_its_halves_and_notices_tampering(spark, ru
 
 
 def test_the_platform_runs_on_avro(spark, run, target):
-    run.add("schema_registry", b.full_registry())
+    evolved = [{"name": "Track", "type": "string"}, {"name": "New", "type": "int", "default": 7}]
+    run.add("schema_registry", [*b.full_registry(), b.registration(STATIC.topic, 9, evolved, 2)])
     fates = capture_to_bronze_over_avro(spark, run.path, target)
     assert rows_of(fates) == [(1, b.START, 6, 1, 1, 0, 4)]
     assert b"event_id" not in b"".join(values_of(published(spark, target), "msg_value"))
     (landed,) = values_of(BronzeStore(spark, target).table(STATIC.table).read(), "payload")
-    assert json.loads(landed)["Track"] == "Ring"
+    assert json.loads(landed) == {"Track": "Ring", "New": 7}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbstone.model.schemas import TABLES
-from kerbstone.operators.timeline import MIN_SLICE_ROWS_SETTING
+from kerbstone.operators.timeline import SLICE_ROWS_SETTING
 from kerbstone.plain_sql import stated_queries, statement
 from kerbstone.queries import QUERIES
 from tests.awkward import awkward_rows
@@ -19,7 +19,7 @@ from tests.comparing import assert_matches_sql
 # The awkward tables are also read the hard way: hot keys sliced, and a clock that is far from UTC.
 SETTINGS = {
     "sample": {},
-    "awkward": {MIN_SLICE_ROWS_SETTING: "3", "spark.sql.session.timeZone": "Australia/Lord_Howe"},
+    "awkward": {SLICE_ROWS_SETTING: "3", "spark.sql.session.timeZone": "Australia/Lord_Howe"},
 }
 
 

@@ -98,7 +98,7 @@ def test_a_key_with_a_third_of_all_rows_is_cut_even_if_their_times_are_equal(spa
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     facts = session.range(300_000, numPartitions=8).selectExpr(
@@ -114,7 +114,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
 def test_a_summary_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr("kerbstone.operators.joins.MAX_BROADCAST_BYTES", limit)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"):
         joined = lookup(spark.range(1000), measured(spark.range(100)), "id", "inner")
         assert values_of(joined, "id") == list(range(100))
         plan = joined._jdf.queryExecution().executedPlan().toString()
