@@ -33,11 +33,14 @@ CAR_CHANNELS = ("SpeedKmh", "RPM", "Gas", "Brake")
 CHANNELS = (*CAR_CHANNELS, *(f"{name}_{wheel}" for name in TYRE_CHANNELS for wheel in WHEELS))
 PEERS = ("car_model", "track")
 
-# A car and track with fewer samples than this has no normal behaviour to speak of.
-MIN_SAMPLES = 100
+# Each covariance is blended with that of all cars and tracks, which counts as this many samples.
+# Otherwise a rarely driven car's one faulty session would pass for its normal behaviour.
+POOLED_SAMPLES = 5000
 
-# The score that normally distributed readings of twelve channels exceed once in a million.
-SCORE_LIMIT = 50.8
+# The scores that twelve normally distributed channels exceed once in a thousand samples, and once
+# in a million. A stretch lasts while it is suspect, and is reported if it raises an alarm.
+SUSPECT_SCORE = 32.9
+ALARM_SCORE = 50.8
 
 # The least variance that a channel is granted, and the least share of it that is its own.
 VARIANCE_FLOOR = 1e-4
@@ -62,35 +65,45 @@ def channel_readings(events: DataFrame) -> DataFrame:
     return lookup(readings, setups, "session_id", "inner")
 
 
-def _precision(mean: np.ndarray, mean_products: np.ndarray) -> np.ndarray:
-    products = np.zeros((len(mean), len(mean)))
-    products[np.triu_indices(len(mean))] = mean_products
-    covariance = products + np.triu(products, 1).T - np.outer(mean, mean)
-    ridge = np.maximum(OWN_VARIANCE_SHARE * np.diag(covariance), VARIANCE_FLOOR)
+def _moments(readings: DataFrame) -> DataFrame:
+    """Per car and track, the ``samples``, their ``mean`` and their flattened ``scatter`` matrix."""
+    places = range(len(CHANNELS))
+    sums = [f"sum(reading[{i}])" for i in places]
+    scatter = [
+        f"sum(reading[{min(i, j)}] * reading[{max(i, j)}]) - {sums[i]} * {sums[j]} / count(*)"
+        for i in places
+        for j in places
+    ]
+    return readings.groupBy(*PEERS).agg(
+        F.count("*").alias("samples"),
+        F.expr(f"array({', '.join(f'{total} / count(*)' for total in sums)}) AS mean"),
+        F.expr(f"array({', '.join(scatter)}) AS scatter"),
+    )
+
+
+def _inverse(covariance: np.ndarray) -> np.ndarray:
+    square = covariance.reshape(len(CHANNELS), len(CHANNELS))
+    ridge = np.maximum(OWN_VARIANCE_SHARE * np.diag(square), VARIANCE_FLOOR)
     scale = np.outer(np.sqrt(ridge), np.sqrt(ridge))
-    return (np.linalg.pinv(covariance / scale + np.eye(len(mean))) / scale).ravel()
+    return (np.linalg.pinv(square / scale + np.eye(len(CHANNELS))) / scale).ravel()
 
 
 def normal_behaviour(readings: DataFrame) -> DataFrame:
     """The ``mean`` and the flattened inverse covariance, ``precision``, per car and track."""
-
-    def precisions(means: pd.Series, products: pd.Series) -> pd.Series:
-        return pd.Series(map(_precision, means, products), dtype=object)
-
-    pairs = zip(*np.triu_indices(len(CHANNELS)))
-    means = ", ".join(f"sum(reading[{i}]) / count(*)" for i in range(len(CHANNELS)))
-    products = ", ".join(f"sum(reading[{i}] * reading[{j}]) / count(*)" for i, j in pairs)
-    precision = F.pandas_udf(precisions, "array<double>")("mean", "products")
-    return (
-        readings.groupBy(*PEERS)
-        .agg(
-            F.count("*").alias("samples"),
-            F.expr(f"array({means}) AS mean"),
-            F.expr(f"array({products}) AS products"),
+    moments = checkpoint(_moments(readings))
+    entries = moments.select("samples", F.posexplode("scatter").alias("place", "scatter"))
+    averaged = entries.groupBy("place").agg(F.sum("scatter") / F.sum("samples"))
+    pooled = np.array([value for _, value in sorted(averaged.take(len(CHANNELS) ** 2))])
+
+    def precisions(samples: pd.Series, scatters: pd.Series) -> pd.Series:
+        blended = (
+            (scatter + POOLED_SAMPLES * pooled) / (count + POOLED_SAMPLES)
+            for count, scatter in zip(samples, scatters)
         )
-        .where(F.col("samples") >= MIN_SAMPLES)
-        .select(*PEERS, "mean", precision.alias("precision"))
-    )
+        return pd.Series(map(_inverse, blended), dtype=object)
+
+    precision = F.pandas_udf(precisions, "array<double>")("samples", "scatter")
+    return moments.select(*PEERS, "mean", precision.alias("precision"))
 
 
 def _distances(readings: pa.Array, means: pa.Array, precisions: pa.Array) -> pa.Array:
@@ -123,9 +136,11 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = read_table(spark, data_dir, "telemetry_events")
     readings = checkpoint(channel_readings(events))
-    is_normal = F.col("score") <= SCORE_LIMIT
-    cleaned = score_readings(readings, normal_behaviour(readings)).where(is_normal)
-    scored = score_readings(readings, normal_behaviour(cleaned)).drop("reading")
+    is_normal = F.col("score") <= SUSPECT_SCORE
+    rough = normal_behaviour(readings)
+    refined = normal_behaviour(score_readings(readings, rough).where(is_normal))
+    normal = refined.unionByName(rough.join(refined, list(PEERS), "left_anti"))
+    scored = score_readings(readings, normal).drop("reading")
     timeline = session_timeline(events)
     last_normal = previous(F.when(is_normal, F.col("record_id")))
     return (
@@ -140,5 +155,6 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("score").alias("peak_score"),
             F.max(F.struct("score", "channel"))["channel"].alias("channel"),
         )
+        .where(F.col("peak_score") > ALARM_SCORE)
         .selectExpr("first_record_id", "* EXCEPT (first_record_id, last_normal)")
     )

@@ -50,12 +50,15 @@ def test_awkward_telemetry_gives_finite_numbers(spark, data, model):
     assert all(map(math.isfinite, numbers))
 
 
-def test_predicted_lap_times_beat_the_track_mean_on_held_out_sessions(spark, large_sample_dir):
-    laps = lap_time_model(spark, large_sample_dir).toArrow().to_pandas()
+def test_lap_predictions_beat_the_track_mean_on_held_out_sessions(spark, large_sample_dir, target):
+    laps = lap_time_model(spark, large_sample_dir, target).toArrow().to_pandas()
     assert len(laps) >= 100
     assert laps.session_id.max() < "4"
     baseline_error = (laps.baseline_ms - laps.lap_ms).abs().mean(skipna=False)
-    assert (laps.predicted_ms - laps.lap_ms).abs().mean(skipna=False) < 0.5 * baseline_error
+    model_error = (laps.predicted_ms - laps.lap_ms).abs().mean(skipna=False)
+    assert model_error < 0.5 * baseline_error
+    (reported,) = rows_of(spark.read.parquet(f"{target}/models/*/lap_time_errors"))
+    assert reported == pytest.approx((len(laps), baseline_error, model_error))
 
 
 def test_lap_features_know_nothing_of_what_comes_after_the_start(spark, data):
@@ -74,8 +77,10 @@ def test_lap_features_know_nothing_of_what_comes_after_the_start(spark, data):
     assert features == [(100_000, "0/0", 40, 1, 90_000)]
 
 
-def test_styles_are_compact_and_repeatable(spark, large_sample_dir):
-    styled = driving_style_clusters(spark, large_sample_dir)
+def test_styles_are_compact_and_repeatable(spark, large_sample_dir, target):
+    styled = driving_style_clusters(spark, large_sample_dir, target)
+    reported = spark.read.parquet(f"{target}/models/*/style_centres")
+    assert rows_of(reported, "style", "sessions") == rows_of(styled.groupBy("style").count())
     sessions = styled.toArrow().to_pandas()
     points = (sessions[list(FEATURES)] / sessions[list(FEATURES)].std()).to_numpy()
     centres = np.array([points[sessions["style"] == style].mean(axis=0) for style in range(3)])
@@ -120,20 +125,31 @@ def test_a_lap_is_matched_with_other_drivers_who_brake_in_the_same_place(spark,
     assert "elsewhere" not in values_of(matches, "session_id")
 
 
-def test_a_pressure_that_is_wrong_only_for_its_temperature_is_flagged(spark, data, tiny_slices):
-    random, session = Random(5), Session("s1")
-    for step in range(3000):
+def drive_with_faults(session, steps, leaking=(), speeding=()):
+    """Tyres whose pressure follows their temperature, unless the rear left one is leaking."""
+    random = Random(5)
+    for step in range(steps):
         temperatures = [80 + 20 * math.cos(step * math.pi / 250) + random.gauss() for _ in range(4)]
         pressures = [18 + 0.11 * celsius + random.gauss(0, 0.05) for celsius in temperatures]
-        if 1000 <= step < 1008:
+        if step in leaking:
             pressures[2] -= 3
-        speed = 1e9 if step == 2000 else random.uniform(60, 250)
+        speed = 1e9 if step in speeding else random.uniform(60, 250)
         car = {"SpeedKmh": speed, "RPM": random.randint(4000, 8000), "Gas": 1, "Brake": 0}
         session.add(step, physics=car | {"TyreCoreTemp": temperatures, "WheelPressure": pressures})
-    data.add("telemetry_events", session.events)
+    return session.events
 
+
+def test_a_pressure_that_is_wrong_only_for_its_temperature_is_flagged(spark, data, tiny_slices):
+    data.add("telemetry_events", drive_with_faults(Session("s1"), 3000, range(1000, 1008), [2000]))
     stretches = sensor_anomaly_detection(spark, data.path)
     assert rows_of(stretches, "start_time", "end_time", "samples", "channel") == [
         (b.ms(1000), b.ms(1007), 8, "WheelPressure_RL"),
         (b.ms(2000), b.ms(2000), 1, "SpeedKmh"),
     ]
+
+
+def test_a_fault_is_found_in_the_only_session_on_its_track(spark, data):
+    leaking = drive_with_faults(Session("rare", track="lake"), 60, range(54, 60))
+    data.add("telemetry_events", drive_with_faults(Session("sound"), 3000) + leaking)
+    stretches = sensor_anomaly_detection(spark, data.path)
+    assert rows_of(stretches, "session_id", "start_time", "samples") == [("rare", b.ms(54), 6)]
