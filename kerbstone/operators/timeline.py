@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import ColumnOrName, as_column
+from kerbstone.functions.columns import ColumnOrName, as_column, computed_once
 from kerbstone.session import checkpoint
 
 # Session setting: about how many rows a slice has. Slices are larger where there would be too many,
@@ -112,15 +112,16 @@ class Timeline:
         return checkpoint(rows) if self.is_sliced else rows
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of hot keys in ``_slice``, which is null for all other keys."""
+        """Add ``_is_hot`` and, numbered from 0 within each key, ``_slice``."""
         cuts, found = F.col("_cuts"), F.col("_slice")
         rows = rows.join(F.broadcast(self._cuts), self.keys, "left")
-        rows = rows.withColumn("_slice", F.when(cuts.isNotNull(), 0))
-        # A binary search for the number of cuts at or before the row.
+        rows = rows.withColumns({"_is_hot": cuts.isNotNull(), "_slice": F.lit(0)})
+        # A binary search for the number of cuts at or before the row. Unfenced, Catalyst would
+        # inline each step into the next, and the expression would triple every time.
         for bit in reversed(range(self._most_cuts.bit_length())):
             probe = found + 2**bit
             passed = F.try_element_at(cuts, probe) <= self._position
-            rows = rows.withColumn("_slice", F.when(passed, probe).otherwise(found))
+            rows = rows.withColumn("_slice", computed_once(F.when(passed, probe).otherwise(found)))
         return rows.drop("_cuts")
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
@@ -159,7 +160,7 @@ class Timeline:
             carried[carry] = scan.over_slices(F.col(carry), by_slice)
             results[name] = scan.merge(scan.over_rows(scan.value, in_slice), F.col(carry))
 
-        hot_slices = sliced.where(F.col("_slice").isNotNull()).groupBy(*slice_key)
+        hot_slices = sliced.where("_is_hot").groupBy(*slice_key)
         carries = hot_slices.agg(*summaries).withColumns(carried)
         joined = sliced.join(F.broadcast(carries), slice_key, "left").withColumns(results)
         return joined.select(*dict.fromkeys([*rows.columns, *scans]))

@@ -95,6 +95,17 @@ def test_a_key_with_a_third_of_all_rows_is_cut_even_if_their_times_are_equal(spa
     assert numbered.where("key = -1 AND number <> id div 3 + 1").isEmpty()
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster_keep_the_plan_small(spark, tiny_slices):
+    rows = spark.range(200_000).selectExpr("id", "id % 2 AS key")
+    with setting(spark, "spark.sql.shuffle.partitions", "4096"):
+        order = Timeline(["key"], ["id"], like=rows)
+    assert order.with_slice(rows).agg(F.max("_slice")).first()[0] > 16_000
+
+    wrong = order.scan(rows, number=timeline.row_number()).where("number <> id div 2 + 1")
+    assert len(wrong._jdf.queryExecution().optimizedPlan().toString()) < 50_000
+    assert wrong.count() == 0
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
