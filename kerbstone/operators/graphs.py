@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import stack
-from kerbstone.session import checkpoint
+from kerbstone.session import cached, checkpoint
 
 JUMPS_PER_PASS = 3
 
@@ -41,8 +41,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
             reach = reach.join(known, "last", "left").selectExpr(
                 "node", "ahead.last", "hops + ahead.hops AS hops", "ahead.done"
             )
-        reach = checkpoint(reach)
-        under_way, before = reach.where("NOT done").count(), under_way
+        # A checkpoint inherits its plan's size estimate, which the joins raise to a higher power in
+        # every pass. Taken from a filled cache, it has the true size instead.
+        with cached(reach) as moved:
+            under_way, before = moved.where("NOT done").count(), under_way
+            reach = checkpoint(moved.select("*"))
     return stack([*finished, reach]).selectExpr(
         "node", "if(done, last, NULL) AS last", "if(done, hops, NULL) AS hops"
     )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,15 +31,6 @@ CELLS_PER_PASS_GROWTH = 16
 DISTANCES_PER_STEP = 2**20
 
 
-class _Boxes(NamedTuple):
-    """A group's cells, each with its bounds and, if it has only one, its owner."""
-
-    cell: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    sole_owner: np.ndarray
-
-
 def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> DataFrame:
     """For each point, the ``k`` nearest candidates of its group that belong to another owner.
 
@@ -58,7 +48,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
     boxes = _boxes(split_groups.where("is_candidate"), dimensions or 1)
     shared_boxes = points.sparkSession.sparkContext.broadcast(boxes)
     ranks = range(CELLS_PER_PASS_GROWTH)
-    while any(len(of_group.cell) > ranks.start for of_group in boxes.values()):
+    while any(len(cells) > ranks.start for cells, *_ in boxes.values()):
         found = checkpoint(found)
         radii = found.where(F.col("place") == k).selectExpr("id", "distance AS radius")
         visits = checkpoint(_visits(split_groups.join(radii, "id", "left"), shared_boxes, ranks))
@@ -99,7 +89,8 @@ def _split_cells(points: DataFrame, cell_size: int, dimensions: int) -> DataFram
         points = checkpoint(moved.drop("splits"))
 
 
-def _boxes(candidates: DataFrame, dimensions: int) -> dict[str, _Boxes]:
+def _boxes(candidates: DataFrame, dimensions: int) -> dict[str, list[np.ndarray]]:
+    """Per group: its cells, their lower and upper bounds, and the owners of those that have one."""
     coordinates = [F.col("vector")[axis] for axis in range(dimensions)]
     cells = candidates.groupBy(*CELL).agg(
         F.array(*map(F.min, coordinates)),
@@ -109,7 +100,7 @@ def _boxes(candidates: DataFrame, dimensions: int) -> dict[str, _Boxes]:
     by_group = defaultdict(list)
     for group, *box in sorted(collect_bounded(cells, MAX_BOXES, "cells")):
         by_group[group].append(box)
-    return {group: _Boxes(*map(np.array, zip(*boxes))) for group, boxes in by_group.items()}
+    return {group: list(map(np.array, zip(*boxes))) for group, boxes in by_group.items()}
 
 
 def _in_steps(frame: pd.DataFrame, distances_per_row: int) -> Iterator[pd.DataFrame]:
@@ -120,21 +111,22 @@ def _in_steps(frame: pd.DataFrame, distances_per_row: int) -> Iterator[pd.DataFr
 def _visits(points: DataFrame, boxes: Broadcast, ranks: range) -> DataFrame:
     """Send each point to those of its ``ranks``-nearest other cells that lie within its radius."""
 
-    def send(some: pd.DataFrame, box: _Boxes) -> pd.DataFrame:
-        vectors = np.stack(some["vector"])[:, None, :]
-        gap = np.linalg.norm(vectors - np.clip(vectors, box.low, box.high), axis=2)
-        gap[some["cell"].to_numpy()[:, None] == box.cell] = np.inf
-        gap[some["owner"].to_numpy()[:, None] == box.sole_owner] = np.inf
-        nearest = np.argsort(gap, axis=1, kind="stable")[:, ranks.start : ranks.stop]
-        radius = some["radius"].to_numpy(float, na_value=np.inf)[:, None]
-        rows, places = np.nonzero(np.take_along_axis(gap, nearest, axis=1) < radius)
-        return some.iloc[rows].assign(cell=box.cell[nearest[rows, places]])
+    def send(members: pd.DataFrame, group: str) -> Iterator[pd.DataFrame]:
+        cells, low, high, sole_owners = boxes.value[group]
+        for some in _in_steps(members, len(cells)):
+            vectors = np.stack(some["vector"])[:, None, :]
+            gap = np.linalg.norm(vectors - np.clip(vectors, low, high), axis=2)
+            gap[some["cell"].to_numpy()[:, None] == cells] = np.inf
+            gap[some["owner"].to_numpy()[:, None] == sole_owners] = np.inf
+            nearest = np.argsort(gap, axis=1, kind="stable")[:, ranks.start : ranks.stop]
+            radius = some["radius"].to_numpy(float, na_value=np.inf)[:, None]
+            rows, places = np.nonzero(np.take_along_axis(gap, nearest, axis=1) < radius)
+            yield some.iloc[rows].assign(cell=cells[nearest[rows, places]])
 
     def send_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for group, members in frame.groupby("group"):
-                if box := boxes.value.get(group):
-                    yield from (send(some, box) for some in _in_steps(members, len(box.cell)))
+            for group, members in frame[frame["group"].isin(boxes.value)].groupby("group"):
+                yield from send(members, group)
 
     return points.mapInPandas(send_all, points.schema)
 
@@ -147,24 +139,28 @@ def _search_in_shares(visits: DataFrame, candidates: DataFrame, size: int, k: in
     return _search(visitors, lookup(candidates, shares, CELL, "inner"), each_share, k)
 
 
+def _compare(rows: pd.DataFrame, k: int) -> Iterator[tuple[str, str, float]]:
+    """Each guest's ``k`` nearest hosts; the distance is infinite where too few belong to others."""
+    hosts = rows[rows["is_host"]].sort_values("id")
+    if hosts.empty:
+        return
+    host_axes, host_ids = np.stack(hosts["vector"], axis=1), hosts["id"].to_numpy()
+    host_owners, owners = pd.factorize(hosts["owner"])
+    for guests in _in_steps(rows[~rows["is_host"]], len(hosts)):
+        squared = np.where(owners.get_indexer(guests["owner"])[:, None] == host_owners, np.inf, 0)
+        for of_guests, of_hosts in zip(np.stack(guests["vector"], axis=1), host_axes):
+            squared += np.subtract.outer(of_guests, of_hosts) ** 2
+        for _ in range(k):
+            nearest = np.arange(len(guests)), squared.argmin(axis=1)
+            yield from zip(guests["id"], host_ids[nearest[1]], np.sqrt(squared[nearest]))
+            squared[nearest] = np.inf
+
+
 def _search(visitors: DataFrame, candidates: DataFrame, share: Column, k: int) -> DataFrame:
     """Each visitor's ``k`` nearest candidates of other owners in the cell that it visits."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        hosts = rows[rows["is_host"]].sort_values("id")
-        results = []
-        for guests in _in_steps(rows[~rows["is_host"]], len(hosts)) if len(hosts) else ():
-            offsets = np.stack(guests["vector"])[:, None, :] - np.stack(hosts["vector"])
-            distance = np.linalg.norm(offsets, axis=2)
-            owners, _ = pd.factorize(pd.concat([guests["owner"], hosts["owner"]]))
-            distance[owners[: len(guests), None] == owners[len(guests) :]] = np.inf
-            nearest = np.argsort(distance, axis=1, kind="stable")[:, :k]
-            results += zip(
-                guests["id"].repeat(nearest.shape[1]),
-                hosts["id"].to_numpy()[nearest.ravel()],
-                np.take_along_axis(distance, nearest, axis=1).ravel(),
-            )
-        return pd.DataFrame(results, columns=["id", "neighbour", "distance"])
+        return pd.DataFrame(_compare(rows, k), columns=["id", "neighbour", "distance"])
 
     columns = [*CELL, "id", "owner", "vector"]
     hosts = candidates.select(*columns, share.alias("share"), F.lit(True).alias("is_host"))

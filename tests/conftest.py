@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,11 @@ from tests.builders import DataFolder
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     conf = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", conf)
+    # Started elsewhere, so that the workers do not find the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

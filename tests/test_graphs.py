@@ -23,7 +23,9 @@ def test_chains_of_any_shape_are_followed_to_their_end(spark):
             node, hops = successors[node], hops + 1
         expected.append((start, node, hops) if successors[node] is None else (start, None, None))
     links = spark.createDataFrame(list(successors.items()), "node int, successor int")
-    assert rows_of(chain_ends(links)) == expected
+    ends = chain_ends(links)
+    assert rows_of(ends) == expected
+    assert int(ends._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 2**64
 
 
 def test_components_of_paths_stars_and_tangles(spark):
