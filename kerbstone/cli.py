@@ -125,7 +125,7 @@ def live(args: argparse.Namespace) -> None:
     """Keep a live table of decoded events or of logins."""
     spark = build_session()
     if args.table in LIVE_TABLES:
-        events = stream_table(spark, args.data_dir, "telemetry_events")
+        events = stream_table(spark, args.data_dir, "telemetry_events", args.files_per_batch)
         _run(LIVE_TABLES[args.table](events, args.target), args)
     else:
         _run(ActiveLogins(spark, args.data_dir, args.target, Policy()), args)
@@ -202,6 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("live", live, "--data-dir", "--target")
     sub.add_argument("table", choices=[*LIVE_TABLES, "active-logins"])
+    sub.add_argument("--files-per-batch", type=int, help="limit on a micro-batch of events")
     followable(sub)
 
     sub = command("accounts", accounts, "--data-dir", "--target")

@@ -12,6 +12,7 @@ from kerbstone.operators.graphs import chain_ends, connected_components
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import stack
 from kerbstone.operators.timeline import Timeline, running_max
+from kerbstone.plans.accounts.tokens import TOKEN_TABLES, decide_refreshes, token_records
 from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
 
@@ -42,6 +43,29 @@ def token_rotation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_reuse_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the login sessions in which a refresh token was presented again after its rotation.
+
+    The rightful client has moved on to the successor by then, so a reuse suggests a stolen token,
+    above all from another machine. If the session ``is_open``, it should be revoked.
+    """
+    records = token_records(*(read_table(spark, data_dir, name) for name in TOKEN_TABLES))
+    still_open = F.expr("session_revoked_at IS NULL AND requested_at <= session_expires_at")
+    return (
+        decide_refreshes(read_table(spark, data_dir, "auth_requests"), records)
+        .where("well_formed AND (replaced_by_token_id IS NOT NULL OR moment > used)")
+        .groupBy("session_id")
+        .agg(
+            F.count("*").alias("reuses"),
+            F.count_distinct("token_id").alias("tokens"),
+            F.count_if(F.col("machine_uid") != F.col("session_machine")).alias("from_elsewhere"),
+            F.min("requested_at").alias("first_at"),
+            F.max("requested_at").alias("last_at"),
+            F.bool_and(still_open).alias("is_open"),
+        )
+    )
+
+
 def shared_machine_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared machines link, to spot venues and account sharing."""
     uses = read_table(spark, data_dir, "auth_sessions").select("user_id", "machine_id").distinct()

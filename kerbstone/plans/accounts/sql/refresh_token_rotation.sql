@@ -1,18 +1,5 @@
--- uses: presented
-WITH alone AS (
-    SELECT *, CASE
-        WHEN ill_formed THEN 'invalid_input'
-        WHEN id IS NULL OR revoked_at IS NOT NULL OR session_revoked_at IS NOT NULL
-            OR requested_at > least(expires_at, session_expires_at) THEN 'invalid_token'
-        WHEN machine_uid <> session_machine THEN 'machine_mismatch'
-        ELSE 'ok' END AS verdict
-    FROM presented WHERE endpoint = 'refresh'),
-decided AS (
-    SELECT *, CASE
-        WHEN NOT ill_formed AND n > min(n) FILTER (verdict = 'ok') OVER (PARTITION BY id)
-        THEN 'invalid_token' ELSE verdict END AS outcome
-    FROM alone)
+-- uses: refreshes
 SELECT request_id, outcome, if(outcome = 'ok', id, NULL) AS token_id,
        if(outcome = 'ok', session_id, NULL) AS session_id,
        if(outcome = 'ok', requested_at + INTERVAL 168 HOUR, NULL) AS new_expires_at
-FROM decided
+FROM refreshes

@@ -13,7 +13,9 @@ from kerbstone.sources.tables import read_table
 ACCOUNT_TABLES = ("app_users", "machines", "auth_sessions", "refresh_tokens")
 
 _SCHEMAS = {name: TABLES[name] for name in ACCOUNT_TABLES} | {
-    "decisions": "request_id bigint, requested_at timestamp, endpoint string, outcome string"
+    "decisions": (
+        "request_id bigint, requested_at timestamp, endpoint string, outcome string, user_id string"
+    )
 }
 
 
@@ -34,7 +36,7 @@ class AccountStore:
         return read_table(self.spark, self.data_dir, name)
 
     def decisions(self) -> DataFrame:
-        """The outcome of every request that a committed job has decided."""
+        """Every request that a committed job has decided, with its outcome and user, if known."""
         return self._snapshots.load(self._snapshots.versions("decisions"), _SCHEMAS["decisions"])
 
     def pending_requests(self) -> DataFrame:

@@ -89,8 +89,8 @@ def _outcome(unusable: Column, success: str) -> Column:
 def decide_refreshes(log: DataFrame, records: DataFrame) -> DataFrame:
     """Each refresh request with its token's record and its ``outcome``.
 
-    The first request that passes all checks uses the token up; one from the wrong machine does
-    not. If ``records`` has a column ``ending``, a token is void from that moment on.
+    The first request that passes all checks uses the token up, at the moment ``used``; one from the
+    wrong machine does not. If ``records`` has a column ``ending``, a token is void from then on.
     """
     unusable = _obstacle(F.col("requested_at")).isNotNull()
     if "ending" in records.columns:

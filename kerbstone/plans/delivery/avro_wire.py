@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies
 from kerbstone.functions.frames import frame, frame_body, frame_schema_id
-from kerbstone.operators.rows import require_none
+from kerbstone.operators.rows import require_none, stack
 from kerbstone.session import output_folder
 from kerbstone.sources.bodies import AvroBodies, decoded
 from kerbstone.sources.registry import SchemaRegistry, read_registry
@@ -32,11 +32,12 @@ def encode_events(events: DataFrame, registry: SchemaRegistry) -> DataFrame:
 def altered_messages(messages: DataFrame, registry: SchemaRegistry) -> DataFrame:
     """Those of ``encode_events`` that, decoded by their frame's schema id, are something else."""
     encoded = messages.where(F.col("outcome") == "encoded")
-    used = {s.schema_id: s for s in map(registry.by_topic.get, topics_in(encoded))}
     schema_id, body = frame_schema_id("msg_value"), frame_body("msg_value")
-    # At most one of these is not null, and nulls leave a hash as it is.
-    values = [decoded(schema, schema_id, body) for schema in used.values()]
-    return encoded.where(F.xxhash64(*values, F.lit(None)) != F.col("fingerprint"))
+    altered = [encoded.limit(0)]
+    for topic in topics_in(encoded):
+        found = F.xxhash64(decoded(registry.by_topic[topic], schema_id, body))
+        altered.append(encoded.where((F.col("topic") == topic) & (found != F.col("fingerprint"))))
+    return stack(altered)
 
 
 def avro_wire_round_trip(

@@ -17,7 +17,7 @@ from kerbstone.functions.json_text import (
     parse_document,
     text_of,
 )
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.rows import collect_bounded
 from kerbstone.plans.ingest.replay import FILE, window_files
 from kerbstone.session import checkpoint, output_folder, setting
@@ -71,9 +71,8 @@ def fit_to_frozen(files: DataFrame) -> DataFrame:
         return (key != "payload") & (kind != "null") & (kind != F.try_element_at(frozen, key))
 
     conflict = F.exists("kinds", lambda kinds: F.size(F.map_filter(kinds, clashes)) > 0)
-    return lookup(
-        windows, windows.groupBy("topic").agg(first_record.alias("frozen")), "topic"
-    ).withColumns(
+    topics = measured(windows.groupBy("topic").agg(first_record.alias("frozen")))
+    return lookup(windows, topics, "topic").withColumns(
         {
             "status": F.when(conflict, "conflict").otherwise("written"),
             "records": F.size("kinds").cast("bigint"),

@@ -3,6 +3,7 @@
 from kerbstone.plans.accounts.abuse import (
     shared_machine_groups,
     telemetry_without_login,
+    token_reuse_alerts,
     token_rotation_chains,
 )
 from kerbstone.plans.accounts.integrity import account_constraint_audit, expired_session_purge
@@ -28,6 +29,7 @@ from kerbstone.plans.capture.user_caches import (
 from kerbstone.plans.delivery.avro_wire import avro_wire_round_trip
 from kerbstone.plans.delivery.dead_letters import (
     dead_letter_backlog,
+    dead_letter_recovery,
     dead_letter_retry,
     outgoing_message_validation,
 )
@@ -118,6 +120,7 @@ AREAS = {
         avro_wire_round_trip,
         dead_letter_retry,
         dead_letter_backlog,
+        dead_letter_recovery,
         outgoing_message_validation,
         delivery_metrics_report,
         publish_outages,
@@ -155,6 +158,7 @@ AREAS = {
     ),
     "accounts": (
         token_rotation_chains,
+        token_reuse_alerts,
         shared_machine_groups,
         telemetry_without_login,
         account_constraint_audit,

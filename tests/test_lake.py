@@ -50,6 +50,9 @@ def test_compaction_changes_no_row_even_if_interrupted(bronze, windowed, monkeyp
     assert values_of(partition_report(bronze), "files") == [1, 1, 1]
     assert rows_of(bronze.read()) == before
 
+    compact_bronze(bronze)
+    assert len(bronze.compacted.versions(PHYSICS.table)) == 1
+
 
 def test_a_large_partition_is_compacted_into_several_files(bronze):
     busy = Path(bronze.table(PHYSICS.table).path, "usuario_id=busy")
