@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import computed_once
 from kerbstone.operators.timeline import Scan, Timeline, latest
 from kerbstone.session import apply_defaults, checkpoint
 
@@ -25,11 +24,6 @@ def lookup(
     join come straight from a shuffle, which an aggregate on the join key does not; hence the
     rebalance.
     """
-    if how == "inner":
-        # Given the choice, Spark may broadcast the facts, and then one task gets all of a hot key.
-        joined = lookup(facts, summary.withColumn("_found", F.lit(True)), on)
-        fenced = joined.withColumn("_found", computed_once(F.col("_found")))
-        return fenced.where("_found").drop("_found")
     apply_defaults(facts.sparkSession)
     return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

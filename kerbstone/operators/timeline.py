@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import ColumnOrName, as_column, computed_once
+from kerbstone.functions.columns import ColumnOrName, as_column
 from kerbstone.session import checkpoint
 
 # Session setting: about how many rows a slice has. Slices are larger where there would be too many,
@@ -29,6 +29,8 @@ MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
 
+SEARCH_FAN_OUT = 16
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -112,17 +114,31 @@ class Timeline:
         return checkpoint(rows) if self.is_sliced else rows
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_is_hot`` and, numbered from 0 within each key, ``_slice``."""
-        cuts, found = F.col("_cuts"), F.col("_slice")
-        rows = rows.join(F.broadcast(self._cuts), self.keys, "left")
-        rows = rows.withColumns({"_is_hot": cuts.isNotNull(), "_slice": F.lit(0)})
-        # A binary search for the number of cuts at or before the row. Unfenced, Catalyst would
-        # inline each step into the next, and the expression would triple every time.
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            probe = found + 2**bit
-            passed = F.try_element_at(cuts, probe) <= self._position
-            rows = rows.withColumn("_slice", computed_once(F.when(passed, probe).otherwise(found)))
-        return rows.drop("_cuts")
+        """Add ``_slice``: how many of its key's cuts lie at or before the row; null without cuts.
+
+        The cuts are searched as a tree, with a join per level, so that no row has to carry or be
+        compared with more than ``SEARCH_FAN_OUT`` of them at a time.
+        """
+        strides = [1]
+        while strides[-1] * SEARCH_FAN_OUT <= self._most_cuts:
+            strides.append(strides[-1] * SEARCH_FAN_OUT)
+        passed = F.size(F.filter("_cuts", lambda cut: cut <= self._position))
+        rows = rows.withColumn("_slice", F.lit(0))
+        for stride in reversed(strides):
+            rows = (
+                rows.join(F.broadcast(self._tree_level(stride)), [*self.keys, "_slice"], "left")
+                .withColumn("_slice", F.col("_first") + stride * passed)
+                .drop("_first", "_cuts")
+            )
+        return rows
+
+    def _tree_level(self, stride: int) -> DataFrame:
+        """Nodes that each hold every ``stride``-th cut from the slice ``_first`` on."""
+        firsts = F.sequence(F.lit(0), F.size("_cuts"), F.lit(stride * SEARCH_FAN_OUT))
+        places = [F.col("_first") + child * stride for child in range(1, SEARCH_FAN_OUT)]
+        cuts = F.array(*(F.try_element_at("_cuts", place) for place in places))
+        nodes = self._cuts.withColumn("_first", F.explode(firsts))
+        return nodes.withColumns({"_slice": F.col("_first"), "_cuts": cuts})
 
     def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """The sorted cuts of each hot key, if there is one, and the most that any key has."""
@@ -160,7 +176,7 @@ class Timeline:
             carried[carry] = scan.over_slices(F.col(carry), by_slice)
             results[name] = scan.merge(scan.over_rows(scan.value, in_slice), F.col(carry))
 
-        hot_slices = sliced.where("_is_hot").groupBy(*slice_key)
+        hot_slices = sliced.where(F.isnotnull("_slice")).groupBy(*slice_key)
         carries = hot_slices.agg(*summaries).withColumns(carried)
         joined = sliced.join(F.broadcast(carries), slice_key, "left").withColumns(results)
         return joined.select(*dict.fromkeys([*rows.columns, *scans]))
