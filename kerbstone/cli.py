@@ -21,7 +21,7 @@ from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.plans.capture.producer import Producer
 from kerbstone.plans.capture.user_caches import current_entries
 from kerbstone.plans.capture.user_files import read_user_files
-from kerbstone.plans.delivery.dead_letters import retry_letters
+from kerbstone.plans.delivery.dead_letters import retry_own_letters
 from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.plans.ingest.landing import Consumer
@@ -91,8 +91,7 @@ def retry(args: argparse.Namespace) -> DataFrame:
     stop = _stop_on_signal() if args.follow else None
     while True:
         # A new publisher sees the schemas that have been registered since the last attempt.
-        publisher = Publisher(spark, settings)
-        outcomes = retry_letters(publisher.dead_letters.read(), publisher)
+        outcomes = retry_own_letters(Publisher(spark, settings))
         if stop is None or stop.wait(args.interval):
             return outcomes.groupBy("topic", "outcome").count()
 

@@ -16,7 +16,7 @@ from kerbstone.functions.envelopes import envelope_json, payload_json, payload_k
 from kerbstone.functions.text import utf8_text
 from kerbstone.model.avro_schemas import record_fields, spark_type
 from kerbstone.model.pages import PAGE_KINDS, PageKind
-from kerbstone.model.schemas import ENVELOPE
+from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, PAYLOADS_DDL
 from kerbstone.operators.rows import stack
 from kerbstone.sources.registry import RegisteredSchema, SchemaRegistry
 from kerbstone.sources.topics import topics_in
@@ -69,12 +69,18 @@ class AvroBodies:
                     columns = {"body": encode_avro(datum, schema), "fingerprint": F.xxhash64(datum)}
                     encoded.append(events.where(chosen).withColumns(columns))
                     others = others.where(~chosen)
-        spelled_out = F.when(F.isnull("body"), envelope_json(payload_json()))
+        event = F.struct(*ENVELOPE, *(kind.column for kind in PAGE_KINDS))
+        spelled_out = F.when(F.isnull("body"), F.to_json(event))
         unfit = others.withColumns(
             {"body": F.lit(None).cast("binary"), "fingerprint": F.lit(None).cast("bigint")}
         )
         return stack([*encoded, unfit]).withColumn("event_json", spelled_out)
 
+    def encode_again(self, unfit: DataFrame) -> DataFrame:
+        """``encode`` for rows with a ``topic`` and the ``event_json`` of an earlier attempt."""
+        event = F.from_json("event_json", f"{ENVELOPE_DDL}, {PAYLOADS_DDL}")
+        return self.encode(unfit.select("*", F.inline(F.array(event))))
+
     def as_json(self, schema_id: Column, body: Column) -> Column:
         """A body as JSON text; null if its schema is unknown or it cannot be read."""
         texts = [to_finite_json(decoded(s, schema_id, body)) for s in self.by_id.values()]

@@ -84,5 +84,8 @@ class StreamJob(ABC):
 
 
 def _last_recorded(query: StreamingQuery) -> int:
+    """The last batch in the checkpoint. An idle query reports the id that its next one will get."""
     progress = query.lastProgress
-    return progress.batchId if progress else -1
+    if progress is None:
+        return -1
+    return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1

@@ -16,7 +16,7 @@ from kerbstone.operators.rows import spread, stack
 from kerbstone.plans.capture.identity import identity_periods
 from kerbstone.plans.capture.producer import Producer, page_envelopes
 from kerbstone.plans.capture.sessions import RUN_STATE_DDL, attribute_pages, run_states
-from kerbstone.plans.delivery.dead_letters import retry_letters
+from kerbstone.plans.delivery.dead_letters import retry_own_letters
 from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.session import cached, checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
@@ -60,9 +60,8 @@ class PublishingStream(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         failures = self.publisher.failures
         if failures != self._failures_retried and time.monotonic() >= self._next_retry:
-            letters = self.publisher.dead_letters.read()
-            if not letters.isEmpty():
-                retry_letters(letters, self.publisher)
+            if not self.publisher.dead_letters.read().isEmpty():
+                retry_own_letters(self.publisher)
             self._failures_retried, self._next_retry = failures, time.monotonic() + RETRY_SECONDS
         self.publish(batch, batch_id)
 

@@ -14,7 +14,7 @@ from kerbstone.plans.capture.sessions import packet_reset_sessions
 from kerbstone.plans.delivery.dead_letters import (
     dead_letter_retry,
     outgoing_message_validation,
-    retry_letters,
+    retry_own_letters,
 )
 from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.plans.ingest.bronze import BronzeStore
@@ -144,8 +144,7 @@ def test_a_failing_topic_leaves_dead_letters_that_a_retry_sends(spark, data, tar
     publisher = Publisher(spark, settings)
 
     def retry():
-        outcomes = retry_letters(publisher.dead_letters.read(), publisher)
-        return rows_of(outcomes, "sequence", "outcome")
+        return rows_of(retry_own_letters(publisher), "sequence", "outcome")
 
     fail_topic(monkeypatch, GRAPHICS.topic)
     crash_after_next_batch(EventStream(spark, settings))
@@ -177,17 +176,22 @@ def test_a_running_producer_retries_once_the_broker_is_back(spark, data, target,
     assert stream.publisher.pending_letters().isEmpty()
 
 
-def test_an_event_that_avro_cannot_encode_is_kept(spark, data, target):
-    gear = [{"name": "Gear", "type": "int"}]
-    data.add("schema_registry", [b.registration(PHYSICS.topic, 1, gear)])
-    events = [b.event(1, physics={"Gear": 3}), b.event(2, physics={"RPM": 9})]
+def test_an_event_that_avro_cannot_encode_waits_for_a_schema_that_fits(spark, data, target):
+    gear, gas = {"name": "Gear", "type": "int"}, {"name": "Gas", "type": "float"}
+    data.add("schema_registry", [b.registration(PHYSICS.topic, 1, [gear])])
+    events = [b.event(1, physics={"Gear": 3}), b.event(2, physics={"Gas": float("inf")})]
     data.add("telemetry_events", events)
-    stream = EventStream(spark, ProducerSettings(data.path, target, body_format="avro"))
+    settings = ProducerSettings(data.path, target, body_format="avro")
+    stream = EventStream(spark, settings)
     stream.drain()
-
     assert values_of(published(spark, target), "msg_offset") == [1]
-    ((reason, text),) = rows_of(stream.publisher.dead_letters.read(), "reason", "event_json")
-    assert (reason, json.loads(text)["payload"]["RPM"]) == ("not_encodable", 9)
+    assert values_of(stream.publisher.pending_letters(), "reason") == ["not_encodable"]
+    assert values_of(retry_own_letters(stream.publisher), "outcome") == ["empty_payload"]
+
+    data.add("schema_registry", [b.registration(PHYSICS.topic, 2, [gear | {"default": 1}, gas], 2)])
+    assert values_of(retry_own_letters(Publisher(spark, settings)), "outcome") == ["republished"]
+    value = values_of(published(spark, target), "msg_value")[1]
+    assert (value[:5], value[-5:]) == (b.framed(b"", 2), struct.pack("<Bf", 2, float("inf")))
 
 
 def test_the_journal_is_retried_until_each_letter_is_out(spark, data, target):
