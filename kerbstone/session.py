@@ -21,10 +21,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Telemetry compresses so well that file sizes say little: broadcast by measured size only, and
-    # keep small shuffles parallel, since a megabyte can be seconds of parsing and writing.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Keep small shuffles parallel, since a megabyte can be seconds of parsing and writing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Merge small and split hot partitions for cached frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
@@ -35,6 +32,14 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Telemetry compresses so well that file sizes say little, so only tiny files are broadcast on their
+# estimate, and anything else by its measured size. An owner's own threshold governs both.
+ESTIMATED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_DEFAULTS = {
+    ESTIMATED_BROADCAST_SETTING: "16k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -55,8 +60,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in those of ``RUNTIME_DEFAULTS`` that the session's owner has left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    """Fill in those of the library's settings that the session's owner has left unset."""
+    has_threshold = spark.conf.get(ESTIMATED_BROADCAST_SETTING, None) is not None
+    for key, value in (RUNTIME_DEFAULTS | ({} if has_threshold else BROADCAST_DEFAULTS)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

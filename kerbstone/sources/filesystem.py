@@ -35,6 +35,15 @@ class FileSystem:
         with ThreadPoolExecutor(CONCURRENT_CHECKS) as pool:
             return list(compress(distinct, pool.map(self.exists, distinct)))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and host, as it means the same on every machine."""
+        return self._store.makeQualified(self._path(path)).toString()
+
+    def create_folder(self, path: str) -> str:
+        """Make sure that a folder exists, and return its qualified path."""
+        self._store.mkdirs(self._path(path))
+        return self.qualified(path)
+
     def mark(self, path: str) -> None:
         """Create an empty marker file."""
         self._store.createNewFile(self._path(path))
