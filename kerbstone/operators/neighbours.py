@@ -2,7 +2,7 @@
 
 Each group is split at medians into cells of bounded size. A point is compared with its own cell
 first, and after that only with cells whose bounding box is nearer than its k-th neighbour so far.
-For vectors of up to about ten dimensions that is a handful of cells, however large the group is.
+Cells and boxes live in a few guiding dimensions, while distances are those of the whole vectors.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from kerbstone.session import checkpoint
 
 CELL = ("group", "cell")
 
-# Cells grow rather than multiply beyond this many full ones, which bounds the broadcast boxes.
-MAX_FULL_CELLS = 8192
-MAX_BOXES = 64 * MAX_FULL_CELLS
+# The boxes of split groups are broadcast; this many serve some hundred million points.
+MAX_BOXES = 2**19
 
 MAX_SPLITS_PER_PASS = 3
 CELLS_PER_PASS_GROWTH = 16
@@ -36,10 +35,13 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
 
     ``points`` has a unique text ``id``, a ``group``, an ``owner``, a ``vector`` of doubles and
     ``is_candidate``. Returns ``id``, ``neighbour``, their Euclidean ``distance`` and ``place``.
+    Long vectors should come with a ``guide``: an orthogonal projection onto a few dimensions. It
+    never overstates a distance, so it changes only the work, not the result.
     """
+    if "guide" not in points.columns:
+        points = points.withColumn("guide", F.col("vector"))
     points = checkpoint(points.withColumn("cell", F.lit(0).cast("bigint")))
-    total, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    cell_size = max(cell_size, total // MAX_FULL_CELLS)
+    dimensions = points.agg(F.max(F.size("guide"))).first()[0]
     points = _split_cells(points, cell_size, dimensions or 1)
     candidates = points.where("is_candidate")
     found = _best(_search(points.withColumn("share", F.lit(0)), candidates, F.lit(0), k), k)
@@ -62,7 +64,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
 
 def _split_cells(points: DataFrame, cell_size: int, dimensions: int) -> DataFrame:
     """Halve cells along their widest dimensions until none has more than ``cell_size`` points."""
-    vector = F.col("vector")
+    vector = F.col("guide")
     options = [
         F.struct(
             F.var_pop(vector[axis]).alias("width"),
@@ -91,7 +93,7 @@ def _split_cells(points: DataFrame, cell_size: int, dimensions: int) -> DataFram
 
 def _boxes(candidates: DataFrame, dimensions: int) -> dict[str, list[np.ndarray]]:
     """Per group: its cells, their lower and upper bounds, and the owners of those that have one."""
-    coordinates = [F.col("vector")[axis] for axis in range(dimensions)]
+    coordinates = [F.col("guide")[axis] for axis in range(dimensions)]
     cells = candidates.groupBy(*CELL).agg(
         F.array(*map(F.min, coordinates)),
         F.array(*map(F.max, coordinates)),
@@ -114,7 +116,7 @@ def _visits(points: DataFrame, boxes: Broadcast, ranks: range) -> DataFrame:
     def send(members: pd.DataFrame, group: str) -> Iterator[pd.DataFrame]:
         cells, low, high, sole_owners = boxes.value[group]
         for some in _in_steps(members, len(cells)):
-            vectors = np.stack(some["vector"])[:, None, :]
+            vectors = np.stack(some["guide"])[:, None, :]
             gap = np.linalg.norm(vectors - np.clip(vectors, low, high), axis=2)
             gap[some["cell"].to_numpy()[:, None] == cells] = np.inf
             gap[some["owner"].to_numpy()[:, None] == sole_owners] = np.inf

@@ -1,25 +1,29 @@
 """Flagging telemetry whose channels do not go together as they usually do.
 
-Normal behaviour is the mean and covariance of the channels per car and track, and a sample's score
-is its squared Mahalanobis distance. That catches a reading which is harmless by itself but wrong
-next to the others, such as one hot tyre at a cold tyre's pressure.
+Normal behaviour is the mean and covariance of the channels per car and track, and a sample is
+scored by its Mahalanobis distance. That catches a reading which is harmless by itself but wrong
+next to the others, such as one hot tyre at a cold tyre's pressure. Every physics sample is scored:
+on the channels that it has, and against all cars if its session names none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.columns import computed_once
-from kerbstone.functions.readings import finite
 from kerbstone.model.keys import EVENT_ORDER
 from kerbstone.model.labels import WHEELS
 from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.timeline import previous
-from kerbstone.plans.racing.car_state import TYRE_CHANNELS
 from kerbstone.plans.racing.samples import (
     at_first,
     session_samples,
@@ -29,103 +33,175 @@ from kerbstone.plans.racing.samples import (
 from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
 
-CAR_CHANNELS = ("SpeedKmh", "RPM", "Gas", "Brake")
-CHANNELS = (*CAR_CHANNELS, *(f"{name}_{wheel}" for name in TYRE_CHANNELS for wheel in WHEELS))
+CAR_CHANNELS = ("SpeedKmh", "RPM", "Gas", "Brake", "WaterTemp")
+WHEEL_CHANNELS = (
+    "TyreCoreTemp",
+    "WheelPressure",
+    "BrakeTemp",
+    "WheelSlip",
+    "SuspensionTravel",
+    "WheelAngularSpeed",
+)
+CHANNELS = (*CAR_CHANNELS, *(f"{name}_{wheel}" for name in WHEEL_CHANNELS for wheel in WHEELS))
 PEERS = ("car_model", "track")
+NO_PEERS = ""
+
+# What is reported in place of a channel for the all-zero pages that the game's menus send.
+BLANK_PAGE = "blank_page"
 
 # Each covariance is blended with that of all cars and tracks, which counts as this many samples.
 # Otherwise a rarely driven car's one faulty session would pass for its normal behaviour.
 POOLED_SAMPLES = 5000
 
-# The scores that twelve normally distributed channels exceed once in a thousand samples, and once
-# in a million. A stretch lasts while it is suspect, and is reported if it raises an alarm.
-SUSPECT_SCORE = 32.9
-ALARM_SCORE = 50.8
+# Scores are in standard deviations of a normal variable, whatever the number of channels. Normal
+# samples exceed these two once in a thousand and once in a million. A stretch lasts while it is
+# suspect, and is reported if it raises an alarm, as a non-finite reading or a blank page always does.
+SUSPECT_SCORE = 3.09
+ALARM_SCORE = 4.75
+BROKEN_SCORE = 1000.0
 
 # The least variance that a channel is granted, and the least share of it that is its own.
 VARIANCE_FLOOR = 1e-4
 OWN_VARIANCE_SHARE = 1e-3
 
+READINGS_PER_TASK = 50_000
+
 
 def channel_readings(events: DataFrame) -> DataFrame:
-    """The samples of a moving car that have all ``CHANNELS``, as the array ``reading``."""
+    """Every physics sample, with its ``CHANNELS`` as the array ``reading``, and its ``peers``."""
     samples = session_samples(
-        events, physics=[*CAR_CHANNELS, *TYRE_CHANNELS], statics=["CarModel", "Track"]
+        events, physics=[*CAR_CHANNELS, *WHEEL_CHANNELS], statics=["CarModel", "Track"]
     )
     values = [F.col(f"physics.{name}") for name in CAR_CHANNELS] + [
-        F.get(f"physics.{name}", place) for name in TYRE_CHANNELS for place in range(len(WHEELS))
+        F.get(f"physics.{name}", place) for name in WHEEL_CHANNELS for place in range(len(WHEELS))
     ]
-    readings = (
-        samples.where(F.col("physics.SpeedKmh") > 0)
-        .withColumns({name: finite(value) for name, value in zip(CHANNELS, values)})
-        .dropna(subset=CHANNELS)
-        .select("session_id", *EVENT_ORDER, F.array(*CHANNELS).alias("reading"))
-    )
+    reading = F.array(*(value.cast("double") for value in values)).alias("reading")
+    readings = samples.where(F.isnotnull("physics")).select("session_id", *EVENT_ORDER, reading)
     setups = session_setups(samples, car_model="CarModel", track="Track").dropna()
-    return lookup(readings, setups, "session_id", "inner")
+    named = setups.withColumn("peers", F.to_json(F.array(*PEERS)))
+    return lookup(readings, named, "session_id").fillna({"peers": NO_PEERS})
 
 
-def _moments(readings: DataFrame) -> DataFrame:
-    """Per car and track, the ``samples``, their ``mean`` and their flattened ``scatter`` matrix."""
-    places = range(len(CHANNELS))
-    sums = [f"sum(reading[{i}])" for i in places]
-    scatter = [
-        f"sum(reading[{min(i, j)}] * reading[{max(i, j)}]) - {sums[i]} * {sums[j]} / count(*)"
-        for i in places
-        for j in places
-    ]
-    return readings.groupBy(*PEERS).agg(
-        F.count("*").alias("samples"),
-        F.expr(f"array({', '.join(f'{total} / count(*)' for total in sums)}) AS mean"),
-        F.expr(f"array({', '.join(scatter)}) AS scatter"),
-    )
+@dataclass(frozen=True)
+class NormalBehaviour:
+    """Moments per ``peers`` and ``overall``, and the covariance ``pooled`` within all peers.
 
+    Moments are three matrices over the pairs of channels that a sample has both of: how many
+    samples, the sum of the first channel, and the sum of the products.
+    """
 
-def _inverse(covariance: np.ndarray) -> np.ndarray:
-    square = covariance.reshape(len(CHANNELS), len(CHANNELS))
-    ridge = np.maximum(OWN_VARIANCE_SHARE * np.diag(square), VARIANCE_FLOOR)
-    scale = np.outer(np.sqrt(ridge), np.sqrt(ridge))
-    return (np.linalg.pinv(square / scale + np.eye(len(CHANNELS))) / scale).ravel()
+    by_peers: DataFrame
+    overall: np.ndarray
+    pooled: np.ndarray
 
+    @classmethod
+    def fit(cls, readings: DataFrame) -> NormalBehaviour:
+        parts = readings.select("peers", "reading").mapInArrow(
+            _partial_moments, "peers string, moments array<double>"
+        )
+        by_peers = checkpoint(parts.groupBy("peers").agg(_summed("moments")))
+        scatter = F.arrow_udf(_scatters, "array<double>")("moments")
+        totals = by_peers.withColumn("scatter", scatter).groupBy(F.lit("all"))
+        found = totals.agg(_summed("moments"), _summed("scatter")).first()
+        square = (len(CHANNELS), len(CHANNELS))
+        if found is None:
+            return cls(by_peers, np.zeros((3, *square)), np.zeros(square))
+        overall = np.reshape(found.moments, (3, *square))
+        return cls(by_peers, overall, np.reshape(found.scatter, square) / np.maximum(overall[0], 1))
+
+    def score(self, readings: DataFrame) -> DataFrame:
+        """Add each reading's ``score`` and the ``channel`` that is most out of line.
+
+        Peers are scored in lots of bounded size, and their moments travel once per lot.
+        """
+        lots = F.ceil(F.count("*") / READINGS_PER_TASK).alias("lots")
+        sizes = measured(readings.groupBy("peers").agg(lots))
+        dealt = readings.join(sizes, "peers").select(
+            *readings.columns, F.pmod(F.xxhash64("record_id"), "lots").alias("lot")
+        )
+        models = self.by_peers.where(F.col("peers") != NO_PEERS).join(sizes, "peers")
+        copies = models.selectExpr("peers AS of", "explode(sequence(0L, lots - 1))", "moments")
+        schema = readings.withColumns({"score": F.lit(0.0), "channel": F.lit("")}).schema
+        kernel = partial(_score_lot, self.overall, self.pooled)
+        return (
+            dealt.groupBy("peers", "lot")
+            .cogroup(copies.groupBy("of", "col"))
+            .applyInArrow(lambda lot, model: kernel(lot.drop_columns("lot"), model), schema)
+        )
 
-def normal_behaviour(readings: DataFrame) -> DataFrame:
-    """The ``mean`` and the flattened inverse covariance, ``precision``, per car and track."""
-    moments = checkpoint(_moments(readings))
-    entries = moments.select("samples", F.posexplode("scatter").alias("place", "scatter"))
-    averaged = entries.groupBy("place").agg(F.sum("scatter") / F.sum("samples"))
-    pooled = np.array([value for _, value in sorted(averaged.take(len(CHANNELS) ** 2))])
 
-    def precisions(samples: pd.Series, scatters: pd.Series) -> pd.Series:
-        blended = (
-            (scatter + POOLED_SAMPLES * pooled) / (count + POOLED_SAMPLES)
-            for count, scatter in zip(samples, scatters)
-        )
-        return pd.Series(map(_inverse, blended), dtype=object)
+def _summed(arrays: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(arrays)))).alias(arrays)
 
-    precision = F.pandas_udf(precisions, "array<double>")("samples", "scatter")
-    return moments.select(*PEERS, "mean", precision.alias("precision"))
 
+def _matrix(readings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of some readings, which of them are usable, and which are broken."""
+    flat = pc.list_flatten(readings)
+    values = np.asarray(flat.fill_null(0.0)).reshape(-1, len(CHANNELS))
+    present, is_finite = np.asarray(flat.is_valid()).reshape(values.shape), np.isfinite(values)
+    usable = present & is_finite & values.any(axis=1, keepdims=True)
+    return np.where(usable, values, 0.0), usable, ~is_finite
 
-def _distances(readings: pa.Array, means: pa.Array, precisions: pa.Array) -> pa.Array:
-    count = len(CHANNELS)
-    deviation = (readings.flatten().to_numpy() - means.flatten().to_numpy()).reshape(-1, count)
-    precision = precisions.flatten().to_numpy().reshape(-1, count, count)
-    pull = np.einsum("nij,nj->ni", precision, deviation)
-    # How far each channel is from what all the others suggest, in its own squared units.
-    surprise = pull**2 / np.einsum("nii->ni", precision)
-    score = (pull * deviation).sum(axis=1)
-    channel = pa.array(CHANNELS).take(surprise.argmax(axis=1))
-    return pa.StructArray.from_arrays([score, channel], ["score", "channel"])
 
+def _partial_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, usable, _ = _matrix(batch["reading"])
+        peers, moments = batch["peers"].dictionary_encode(), []
+        for number in range(len(peers.dictionary)):
+            own = peers.indices.to_numpy() == number
+            x, has = values[own], usable[own].astype(float)
+            moments.append(np.ravel([has.T @ has, x.T @ has, x.T @ x]))
+        yield pa.record_batch({"peers": peers.dictionary, "moments": moments})
 
-def score_readings(readings: DataFrame, normal: DataFrame) -> DataFrame:
-    """Add each reading's ``score`` and the ``channel`` that is most out of line."""
-    distance = F.arrow_udf(_distances, "score double, channel string")
-    return (
-        lookup(readings, measured(normal), PEERS, "inner")
-        .withColumn("distance", computed_once(distance("reading", "mean", "precision")))
-        .select(*readings.columns, "distance.*")
-    )
+
+def _scatter(moments: np.ndarray) -> np.ndarray:
+    counts, sums, products = moments.reshape(3, len(CHANNELS), len(CHANNELS))
+    return products - sums * sums.T / np.maximum(counts, 1)
+
+
+def _scatters(moments: pa.Array) -> pa.Array:
+    return pa.array([_scatter(one.values.to_numpy()).ravel() for one in moments])
+
+
+def _inverse(covariance: np.ndarray) -> np.ndarray:
+    """Entries that come from different samples need not agree, so a variance may be negative."""
+    ridge = np.maximum(OWN_VARIANCE_SHARE * np.diag(covariance), VARIANCE_FLOOR)
+    scale = np.outer(np.sqrt(ridge), np.sqrt(ridge))
+    variances, axes = np.linalg.eigh(covariance / scale)
+    return (axes / (np.abs(variances) + 1)) @ axes.T / scale
+
+
+def _score_lot(overall: np.ndarray, pooled: np.ndarray, lot: pa.Table, model: pa.Table) -> pa.Table:
+    moments, covariance = overall, _scatter(overall) / np.maximum(overall[0], 1)
+    if len(model):
+        moments = model["moments"][0].values.to_numpy().reshape(overall.shape)
+        covariance = (_scatter(moments) + POOLED_SAMPLES * pooled) / (moments[0] + POOLED_SAMPLES)
+    counts, sums, _ = np.diagonal(np.where(moments[0] > 0, moments, overall), axis1=1, axis2=2)
+    values, usable, broken = _matrix(lot["reading"].combine_chunks())
+    deviations = values - sums / np.maximum(counts, 1)
+
+    is_blank = ~usable.any(axis=1) & _has_values(lot["reading"])
+    scores = np.where(is_blank, BROKEN_SCORE, 0.0)
+    channels = np.full(len(lot), len(CHANNELS))
+    patterns = usable @ (1 << np.arange(len(CHANNELS)))
+    for pattern in np.unique(patterns[patterns > 0]):
+        rows = np.flatnonzero(patterns == pattern)
+        has = np.flatnonzero(usable[rows[0]])
+        deviation, precision = deviations[np.ix_(rows, has)], _inverse(covariance[np.ix_(has, has)])
+        pull = deviation @ precision
+        # Wilson and Hilferty's cube root turns a chi-squared variable into a normal one.
+        spread = 2 / (9 * len(has))
+        scores[rows] = (np.cbrt((pull * deviation).mean(axis=1)) - 1 + spread) / np.sqrt(spread)
+        # How far each channel is from what all the others suggest, in its own squared units.
+        channels[rows] = has[(pull**2 / np.diag(precision)).argmax(axis=1)]
+    failed = broken.any(axis=1)
+    scores[failed], channels[failed] = BROKEN_SCORE, broken[failed].argmax(axis=1)
+    named = pa.array([*CHANNELS, BLANK_PAGE]).take(channels)
+    return lot.append_column("score", pa.array(scores)).append_column("channel", named)
+
+
+def _has_values(readings: pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(readings).is_valid()).reshape(-1, len(CHANNELS)).any(axis=1)
 
 
 def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +213,11 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "telemetry_events")
     readings = checkpoint(channel_readings(events))
     is_normal = F.col("score") <= SUSPECT_SCORE
-    rough = normal_behaviour(readings)
-    refined = normal_behaviour(score_readings(readings, rough).where(is_normal))
-    normal = refined.unionByName(rough.join(refined, list(PEERS), "left_anti"))
-    scored = score_readings(readings, normal).drop("reading")
+    normal = NormalBehaviour.fit(NormalBehaviour.fit(readings).score(readings).where(is_normal))
     timeline = session_timeline(events)
-    last_normal = previous(F.when(is_normal, F.col("record_id")))
+    scored = timeline.settle(normal.score(readings).drop("reading"))
     return (
-        timeline.scan(timeline.settle(scored), last_normal=last_normal)
+        timeline.scan(scored, last_normal=previous(F.when(is_normal, F.col("record_id"))))
         .where(~is_normal)
         .groupBy("session_id", *PEERS, "last_normal")
         .agg(

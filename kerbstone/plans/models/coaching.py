@@ -25,7 +25,8 @@ CHANNEL_UNITS = {"speed": 50.0, "gas": 0.5, "brake": 0.5}
 def lap_traces(events: DataFrame) -> DataFrame:
     """Each lap's ``trace``: per segment, how its speed and pedals differ from the track's mean.
 
-    A segment in which the lap has no samples counts as driven in the usual way.
+    A segment in which the lap has no samples counts as driven in the usual way; ``coverage`` is
+    the share of the segments that do have samples.
     """
     samples = session_samples(
         events,
@@ -51,41 +52,48 @@ def lap_traces(events: DataFrame) -> DataFrame:
         .groupBy(*LAP, "track")
         .agg(by_segment.alias("driven"))
         .join(laps(events), list(LAP))
-        .select(*LAP, "track", "lap_ms", F.concat(*trace).alias("trace"))
+        .withColumn("coverage", F.size("driven") / SEGMENTS)
+        .select(*LAP, "track", "lap_ms", "coverage", F.concat(*trace).alias("trace"))
     )
 
 
-def with_signatures(traces: DataFrame) -> DataFrame:
-    """Add ``vector``: the trace's leading principal components, which leave out sampling noise."""
+def with_guides(traces: DataFrame) -> DataFrame:
+    """Add ``guide``: the trace's leading principal components, by which the search is pruned."""
     traces = checkpoint(traces).withColumn("features", array_to_vector(F.col("trace")))
     if len(traces.select("track").take(2)) < 2:
-        return traces.withColumn("vector", F.col("trace"))
+        return traces.withColumn("guide", F.col("trace"))
     model = PCA(k=COMPONENTS, inputCol="features", outputCol="components").fit(traces)
-    return model.transform(traces).withColumn("vector", vector_to_array(F.col("components")))
+    return model.transform(traces).withColumn("guide", vector_to_array(F.col("components")))
 
 
 def similar_laps(spark: SparkSession, data_dir: str, matches: int = 3) -> DataFrame:
     """For every lap with samples on a known track, list other drivers' most similar timed laps.
 
-    ``distance`` is between the laps' signatures, and the search for the nearest is exact. A
+    ``distance`` is between the laps' whole traces, and the search for the nearest is exact. A
     positive ``gain_ms`` marks a match that was faster, and so has something to teach.
     """
-    signed = with_signatures(lap_traces(read_table(spark, data_dir, "telemetry_events")))
-    signed = signed.withColumn("id", F.to_json(F.struct(*LAP)))
-    points = signed.selectExpr(
-        "id", "track AS group", "usuario_id AS owner", "vector", "isnotnull(lap_ms) AS is_candidate"
+    traced = with_guides(lap_traces(read_table(spark, data_dir, "telemetry_events")))
+    traced = traced.withColumn("id", F.to_json(F.struct(*LAP)))
+    points = traced.selectExpr(
+        "id",
+        "track AS group",
+        "usuario_id AS owner",
+        "trace AS vector",
+        "guide",
+        "isnotnull(lap_ms) AS is_candidate",
     )
-    details = [*LAP, "lap_ms"]
-    others = signed.selectExpr("id AS neighbour", *(f"{name} AS match_{name}" for name in details))
+    details = [*LAP, "lap_ms", "coverage"]
+    others = traced.selectExpr("id AS neighbour", *(f"{name} AS match_{name}" for name in details))
     return (
         nearest_neighbours(points, matches)
-        .join(signed, "id")
+        .join(traced, "id")
         .join(others, "neighbour")
         .selectExpr(
             *LAP,
             "place",
             "track",
             "lap_ms",
+            "coverage",
             *(f"match_{name}" for name in details),
             "distance",
             "lap_ms - match_lap_ms AS gain_ms",

@@ -54,7 +54,8 @@ def test_nearest_neighbours_equal_comparing_all_pairs(spark):
         for i, (group, owner, vector) in enumerate(specs)
     ]
     schema = "id string, group string, owner string, vector array<double>, is_candidate boolean"
-    found = nearest_neighbours(spark.createDataFrame(points, schema), k=3, cell_size=16)
+    guided = spark.createDataFrame(points, schema).selectExpr("*", "slice(vector, 1, 2) AS guide")
+    found = nearest_neighbours(guided, k=3, cell_size=16)
     found = rows_of(found, "id", "place", "neighbour", "distance")
 
     ids, groups, owners, vectors, is_candidate = map(np.array, zip(*points))

@@ -9,7 +9,7 @@ import pytest
 
 from kerbstone.model.pages import GRAPHICS, STATIC
 from kerbstone.plans.models.anomalies import sensor_anomaly_detection
-from kerbstone.plans.models.coaching import similar_laps
+from kerbstone.plans.models.coaching import lap_traces, similar_laps
 from kerbstone.plans.models.lap_times import lap_starts, lap_time_model
 from kerbstone.plans.models.styles import FEATURES, assign_styles, driving_style_clusters
 from kerbstone.sources.tables import read_table
@@ -125,6 +125,17 @@ def test_a_lap_is_matched_with_other_drivers_who_brake_in_the_same_place(spark,
     assert "elsewhere" not in values_of(matches, "session_id")
 
 
+def test_similar_laps_equal_comparing_whole_traces(spark, large_sample_dir):
+    laps = lap_traces(read_table(spark, large_sample_dir, "telemetry_events")).collect()
+    traces, expected = np.array([lap.trace for lap in laps]), []
+    for lap in sorted(laps):
+        rivals = [x.track == lap.track and x[0] != lap[0] and x.lap_ms is not None for x in laps]
+        expected += sorted(np.linalg.norm(traces[rivals] - lap.trace, axis=1))[:3]
+    found = similar_laps(spark, large_sample_dir)
+    distances = rows_of(found, "usuario_id", "session_id", "lap_no", "place", "distance")
+    assert [row[-1] for row in distances] == pytest.approx(expected)
+
+
 def drive_with_faults(session, steps, leaking=(), speeding=()):
     """Tyres whose pressure follows their temperature, unless the rear left one is leaking."""
     random = Random(5)
@@ -153,3 +164,19 @@ def test_a_fault_is_found_in_the_only_session_on_its_track(spark, data):
     data.add("telemetry_events", drive_with_faults(Session("sound"), 3000) + leaking)
     stretches = sensor_anomaly_detection(spark, data.path)
     assert rows_of(stretches, "session_id", "start_time", "samples") == [("rare", b.ms(54), 6)]
+
+
+def test_broken_sensors_hot_brakes_and_sessions_without_statics_are_covered(spark, data):
+    known = drive_with_faults(Session("known"), 3000)
+    for step, event in enumerate(known[1:]):
+        event["physics"]["BrakeTemp"] = [300 + step % 50 + 90 * (step == 700), 300 + step % 50]
+        event["physics"]["WaterTemp"] = math.nan if 100 <= step < 104 else None
+    nameless = drive_with_faults(Session("nameless"), 60, range(57, 60))[1:]
+    data.add("telemetry_events", known + nameless)
+    stretches = sensor_anomaly_detection(spark, data.path)
+    found = rows_of(stretches, "session_id", "start_time", "samples", "channel")
+    assert [(*row[:3], row[3].split("_")[0]) for row in found] == [
+        ("known", b.ms(100), 4, "WaterTemp"),
+        ("known", b.ms(700), 1, "BrakeTemp"),
+        ("nameless", b.ms(57), 3, "WheelPressure"),
+    ]
