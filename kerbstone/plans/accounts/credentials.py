@@ -5,7 +5,8 @@ from __future__ import annotations
 import secrets
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName, stable_uuid
@@ -25,8 +26,8 @@ class Policy:
     """How long credentials last, and the secret that new tokens are derived from.
 
     A new token's text is ``token_text`` of its id, so retried tasks issue the same token, and only
-    a service that holds the secret can hand it out. The default is a random one. The secret is part
-    of the query plans, so guard the job's event logs as you would the secret itself.
+    a service that holds the secret can hand it out. The default is a random one. The secret reaches
+    the tasks as a row of data, so it shows in no query plan or event log.
     """
 
     session_hours: int = 720
@@ -42,8 +43,9 @@ class Policy:
             }
         )
 
-    def token_text(self, token_id: ColumnOrName) -> Column:
-        return F.sha2(F.concat_ws(":", token_id, F.lit(self.token_secret)), 256)
+    def token_text(self, spark: SparkSession, token_id: ColumnOrName) -> Column:
+        secret = spark.createDataFrame(pa.table({"secret": [self.token_secret]})).scalar()
+        return F.sha2(F.concat_ws(":", token_id, secret), 256)
 
 
 def token_hash(text: ColumnOrName) -> Column:
@@ -62,7 +64,7 @@ def issue_tokens(grants: DataFrame, policy: Policy) -> DataFrame:
         issued_token_id().alias("id"),
         "session_id",
         "user_id",
-        token_hash(policy.token_text(issued_token_id())).alias("token_hash"),
+        token_hash(policy.token_text(grants.sparkSession, issued_token_id())).alias("token_hash"),
         F.col("requested_at").alias("created_at"),
         plus_hours("requested_at", policy.token_hours).alias("expires_at"),
     )

@@ -99,12 +99,13 @@ def apply_logins(store: AccountStore, policy: Policy) -> LoginEffects:
     decided = checkpoint(decide_logins(store.pending_requests(), store.table("app_users")))
     logins = accepted(decided)
     planned = checkpoint(plan_sessions(store.table("auth_sessions"), machines, logins, policy))
-    store.commit(
-        machines=merge_machines(machines, logins),
-        auth_sessions=apply_ending(planned),
-        refresh_tokens=session_tokens(tokens, planned, policy),
-        decisions=decided,
-    )
+    if not decided.isEmpty():
+        store.commit(
+            machines=merge_machines(machines, logins),
+            auth_sessions=apply_ending(planned),
+            refresh_tokens=session_tokens(tokens, planned, policy),
+            decisions=decided,
+        )
     endings = planned.withColumnRenamed("id", "session_id")
     return LoginEffects(apply_ending(planned), revoke_tokens(tokens, endings))
 

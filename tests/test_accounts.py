@@ -142,3 +142,9 @@ def test_a_purge_leaves_no_orphans_and_nothing_for_a_second_one(spark, data, tar
         for name, rows in before.items()
     }
     assert rows_of(expired_session_purge(spark, data.path, target)) == []
+
+
+def test_the_token_secret_shows_in_no_plan(spark):
+    tokens = spark.range(1).select(Policy(token_secret="made-up secret").token_text(spark, "id"))
+    assert tokens.first()[0] == hashlib.sha256(b"0:made-up secret").hexdigest()
+    assert "made-up" not in tokens._jdf.queryExecution().toString()
