@@ -6,6 +6,8 @@ first value of a text. Deciding what is readable needs both noticed.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,25 +19,28 @@ STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 INTEGER_PATTERN = r"-?\d++(?![.eE])"
 NUMBER_PATTERN = r"-?\d[\d.eE+-]*+"
 
+# A key that no text can know, and hence none can forge.
+_SEAL = f"seal_{secrets.token_hex(12)}"
+
 
 def parse_document(text: ColumnOrName, fields: str) -> Column:
     """Parse one JSON object with the DDL ``fields``; pass the result to ``document``.
 
-    The text is read as the only item of a list that a marker follows, so anything behind the
-    object is an error.
+    The text is read as the first item of a list whose second item is a seal. Anything behind the
+    object is then an error, or moves the seal out of its place.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return F.from_json(
         enclosed,
-        f"items array<struct<{fields}>>, complete boolean, error string",
+        f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, error string",
         {**STRICT, "columnNameOfCorruptRecord": "error"},
     )
 
 
 def document(parsed: Column) -> Column:
     """The object from ``parse_document``; null if the text was malformed or a field mistyped."""
-    whole = parsed["error"].isNull() & parsed["complete"] & (F.array_size(parsed["items"]) == 1)
-    return F.when(whole, F.get(parsed["items"], 0))
+    items = parsed[_SEAL]
+    return F.when(parsed["error"].isNull() & F.get(items, 1)[_SEAL], F.get(items, 0))
 
 
 def is_text(variant: Column) -> Column:

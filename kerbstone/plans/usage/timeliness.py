@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,18 +69,25 @@ def _follow_open_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
     A bucket from an earlier slot stays open until the clock passes its window; otherwise the
     slot's own first punctual row opens one. Each choice depends on the one before, which no window
-    function expresses.
+    function expresses. Only a clock that runs ahead makes a bucket outlast its slot, so only those
+    few slots are visited one by one.
     """
-    current_stream, bucket = None, None
-    for batch in batches:
-        buckets = []
-        for slot in batch.to_pylist():
-            stream = [slot[name] for name in STREAM]
-            if stream != current_stream or bucket is None or bucket["window"] < slot["slot"]:
-                current_stream, bucket = stream, slot["bucket"]
-            buckets.append(bucket)
+    carried: list[pa.RecordBatch] = []
+    for arrived in batches:
+        batch = pa.concat_batches([*carried, arrived])
+        slots = batch["slot"].to_numpy()
+        windows = pc.struct_field(batch["bucket"], "window").fill_null(-(2**63)).to_numpy()
+        goes_on = np.all([pc.equal(batch[name][1:], batch[name][:-1]) for name in STREAM], axis=0)
+        stream_ends = np.flatnonzero(np.r_[~goes_on, True]) + 1
+        opener = np.arange(len(batch))
+        for row in np.flatnonzero(goes_on & (windows[:-1] >= slots[1:])):
+            if opener[row] == row:
+                rest = slots[row : stream_ends[stream_ends.searchsorted(row, "right")]]
+                opener[row : row + rest.searchsorted(windows[row], "right")] = row
         field = batch.schema.field("bucket")
-        yield batch.drop_columns("bucket").append_column(field, pa.array(buckets, field.type))
+        named = batch.drop_columns("bucket").append_column(field, batch["bucket"].take(opener))
+        yield named.slice(len(carried))
+        carried = [named.slice(len(named) - 1)]
 
 
 def anchored_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
