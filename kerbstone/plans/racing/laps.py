@@ -29,14 +29,15 @@ def laps(events: DataFrame, **extra: Column) -> DataFrame:
     """One row per lap, unfinished ones included, with further aggregates ``extra`` of its rows.
 
     The game shows a lap's time only during the next lap. A lap is *clean* if it is timed, valid
-    throughout and never in the pit lane. Redelivered rows change none of the measures, so they need
-    not be removed first.
+    throughout and known to be outside the pit lane throughout. Redelivered rows change none of the
+    measures, so they need not be removed first.
     """
     graphics = F.col("graphics")
     measures = {
         "start_time": F.min("event_time"),
         "is_valid": F.bool_and(graphics["IsValidLap"].eqNullSafe(1)),
         "used_pit_lane": F.bool_or(graphics["IsInPitLane"].eqNullSafe(1)),
+        "stayed_on_track": F.bool_and(graphics["IsInPitLane"].eqNullSafe(0)),
         "tyre_set": F.min(graphics["CurrentTyreSet"]),
         "rain": F.max(graphics["RainIntensity"]),
         **extra,
@@ -60,7 +61,8 @@ def laps(events: DataFrame, **extra: Column) -> DataFrame:
             *(F.max(F.when(own, F.col(name))).alias(name) for name in measures),
         )
         .where(F.col("is_valid").isNotNull())
-        .withColumn("is_clean", F.expr("lap_ms IS NOT NULL AND is_valid AND NOT used_pit_lane"))
+        .withColumn("is_clean", F.expr("lap_ms IS NOT NULL AND is_valid AND stayed_on_track"))
+        .drop("stayed_on_track")
     )
 
 
