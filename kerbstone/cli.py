@@ -15,6 +15,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from kerbstone.model.pages import TOPIC_NAMES
 from kerbstone.plans.accounts.credentials import Policy
 from kerbstone.plans.accounts.replay import replay_requests
 from kerbstone.plans.accounts.store import AccountStore
@@ -36,11 +37,11 @@ from kerbstone.sources.documents import read_documents
 from kerbstone.sources.tables import stream_table
 from kerbstone.sources.topics import Start
 from kerbstone.streaming.consumer import BronzeStream, FlatStream
-from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming.job import TEND_SECONDS, StreamJob
 from kerbstone.streaming.live_logins import ActiveLogins
 from kerbstone.streaming.live_telemetry import DistinctEvents, driver_states, window_summaries
 from kerbstone.streaming.monitoring import ConsumptionCounters, SchemaAlerts
-from kerbstone.streaming.producer import RETRY_SECONDS, EventStream, PageStream
+from kerbstone.streaming.producer import EventStream, PageStream
 
 Settings = TypeVar("Settings", ProducerSettings, ConsumerSettings, Policy)
 
@@ -77,6 +78,7 @@ def run_query(args: argparse.Namespace) -> DataFrame:
 
 def produce(args: argparse.Namespace) -> DataFrame | None:
     """Publish captured pages in one batch, or pages or decoded events as a stream."""
+    args.topic_names = args.topics and dict(zip(TOPIC_NAMES, args.topics))
     settings = _settings(ProducerSettings, args)
     if not args.stream and not args.follow:
         return Producer(build_session(), settings).produce()
@@ -177,10 +179,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     producing = command("produce", produce, "--data-dir", "--target")
     producing.add_argument("--stream", choices=PRODUCERS)
+    producing.add_argument("--topics", nargs=len(TOPIC_NAMES), metavar=tuple(TOPIC_NAMES))
     producing.add_argument("--body-format", choices=BODY_FORMATS)
     producing.add_argument("--files-per-batch", type=int)
     retrying = command("retry", retry, "--data-dir", "--target")
-    for sub, seconds in ((producing, 1), (retrying, RETRY_SECONDS)):
+    for sub, seconds in ((producing, 1), (retrying, TEND_SECONDS)):
         sub.add_argument("--broker", help="kafka://host:port[,host:port...] or a folder")
         followable(sub, seconds)
 
@@ -193,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--topics", nargs="+")
         sub.add_argument("--window-seconds", type=int)
         sub.add_argument("--registry-dir")
+        sub.add_argument("--hold-unregistered", action="store_true")
         sub.add_argument("--body-format", choices=BODY_FORMATS)
         sub.add_argument("--table-format", choices=TABLE_FORMATS)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies
 from kerbstone.functions.text import non_empty
+from kerbstone.operators.joins import measured
 from kerbstone.operators.timeline import Timeline, next_row, previous
 from kerbstone.plans.capture.user_files import READING_ORDER, read_user_files, user_file_rows
+from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
 
 
@@ -39,6 +41,19 @@ def identity_periods(stored_files: DataFrame) -> DataFrame:
     )
 
 
+def new_identities(stored_files: DataFrame, resumed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``identity_periods`` that begin after each resumed run's ``read_until``, and the readings.
+
+    Earlier files are not parsed, except the last, against which the next one is compared.
+    """
+    marks = measured(resumed.select("run_id", "read_until"))
+    recent = stored_files.join(marks, "run_id", "left").where("(read_at < read_until) IS NOT TRUE")
+    recent = checkpoint(recent.drop("read_until"))
+    periods = identity_periods(recent).join(marks, "run_id", "left")
+    readings = read_user_files(recent).where("is_readable").select("run_id", "read_at")
+    return periods.where("(valid_from <= read_until) IS NOT TRUE"), readings
+
+
 def identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each run's user-file readings into the periods in which one identity was in force."""
     return identity_periods(read_table(spark, data_dir, "stored_files"))

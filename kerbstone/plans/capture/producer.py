@@ -16,7 +16,7 @@ from kerbstone.operators.rows import spread
 from kerbstone.plans.capture.identity import identity_periods
 from kerbstone.plans.capture.pages import PageQuarantine, page_problem
 from kerbstone.plans.capture.sessions import attribute_pages
-from kerbstone.plans.delivery.publisher import Publisher, message_key
+from kerbstone.plans.delivery.publisher import Publisher, Recorder, message_key
 from kerbstone.session import checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
 from kerbstone.sources.tables import read_table
@@ -62,27 +62,31 @@ class Producer:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.settings.data_dir, name)
 
-    def send(self, captures: DataFrame, pages: DataFrame) -> None:
-        """Handle all ``captures``; ``pages`` are their checkpointed ``attribute_pages``."""
+    def set_aside(self, captures: DataFrame, pages: DataFrame) -> None:
+        """Quarantine the unusable ``captures``; ``pages`` are their ``attribute_pages``."""
         anonymous = pages.where(F.isnull("identity")).select(
             "capture_id", F.lit(NO_IDENTITY).alias("reason")
         )
         judged = captures.join(measured(anonymous), "capture_id", "left").withColumn(
             "reason", F.coalesce(page_problem(), "reason")
         )
+        self.quarantine.add(judged)
+
+    def publish(self, captures: DataFrame, pages: DataFrame, record: Recorder | None = None) -> None:
+        """Publish all other ``captures``."""
         contents = spread(captures.select("capture_id", "page_bytes"))
         envelopes = page_envelopes(pages, self.settings.topic_names)
         events = lookup(contents, envelopes, "capture_id", "inner").withColumns(page_payloads())
-        publish = partial(
-            self.publisher.publish, events, Origin.PAGES, sequence="capture_id", time="captured_at"
+        self.publisher.publish(
+            events, Origin.PAGES, sequence="capture_id", time="captured_at", record=record
         )
-        run_together(self.spark, [publish, partial(self.quarantine.add, judged)])
 
     def produce(self) -> DataFrame:
         """Send all captured pages, and return the envelope and key that each event was given."""
         captures = self.table("page_captures")
         pages = checkpoint(attribute_pages(captures, identity_periods(self.table("stored_files"))))
-        self.send(captures, pages)
+        steps = [partial(step, captures, pages) for step in (self.publish, self.set_aside)]
+        run_together(self.spark, steps)
         return page_envelopes(pages, self.settings.topic_names).select(
             "capture_id",
             "run_id",

@@ -21,7 +21,10 @@ from kerbstone.sources.tables import read_table
 CAPTURE_ORDER = ("captured_at", "turn", "capture_id")
 IDENTITY_TURN = -1
 
-RUN_STATE_DDL = "run_id bigint, session_ordinal bigint, counter int"
+RUN_STATE_DDL = (
+    "run_id bigint, session_ordinal bigint, counter int, "
+    "identity struct<usuario_id string, username string>, read_until timestamp"
+)
 
 
 def _session_id() -> Column:
@@ -62,7 +65,8 @@ def attribute_pages(
         scans["identity"] = latest("identity")
     if resumed is not None:
         # Having no capture time, these rows sort before all pages of their run.
-        rows.append(resumed.selectExpr("run_id", "counter", "session_ordinal AS resets_so_far"))
+        carried = ("run_id", "counter", "identity", "session_ordinal AS resets_so_far")
+        rows.append(resumed.selectExpr(*carried))
         resets = F.coalesce("resets_so_far", resets)
 
     compared = timeline.scan(timeline.settle(stack(rows)), **scans)
@@ -74,15 +78,25 @@ def attribute_pages(
     )
 
 
-def run_states(pages: DataFrame, resumed: DataFrame) -> DataFrame:
-    """Where each run stands after some attributed pages that continued from ``resumed``."""
-    counted_at = F.when(F.col("counter").isNotNull(), F.struct(*CAPTURE_ORDER))
+def run_states(pages: DataFrame, resumed: DataFrame, readings: DataFrame) -> DataFrame:
+    """Where each run stands after some attributed pages that continued from ``resumed``.
+
+    ``read_until`` is the last of the readable user-file ``readings`` that the pages have passed.
+    """
+
+    def last(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.struct(*CAPTURE_ORDER))).alias(name)
+
+    reached = pages.groupBy("run_id").agg(F.max("captured_at").alias("reached"))
+    passed = readings.join(reached, "run_id").where("read_at <= reached")
     return (
-        stack([pages, resumed])
+        stack([pages, resumed, passed.selectExpr("run_id", "read_at AS read_until")])
         .groupBy("run_id")
         .agg(
             F.max("session_ordinal").alias("session_ordinal"),
-            F.max_by("counter", counted_at).alias("counter"),
+            last("counter"),
+            last("identity"),
+            F.max("read_until").alias("read_until"),
         )
     )
 

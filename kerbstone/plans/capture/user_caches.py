@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from kerbstone.plans.capture.user_files import (
     user_entries,
 )
 from kerbstone.session import checkpoint, output_folder
+from kerbstone.sources.documents import write_listings
+from kerbstone.sources.filesystem import fits_folder_name, folder_value
 from kerbstone.sources.sinks import AppendTable, Snapshots
 from kerbstone.sources.tables import read_table
 
@@ -27,9 +30,6 @@ log = logging.getLogger(__name__)
 
 CACHED_USER = ("machine_uid", "user_id")
 
-# A machine with more users than fit one row comfortably gets its document in several parts.
-USERS_PER_DOCUMENT = 100_000
-
 
 def _machine_readings(readings: DataFrame) -> DataFrame:
     return readings.where("is_readable AND machine_uid IS NOT NULL")
@@ -88,17 +88,21 @@ def merge_logins(entries: DataFrame, logins: DataFrame) -> DataFrame:
     )
 
 
-def user_documents(users: DataFrame) -> DataFrame:
-    """Each machine's merged users as the JSON text of its user file, in ``file_text``."""
-    user = F.struct(F.col("user_id").alias("id"), *USER_DETAILS)
-    listed = F.sort_array(F.collect_list(F.struct("entry_no", user.alias("user"))))["user"]
+def write_user_files(users: DataFrame, path: str) -> None:
+    """Write each machine's merged users as one JSON file, in a folder that is named after it."""
+    times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     active = or_empty(F.max(F.when(F.col("is_active"), F.col("user_id"))))
-    text = F.to_json(
-        F.struct(listed.alias("users"), active.alias("active_user_id")),
-        {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+    # A folder that has only a digest for a name does not tell the machine, so its file does.
+    unnamed = F.max(F.when(~fits_folder_name("machine_uid"), F.col("machine_uid")))
+    write_listings(
+        users,
+        path,
+        name=folder_value("machine_uid"),
+        head=F.struct(unnamed.alias("machine_uid"), active.alias("active_user_id")),
+        key="users",
+        item=F.to_json(F.struct(F.col("user_id").alias("id"), *USER_DETAILS), times),
+        order=F.col("entry_no"),
     )
-    part = F.expr(f"(entry_no - 1) div {USERS_PER_DOCUMENT} AS part")
-    return users.groupBy("machine_uid", part).agg(text.alias("file_text"))
 
 
 def user_cache_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -128,6 +132,7 @@ def user_cache_login_merge(
 ) -> DataFrame:
     """Merge accepted logins into each machine's user cache, and store the new user files."""
     entries = current_entries(read_user_files(read_table(spark, data_dir, "stored_files")))
-    users = merge_logins(entries, accepted(read_logins(spark, data_dir)))
-    Snapshots(spark, f"{output_folder(spark, target)}/users").commit(files=user_documents(users))
+    users = checkpoint(merge_logins(entries, accepted(read_logins(spark, data_dir))))
+    stored = Snapshots(spark, f"{output_folder(spark, target)}/users")
+    stored.commit(files=partial(write_user_files, users))
     return users

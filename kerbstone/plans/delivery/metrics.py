@@ -20,11 +20,9 @@ def _batches(kind: str) -> Column:
     return F.count_if(F.col("event_kind") == kind)
 
 
-def delivery_metrics_report(spark: SparkSession, data_dir: str, seconds: int = 30) -> DataFrame:
-    """Report each producer's running delivery counters and backlog at the end of every period."""
-    period_ms = seconds * SECOND_MS
-    report_at = F.timestamp_millis(floor_ms(F.unix_millis("logged_at"), period_ms) + period_ms)
-    counters = {
+def delivery_counters() -> dict[str, Column]:
+    """Aggregates over distinct journal rows, by name."""
+    return {
         "enqueued": _messages("enqueue"),
         "dequeued": _messages("publish_ok", "retry_ok"),
         "publish_errors": _batches("publish_error"),
@@ -35,6 +33,20 @@ def delivery_metrics_report(spark: SparkSession, data_dir: str, seconds: int = 3
             _messages("enqueue", "buffered") - _messages("publish_ok", "publish_error", "ack")
         ),
     }
+
+
+def delivery_totals(journal: DataFrame, *keys: str) -> DataFrame:
+    """The counters of a whole journal per ``keys``, and the messages that were ``buffered``."""
+    counters = delivery_counters() | {"buffered": _messages("buffered")}
+    rows = journal.select(*keys, "log_id", "event_kind", "messages").distinct()
+    return rows.groupBy(*keys).agg(*(counter.alias(name) for name, counter in counters.items()))
+
+
+def delivery_metrics_report(spark: SparkSession, data_dir: str, seconds: int = 30) -> DataFrame:
+    """Report each producer's running delivery counters and backlog at the end of every period."""
+    period_ms = seconds * SECOND_MS
+    report_at = F.timestamp_millis(floor_ms(F.unix_millis("logged_at"), period_ms) + period_ms)
+    counters = delivery_counters()
     # The window sees one row per period of a run's lifetime, however much the run logged.
     so_far = Window.partitionBy("run_id").orderBy("report_at")
     return (

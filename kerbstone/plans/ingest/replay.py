@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import first_that_applies
-from kerbstone.model.keys import POSITION, RECORD_KEY
+from kerbstone.model.keys import POSITION, RECORD_KEY, USER_SESSION
 from kerbstone.operators.rows import first_per_key, stack
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.plans.ingest.saved_windows import SavedWindows, parse_windows, window_records
@@ -28,10 +28,7 @@ WINDOW_SUFFIX = ".wal"
 
 
 def replay_windows(
-    files: DataFrame,
-    bronze: BronzeStore,
-    landed: DataFrame | None = None,
-    identity: Sequence[str] = RECORD_KEY,
+    files: DataFrame, bronze: BronzeStore, landed: DataFrame | None = None
 ) -> DataFrame:
     """Append the records of window documents that neither ``bronze`` nor ``landed`` holds.
 
@@ -39,15 +36,17 @@ def replay_windows(
     and how many of its records were ``appended`` and ``skipped``; a corrupt file stops nothing.
     """
     windows = parse_windows(files)
-    records = first_per_key(window_records(windows, *FILE), identity, [*FILE, "record_no"])
+    records = first_per_key(window_records(windows, *FILE), RECORD_KEY, [*FILE, "record_no"])
     if landed is not None:
-        known = with_fallback_ids(landed).select(*identity).distinct()
-        records = records.join(known, list(identity), "left_anti")
+        known = with_fallback_ids(landed).select(*RECORD_KEY).distinct()
+        records = records.join(known, list(RECORD_KEY), "left_anti")
     records = checkpoint(with_fallback_ids(records).withColumn("table", bronze.table_name()))
 
     def append_new(name: str) -> DataFrame:
         """The result stays as it was before the append: a read lists its files when it is made."""
-        new = bronze.table(name).missing(records.where(F.col("table") == name), identity)
+        # A record may have landed with a window of any other hour of its session.
+        own = records.where(F.col("table") == name)
+        new = bronze.table(name).missing(own, RECORD_KEY, within=USER_SESSION)
         bronze.append(name, new)
         return new
 
@@ -68,14 +67,22 @@ def replay_windows(
     return report
 
 
-def replay_pending(saved: SavedWindows, bronze: BronzeStore) -> None:
-    """Replay what a consumer has saved and not replayed yet.
+def replay_pending(
+    saved: SavedWindows, bronze: BronzeStore, report: Callable[[DataFrame], None] | None = None
+) -> None:
+    """Replay what a consumer has saved and not replayed yet, and ``report`` the records.
 
-    Its records know their place on the broker, so bronze ends up as if the writes had never failed.
+    They know their place on the broker, so bronze ends up as if the writes had never failed.
     """
-    if saves := saved.pending():
-        replay_windows(saved.read(saves), bronze, identity=POSITION)
-        saved.mark_replayed(saves)
+    if not (saves := saved.pending()):
+        return
+    records = window_records(parse_windows(saved.read(saves))).dropDuplicates(list(POSITION))
+    records = checkpoint(records.withColumn("table", bronze.table_name()))
+    for name in topics_in(records, "table"):
+        bronze.append(name, records.where(F.col("table") == name))
+    if report:
+        report(records)
+    saved.mark_replayed(saves)
 
 
 def window_files(stored_files: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kerbstone.functions.text import non_empty
 from kerbstone.functions.times import WINDOW_MS, calendar_parts, floor_ms
 from kerbstone.model.keys import STREAM
-from kerbstone.sources.filesystem import fits_folder_name
 
 WINDOW = (*STREAM, "start_ms", "end_ms")
 CALENDAR = ("year", "month", "day", "hour")
@@ -25,11 +24,6 @@ def with_fallback_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def has_usable_ids() -> Column:
-    """Whether an event's user and session can be partition values."""
-    return fits_folder_name("usuario_id") & fits_folder_name("session_id")
-
-
 def in_windows(events: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """``events`` with the columns of ``WINDOW`` and ``PARTITIONS``.
 

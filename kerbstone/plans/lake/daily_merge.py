@@ -2,162 +2,209 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import parse_payload, payload_columns
+from kerbstone.functions.json_text import text_of
 from kerbstone.functions.times import date_of
 from kerbstone.model.keys import EVENT_KEY, POSITION, USER_SESSION
-from kerbstone.model.pages import PAGE_KINDS, PageKind
+from kerbstone.model.pages import PAGE_KINDS, PageField, PageKind
 from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, POSITION_DDL
 from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import collect_bounded, first_per_key
-from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable
+from kerbstone.operators.rows import collect_bounded, stack
+from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable, payload_keys
 from kerbstone.session import cached, checkpoint, output_folder
-from kerbstone.sources.filesystem import table_folder
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
-from kerbstone.sources.topics import topics_in
 
 MAX_LOAD_DAYS = 100_000
+LOADS_PER_COMMIT = 7
+LOADS_DDL = "load_day date, messages bigint, checksum bigint"
 
 # Where an id is empty, only the event time tells events apart; elsewhere ``apart`` is 0.
 IDENTITY = (*EVENT_KEY, "apart")
-COUNTS = ("copies", "last_seen")
-
-# The fields of all page kinds together, so that one parse types a payload of any topic. The two
-# names that are a float in physics and an integer in graphics are stored as floats.
-ANY_PAYLOAD = tuple({f.name: f for kind in reversed(PAGE_KINDS) for f in kind.fields}.values())
-
-_COUNTS_DDL = "load_day date, copies bigint, last_seen timestamp"
-_SCHEMAS = {
-    "events": ", ".join(
-        [POSITION_DDL, ENVELOPE_DDL, "apart bigint", _COUNTS_DDL]
-        + [f"{field.name} {field.data_type.simpleString()}" for field in ANY_PAYLOAD]
-    ),
-    "ledger": (
-        "topic string, usuario_id string, session_id string, event_id string, apart bigint, "
-        f"is_insert boolean, {_COUNTS_DDL}"
-    ),
-}
-
-
-def _load_day() -> Column:
+
+_LEDGER_DDL = (
+    "topic string, usuario_id string, session_id string, event_id string, apart bigint, "
+    "load_day date, sent bigint, last_seen timestamp, "
+    "first struct<broker_ts timestamp, partition_no int, msg_offset bigint>"
+)
+
+
+def load_day() -> Column:
     return date_of("broker_ts").alias("load_day")
 
 
+def load_sizes(messages: DataFrame) -> DataFrame:
+    """Per day a count and a checksum of the messages, by which a load that has changed is noticed."""
+    checksum = F.bit_xor(F.xxhash64(*POSITION)).alias("checksum")
+    return messages.groupBy(load_day()).agg(F.count("*").alias("messages"), checksum)
+
+
+def pending_loads(
+    messages: DataFrame, recorded: DataFrame, loads_per_commit: int
+) -> Iterator[DataFrame]:
+    """The messages of the days whose ``load_sizes`` are not ``recorded``, oldest days first."""
+    changed = load_sizes(messages).exceptAll(recorded)
+    days: list[date] = sorted(r.load_day for r in collect_bounded(changed, MAX_LOAD_DAYS, "days"))
+    for first in range(0, len(days), loads_per_commit):
+        some = days[first : first + loads_per_commit]
+        start, end = (datetime.combine(d, time.min, UTC) for d in (some[0], some[-1] + timedelta(1)))
+        yield messages.where(F.col("broker_ts").between(start, end) & load_day().isin(some))
+
+
 class SilverEvents:
     """Typed events under ``<target>/silver_events``, each once, with how often it was sent.
 
-    A *load* is the messages that the broker took on one UTC day. It inserts its new events into
-    their topic's table, and notes the ``COUNTS`` of every event that it saw in a narrow ledger.
-    Reading applies the ledger's few updates, so no load rewrites the wide rows of an earlier one.
+    A *load* is the messages that the broker took on one UTC day. A narrow ledger notes per event
+    and day how often it was sent, and which message came first. A wide row is inserted only for an
+    event that is new, or whose first message turns out to be an earlier one. So loads can be
+    applied in any order and any number of times, and none rewrites the rows of another.
+
+    Each page kind's table has that kind's fields. A payload with any other key, like all those of
+    other topics, is also kept as JSON in ``untyped_payload``.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self._commits = Snapshots(spark, f"{target}/silver_events")
 
-    def ledger(self) -> DataFrame:
-        """Each event's counts as they stood after every load that changed them."""
-        return self._committed("ledger")
+    def loads(self) -> DataFrame:
+        """The ``load_sizes`` of all that has been applied."""
+        return self._all("loads", LOADS_DDL)
 
-    def apply(self, messages: DataFrame, first: date, last: date) -> None:
-        """Commit the loads of the days from ``first`` to ``last``; days must come oldest first.
+    def ledger(self) -> DataFrame:
+        """Per event and load day: the messages ``sent``, ``last_seen`` and the ``first`` arrival."""
+        return _per_day(self._all("ledger", _LEDGER_DDL), F.max("sent"))
 
-        Counts are worked out from the days before, never added on, so applying a load again changes
-        nothing unless its day has gained messages.
-        """
-        start, end = (datetime.combine(day, time.min, UTC) for day in (first, last + timedelta(1)))
-        taken = messages.where((F.col("broker_ts") >= start) & (F.col("broker_ts") < end))
+    def apply(self, decoded: DataFrame, sizes: DataFrame) -> None:
+        """Commit the distinct, readable messages of some whole loads, and those loads' ``sizes``."""
         anonymous = (F.col("session_id") == "") | (F.col("event_id") == "")
         apart = F.when(anonymous, F.col("event_time")).otherwise(0).alias("apart")
-        columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, _load_day()]
-        with cached(distinct_readable(taken).select(*columns)) as loads:
-            changes = checkpoint(self._changes(loads, first))
-            inserts = changes.where("is_insert").select(*POSITION, *COUNTS)
-            typed = (
-                loads.join(inserts, list(POSITION))
-                .withColumn("payload", parse_payload("payload", ANY_PAYLOAD))
-                .select("*", *payload_columns("payload", ANY_PAYLOAD))
-                .drop("payload", "broker_ts")
+        columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, load_day()]
+        with cached(decoded.select(*columns)) as loads:
+            changes = checkpoint(self._changes(loads))
+            inserts = (
+                changes.groupBy(*IDENTITY)
+                .agg(F.min("first").alias("first"), F.min("known_first").alias("known_first"))
+                .where("known_first IS NULL OR first < known_first")
+                .select("topic", "first.partition_no", "first.msg_offset")
             )
-            tables = {
-                f"events_{table_folder(topic)}": typed.where(F.col("topic") == topic)
-                for topic in topics_in(inserts)
-            }
-            self._commits.commit(ledger=changes.drop(*ARRIVAL), **tables)
-
-    def read(self) -> DataFrame:
-        """Every event, as its first message had it, with a column for each known payload field."""
-        updates = (
-            self.ledger()
-            .where("NOT is_insert")
+            inserted = loads.join(checkpoint(inserts), list(POSITION))
+            tables = {_table_name(kind): _typed(inserted, kind) for kind in (*PAGE_KINDS, None)}
+            self._commits.commit(loads=sizes, ledger=changes.drop("known_first"), **tables)
+
+    def read(self, fields: Sequence[PageField] = ()) -> DataFrame:
+        """Every event as its first message had it, with some payload ``fields`` of any kind."""
+        names, frames = {field.name for field in fields}, []
+        for kind in (*PAGE_KINDS, None):
+            own = {field.name for field in _fields(kind)}
+            rows = self.inserted(kind).drop(*own - names)
+            for field in (field for field in fields if field.name not in own):
+                value = parse_payload("untyped_payload", [field])[field.name]
+                rows = rows.withColumn(field.name, text_of(value) if field.is_text else value)
+            frames.append(rows)
+        return self._current(stack(frames), self.ledger())
+
+    def table(self, kind: PageKind, sessions: DataFrame | None = None) -> DataFrame:
+        """The events of one kind's topic with that kind's fields; all, or those of ``sessions``."""
+        parts = [self.inserted(kind), self.ledger().where(F.col("topic") == kind.topic)]
+        if sessions is not None:
+            parts = [rows.join(sessions, list(USER_SESSION), "left_semi") for rows in parts]
+        return self._current(*parts)
+
+    def commit_count(self) -> int:
+        return len(self._commits.versions("loads"))
+
+    def inserted(self, kind: PageKind | None, since_commit: int = 0) -> DataFrame:
+        """The wide rows that commits have added to a table, superseded ones included."""
+        typed = [f"{field.name} {field.data_type.simpleString()}" for field in _fields(kind)]
+        own = "broker_ts timestamp, apart bigint, load_day date, untyped_payload string"
+        folders = self._commits.versions(_table_name(kind))[since_commit:]
+        return self._commits.load(folders, ", ".join([POSITION_DDL, ENVELOPE_DDL, own, *typed]))
+
+    def _all(self, name: str, schema: str) -> DataFrame:
+        return self._commits.load(self._commits.versions(name), schema)
+
+    def _changes(self, loads: DataFrame) -> DataFrame:
+        """The ledger rows that some loads add, each with its event's ``known_first`` arrival."""
+        sessions = loads.select(*USER_SESSION).distinct()
+        # An event has about one ledger row per day on which it was sent.
+        recorded = F.collect_set(F.struct("load_day", "sent", "first")).alias("recorded")
+        known = (
+            lookup(self._all("ledger", _LEDGER_DDL), sessions, USER_SESSION, "left_semi")
             .groupBy(*IDENTITY)
-            .agg(F.max(F.struct(*COUNTS)).alias("update"))
+            .agg(F.min("first").alias("known_first"), recorded)
         )
+        arrivals = loads.withColumns({"last_seen": F.col("broker_ts"), "first": F.struct(*ARRIVAL)})
         return (
-            self._committed("events")
-            .join(updates, list(IDENTITY), "left")
-            .withColumns({name: F.coalesce(f"update.{name}", name) for name in COUNTS})
-            .drop("update", "apart")
+            _per_day(arrivals, F.count("*"))
+            .join(known, list(IDENTITY), "left")
+            .where("array_contains(recorded, struct(load_day, sent, first)) IS NOT TRUE")
+            .drop("recorded")
         )
 
-    def table(self, kind: PageKind) -> DataFrame:
-        """The events of one kind's topic, with exactly that kind's payload fields."""
-        fields = [F.col(field.name).try_cast(field.data_type) for field in kind.fields]
-        of_kind = self.read().where(F.col("topic") == kind.topic)
-        return of_kind.select(*POSITION, *ENVELOPE, *COUNTS, *fields)
-
-    def _committed(self, name: str) -> DataFrame:
-        history = self._commits.history()
-        folders = [path for table in history if table.startswith(name) for path in history[table]]
-        return self._commits.load(folders, _SCHEMAS[name])
-
-    def _changes(self, loads: DataFrame, first: date) -> DataFrame:
-        """The ledger rows for some loads, each with the position of its day's first message."""
-        sessions = loads.select(*USER_SESSION).distinct()
-        known = (
-            lookup(self.ledger(), sessions, USER_SESSION, "left_semi")
-            .groupBy(*IDENTITY)
+    @staticmethod
+    def _current(inserted: DataFrame, ledger: DataFrame) -> DataFrame:
+        repeated = (
+            ledger.groupBy(*IDENTITY)
             .agg(
-                F.max(F.when(F.col("load_day") < first, F.col("copies"))).alias("before"),
-                F.max("copies").alias("recorded"),
+                F.sum("sent").alias("copies"),
+                F.max("last_seen").alias("last_seen"),
+                F.min("first").alias("first"),
             )
+            .where("copies > 1")
         )
-        daily = first_per_key(
-            loads.select(*IDENTITY, "load_day", *ARRIVAL),
-            [*IDENTITY, "load_day"],
-            ARRIVAL,
-            sent=F.count("*"),
-            last_seen=F.max("broker_ts"),
-        )
-        # An event has one row per load here.
-        so_far = F.sum("sent").over(Window.partitionBy(*IDENTITY).orderBy("load_day"))
         return (
-            daily.join(known, list(IDENTITY), "left")
-            .withColumn("copies", F.coalesce("before", F.lit(0)) + so_far)
-            .where("copies > coalesce(recorded, 0)")
-            .withColumn("is_insert", F.expr("recorded IS NULL AND copies = sent"))
-            .drop("sent", "before", "recorded")
+            inserted.join(repeated, list(IDENTITY), "left")
+            .where(F.isnull("first") | (F.col("first") == F.struct(*ARRIVAL)))
+            .withColumn("last_seen", F.coalesce("last_seen", "broker_ts"))
+            .fillna({"copies": 1})
+            .drop("first", "apart")
         )
 
 
+def _per_day(rows: DataFrame, sent: Column) -> DataFrame:
+    return rows.groupBy(*IDENTITY, "load_day").agg(
+        sent.alias("sent"), F.max("last_seen").alias("last_seen"), F.min("first").alias("first")
+    )
+
+
+def _table_name(kind: PageKind | None) -> str:
+    return kind.table if kind else "other_topics"
+
+
+def _fields(kind: PageKind | None) -> Sequence[PageField]:
+    return kind.fields if kind else ()
+
+
+def _typed(messages: DataFrame, kind: PageKind | None) -> DataFrame:
+    if kind is None:
+        others = messages.where(~F.col("topic").isin([kind.topic for kind in PAGE_KINDS]))
+        return others.withColumnRenamed("payload", "untyped_payload")
+    own_keys = F.split(F.lit(" ".join(field.name for field in kind.fields)), " ")
+    has_others = F.size(F.array_except(payload_keys(), own_keys)) > 0
+    return (
+        messages.where(F.col("topic") == kind.topic)
+        .withColumn("untyped_payload", F.when(has_others, F.col("payload")))
+        .withColumn("payload", parse_payload("payload", kind.fields))
+        .select("*", *payload_columns("payload", kind.fields))
+        .drop("payload")
+    )
+
+
 def merge_pending_days(
-    messages: DataFrame, silver: SilverEvents, loads_per_commit: int = 7
+    messages: DataFrame, silver: SilverEvents, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> None:
-    """Apply the daily loads from the last applied one on; that one may have been incomplete.
+    """Apply every daily load that is new or has gained messages, however old its day is.
 
-    A backlog is committed several loads at a time, which stores exactly what one at a time would
-    and reads the ledger less often.
+    A backlog is committed several loads at a time, which reads the ledger less often.
     """
-    resume = silver.ledger().agg(F.max("load_day")).first()[0] or date.min
-    found = collect_bounded(messages.select(_load_day()).distinct(), MAX_LOAD_DAYS, "days")
-    pending = sorted(row.load_day for row in found if row.load_day >= resume)
-    for start in range(0, len(pending), loads_per_commit):
-        days = pending[start : start + loads_per_commit]
-        silver.apply(messages, days[0], days[-1])
+    for taken in pending_loads(messages, silver.loads(), loads_per_commit):
+        silver.apply(distinct_readable(taken), load_sizes(taken))
 
 
 def bronze_to_silver_merge(
@@ -166,13 +213,7 @@ def bronze_to_silver_merge(
     """Merge each day's messages into typed silver, inserting only events that are not there yet."""
     silver = SilverEvents(spark, output_folder(spark, target))
     merge_pending_days(read_table(spark, data_dir, "topic_messages"), silver)
-    return silver.read().selectExpr(
-        *POSITION,
-        *USER_SESSION,
-        "event_id",
-        "event_time",
-        *COUNTS,
-        "SpeedKmh AS speed_kmh",
-        "CompletedLaps AS completed_laps",
-        "Track AS track",
-    )
+    shown = {"SpeedKmh": "speed_kmh", "CompletedLaps": "completed_laps", "Track": "track"}
+    fields = [field for kind in PAGE_KINDS for field in kind.fields if field.name in shown]
+    columns = [*POSITION, *USER_SESSION, "event_id", "event_time", "copies", "last_seen", *shown]
+    return silver.read(fields).select(*columns).withColumnsRenamed(shown)

@@ -49,12 +49,17 @@ def silver_tables(events: DataFrame, firsts: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def build_silver(events: DataFrame, target: str) -> tuple[Snapshots, DataFrame]:
+    """Write the ``silver_tables``; return where they are, and the ``first_deliveries``."""
+    firsts = checkpoint(first_deliveries(events))
+    silver = Snapshots(events.sparkSession, f"{target}/silver")
+    tables = silver_tables(events, firsts).items()
+    silver.commit(**{name: partitioned(rows, ["event_date"]).parquet for name, rows in tables})
+    return silver, firsts
+
+
 def silver_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the silver tables, one flat and typed row per event, and list those events."""
     events = read_table(spark, data_dir, "telemetry_events")
-    firsts = checkpoint(first_deliveries(events))
-    tables = silver_tables(events, firsts)
-    Snapshots(spark, f"{output_folder(spark, target)}/silver").commit(
-        **{name: partitioned(rows, ["event_date"]) for name, rows in tables.items()}
-    )
+    _, firsts = build_silver(events, output_folder(spark, target))
     return firsts.select("record_id", *EVENT_KEY, "event_ts", "payload_kind", "copies")

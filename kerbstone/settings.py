@@ -29,7 +29,7 @@ class ProducerSettings:
         broker: Where the topics are; ``<target>/topics`` if empty.
         topic_names: The topic of each page kind.
         body_format: How bodies are encoded.
-        files_per_batch: Limit on a micro-batch when streaming.
+        files_per_batch: Limit on a micro-batch when streaming; 1,000 if not given.
     """
 
     data_dir: str
@@ -73,7 +73,10 @@ class ConsumerSettings:
         registry_dir: Folder with ``schema_registry``; without it all schema versions are 0.
         body_format: How bodies are encoded.
         table_format: How bronze is stored; 'delta' needs the Delta Lake package.
-        batch_limit: Limit on a micro-batch: messages from a broker, files from a folder.
+        batch_limit: Limit on a micro-batch: messages from a broker, ten million if not given, or
+            files from a folder, 1,000 if not given.
+        hold_unregistered: Whether JSON messages wait for their schema id to be registered, as Avro
+            messages always must.
     """
 
     broker: str
@@ -86,6 +89,7 @@ class ConsumerSettings:
     body_format: str = "json"
     table_format: str = "parquet"
     batch_limit: int | None = None
+    hold_unregistered: bool = False
 
     def __post_init__(self) -> None:
         named = ("earliest", "latest") if self.broker.startswith(KAFKA_SCHEME) else ("earliest",)
@@ -103,6 +107,7 @@ class ConsumerSettings:
                 "window_seconds must be positive": self.window_seconds > 0,
                 f"body_format must be one of {BODY_FORMATS}": self.body_format in BODY_FORMATS,
                 "avro bodies need a registry_dir": self.body_format != "avro" or self.registry_dir,
+                "holding needs a registry_dir": not self.hold_unregistered or self.registry_dir,
                 f"table_format must be one of {TABLE_FORMATS}": self.table_format in TABLE_FORMATS,
                 "batch_limit must be positive": _unset_or_positive(self.batch_limit),
             }

@@ -48,13 +48,24 @@ class FileSystem:
         """Create an empty marker file."""
         self._store.createNewFile(self._path(path))
 
+    def move(self, path: str, to: str) -> None:
+        """Move a file into an existing folder; it is fine if someone else just has."""
+        if not self.exists(to) and not self._store.rename(self._path(path), self._path(to)):
+            if not self.exists(to):
+                raise OSError(f"could not move {path} to {to}")
+
+    def below(self, path: str, pattern: str) -> list[str]:
+        """The paths under a folder that match ``pattern``, relative to that folder."""
+        depth = pattern.count("/") + 1
+        return ["/".join(found.rsplit("/", depth)[1:]) for found in self._glob(path, pattern)]
+
     def names(self, path: str) -> list[str]:
         """What a folder holds, sorted; nothing if it does not exist."""
-        return sorted(found.rsplit("/", 1)[1] for found in self._glob(path, "*"))
+        return sorted(self.below(path, "*"))
 
     def nested_names(self, path: str) -> list[tuple[str, str]]:
         """Each subfolder's name paired with each name in it, sorted."""
-        return sorted(tuple(found.rsplit("/", 2)[1:]) for found in self._glob(path, "*/*"))
+        return sorted(tuple(found.split("/")) for found in self.below(path, "*/*"))
 
     def _glob(self, path: str, pattern: str) -> list[str]:
         statuses = self._store.globStatus(self._path(f"{literal_path(path)}/{pattern}"))
@@ -83,7 +94,13 @@ def fits_folder_name(column: str) -> Column:
     text, size = F.col(column), F.octet_length(column)
     escapes = F.regexp_count(text, F.lit(_ESCAPED_IN_FOLDERS.pattern))
     is_short = (3 * size <= MAX_FOLDER_VALUE_BYTES) | (size + 2 * escapes <= MAX_FOLDER_VALUE_BYTES)
-    return is_short & ~text.contains("\0") & (text != _NULL_FOLDER)
+    return is_short & ~text.contains("\0") & ~text.isin("", _NULL_FOLDER)
+
+
+def folder_value(column: str) -> Column:
+    """A text as a partition value: itself, or its digest if it cannot name a folder."""
+    digest = F.concat(F.lit("sha256-"), F.sha2(column, 256))
+    return F.when(fits_folder_name(column), F.col(column)).otherwise(digest)
 
 
 def _escape(character: re.Match) -> str:

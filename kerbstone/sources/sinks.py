@@ -8,22 +8,32 @@ from __future__ import annotations
 
 import secrets
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
+from itertools import islice
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.columns import quoted
+from kerbstone.functions.columns import ColumnOrName, quoted
+from kerbstone.operators.rows import stack
 from kerbstone.session import run_together
-from kerbstone.sources.filesystem import FileSystem, folder_name, literal_path
-
-# Rows that touch more partitions than this are compared with the whole table instead.
-MAX_TOUCHED_PARTITIONS = 10_000
+from kerbstone.sources.filesystem import (
+    FileSystem,
+    fits_folder_name,
+    folder_name,
+    folder_value,
+    literal_path,
+)
+
+# One scan reads this many partitions at most, and filters them by this many ranges of keys.
+PARTITIONS_PER_SCAN = 10_000
+RANGES_PER_SCAN = 32
 COMMIT_MARKER = "_COMMITTED"
 
 # How a failed write reaches Python.
@@ -59,6 +69,9 @@ class AppendTable:
     only with the partitions they fall in, and an append costs the same however large the table is.
     Within those, only files whose range of the last key column overlaps theirs are read, so that
     column should be the one that rises over time.
+
+    A text that cannot name a folder is filed under its digest. The data files keep it in
+    ``<column>_in_full``, and reading puts it back.
     """
 
     spark: SparkSession
@@ -70,25 +83,24 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         exists = FileSystem(self.spark, self.path).exists(self.path)
-        return self._load([self.path] if exists else [])
+        return self._restored(self.stored([self.path] if exists else []))
 
-    def missing(self, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-        """Those of ``rows`` whose key, by default the table's, the table does not hold."""
-        files = FileSystem(self.spark, self.path)
-        if not files.exists(self.path):
-            return rows
+    def partitions_of(self, rows: DataFrame) -> DataFrame:
+        """What the table holds in the partitions that ``rows`` fall in."""
+        scans = (held for held, _ in self._scans(rows, self.partition_by, F.lit(0)))
+        return stack([no_rows(self.spark, self.schema), *scans])
+
+    def missing(
+        self, rows: DataFrame, key: Sequence[str] | None = None, within: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` whose key, by default the table's, the table does not hold.
+
+        If copies agree only in some leading partition columns, name those as ``within``.
+        """
         key = list(key or self.key)
-        partitions = rows.dropna(subset=key).groupBy(*self.partition_by)
-        ranges = partitions.agg(F.min(key[-1]).alias("_low"), F.max(key[-1]).alias("_high"))
-        touched = ranges.dropna(subset="_low").take(MAX_TOUCHED_PARTITIONS + 1)
-        if len(touched) > MAX_TOUCHED_PARTITIONS:
-            held = self.read()
-        elif folders := files.existing(map(self._folder, touched)):
-            low, high = min(row["_low"] for row in touched), max(row["_high"] for row in touched)
-            held = self._load(folders).where(F.col(key[-1]).between(low, high))
-        else:
-            return rows
-        return rows.join(held.select(*key).distinct(), key, "left_anti")
+        scans = self._scans(rows.dropna(subset=key), within or self.partition_by, key[-1])
+        near = [held.where(_in_ranges(key[-1], ranges)).select(*key) for held, ranges in scans]
+        return rows.join(stack(near).distinct(), key, "left_anti") if near else rows
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that are not there yet; ``rows`` must not repeat a key."""
@@ -96,23 +108,70 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what the table holds."""
-        rows = rows.select(*map(quoted, T.StructType.fromDDL(self.schema).names))
-        partitioned(rows, self.partition_by).save(self.path, self.table_format)
-
-    def _folder(self, partition: Row) -> str:
-        """Where a partition is read from; Delta finds its files through its own log."""
-        levels = () if self.table_format == "delta" else self.partition_by
-        return "/".join([self.path, *(f"{name}={folder_name(partition[name])}" for name in levels)])
+        stored = self.as_stored(rows.select(*map(quoted, self._columns.names)))
+        partitioned(stored, self.partition_by).save(self.path, self.table_format)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def stored(self, folders: Sequence[str]) -> DataFrame:
+        """The rows as they lie in some folders, with digests for the texts that name none."""
+        schema = ", ".join([self.schema, *(f"{name}_in_full string" for name in self._texts)])
         if not folders:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.table_format)
         if self.table_format == "delta":
             return reader.load(self.path)
-        reader = reader.schema(self.schema).option("basePath", self.path)
+        reader = reader.schema(schema).option("basePath", self.path)
         return reader.load([literal_path(folder) for folder in folders])
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the form of ``stored``."""
+        for name in self._texts:
+            in_full = F.when(~fits_folder_name(name), F.col(name))
+            rows = rows.withColumns({f"{name}_in_full": in_full, name: folder_value(name)})
+        return rows
+
+    @cached_property
+    def _columns(self) -> T.StructType:
+        return T.StructType.fromDDL(self.schema)
+
+    @cached_property
+    def _texts(self) -> list[str]:
+        return [n for n in self.partition_by if self._columns[n].dataType == T.StringType()]
+
+    def _restored(self, stored: DataFrame) -> DataFrame:
+        for name in self._texts:
+            in_full = f"{name}_in_full"
+            stored = stored.withColumn(name, F.coalesce(in_full, name)).drop(in_full)
+        return stored
+
+    def _scans(
+        self, rows: DataFrame, levels: Sequence[str], rising: ColumnOrName
+    ) -> Iterator[tuple[DataFrame, list[tuple]]]:
+        """The partitions that ``rows`` touch, a lot at a time, with their ranges of ``rising``."""
+        files = FileSystem(self.spark, self.path)
+        if not files.exists(self.path):
+            return
+        # Spark spells the values, since Python has no dates for the years that wrong clocks give.
+        values = [folder_value(name) if name in self._texts else F.col(name) for name in levels]
+        spelled = [value.cast("string").alias(name) for name, value in zip(levels, values)]
+        ranges = rows.groupBy(*spelled).agg(F.min(rising).alias("_low"), F.max(rising))
+        touched = ranges.dropna(subset="_low").toLocalIterator()
+        while lot := list(islice(touched, PARTITIONS_PER_SCAN)):
+            if folders := files.existing(self._folder(partition, levels) for partition in lot):
+                yield self._restored(self.stored(folders)), [partition[-2:] for partition in lot]
+
+    def _folder(self, partition: Row, levels: Sequence[str]) -> str:
+        """Where a partition is read from; Delta finds its files through its own log."""
+        levels = () if self.table_format == "delta" else levels
+        return "/".join([self.path, *(f"{name}={folder_name(partition[name])}" for name in levels)])
+
+
+def _in_ranges(column: str, ranges: Sequence[tuple]) -> Column:
+    """A filter that covers all ``ranges``; neighbours are merged where there are too many."""
+    ordered, step = sorted(ranges), -(-len(ranges) // RANGES_PER_SCAN)
+    groups = (ordered[start : start + step] for start in range(0, len(ordered), step))
+    bounds = ((group[0][0], max(high for _, high in group)) for group in groups)
+    return reduce(or_, (F.col(column).between(low, high) for low, high in bounds))
+
 
 class Snapshots:
     """Named tables that are replaced as a whole, several at once or not at all.
@@ -125,13 +184,12 @@ class Snapshots:
         self.path = path
         self._files = FileSystem(spark, path)
 
-    def commit(self, /, **tables: DataFrame | DataFrameWriter) -> None:
-        """Replace the given tables and leave the others as they are."""
+    def commit(self, /, **tables: DataFrame | Callable[[str], None]) -> None:
+        """Replace the given tables, each a frame or a function that writes it to a folder."""
         taken = [int(name) for name in self._files.names(self.path) if name.isdigit()]
         folder = f"{self.path}/{max(taken, default=0) + 1:010d}"
-        writers = {name: t.write if isinstance(t, DataFrame) else t for name, t in tables.items()}
-        writes = [partial(writer.parquet, f"{folder}/{name}") for name, writer in writers.items()]
-        run_together(self.spark, writes)
+        writers = {n: t.write.parquet if isinstance(t, DataFrame) else t for n, t in tables.items()}
+        run_together(self.spark, [partial(write, f"{folder}/{n}") for n, write in writers.items()])
         self._files.mark(f"{folder}/{COMMIT_MARKER}")
 
     def history(self) -> dict[str, list[str]]:

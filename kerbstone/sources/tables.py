@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.model.schemas import TABLES
 from kerbstone.session import apply_defaults
 
+# A micro-batch takes this many files unless told otherwise, so a crash never redoes a whole backlog.
+FILES_PER_BATCH = 1_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -31,8 +34,7 @@ def stream_files(
     """One Parquet file, or all those under a folder, as a stream."""
     apply_defaults(spark)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     # A file stream takes a single file only as a pattern, and the braces make the name one.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 KAFKA_SCHEME = "kafka://"
 MAX_TOPICS = 10_000
+MESSAGES_PER_BATCH = 10_000_000
 
 # Where a new consumer starts: 'earliest', 'latest' or a point in broker time.
 Start = str | datetime
@@ -128,8 +129,7 @@ class KafkaTopics:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         else:
             options["startingOffsets"] = start
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
+        options["maxOffsetsPerTrigger"] = str(batch_limit or MESSAGES_PER_BATCH)
         return options
 
 

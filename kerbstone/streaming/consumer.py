@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,6 @@ from kerbstone.model.schemas import ENVELOPE, POSITION_DDL
 from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.landing import Consumer
 from kerbstone.plans.ingest.messages import is_readable
-from kerbstone.plans.ingest.replay import replay_pending
 from kerbstone.plans.ingest.windows import CALENDAR, CALENDAR_DDL, PARTITIONS, with_fallback_ids
 from kerbstone.session import cached, output_folder, run_together
 from kerbstone.settings import ConsumerSettings
@@ -41,7 +41,22 @@ class TopicStream(StreamJob):
         return self.consumer.topics.stream(settings.topics, settings.start, settings.batch_limit)
 
 
-class BronzeStream(TopicStream):
+class LandingStream(TopicStream):
+    """Decodes each batch for ``store``; held messages follow once their schemas are registered."""
+
+    @abstractmethod
+    def store(self, decoded: DataFrame) -> None:
+        """Land or set aside a cached batch of decoded messages."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.consumer.decode(batch)) as decoded:
+            self.store(decoded)
+
+    def tend(self) -> None:
+        self.consumer.release_held(self.store)
+
+
+class BronzeStream(LandingStream):
     """Appends every readable message to its bronze table.
 
     No window is held open in memory and there is no watermark: an event goes straight to the
@@ -51,9 +66,8 @@ class BronzeStream(TopicStream):
 
     name = "bronze"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.consumer.decode(batch)) as decoded:
-            self.consumer.store(decoded)
+    def store(self, decoded: DataFrame) -> None:
+        self.consumer.store(decoded)
 
     def drain(self) -> None:
         self._replay()
@@ -65,12 +79,12 @@ class BronzeStream(TopicStream):
 
     def _replay(self) -> None:
         try:
-            replay_pending(self.consumer.saved, self.consumer.bronze)
+            self.consumer.replay_saved()
         except WRITE_ERRORS:
             log.exception("saved windows could not be replayed and stay pending")
 
 
-class FlatStream(TopicStream):
+class FlatStream(LandingStream):
     """Appends each page kind's topic to a table with a typed column per payload field.
 
     Windows follow broker time here, and partitions event time.
@@ -85,11 +99,10 @@ class FlatStream(TopicStream):
         path = f"{self.target}/flat/{kind.table}"
         return AppendTable(self.spark, path, ", ".join(columns), POSITION, PARTITIONS)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.consumer.decode(batch)) as decoded:
-            self.consumer.quarantine.add(decoded)
-            events = with_fallback_ids(decoded.where(is_readable()))
-            run_together(self.spark, [partial(self._append, kind, events) for kind in PAGE_KINDS])
+    def store(self, decoded: DataFrame) -> None:
+        self.consumer.set_aside(decoded)
+        events = with_fallback_ids(decoded.where(is_readable()))
+        run_together(self.spark, [partial(self._append, kind, events) for kind in PAGE_KINDS])
 
     def _append(self, kind: PageKind, events: DataFrame) -> None:
         window_start = period_start(F.unix_millis("broker_ts"), self.settings.window_ms)

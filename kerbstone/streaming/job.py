@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 log = logging.getLogger(__name__)
 
+TEND_SECONDS = 5
 _POLL_SECONDS = 0.2
 
 
@@ -37,9 +38,13 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
 
+    def tend(self) -> None:
+        """Catch up on what had to wait. Runs every ``TEND_SECONDS`` between batches, and last."""
+
     def drain(self) -> None:
         """Process everything that has arrived, and return."""
         self._writer(self.write).trigger(availableNow=True).start().awaitTermination()
+        self.tend()
 
     def follow(self, stop: threading.Event, interval_seconds: float = 1) -> None:
         """Process what arrives, a batch per interval, until ``stop`` is set; then drain the rest.
@@ -60,8 +65,12 @@ class StreamJob(ABC):
         interval = f"{int(interval_seconds * 1000)} milliseconds"
         query = self._writer(write_unless_halted).trigger(processingTime=interval).start()
         try:
+            due = time.monotonic()
             while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
-                pass
+                if time.monotonic() >= due:
+                    with writing:
+                        self.tend()
+                    due = time.monotonic() + TEND_SECONDS
         finally:
             halted.set()
             with writing:

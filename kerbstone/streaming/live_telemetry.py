@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite
-from kerbstone.functions.times import utc_date
+from kerbstone.functions.times import calendar_parts, utc_date
 from kerbstone.model.keys import EVENT_ORDER, RECORD_KEY, STREAM, USER_SESSION
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import first_per_key
@@ -109,13 +109,14 @@ class DistinctEvents(StreamJob):
         self.table = AppendTable(
             self.spark,
             f"{target}/distinct_events",
-            f"{TABLES['telemetry_events']}, event_date date",
+            f"{TABLES['telemetry_events']}, event_date date, event_hour bigint",
             key=RECORD_KEY,
-            partition_by=["event_date"],
+            partition_by=["event_date", "event_hour"],
         )
 
     def rows(self) -> DataFrame:
-        return self.events.withColumn("event_date", utc_date("event_time"))
+        hour = calendar_parts("event_time")["hour"]
+        return self.events.withColumns({"event_date": utc_date("event_time"), "event_hour": hour})
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(first_per_key(batch, RECORD_KEY, ["record_id"])) as events:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.model.keys import POSITION
 from kerbstone.model.schemas import POSITION_DDL
-from kerbstone.plans.ingest.messages import decode_messages, is_readable
+from kerbstone.operators.rows import stack
+from kerbstone.plans.ingest.messages import is_readable
 from kerbstone.session import cached
 from kerbstone.settings import ConsumerSettings
 from kerbstone.sources.sinks import AppendTable
@@ -21,48 +22,45 @@ log = logging.getLogger(__name__)
 # The log shows this many rows of a batch at most; the tables hold them all.
 LOGGED_ROWS = 100
 
-COUNTERS_DDL = (
-    "topic string, consumed bigint, bytes_consumed bigint, partitions_seen bigint, "
-    "tombstones bigint, errors bigint"
-)
+COUNTERS = ("consumed", "bytes_consumed", "tombstones", "errors")
+COUNTERS_DDL = ", ".join(["topic string, partition_no int", *(f"{n} bigint" for n in COUNTERS)])
 SIGHTING_DDL = (
     f"schema_id bigint, {POSITION_DDL}, first_seen timestamp, subject string, schema_version int"
 )
 
 
 class ConsumptionCounters(TopicStream):
-    """Counts every poll per topic; the state is one row per topic partition."""
+    """Counts every poll per topic; the state is one row per topic partition.
+
+    Here and in ``SchemaAlerts`` each batch is decoded by itself, so new schemas need no restart.
+    """
 
     name = "consumption"
-    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, settings: ConsumerSettings) -> None:
         super().__init__(spark, settings)
-        self.table = UpsertTable(spark, f"{self.target}/consumption", COUNTERS_DDL, ["topic"])
-
-    def rows(self) -> DataFrame:
-        tombstone = F.isnull("msg_value")
-        size = F.when(is_readable(), F.octet_length("msg_value")).otherwise(0)
-        return (
-            decode_messages(super().rows(), self.consumer.bodies)
-            .groupBy("topic", "partition_no")
-            .agg(
-                F.count_if(is_readable()).alias("consumed"),
-                F.sum(size).alias("bytes_consumed"),
-                F.count_if(tombstone).alias("tombstones"),
-                F.count_if(~is_readable() & ~tombstone).alias("errors"),
-            )
-        )
+        key = ["topic", "partition_no"]
+        self._partitions = UpsertTable(spark, f"{self.target}/consumption", COUNTERS_DDL, key)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        per_topic = batch.groupBy("topic").agg(
-            F.count_if(F.col("consumed") > 0).alias("partitions_seen"),
-            *(F.sum(name).alias(name) for name in batch.drop("topic", "partition_no").columns),
+        polls = self.consumer.decode_polls(batch).selectExpr(
+            *self._partitions.key,
+            "bigint(reason IS NULL) AS consumed",
+            "if(reason IS NULL, octet_length(msg_value), 0L) AS bytes_consumed",
+            "bigint(msg_value IS NULL) AS tombstones",
+            "bigint(reason IS NOT NULL AND msg_value IS NOT NULL) AS errors",
         )
-        self.table.upsert(per_topic, batch_id)
-        for counters in self.table.read(batch_id).take(LOGGED_ROWS):
+        so_far = stack([polls, self._partitions.read(batch_id - 1)]).groupBy(*self._partitions.key)
+        self._partitions.upsert(so_far.agg(*(F.sum(n).alias(n) for n in COUNTERS)), batch_id)
+        for counters in self.read(batch_id).take(LOGGED_ROWS):
             log.info("consumed so far: %s", counters.asDict())
 
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The counters per topic after a batch; by default, after the last complete one."""
+        consumed, size, *faults = (F.sum(name).alias(name) for name in COUNTERS)
+        seen = F.count_if(F.col("consumed") > 0).alias("partitions_seen")
+        return self._partitions.read(batch_id).groupBy("topic").agg(consumed, size, seen, *faults)
+
 
 class SchemaAlerts(TopicStream):
     """Announces each schema id once, in ``alerts``, and keeps its first message in ``sightings``.
@@ -71,7 +69,6 @@ class SchemaAlerts(TopicStream):
     """
 
     name = "schema_alerts"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, settings: ConsumerSettings) -> None:
         super().__init__(spark, settings)
@@ -79,23 +76,21 @@ class SchemaAlerts(TopicStream):
         self.sightings = UpsertTable(spark, f"{self.target}/schema_sightings", SIGHTING_DDL, key)
         self.alerts = AppendTable(spark, f"{self.target}/schema_alerts", SIGHTING_DDL, key)
 
-    def rows(self) -> DataFrame:
-        registry = self.consumer.registry
-        return (
-            decode_messages(super().rows(), self.consumer.bodies)
-            .where(is_readable())
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        readable = self.consumer.decode_polls(batch).where(is_readable())
+        seen = readable.selectExpr("schema_id", "broker_ts AS first_seen", *POSITION)
+        earliest = (
+            stack([seen, self.sightings.read(batch_id - 1)])
             .groupBy("schema_id")
-            .agg(F.min(F.struct(F.col("broker_ts").alias("first_seen"), *POSITION)).alias("first"))
+            .agg(F.min(F.struct("first_seen", *POSITION)).alias("first"))
             .select(
                 "schema_id",
                 "first.*",
-                registry.subject("schema_id").alias("subject"),
-                registry.version("schema_id").alias("schema_version"),
+                self.consumer.registry.subject("schema_id").alias("subject"),
+                self.consumer.registry.version("schema_id").alias("schema_version"),
             )
         )
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as sightings:
+        with cached(earliest) as sightings:
             self.sightings.upsert(sightings, batch_id)
             new = self.alerts.missing(sightings)
             if examples := new.take(LOGGED_ROWS):
@@ -109,7 +104,7 @@ def topic_consumption_metrics(
     """Keep per-topic counters of consumed messages, bytes and errors while the stream runs."""
     stream = ConsumptionCounters(spark, table_settings(spark, data_dir, target))
     stream.drain()
-    return stream.table.read()
+    return stream.read()
 
 
 def stream_new_schema_alerts(

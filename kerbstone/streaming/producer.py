@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from abc import abstractmethod
 from functools import partial
@@ -13,11 +14,13 @@ from kerbstone.functions.frames import frame_body
 from kerbstone.functions.times import SECOND_MS, period_number
 from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import spread, stack
-from kerbstone.plans.capture.identity import identity_periods
+from kerbstone.plans.capture.identity import new_identities
 from kerbstone.plans.capture.producer import Producer, page_envelopes
 from kerbstone.plans.capture.sessions import RUN_STATE_DDL, attribute_pages, run_states
 from kerbstone.plans.delivery.dead_letters import retry_own_letters
-from kerbstone.plans.delivery.publisher import Publisher
+from kerbstone.plans.delivery.journal import Journal
+from kerbstone.plans.delivery.metrics import delivery_totals
+from kerbstone.plans.delivery.publisher import Publisher, Recorder
 from kerbstone.session import cached, checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
 from kerbstone.sources.tables import stream_table
@@ -25,7 +28,9 @@ from kerbstone.sources.topics import Origin
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
 
-RETRY_SECONDS = 5
+log = logging.getLogger(__name__)
+
+REPORT_SECONDS = 30
 
 TALLY_KEY = ("run_id", "session_ordinal", "usuario_id", "topic")
 TALLY_DDL = (
@@ -35,9 +40,9 @@ TALLY_DDL = (
 
 
 class PublishingStream(StreamJob):
-    """Publishes the rows of ``source``, and between batches retries the dead letters.
+    """Publishes the rows of ``source``, and keeps a ``journal`` of its deliveries.
 
-    Letters are looked at once after a start, and from then on only while writes have been failing.
+    Between batches, whether or not input arrives, it retries its dead letters and logs its counters.
     """
 
     source: str
@@ -46,32 +51,55 @@ class PublishingStream(StreamJob):
         super().__init__(publisher.spark, settings.target)
         self.settings = settings
         self.publisher = publisher
-        self._failures_retried = None
-        self._next_retry = time.monotonic()
+        self.journal = Journal(self.spark, settings.target)
+        self._buffered_when_clear = None
+        self._next_report = time.monotonic()
 
     @abstractmethod
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        """Hand one micro-batch to the publisher."""
+    def publish(self, batch: DataFrame, batch_id: int, record: Recorder) -> None:
+        """Hand one micro-batch to the publisher, as the last thing that is written for it."""
 
     def rows(self) -> DataFrame:
         data_dir, limit = self.settings.data_dir, self.settings.files_per_batch
         return stream_table(self.spark, data_dir, self.source, limit)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        failures = self.publisher.failures
-        if failures != self._failures_retried and time.monotonic() >= self._next_retry:
-            if not self.publisher.dead_letters.read().isEmpty():
-                retry_own_letters(self.publisher)
-            self._failures_retried, self._next_retry = failures, time.monotonic() + RETRY_SECONDS
-        self.publish(batch, batch_id)
+        if not self.journal.has(entry := f"{self.name}-{batch_id}"):
+            self.publish(batch, batch_id, partial(self.journal.record_batch, entry))
+
+    def tend(self) -> None:
+        totals = self.journal.totals()
+        if totals["buffered"] != self._buffered_when_clear:
+            if self.publisher.dead_letters.read().isEmpty() or self._retry():
+                self._buffered_when_clear = totals["buffered"]
+            totals = self.journal.totals()
+        if time.monotonic() >= self._next_report:
+            log.info("%s: %s", self.name, totals)
+            self._next_report = time.monotonic() + REPORT_SECONDS
+
+    def delivery_status(self) -> DataFrame:
+        """The journal's counters per run and topic."""
+        return delivery_totals(self.journal.read(), "run_id", "topic")
+
+    def _retry(self) -> bool:
+        """Retry the pending letters, and tell whether none is left."""
+        # A retry may have been acknowledged, but not journalled, before a crash.
+        acknowledgements = self.publisher.acknowledgements
+        self.journal.record_acknowledged(acknowledgements.read())
+        self.publisher.refresh_registry()
+        stuck = retry_own_letters(self.publisher).where(F.col("outcome") != "republished")
+        self.journal.record_acknowledged(acknowledgements.read())
+        if not (is_clear := stuck.isEmpty()):
+            self.journal.record_failed_retry(stuck, time.time_ns() // 1000)
+        return is_clear
 
 
 class PageStream(PublishingStream):
     """The producer, fed with each run's pages in capture order.
 
-    Between batches a run is one row: its session ordinal and last packet counter. Keeping that in a
-    table, and not in a stateful operator, lets a batch spread one busy run over many tasks. The
-    user files are read anew for every batch, so a switch of user is picked up while running.
+    Between batches a run is one row: its session ordinal, last packet counter and identity. Keeping
+    that in a table, and not in a stateful operator, lets a batch spread one busy run over many
+    tasks. Each batch parses only the user files that its runs have read since the last one.
     """
 
     name = "producer"
@@ -83,26 +111,37 @@ class PageStream(PublishingStream):
         self.runs = UpsertTable(spark, f"{self.target}/runs", RUN_STATE_DDL, ["run_id"])
         self.tallies = UpsertTable(spark, f"{self.target}/sent", TALLY_DDL, TALLY_KEY)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
+    def publish(self, batch: DataFrame, batch_id: int, record: Recorder) -> None:
         with cached(batch) as captures:
             runs = measured(captures.select("run_id").distinct())
+            # The range lets the scans skip the files of runs that are long over.
+            is_near = F.col("run_id").between(*runs.agg(F.min("run_id"), F.max("run_id")).first())
             files, resumed, tallied = (
-                rows.join(runs, "run_id", "left_semi")
+                rows.where(is_near).join(runs, "run_id", "left_semi")
                 for rows in (
                     self.producer.table("stored_files"),
                     self.runs.read(batch_id - 1),
                     self.tallies.read(batch_id - 1),
                 )
             )
-            pages = checkpoint(attribute_pages(captures, identity_periods(files), resumed))
+            identities, readings = new_identities(files, resumed)
+            pages = checkpoint(attribute_pages(captures, identities, resumed))
             run_together(
                 self.spark,
                 [
-                    partial(self.producer.send, captures, pages),
-                    partial(self.runs.upsert, run_states(pages, resumed), batch_id),
+                    partial(self.producer.set_aside, captures, pages),
+                    partial(self.runs.upsert, run_states(pages, resumed, readings), batch_id),
                     partial(self.tallies.upsert, self._tallies(pages, tallied), batch_id),
                 ],
             )
+            self.producer.publish(captures, pages, record)
+
+    def messages_on_topics(self) -> DataFrame:
+        """Per run and topic, the pages that are read back from file topics, as ``on_topic``."""
+        runs = self.producer.table("page_captures").selectExpr("capture_id AS msg_offset", "run_id")
+        sent = self.publisher.topics.read().where(F.col("partition_no") == Origin.PAGES.value)
+        per_run = sent.join(runs, "msg_offset").groupBy("run_id", "topic")
+        return per_run.agg(F.count("*").alias("on_topic"))
 
     def _tallies(self, pages: DataFrame, before: DataFrame) -> DataFrame:
         sent = page_envelopes(pages, self.settings.topic_names).selectExpr(
@@ -128,9 +167,10 @@ class EventStream(PublishingStream):
     def __init__(self, spark: SparkSession, settings: ProducerSettings) -> None:
         super().__init__(Publisher(spark, settings), settings)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        events = spread(batch)
-        self.publisher.publish(events, Origin.EVENTS, sequence="record_id", time="received_at")
+    def publish(self, batch: DataFrame, batch_id: int, record: Recorder) -> None:
+        self.publisher.publish(
+            spread(batch), Origin.EVENTS, sequence="record_id", time="received_at", record=record
+        )
 
 
 def capture_to_topics_stream(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ BATCHES_PER_FOLD = 20
 class UpsertTable:
     """Each key's last row by ``order``, by default the one from the latest batch.
 
-    A batch stores only the rows that it changes. Every ``BATCHES_PER_FOLD``-th stores the whole
-    table, so a reader never has to combine more batches than that.
+    A batch stores only the rows that it changes. Every 20th also folds in the 19 before it, every
+    400th the 19 such folds before those, and so on. A row is thus rewritten only a logarithmic
+    number of times, and a reader combines at most 19 folders per level.
     """
 
     def __init__(
@@ -39,8 +42,9 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows. A repeated batch adds copies, which reading collapses."""
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if batch_id and batch_id % BATCHES_PER_FOLD == 0:
-            rows = last_per_key(stack([rows, self._stored(batch_id - 1)]), self.key, self.order)
+        if (span := _span(batch_id)) > 1:
+            earlier = self._stored(batch_id - 1, first=batch_id + 1 - span)
+            rows = last_per_key(stack([rows, earlier]), self.key, self.order)
         appender(rows).parquet(self._folder(batch_id))
         self._files.mark(f"{self._folder(batch_id)}/{COMMIT_MARKER}")
 
@@ -54,13 +58,27 @@ class UpsertTable:
         return f"{self.path}/{batch_id:012d}"
 
     def _last_batch(self) -> int:
-        for name in reversed(self._files.names(self.path)):
-            if self._files.exists(f"{self.path}/{name}/{COMMIT_MARKER}"):
-                return int(name)
-        return -1
+        """Batches are numbered without gaps, so the last is found without listing them."""
 
-    def _stored(self, last: int) -> DataFrame:
-        if last < 0:
+        def is_missing(batch_id: int) -> bool:
+            return not self._files.exists(f"{self._folder(batch_id)}/{COMMIT_MARKER}")
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, key=is_missing) - 1
+
+    def _stored(self, last: int, first: int = 0) -> DataFrame:
+        folders = []
+        while last >= first:
+            folders.append(literal_path(self._folder(last)))
+            last -= _span(last)
+        if not folders:
             return no_rows(self.spark, self._schema)
-        folders = map(self._folder, range(last - last % BATCHES_PER_FOLD, last + 1))
-        return self.spark.read.schema(self._schema).parquet(*map(literal_path, folders))
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+
+def _span(batch_id: int) -> int:
+    """How many batches, up to and including this one, its folder stands for."""
+    span = 1
+    while (batch_id + 1) % (span * BATCHES_PER_FOLD) == 0:
+        span *= BATCHES_PER_FOLD
+    return span

@@ -25,6 +25,9 @@ START_MS = int(START.timestamp()) * 1000
 HOUR = 3600
 DAY = 24 * HOUR
 
+# Ids that cannot name a folder.
+ODD_IDS = ("x" * 300, "/" * 81, "a\0b", "__HIVE_DEFAULT_PARTITION__")
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)

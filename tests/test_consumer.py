@@ -1,6 +1,7 @@
 """From topics to bronze: layout, restarts, retries, saved windows and their replay."""
 
 import json
+import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -13,12 +14,14 @@ from kerbstone.plans.ingest import landing, saved_windows
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.plans.ingest.frozen_schema import frozen_schema_enforcement
 from kerbstone.plans.ingest.landing import bronze_backfill, failed_window_export
+from kerbstone.plans.ingest.messages import message_quarantine
 from kerbstone.plans.ingest.payload_schemas import payload_schema_upgrade
 from kerbstone.plans.ingest.replay import failed_window_replay, replay_pending
 from kerbstone.session import setting
 from kerbstone.settings import ConsumerSettings
 from kerbstone.sources.sinks import Snapshots
 from kerbstone.streaming.consumer import BronzeStream, FlatStream
+from kerbstone.streaming.monitoring import SchemaAlerts
 from tests import builders as b
 from tests.builders import rows_of, values_of
 from tests.failures import crash_after_next_batch
@@ -76,14 +79,52 @@ def test_no_clock_value_stops_the_stream(spark, data, target):
     assert values_of(BronzeStore(spark, target).read(), "event_time") == sorted(extremes)
 
 
-def test_no_id_or_topic_name_keeps_others_from_landing(spark, data, target):
-    hostile = ["x" * 241, "/" * 81, "a\0b"]
-    data.add("topic_messages", [sent(i, usuario_id=user) for i, user in enumerate(hostile)])
-    data.add("topic_messages", [sent(3, session_id="x" * 240), sent(4, topic="../..")])
-    stream = stream_of(spark, data, target)
+def test_every_id_and_topic_name_lands_and_is_read_back(spark, data, target):
+    ids = [*b.ODD_IDS, "x" * 240]
+    data.add("topic_messages", [sent(i, usuario_id=x, session_id=x) for i, x in enumerate(ids)])
+    data.add("topic_messages", [sent(9, topic="../..")])
+    expected = [*((i, x, x) for i, x in enumerate(ids)), (9, "ann", "s1")]
+    columns = ("msg_offset", "usuario_id", "session_id")
+
+    stream_of(spark, data, target).drain()
+    assert values_of(bronze_backfill(spark, data.path, target), "records") == [1] * len(expected)
+    assert rows_of(BronzeStore(spark, target).read(), *columns) == expected
+
+    flat = stream_of(spark, data, target, FlatStream)
+    flat.drain()
+    assert rows_of(flat.table(PHYSICS).read(), *columns) == expected[:-1]
+
+
+def test_a_schema_that_is_registered_meanwhile_needs_no_restart(spark, data, target, caplog):
+    caplog.set_level(logging.INFO, "kerbstone")
+    gear = [{"name": "Gear", "type": "int"}]
+    # Avro for an envelope of empty texts and zero times, with gear 3.
+    body = bytes(7) + b"\x06"
+    data.add("schema_registry", [b.registration(PHYSICS.topic, 1, gear)])
+    avro = {"registry_dir": data.path, "body_format": "avro"}
+    stream, alerts = (stream_of(spark, data, target, k, **avro) for k in (BronzeStream, SchemaAlerts))
+
+    data.add("topic_messages", [b.message(i, b.framed(body, i)) for i in (1, 2, 9)])
+    crash_after_next_batch(stream)
+    assert rows_of(stream.consumer.window_status(), "records", "held") == [(1, 2)]
+
+    data.add("schema_registry", [b.registration(PHYSICS.topic, 2, gear, version=2)])
+    data.add("topic_messages", [b.message(10, b.framed(body, 2))])
     stream.drain()
-    assert landed_offsets(spark, target) == [3, 4]
-    assert values_of(stream.consumer.quarantine.table.read(), "reason") == ["unusable_id"] * 3
+    assert landed_offsets(spark, target) == [1, 2, 10]
+    status = stream.consumer.window_status()
+    assert rows_of(status, "records", "schema_versions", "held") == [(3, [1, 2], 1)]
+    assert sum(r.args["records"] for r in caplog.records if "wrote window" in r.msg) == 3
+
+    alerts.drain()
+    assert rows_of(alerts.alerts.read(), "schema_id", "schema_version") == [(1, 1), (2, 2)]
+
+
+def test_a_body_cannot_pass_by_closing_what_it_is_parsed_in(spark, data, target):
+    # Bodies that are malformed on purpose.
+    bodies = ['{"event_id":"1"}],"x":[0', '{}],"items":[{}', "{},{}", '{}],"complete":true}']
+    data.add("topic_messages", [b.message(i, b.framed(body)) for i, body in enumerate(bodies)])
+    assert values_of(message_quarantine(spark, data.path, target), "reason") == ["bad_body"] * 4
 
 
 def test_following_ends_with_a_drain(spark, data, target, monkeypatch):
@@ -180,23 +221,22 @@ def test_flat_tables_have_a_typed_column_per_field(spark, data, target):
     assert folders_in(path) == ["usuario_id=ann/session_id=s1/year=2025/month=1/day=1/hour=0"]
 
 
-def test_exported_windows_are_whole_even_when_split(spark, data, target, monkeypatch):
-    monkeypatch.setattr(saved_windows, "RECORDS_PER_DOCUMENT", 10)
-    events = [b.event(i, i, schema_version=i % 2, physics={"Gear": i}) for i in range(60)]
+def test_a_window_of_any_size_is_exported_as_one_document(spark, data, target):
+    events = [b.event(i, i / 10, schema_version=i // 2499, physics={"Gear": i}) for i in range(2500)]
     data.add("telemetry_events", events)
     report = failed_window_export(spark, data.path, target)
-    assert rows_of(report, "records", "schema_versions") == [(60, [0, 1])]
+    assert rows_of(report, "records", "schema_versions") == [(2500, [0, 1])]
     assert not Path(target, "bronze").exists()
 
     saved = saved_windows.SavedWindows(spark, target)
-    documents = [json.loads(text) for text in values_of(saved.read(saved.pending()), "file_text")]
-    assert max(len(document["records"]) for document in documents) < 25
-    assert set(documents[0]) == {*json.loads(b.window_text([])), "schema_versions"}
+    (document,) = (json.loads(file.read_text()) for file in Path(saved.path).rglob("part-*"))
+    assert [record["payload"]["Gear"] for record in document["records"]] == list(range(2500))
+    assert document == json.loads(b.window_text(document["records"], schema_versions=[0, 1]))
 
     bronze = BronzeStore(spark, target)
     replay_pending(saved, bronze)
     gears = [json.loads(payload)["Gear"] for payload in values_of(bronze.read(), "payload")]
-    assert sorted(gears) == list(range(60))
+    assert sorted(gears) == list(range(2500))
 
 
 def test_a_replay_appends_what_never_landed_and_a_second_one_nothing(spark, data, target):
@@ -221,6 +261,16 @@ def test_a_replay_appends_what_never_landed_and_a_second_one_nothing(spark, data
     assert rows_of(bronze, "usuario_id", "hour", "payload") == [("ann", 0, '{"Gear":4}')]
 
 
+def test_a_record_that_was_saved_under_two_hours_lands_once(spark, data, target):
+    for hour in (1, 2):
+        start = f"2025-01-01T0{hour}:00:00+00:00"
+        texts = [b.window_text([b.envelope(1)], start=start, session_id=x) for x in b.ODD_IDS]
+        data.add("stored_files", [b.window_file(i, f"{-hour % 9}.wal", t) for i, t in enumerate(texts)])
+        failed_window_replay(spark, data.path, target)
+    landed = rows_of(BronzeStore(spark, target).read(), "session_id", "hour")
+    assert landed == [(session_id, 1) for session_id in sorted(b.ODD_IDS)]
+
+
 def test_accepted_windows_get_exactly_the_frozen_columns(spark, data, target):
     first = {"n": 1, "x": 1, "X": "a", "on": True, "a.b": [1], "payload": {"Gas": 1}}
     windows = [[first], [{"x": 2.5, "extra": 1, "payload": None}], [{"n": "refused"}]]

@@ -3,12 +3,15 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbstone.model.pages import GRAPHICS, PHYSICS
 from kerbstone.plans.ingest.bronze import BronzeStore, deliveries_as_messages
+from kerbstone.plans.ingest.messages import distinct_readable
 from kerbstone.plans.ingest.windows import in_windows
 from kerbstone.plans.lake.compaction import compact_bronze, partition_report
-from kerbstone.plans.lake.daily_merge import SilverEvents, merge_pending_days
+from kerbstone.plans.lake.daily_merge import SilverEvents, load_sizes, merge_pending_days
+from kerbstone.plans.lake.gold import GoldTables, refresh_lake
 from kerbstone.plans.lake.silver import silver_dedup
 from kerbstone.sources.filesystem import FileSystem
 from kerbstone.sources.sinks import Snapshots
@@ -19,7 +22,7 @@ from tests.builders import rows_of, values_of
 
 @pytest.fixture
 def windowed(spark, data):
-    users = ["busy"] * 8 + ["007", "a/b %"]
+    users = ["busy"] * 8 + ["007\0" * 99, "a/b %"]
     events = [b.event(i, i, usuario_id=users[i % 10], physics={"Gear": i}) for i in range(900)]
     data.add("telemetry_events", events)
     return in_windows(deliveries_as_messages(read_table(spark, data.path, "telemetry_events")))
@@ -51,14 +54,40 @@ def test_compaction_changes_no_row_even_if_interrupted(bronze, windowed, monkeyp
     assert rows_of(bronze.read()) == before
 
     compact_bronze(bronze)
-    assert len(bronze.compacted.versions(PHYSICS.table)) == 1
+    assert len(bronze.rewrites.commits.versions(PHYSICS.table)) == 1
+
+
+@pytest.mark.parametrize("moves", [2, 10])
+def test_a_swap_that_is_cut_short_is_finished_by_the_next_reader(bronze, monkeypatch, moves):
+    before, move, allowed = rows_of(bronze.read()), FileSystem.move, iter(range(moves))
+
+    def move_until_power_cut(self, path, to):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        move(self, path, to)
+
+    monkeypatch.setattr(FileSystem, "move", move_until_power_cut)
+    with pytest.raises(OSError, match="power cut"):
+        compact_bronze(bronze)
+    monkeypatch.undo()
+    assert rows_of(bronze.read()) == before
+
+
+def test_only_fragmented_partitions_are_rewritten_where_they_are(spark, bronze, windowed, target):
+    path = Path(target, "bronze", PHYSICS.table)
+    compact_bronze(bronze)
+    compact = set(path.rglob("part-*"))
+    bronze.append(PHYSICS.table, windowed.where("msg_offset = 0").withColumn("msg_offset", F.lit(2**40)))
+    compact_bronze(bronze)
+    assert len(compact & set(path.rglob("part-*"))) == 2
+    assert spark.read.parquet(str(path)).count() == 901
 
 
 def test_a_large_partition_is_compacted_into_several_files(bronze):
     busy = Path(bronze.table(PHYSICS.table).path, "usuario_id=busy")
     compact_bronze(bronze, sum(file.stat().st_size for file in busy.rglob("part-*")) - 1)
     assert rows_of(partition_report(bronze), "usuario_id", "records", "files") == [
-        ("007", 90, 1),
+        ("007\0" * 99, 90, 1),
         ("a/b %", 90, 1),
         ("busy", 720, 2),
     ]
@@ -93,14 +122,13 @@ def test_daily_loads_insert_update_and_can_be_repeated(spark, data, tmp_path):
         return rows_of(silver.table(GRAPHICS), "event_id", "TC", "copies", "last_seen")
 
     daily, at_once = (SilverEvents(spark, str(tmp_path / name)) for name in ("daily", "at_once"))
-    first_day = b.START.date()
     data.add("topic_messages", [sent(1, 1, 0), sent(1, 1, 0), sent(2, 1, 0)])
-    daily.apply(messages(), first_day, first_day)
+    merge_pending_days(messages(), daily)
     assert contents(daily) == [("1", 1, 2, b.at(2))]
 
     data.add("topic_messages", [sent(3, 2, 0), sent(4, 1, 1), sent(5, 3, 1), sent(6, 3, 3)])
     merge_pending_days(messages(), daily, loads_per_commit=1)
-    daily.apply(messages(), first_day, first_day)
+    daily.apply(distinct_readable(messages()), load_sizes(messages()))
     merge_pending_days(messages(), at_once)
     assert contents(daily) == [
         ("1", 1, 3, b.at(b.DAY + 4)),
@@ -110,3 +138,29 @@ def test_daily_loads_insert_update_and_can_be_repeated(spark, data, tmp_path):
     assert contents(at_once) == contents(daily)
     assert rows_of(at_once.ledger()) == rows_of(daily.ledger())
     assert dict(daily.table(GRAPHICS).dtypes)["TC"] == "int"
+
+
+def test_a_late_earlier_day_corrects_silver_and_just_its_sessions_in_gold(
+    spark, data, target, monkeypatch
+):
+    def sent(offset, day, lap_no, last_ms, session_id="s1"):
+        payload = {"CompletedLaps": lap_no, "ILastTime": last_ms, "IsValidLap": 1, "IsInPitLane": 0}
+        body = b.framed(b.envelope(lap_no, payload=payload, session_id=session_id))
+        return b.message(offset, body, day * b.DAY, topic=GRAPHICS.topic)
+
+    def refresh():
+        return refresh_lake(read_table(spark, data.path, "topic_messages"), target)
+
+    data.add("topic_messages", [sent(1, 0, 0, 0), sent(2, 2, 1, 95), sent(3, 2, 0, 0, "other")])
+    refresh()
+    data.add("topic_messages", [sent(4, 1, 1, 90)])
+    with monkeypatch.context() as stop_before_gold:
+        stop_before_gold.setattr(GoldTables, "refresh", lambda *_: None)
+        refresh()
+    pace = refresh().read("session_pace")
+
+    assert rows_of(pace, "session_id", "laps", "best_ms") == [("other", 1, None), ("s1", 2, 90)]
+    silver = SilverEvents(spark, target).read()
+    assert rows_of(silver, "msg_offset", "copies") == [(1, 1), (3, 1), (4, 2)]
+    rewritten = Snapshots(spark, f"{target}/gold_sessions").read("sessions", "session_id string")
+    assert values_of(rewritten, "session_id") == ["s1"]

@@ -60,6 +60,14 @@ def test_a_copy_that_arrives_after_a_restart_is_still_removed(spark, data, targe
     assert rows_of(stream.table.read(), "record_id", "physics.Gear") == [(5, 3), (7, None), (8, 3)]
 
 
+def test_a_wrong_clock_in_a_later_batch_stops_nothing(spark, data, target):
+    in_microseconds = b.event(2, event_time=1000 * b.START_MS)
+    for events in ([b.event(1)], [in_microseconds], [in_microseconds | {"record_id": 3}]):
+        data.add("telemetry_events", events)
+        distinct = QUERIES["stream_redelivery_dedup"](spark, data.path, target)
+    assert values_of(distinct, "record_id") == [1, 2]
+
+
 def test_a_schema_id_is_announced_once(spark, data, target, caplog):
     stream = SchemaAlerts(spark, ConsumerSettings(data.table("topic_messages"), target))
     data.add("topic_messages", [b.message(5, b.framed("{}", 7), 5)])

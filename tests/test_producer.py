@@ -2,6 +2,8 @@
 
 import json
 import struct
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.model.pages import GRAPHICS, PAGE_KINDS, PHYSICS, STATIC
 from kerbstone.operators.rows import VerificationError
+from kerbstone.plans.capture.identity import new_identities
 from kerbstone.plans.capture.producer import Producer, capture_to_topics
 from kerbstone.plans.capture.sessions import packet_reset_sessions
 from kerbstone.plans.delivery.dead_letters import (
@@ -16,9 +19,11 @@ from kerbstone.plans.delivery.dead_letters import (
     outgoing_message_validation,
     retry_own_letters,
 )
+from kerbstone.plans.delivery.metrics import delivery_metrics_report
 from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.settings import ProducerSettings
+from kerbstone.sources.tables import read_table
 from kerbstone.sources.topics import FileTopics
 from kerbstone.streaming.platform import capture_to_bronze_end_to_end, capture_to_bronze_over_avro
 from kerbstone.streaming.producer import EventStream, PageStream, capture_to_topics_stream
@@ -160,20 +165,39 @@ def test_a_failing_topic_leaves_dead_letters_that_a_retry_sends(spark, data, tar
     assert values_of(published(spark, target), "msg_offset") == [0, 1, 2]
 
 
-def test_a_running_producer_retries_once_the_broker_is_back(spark, data, target, monkeypatch):
-    monkeypatch.setattr("kerbstone.streaming.producer.RETRY_SECONDS", 0)
+def test_an_idle_producer_clears_its_backlog_and_journals_it(spark, data, target, monkeypatch):
+    monkeypatch.setattr("kerbstone.streaming.job.TEND_SECONDS", 0.1)
     data.add("schema_registry", b.full_registry())
-    stream = EventStream(spark, ProducerSettings(data.path, target))
-    with monkeypatch.context() as outage:
-        fail_topic(outage, PHYSICS.topic)
-        data.add("telemetry_events", [b.event(1)])
-        stream.drain()
-    assert values_of(stream.publisher.pending_letters(), "sequence") == [1]
-
-    data.add("telemetry_events", [b.event(2)])
-    stream.drain()
-    assert values_of(published(spark, target), "msg_offset") == [1, 2]
-    assert stream.publisher.pending_letters().isEmpty()
+    data.add("telemetry_events", [b.event(1)])
+    stream, stop = EventStream(spark, ProducerSettings(data.path, target)), threading.Event()
+    write, refusals = FileTopics.write, iter(range(2))
+
+    def back_after_two_refusals(self, topic, framed):
+        if next(refusals, None) is not None:
+            raise OSError("the broker is away")
+        write(self, topic, framed)
+        stop.set()
+
+    monkeypatch.setattr(FileTopics, "write", back_after_two_refusals)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream.follow, stop, 0.1)
+        was_retried_while_running = stop.wait(120)
+        stop.set()
+        running.result()
+    assert was_retried_while_running
+    assert values_of(published(spark, target), "msg_offset") == [1]
+
+    report = delivery_metrics_report(spark, target).drop("run_id", "buffer_errors")
+    assert rows_of(report)[-1][1:] == (1, 1, 1, 1, 1, 0)
+
+
+def test_a_resumed_run_parses_only_its_new_user_files(spark, data):
+    readings = [b.reading(i, 5 * i, b.user_file_text("ann", "ann")) for i in range(200)]
+    data.add("stored_files", [*readings, b.reading(200, 1000, b.user_file_text("bob", "bob"))])
+    resumed = spark.createDataFrame([(1, b.at(990))], "run_id long, read_until timestamp")
+    periods, parsed = new_identities(read_table(spark, data.path, "stored_files"), resumed)
+    assert values_of(periods, "usuario_id") == ["bob"]
+    assert values_of(parsed, "read_at") == [b.at(990), b.at(995), b.at(1000)]
 
 
 def test_an_event_that_avro_cannot_encode_waits_for_a_schema_that_fits(spark, data, target):

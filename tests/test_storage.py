@@ -17,7 +17,7 @@ from kerbstone.sources.database import id_ranges
 from kerbstone.sources.sinks import WRITE_ERRORS, AppendTable, Snapshots, no_rows
 from kerbstone.sources.topics import from_kafka_records, open_topics
 from kerbstone.streaming import upserts
-from tests.builders import rows_of, values_of
+from tests.builders import ODD_IDS, rows_of, values_of
 
 SCHEMA = "id int, part string"
 ODD_PARTS = ["007", "a/b=c", "{x},y}", "*", "%41", "é ü", "a\\b", "..", "_hidden", "a:b#c?", None]
@@ -27,10 +27,10 @@ def table_at(spark, path):
     return AppendTable(spark, path, SCHEMA, key=["id"], partition_by=["part"])
 
 
-@pytest.mark.parametrize("partition_limit", [100, 2])
+@pytest.mark.parametrize("partition_limit", [100, 5])
 def test_appending_adds_only_what_is_missing(spark, target, monkeypatch, partition_limit):
-    monkeypatch.setattr(sinks, "MAX_TOUCHED_PARTITIONS", partition_limit)
-    rows = list(enumerate(ODD_PARTS * 2))
+    monkeypatch.setattr(sinks, "PARTITIONS_PER_SCAN", partition_limit)
+    rows = list(enumerate([*ODD_PARTS, *ODD_IDS, ""] * 2))
     table = table_at(spark, target)
     assert rows_of(table.read()) == []
     for batch in (rows[:15], rows, [], rows):
@@ -38,7 +38,8 @@ def test_appending_adds_only_what_is_missing(spark, target, monkeypatch, partiti
     assert rows_of(table.read()) == rows
 
 
-def test_only_touched_partitions_are_read(spark, target):
+def test_only_touched_partitions_are_read_however_many_they_are(spark, target, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTITIONS_PER_SCAN", 1)
     table = table_at(spark, target)
     table.append(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
     missing = table.missing(spark.createDataFrame([(1, "a"), (3, "c")], SCHEMA))
@@ -76,7 +77,16 @@ def test_upserts_survive_repeated_batches_and_folds(spark, target, monkeypatch):
 
     assert rows_of(table.read()) == [(1, "d"), (2, "b"), (3, "c")]
     assert rows_of(table.read(1)) == [(1, "a"), (2, "b")]
-    assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {2, 3}
+    assert {int(Path(file).parent.name) for file in table.read(2).inputFiles()} == {1, 2}
+
+
+def test_a_fold_rewrites_recent_batches_and_not_the_history(spark, target, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_FOLD", 3)
+    table = upserts.UpsertTable(spark, target, "id bigint", ["id"])
+    for batch_id in range(6):
+        table.upsert(spark.range(-batch_id, 1 - batch_id if batch_id else 1000, 1, 1), batch_id)
+    assert values_of(spark.read.parquet(f"{target}/{5:012d}"), "id") == [-5, -4, -3]
+    assert table.read().count() == 1005
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

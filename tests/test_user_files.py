@@ -1,10 +1,10 @@
 """User files: what they list, who is active, and when that changes."""
 
 import json
+from pathlib import Path
 
 from kerbstone.plans.capture import user_caches
 from kerbstone.plans.capture.identity import active_user_resolution, identity_changes
-from kerbstone.sources.sinks import Snapshots
 from tests import builders as b
 from tests.builders import rows_of, user_file_text, values_of
 
@@ -63,8 +63,7 @@ def test_logins_are_merged_into_one_document_per_machine(spark, data, target):
     data.add("auth_requests", [newcomer, b.login(2, 70, "ann", "rig-1")])
     user_caches.user_cache_login_merge(spark, data.path, target)
 
-    files = Snapshots(spark, f"{target}/users").read("files", "file_text string")
-    (document,) = map(json.loads, values_of(files, "file_text"))
+    (document,) = (json.loads(file.read_text()) for file in Path(target).rglob("part-*"))
     assert document["active_user_id"] == "ann"
     assert [user["display_name"] for user in document["users"]] == ["Zed", "Ann", ""]
     assert document["users"][2] == {
@@ -73,3 +72,19 @@ def test_logins_are_merged_into_one_document_per_machine(spark, data, target):
         "display_name": "",
         "created_at": "2025-01-01T00:01:00.000000Z",
     }
+
+
+def test_a_machine_with_very_many_users_still_has_one_document(spark, target):
+    users = spark.range(100_001).selectExpr(
+        "repeat('m', 255) AS machine_uid",
+        "string(id) AS user_id",
+        "int(id) + 1 AS entry_no",
+        "'' AS email",
+        "'line\\nbreak' AS display_name",
+        "timestamp(NULL) AS created_at",
+        "id = 100000 AS is_active",
+    )
+    user_caches.write_user_files(users, target)
+    (document,) = (json.loads(file.read_text()) for file in Path(target).rglob("part-*"))
+    assert (document["machine_uid"], document["active_user_id"]) == ("m" * 255, "100000")
+    assert [user["id"] for user in document["users"]] == [str(i) for i in range(100_001)]
