@@ -25,7 +25,11 @@ def stated_queries() -> list[str]:
 
 def statement(query: str) -> str:
     """A query's statement, complete with the building blocks that it uses."""
-    text = _texts()[query]
+    return with_blocks(_texts()[query])
+
+
+def with_blocks(text: str) -> str:
+    """Any statement, complete with the building blocks that it names."""
     blocks = [f"{name} AS (\n{_texts()['_' + name]})" for name in dict.fromkeys(_blocks(text))]
     return f"WITH {', '.join(blocks)}\nSELECT * FROM (\n{text})" if blocks else text
 

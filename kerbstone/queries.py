@@ -44,7 +44,9 @@ from kerbstone.plans.ingest.payload_schemas import (
     payload_schema_validation,
 )
 from kerbstone.plans.ingest.replay import failed_window_replay
+from kerbstone.plans.lake.catalog import silver_catalog
 from kerbstone.plans.lake.daily_merge import bronze_to_silver_merge
+from kerbstone.plans.lake.gold import incremental_gold_refresh
 from kerbstone.plans.lake.silver import silver_dedup
 from kerbstone.plans.models.anomalies import sensor_anomaly_detection
 from kerbstone.plans.models.coaching import similar_laps
@@ -73,6 +75,7 @@ from kerbstone.plans.racing.pace import (
     weather_pace,
 )
 from kerbstone.plans.racing.reshaping import active_car_positions, state_labels, wheel_readings
+from kerbstone.plans.racing.results import race_results
 from kerbstone.plans.racing.sessions import driving_session_summary, session_car_specs
 from kerbstone.plans.racing.traces import (
     lap_delta_to_best,
@@ -141,6 +144,8 @@ AREAS = {
     "lake": (
         bronze_to_silver_merge,
         silver_dedup,
+        silver_catalog,
+        incremental_gold_refresh,
     ),
     "streaming": (
         topics_to_bronze_stream,
@@ -193,6 +198,7 @@ AREAS = {
         active_car_positions,
         driving_session_summary,
         session_car_specs,
+        race_results,
         physics_graphics_alignment,
         telemetry_downsample,
         track_speed_profile,
