@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import operator
 import re
@@ -84,7 +85,7 @@ def replace_spans(text: Column, spans: Column, filler: Callable[[Column], Column
         def between(start: Column, end: Column) -> Column:
             # The decoder drops one leading byte-order mark, which must not be the text's own.
             piece = F.substring(units, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))

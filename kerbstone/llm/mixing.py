@@ -86,11 +86,12 @@ class DomainClassifier:
             .groupBy(_bucket().alias("bucket"))
             .agg(F.array(*(F.count_if(F.col("domain") == name) for name in sizes)).alias("n"))
         )
-        totals = [n or 1 for n in counts.agg(*(F.sum(counts.n[d]) for d in range(len(sizes)))).first()]
-        overall = sum(counts.n[d] for d in range(len(sizes))) / sum(totals)
+        by_domain = [counts.n[d] for d in range(len(sizes))]
+        totals = [total or 1 for total in counts.agg(*map(F.sum, by_domain)).first()]
+        overall = sum(by_domain) / sum(totals)
         log_odds = [
-            F.log(SMOOTHING + (1 - SMOOTHING) * counts.n[d] / total / overall)
-            for d, total in enumerate(totals)
+            F.log(SMOOTHING + (1 - SMOOTHING) * count / total / overall)
+            for count, total in zip(by_domain, totals)
         ]
         evidence = counts.select("bucket", F.array(*log_odds).alias("log_odds"))
         return cls(list(sizes), [math.log(size) for size in sizes.values()], evidence)
@@ -176,7 +177,8 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
         def descend(state: Column, step: Column) -> Column:
             slope = sum(F.col("posteriors")[d] * step.gradient[d] for d in range(len(domains)))
             moved = state.rate + step.momentum * (state.rate - state.before) - slope
-            return _state(F.least(F.greatest(moved, F.lit(0.0)), F.lit(mixture.max_rate)), state.rate)
+            projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(mixture.max_rate))
+            return _state(projected, state.rate)
 
         history = constant(steps, "array<struct<momentum: double, gradient: array<double>>>")
         return rows.withColumn("state", F.aggregate(history, F.col("state"), descend))

@@ -36,7 +36,9 @@ _SIGNATURES = (
     "doc_id long, n_shingles long, fingerprint binary, buckets array<long>, sketch array<long>"
 )
 _TILE = ("bucket", "tile_row", "tile_column")
-_TRIALS = "bucket long, tile_row long, tile_column long, doc_id long, label long, rivals array<long>"
+_TRIALS = (
+    "bucket long, tile_row long, tile_column long, doc_id long, label long, rivals array<long>"
+)
 _LINKS = "a long, b long"
 _PAIRS_AT_ONCE = 2**15
 
@@ -196,12 +198,15 @@ def _trials_across_groups(
         )
         .where("minor > 0")
     )
-    block = "if(label = largest, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor))"
+    in_largest, luck = F.col("label") == F.col("largest"), F.xxhash64("doc_id")
+    minor, major = F.col("minor"), F.col("major")
+    block = F.when(in_largest, minor + F.pmod(luck, major)).otherwise(F.pmod(luck, minor))
+    partners = F.when(in_largest, minor).otherwise(minor + major)
     tiles = (
         lookup(labelled, divided, "bucket", "inner")
         .join(sketches, "doc_id")
-        .withColumn("block", F.expr(block))
-        .selectExpr("*", "explode(sequence(0L, minor - 1 + if(label = largest, 0, major))) AS other")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(
             "bucket",
             "least(block, other) AS tile_row",
@@ -218,11 +223,12 @@ def _trials_across_groups(
 
 
 def _confirmed(trials: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    return map_groups(trials.join(texts, "doc_id"), _TILE, partial(_confirm_tiles, settings), _LINKS)
+    confirm = partial(_confirm_tiles, settings)
+    return map_groups(trials.join(texts, "doc_id"), _TILE, confirm, _LINKS)
 
 
 def _components(links: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Connected components; each task first contracts its share of the links, which saves passes."""
+    """Connected components; each task first contracts its share of the links, to save passes."""
     links = checkpoint(links)
     tasks = links.count() // settings.links_per_task + 1
     return connected_components(links.repartition(tasks).mapInArrow(_contract, _LINKS))

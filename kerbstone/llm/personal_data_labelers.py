@@ -27,7 +27,9 @@ SURNAMES = """
     Smith Taylor Wang Weber Williams Wilson
 """.split()
 STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street Way".split()
-TOP_LEVEL_DOMAINS = "au br ca ch cn com de edu es eu fr gov in io it jp net nl org pl ru uk us".split()
+TOP_LEVEL_DOMAINS = """
+    au br ca ch cn com de edu es eu fr gov in io it jp net nl org pl ru uk us
+""".split()
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE".split()
 CARD_ISSUER_PREFIXES = "22 23 24 25 26 27 30 34 35 36 37 4 51 52 53 54 55 6011 62 64 65".split()
 CALLING_CODES = "1 7 20 27 31 32 33 34 39 41 43 44 46 48 49 52 55 61 81 82 86 90 91 351".split()
@@ -38,7 +40,9 @@ IMPERSONAL_WORDS = """
 """.split()
 
 # Words that announce a person, and words that announce a number that is nobody's.
-NAME_CUES = "dear dr frau hello herr hi madame monsieur mr mrs ms name prof señor señora signed".split()
+NAME_CUES = """
+    dear dr frau hello herr hi madame monsieur mr mrs ms name prof señor señora signed
+""".split()
 COUNTER_CUES = "build chapter invoice isbn model order release section serial sku version".split()
 SENTENCE_OPENERS = [*map(str.capitalize, NAME_CUES), "Ask", "Call", "Contact", "From", "The", "To"]
 

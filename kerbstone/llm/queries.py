@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, as functions of a session and a data folder."""
+"""The corpus operators with their production settings, applied to a data folder."""
 
 from __future__ import annotations
 
@@ -108,7 +108,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 10
     return VectorIndex(embeddings).search(embeddings.where(F.col("vec_id") % query_every == 0))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Where each piece of each document goes among sequences of 2,048 tokens."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return pack_documents(documents, Tokenizer(spark, vocabulary))

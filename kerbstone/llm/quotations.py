@@ -74,7 +74,7 @@ def transcripts(threaded: DataFrame, messages_per_part: int = 64) -> DataFrame:
     """ChatML for the result of ``thread_messages``; a long conversation has several parts.
 
     Returns ``conv_id``, ``part``, the ``outline`` of its messages and the ``transcript``. A null
-    role is written as "unknown". Markers inside a message are defused, so that it cannot forge turns.
+    role is written as "unknown". Markers inside a message are defused, so it cannot forge turns.
     """
 
     def defused(text: Column) -> Column:
@@ -125,7 +125,8 @@ def _reply_tree(parsed: DataFrame) -> DataFrame:
         in_order.withColumn("link", F.lit(LINKS.index("order")))
     )
     best = F.max_by(F.struct("parent", "link"), F.struct(-F.col("link"), "parent"))
-    return proposals.groupBy("chat", "place").agg(best.alias("best")).select("chat", "place", "best.*")
+    chosen = proposals.groupBy("chat", "place").agg(best.alias("best"))
+    return chosen.select("chat", "place", "best.*")
 
 
 def _quote_links(parsed: DataFrame) -> DataFrame:
@@ -157,7 +158,7 @@ def _quote_links(parsed: DataFrame) -> DataFrame:
 
 
 def _depth_first(tree: DataFrame) -> DataFrame:
-    """The ``position`` and ``depth`` of each message, from the steps that a tour takes to enter it."""
+    """The ``position`` and ``depth`` of each message, from the steps a tour takes to reach it."""
 
     def visit(place: str, leaving: bool) -> Column:
         step = F.struct("chat", F.col(place).alias("place"), F.lit(leaving).alias("leaving"))
@@ -182,7 +183,8 @@ def _depth_first(tree: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max("before").alias("successor"))
     )
-    entered = chain_ends(backwards).where("NOT node.leaving").select("node.chat", "node.place", "hops")
+    tour = chain_ends(backwards)
+    entered = tour.where("NOT node.leaving").select("node.chat", "node.place", "hops")
     numbered = Timeline(["chat"], ["hops"], entered).scan(entered, number=row_number())
     return numbered.selectExpr(
         "chat", "place", "number - 1 AS position", "2 * (number - 1) - hops AS depth"

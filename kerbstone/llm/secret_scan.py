@@ -43,7 +43,7 @@ _NODES = "array<struct<feature: int, threshold: double, low: int, high: int, vot
 
 
 def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Everything in ``text`` that could be a secret; the column ``path`` tells where a text is from.
+    """Everything in ``text`` that could be a secret; the column ``path`` locates a text.
 
     Returns ``doc_id``, ``path``, ``start`` and ``end`` in code points, the ``value``, and the text
     ``before`` and ``after`` it. Texts are searched whole; null and empty ones have no candidates.
@@ -57,7 +57,7 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Trees over a finding's length, character transitions, dictionary coverage and surroundings."""
+    """Trees over length, character transitions, dictionary coverage and surroundings."""
 
     dictionary: Sequence[str]
     # The words of paths and of the neighbouring text that the trees may ask about.
@@ -82,7 +82,8 @@ class SecretForest:
         Rows without a label are skipped. Unless both labels occur there is nothing to learn, and
         the forest takes every candidate for a secret.
         """
-        labelled = findings.select(*FINDING_COLUMNS, F.col("is_secret").cast("double").alias("label"))
+        label = F.col("is_secret").cast("double").alias("label")
+        labelled = findings.select(*FINDING_COLUMNS, label)
         examples = checkpoint(bounded_sample(labelled.dropna(subset="label"), max_findings))
         share = examples.agg(F.avg("label")).first()[0]
         if share in (None, 0, 1):

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, with a recall that is measured.
 
 A k-means tree is fitted to a bounded sample, and every vector is filed under a leaf. Neighbouring
-leaves make up shards of bounded size. A query visits leaves best bin first and travels only to their
-shards. How many it visits is calibrated: the number is widened until a sample of the queries finds
-enough of its true neighbours.
+leaves make up shards of bounded size. A query visits leaves best bin first and travels only to
+their shards. How many it visits is calibrated: the number is widened until a sample of the queries
+finds enough of its true neighbours.
 """
 
 from __future__ import annotations
@@ -178,7 +178,8 @@ def _with_shards(filed: DataFrame, homes: dict[int, _Home]) -> DataFrame:
     ranges = [(leaf, home.shards.start, len(home.shards)) for leaf, home in homes.items()]
     table = pa.table(list(np.array(ranges, np.int32).reshape(-1, 3).T), ["leaf", "first", "shards"])
     layout = F.broadcast(filed.sparkSession.createDataFrame(table))
-    return filed.join(layout, "leaf").withColumn("home", F.expr("first + pmod(hash(vec_id), shards)"))
+    home = F.expr("first + pmod(hash(vec_id), shards)")
+    return filed.join(layout, "leaf").withColumn("home", home)
 
 
 def _visits(tree: KMeansTree, homes: dict[int, _Home], query: np.ndarray) -> Iterator[int]:
@@ -186,7 +187,11 @@ def _visits(tree: KMeansTree, homes: dict[int, _Home], query: np.ndarray) -> Ite
 
 
 def _route(
-    tree: KMeansTree, homes: dict[int, _Home], visits: int, k: int, batches: Iterable[pa.RecordBatch]
+    tree: KMeansTree,
+    homes: dict[int, _Home],
+    visits: int,
+    k: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A row per query and shard, with the leaves to visit there."""
 
@@ -222,10 +227,11 @@ def _scan_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     found = {"query_id": [], "row": [], "score": []}
     shard = shard.sort_by("leaf")
     if len(queries) and len(shard):
-        vectors, ids = _matrix(shard["embedding"]), shard["vec_id"].to_numpy()
+        vectors = _matrix(shard["embedding"])
+        ids, leaves = shard["vec_id"].to_numpy(), shard["leaf"].to_numpy()
         for block in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
             points = _matrix(block["query"])
-            rough, error = _rough_squares(points, block["leaves"], vectors, shard["leaf"].to_numpy())
+            rough, error = _rough_squares(points, block["leaves"], vectors, leaves)
             for query_id, point, squares in zip(block["query_id"].to_pylist(), points, rough):
                 seen = np.flatnonzero(np.isfinite(squares) & (ids != query_id))
                 if len(seen) > k:
@@ -249,7 +255,7 @@ def _scan_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 def _rough_squares(
     points: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Squared distances by matrix products, infinite outside the visited leaves, and their error."""
+    """Squared distances, infinite outside the visited leaves, and their rounding error."""
     squares = np.full((len(points), len(vectors)), np.inf)
     point_norms, norms = (points**2).sum(axis=1), (vectors**2).sum(axis=1)
     wanted = visited.flatten().to_numpy()

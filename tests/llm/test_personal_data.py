@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashes
 # All people, numbers and addresses here are made up for the tests.
 REDACTIONS = {
     "😀 mail jo.doe@mail.example.com, or 10.0.0.7.": "😀 mail [EMAIL], or [IP].",
-    "﻿pay 4111 1111 1111 1111﻿ now": "﻿pay [CARD]﻿ now",
+    "\ufeffpay 4111 1111 1111 1111\ufeff now": "\ufeffpay [CARD]\ufeff now",
     "at +1 (555) 010-4477 or (555) 010-9921": "at [PHONE] or [PHONE]",
     "10.0.0.3 4111111111111111": "[IP] [CARD]",
     "root@10.0.0.1 only": "[EMAIL] only",
@@ -33,9 +33,9 @@ HARMLESS = [
 ]
 
 
-def passes_luhn(digits):
+def is_card_number(digits):
     doubled = (sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
-    return sum(doubled) % 10 == 0
+    return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
 
 
 def certain_spans(text):
@@ -45,7 +45,7 @@ def certain_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": ("[0-9]([ -]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+        "card": ("[0-9]([ -]?[0-9])+", lambda v: is_card_number(digits(v))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
     }
     found = [
@@ -87,7 +87,7 @@ def test_personal_data_is_redacted_and_the_rest_left_alone(spark, fitted_rows):
 def test_reliabilities_are_recovered_without_labels_and_the_classifier_learns_more():
     on_true, on_false = np.array([0.9, 0.8, 0.7, 0.5, 0.9]), np.array([0.1, 0.05, 0.2, 0.5, 0.1])
     signals = np.array(list(product([0.0, 1.0], repeat=5)))
-    true, false = (np.where(signals, rates, 1 - rates).prod(axis=1) for rates in (on_true, on_false))
+    true, false = (np.where(signals, p, 1 - p).prod(axis=1) for p in (on_true, on_false))
     groups = np.zeros(len(signals), int)
     patterns = Patterns(groups, signals[:, :4], signals[:, 4:], 1e5 * (0.3 * true + 0.7 * false))
 

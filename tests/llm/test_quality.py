@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 
@@ -48,11 +49,8 @@ def verdicts(documents):
 
 
 def test_measures_equal_a_count_by_hand(verdicts):
-    got = {
-        row.doc_id: (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words)
-        for row in verdicts
-        if row.doc_id is not None
-    }
+    measures = itemgetter("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    got = {row.doc_id: measures(row) for row in verdicts if row.doc_id is not None}
     assert got == dict(enumerate(map(measured_by_hand, TEXTS)))
 
 

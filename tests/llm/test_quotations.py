@@ -72,7 +72,8 @@ def test_a_long_conversation_equals_a_recursive_walk(threaded):
 
 def test_odd_rows(threaded):
     rows = threaded.where("conv_id IS NULL").orderBy("position").collect()
-    assert [(row.turn, row.link) for row in rows] == [(5, None), *((t, "order") for t in (7, 7, None))]
+    assert [row.turn for row in rows] == [5, 7, 7, None]
+    assert [row.link for row in rows] == [None, "order", "order", "order"]
     assert sorted(len(row.text) for row in rows) == [0, 0, 4, 500_000]
 
 

@@ -31,7 +31,8 @@ def test_toxic_texts_are_found_without_any_clean_example(spark):
 def test_without_examples_every_score_is_the_prior(spark):
     texts, nothing = frame(spark, [(1, "text"), (2, None)]), frame(spark, [])
     model = ToxicityModel.train(nothing, texts, prior=0.1)
-    assert [row[0] for row in texts.select(model.score(texts.text)).collect()] == pytest.approx([0.1] * 2)
+    scores = [score for (score,) in texts.select(model.score(texts.text)).collect()]
+    assert scores == pytest.approx([0.1] * 2)
     assert nothing.select(model.score(nothing.text)).collect() == []
 
 

@@ -13,7 +13,7 @@ def test_recall_is_reached_with_a_part_of_the_leaves_and_ties_go_to_small_ids(sp
     points = (points + luck.normal(size=points.shape)).astype(np.float32)
     points[::3] = points[0]
     vectors = frame(spark, enumerate(points), VECTORS)
-    small = IndexSettings(4, 32, 16 * 1000, calibration_queries=60, shard_rows=300, block_queries=20)
+    small = IndexSettings(4, 32, 16_000, calibration_queries=60, shard_rows=300, block_queries=20)
     index, queries = VectorIndex(vectors, small), vectors.where("vec_id % 10 = 0")
 
     calibration = index.calibrate(queries)

@@ -35,8 +35,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         kind = "revisit" if page_id in refers_to else "response"
         return page_id, len(payload), digest, kind, refers_to.get(page_id)
 
-    found = archive_round_trip(spark, str(tmp_path), f"{tmp_path}/odd name%20").drop("url").collect()
-    assert Counter(map(tuple, found)) == Counter(expected(*row) for row in rows)
+    found = archive_round_trip(spark, str(tmp_path), f"{tmp_path}/odd name%20").drop("url")
+    assert Counter(map(tuple, found.collect())) == Counter(expected(*row) for row in rows)
 
 
 def test_small_payloads_need_not_be_revisits(spark, tmp_path):
@@ -58,7 +58,8 @@ def test_each_record_becomes_a_member_that_the_index_points_to(spark, tmp_path):
 
     for _ in range(2):
         manifest = sorted(normalise_archives(spark, str(source), str(target)).collect())
-    assert [(row.records, bool(row.error)) for row in manifest] == [(1, True), (0, True), (3, False)]
+    outcomes = [(row.records, bool(row.error)) for row in manifest]
+    assert outcomes == [(1, True), (0, True), (3, False)]
 
     stored = next(target.glob("whole-*.warc.gz")).read_bytes()
     index = read_index(spark, str(target)).where("archive LIKE '%/whole-%'")
