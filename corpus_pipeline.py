@@ -74,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, keeping each result as Parquet under ``target``."""
+    """Apply the stages to ``documents``, keeping each result as Parquet under ``target``."""
     folder = output_folder(spark, target)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
