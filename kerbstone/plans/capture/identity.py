@@ -42,7 +42,7 @@ def identity_periods(stored_files: DataFrame) -> DataFrame:
 
 
 def new_identities(stored_files: DataFrame, resumed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``identity_periods`` that begin after each resumed run's ``read_until``, and the readings.
+    """The ``identity_periods`` after each resumed run's ``read_until``, and the readings.
 
     Earlier files are not parsed, except the last, against which the next one is compared.
     """

@@ -72,7 +72,9 @@ class Producer:
         )
         self.quarantine.add(judged)
 
-    def publish(self, captures: DataFrame, pages: DataFrame, record: Recorder | None = None) -> None:
+    def publish(
+        self, captures: DataFrame, pages: DataFrame, record: Recorder | None = None
+    ) -> None:
         """Publish all other ``captures``."""
         contents = spread(captures.select("capture_id", "page_bytes"))
         envelopes = page_envelopes(pages, self.settings.topic_names)

@@ -68,8 +68,8 @@ class Journal:
             unnoted.append(last)
         dated = acknowledgements.withColumn("logged_at", F.timestamp_micros(micros))
         for moment in reversed(unnoted):
-            acked = dated.where(micros == moment)
-            self._write(f"retried-{moment}", _per_batch(acked, "retry_ok"), _per_message(acked, "ack"))
+            entry, acked = f"retried-{moment}", dated.where(micros == moment)
+            self._write(entry, _per_batch(acked, "retry_ok"), _per_message(acked, "ack"))
 
     def record_failed_retry(self, letters: DataFrame, micros: int) -> None:
         tried = letters.withColumn("logged_at", F.timestamp_micros(F.lit(micros)))

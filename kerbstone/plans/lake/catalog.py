@@ -31,8 +31,9 @@ def column_statistics(table: DataFrame, kind: PageKind) -> DataFrame:
     is_first = F.coalesce("place", F.lit(0)) == 0
     value = F.when(F.isnotnull("text") | F.isnotnull("number"), F.xxhash64("text", "number"))
     sketch = F.hll_sketch_agg(value, SKETCH_PRECISION)
+    cells = ", ".join(map(_cell, kind.fields))
     measured = (
-        table.selectExpr(f"posexplode(array({', '.join(map(_cell, kind.fields))})) AS (field, cell)")
+        table.selectExpr(f"posexplode(array({cells})) AS (field, cell)")
         .selectExpr("field", "cell.*")
         .selectExpr("field", "is_null", "text", "posexplode_outer(numbers) AS (place, number)")
         .withColumn("number", F.expr("if(abs(number) < double('infinity'), number + 0d, NULL)"))
@@ -61,7 +62,7 @@ def silver_catalog(spark: SparkSession, data_dir: str, target: str | None = None
     """Publish the silver tables as views, and catalogue every payload column.
 
     The session gets the views ``silver_physics``, ``silver_graphics``, ``silver_statics`` and
-    ``silver_catalog``. The written catalogue also has each table's ``location``, for other sessions.
+    ``silver_catalog``. Other sessions find each table's ``location`` in the written catalogue.
     """
     events = read_table(spark, data_dir, "telemetry_events")
     silver, firsts = build_silver(events, output_folder(spark, target))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def load_day() -> Column:
 
 
 def load_sizes(messages: DataFrame) -> DataFrame:
-    """Per day a count and a checksum of the messages, by which a load that has changed is noticed."""
+    """Per day a count and a checksum of the messages, by which a changed load is noticed."""
     checksum = F.bit_xor(F.xxhash64(*POSITION)).alias("checksum")
     return messages.groupBy(load_day()).agg(F.count("*").alias("messages"), checksum)
 
@@ -53,7 +53,8 @@ def pending_loads(
     days: list[date] = sorted(r.load_day for r in collect_bounded(changed, MAX_LOAD_DAYS, "days"))
     for first in range(0, len(days), loads_per_commit):
         some = days[first : first + loads_per_commit]
-        start, end = (datetime.combine(d, time.min, UTC) for d in (some[0], some[-1] + timedelta(1)))
+        start = datetime.combine(some[0], time.min, UTC)
+        end = datetime.combine(some[-1], time.max, UTC)
         yield messages.where(F.col("broker_ts").between(start, end) & load_day().isin(some))
 
 
@@ -77,11 +78,11 @@ class SilverEvents:
         return self._all("loads", LOADS_DDL)
 
     def ledger(self) -> DataFrame:
-        """Per event and load day: the messages ``sent``, ``last_seen`` and the ``first`` arrival."""
+        """Per event and day: the messages ``sent``, ``last_seen`` and the ``first`` arrival."""
         return _per_day(self._all("ledger", _LEDGER_DDL), F.max("sent"))
 
     def apply(self, decoded: DataFrame, sizes: DataFrame) -> None:
-        """Commit the distinct, readable messages of some whole loads, and those loads' ``sizes``."""
+        """Commit the distinct, readable messages of some whole loads, and their ``sizes``."""
         anonymous = (F.col("session_id") == "") | (F.col("event_id") == "")
         apart = F.when(anonymous, F.col("event_time")).otherwise(0).alias("apart")
         columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, load_day()]

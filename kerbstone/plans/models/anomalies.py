@@ -55,7 +55,7 @@ POOLED_SAMPLES = 5000
 
 # Scores are in standard deviations of a normal variable, whatever the number of channels. Normal
 # samples exceed these two once in a thousand and once in a million. A stretch lasts while it is
-# suspect, and is reported if it raises an alarm, as a non-finite reading or a blank page always does.
+# suspect, and is reported if it raises an alarm, as a non-finite reading or a blank page does.
 SUSPECT_SCORE = 3.09
 ALARM_SCORE = 4.75
 BROKEN_SCORE = 1000.0

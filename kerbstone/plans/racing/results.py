@@ -24,7 +24,7 @@ CHASING_GAP_MS = 1000
 
 
 def race_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each race's first and last position, places won and lost, and time leading or chasing."""
+    """Show each race's first and last position, places won and lost, and time in the lead."""
 
     def total(amount: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, F.zeroifnull(amount)).otherwise(0))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.model.schemas import TABLES
 from kerbstone.session import apply_defaults
 
-# A micro-batch takes this many files unless told otherwise, so a crash never redoes a whole backlog.
+# A micro-batch takes this many files by default, so a crash never redoes a whole backlog.
 FILES_PER_BATCH = 1_000
 
 

@@ -42,7 +42,7 @@ TALLY_DDL = (
 class PublishingStream(StreamJob):
     """Publishes the rows of ``source``, and keeps a ``journal`` of its deliveries.
 
-    Between batches, whether or not input arrives, it retries its dead letters and logs its counters.
+    Between batches, even when no input arrives, it retries its dead letters and logs its counters.
     """
 
     source: str

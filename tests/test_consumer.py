@@ -102,7 +102,8 @@ def test_a_schema_that_is_registered_meanwhile_needs_no_restart(spark, data, tar
     body = bytes(7) + b"\x06"
     data.add("schema_registry", [b.registration(PHYSICS.topic, 1, gear)])
     avro = {"registry_dir": data.path, "body_format": "avro"}
-    stream, alerts = (stream_of(spark, data, target, k, **avro) for k in (BronzeStream, SchemaAlerts))
+    stream = stream_of(spark, data, target, **avro)
+    alerts = stream_of(spark, data, target, SchemaAlerts, **avro)
 
     data.add("topic_messages", [b.message(i, b.framed(body, i)) for i in (1, 2, 9)])
     crash_after_next_batch(stream)
@@ -222,7 +223,7 @@ def test_flat_tables_have_a_typed_column_per_field(spark, data, target):
 
 
 def test_a_window_of_any_size_is_exported_as_one_document(spark, data, target):
-    events = [b.event(i, i / 10, schema_version=i // 2499, physics={"Gear": i}) for i in range(2500)]
+    events = [b.event(i, i / 10, schema_version=i % 2, physics={"Gear": i}) for i in range(2500)]
     data.add("telemetry_events", events)
     report = failed_window_export(spark, data.path, target)
     assert rows_of(report, "records", "schema_versions") == [(2500, [0, 1])]
@@ -262,10 +263,10 @@ def test_a_replay_appends_what_never_landed_and_a_second_one_nothing(spark, data
 
 
 def test_a_record_that_was_saved_under_two_hours_lands_once(spark, data, target):
-    for hour in (1, 2):
+    for hour, name in ((1, "b.wal"), (2, "a.wal")):
         start = f"2025-01-01T0{hour}:00:00+00:00"
         texts = [b.window_text([b.envelope(1)], start=start, session_id=x) for x in b.ODD_IDS]
-        data.add("stored_files", [b.window_file(i, f"{-hour % 9}.wal", t) for i, t in enumerate(texts)])
+        data.add("stored_files", [b.window_file(i, name, text) for i, text in enumerate(texts)])
         failed_window_replay(spark, data.path, target)
     landed = rows_of(BronzeStore(spark, target).read(), "session_id", "hour")
     assert landed == [(session_id, 1) for session_id in sorted(b.ODD_IDS)]

@@ -77,7 +77,8 @@ def test_only_fragmented_partitions_are_rewritten_where_they_are(spark, bronze,
     path = Path(target, "bronze", PHYSICS.table)
     compact_bronze(bronze)
     compact = set(path.rglob("part-*"))
-    bronze.append(PHYSICS.table, windowed.where("msg_offset = 0").withColumn("msg_offset", F.lit(2**40)))
+    resent = windowed.where("msg_offset = 0").withColumn("msg_offset", F.lit(2**40))
+    bronze.append(PHYSICS.table, resent)
     compact_bronze(bronze)
     assert len(compact & set(path.rglob("part-*"))) == 2
     assert spark.read.parquet(str(path)).count() == 901

@@ -24,7 +24,10 @@ def test_laps_get_their_times_from_the_next_lap_and_a_rerun_replaces_them(spark,
 
     first_laps = [shown(1, 0, 0, ILastTime=2**31 - 1), shown(2, 90, 1, ILastTime=90_000)]
     data.add("telemetry_events", [ON_THE_RING, *first_laps])
-    assert table() == [(0, "ring", 90_000, True, False, True), (1, "ring", None, True, False, False)]
+    assert table() == [
+        (0, "ring", 90_000, True, False, True),
+        (1, "ring", None, True, False, False),
+    ]
 
     later = [shown(3, 100, 1, IsInPitLane=None), shown(4, 181, 2, ILastTime=91_000, IsValidLap=0)]
     data.add("telemetry_events", [*later, shown(5, 5, 0, IsInPitLane=1)])
@@ -66,8 +69,10 @@ def test_deltas_are_interpolated_at_each_mark(spark, data):
         return shown(record_id, record_id, lap_no, **where, **fields)
 
     rows = [passing(1, 0, 0, 0), passing(2, 0, 0.125, 12_000), passing(3, 1, 0, 0, ILastTime=91)]
-    data.add("telemetry_events", [*rows, passing(4, 1, 0.125, 10_000), shown(5, 5, 2, ILastTime=90)])
-    assert rows_of(queries.lap_delta_to_best(spark, data.path).drop("usuario_id", "session_id")) == [
+    rows += [passing(4, 1, 0.125, 10_000), shown(5, 5, 2, ILastTime=90)]
+    data.add("telemetry_events", rows)
+    deltas = queries.lap_delta_to_best(spark, data.path)
+    assert rows_of(deltas.drop("usuario_id", "session_id")) == [
         (0, 1, 6_000, 1, 1_000),
         (0, 2, 12_000, 1, 2_000),
         (1, 1, 5_000, 1, 0),
@@ -122,7 +127,8 @@ def test_a_race_counts_only_while_it_is_driven(spark, data):
 
 def test_letters_wait_from_being_stored_to_their_first_acknowledgement(spark, data):
     stored = [b.journal_row(i, "buffered", 1, message_id=f"m{i}") for i in (1, 2, 3)]
-    acked = [b.journal_row(at, "ack", at, message_id=m) for at, m in ((4, "m1"), (8, "m2"), (9, "m2"))]
+    acks = {4: "m1", 8: "m2", 9: "m2"}
+    acked = [b.journal_row(at, "ack", at, message_id=letter) for at, letter in acks.items()]
     data.add("delivery_log", stored + acked)
     assert rows_of(queries.dead_letter_recovery(spark, data.path)) == [
         (PHYSICS.topic, b.START.date(), 3, 2, 5_000, 7_000)
@@ -145,7 +151,8 @@ def test_the_catalogue_counts_finite_values_of_first_deliveries(spark, data, tar
     first = b.event(1, physics={"Gas": -0.0, "Velocity": [1, None, math.nan, 3]})
     others = [first | {"record_id": 2}, b.event(3, physics={"Gas": 0.0}), ON_THE_RING]
     data.add("telemetry_events", [first, *others])
-    catalog = {row[:2]: row[2:] for row in rows_of(queries.silver_catalog(spark, data.path, target))}
+    entries = rows_of(queries.silver_catalog(spark, data.path, target))
+    catalog = {row[:2]: row[2:] for row in entries}
     assert len(catalog) == 162
     assert catalog["physics", "Gas"] == ("float", 2, 0, 2, 0, 0, 1)
     assert catalog["physics", "Velocity"] == ("array<float>", 2, 1, 2, 1, 3, 2)
