@@ -94,18 +94,30 @@ def pack_documents(
     )
 
 
-def assemble_sequences(documents: DataFrame, pieces: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The sequences that ``pack_documents`` planned: ``doc_ids``, ``offsets`` and ``token_ids``."""
-    texts = documents.select("text").distinct()
-    encoded = texts.select(
-        F.xxhash64("text").alias("text_hash"), tokenizer.encode(texts.text).alias("token_ids")
-    )
-    own_tokens = F.expr("slice(token_ids, int(start) + 1, int(n_tokens)) AS token_ids")
+def assemble_sequences(
+    documents: DataFrame,
+    pieces: DataFrame,
+    tokenizer: Tokenizer,
+    rules: PackingRules = PackingRules(),
+) -> DataFrame:
+    """The sequences that ``pack_documents`` planned: ``doc_ids``, ``offsets`` and ``token_ids``.
+
+    Texts are cut before they meet their pieces, so a long one is not copied for each of them.
+    """
+    texts = documents.select("text").where(F.col("text") != "").distinct()
+
+    def piece_at(start: Column) -> Column:
+        own = F.slice("encoded", start + 1, rules.capacity)
+        return F.struct(start.cast("long").alias("start"), own.alias("token_ids"))
+
+    starts = F.sequence(F.lit(0), F.size("encoded") - 1, F.lit(rules.capacity))
+    cut = texts.select(
+        F.xxhash64("text").alias("text_hash"), tokenizer.encode(texts.text).alias("encoded")
+    ).select("text_hash", F.inline(F.transform(starts, piece_at)))
     return (
-        pieces.where(F.isnotnull("sequence_id"))
-        .join(encoded, "text_hash")
+        pieces.join(cut, ["text_hash", "start"])
         .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", own_tokens))).alias("parts"))
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts"))
         .selectExpr(
             "sequence_id",
             "parts.doc_id AS doc_ids",

@@ -54,7 +54,7 @@ def test_every_text_can_be_read_back_from_the_sequences(spark, byte_tokenizer):
     documents = with_clashes(frame(spark, rows))
     rules = PackingRules(capacity=400, shard_pieces=900)
     pieces = pack_documents(documents, byte_tokenizer, rules)
-    assembled = assemble_sequences(documents, pieces, byte_tokenizer).collect()
+    assembled = assemble_sequences(documents, pieces, byte_tokenizer, rules).collect()
     assert all(len(row.token_ids) <= 400 and row.doc_ids.count(None) <= 1 for row in assembled)
     sequences = {row.sequence_id: row for row in assembled}
 
