@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.model.keys import USER_SESSION
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.rows import first_per_key
 from kerbstone.operators.timeline import Timeline, earlier_min, row_number
 from kerbstone.plans.racing.laps import LAP, clean_laps_on_tracks, laps
@@ -102,7 +102,7 @@ def track_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> D
     names = read_table(spark, data_dir, "app_users").selectExpr("id AS usuario_id", "display_name")
     classed = (
         clean_laps_on_tracks(read_table(spark, data_dir, "telemetry_events"))
-        .join(classes, "car_model", "left")
+        .join(measured(classes), "car_model", "left")
         .fillna({"car_class": "unknown"})
         .select("track", "car_class", *LAP, "lap_ms")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.readings import finite, lap_time
 from kerbstone.model.keys import USER_SESSION
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.plans.racing.samples import in_sessions, session_setups
 from kerbstone.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def session_car_specs(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("session_id", "statics.CarModel AS car_model")
         .where(F.col("car_model") != "")
         .distinct()
-        .join(specs.withColumn("listed", F.lit(True)), "car_model", "left")
+        .join(measured(specs.withColumn("listed", F.lit(True))), "car_model", "left")
         .fillna({"listed": False})
         .select("session_id", "car_model", "listed", *specs.drop("car_model").columns)
     )

@@ -32,11 +32,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Telemetry compresses so well that file sizes say little, so only tiny files are broadcast on their
-# estimate, and anything else by its measured size. An owner's own threshold governs both.
+# Telemetry compresses so well that file sizes say little, so tables are broadcast by their measured
+# size only. A session that has a threshold of its own gets neither setting.
 ESTIMATED_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 BROADCAST_DEFAULTS = {
-    ESTIMATED_BROADCAST_SETTING: "16k",
+    ESTIMATED_BROADCAST_SETTING: "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
 }
 
