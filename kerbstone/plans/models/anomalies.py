@@ -191,9 +191,13 @@ def _score_lot(overall: np.ndarray, pooled: np.ndarray, lot: pa.Table, model: pa
         pull = deviation @ precision
         # Wilson and Hilferty's cube root turns a chi-squared variable into a normal one.
         spread = 2 / (9 * len(has))
-        scores[rows] = (np.cbrt((pull * deviation).mean(axis=1)) - 1 + spread) / np.sqrt(spread)
-        # How far each channel is from what all the others suggest, in its own squared units.
-        channels[rows] = has[(pull**2 / np.diag(precision)).argmax(axis=1)]
+        jointly = (np.cbrt((pull * deviation).mean(axis=1)) - 1 + spread) / np.sqrt(spread)
+        # How far each channel is from what all the others suggest, in its own squared units. One
+        # wrong channel drowns among many sound ones, so it also counts by itself, less what the
+        # largest of so many would be by chance.
+        surprise = pull**2 / np.diag(precision)
+        alone = np.sqrt(np.maximum(surprise.max(axis=1) - 2 * np.log(2 * len(has)), 0))
+        scores[rows], channels[rows] = np.maximum(jointly, alone), has[surprise.argmax(axis=1)]
     failed = broken.any(axis=1)
     scores[failed], channels[failed] = BROKEN_SCORE, broken[failed].argmax(axis=1)
     named = pa.array([*CHANNELS, BLANK_PAGE]).take(channels)
@@ -208,7 +212,8 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of consecutive samples that depart from their car's normal behaviour.
 
     Faults inflate the covariance that is meant to expose them, so it is fitted a second time
-    without the samples that the first fit flags.
+    without the samples that the first fit flags. Non-finite readings and blank pages are listed
+    apart, as ``is_broken``, so that one of them does not hide a longer fault around it.
     """
     events = read_table(spark, data_dir, "telemetry_events")
     readings = checkpoint(channel_readings(events))
@@ -219,7 +224,8 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         timeline.scan(scored, last_normal=previous(F.when(is_normal, F.col("record_id"))))
         .where(~is_normal)
-        .groupBy("session_id", *PEERS, "last_normal")
+        .withColumn("is_broken", F.col("score") == BROKEN_SCORE)
+        .groupBy("session_id", *PEERS, "last_normal", "is_broken")
         .agg(
             at_first("record_id").alias("first_record_id"),
             F.min("event_time").alias("start_time"),
