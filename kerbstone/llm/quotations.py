@@ -1,38 +1,62 @@
 """Turning mail-style threads, in which replies quote what they answer, into chat transcripts.
 
 Quoted passages are hashed and joined to the messages that first wrote them, which yields a tree of
-replies per conversation. Its depth-first order is found by ranking the tree's Euler tour, so no
-conversation, however long, is ever gathered in one task.
+replies per conversation. Quotes never leave their conversation, so one that is measured to be small
+is shuffled once and joined within its task. A larger one is never gathered: Spark joins its
+passages, and its order comes from ranking the tree's Euler tour. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from kerbstone.operators.graphs import chain_ends
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.timeline import Timeline, next_row, previous, row_number
 from kerbstone.session import checkpoint
 
 # How a message's parent was found, from the strongest evidence to the weakest.
 LINKS = ("quote", "nested_quote", "order")
+_BY_QUOTE, _BY_NESTED_QUOTE, _BY_ORDER = range(len(LINKS))
+
+# The largest conversation that one task takes whole, and what a message counts besides its strings.
+TASK_BYTES = 2**20
+_MESSAGE_BYTES = 256
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*+")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
-_SENTENCE_END = re.compile(r"[.!?]\s")
-_WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(rb"[.!?]\s")
+_WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
+_BLANK_PUNCTUATION = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
+
+_OUTLINE = ("position", "depth", "turn", "parent_turn", "link")
 _PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "digest": pa.int64(), "chars": pa.int32()}))
+_REPLIES = pa.list_(
+    pa.struct(
+        {
+            "number": pa.int32(),
+            "parent": pa.int32(),
+            "link": pa.int32(),
+            "depth": pa.int64(),
+            "text": pa.string(),
+        }
+    )
+)
 
+QuotedLines = list[tuple[int, str]]
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+
+def thread_messages(messages: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Put ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) into reply order, unquoted.
 
     A message's parent is the earlier one of its conversation from which most of its outermost
@@ -44,30 +68,27 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Repeats of a row count once. Different messages with the same turn are all kept, in a fixed
     order, and those without a turn come last. Rows without a ``conv_id`` are one conversation. A
     null text is empty, and quotes that match nothing are removed too. Other columns are ignored.
+    ``task_bytes`` decides only where the work is done, never its result.
     """
-    fields = ("turn", "role", "text")
-    tiebreak = F.xxhash64(*fields, *map(F.isnull, fields)).alias("tiebreak")
-    place = F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("rank"), tiebreak, "turn")
-    keyed = messages.select(F.struct("conv_id").alias("chat"), place.alias("place"), "role", "text")
-
-    passages = F.arrow_udf(_passages, "array<struct<level: int, digest: long, chars: int>>")
-    parsed = checkpoint(keyed.select("chat", "place", passages("text").alias("passages")))
-    tree = checkpoint(_reply_tree(parsed))
-    bodies = keyed.withColumn("text", F.arrow_udf(_without_quotes, "string")("text"))
-    return (
-        tree.join(_depth_first(tree), ["chat", "place"])
-        .join(bodies.dropDuplicates(["chat", "place"]), ["chat", "place"])
-        .select(
-            "chat.conv_id",
-            "position",
-            "depth",
-            "place.turn",
-            F.col("parent.turn").alias("parent_turn"),
-            F.when(F.isnotnull("parent"), F.lit(list(LINKS))[F.col("link")]).alias("link"),
-            "role",
-            "text",
-        )
+    small, large = _by_size(messages, task_bytes)
+    # An inner generator would make Spark build the threads a second time, for a filter.
+    threaded = _thread_within_tasks(small).select("conv_id", F.inline_outer("thread"))
+    return threaded if large is None else threaded.unionByName(_thread_across_tasks(large))
+
+
+def format_conversations(
+    messages: DataFrame, messages_per_part: int = 64, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """The ``transcripts`` of ``thread_messages``, without shuffling small conversations again."""
+    small, large = _by_size(messages, task_bytes)
+    firsts = F.sequence(F.lit(1), F.size("thread"), F.lit(messages_per_part))
+    parts = F.transform(firsts, lambda first: F.slice("thread", first, messages_per_part))
+    formatted = _as_chat(
+        _thread_within_tasks(small).select("conv_id", F.posexplode(parts).alias("part", "thread"))
     )
+    if large is None:
+        return formatted
+    return formatted.unionByName(transcripts(_thread_across_tasks(large), messages_per_part))
 
 
 def transcripts(threaded: DataFrame, messages_per_part: int = 64) -> DataFrame:
@@ -76,33 +97,18 @@ def transcripts(threaded: DataFrame, messages_per_part: int = 64) -> DataFrame:
     Returns ``conv_id``, ``part``, the ``outline`` of its messages and the ``transcript``. A null
     role is written as "unknown". Markers inside a message are defused, so it cannot forge turns.
     """
-
-    def defused(text: Column) -> Column:
-        return F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
-
-    role = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"\s", "_")
-    rendered = F.format_string(
-        "<|im_start|>%s\n%s<|im_end|>\n", defused(role), defused(F.col("text"))
-    )
-    entry = F.struct("position", "depth", "turn", "parent_turn", "link", rendered.alias("rendered"))
-    return (
-        threaded.groupBy("conv_id", F.floor(F.col("position") / messages_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            "conv_id",
-            "part",
-            F.transform("entries", lambda one: one.dropFields("rendered")).alias("outline"),
-            F.array_join("entries.rendered", "").alias("transcript"),
-        )
-    )
+    entry = F.struct(*_OUTLINE, "role", "text")
+    part = F.floor(F.col("position") / messages_per_part).alias("part")
+    thread = F.sort_array(F.collect_list(entry)).alias("thread")
+    return _as_chat(threaded.groupBy("conv_id", part).agg(thread))
 
 
-def quote_levels(text: str | None) -> list[tuple[int, str]]:
+def quote_levels(text: str | None) -> QuotedLines:
     """Each line with the depth at which it is quoted, and without its quote marks.
 
     Fenced code is never a quote. A line such as "On Monday, Sam wrote:" before a quote is left out.
     """
-    lines: list[tuple[int, str]] = []
+    lines: QuotedLines = []
     fenced = False
     for line in (text or "").split("\n"):
         marks = "" if fenced else _QUOTE_MARKS.match(line)[0]
@@ -116,13 +122,105 @@ def quote_levels(text: str | None) -> list[tuple[int, str]]:
     return lines
 
 
+def _as_chat(parts: DataFrame) -> DataFrame:
+    """Write out each ``thread``, the messages of one ``part`` of a conversation in their order."""
+
+    def defused(text: Column) -> Column:
+        return F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
+
+    def rendered(message: Column) -> Column:
+        role = F.regexp_replace(F.coalesce(message.role, F.lit("unknown")), r"\s", "_")
+        layout = "<|im_start|>%s\n%s<|im_end|>\n"
+        return F.format_string(layout, defused(role), defused(message.text))
+
+    return parts.select(
+        "conv_id",
+        F.col("part").cast("long"),
+        F.transform("thread", lambda message: message.dropFields("role", "text")).alias("outline"),
+        F.array_join(F.transform("thread", rendered), "").alias("transcript"),
+    )
+
+
+def _by_size(messages: DataFrame, task_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of the small conversations and, if there are any, those of the large ones."""
+    messages = messages.select("conv_id", "turn", "role", "text")
+    size = sum(F.zeroifnull(F.octet_length(name)) for name in ("role", "text")) + _MESSAGE_BYTES
+    sizes = messages.groupBy(F.col("conv_id").alias("large_id")).agg(F.sum(size).alias("bytes"))
+    large = measured(sizes.where(F.col("bytes") > task_bytes).select("large_id"))
+    if large.isEmpty():
+        return messages, None
+    is_large = F.col("conv_id").eqNullSafe(F.col("large_id"))
+    return messages.join(large, is_large, "left_anti"), messages.join(large, is_large, "left_semi")
+
+
+def _link_name(parent: Column, link: Column) -> Column:
+    return F.when(parent.isNotNull(), F.lit(list(LINKS))[link]).alias("link")
+
+
+def _place() -> Column:
+    """What orders the messages of a conversation; only repeats of a row share it."""
+    fields = ("turn", "role", "text")
+    tiebreak = F.xxhash64(*fields, *map(F.isnull, fields)).alias("tiebreak")
+    rank = F.coalesce("turn", F.lit(2**63 - 1)).alias("rank")
+    return F.struct(rank, tiebreak, "turn").alias("place")
+
+
+def _thread_within_tasks(messages: DataFrame) -> DataFrame:
+    """A row per conversation, with the rows of ``thread_messages`` as its ``thread``."""
+    in_order = F.sort_array(F.collect_set(F.struct(_place(), "role", "text")))
+    replies = F.arrow_udf(_replies, from_arrow_type(_REPLIES))
+
+    def described(reply: Column, position: Column) -> Column:
+        message, parent = (F.get("messages", reply[name]) for name in ("number", "parent"))
+        return F.struct(
+            position.cast("long").alias("position"),
+            reply.depth.alias("depth"),
+            message.place.turn.alias("turn"),
+            parent.place.turn.alias("parent_turn"),
+            _link_name(parent, reply.link),
+            message.role.alias("role"),
+            reply.text.alias("text"),
+        )
+
+    # Lists do not shrink by being begun before the shuffle, so they are only made after it.
+    return (
+        messages.repartition("conv_id")
+        .groupBy("conv_id")
+        .agg(in_order.alias("messages"))
+        .withColumn("replies", replies("messages.text"))
+        .select("conv_id", F.transform("replies", described).alias("thread"))
+    )
+
+
+def _thread_across_tasks(messages: DataFrame) -> DataFrame:
+    keyed = messages.select(F.struct("conv_id").alias("chat"), _place(), "role", "text")
+    passages = F.arrow_udf(_passages, from_arrow_type(_PASSAGES))
+    parsed = checkpoint(keyed.select("chat", "place", passages("text").alias("passages")))
+    tree = checkpoint(_reply_tree(parsed))
+    bodies = keyed.withColumn("text", F.arrow_udf(_without_quotes, "string")("text"))
+    return (
+        tree.join(_depth_first(tree), ["chat", "place"])
+        .join(bodies.dropDuplicates(["chat", "place"]), ["chat", "place"])
+        .select(
+            "chat.conv_id",
+            "position",
+            "depth",
+            "place.turn",
+            F.col("parent.turn").alias("parent_turn"),
+            _link_name(F.col("parent"), F.col("link")),
+            "role",
+            "text",
+        )
+    )
+
+
 def _reply_tree(parsed: DataFrame) -> DataFrame:
     """Each message with its ``parent``, and the number of the ``link`` to it among ``LINKS``."""
     in_order = Timeline(["chat"], ["place"], parsed).scan(
         parsed.select("chat", "place").distinct(), parent=previous("place")
     )
     proposals = _quote_links(parsed).unionByName(
-        in_order.withColumn("link", F.lit(LINKS.index("order")))
+        in_order.withColumn("link", F.lit(_BY_ORDER))
     )
     best = F.max_by(F.struct("parent", "link"), F.struct(-F.col("link"), "parent"))
     chosen = proposals.groupBy("chat", "place").agg(best.alias("best"))
@@ -191,19 +289,64 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     )
 
 
-def _hashed_passages(text: str | None) -> Iterator[tuple[int, int, int]]:
+def _parents(messages: Sequence[QuotedLines]) -> list[tuple[int, int]]:
+    """``_reply_tree`` for one conversation: each message's parent, -1 for none, and its link."""
+    originals: dict[int, int] = {}
+    proposals = [[(number - 1, _BY_ORDER)] for number in range(len(messages))]
+    for number, lines in enumerate(messages):
+        quoted: dict[int, Counter] = defaultdict(Counter)
+        for level, digest, chars in _hashed_passages(lines):
+            if not level:
+                originals.setdefault(digest, number)
+            elif originals.get(digest, number) < number:
+                quoted[level][originals[digest]] += chars
+        chain = sorted(
+            (level, max(chars.items(), key=itemgetter(1, 0))[0]) for level, chars in quoted.items()
+        )
+        if chain:
+            proposals[number].append((chain[0][1], _BY_QUOTE))
+        for (outer_level, outer), (inner_level, inner) in pairwise(chain):
+            if inner_level == outer_level + 1 and inner < outer:
+                proposals[outer].append((inner, _BY_NESTED_QUOTE))
+    return [max(options, key=lambda option: (-option[1], option[0])) for options in proposals]
+
+
+def _walk(texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, int, str]]:
+    """The messages of one conversation, depth first, with the fields of ``_REPLIES``."""
+    messages = list(map(quote_levels, texts))
+    parents, replies = _parents(messages), defaultdict(list)
+    for number, (parent, _) in enumerate(parents):
+        replies[parent].append(number)
+    waiting = [(0, 0)]
+    while waiting:
+        number, depth = waiting.pop()
+        yield number, *parents[number], depth, _own_text(messages[number])
+        waiting.extend((reply, depth + 1) for reply in reversed(replies[number]))
+
+
+def _hashed_passages(lines: QuotedLines) -> set[tuple[int, int, int]]:
     """Lines match quotes that were trimmed, and sentences match quotes that were wrapped anew."""
-    for level, block in groupby(quote_levels(text), itemgetter(0)):
-        lines = [line.casefold() for _, line in block]
-        for passage in (*lines, *_SENTENCE_END.split(" ".join(lines))):
-            if words := " ".join(_WORD.findall(passage)):
-                yield level, xxhash.xxh3_64_intdigest(words.encode()) >> 1, len(words)
+    found = set()
+    for level, block in groupby(lines, itemgetter(0)):
+        text = "\n".join(line for _, line in block).casefold()
+        plain = (text if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text)).encode()
+        for passage in (*plain.split(b"\n"), *_SENTENCE_END.split(plain)):
+            if words := b" ".join(passage.translate(_BLANK_PUNCTUATION).split()):
+                found.add((level, xxhash.xxh3_64_intdigest(words) >> 1, len(words)))
+    return found
+
+
+def _own_text(lines: QuotedLines) -> str:
+    return "\n".join(line for level, line in lines if not level).strip("\r\n")
+
+
+def _replies(conversations: pa.Array) -> pa.Array:
+    return pa.array((list(_walk(texts.as_py())) for texts in conversations), _REPLIES)
 
 
 def _passages(texts: pa.Array) -> pa.Array:
-    return pa.array((sorted(set(_hashed_passages(text.as_py()))) for text in texts), _PASSAGES)
+    return pa.array((sorted(_hashed_passages(quote_levels(t.as_py()))) for t in texts), _PASSAGES)
 
 
 def _without_quotes(texts: pa.Array) -> pa.Array:
-    own_lines = ((line for level, line in quote_levels(t.as_py()) if not level) for t in texts)
-    return pa.array(("\n".join(lines).strip("\r\n") for lines in own_lines), texts.type)
+    return pa.array((_own_text(quote_levels(text.as_py())) for text in texts), texts.type)

@@ -3,7 +3,14 @@ import textwrap
 
 import pytest
 
-from kerbstone.llm.quotations import quote_levels, thread_messages, transcripts
+from kerbstone.llm.quotations import (
+    LINKS,
+    TASK_BYTES,
+    format_conversations,
+    quote_levels,
+    thread_messages,
+    transcripts,
+)
 from kerbstone.operators.timeline import SLICE_ROWS_SETTING
 from kerbstone.session import checkpoint, setting
 from tests.llm.corpus import frame, prose, with_clashes
@@ -33,11 +40,21 @@ def long_thread():
         yield 2, turn, f"{textwrap.indent(wrapped, '> ')}\n{prose(turn, 20)}"
 
 
-@pytest.fixture(scope="module")
-def threaded(spark):
+def tangled_threads():
+    """Few sentences, quoted at random depths, so that ties and repeated passages abound."""
+    luck = random.Random(0)
+    sentences = [f"{prose(number, 3)}." for number in range(12)] + ["Größe – „gut“!", ""]
+    for conv_id in range(40):
+        for turn in range(luck.randrange(1, 12)):
+            lines = [">" * luck.randrange(4) + luck.choice(sentences) for _ in range(6)]
+            yield conv_id, luck.choice([turn, turn, turn, 0, None]), "\n".join(lines)
+
+
+@pytest.fixture(scope="module", params=[TASK_BYTES, 0], ids=["within_tasks", "across_tasks"])
+def threaded(spark, request):
     messages = with_clashes(frame(spark, [*THREAD, *ODD, *long_thread()], MESSAGES))
     with setting(spark, SLICE_ROWS_SETTING, "8"):
-        return checkpoint(thread_messages(messages))
+        return checkpoint(thread_messages(messages, task_bytes=request.param))
 
 
 def test_quote_levels():
@@ -86,5 +103,24 @@ def test_transcripts_come_in_parts_and_cannot_be_forged(threaded):
     )
 
 
+def test_the_size_of_a_conversation_does_not_change_its_result(spark):
+    messages = frame(spark, list(tangled_threads()), MESSAGES)
+    whole = sorted(format_conversations(messages).collect())
+    assert {entry.link for part in whole for entry in part.outline} == {None, *LINKS}
+    assert sorted(format_conversations(messages, task_bytes=1500).collect()) == whole
+
+
+def test_quotes_match_across_case_and_typographic_punctuation(spark):
+    rows = [(1, 0, "Die STRASSE ist 'nass' - überall"), (1, 1, "Nein")]
+    rows.append((1, 2, "> die Straße ist „nass“\u00a0– Überall\nJa"))
+    reply = thread_messages(frame(spark, rows, MESSAGES)).where("turn = 2").first()
+    assert (reply.parent_turn, reply.link, reply.text) == (0, "quote", "Ja")
+
+
+def test_small_conversations_are_shuffled_once(spark, capsys):
+    format_conversations(frame(spark, THREAD, MESSAGES)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_no_messages(spark):
     assert transcripts(thread_messages(frame(spark, [], MESSAGES))).count() == 0
