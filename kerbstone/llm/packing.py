@@ -11,6 +11,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -68,8 +69,8 @@ def pack_documents(
 
     Every repeat of a row is packed, numbered by ``copy`` from 0. A null or empty text has one piece
     without tokens and without a sequence. A null source or cluster conflicts with nothing, and null
-    ids are packed like any other. Ties are settled by ids, so the result does not depend on the
-    order of the rows. Other columns are ignored.
+    ids are packed like any other. Ties are settled by clusters and ids, so the result does not
+    depend on the order of the rows. Other columns are ignored.
     """
     sized = documents.select(
         "doc_id",
@@ -131,7 +132,9 @@ def best_fit(pieces: Sequence[Piece], rules: PackingRules) -> dict[int, tuple[in
     """The bin and offset of each piece with tokens, by its index, in the order they were placed.
 
     Open bins are ordered by their residual room, and carry bitmaps of their sources and clusters.
-    The search starts at the tightest bin with room, and goes on until one is compatible.
+    The search starts at the tightest bin with room, and goes on until one is compatible. A bin that
+    takes a piece of a run sits out the rest of it, so that a hot source or a huge cluster is not
+    checked against all of its own bins again and again.
     """
     source_bit = _bits(piece.source for piece in pieces)
     cluster_sizes = Counter(piece.cluster for piece in pieces)
@@ -144,34 +147,48 @@ def best_fit(pieces: Sequence[Piece], rules: PackingRules) -> dict[int, tuple[in
 
     bins: list[_Bin] = []
     by_residual: list[tuple[int, int]] = []
+
+    def take_bin(piece: Piece) -> int:
+        bad_sources, own_cluster = shunned.get(piece.source, 0), cluster_bit.get(piece.cluster, 0)
+        for place in range(bisect_left(by_residual, (piece.tokens, 0)), len(by_residual)):
+            candidate = bins[by_residual[place][1]]
+            if not (candidate.sources & bad_sources or candidate.clusters & own_cluster):
+                return by_residual.pop(place)[1]
+        bins.append(_Bin())
+        return len(bins) - 1
+
     placed = {}
-    for index in _packing_order(pieces, rules):
-        tokens, source, cluster = pieces[index]
-        bad_sources, own_cluster = shunned.get(source, 0), cluster_bit.get(cluster, 0)
-        for place in range(bisect_left(by_residual, (tokens, 0)), len(by_residual)):
-            number = by_residual[place][1]
-            if not (bins[number].sources & bad_sources or bins[number].clusters & own_cluster):
-                del by_residual[place]
-                break
-        else:
-            number = len(bins)
-            bins.append(_Bin())
-        chosen = bins[number]
-        placed[index] = number, chosen.used
-        chosen.used += tokens
-        chosen.sources |= source_bit.get(source, 0)
-        chosen.clusters |= own_cluster
-        if chosen.used < rules.capacity:
-            insort(by_residual, (rules.capacity - chosen.used, number))
+    for run in _runs(pieces, rules):
+        taken = []
+        for index in run:
+            piece = pieces[index]
+            number = take_bin(piece)
+            chosen = bins[number]
+            placed[index] = number, chosen.used
+            chosen.used += piece.tokens
+            chosen.sources |= source_bit.get(piece.source, 0)
+            chosen.clusters |= cluster_bit.get(piece.cluster, 0)
+            if chosen.used < rules.capacity:
+                taken.append((rules.capacity - chosen.used, number))
+        for entry in taken:
+            insort(by_residual, entry)
     return placed
 
 
-def _packing_order(pieces: Sequence[Piece], rules: PackingRules) -> list[int]:
-    """Longest first. If the commonest source needs a bin per piece, it opens those bins first."""
+def _runs(pieces: Sequence[Piece], rules: PackingRules) -> list[list[int]]:
+    """The pieces with tokens in packing order, in runs whose members all conflict with each other.
+
+    Longest first. If the commonest source needs a bin per piece, it opens those bins first.
+    """
     sources = Counter(p.source for p in pieces if rules.one_per_source and p.source is not None)
-    openers = dict(sources.most_common(1))
+    commonest = dict(sources.most_common(1))
     filled = (index for index, piece in enumerate(pieces) if piece.tokens)
-    return sorted(filled, key=lambda i: (pieces[i].source not in openers, -pieces[i].tokens))
+    ordered = sorted(filled, key=lambda i: (-pieces[i].tokens, pieces[i].cluster or 0))
+    runs = [[index for index in ordered if pieces[index].source in commonest]]
+    others = (index for index in ordered if pieces[index].source not in commonest)
+    for cluster, members in groupby(others, lambda index: pieces[index].cluster):
+        runs += [[index] for index in members] if cluster is None else [list(members)]
+    return runs
 
 
 def _bits(values: Iterable[Hashable]) -> dict[Hashable, int]:

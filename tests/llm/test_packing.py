@@ -47,6 +47,13 @@ def test_every_piece_goes_to_the_tightest_compatible_bin(one_per_source):
         bins[number].append(piece)
 
 
+@pytest.mark.parametrize("hot", [Piece(10, "hot", None), Piece(10, None, 7)])
+def test_a_huge_source_or_cluster_gets_a_bin_per_piece_and_others_fill_them(hot):
+    placed = best_fit([hot] * 50_000 + [Piece(5, None, None)] * 18, PackingRules(100))
+    assert len({placed[index][0] for index in range(50_000)}) == 50_000
+    assert [placed[50_000 + i] for i in range(18)] == [(0, 10 + 5 * i) for i in range(18)]
+
+
 def test_every_text_can_be_read_back_from_the_sequences(spark, byte_tokenizer):
     texts = [*ODD_TEXTS, *(prose(i, i % 90) for i in range(150)), " " * 1_100_000 + "end"]
     rows = [(i, text, f"source{i % 11 % 7}") for i, text in enumerate(texts)]
