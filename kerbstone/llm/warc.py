@@ -53,6 +53,10 @@ INDEXED_FIELDS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 8 * 2**20
 
+# Object stores charge time per request, so one read takes up to this much, across small gaps.
+READ_BYTES = 8 * 2**20
+MAX_GAP_BYTES = 2**16
+
 _GZIP_WINDOW = 31
 _MANIFEST = pa.schema(
     {"source": pa.string(), "archive": pa.string(), "records": pa.int64(), "error": pa.string()}
@@ -126,7 +130,10 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Fetch the records of any rows of ``read_index``: their header ``fields`` and ``payload``."""
+    """Fetch the records of any rows of ``read_index``: their header ``fields`` and ``payload``.
+
+    Rows that follow each other in an archive, as they do in its index, are fetched in one read.
+    """
     return index.select("archive", "offset", "length").mapInArrow(
         _fetch, "archive string, offset long, fields map<string, string>, payload binary"
     )
@@ -213,7 +220,7 @@ def _normalise(source: str, folder: str, level: int) -> dict:
     with (
         _published(outcome["archive"] + INDEX_SUFFIX) as index,
         _published(outcome["archive"]) as archive,
-        store.open_input_stream(path, compression=None) as compressed,
+        store.open_input_stream(path, compression=None, buffer_size=READ_BYTES) as compressed,
         gzip.open(compressed) as stream,
     ):
         try:
@@ -238,20 +245,43 @@ def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], byt
 def _fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = (entry for batch in batches for entry in batch.to_pylist())
     records, size = [], 0
+    for entry, member in _stored_members(entries):
+        stream = io.BytesIO(zlib.decompress(member, _GZIP_WINDOW))
+        _, fields = read_header(stream)
+        payload = payload_of(b"".join(read_block(stream, fields)), fields)
+        records.append(entry | {"fields": list(fields.items()), "payload": payload})
+        size += stream.tell()
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(records, _RECORDS)
+            records, size = [], 0
+    yield pa.RecordBatch.from_pylist(records, _RECORDS)
+
+
+def _stored_members(entries: Iterable[dict]) -> Iterator[tuple[dict, memoryview]]:
     for archive, wanted in groupby(entries, itemgetter("archive")):
         store, path = _locate(archive)
         with store.open_input_file(path) as file:
-            for entry in wanted:
-                member = file.read_at(entry["length"], entry["offset"])
-                stream = io.BytesIO(zlib.decompress(member, _GZIP_WINDOW))
-                _, fields = read_header(stream)
-                payload = payload_of(b"".join(read_block(stream, fields)), fields)
-                records.append(entry | {"fields": list(fields.items()), "payload": payload})
-                size += stream.tell()
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records, _RECORDS)
-                    records, size = [], 0
-    yield pa.RecordBatch.from_pylist(records, _RECORDS)
+            for start, end, together in _reads(wanted):
+                stored = memoryview(file.read_at(end - start, start))
+                for entry in together:
+                    yield entry, stored[entry["offset"] - start :][: entry["length"]]
+
+
+def _reads(entries: Iterable[dict]) -> Iterator[tuple[int, int, list[dict]]]:
+    """Ranges of one archive, each with the consecutive ``entries`` whose members lie in it."""
+    start, end, together = 0, 0, []
+    for entry in entries:
+        reach = entry["offset"] + entry["length"]
+        is_near = 0 <= entry["offset"] - end <= MAX_GAP_BYTES and reach - start <= READ_BYTES
+        if together and not is_near:
+            yield start, end, together
+            together = []
+        if not together:
+            start = entry["offset"]
+        end = reach
+        together.append(entry)
+    if together:
+        yield start, end, together
 
 
 @contextmanager

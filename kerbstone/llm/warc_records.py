@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -38,7 +39,7 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
 
 def read_block(stream: BinaryIO, fields: dict[str, str]) -> Iterator[bytes]:
     """The block that follows a header, piece by piece."""
-    if not fields.get("content-length", "").isdecimal():
+    if not re.fullmatch("[0-9]{1,30}", fields.get("content-length", "")):
         raise DamagedArchive("a record has no valid Content-Length")
     missing = int(fields["content-length"])
     while missing:

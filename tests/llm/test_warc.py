@@ -3,6 +3,7 @@ import gzip
 import hashlib
 from collections import Counter
 
+from kerbstone.llm import warc
 from kerbstone.llm.queries import archive_round_trip
 from kerbstone.llm.warc import normalise_archives, read_index, read_records, write_archives
 from tests.llm.corpus import frame, with_clashes
@@ -71,6 +72,39 @@ def test_each_record_becomes_a_member_that_the_index_points_to(spark, tmp_path):
     assert (last.payload, last.fields["note"]) == (blocks[2], "a b")
 
 
+def test_an_absurd_length_damages_its_archive_and_not_the_job(spark, tmp_path):
+    # A header that is corrupted on purpose.
+    absurd = b"WARC/1.0\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n"
+    (tmp_path / "absurd.warc.gz").write_bytes(gzip.compress(record(0, b"sound") + absurd))
+    (outcome,) = normalise_archives(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert (outcome.records, outcome.error) == (1, "a record has no valid Content-Length")
+
+
+def test_neighbouring_members_share_a_read_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 40)
+    monkeypatch.setattr(warc, "MAX_GAP_BYTES", 5)
+    members = [(3, 10), (13, 10), (28, 10), (38, 10), (54, 1), (54, 1), (55, 99), (3, 10)]
+    reads = warc._reads({"offset": offset, "length": length} for offset, length in members)
+    assert [(start, end, len(together)) for start, end, together in reads] == [
+        (3, 38, 3),
+        (38, 48, 1),
+        (54, 55, 1),
+        (54, 55, 1),
+        (55, 154, 1),
+        (3, 13, 1),
+    ]
+
+
+def test_any_selection_of_the_index_can_be_fetched_in_any_order(spark, tmp_path):
+    stream = b"".join(record(number, b"%d" % number) for number in range(30))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(stream))
+    normalise_archives(spark, str(tmp_path), f"{tmp_path}/out")
+    chosen = read_index(spark, f"{tmp_path}/out").where("record_id LIKE '%7>'")
+    for ascending, payloads in ((True, [b"7", b"17", b"27"]), (False, [b"27", b"17", b"7"])):
+        fetched = read_records(chosen.sortWithinPartitions("offset", ascending=ascending))
+        assert [row.payload for row in fetched.collect()] == payloads
+
+
 def test_no_pages(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert archive_round_trip(spark, str(tmp_path)).count() == 0
