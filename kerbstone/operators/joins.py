@@ -1,14 +1,12 @@
-"""Joins that tolerate hot keys: lookups and as-of matching."""
+"""Joins that tolerate hot keys, and broadcasts whose size has been checked."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.timeline import Scan, Timeline, latest
 from kerbstone.session import apply_defaults, checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -35,37 +33,10 @@ def measured(summary: DataFrame) -> DataFrame:
     are wide or many, measuring first saves that shuffle; a larger summary is joined as usual.
     """
     saved = checkpoint(summary)
-    size = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(saved) if size <= MAX_BROADCAST_BYTES else saved
+    return F.broadcast(saved) if saved.agg(broadcasts_needed()).first()[0] <= 1 else saved
 
 
-def as_of(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tiebreak: str,
-    *,
-    wanted: Column,
-    offered: Column,
-    name: str,
-    like: DataFrame | None = None,
-    **scans: Scan,
-) -> DataFrame:
-    """The ``wanted`` rows, each with the last ``offered`` value of its key at no later ``time``.
-
-    Rows whose ``offered`` is null offer nothing; among offers of the same time the highest
-    ``tiebreak`` wins. A row may both offer and want. To match two tables, pass their union. This
-    is one sort and no pairing of rows, and backward-looking ``scans`` over the wanted rows can
-    share that sort. ``like`` is as for ``Timeline``.
-    """
-    wants = F.col("_wants")
-    sample = (rows if like is None else like).withColumn("_wants", F.hash(tiebreak) > 0)
-    timeline = Timeline(keys, [time, "_wants", tiebreak], sample)
-
-    roles = (
-        rows.withColumn("_wants", F.explode(F.lit([False, True])))
-        .where(F.when(wants, wanted).otherwise(offered.isNotNull()))
-        .withColumn(name, F.when(~wants, offered))
-    )
-    of_wanted = {key: replace(scan, value=F.when(wants, scan.value)) for key, scan in scans.items()}
-    return timeline.scan(roles, **{name: latest(name)}, **of_wanted).where(wants).drop("_wants")
+def broadcasts_needed() -> Column:
+    """An aggregate: how many broadcasts of ``MAX_BROADCAST_BYTES`` the rows would fill."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return F.ceil(F.zeroifnull(size) / MAX_BROADCAST_BYTES)

@@ -9,12 +9,13 @@ where the cuts fall; without a hot key there are none, and the plan is a plain w
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName, as_column
+from kerbstone.operators.joins import broadcasts_needed
 from kerbstone.session import checkpoint
 
 # Session setting: about how many rows a slice has. Slices are larger where there would be too many,
@@ -24,7 +25,7 @@ DEFAULT_SLICE_ROWS = 25_000
 MIN_SLICE_ROWS = 500
 MIN_SLICES = 8
 
-# These bound the sample, and with it the cuts and slice summaries that are broadcast.
+# These bound the sample, and with it the number of cuts and of slice summaries.
 MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
@@ -94,11 +95,12 @@ class Timeline:
         self.keys = list(keys)
         self.order = list(order)
         self._position = F.struct(*order)
-        self._cuts, self._most_cuts = self._sample_cuts(like)
+        self._cuts = self._sample_cuts(like)
+        self._most_cuts, self._may_broadcast = self._measure_cuts()
 
     @property
     def is_sliced(self) -> bool:
-        return self._cuts is not None
+        return self._most_cuts > 0
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column per scan."""
@@ -126,7 +128,7 @@ class Timeline:
         rows = rows.withColumn("_slice", F.lit(0))
         for stride in reversed(strides):
             rows = (
-                rows.join(F.broadcast(self._tree_level(stride)), [*self.keys, "_slice"], "left")
+                rows.join(self._tree_level(stride), [*self.keys, "_slice"], "left")
                 .withColumn("_slice", F.col("_first") + stride * passed)
                 .drop("_first", "_cuts")
             )
@@ -138,30 +140,35 @@ class Timeline:
         places = [F.col("_first") + child * stride for child in range(1, SEARCH_FAN_OUT)]
         cuts = F.array(*(F.try_element_at("_cuts", place) for place in places))
         nodes = self._cuts.withColumn("_first", F.explode(firsts))
-        return nodes.withColumns({"_slice": F.col("_first"), "_cuts": cuts})
+        level = nodes.withColumns({"_slice": F.col("_first"), "_cuts": cuts})
+        return F.broadcast(level) if self._may_broadcast else level
 
-    def _sample_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cuts of each hot key, if there is one, and the most that any key has."""
+    def _sample_cuts(self, rows: DataFrame) -> DataFrame | None:
+        """The sorted cuts of each hot key, if there is one."""
         spark = rows.sparkSession
         sizes = rows.groupBy(*self.keys).count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         if not total or largest <= 2 * (slice_rows := _slice_rows(spark, total)):
-            return None, 0
+            return None
 
         step = min(SAMPLES_PER_SLICE, slice_rows)
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_cut"))
-        cuts = (
+        return checkpoint(
             rows.select(*self.keys, self._position.alias("_cut"))
             .sample(step / slice_rows, seed=0)
             .withColumn("_before", rank - 1)
             .where((F.col("_before") > 0) & (F.col("_before") % step == 0))
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-            .toArrow()
         )
-        if cuts.num_rows == 0:
-            return None, 0
-        return spark.createDataFrame(cuts), max(len(of_key) for of_key in cuts["_cuts"])
+
+    def _measure_cuts(self) -> tuple[int, bool]:
+        """The most cuts that any key has, and whether all cuts are small enough to broadcast."""
+        if self._cuts is None:
+            return 0, True
+        each = self._cuts.select(*self.keys, F.size("_cuts").alias("_count"), F.explode("_cuts"))
+        most, broadcasts = each.agg(F.max("_count"), broadcasts_needed()).first()
+        return most or 0, broadcasts <= 1
 
     def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         sliced = self.with_slice(rows)
@@ -178,10 +185,43 @@ class Timeline:
 
         hot_slices = sliced.where(F.isnotnull("_slice")).groupBy(*slice_key)
         carries = hot_slices.agg(*summaries).withColumns(carried)
-        joined = sliced.join(F.broadcast(carries), slice_key, "left").withColumns(results)
+        # The window needs the same shuffle as this join, so a broadcast would save nothing.
+        joined = sliced.join(carries, slice_key, "left").withColumns(results)
         return joined.select(*dict.fromkeys([*rows.columns, *scans]))
 
 
+def as_of(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tiebreak: str,
+    *,
+    wanted: Column,
+    offered: Column,
+    name: str,
+    like: DataFrame | None = None,
+    **scans: Scan,
+) -> DataFrame:
+    """The ``wanted`` rows, each with the last ``offered`` value of its key at no later ``time``.
+
+    Rows whose ``offered`` is null offer nothing; among offers of the same time the highest
+    ``tiebreak`` wins. A row may both offer and want. To match two tables, pass their union. This
+    is one sort and no pairing of rows, and backward-looking ``scans`` over the wanted rows can
+    share that sort. ``like`` is as for ``Timeline``.
+    """
+    wants = F.col("_wants")
+    sample = (rows if like is None else like).withColumn("_wants", F.hash(tiebreak) > 0)
+    timeline = Timeline(keys, [time, "_wants", tiebreak], sample)
+
+    roles = (
+        rows.withColumn("_wants", F.explode(F.lit([False, True])))
+        .where(F.when(wants, wanted).otherwise(offered.isNotNull()))
+        .withColumn(name, F.when(~wants, offered))
+    )
+    of_wanted = {key: replace(scan, value=F.when(wants, scan.value)) for key, scan in scans.items()}
+    return timeline.scan(roles, **{name: latest(name)}, **of_wanted).where(wants).drop("_wants")
+
+
 def _slice_rows(spark: SparkSession, total: int) -> int:
     wanted = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

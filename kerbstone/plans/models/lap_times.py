@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from kerbstone.functions.readings import lap_time, positive
 from kerbstone.functions.times import SECOND_MS, period_number
 from kerbstone.model.keys import USER_SESSION
-from kerbstone.operators.joins import as_of, lookup
+from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import stack
+from kerbstone.operators.timeline import as_of
 from kerbstone.plans.racing.laps import LAP, laps
 from kerbstone.plans.racing.samples import at_first, at_last, in_sessions, session_setups
 from kerbstone.session import checkpoint, output_folder

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import ColumnOrName
 from kerbstone.functions.text import non_empty
 from kerbstone.model.keys import EVENT_KEY, EVENT_ORDER, SESSION, USER_SESSION
-from kerbstone.operators.joins import as_of
 from kerbstone.operators.rows import first_per_key
-from kerbstone.operators.timeline import Scan, Timeline
+from kerbstone.operators.timeline import Scan, Timeline, as_of
 
 
 def in_sessions(events: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import timeline
-from kerbstone.operators.joins import as_of, lookup, measured
-from kerbstone.operators.timeline import Timeline
+from kerbstone.operators.joins import lookup, measured
+from kerbstone.operators.timeline import Timeline, as_of
 from kerbstone.session import setting
 from tests.builders import rows_of, values_of
 
@@ -132,6 +132,17 @@ def test_a_summary_is_broadcast_only_within_the_limit(spark, monkeypatch, limit,
     assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_cuts_of_too_many_bytes_are_joined_without_a_broadcast(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr("kerbstone.operators.joins.MAX_BROADCAST_BYTES", 10_000)
+    rows = spark.range(300).selectExpr("id", "repeat(string(id % 2), 5000) AS key")
+    with setting(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "-1"):
+        order = Timeline(["key"], ["id"], like=rows)
+        numbered = order.scan(rows, number=timeline.row_number()).drop("key")
+        assert sorted(numbered.collect()) == [(i, i // 2 + 1) for i in range(300)]
+    assert order.is_sliced
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_frame_has_nothing_to_scan(spark, tiny_slices):
     rows = spark.range(0).withColumn("key", F.col("id"))
     scanned = Timeline(["key"], ["id"], like=rows).scan(rows, number=timeline.row_number())
