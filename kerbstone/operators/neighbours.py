@@ -3,6 +3,7 @@
 Each group is split at medians into cells of bounded size. A point is compared with its own cell
 first, and after that only with cells whose bounding box is nearer than its k-th neighbour so far.
 Cells and boxes live in a few guiding dimensions, while distances are those of the whole vectors.
+The boxes are measured, and broadcast in as many pages as their size calls for.
 """
 
 from __future__ import annotations
@@ -16,15 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import collect_bounded
+from kerbstone.operators.joins import broadcasts_needed, lookup
 from kerbstone.session import checkpoint
 
 CELL = ("group", "cell")
 
-# The boxes of split groups are broadcast; this many serve some hundred million points.
-MAX_BOXES = 2**19
-
 MAX_SPLITS_PER_PASS = 3
 CELLS_PER_PASS_GROWTH = 16
 DISTANCES_PER_STEP = 2**20
@@ -47,18 +44,19 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 1024) -> Data
     found = _best(_search(points.withColumn("share", F.lit(0)), candidates, F.lit(0), k), k)
 
     split_groups = points.where("cell <> 0")
-    boxes = _boxes(split_groups.where("is_candidate"), dimensions or 1)
-    shared_boxes = points.sparkSession.sparkContext.broadcast(boxes)
-    ranks = range(CELLS_PER_PASS_GROWTH)
-    while any(len(cells) > ranks.start for cells, *_ in boxes.values()):
-        found = checkpoint(found)
-        radii = found.where(F.col("place") == k).selectExpr("id", "distance AS radius")
-        visits = checkpoint(_visits(split_groups.join(radii, "id", "left"), shared_boxes, ranks))
-        if visits.isEmpty():
-            break
-        nearer = _search_in_shares(visits, candidates, cell_size, k)
-        found = _best(found.drop("place").unionByName(nearer), k)
-        ranks = range(ranks.stop, ranks.stop * CELLS_PER_PASS_GROWTH)
+    for boxes in _pages_of_boxes(split_groups.where("is_candidate"), dimensions or 1):
+        shared = points.sparkSession.sparkContext.broadcast(boxes)
+        ranks = range(CELLS_PER_PASS_GROWTH)
+        while any(len(cells) > ranks.start for cells, *_ in boxes.values()):
+            found = checkpoint(found)
+            radii = found.where(F.col("place") == k).selectExpr("id", "distance AS radius")
+            visits = checkpoint(_visits(split_groups.join(radii, "id", "left"), shared, ranks))
+            if visits.isEmpty():
+                break
+            nearer = _search_in_shares(visits, candidates, cell_size, k)
+            found = _best(found.drop("place").unionByName(nearer), k)
+            ranks = range(ranks.stop, ranks.stop * CELLS_PER_PASS_GROWTH)
+        shared.unpersist()
     return found
 
 
@@ -91,18 +89,23 @@ def _split_cells(points: DataFrame, cell_size: int, dimensions: int) -> DataFram
         points = checkpoint(moved.drop("splits"))
 
 
-def _boxes(candidates: DataFrame, dimensions: int) -> dict[str, list[np.ndarray]]:
+def _pages_of_boxes(candidates: DataFrame, dimensions: int) -> Iterator[dict[str, list]]:
     """Per group: its cells, their lower and upper bounds, and the owners of those that have one."""
     coordinates = [F.col("guide")[axis] for axis in range(dimensions)]
-    cells = candidates.groupBy(*CELL).agg(
-        F.array(*map(F.min, coordinates)),
-        F.array(*map(F.max, coordinates)),
-        F.when(F.min("owner") == F.max("owner"), F.min("owner")),
+    cells = checkpoint(
+        candidates.groupBy(*CELL).agg(
+            F.array(*map(F.min, coordinates)).alias("low"),
+            F.array(*map(F.max, coordinates)).alias("high"),
+            F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("sole_owner"),
+        )
     )
-    by_group = defaultdict(list)
-    for group, *box in sorted(collect_bounded(cells, MAX_BOXES, "cells")):
-        by_group[group].append(box)
-    return {group: list(map(np.array, zip(*boxes))) for group, boxes in by_group.items()}
+    pages = cells.agg(broadcasts_needed()).first()[0]
+    for page in range(pages):
+        on_page = cells.where(F.pmod(F.xxhash64(*CELL), F.lit(pages)) == page)
+        by_group = defaultdict(list)
+        for group, *box in sorted(on_page.collect()):
+            by_group[group].append(box)
+        yield {group: list(map(np.array, zip(*boxes))) for group, boxes in by_group.items()}
 
 
 def _in_steps(frame: pd.DataFrame, distances_per_row: int) -> Iterator[pd.DataFrame]:

@@ -41,7 +41,9 @@ def test_components_of_paths_stars_and_tangles(spark):
     assert rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))) == expected
 
 
-def test_nearest_neighbours_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 6000], ids=["one_page", "several_pages"])
+def test_nearest_neighbours_equal_comparing_all_pairs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("kerbstone.operators.joins.MAX_BROADCAST_BYTES", broadcast_bytes)
     random = np.random.default_rng(4)
     specs = [("wide", f"owner{i % 9}", random.normal(size=3)) for i in range(700)]
     specs += [("wide", "copier", np.zeros(3))] * 300
