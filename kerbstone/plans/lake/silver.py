@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import NO_PAYLOAD, payload_kind
 from kerbstone.functions.times import utc_date
 from kerbstone.model.keys import EVENT_KEY
 from kerbstone.model.pages import PAGE_KINDS
-from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import first_per_key
+from kerbstone.operators.rows import first_per_key, stack
 from kerbstone.plans.ingest.windows import with_fallback_ids
 from kerbstone.session import checkpoint, output_folder
-from kerbstone.sources.sinks import Snapshots, partitioned
+from kerbstone.sources.sinks import Snapshots, appender
 from kerbstone.sources.tables import read_table
 
+# A day is written in lots of this many consecutive delivery numbers.
+DELIVERIES_PER_LOT = 2**19
+
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event's first delivery without its payload, with ``payload_kind`` and its ``copies``.
@@ -30,31 +32,48 @@ def first_deliveries(events: DataFrame) -> DataFrame:
         }
     ).drop(*(kind.column for kind in PAGE_KINDS))
     firsts = first_per_key(headers, [*EVENT_KEY, "apart"], ["record_id"], copies=F.count("*"))
-    times = {"event_ts": F.timestamp_millis("event_time"), "event_date": utc_date("event_time")}
-    return with_fallback_ids(firsts).withColumns(times).drop("apart")
+    return _as_stored(firsts).drop("apart")
 
 
 def silver_tables(events: DataFrame, firsts: DataFrame) -> dict[str, DataFrame]:
-    """A flat table per payload kind, and ``without_payload``.
+    """A flat table per payload kind, and ``without_payload``, each laid out for writing by day.
 
-    Payloads are joined to the chosen deliveries afterwards. Each table thus reads only its own
-    payload column, and the payloads stay out of the sorting that finds the copies.
+    A table reads only its own payload column, and the payloads stay out of the sorting that finds
+    the copies. They are shuffled once, into the lots that become files, and meet the numbers of the
+    chosen deliveries there.
     """
-    tables = {"without_payload": firsts.where(F.col("payload_kind") == NO_PAYLOAD)}
+    deliveries = _as_stored(events.withColumn("payload_kind", payload_kind()))
+    headers = firsts.drop("copies").columns
+    same_delivery = Window.partitionBy("event_date", "lot", "record_id")
+    bare = firsts.where(F.col("payload_kind") == NO_PAYLOAD)
+    tables = {"without_payload": bare.hint("rebalance", "event_date")}
     for kind in PAGE_KINDS:
-        payloads = events.where(F.isnotnull(kind.column)).select("record_id", kind.column)
-        chosen = firsts.where(F.col("payload_kind") == kind.column)
-        joined = lookup(payloads, chosen, "record_id", "inner")
-        tables[kind.column] = joined.select(*firsts.columns, f"{kind.column}.*")
+        is_of_kind = F.col("payload_kind") == kind.column
+        payloads = deliveries.where(is_of_kind).select(*headers, kind.column)
+        chosen = firsts.where(is_of_kind).select("event_date", "record_id", "copies")
+        tables[kind.column] = (
+            stack([payloads, chosen])
+            .withColumn("lot", F.expr(f"record_id div {DELIVERIES_PER_LOT}"))
+            .repartition("event_date", "lot")
+            .withColumn("copies", F.max("copies").over(same_delivery))
+            .where(is_of_kind & F.isnotnull("copies"))
+            .select(*firsts.columns, f"{kind.column}.*")
+        )
     return tables
 
 
+def _as_stored(deliveries: DataFrame) -> DataFrame:
+    times = {"event_ts": F.timestamp_millis("event_time"), "event_date": utc_date("event_time")}
+    return with_fallback_ids(deliveries).withColumns(times)
+
+
 def build_silver(events: DataFrame, target: str) -> tuple[Snapshots, DataFrame]:
     """Write the ``silver_tables``; return where they are, and the ``first_deliveries``."""
     firsts = checkpoint(first_deliveries(events))
     silver = Snapshots(events.sparkSession, f"{target}/silver")
     tables = silver_tables(events, firsts).items()
-    silver.commit(**{name: partitioned(rows, ["event_date"]).parquet for name, rows in tables})
+    writers = {name: appender(rows).partitionBy("event_date").parquet for name, rows in tables}
+    silver.commit(**writers)
     return silver, firsts
 
 

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from kerbstone.plans.lake.silver import first_deliveries
+from kerbstone.plans.lake.silver import first_deliveries, silver_tables
 from kerbstone.plans.racing.laps import laps
 from kerbstone.queries import QUERIES
-from kerbstone.session import setting
+from kerbstone.session import checkpoint, setting
 from kerbstone.settings import ConsumerSettings
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming.consumer import TopicStream
-from tests.builders import message
+from tests.builders import message, rows_of
 
 PAYLOAD_FIELDS_READ = {
     "session_car_specs": {"CarModel"},
@@ -52,6 +52,15 @@ def test_finding_copies_reads_one_field_per_payload(spark, sample_dir):
     assert payload_fields_in(final_plan(firsts)) == {"PacketID", "NumberOfSessions"}
 
 
+def test_payloads_reach_silver_in_one_shuffle_and_without_a_broadcast(spark, sample_dir):
+    events = read_table(spark, sample_dir, "telemetry_events")
+    firsts = checkpoint(first_deliveries(events))
+    physics = silver_tables(events, firsts)["physics"]
+    assert final_plan(physics).count("Exchange") == 1
+    chosen = firsts.where("payload_kind = 'physics'")
+    assert rows_of(physics, *firsts.columns) == rows_of(chosen)
+
+
 @pytest.mark.parametrize("name", ["track_speed_profile", "tyre_operating_ranges"])
 def test_samples_that_are_used_twice_are_read_once(spark, sample_dir, tiny_slices, name):
     assert final_plan(QUERIES[name](spark, sample_dir)).count("FileScan") == 1
