@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import plus_hours
-from kerbstone.operators.joins import lookup
+from kerbstone.operators.joins import lookup, measured
 from kerbstone.operators.rows import last_per_key
 from kerbstone.plans.accounts.credentials import Policy
 from kerbstone.plans.accounts.logins import accepted, decide_logins
@@ -49,8 +49,10 @@ class ActiveLogins(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         accounts = read_table(self.spark, self.data_dir, "app_users")
         logins = checkpoint(accepted(decide_logins(batch, accounts)).select(*LOGIN))
-        used = logins.select("machine_uid").distinct()
-        rivals = logins.unionByName(self._machines.read(batch_id - 1).join(used, "machine_uid"))
+        # Spark applies a broadcast semi-join at the scan, so other machines are never shuffled.
+        used = measured(logins.select("machine_uid").distinct())
+        before = self._machines.read(batch_id - 1).join(used, "machine_uid", "left_semi")
+        rivals = checkpoint(logins.unionByName(before))
         holders = last_per_key(rivals, ["machine_uid"], MOMENT)
         self._machines.upsert(holders, batch_id)
 
