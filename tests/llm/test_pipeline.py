@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
@@ -39,6 +40,33 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
 
 
+ODD_ROWS = [
+    *((i, text, None, "en") for i, text in enumerate(ODD_TEXTS)),
+    *[(10, prose(10), "site", None)] * 2,
+    (None, prose(11), None, None),
+    (None, None, None, None),
+]
+ALL_IDS = [row[0] for row in ODD_ROWS]
+IDS_AFTER = {
+    "quality_rules": [10, 10, None],
+    "near_duplicates": [*range(len(ODD_TEXTS)), 10, None, None],
+    "personal_data": ALL_IDS,
+    "mixing": ALL_IDS,
+    "packing": ALL_IDS,
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path, name, stage):
+    documents = with_clashes(frame(spark, ODD_ROWS)).withColumn("n_chars", F.lit(None).cast("long"))
+    result = stage(spark, documents, str(tmp_path)).collect()
+    if name == "packing":
+        result = [piece for piece in result if piece.start == 0]
+    else:
+        assert set(result) <= set(documents.collect())
+    assert Counter(row.doc_id for row in result) == Counter(IDS_AFTER[name])
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).count() == 0
