@@ -29,9 +29,10 @@ from kerbstone.session import checkpoint
 WIDENING = 1.1
 MIN_SAMPLES_PER_LEAF = 16
 
-_ROUTED = "shard int, query_id long, query array<double>, leaves array<int>"
+_ROUTED = "first int, shards int, query_id long, query array<double>, leaves array<int>"
 _FOUND = "query_id long, vec_id long, score double, leaf int"
 _QUERIES_AT_ONCE = 256
+_ROUTED_VALUES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,8 @@ class IndexSettings:
     calibration_queries: int = 256
     shard_rows: int = 8192
     block_queries: int = 8192
+    # A task sends about this many copies of queries on their way, one to each shard they visit.
+    trips_per_task: int = 2**17
 
 
 @dataclass(frozen=True)
@@ -129,13 +132,17 @@ class VectorIndex:
     def _nearest(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """Search with so many leaf ``visits``; shards meet their queries in bounded blocks."""
         route = partial(_route, self.tree, self._homes, visits, k)
-        routed = checkpoint(queries.mapInArrow(route, _ROUTED))
+        routed = checkpoint(self._spread(queries, visits).mapInArrow(route, _ROUTED))
         per_shard = F.ceil(F.count("*") / self.settings.block_queries).alias("blocks")
-        blocks = measured(routed.groupBy("shard").agg(per_shard))
-        asked = routed.join(blocks, "shard").selectExpr(
-            "shard", "pmod(xxhash64(query_id), blocks) AS block", "query_id", "query", "leaves"
+        blocks = measured(routed.groupBy("first").agg(per_shard))
+        asked = routed.join(blocks, "first").selectExpr(
+            "explode(sequence(first, first + shards - 1)) AS shard",
+            "pmod(xxhash64(query_id), blocks) AS block",
+            "query_id",
+            "query",
+            "leaves",
         )
-        filed = self._rows.join(blocks.toDF("home", "copies"), "home").selectExpr(
+        filed = self._rows.join(blocks.toDF("first", "copies"), "first").selectExpr(
             "home", "explode(sequence(0L, copies - 1)) AS copy", "vec_id", "embedding", "leaf"
         )
         found = (
@@ -146,6 +153,14 @@ class VectorIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
+    def _spread(self, queries: DataFrame, visits: int) -> DataFrame:
+        """Share out queries by the shards that they will visit, which grow with the index."""
+        shards = max((home.shards.stop for home in self._homes.values()), default=0)
+        count = queries.count()
+        trips = count * shards * min(1, visits / max(1, len(self._homes)))
+        tasks = min(count, math.ceil(max(count, trips) / self.settings.trips_per_task))
+        return queries.repartition(max(1, tasks), "vec_id")
+
 
 @dataclass(frozen=True)
 class _Home:
@@ -163,7 +178,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _lay_out(sizes: Iterable[tuple[int, int]], shard_rows: int) -> dict[int, _Home]:
-    """Fill shards with consecutive leaves; a leaf that is too large is dealt over several."""
+    """Fill shards with consecutive leaves; a leaf that is too large gets several to itself."""
     homes, shard, filled = {}, 0, 0
     for leaf, rows in sizes:
         if filled and filled + rows > shard_rows:
@@ -193,33 +208,47 @@ def _route(
     k: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A row per query and shard, with the leaves to visit there."""
+    """A row per query and run of shards, with the leaves to visit there.
+
+    The shards of a large leaf are named by one row, so a route is never larger than the tree.
+    """
 
-    def leaves_by_shard(query: np.ndarray) -> dict[int, list[int]]:
-        by_shard, candidates = defaultdict(list), 0
+    def route_of(query: np.ndarray) -> dict[range, list[int]]:
+        route, candidates = defaultdict(list), 0
         for number, leaf in enumerate(_visits(tree, homes, query), 1):
-            for shard in homes[leaf].shards:
-                by_shard[shard].append(leaf)
+            route[homes[leaf].shards].append(leaf)
             candidates += homes[leaf].rows
             if number >= visits and candidates > k:
                 break
-        return by_shard
+        return route
 
     for batch in batches:
-        for first in range(0, len(batch), _QUERIES_AT_ONCE):
-            block = batch.slice(first, _QUERIES_AT_ONCE)
-            routes = [leaves_by_shard(query) for query in _matrix(block["embedding"])]
-            sent = block.take(np.repeat(np.arange(len(block)), [len(route) for route in routes]))
-            shards = [shard for route in routes for shard in route]
-            leaves = [of_shard for route in routes for of_shard in route.values()]
-            yield pa.record_batch(
-                {
-                    "shard": pa.array(shards, pa.int32()),
-                    "query_id": sent["vec_id"],
-                    "query": sent["embedding"].cast(pa.list_(pa.float64())),
-                    "leaves": pa.array(leaves, pa.list_(pa.int32())),
-                }
-            )
+        stops, values = [], 0
+        for row, query in enumerate(_matrix(batch["embedding"])):
+            for shards, leaves in route_of(query).items():
+                stops.append((row, shards, leaves))
+                values += len(query) + len(leaves)
+                if values >= _ROUTED_VALUES_AT_ONCE:
+                    yield _routed_batch(batch, stops)
+                    stops, values = [], 0
+        if stops:
+            yield _routed_batch(batch, stops)
+
+
+def _routed_batch(
+    queries: pa.RecordBatch, stops: list[tuple[int, range, list[int]]]
+) -> pa.RecordBatch:
+    rows, runs, leaves = zip(*stops)
+    sent = queries.take(pa.array(rows))
+    return pa.record_batch(
+        {
+            "first": pa.array([shards.start for shards in runs], pa.int32()),
+            "shards": pa.array([len(shards) for shards in runs], pa.int32()),
+            "query_id": sent["vec_id"],
+            "query": sent["embedding"].cast(pa.list_(pa.float64())),
+            "leaves": pa.array(leaves, pa.list_(pa.int32())),
+        }
+    )
 
 
 def _scan_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:

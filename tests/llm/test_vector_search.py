@@ -1,6 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kerbstone.llm import vector_search
+from kerbstone.llm.kmeans_tree import KMeansTree
 from kerbstone.llm.vector_search import IndexSettings, VectorIndex
 from tests.llm.corpus import frame, with_clashes
 
@@ -13,7 +16,9 @@ def test_recall_is_reached_with_a_part_of_the_leaves_and_ties_go_to_small_ids(sp
     points = (points + luck.normal(size=points.shape)).astype(np.float32)
     points[::3] = points[0]
     vectors = frame(spark, enumerate(points), VECTORS)
-    small = IndexSettings(4, 32, 16_000, calibration_queries=60, shard_rows=300, block_queries=20)
+    small = IndexSettings(
+        4, 32, 16_000, calibration_queries=60, shard_rows=300, block_queries=20, trips_per_task=200
+    )
     index, queries = VectorIndex(vectors, small), vectors.where("vec_id % 10 = 0")
 
     calibration = index.calibrate(queries)
@@ -33,6 +38,20 @@ def test_recall_is_reached_with_a_part_of_the_leaves_and_ties_go_to_small_ids(sp
     assert hits / 3000 >= 0.93
 
 
+def test_routes_stay_small_however_many_vectors_the_leaves_hold():
+    points = np.random.default_rng(0).normal(size=(2000, 64))
+    tree = KMeansTree.fit(points, branching=8, leaf_size=16)
+    homes = vector_search._lay_out([(leaf, 10**9) for leaf in tree.leaves], shard_rows=8192)
+    queries = pa.record_batch({"vec_id": range(256), "embedding": list(points[:256])})
+
+    routed = list(vector_search._route(tree, homes, len(homes), 10, [queries]))
+    assert len(routed) > 1
+    assert max(batch.nbytes for batch in routed) < 10 * 2**20
+    assert sum(map(len, routed)) == 256 * len(homes)
+    trips = sum(sum(batch["shards"].to_pylist()) for batch in routed)
+    assert trips == 256 * homes[tree.leaves[-1]].shards.stop
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1, 0]), (1, [1, 2]), (1, [1, 2]), (2, [1, -2]), (3, [4, 4]), (3, [5, 5])]
     broken = [None, [], [0, 0], [1, None], [1, np.nan], [-np.inf, 1], [1, 1, 1]]
