@@ -16,14 +16,26 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.expressions import any_of, constant, let, located_matches
+from kerbstone.llm.expressions import any_of, constant, let, located_matches, replace_spans
 from kerbstone.llm.frames import bounded_sample
 from kerbstone.session import checkpoint
 
-# A value of eight or more characters that is assigned to something, or any token of twenty or more.
-CANDIDATE_PATTERN = (
-    r"""(?<![\w+/-])(?:(?=[^\s"',;]{8})(?<=[:=] ?["']?)(?!//|=)[^\s"',;]++|[\w+/-]{20,}+={0,2})"""
+_KEY_LABEL = "[A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+_CANDIDATES = (
+    # A private key in its armour, over all its lines.
+    rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}",
+    # A JSON web token, with all three parts.
+    r"eyJ[\w-]++\.[\w-]++\.[\w-]++",
+    # The password in a URL, however short.
+    r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)",
+    # Any other value of eight or more characters that is assigned to something.
+    r"""(?=[^\s"',;]{8})(?<=[:=]>?[ \t]{0,16}["']?)(?!//|[=>]|[\w+]++://[^\s:/@]*+:[^\s/@]++@)"""
+    r"""[^\s"',;]++""",
+    # Any token of twenty or more.
+    r"[\w+/-]{20,}+={0,2}",
 )
+CANDIDATE_PATTERN = rf"(?<![\w+/-])(?:{'|'.join(_CANDIDATES)})"
+PLACEHOLDER = "[SECRET]"
 
 # Words that are common in identifiers and placeholders.
 DICTIONARY = """
@@ -49,10 +61,9 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     ``before`` and ``after`` it. Texts are searched whole; null and empty ones have no candidates.
     Ids and paths may be null, a repeated row repeats its findings, and other columns are ignored.
     """
-    origin = (F.col(path) if path else F.lit(None)).cast("string").alias("path")
     # An inner generator would make Spark search a second time, for a filter.
     matches = F.inline_outer(located_matches(F.col("text"), CANDIDATE_PATTERN))
-    return documents.select("doc_id", origin, matches).where(F.isnotnull("value"))
+    return documents.select("doc_id", _path(path).alias("path"), matches).where(F.isnotnull("value"))
 
 
 @dataclass(frozen=True)
@@ -92,14 +103,14 @@ class SecretForest:
         terms = _telling_terms(examples, share, max_terms)
         # Bagging draws by position, so the bounded sample is put into a fixed order.
         ordered = examples.repartition(1).sortWithinPartitions(*examples.columns)
-        features = array_to_vector(_features(dictionary, terms)).alias("features")
+        features = array_to_vector(_features(_finding(), dictionary, terms)).alias("features")
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0
         ).fit(checkpoint(ordered.select(features, "label")))
         return cls(dictionary, terms, *_flattened(forest.toDebugString), depth)
 
-    def score(self) -> Column:
-        """For a row of ``find_candidates``, the share of the trees that take it for a secret."""
+    def score(self, finding: Column) -> Column:
+        """For a struct of ``FINDING_COLUMNS``, the share of the trees that take it for a secret."""
         nodes = constant(self.nodes, _NODES)
 
         def vote(features: Column) -> Column:
@@ -114,7 +125,7 @@ class SecretForest:
                 lambda votes, root: votes + F.aggregate(levels, nodes[root], descend).vote,
             )
 
-        return let(_features(self.dictionary, self.terms), vote) / len(self.roots)
+        return let(_features(finding, self.dictionary, self.terms), vote) / len(self.roots)
 
 
 def scan_secrets(
@@ -132,19 +143,43 @@ def scan_secrets(
         "end",
         F.expr("left(value, least(4, length(value) div 5))").alias("hint"),
         F.sha2("value", 256).alias("sha256"),
-        forest.score().alias("score"),
+        forest.score(_finding()).alias("score"),
     )
     return scored.withColumn("is_secret", scored.score >= threshold)
 
 
-def _features(dictionary: Sequence[str], terms: Sequence[str]) -> Column:
-    length = F.length("value")
+def redact_secrets(
+    documents: DataFrame, forest: SecretForest, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """``documents`` with a ``PLACEHOLDER`` in ``text`` for each secret of ``scan_secrets``.
+
+    All rows and all other columns stay as they are, and so do null and empty texts.
+    """
+
+    def is_secret(match: Column) -> Column:
+        return forest.score(match.withField("path", _path(path))) >= threshold
+
+    text = F.col("text")
+    secrets = F.filter(located_matches(text, CANDIDATE_PATTERN), is_secret)
+    return documents.withColumn("text", replace_spans(text, secrets, lambda _: F.lit(PLACEHOLDER)))
+
+
+def _path(column: str | None) -> Column:
+    return (F.col(column) if column else F.lit(None)).cast("string")
+
+
+def _finding() -> Column:
+    return F.struct(*FINDING_COLUMNS)
+
+
+def _features(finding: Column, dictionary: Sequence[str], terms: Sequence[str]) -> Column:
+    length = F.length(finding.value)
 
     def covered_by(pattern: str) -> Column:
-        return 1 - F.length(F.regexp_replace("value", pattern, "")) / length
+        return 1 - F.length(F.regexp_replace(finding.value, pattern, "")) / length
 
     def rate_of(pattern: str) -> Column:
-        return F.regexp_count("value", F.lit(pattern)) / length
+        return F.regexp_count(finding.value, F.lit(pattern)) / length
 
     of_value = F.array(
         length.cast("double"),
@@ -161,16 +196,17 @@ def _features(dictionary: Sequence[str], terms: Sequence[str]) -> Column:
     )
     known = constant(terms, "array<string>")
     of_surroundings = let(
-        _terms(), lambda own: F.transform(known, lambda t: F.array_contains(own, t).cast("double"))
+        _terms(finding),
+        lambda own: F.transform(known, lambda term: F.array_contains(own, term).cast("double")),
     )
     return F.concat(of_value, of_surroundings)
 
 
-def _terms() -> Column:
+def _terms(finding: Column) -> Column:
     """The words of a finding's path, the two before it and the one after it, each with its role."""
 
     def words(column: str) -> Column:
-        text = F.coalesce(column, F.lit(""))
+        text = F.coalesce(finding[column], F.lit(""))
         found = F.regexp_extract_all(text, F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{column}:"), F.lower(word)))
 
@@ -182,7 +218,7 @@ def _telling_terms(examples: DataFrame, secret_share: float, limit: int) -> list
     """The terms whose findings depart most significantly from the overall share of secrets."""
     surplus = F.sum("label") - secret_share * F.count("*")
     ranked = (
-        examples.select("label", F.explode(_terms()).alias("term"))
+        examples.select("label", F.explode(_terms(_finding())).alias("term"))
         .groupBy("term")
         .agg((F.abs(surplus) / F.sqrt(F.count("*"))).alias("significance"))
         .orderBy(F.desc("significance"), "term")

@@ -1,11 +1,18 @@
 import random
 import re
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbstone.llm.secret_scan import DICTIONARY, SecretForest, find_candidates, scan_secrets
+from kerbstone.llm.secret_scan import (
+    DICTIONARY,
+    SecretForest,
+    find_candidates,
+    redact_secrets,
+    scan_secrets,
+)
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, with_clashes
 
 
@@ -60,6 +67,43 @@ def test_odd_rows(spark, forest):
     assert scan_secrets(frame(spark, []), forest).count() == 0
 
 
+def test_credentials_are_found_whole_in_any_usual_notation(spark):
+    # All of these credentials are made up.
+    body = "Proc-Type: 4,ENCRYPTED\n\n" + "bWFkZSB1cCBmb3IgYSB0ZXN0\n" * 5000 + "ZW5k=="
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+    cases = [
+        ("the key:\n{}\nends here", key),
+        ("Bearer {} expires", "eyJtYWRlIjoidXAifQ.e30.bm90LXJlYWw"),
+        ("open postgres://app:{}@db.example/app", "s3;cr"),
+        ('url = "redis://:{}@cache.example"', "pw1"),
+        ("'password' => '{}',", "k9x2m4q7"),
+        ('password   =\t  "{}"', "k9x2m4q7"),
+    ]
+    rows = [(i, layout.format(value)) for i, (layout, value) in enumerate(cases)]
+    unending = [(9, "-----BEGIN PRIVATE KEY----- a - " * 20_000), (9, "a://b:c " * 50_000)]
+    found = find_candidates(frame(spark, rows + unending)).select("doc_id", "value")
+    assert sorted(found.collect()) == [(i, value) for i, (_, value) in enumerate(cases)]
+
+
+def test_redaction_replaces_just_what_the_scan_reports(spark, forest):
+    lines = made_up_files(3, 60)
+    joined = "😀\n".join(text for _, text, _ in lines)
+    rows = [*lines, (60, joined, "app/main"), *((i, t, None) for i, t in enumerate(ODD_TEXTS, 61))]
+    expected = {doc_id: text for doc_id, text, _ in rows}
+    reported = scan_secrets(frame(spark, rows), forest, "source").where("is_secret").collect()
+    for row in sorted(reported, key=lambda row: -row.start):
+        text = expected[row.doc_id]
+        expected[row.doc_id] = f"{text[: row.start]}[SECRET]{text[row.end :]}"
+    assert 30 <= expected[60].count("[SECRET]") < 60
+
+    documents = with_clashes(frame(spark, rows * 2))
+    redacted = redact_secrets(documents, forest, "source")
+    assert redacted.dtypes == documents.dtypes
+    assert not re.search("Python|Arrow|UDF|Exchange", plan_of(redacted))
+    assert Counter(row[:2] for row in redacted.collect()) == Counter([*expected.items()] * 2)
+    assert redact_secrets(frame(spark, []), forest).collect() == []
+
+
 def test_without_labels_nothing_is_dismissed(spark):
     untrained = SecretForest.train(labelled(spark, []))
     scan = scan_secrets(frame(spark, made_up_files(2, 6)), untrained)
