@@ -10,6 +10,9 @@ RECORD_END = b"\r\n\r\n"
 MAX_HEADER_BYTES = 2**24
 COPY_BYTES = 2**20
 
+# The white space around a field's value. Any other, such as a no-break space, is part of it.
+_PADDING = " \t\r\n"
+
 
 class DamagedArchive(ValueError):
     """The stream does not go on with a whole WARC record."""
@@ -30,10 +33,10 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
             raise DamagedArchive("a header does not end")
         text = line.decode(errors="replace")
         if name and text[0] in " \t":
-            fields[name] += f" {text.strip()}"
+            fields[name] += f" {text.strip(_PADDING)}"
         else:
             key, _, value = text.partition(":")
-            fields[name := key.strip().lower()] = value.strip()
+            fields[name := key.strip().lower()] = value.strip(_PADDING)
     return bytes(header + line), fields
 
 
