@@ -12,13 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import ColumnOrName
-from kerbstone.model.avro_schemas import AvroSchema, spark_type, type_name
+from kerbstone.model.avro_schemas import AvroSchema, null_branch, spark_type, type_name
 
 _FIXED_WIDTH = {"boolean": np.dtype("u1"), "float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_BRANCH_TAGS = (b"\x00", b"\x02")
 
 
 def encode_avro(datum: ColumnOrName, schema: AvroSchema) -> Column:
-    """The bytes of a value of ``spark_type(schema)``; null if there is a null anywhere in it."""
+    """The bytes of a value of ``spark_type(schema)``; null if it is incomplete.
+
+    Only an optional field that declares a default may be null.
+    """
 
     def encode(values: pa.Array) -> pa.Array:
         return _encode(values, schema)
@@ -35,11 +39,15 @@ def decode_avro(body: ColumnOrName, schema: AvroSchema) -> Column:
     return F.arrow_udf(decode, spark_type(schema))(body)
 
 
-def _encode(values: pa.Array, schema: AvroSchema) -> pa.Array:
+def _encode(values: pa.Array, schema: AvroSchema, has_default: bool = False) -> pa.Array:
+    if (null := null_branch(schema)) is not None:
+        held = _joined(_BRANCH_TAGS[1 - null], _encode(values, schema[1 - null]))
+        return pc.if_else(values.is_valid(), held, _BRANCH_TAGS[null]) if has_default else held
     kind = type_name(schema)
     if kind == "record":
         fields = zip(values.flatten(), schema["fields"], strict=True)
-        return _joined(*(_encode(column, field["type"]) for column, field in fields))
+        parts = (_encode(column, field["type"], "default" in field) for column, field in fields)
+        return _null_like(values, _joined(*parts))
     if kind == "array":
         counts = pc.list_value_length(values)
         items = _encode(values.flatten(), schema["items"])
@@ -107,6 +115,12 @@ class _Cursors:
         return values.take(pa.array(self.present.cumsum() - 1, mask=~sound))
 
     def _read(self, schema: AvroSchema, rows: np.ndarray) -> pa.Array:
+        if (null := null_branch(schema)) is not None:
+            branches = self._longs(rows)
+            held = branches == 1 - null
+            self.broken[rows] |= ~held & (branches != null)
+            values = self._read(schema[1 - null], rows[held])
+            return values.take(pa.array(held.cumsum() - 1, mask=~held))
         kind = type_name(schema)
         if kind == "record":
             columns = {field["name"]: self._read(field["type"], rows) for field in schema["fields"]}

@@ -25,6 +25,18 @@ def type_name(schema: AvroSchema) -> str | None:
     return name if isinstance(name, str) else None
 
 
+def null_branch(schema: AvroSchema) -> int | None:
+    """The place of "null" in a union of null and one other type; None for any other schema."""
+    names = list(map(type_name, schema)) if isinstance(schema, list) else []
+    is_optional = len(names) == 2 and names.count("null") == 1 and None not in names
+    return names.index("null") if is_optional else None
+
+
+def without_null(schema: AvroSchema) -> AvroSchema:
+    """The type that an optional value has when it is there; any other schema as it is."""
+    return schema if (null := null_branch(schema)) is None else schema[1 - null]
+
+
 def record_fields(schema: AvroSchema) -> dict[str, dict] | None:
     """A record's field declarations by name; None if the schema is no record."""
     if not isinstance(schema, dict) or type_name(schema) != "record":
@@ -39,6 +51,7 @@ def record_fields(schema: AvroSchema) -> dict[str, dict] | None:
 
 def spark_type(schema: AvroSchema) -> T.DataType | None:
     """The Spark type of the schema's values; None if it uses anything but the platform's types."""
+    schema = without_null(schema)
     if fields := record_fields(schema):
         types = {name: spark_type(field["type"]) for name, field in fields.items()}
         if None in types.values():

@@ -14,7 +14,7 @@ from kerbstone.functions.avro import decode_avro, encode_avro
 from kerbstone.functions.columns import quoted, sql_string
 from kerbstone.functions.envelopes import envelope_json, payload_json, payload_kind, to_finite_json
 from kerbstone.functions.text import utf8_text
-from kerbstone.model.avro_schemas import record_fields, spark_type
+from kerbstone.model.avro_schemas import record_fields, spark_type, without_null
 from kerbstone.model.pages import PAGE_KINDS, PageKind
 from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, PAYLOADS_DDL
 from kerbstone.operators.rows import stack
@@ -130,7 +130,7 @@ def _field_sql(field: dict, source: _Source | None) -> str | None:
     wanted = spark_type(field["type"])
     if source and isinstance(source.data_type, T.StructType) and isinstance(wanted, T.StructType):
         inner = {f.name: _Source(f"{source.path}.{f.name}", f.dataType) for f in source.data_type}
-        return _record_sql(record_fields(field["type"]), inner)
+        return _record_sql(record_fields(without_null(field["type"])), inner)
     options = []
     if source and _promotes(source.data_type, wanted):
         options.append(f"CAST({source.path} AS {wanted.simpleString()})")

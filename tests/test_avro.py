@@ -110,6 +110,45 @@ def test_the_avro_library_reads_what_is_encoded(spark):
     assert json.loads(record.toString()) == value
 
 
+def test_optional_values_are_written_and_read_as_by_the_avro_library(spark):
+    inner = record_of(note=["string", "null"], gear=["null", "int"])
+    inner["fields"][0]["default"] = ""
+    schema = record_of(part=["null", inner], laps=["null", array_of(["null", "long"])])
+    for field in schema["fields"]:
+        field["default"] = None
+    complete = [
+        {"part": None, "laps": None},
+        {"part": {"note": None, "gear": -1}, "laps": []},
+        {"part": {"note": "é", "gear": 0}, "laps": [7, 2**40]},
+    ]
+    incomplete = [None, {"part": {"note": "no gear"}}, {"laps": [None]}]
+    arrow_type = to_arrow_type(spark_type(schema))
+    bodies = through(spark, encode_avro, complete + incomplete, arrow_type, schema)
+    assert bodies[3:] == [None] * 3
+
+    avro = spark._jvm.org.apache.avro
+    reader = avro.generic.GenericDatumReader(avro.Schema.Parser().parse(json.dumps(schema)))
+    decoders = (avro.io.DecoderFactory.get().binaryDecoder(body, None) for body in bodies[:3])
+    assert [json.loads(reader.read(None, decoder).toString()) for decoder in decoders] == complete
+
+    # The last body is corrupted on purpose: it names a third branch.
+    foreign = [b"\x00\x02\x04\x00\x02\x06\x00", b"\x04\x00"]
+    decoded = through(spark, decode_avro, bodies[:3] + foreign, pa.binary(), schema)
+    assert decoded == [*complete, {"part": None, "laps": [None, 3]}, None]
+    assert through(spark, decode_avro, bodies[:1], pa.binary(), schema) == complete[:1]
+
+
+def test_a_schema_with_optional_fields_carries_events(spark, data):
+    fields = [
+        {"name": "Gear", "type": ["null", "int"], "default": None},
+        {"name": "Note", "type": ["null", "string"], "default": None},
+    ]
+    data.add("schema_registry", [registration(PHYSICS.topic, 1, fields)])
+    data.add("telemetry_events", [event(1, physics={"Gear": 3}), event(2, physics={"Gas": 1.0})])
+    with_gear, without = rows_of(avro_wire_round_trip(spark, data.path))
+    assert (with_gear[1], without[1], with_gear[2] - without[2]) == ("encoded", "encoded", 1)
+
+
 def test_broken_bodies_are_null_and_spoil_no_others(spark):
     schema = record_of(text="string", numbers=array_of("int"))
     # All but the first two are corrupted on purpose.
