@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
+from itertools import compress, count
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ class FileSystem:
         with ThreadPoolExecutor(CONCURRENT_CHECKS) as pool:
             return list(compress(distinct, pool.map(self.exists, distinct)))
 
+    def count_numbered(self, path_of: Callable[[int], str]) -> int:
+        """How many paths exist that are numbered from 0 without gaps; they are not listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self.exists(path_of(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, key=is_missing)
+
     def qualified(self, path: str) -> str:
         """``path`` with its scheme and host, as it means the same on every machine."""
         return self._store.makeQualified(self._path(path)).toString()

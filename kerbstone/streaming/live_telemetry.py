@@ -23,6 +23,9 @@ from kerbstone.sources.tables import stream_table
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
 
+# Folds of window summaries cover 8,000 batches at most, which is far longer than a window is open.
+WINDOW_FOLD_LEVELS = 3
+
 # The payload fields that make up a driver's state, with their column names.
 STATE_FIELDS = {
     "physics": {"SpeedKmh": "speed_kmh", "Fuel": "fuel"},
@@ -36,11 +39,20 @@ class LiveTable(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, name: str, aggregate: DataFrame, key: Sequence[str], target: str) -> None:
+    def __init__(
+        self,
+        name: str,
+        aggregate: DataFrame,
+        key: Sequence[str],
+        target: str,
+        fold_levels: int | None = None,
+    ) -> None:
         super().__init__(aggregate.sparkSession, target)
         self.name = name
         self.aggregate = aggregate
-        self.table = UpsertTable(self.spark, f"{target}/{name}", aggregate.schema.toDDL(), key)
+        self.table = UpsertTable(
+            self.spark, f"{target}/{name}", aggregate.schema.toDDL(), key, fold_levels=fold_levels
+        )
 
     def rows(self) -> DataFrame:
         return self.aggregate
@@ -63,7 +75,8 @@ def window_summaries(events: DataFrame, target: str) -> LiveTable:
             F.max(speed).alias("max_speed"),
         )
     )
-    return LiveTable("window_summaries", summaries, [*STREAM, "window_start"], target)
+    key = [*STREAM, "window_start"]
+    return LiveTable("window_summaries", summaries, key, target, WINDOW_FOLD_LEVELS)
 
 
 def _latest(payload: str) -> Column:

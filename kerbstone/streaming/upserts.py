@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,9 @@ class UpsertTable:
     A batch stores only the rows that it changes. Every 20th also folds in the 19 before it, every
     400th the 19 such folds before those, and so on. A row is thus rewritten only a logarithmic
     number of times, and a reader combines at most 19 folders per level.
+
+    Where keys keep coming and old ones seldom change, folding them again gains nothing. With
+    ``fold_levels`` no fold reaches further back than that many levels, however long the history.
     """
 
     def __init__(
@@ -31,18 +32,20 @@ class UpsertTable:
         schema: str,
         key: Sequence[str],
         order: Sequence[str] = ("batch_id",),
+        fold_levels: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = key
         self.order = order
+        self.fold_levels = fold_levels
         self._schema = f"{schema}, batch_id bigint"
         self._files = FileSystem(spark, path)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows. A repeated batch adds copies, which reading collapses."""
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if (span := _span(batch_id)) > 1:
+        if (span := self._span(batch_id)) > 1:
             earlier = self._stored(batch_id - 1, first=batch_id + 1 - span)
             rows = last_per_key(stack([rows, earlier]), self.key, self.order)
         appender(rows).parquet(self._folder(batch_id))
@@ -58,27 +61,20 @@ class UpsertTable:
         return f"{self.path}/{batch_id:012d}"
 
     def _last_batch(self) -> int:
-        """Batches are numbered without gaps, so the last is found without listing them."""
-
-        def is_missing(batch_id: int) -> bool:
-            return not self._files.exists(f"{self._folder(batch_id)}/{COMMIT_MARKER}")
-
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        return bisect_left(range(beyond), True, key=is_missing) - 1
+        return self._files.count_numbered(lambda n: f"{self._folder(n)}/{COMMIT_MARKER}") - 1
 
     def _stored(self, last: int, first: int = 0) -> DataFrame:
         folders = []
         while last >= first:
             folders.append(literal_path(self._folder(last)))
-            last -= _span(last)
+            last -= self._span(last)
         if not folders:
             return no_rows(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-
-def _span(batch_id: int) -> int:
-    """How many batches, up to and including this one, its folder stands for."""
-    span = 1
-    while (batch_id + 1) % (span * BATCHES_PER_FOLD) == 0:
-        span *= BATCHES_PER_FOLD
-    return span
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to and including this one, its folder stands for."""
+        level = 0
+        while level != self.fold_levels and (batch_id + 1) % BATCHES_PER_FOLD ** (level + 1) == 0:
+            level += 1
+        return BATCHES_PER_FOLD**level

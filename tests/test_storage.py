@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import UUID
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,17 @@ def test_a_fold_rewrites_recent_batches_and_not_the_history(spark, target, monke
     assert table.read().count() == 1005
 
 
+def test_with_limited_levels_no_batch_writes_more_as_the_history_grows(spark, target, monkeypatch):
+    monkeypatch.setattr(upserts, "BATCHES_PER_FOLD", 2)
+    table = upserts.UpsertTable(spark, target, "id bigint, seen int", ["id"], fold_levels=1)
+    for batch_id in range(20):
+        changes = spark.range(batch_id, batch_id + 2, 1, 1).withColumn("seen", F.lit(batch_id))
+        table.upsert(changes, batch_id)
+    written = [pq.read_table(f"{target}/{batch_id:012d}").num_rows for batch_id in range(20)]
+    assert written == [2, 3] * 10
+    assert rows_of(table.read()) == [(i, min(i, 19)) for i in range(21)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second
