@@ -1,0 +1,54 @@
+"""Which days of a producer's dead letters a retry still has to look at."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbstone.sources.filesystem import FileSystem, folder_name
+from kerbstone.sources.sinks import COMMIT_MARKER, AppendTable
+
+
+class OpenDays:
+    """The ``date`` partitions that may hold pending letters, as marker files in a numbered list.
+
+    A day is opened before its letters are written, and settled by starting a new list without it.
+    A crash can thus leave a day open needlessly, but never hide a letter.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._files = FileSystem(spark, path)
+
+    def names(self) -> list[str]:
+        return self._files.below(self._list(self._current()), "date=*")
+
+    def open(self, letters: DataFrame) -> None:
+        """Open the days of letters that are about to be written."""
+        self._mark(self._current(), _days_of(letters))
+
+    def read(self, table: AppendTable) -> DataFrame:
+        """What a table that is partitioned by ``date`` holds for the open days."""
+        return table.stored(self._files.existing(f"{table.path}/{day}" for day in self.names()))
+
+    def settle_all_but(self, pending: DataFrame) -> None:
+        """Leave only those days open on which some letters are still ``pending``."""
+        if (days := set(_days_of(pending))) != set(self.names()):
+            self._mark(self._current() + 1, [*days, COMMIT_MARKER])
+
+    def _list(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+    def _current(self) -> int:
+        return self._files.count_numbered(lambda n: f"{self._list(n + 1)}/{COMMIT_MARKER}")
+
+    def _mark(self, number: int, names: Iterable[str]) -> None:
+        for name in names:
+            self._files.mark(f"{self._list(number)}/{name}")
+
+
+def _days_of(letters: DataFrame) -> Iterator[str]:
+    days = letters.select(F.col("date").cast("string")).distinct()
+    return (f"date={folder_name(day)}" for (day,) in days.toLocalIterator())

@@ -52,7 +52,6 @@ class PublishingStream(StreamJob):
         self.settings = settings
         self.publisher = publisher
         self.journal = Journal(self.spark, settings.target)
-        self._buffered_when_clear = None
         self._next_report = time.monotonic()
 
     @abstractmethod
@@ -68,30 +67,26 @@ class PublishingStream(StreamJob):
             self.publish(batch, batch_id, partial(self.journal.record_batch, entry))
 
     def tend(self) -> None:
-        totals = self.journal.totals()
-        if totals["buffered"] != self._buffered_when_clear:
-            if self.publisher.dead_letters.read().isEmpty() or self._retry():
-                self._buffered_when_clear = totals["buffered"]
-            totals = self.journal.totals()
+        if self.publisher.open_days.names():
+            self._retry()
         if time.monotonic() >= self._next_report:
-            log.info("%s: %s", self.name, totals)
+            log.info("%s: %s", self.name, self.journal.totals())
             self._next_report = time.monotonic() + REPORT_SECONDS
 
     def delivery_status(self) -> DataFrame:
         """The journal's counters per run and topic."""
         return delivery_totals(self.journal.read(), "run_id", "topic")
 
-    def _retry(self) -> bool:
-        """Retry the pending letters, and tell whether none is left."""
-        # A retry may have been acknowledged, but not journalled, before a crash.
-        acknowledgements = self.publisher.acknowledgements
-        self.journal.record_acknowledged(acknowledgements.read())
+    def _retry(self) -> None:
+        """Retry the pending letters, and settle the days on which none is left."""
+        days, acknowledgements = self.publisher.open_days, self.publisher.acknowledgements
         self.publisher.refresh_registry()
         stuck = retry_own_letters(self.publisher).where(F.col("outcome") != "republished")
-        self.journal.record_acknowledged(acknowledgements.read())
-        if not (is_clear := stuck.isEmpty()):
+        # This also notes retries that were acknowledged, but not journalled, before a crash.
+        self.journal.record_acknowledged(days.read(acknowledgements))
+        if not stuck.isEmpty():
             self.journal.record_failed_retry(stuck, time.time_ns() // 1000)
-        return is_clear
+        days.settle_all_but(stuck)
 
 
 class PageStream(PublishingStream):

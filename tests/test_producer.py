@@ -191,6 +191,37 @@ def test_an_idle_producer_clears_its_backlog_and_journals_it(spark, data, target
     assert rows_of(report)[-1][1:] == (1, 1, 1, 1, 1, 0)
 
 
+def test_a_batch_and_its_retry_read_nothing_of_settled_days(spark, data, target, monkeypatch):
+    def event_on(day, record_id, **fields):
+        return b.event(record_id, **fields) | {"received_at": b.at(86_400 * day)}
+
+    def publish_through_an_outage(events):
+        data.add("telemetry_events", events)
+        with monkeypatch.context() as outage:
+            fail_topic(outage, PHYSICS.topic)
+            outage.setattr(stream, "tend", lambda: None)
+            stream.drain()
+        stream.tend()
+
+    data.add("schema_registry", b.full_registry())
+    stream = EventStream(spark, ProducerSettings(data.path, target))
+    publish_through_an_outage([event_on(day, day) for day in range(11)])
+    assert stream.publisher.open_days.names() == []
+
+    # All that was stored, but for the last day, is corrupted on purpose: reading it would fail.
+    last_day = f"date={b.at(86_400 * 10).date()}"
+    for file in Path(target).rglob("part-*.parquet"):
+        if file.parent.name != last_day:
+            file.write_bytes(b"not Parquet")
+
+    publish_through_an_outage([event_on(10, 11), event_on(11, 12, topic="stray")])
+    sent = spark.read.parquet(f"{target}/topics/{PHYSICS.topic}/{last_day}")
+    assert values_of(sent, "msg_offset") == [10, 11]
+    restarted = Publisher(spark, stream.settings)
+    assert restarted.open_days.names() == [f"date={b.at(86_400 * 11).date()}"]
+    assert values_of(restarted.pending_letters(), "sequence") == [12]
+
+
 def test_a_resumed_run_parses_only_its_new_user_files(spark, data):
     readings = [b.reading(i, 5 * i, b.user_file_text("ann", "ann")) for i in range(200)]
     data.add("stored_files", [*readings, b.reading(200, 1000, b.user_file_text("bob", "bob"))])
