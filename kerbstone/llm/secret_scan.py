@@ -110,7 +110,7 @@ class SecretForest:
         return cls(dictionary, terms, *_flattened(forest.toDebugString), depth)
 
     def score(self, finding: Column) -> Column:
-        """For a struct of ``FINDING_COLUMNS``, the share of the trees that take it for a secret."""
+        """For a struct of ``FINDING_COLUMNS``, the share of trees that take it for a secret."""
         nodes = constant(self.nodes, _NODES)
 
         def vote(features: Column) -> Column:

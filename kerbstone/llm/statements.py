@@ -1,6 +1,6 @@
 """Plain SQL for what the corpus queries return, in DuckDB's dialect.
 
-The statements ignore scale and share no code with the operators; the tests hold the queries to them.
+The statements ignore scale and share no code with the operators. Tests hold the queries to them.
 """
 
 # The columns of ``quality_verdicts`` that depend on a document alone.

@@ -49,7 +49,8 @@ def test_a_query_matches_its_statement(spark, folder, query, table, statement):
 def test_the_nearest_embeddings_of_the_sample_are_found(spark, large_sample_dir):
     vectors = queries.read_corpus_table(spark, large_sample_dir, "embeddings").toArrow()
     exact = """
-        SELECT q.vec_id, v.vec_id, list_distance(q.embedding::DOUBLE[], v.embedding::DOUBLE[]) AS gap
+        SELECT q.vec_id, v.vec_id,
+            list_distance(q.embedding::DOUBLE[], v.embedding::DOUBLE[]) AS gap
         FROM vectors q JOIN vectors v ON q.vec_id % 100 = 0 AND q.vec_id <> v.vec_id
         QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY gap, v.vec_id) <= 10
     """
