@@ -61,9 +61,10 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     ``before`` and ``after`` it. Texts are searched whole; null and empty ones have no candidates.
     Ids and paths may be null, a repeated row repeats its findings, and other columns are ignored.
     """
+    origin = _path(path).alias("path")
     # An inner generator would make Spark search a second time, for a filter.
     matches = F.inline_outer(located_matches(F.col("text"), CANDIDATE_PATTERN))
-    return documents.select("doc_id", _path(path).alias("path"), matches).where(F.isnotnull("value"))
+    return documents.select("doc_id", origin, matches).where(F.isnotnull("value"))
 
 
 @dataclass(frozen=True)
