@@ -9,6 +9,7 @@ domain and step is fetched.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -42,8 +43,8 @@ class Mixture:
     weights: Mapping[str, float]
     # The tokens of the mix, as a multiple of those of the corpus.
     size: float = 1.0
-    # No document is repeated more often than this, even if a target is then missed.
-    max_rate: float = 4.0
+    # An optional limit on repeats. All targets shrink together until the rarest domain fits it.
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 200
     seed: int = 0
@@ -57,7 +58,8 @@ class Mixture:
         named = {name: w for name, w in self.weights.items() if present.get(name)}
         per_weight = sum(present[name] for name in named) / (sum(named.values()) or 1)
         shares = {**present, **{name: weight * per_weight for name, weight in named.items()}}
-        return [self.size * tokens for tokens in shares.values()]
+        limits = [self.max_rate * present[name] / share for name, share in shares.items() if share]
+        return [min([self.size, *limits]) * tokens for tokens in shares.values()]
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ def plan_mixture(documents: DataFrame, classifier: DomainClassifier, mixture: Mi
     There is one row per distinct ``doc_id`` and ``text``, with the columns of ``classify`` and the
     likeliest ``domain``; ``posteriors`` is a map by domain. The rates start out equal and minimise
     the squared misses of the targets, each divided by its domain's present tokens. Targets that
-    cannot be met are approached as far as possible.
+    cannot be met are approached, and a warning gives the achieved and the wanted tokens.
 
     Null ids are treated like any other. Repeats of a row all count, and share its rate and its
     draw. A null or blank text has no tokens, and the priors as its posteriors. Among equally likely
@@ -203,6 +205,9 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
         ]
         steps.append({"momentum": momentum, "gradient": gradient})
         totals, before = tokens(replay(rows, steps), F.col("state.rate")), totals
+    if math.dist(totals, targets) > slack:
+        report = ", ".join(map("{} {:.0f} of {:.0f}".format, domains, totals, targets))
+        warnings.warn(f"the mix misses its targets, in tokens: {report}", stacklevel=2)
     return replay(rows, steps).select(*members.columns, "state.rate")
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from kerbstone.llm.mixing import Mixture, apply_mixture, fit_rates
-from kerbstone.llm.queries import plan_language_mixture
+from kerbstone.llm.queries import LANGUAGE_MIXTURE, plan_language_mixture
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashes, words_of
 
 SYLLABLES = {"aa": "ba do ki lu", "bb": "ze fo xu wi", "cc": "ch ng th sh"}
@@ -66,10 +66,28 @@ def test_soft_memberships_are_fitted_within_the_bounds(spark):
     assert shares == pytest.approx([0.62, 0.26, 0.12], abs=2e-3)
 
 
-def test_a_target_out_of_reach_is_approached(spark):
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark):
     members = frame(spark, [(1, 990, [1.0, 0.0]), (1, 10, [0.0, 1.0])], MEMBERS)
     rated = fit_rates(members, "ab", Mixture({"a": 1, "b": 1})).collect()
-    assert [row.rate for row in rated] == pytest.approx([500 / 990, 4])
+    assert [row.rate for row in rated] == pytest.approx([500 / 990, 50])
+
+
+def test_a_skewed_corpus_gets_the_language_weights(spark):
+    members = frame(spark, [(1, *row) for row in zip([900, 40, 30, 30], np.eye(4))], MEMBERS)
+    rated = fit_rates(members, ["en", "de", "es", "fr"], LANGUAGE_MIXTURE).collect()
+    assert [row.rate * row.n_tokens for row in rated] == pytest.approx([400, 200, 200, 200])
+
+
+def test_a_limit_on_repeats_shrinks_the_mix_and_keeps_its_weights(spark):
+    members = frame(spark, [(1, 990, [1.0, 0.0]), (1, 10, [0.0, 1.0])], MEMBERS)
+    rated = fit_rates(members, "ab", Mixture({"a": 1, "b": 1}, max_rate=4)).collect()
+    assert [row.rate * row.n_tokens for row in rated] == pytest.approx([40, 40])
+
+
+def test_a_target_out_of_reach_is_approached_and_reported(spark):
+    members = frame(spark, [(1, 1000, [0.9, 0.1])], MEMBERS)
+    with pytest.warns(UserWarning, match="a 900 of 500, b 100 of 500"):
+        fit_rates(members, "ab", Mixture({"a": 1, "b": 1}))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "no language at all")]])
