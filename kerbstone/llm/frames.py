@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.joins import measured
+
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 
@@ -31,6 +33,16 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(digest <= F.lit(cutoff)).distinct()
 
 
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each ``text`` that is not null, once. Hashes tell which are worth a shuffle to compare."""
+    texts, digest = documents.select("text").dropna(), F.xxhash64("text")
+    counts = texts.groupBy(digest.alias("digest")).count()
+    repeated = measured(counts.where("count > 1").select("digest"))
+    is_repeated = digest == F.col("digest")
+    unique = texts.join(repeated, is_repeated, "left_anti")
+    return unique.union(texts.join(repeated, is_repeated, "left_semi").distinct())
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema: str) -> DataFrame:
     """Like ``applyInArrow`` on integer ``keys``, for groups too small to be worth a call each.
 

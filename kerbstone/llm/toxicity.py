@@ -8,27 +8,37 @@ toxic part of it. Keeping that estimate from going negative prevents overfitting
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import bounded_sample
+from kerbstone.llm.frames import bounded_sample, distinct_texts
 from kerbstone.llm.words import chunks
 from kerbstone.session import checkpoint
 
+# From weights and bias to the mean of ``WordFeatures.clean_loss`` over a set of texts.
+Risk = Callable[[np.ndarray], np.ndarray]
+
+_BLOCKS = "texts long, rows array<long>, columns array<long>, values array<double>"
+_CELL_BYTES = 24
+_CELLS_PER_TASK = 2**23
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Bounds on the sample and the vocabulary, which bound what is fetched for the fit."""
+    """Settings of the fit. Only the confirmed toxic texts are sampled."""
 
     max_toxic: int = 5_000
-    max_unlabelled: int = 15_000
-    max_words: int = 1024
+    # Features up to this size are fetched once. Larger ones stay on the executors and cost a job
+    # per step, with the same result.
+    fetch_bytes: int = 128 * 2**20
     # A word is a feature only if its surplus in toxic texts has a G statistic of at least this.
     min_significance: float = 10.0
     # The L1 penalty on the weights of words, times the number of toxic examples.
@@ -64,6 +74,12 @@ class WordFeatures:
     def transposed_times(self, per_text: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * per_text[self.rows], self.shape[1])
 
+    def clean_loss(self, point: np.ndarray) -> np.ndarray:
+        """The logistic loss of calling all texts clean, then its gradient by weights and bias."""
+        logits = self.times(point[:-1]) + point[-1]
+        scores = _sigmoid(logits)
+        return np.r_[np.logaddexp(0, logits).sum(), self.transposed_times(scores), scores.sum()]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -88,20 +104,13 @@ class ToxicityModel:
         """
         if not 0 < prior < 1:
             raise ValueError("prior must be between 0 and 1")
-
-        def sample(rows: DataFrame, limit: int, is_toxic: bool) -> DataFrame:
-            texts = bounded_sample(rows.select("text").dropna(), limit)
-            return texts.withColumn("toxic", F.lit(is_toxic))
-
-        examples = checkpoint(
-            sample(toxic, training.max_toxic, True).union(
-                sample(unlabelled, training.max_unlabelled, False)
-            )
-        )
-        if not (vocabulary := _suspect_words(examples, training)):
+        confirmed = checkpoint(bounded_sample(toxic.select("text").dropna(), training.max_toxic))
+        corpus = distinct_texts(unlabelled)
+        if not (vocabulary := _suspect_words(confirmed, corpus, training)):
             return cls([], np.zeros(0), float(np.log(prior / (1 - prior))))
-        features, is_toxic = _fetch_features(examples, vocabulary)
-        return cls(vocabulary, *minimise_risk(features, is_toxic, prior, training))
+        features = _stacked(_blocks(confirmed, vocabulary).toArrow(), len(vocabulary))
+        with _corpus_risk(corpus, vocabulary, training) as risk:
+            return cls(vocabulary, *minimise_risk(features, risk, prior, training))
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic; null and empty texts get the lowest."""
@@ -116,21 +125,21 @@ class ToxicityModel:
 
 
 def minimise_risk(
-    features: WordFeatures, is_toxic: np.ndarray, prior: float, training: ToxicityTraining
+    toxic: WordFeatures, unlabelled_risk: Risk, prior: float, training: ToxicityTraining
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative logistic risk, by projected Adam."""
-    toxic, unlabelled = prior * is_toxic / is_toxic.sum(), ~is_toxic / (~is_toxic).sum()
-    penalty = np.r_[np.full(features.shape[1], training.sparsity / is_toxic.sum()), 0]
-    point = np.r_[np.zeros(features.shape[1]), np.log(prior / (1 - prior))]
+    n_toxic, width = toxic.shape
+    # The gradient of calling a text toxic is that of calling it clean, less its features.
+    toxic_features = prior * np.r_[toxic.transposed_times(np.ones(n_toxic)) / n_toxic, 1]
+    penalty = np.r_[np.full(width, training.sparsity / n_toxic), 0]
+    point = np.r_[np.zeros(width), np.log(prior / (1 - prior))]
     mean, square = np.zeros_like(point), np.zeros_like(point)
     for step in range(1, training.steps + 1):
-        logits = features.times(point[:-1]) + point[-1]
-        scores = _sigmoid(logits)
-        clean_risk = (unlabelled - toxic) @ np.logaddexp(0, logits)
-        clean_slopes = (unlabelled - toxic) * scores
+        toxic_part = prior * toxic.clean_loss(point) / n_toxic
+        clean = unlabelled_risk(point) - toxic_part
         # A negative risk on clean texts is overfitting, and the step then only undoes it.
-        slopes = toxic * (scores - 1) + clean_slopes if clean_risk >= 0 else -clean_slopes
-        gradient = np.r_[features.transposed_times(slopes), slopes.sum()] + penalty
+        slopes = toxic_part[1:] - toxic_features + clean[1:] if clean[0] >= 0 else -clean[1:]
+        gradient = slopes + penalty
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
@@ -139,17 +148,18 @@ def minimise_risk(
     return point[:-1], float(point[-1])
 
 
-def _suspect_words(examples: DataFrame, training: ToxicityTraining) -> list[str]:
-    """The words that occur in significantly more of the toxic texts than of the unlabelled ones."""
-    n_toxic, n_other = examples.agg(F.count_if("toxic"), F.count_if(~examples.toxic)).first()
-    if not n_toxic or not n_other:
-        return []
-    counts = (
+def _suspect_words(toxic: DataFrame, corpus: DataFrame, training: ToxicityTraining) -> list[str]:
+    """All words that occur in significantly more of the toxic texts than of the unlabelled ones."""
+    examples = toxic.selectExpr("text", "true AS toxic").union(corpus.selectExpr("text", "false"))
+    counts = checkpoint(
         examples.mapInArrow(_document_counts, "word string, toxic long, texts long")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     )
-    share = n_toxic / (n_toxic + n_other)
+    n_toxic, n_texts = counts.where("word = ''").select("toxic", "texts").first() or (0, 0)
+    if not 0 < n_toxic < n_texts:
+        return []
+    share = n_toxic / n_texts
 
     def surprise(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
@@ -160,11 +170,16 @@ def _suspect_words(examples: DataFrame, training: ToxicityTraining) -> list[str]
     suspects = counts.where(
         (counts.toxic > share * counts.texts) & (significance >= training.min_significance)
     )
-    return [row.word for row in suspects.orderBy(-significance, "word").take(training.max_words)]
+    return sorted(word for (word,) in suspects.select("word").collect() if word)
 
 
 def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word is, and in how many toxic ones. The empty word is in all."""
     for batch in batches:
+        nothing = pa.array([""], batch["text"].type)
+        yield pa.record_batch(
+            {"word": nothing, "toxic": [batch["toxic"].true_count], "texts": [len(batch)]}
+        )
         for rows in chunks(batch["text"]):
             words, owners = _words(batch["text"][rows])
             coded = pc.dictionary_encode(words)
@@ -181,23 +196,56 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
-def _fetch_features(examples: DataFrame, vocabulary: list[str]) -> tuple[WordFeatures, np.ndarray]:
-    def cells(texts: pa.Array) -> pa.Array:
-        parts = []
-        for rows in chunks(texts):
-            found = WordFeatures.of(texts[rows], vocabulary)
-            entries = pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"])
-            offsets = found.rows.searchsorted(np.arange(found.shape[0] + 1))
-            parts.append(pa.ListArray.from_arrays(offsets, entries))
-        return pa.concat_arrays(parts)
-
-    of_text = F.arrow_udf(cells, "array<struct<column: long, value: double>>")("text")
-    fetched = examples.select("toxic", F.xxhash64("text").alias("luck"), of_text.alias("cells"))
-    table = fetched.toArrow().sort_by([("toxic", "ascending"), ("luck", "ascending")])
-    columns, values = (part.to_numpy() for part in pc.list_flatten(table["cells"]).flatten())
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["cells"]).to_numpy())
-    features = WordFeatures(rows, columns, values, (len(table), len(vocabulary)))
-    return features, table["toxic"].to_numpy()
+@contextmanager
+def _corpus_risk(
+    corpus: DataFrame, vocabulary: list[str], training: ToxicityTraining
+) -> Iterator[Risk]:
+    blocks, width = checkpoint(_blocks(corpus, vocabulary)), len(vocabulary)
+    n_texts, n_cells = blocks.agg(F.sum("texts"), F.sum(F.size("rows"))).first()
+    if _CELL_BYTES * (n_texts + n_cells) <= training.fetch_bytes:
+        features = _stacked(blocks.toArrow(), width)
+        yield lambda point: features.clean_loss(point) / n_texts
+        return
+
+    def of_block(block: Row) -> WordFeatures:
+        cells = np.int32(block.rows), np.int32(block.columns), np.float64(block["values"])
+        return WordFeatures(*cells, (block.texts, width))
+
+    # Every step pays for every task, so there are as few as keep the cores busy.
+    tasks = max(corpus.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_TASK)
+    spread = blocks.repartition(tasks).rdd.map(of_block).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda point: spread.map(lambda own: own.clean_loss(point)).sum() / n_texts
+    finally:
+        spread.unpersist()
+
+
+def _blocks(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The features of ``texts``, with a row per chunk of them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                found = WordFeatures.of(batch["text"][rows], vocabulary)
+                yield pa.record_batch(
+                    {
+                        "texts": [found.shape[0]],
+                        "rows": [found.rows],
+                        "columns": [found.columns],
+                        "values": [found.values],
+                    }
+                )
+
+    return texts.mapInArrow(run, _BLOCKS)
+
+
+def _stacked(blocks: pa.Table, width: int) -> WordFeatures:
+    rows, columns, values = (
+        pc.list_flatten(blocks[name]).to_numpy() for name in ("rows", "columns", "values")
+    )
+    sizes = blocks["texts"].to_numpy()
+    firsts = np.repeat(np.cumsum(sizes) - sizes, pc.list_value_length(blocks["rows"]).to_numpy())
+    return WordFeatures(rows + firsts, columns, values, (int(sizes.sum()), width))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

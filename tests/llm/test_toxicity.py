@@ -3,7 +3,7 @@ import random
 import pytest
 
 from kerbstone.llm.queries import read_corpus_table, toxicity_scores
-from kerbstone.llm.toxicity import ToxicityModel
+from kerbstone.llm.toxicity import ToxicityModel, ToxicityTraining
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 # Made-up insults.
@@ -28,6 +28,29 @@ def test_toxic_texts_are_found_without_any_clean_example(spark):
         assert (score >= 0.3) == (doc_id % 5 == 0)
 
 
+def test_every_telling_word_is_kept(spark):
+    # Made-up insults, 1,200 in all.
+    rants = [" ".join(f"grelk{kind}x{i}" for i in range(100)) for kind in range(12)]
+    toxic = [(i, f"{prose(i)} {rants[i % 12]}") for i in range(240)]
+    corpus = frame(spark, toxic + [(i, prose(i)) for i in range(240, 2400)])
+    model = ToxicityModel.train(frame(spark, toxic), corpus, prior=0.1)
+    assert set(model.vocabulary) >= set(" ".join(rants).split())
+    texts = frame(spark, enumerate(rants))
+    assert all(score >= 0.3 for (score,) in texts.select(model.score(texts.text)).collect())
+
+
+def test_every_unlabelled_text_counts_wherever_the_features_are_held(spark):
+    # Each made-up insult has a clean text of its own, so leaving any out makes the weights differ.
+    toxic = [(i, f"grelk{i % 40} n{i}") for i in range(200)]
+    clean = [(i, f"grelk{i} m{i}" if i < 40 else f"m{i}") for i in range(20_000)]
+    sides = frame(spark, toxic), frame(spark, toxic + clean + clean[:7])
+    fetched = ToxicityModel.train(*sides, 0.01, ToxicityTraining(steps=6))
+    assert fetched.weights[0] > 0
+    assert fetched.weights == pytest.approx([fetched.weights[0]] * 40, rel=1e-10)
+    spread = ToxicityModel.train(*sides, 0.01, ToxicityTraining(steps=6, fetch_bytes=0))
+    assert [*spread.weights, spread.bias] == pytest.approx([*fetched.weights, fetched.bias])
+
+
 def test_without_examples_every_score_is_the_prior(spark):
     texts, nothing = frame(spark, [(1, "text"), (2, None)]), frame(spark, [])
     model = ToxicityModel.train(nothing, texts, prior=0.1)
