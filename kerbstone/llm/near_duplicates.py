@@ -114,6 +114,24 @@ def drop_near_duplicates(
     return unique.union(repeated.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
 
 
+def with_duplicate_clusters(
+    documents: DataFrame, name: str, settings: NearDuplicateSettings = NearDuplicateSettings()
+) -> DataFrame:
+    """Add a column ``name`` in which the exact and the near copies of a ``text`` agree.
+
+    Texts are known by their hashes, so null and repeated ids make no difference.
+    """
+    digest, link = F.xxhash64("text"), free_name(documents, f"{name}_link")
+    groups = near_duplicate_groups(documents.select(digest.alias("doc_id"), "text"), settings)
+    copies = groups.where("NOT kept").select("doc_id", "component_id").distinct()
+    links, linked = measured(copies.select(F.struct("*").alias(link))), F.col(link)
+    return (
+        documents.join(links, digest == linked.doc_id, "left")
+        .withColumn(name, F.coalesce(linked.component_id, digest))
+        .drop(link)
+    )
+
+
 def _equal_sets(signatures: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same shingle set."""
     firsts = (

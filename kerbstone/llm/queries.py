@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm.mixing import DomainClassifier, Mixture, plan_mixture
-from kerbstone.llm.near_duplicates import NearDuplicateSettings, near_duplicate_groups
+from kerbstone.llm.near_duplicates import (
+    NearDuplicateSettings,
+    near_duplicate_groups,
+    with_duplicate_clusters,
+)
 from kerbstone.llm.odd_sketches import Sketcher
 from kerbstone.llm.packing import pack_documents
 from kerbstone.llm.personal_data import PersonalDataDetector
@@ -111,9 +115,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 10
 def packed_sequences(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document goes among sequences of 2,048 tokens."""
+    """Where each piece of each document goes among sequences of 2,048 tokens, near copies apart."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return pack_documents(documents, Tokenizer(spark, vocabulary))
+    clustered = with_duplicate_clusters(documents, "cluster")
+    return pack_documents(clustered, Tokenizer(spark, vocabulary), cluster="cluster")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

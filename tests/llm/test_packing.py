@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from kerbstone.llm.packing import PackingRules, Piece, assemble_sequences, best_fit, pack_documents
+from kerbstone.llm.queries import packed_sequences
 from kerbstone.llm.tokens import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
@@ -82,5 +83,20 @@ def test_any_column_can_name_the_clusters(spark, byte_tokenizer):
     assert sorted(pieces.select("doc_id", "sequence_id").collect()) == [(1, 0), (2, 1), (3, 0)]
 
 
+@pytest.fixture(scope="module")
+def near_copies(spark, tmp_path_factory):
+    """Four short documents with nearly one text, and their sequences."""
+    endings = [(1, ""), (2, " more"), (None, " else"), (None, "")]
+    documents = frame(spark, [(doc_id, prose(0, 100) + ending) for doc_id, ending in endings])
+    folder = tmp_path_factory.mktemp("corpus")
+    with_clashes(documents).write.parquet(f"{folder}/documents.parquet")
+    return documents, packed_sequences(spark, str(folder)).collect()
+
+
+def test_near_copies_never_share_a_sequence(near_copies):
+    _, packed = near_copies
+    assert len({row.sequence_id for row in packed}) == 4
+
+
 def test_no_documents(spark, byte_tokenizer):
     assert pack_documents(frame(spark, []), byte_tokenizer).count() == 0
