@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.frames import free_name
 from kerbstone.llm.mixing import apply_mixture
 from kerbstone.llm.near_duplicates import drop_near_duplicates
-from kerbstone.llm.packing import pack_documents
+from kerbstone.llm.packing import assemble_sequences, pack_documents
 from kerbstone.llm.personal_data import PersonalDataDetector
 from kerbstone.llm.quality import drop_low_quality
 from kerbstone.llm.queries import plan_language_mixture, read_corpus_table
@@ -59,9 +59,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, with the repeats that mixing made in different ones.
 
-    A null or empty text has one row without a sequence.
+    There is a row per sequence, with its ``token_ids``. A null or empty text is in none.
     """
-    return pack_documents(docs, Tokenizer(spark))
+    tokenizer = Tokenizer(spark)
+    return assemble_sequences(docs, pack_documents(docs, tokenizer), tokenizer)
 
 
 STAGES = [

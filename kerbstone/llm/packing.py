@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.llm.frames import distinct_texts
 from kerbstone.llm.tokens import Tokenizer
 from kerbstone.session import checkpoint
 
@@ -101,29 +102,32 @@ def assemble_sequences(
     tokenizer: Tokenizer,
     rules: PackingRules = PackingRules(),
 ) -> DataFrame:
-    """The sequences that ``pack_documents`` planned: ``doc_ids``, ``offsets`` and ``token_ids``.
+    """The sequences that ``pack_documents`` planned: ``sequence_id`` and ``token_ids``.
 
-    Texts are cut before they meet their pieces, so a long one is not copied for each of them.
+    ``doc_ids``, ``starts`` and ``offsets`` say where each piece is from and where it lies. Texts
+    are cut before they meet their pieces, so a long one is not copied for each of them.
     """
-    texts = documents.select("text").where(F.col("text") != "").distinct()
-
-    def piece_at(start: Column) -> Column:
-        own = F.slice("encoded", start + 1, rules.capacity)
-        return F.struct(start.cast("long").alias("start"), own.alias("token_ids"))
-
-    starts = F.sequence(F.lit(0), F.size("encoded") - 1, F.lit(rules.capacity))
-    cut = texts.select(
-        F.xxhash64("text").alias("text_hash"), tokenizer.encode(texts.text).alias("encoded")
-    ).select("text_hash", F.inline(F.transform(starts, piece_at)))
+    encoded = tokenizer.cut(F.col("text"), rules.capacity)
+    # An outer explode without null keys: any filter on the result would tokenise each text again.
+    start = F.zeroifnull("number").cast("long") * rules.capacity
+    cut = (
+        distinct_texts(documents)
+        .select(F.xxhash64("text").alias("text_hash"), encoded.alias("encoded"))
+        .select("text_hash", F.posexplode_outer("encoded").alias("number", "tokens"))
+        .select("text_hash", "tokens", start.alias("start"))
+    )
+    part = F.struct("offset", "doc_id", "start", "tokens")
     return (
-        pieces.join(cut, ["text_hash", "start"])
+        pieces.where("n_tokens > 0")
+        .join(cut, ["text_hash", "start"])
         .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts"))
-        .selectExpr(
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
+        .select(
             "sequence_id",
-            "parts.doc_id AS doc_ids",
-            "parts.offset AS offsets",
-            "flatten(parts.token_ids) AS token_ids",
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.start").alias("starts"),
+            F.col("parts.offset").alias("offsets"),
+            tokenizer.join(F.col("parts.tokens")).alias("token_ids"),
         )
     )
 

@@ -12,7 +12,7 @@ from kerbstone.llm.near_duplicates import (
     with_duplicate_clusters,
 )
 from kerbstone.llm.odd_sketches import Sketcher
-from kerbstone.llm.packing import pack_documents
+from kerbstone.llm.packing import assemble_sequences, pack_documents
 from kerbstone.llm.personal_data import PersonalDataDetector
 from kerbstone.llm.quality import judge_documents
 from kerbstone.llm.tokens import Tokenizer
@@ -115,10 +115,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 10
 def packed_sequences(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document goes among sequences of 2,048 tokens, near copies apart."""
+    """All tokens of the documents in sequences of up to 2,048, with near copies kept apart."""
     documents = read_corpus_table(spark, data_dir, "documents")
     clustered = with_duplicate_clusters(documents, "cluster")
-    return pack_documents(clustered, Tokenizer(spark, vocabulary), cluster="cluster")
+    tokenizer = Tokenizer(spark, vocabulary)
+    pieces = pack_documents(clustered, tokenizer, cluster="cluster")
+    return assemble_sequences(documents, pieces, tokenizer)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -39,6 +39,8 @@ class Tokenizer:
             raise ValueError(f"{file} is too large for a vocabulary")
         self._ranks = spark.sparkContext.broadcast(file.read_bytes())
         self._pattern = pattern
+        highest = max(map(int, self._ranks.value.split()[1::2]))
+        self._id_type = np.min_scalar_type(highest).newbyteorder("<")
 
     def count(self, text: Column) -> Column:
         return self._apply(text, len, "long", pa.int64())
@@ -46,6 +48,26 @@ class Tokenizer:
     def encode(self, text: Column) -> Column:
         return self._apply(text, np.int32, "array<int>", pa.list_(pa.int32()))
 
+    def cut(self, text: Column, length: int) -> Column:
+        """A text's tokens in pieces of ``length``, as bytes that are cheap to shuffle."""
+        id_type = self._id_type
+
+        def pieces(ids: np.ndarray) -> list[bytes]:
+            narrow = ids.astype(id_type)
+            return [narrow[at : at + length].tobytes() for at in range(0, len(ids), length)]
+
+        return self._apply(text, pieces, "array<binary>", pa.list_(pa.binary()))
+
+    def join(self, pieces: Column) -> Column:
+        """The token ids in an array of pieces that ``cut`` made."""
+        id_type = self._id_type
+
+        def run(arrays: pa.Array) -> pa.Array:
+            joined = (np.frombuffer(b"".join(one.as_py()), id_type) for one in arrays)
+            return pa.array(map(np.int32, joined), pa.list_(pa.int32()))
+
+        return F.arrow_udf(run, "array<int>")(pieces)
+
     def _apply(self, text: Column, finish: Callable, sql_type: str, kind: pa.DataType) -> Column:
         ranks, pattern = self._ranks, self._pattern
 

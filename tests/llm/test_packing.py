@@ -98,5 +98,11 @@ def test_near_copies_never_share_a_sequence(near_copies):
     assert len({row.sequence_id for row in packed}) == 4
 
 
+def test_packed_sequences_hold_the_tokens(spark, near_copies):
+    documents, packed = near_copies
+    encoded = documents.select(Tokenizer(spark).encode(documents.text)).collect()
+    assert sorted(row.token_ids for row in packed) == sorted(tokens for (tokens,) in encoded)
+
+
 def test_no_documents(spark, byte_tokenizer):
     assert pack_documents(frame(spark, []), byte_tokenizer).count() == 0

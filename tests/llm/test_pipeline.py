@@ -1,11 +1,24 @@
-from collections import Counter
+from collections import Counter, namedtuple
 
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from kerbstone.llm.tokens import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
+Placed = namedtuple("Placed", "sequence_id doc_id start token_ids")
+
+
+def pieces_of(sequences):
+    return [
+        Placed(row.sequence_id, doc_id, start, tuple(row.token_ids[offset:end]))
+        for row in sequences
+        for doc_id, start, offset, end in zip(
+            row.doc_ids, row.starts, row.offsets, [*row.offsets[1:], None]
+        )
+    ]
+
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     english = [(i, prose(i, 200), f"site{i % 4}", "en") for i in range(40)]
@@ -22,7 +35,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     documents = documents.withColumn("n_chars", F.length("text").cast("long"))
     documents.write.parquet(f"{tmp_path}/documents.parquet")
 
-    pieces = run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    pieces = pieces_of(run(spark, str(tmp_path), f"{tmp_path}/out").collect())
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in STAGES[:-1]]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
     good, unique, redacted, mixed = (stage.collect() for stage in stages)
@@ -38,6 +51,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert sum(ids(mixed)[i] for i in range(40)) < 40
     assert ids(piece for piece in pieces if piece.start == 0) == ids(mixed)
     assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
+    encoded = stages[-1].select("doc_id", Tokenizer(spark).encode(F.col("text"))).collect()
+    assert Counter(piece[1:] for piece in pieces) == Counter(
+        (doc_id, start, tuple(tokens[start : start + 2048]))
+        for doc_id, tokens in encoded
+        for start in range(0, len(tokens), 2048)
+    )
 
 
 ODD_ROWS = [
@@ -52,7 +71,7 @@ IDS_AFTER = {
     "near_duplicates": [*range(len(ODD_TEXTS)), 10, None, None],
     "personal_data": ALL_IDS,
     "mixing": ALL_IDS,
-    "packing": ALL_IDS,
+    "packing": [row[0] for row in ODD_ROWS if row[1]],
 }
 
 
@@ -61,7 +80,7 @@ def test_each_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_pa
     documents = with_clashes(frame(spark, ODD_ROWS)).withColumn("n_chars", F.lit(None).cast("long"))
     result = stage(spark, documents, str(tmp_path)).collect()
     if name == "packing":
-        result = [piece for piece in result if piece.start == 0]
+        result = [piece for piece in pieces_of(result) if piece.start == 0]
     else:
         assert set(result) <= set(documents.collect())
     assert Counter(row.doc_id for row in result) == Counter(IDS_AFTER[name])
