@@ -2,15 +2,18 @@
 
 Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations Improve Language
 Modeling", 2024). The pieces are dealt into shards by a hash, which spreads even a huge source or
-cluster evenly, and each shard is packed by one task.
+cluster evenly, and each shard is packed by one task. The emptiest sequences of several shards are
+then packed again together, level by level, until those of all shards have met.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -24,6 +27,7 @@ from kerbstone.session import checkpoint
 
 _PIECE_KEY = ("doc_id", "text_hash", "source", "cluster", "copy", "start")
 _COPIES_AT_ONCE = 2**16
+_SHARDS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -89,11 +93,22 @@ def pack_documents(
         .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(rules.capacity)))
         .select(*_PIECE_KEY, "n_tokens")
     )
-    shard = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(total // rules.shard_pieces + 1))
-    return pieces.groupBy(shard.alias("shard")).applyInArrow(
-        lambda key, table: _pack_shard(key[0].as_py(), table, rules),
-        f"{pieces.schema.toDDL().replace(' NOT NULL', '')}, sequence_id long, offset long",
-    )
+    shards = total // rules.shard_pieces + 1
+    added = "sequence_id long, offset long, next_shard long"
+    schema = f"{pieces.schema.toDDL().replace(' NOT NULL', '')}, {added}"
+
+    def pack(rows: DataFrame, shard: Column) -> DataFrame:
+        return rows.groupBy(shard.alias("shard")).applyInArrow(
+            lambda key, table: _pack_shard(key[0].as_py(), table, rules), schema
+        )
+
+    placed, settled = pack(pieces, F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shards))), []
+    while shards > 1:
+        placed = checkpoint(placed)
+        settled.append(placed.where("next_shard IS NULL"))
+        placed = pack(placed.where("next_shard IS NOT NULL"), F.col("next_shard"))
+        shards = math.ceil(shards / _SHARDS_PER_MERGE)
+    return reduce(lambda rows, more: rows.union(more), settled, placed).drop("next_shard")
 
 
 def assemble_sequences(
@@ -212,10 +227,37 @@ def _each_copy(counted: DataFrame) -> DataFrame:
 
 
 def _pack_shard(shard: int, table: pa.Table, rules: PackingRules) -> pa.Table:
+    """Pack the pieces of a shard. Those that have a place move only if that saves a sequence."""
     table = table.sort_by([(name, "ascending") for name in _PIECE_KEY])
     columns = (table[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-    sequences, offsets = [None] * len(table), [None] * len(table)
-    for index, (number, offset) in best_fit(list(map(Piece, *columns)), rules).items():
-        sequences[index], offsets[index] = shard << 32 | number, offset
-    table = table.append_column("sequence_id", pa.array(sequences, pa.int64()))
-    return table.append_column("offset", pa.array(offsets, pa.int64()))
+    pieces = list(map(Piece, *columns))
+    placed = best_fit(pieces, rules)
+    if "sequence_id" in table.column_names:
+        sequences, offsets = table["sequence_id"].to_pylist(), table["offset"].to_pylist()
+        ids = sorted(set(sequences))
+        if len({number for number, _ in placed.values()}) >= len(ids):
+            placed = {}
+    else:
+        sequences, offsets = [None] * len(table), [None] * len(table)
+        ids = range(shard << 32, (shard + 1) << 32)
+    for index, (number, offset) in placed.items():
+        sequences[index], offsets[index] = ids[number], offset
+    emptiest = _emptiest(pieces, sequences, rules)
+    onward = [shard // _SHARDS_PER_MERGE if own in emptiest else None for own in sequences]
+    table = table.select([*_PIECE_KEY, "n_tokens"])
+    for name, values in ("sequence_id", sequences), ("offset", offsets), ("next_shard", onward):
+        table = table.append_column(name, pa.array(values, pa.int64()))
+    return table
+
+
+def _emptiest(pieces: list[Piece], sequences: list[int | None], rules: PackingRules) -> set[int]:
+    """The sequences with most room, as many as make up this shard's part of a merged one."""
+    used, sizes = Counter(), Counter(sequences)
+    for piece, sequence in zip(pieces, sequences):
+        used[sequence] += piece.tokens
+    chosen, room = set(), rules.shard_pieces / _SHARDS_PER_MERGE
+    for sequence, tokens in reversed(used.most_common()):
+        if room > 0 and 0 < tokens < rules.capacity:
+            chosen.add(sequence)
+            room -= sizes[sequence]
+    return chosen

@@ -77,6 +77,13 @@ def test_every_text_can_be_read_back_from_the_sequences(spark, byte_tokenizer):
     assert set(reordered.collect()) == set(placed)
 
 
+def test_part_empty_sequences_of_different_shards_are_merged(spark, byte_tokenizer):
+    documents = frame(spark, [(i, f"{i:03}") for i in range(100)])
+    pieces = pack_documents(documents, byte_tokenizer, PackingRules(300, shard_pieces=10)).collect()
+    assert len({piece.sequence_id for piece in pieces}) == 1
+    assert sorted(piece.offset for piece in pieces) == list(range(0, 300, 3))
+
+
 def test_any_column_can_name_the_clusters(spark, byte_tokenizer):
     rows = [(1, "aaa", None, "x"), (2, "bb", None, "x"), (3, "c", None, None)]
     pieces = pack_documents(frame(spark, rows), byte_tokenizer, cluster="lang")
