@@ -1,19 +1,30 @@
-"""Counting and encoding texts with a byte-level BPE vocabulary."""
+"""Counting and encoding texts with a byte-level BPE vocabulary.
+
+Most of a corpus is the same few words over and over. Texts are therefore cut into *fragments* at
+places that no token can span, and each distinct fragment of a batch is encoded only once.
+"""
 
 from __future__ import annotations
 
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
+import tokenizers
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.llm.words import Ragged, chunks, text_bytes
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 16 * 2**20
 
@@ -22,71 +33,197 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The pattern's matcher runs out of stack on white space much longer than this.
 _LONGEST_BLANK = 100_000
+# Fragments up to this size are encoded this many to a call.
+_WORD_BYTES = 64
+_WORDS_PER_CALL = 256
+
+
+def vocabulary_path(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("give the path of a vocabulary, or set TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """A tokenizer as a task uses it: from an Arrow array of texts to their ids."""
+
+    encode_text: Callable[[str], Sequence[int]]
+    # How many bytes of text each id stands for.
+    token_sizes: np.ndarray
+    # Whether the vocabulary splits by ``SPLIT_PATTERN``; other texts are encoded whole.
+    may_cut: bool
+    # Strings that are tokens of their own. Texts that hold one are encoded whole.
+    special_texts: Sequence[str] = ()
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        id_type = _id_type(len(self.token_sizes))
+        cut = [self._fragments(texts[rows]) for rows in chunks(texts)]
+        parts = [fragments for fragments, _ in cut if len(fragments)]
+        if not parts:
+            return Ragged(np.zeros(0, id_type), np.zeros(len(texts), np.int64))
+        coded = pa.chunked_array(parts).dictionary_encode()
+        known, codes = self._encode_each(coded.chunk(0).dictionary, id_type), iter(coded.chunks)
+        encoded = []
+        for fragments, firsts in cut:
+            ids, ends = text_bytes(known.take(next(codes).indices) if len(fragments) else fragments)
+            encoded.append(Ragged(ids.view(id_type), np.diff(ends[firsts]) // id_type.itemsize))
+        return Ragged.joined(encoded)
+
+    def _fragments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The fragments of all texts in a row, and where those of each text begin and end."""
+        data, bounds = text_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self.may_cut:
+            is_letter = (data | 0x20) - ord("a") < 26
+            is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+            is_cut[:-2] |= _opens_word(data[:-1], data[1:])
+        for special in self.special_texts:
+            for row in pc.indices_nonzero(pc.match_substring(texts, special)).to_pylist():
+                is_cut[bounds[row] : bounds[row + 1]] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return Ragged(data, np.diff(cuts)).as_bytes(), np.searchsorted(cuts, bounds)
+
+    def _encode_each(self, fragments: pa.Array, id_type: np.dtype) -> pa.Array:
+        """The ids of each fragment, as bytes.
+
+        Words keep their ids whatever stands before them, so many are encoded in one call and told
+        apart again by their sizes.
+        """
+        data, bounds = text_bytes(fragments)
+        sizes, starts = np.diff(bounds), bounds[:-1]
+        is_word = _opens_word(data[starts], data.take(starts + 1, mode="clip"))
+        is_word &= (sizes > 1) & (sizes <= _WORD_BYTES)
+
+        def encode_all(texts: pa.Array) -> Ragged:
+            each = [self.encode_text(text.decode(errors="replace")) for text in texts.to_pylist()]
+            ids = np.concatenate([[], *each], dtype=id_type, casting="unsafe")
+            return Ragged(ids, np.fromiter(map(len, each), np.int64))
+
+        words, word_ends = text_bytes(fragments.filter(is_word))
+        call_sizes = np.diff(word_ends[:-1:_WORDS_PER_CALL], append=len(words))
+        ids = encode_all(Ragged(words, call_sizes).as_bytes()).values
+        token_ends = np.cumsum(self.token_sizes[ids])
+        of_words = Ragged(ids, np.diff(np.searchsorted(token_ends, word_ends, "right")))
+        both = Ragged.joined([of_words, encode_all(fragments.filter(~is_word))])
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return both.as_bytes().take(places)
 
 
 class Tokenizer:
-    """A file of tiktoken ranks, read where the job is submitted and sent to the executors.
+    """A vocabulary, read where the job is submitted and sent to the executors.
 
-    ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. Texts
-    are encoded whole and without special tokens; a null text has no tokens.
+    ``path`` is a file of tiktoken ranks, which are applied with ``pattern``, or a ``.json`` file of
+    the tokenizers library. It defaults to ``DEFAULT_VOCABULARY`` in the folder that
+    ``TOKENIZER_DIR`` names. Texts are encoded whole and no special tokens are added; a null text
+    has no tokens.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN):
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("give the path of a vocabulary, or set TOKENIZER_DIR")
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        file = Path(path or vocabulary_path(DEFAULT_VOCABULARY))
         if file.stat().st_size > MAX_VOCABULARY_BYTES:
             raise ValueError(f"{file} is too large for a vocabulary")
-        self._ranks = spark.sparkContext.broadcast(file.read_bytes())
-        self._pattern = pattern
-        highest = max(map(int, self._ranks.value.split()[1::2]))
-        self._id_type = np.min_scalar_type(highest).newbyteorder("<")
+        content = spark.sparkContext.broadcast(file.read_bytes())
+        load = _load_json if file.suffix == ".json" else partial(_load_ranks, pattern=pattern)
+        self._load = partial(load, content)
+        self._id_type = _id_type(len(self._load().token_sizes))
+
+    def encoder_factory(self) -> Callable[[], Encoder]:
+        """A function that a task calls once, to get its ``Encoder``."""
+        return self._load
 
     def count(self, text: Column) -> Column:
-        return self._apply(text, len, "long", pa.int64())
+        return self._apply(text, lambda ids: pa.array(ids.lengths), "long")
 
     def encode(self, text: Column) -> Column:
-        return self._apply(text, np.int32, "array<int>", pa.list_(pa.int32()))
+        return self._apply(text, _id_lists, "array<int>")
 
     def cut(self, text: Column, length: int) -> Column:
         """A text's tokens in pieces of ``length``, as bytes that are cheap to shuffle."""
-        id_type = self._id_type
 
-        def pieces(ids: np.ndarray) -> list[bytes]:
-            narrow = ids.astype(id_type)
-            return [narrow[at : at + length].tobytes() for at in range(0, len(ids), length)]
+        def pieces(ids: Ragged) -> pa.Array:
+            counts = -(-ids.lengths // length)
+            ends, sizes = np.cumsum(counts), np.full(counts.sum(), length)
+            sizes[ends[counts > 0] - 1] = (ids.lengths[counts > 0] - 1) % length + 1
+            return pa.ListArray.from_arrays(np.r_[0, ends], Ragged(ids.values, sizes).as_bytes())
+
+        return self._apply(text, pieces, "array<binary>")
 
-        return self._apply(text, pieces, "array<binary>", pa.list_(pa.binary()))
+    def size(self, piece: Column) -> Column:
+        """The number of tokens in a piece that ``cut`` made."""
+        return F.call_function("div", F.octet_length(piece), F.lit(self._id_type.itemsize))
 
     def join(self, pieces: Column) -> Column:
         """The token ids in an array of pieces that ``cut`` made."""
         id_type = self._id_type
 
         def run(arrays: pa.Array) -> pa.Array:
-            joined = (np.frombuffer(b"".join(one.as_py()), id_type) for one in arrays)
-            return pa.array(map(np.int32, joined), pa.list_(pa.int32()))
+            data, bounds = text_bytes(arrays.flatten())
+            ends = bounds[np.r_[0, np.cumsum(arrays.value_lengths().to_numpy())]]
+            return _id_lists(Ragged(data.view(id_type), np.diff(ends) // id_type.itemsize))
 
         return F.arrow_udf(run, "array<int>")(pieces)
 
-    def _apply(self, text: Column, finish: Callable, sql_type: str, kind: pa.DataType) -> Column:
-        ranks, pattern = self._ranks, self._pattern
+    def _apply(self, text: Column, finish: Callable[[Ragged], pa.Array], sql_type: str) -> Column:
+        load = self._load
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = _load(ranks.value, pattern)
+            encode = load()
             for texts in batches:
-                yield pa.array((finish(_encode(encoding, one.as_py())) for one in texts), kind)
+                yield finish(encode(texts))
 
         return F.arrow_udf(run, sql_type)(text)
 
 
-def _load(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
-    fields = rank_file.split()
-    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+def _opens_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether two bytes are a space and the start of something that is certainly no white space."""
+    return (first == 0x20) & (second > 0x20) & (second != 0xC2) & (second - 0xE1 > 2)
+
+
+def _id_type(vocabulary_size: int) -> np.dtype:
+    return np.min_scalar_type(vocabulary_size - 1).newbyteorder("<")
+
+
+def _id_lists(ids: Ragged) -> pa.Array:
+    return pa.ListArray.from_arrays(ids.offsets(), ids.values.astype(np.int32))
 
 
-def _encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    parts = [text or ""]
-    if len(parts[0]) > _LONGEST_BLANK:
+def _token_sizes(ids: dict[bytes, int] | dict[str, int]) -> np.ndarray:
+    sizes = np.zeros(max(ids.values()) + 1, np.int64)
+    sizes[list(ids.values())] = list(map(len, ids))
+    return sizes
+
+
+def _load_ranks(content: Broadcast, pattern: str) -> Encoder:
+    fields = content.value.split()
+    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+    bpe = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) <= _LONGEST_BLANK:
+            return bpe.encode_to_numpy(text, disallowed_special=())
         parts = re.findall(rf"(?s).{{1,{_LONGEST_BLANK}}}(?<=\S)\S*|\s{{1,{_LONGEST_BLANK}}}", text)
-    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
+        return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+    return Encoder(encode, _token_sizes(ranks), pattern == SPLIT_PATTERN)
+
+
+def _load_json(content: Broadcast) -> Encoder:
+    bpe = tokenizers.Tokenizer.from_buffer(content.value)
+    bpe.no_truncation()
+    bpe.no_padding()
+    added = bpe.get_added_tokens_decoder().values()
+    may_cut = (
+        bpe.normalizer is None
+        and isinstance(splitter := bpe.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(re.fullmatch("[!-~]+", t.content) and not (t.lstrip or t.rstrip) for t in added)
+    )
+
+    def encode(text: str) -> list[int]:
+        return bpe.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    return Encoder(encode, _token_sizes(bpe.get_vocab()), may_cut, [t.content for t in added])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,6 +21,12 @@ class Ragged:
     values: np.ndarray
     lengths: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The texts of one or more ``parts`` in a row."""
+        values = np.concatenate([part.values for part in parts])
+        return cls(values, np.concatenate([part.lengths for part in parts]))
+
     def offsets(self) -> np.ndarray:
         return np.r_[0, np.cumsum(self.lengths)]
 
@@ -35,6 +41,20 @@ class Ragged:
         kept_before = np.r_[0, np.cumsum(keep)]
         return Ragged(self.values[keep], np.diff(kept_before[self.offsets()]))
 
+    def as_bytes(self) -> pa.Array:
+        """The memory of each text's values as one binary value."""
+        ends = pa.array(self.offsets() * self.values.itemsize, pa.int32())
+        buffers = [None, ends.buffers()[1], pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self.lengths), buffers)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the offsets at which they begin and end."""
+    binary = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about ``CHUNK_BYTES`` of text, to bound the arrays made from them."""
