@@ -15,7 +15,8 @@ from kerbstone.llm.odd_sketches import Sketcher
 from kerbstone.llm.packing import assemble_sequences, pack_documents
 from kerbstone.llm.personal_data import PersonalDataDetector
 from kerbstone.llm.quality import judge_documents
-from kerbstone.llm.tokens import Tokenizer
+from kerbstone.llm.retrieval_packing import pack_by_retrieval
+from kerbstone.llm.tokens import Tokenizer, vocabulary_path
 from kerbstone.llm.toxicity import ToxicityModel
 from kerbstone.llm.vector_search import VectorIndex
 from kerbstone.llm.warc import (
@@ -123,6 +124,18 @@ def packed_sequences(
     return assemble_sequences(documents, pieces, tokenizer)
 
 
+def retrieval_packed_pieces(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Where each piece of the documents lies when related ones share sequences of 2,048 tokens."""
+    tokenizer = Tokenizer(spark, vocabulary or vocabulary_path("byte_bpe_50k.json"))
+    pieces = pack_by_retrieval(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    checksum = F.crc32("token_bytes").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score all documents with a model that saw neither texts nor labels of a held-out quarter.
 
