@@ -13,18 +13,18 @@ import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm.expressions import constant, let
-from kerbstone.llm.frames import bounded_sample, free_name
+from kerbstone.llm.frames import free_name
 from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import collect_bounded
 from kerbstone.session import checkpoint
 
-# Together these bound the classifier, which is broadcast, to 16 MiB.
 WORD_BUCKETS = 2**15
-MAX_DOMAINS = 64
+# A document with more repeats than this is dealt out to the tasks in lots of that size.
+COPIES_PER_LOT = 4096
 
 # The share of each domain's word distribution that is borrowed from all domains together.
 SMOOTHING = 0.1
@@ -37,7 +37,7 @@ class Mixture:
     """The corpus that is wanted.
 
     Domains that ``weights`` does not name keep their present share of the tokens, and the named
-    ones divide the rest in proportion. Weights of domains without tokens are ignored.
+    ones divide the rest in proportion. A named domain without tokens gets a warning instead.
     """
 
     weights: Mapping[str, float]
@@ -75,28 +75,36 @@ class DomainClassifier:
     def train(cls, labelled: DataFrame, max_examples: int = 10_000) -> DomainClassifier:
         """Fit on at most ``max_examples`` distinct rows of ``text`` and ``domain``.
 
-        Rows with a null are skipped. Without any example there is one domain, ``UNKNOWN_DOMAIN``.
+        Every domain gets an equal part of them, however rare it is, so there may be as many domains
+        as examples. The priors come from all rows. Rows with a null are skipped. Without any
+        example there is one domain, ``UNKNOWN_DOMAIN``.
         """
         usable = labelled.select("text", F.col("domain").cast("string")).dropna()
-        examples = checkpoint(bounded_sample(usable, max_examples))
-        found = collect_bounded(examples.groupBy("domain").count(), MAX_DOMAINS, "domains")
-        sizes = dict(sorted(found)) or {UNKNOWN_DOMAIN: 1}
+        sizes, examples = _sample_per_domain(usable, max_examples)
+        sizes = sizes or {UNKNOWN_DOMAIN: 1}
 
         counts = checkpoint(
             examples.select("domain", F.explode(_pieces()).alias("word"))
             .where("word <> ''")
-            .groupBy(_bucket().alias("bucket"))
-            .agg(F.array(*(F.count_if(F.col("domain") == name) for name in sizes)).alias("n"))
+            .groupBy(_bucket().alias("bucket"), "domain")
+            .agg(F.count("*").alias("n"))
         )
-        by_domain = [counts.n[d] for d in range(len(sizes))]
-        totals = [total or 1 for total in counts.agg(*map(F.sum, by_domain)).first()]
-        overall = sum(by_domain) / sum(totals)
-        log_odds = [
-            F.log(SMOOTHING + (1 - SMOOTHING) * count / total / overall)
-            for count, total in zip(by_domain, totals)
-        ]
-        evidence = counts.select("bucket", F.array(*log_odds).alias("log_odds"))
-        return cls(list(sizes), [math.log(size) for size in sizes.values()], evidence)
+        words = dict(counts.groupBy("domain").sum("n").collect())
+        domains = [{"name": name, "words": words.get(name, 1)} for name in sizes]
+
+        def log_odds(domain: Column) -> Column:
+            share = F.zeroifnull(F.try_element_at("by_domain", domain["name"])) / domain.words
+            overall = F.col("n") / max(sum(words.values()), 1)
+            return F.log(SMOOTHING + (1 - SMOOTHING) * share / overall).cast("float")
+
+        listed = constant(domains, "array<struct<name: string, words: long>>")
+        by_domain = F.map_from_entries(F.collect_list(F.struct("domain", "n")))
+        evidence = (
+            counts.groupBy("bucket")
+            .agg(by_domain.alias("by_domain"), F.sum("n").alias("n"))
+            .select("bucket", F.transform(listed, log_odds).alias("log_odds"))
+        )
+        return cls(list(sizes), [math.log(size) for size in sizes.values()], measured(evidence))
 
     def classify(self, documents: DataFrame) -> DataFrame:
         """Per ``doc_id`` and ``text_hash``: ``n_rows``, ``n_tokens`` of each, and ``posteriors``.
@@ -108,7 +116,7 @@ class DomainClassifier:
         summed = (
             documents.select("doc_id", _text_hash().alias("text_hash"), "text")
             .select("doc_id", "text_hash", F.posexplode(_pieces()).alias("place", "word"))
-            .join(F.broadcast(self.evidence), _bucket() == F.col("bucket"), "left")
+            .join(self.evidence, _bucket() == F.col("bucket"), "left")
             .groupBy("doc_id", "text_hash")
             .agg(
                 F.count_if(F.col("place") == 0).alias("n_rows"),
@@ -133,7 +141,8 @@ def plan_mixture(documents: DataFrame, classifier: DomainClassifier, mixture: Mi
 
     Null ids are treated like any other. Repeats of a row all count, and share its rate and its
     draw. A null or blank text has no tokens, and the priors as its posteriors. Among equally likely
-    domains the first by name is reported. Other columns are ignored.
+    domains the first by name is reported. Long texts are read whole, and no documents give no rows.
+    Other columns are ignored.
     """
     members = checkpoint(classifier.classify(documents))
     rated = fit_rates(members, classifier.domains, mixture)
@@ -144,7 +153,7 @@ def plan_mixture(documents: DataFrame, classifier: DomainClassifier, mixture: Mi
         {
             "posteriors": F.map_from_arrays(names, "posteriors"),
             "domain": F.element_at(names, likeliest),
-            "copies": F.floor(F.col("rate") + luck).cast("int"),
+            "copies": F.floor(F.col("rate") + luck),
         }
     )
 
@@ -155,11 +164,20 @@ def apply_mixture(documents: DataFrame, plan: DataFrame) -> DataFrame:
     entry = F.struct("doc_id", "text_hash", "copies").alias(change)
     changes, planned = measured(plan.where("copies <> 1").select(entry)), F.col(change)
     is_planned = F.col("doc_id").eqNullSafe(planned.doc_id) & (_text_hash() == planned.text_hash)
-    return (
-        documents.join(changes, is_planned, "left")
-        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.coalesce(planned.copies, F.lit(1)))))
-        .drop(change, copy)
-    )
+    copies = F.coalesce(planned.copies, F.lit(1))
+
+    def repeated(rows: DataFrame, times: Column) -> DataFrame:
+        each = F.array_repeat(F.lit(0), F.least(times, F.lit(COPIES_PER_LOT)).cast("int"))
+        return rows.withColumn(copy, F.explode(each)).drop(change, copy)
+
+    first_lots = repeated(documents.join(changes, is_planned, "left"), copies)
+    many = changes.where(copies > COPIES_PER_LOT)
+    if many.isEmpty():
+        return first_lots
+    done = F.explode(F.sequence(F.lit(COPIES_PER_LOT), copies - 1, F.lit(COPIES_PER_LOT)))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = documents.join(many, is_planned).withColumn(copy, done).repartition(tasks, change, copy)
+    return first_lots.union(repeated(lots, copies - F.col(copy)))
 
 
 def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> DataFrame:
@@ -177,7 +195,8 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
 
     def replay(rows: DataFrame, steps: list[dict]) -> DataFrame:
         def descend(state: Column, step: Column) -> Column:
-            slope = sum(F.col("posteriors")[d] * step.gradient[d] for d in range(len(domains)))
+            terms = F.zip_with("posteriors", step.gradient, lambda share, miss: share * miss)
+            slope = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
             moved = state.rate + step.momentum * (state.rate - state.before) - slope
             projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(mixture.max_rate))
             return _state(projected, state.rate)
@@ -186,7 +205,10 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
         return rows.withColumn("state", F.aggregate(history, F.col("state"), descend))
 
     present = tokens(members, F.lit(1.0))
-    targets = mixture.targets(dict(zip(domains, present)))
+    by_name = dict(zip(domains, present))
+    targets = mixture.targets(by_name)
+    if absent := [name for name, w in mixture.weights.items() if w and not by_name.get(name)]:
+        warnings.warn(f"the corpus has no tokens for {', '.join(absent)}", stacklevel=2)
     slack = mixture.tolerance * sum(targets)
 
     start = float(min(mixture.size, mixture.max_rate))
@@ -211,6 +233,20 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
     return replay(rows, steps).select(*members.columns, "state.rate")
 
 
+def _sample_per_domain(rows: DataFrame, limit: int) -> tuple[dict[str, int], DataFrame]:
+    """The size of each ``domain``, and its part of ``limit`` texts: those with the least hashes."""
+    rows = rows.withColumn("luck", F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52)
+    counted = rows.groupBy("domain").agg(F.count("*").alias("n"), F.min("luck").alias("least"))
+    domains = measured(counted)
+    sizes = dict(sorted(collect_bounded(domains.select("domain", "n"), limit, "domains")))
+    quota = limit // max(len(sizes), 1)
+    rank = F.row_number().over(Window.partitionBy("domain").orderBy("luck"))
+    drawn = rows.join(domains, "domain").where(f"luck <= least + {2 * quota} / n")
+    drawn = checkpoint(drawn.select("domain", "luck", "text").distinct())
+    chosen = drawn.select("domain", "luck", rank.alias("rank")).where(F.col("rank") <= quota)
+    return sizes, drawn.join(F.broadcast(chosen), ["domain", "luck"], "left_semi")
+
+
 def _state(rate: Column, before: Column) -> Column:
     return F.struct(rate.alias("rate"), before.alias("before"))
 

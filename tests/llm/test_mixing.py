@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbstone.llm.mixing import Mixture, apply_mixture, fit_rates
 from kerbstone.llm.queries import LANGUAGE_MIXTURE, plan_language_mixture
@@ -26,7 +27,8 @@ def rows():
 @pytest.fixture(scope="module")
 def plan(spark, rows):
     mixture = Mixture({"aa": 1, "bb": 1, "absent": 5}, size=0.8)
-    return plan_language_mixture(with_clashes(frame(spark, rows)), mixture)
+    with pytest.warns(UserWarning, match="no tokens for absent"):
+        return plan_language_mixture(with_clashes(frame(spark, rows)), mixture)
 
 
 def test_expected_tokens_meet_the_targets_and_unnamed_domains_keep_their_share(plan, rows):
@@ -94,3 +96,48 @@ def test_a_target_out_of_reach_is_approached_and_reported(spark):
 def test_without_examples_nothing_changes(spark, rows):
     planned = plan_language_mixture(frame(spark, rows)).select("domain", "rate", "copies")
     assert planned.collect() == [("unknown", 1.0, 1)] * len(rows)
+
+
+def test_posteriors_and_rates_equal_a_plain_calculation(spark):
+    rows = [(0, "a a a b", None, "x"), (1, "b b b a", None, "y"), (2, "a b"), (3, "a a new")]
+    planned = sorted(plan_language_mixture(frame(spark, rows), Mixture({"x": 1, "y": 1})).collect())
+
+    counts, tokens = np.array([[3, 1], [1, 3], [1, 1], [2, 0]]), np.array([4, 4, 2, 3])
+    log_odds = np.log(0.1 + 0.9 * (counts[:2] / 4) / 0.5)
+    odds = np.exp(counts @ log_odds.T / np.sqrt(tokens)[:, None])
+    posteriors = odds / odds.sum(axis=1, keepdims=True)
+    assert np.array([list(row.posteriors.values()) for row in planned]) == pytest.approx(posteriors)
+    assert [row.domain for row in planned] == ["x", "y", "x", "x"]
+
+    # Where no rate reaches zero, descent ends at the least change that meets the targets.
+    expected = posteriors.T * tokens
+    change = posteriors @ np.linalg.solve(expected @ posteriors, 6.5 - expected.sum(axis=1))
+    assert [row.rate for row in planned] == pytest.approx(1 + change, abs=2e-3)
+
+
+def test_two_hundred_languages_are_told_apart(spark):
+    rows = [(i, " ".join(f"w{i}x{n % 9}" for n in range(40)), None, f"l{i}") for i in range(200)]
+    planned = plan_language_mixture(frame(spark, rows), Mixture({"l0": 3, "l1": 1})).collect()
+    assert all(row.domain == f"l{row.doc_id}" for row in planned)
+    assert [row.rate for row in sorted(planned)] == pytest.approx([1.5, 0.5] + [1] * 198, abs=0.01)
+
+
+def test_five_texts_in_two_hundred_thousand_meet_their_target(spark):
+    documents = spark.range(200_000).selectExpr(
+        "id AS doc_id",
+        "if(id < 5, 'de', 'en') AS lang",
+        "if(id < 5, repeat('der hund ', 20), repeat('the dog ', 10)) || id AS text",
+    )
+    planned = plan_language_mixture(documents, Mixture({"en": 4, "de": 1}))
+    tokens = dict(planned.groupBy("domain").agg(F.expr("sum(copies * n_tokens)")).collect())
+    assert tokens["de"] / tokens["en"] == pytest.approx(0.25, rel=0.01)
+
+
+def test_a_million_repeats_are_spread_over_the_tasks(spark):
+    documents = frame(spark, [(1, "rare"), (2, "common")])
+    copies = "if(doc_id = 1, 1000001, 1) AS copies"
+    planned = documents.selectExpr("doc_id", "xxhash64(text) AS text_hash", copies)
+    mixed = apply_mixture(documents, planned)
+    sizes = [size for _, size in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_002
+    assert max(sizes) < 400_000
