@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -40,7 +41,9 @@ _WIDE_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _BLANK_PUNCTUATION = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)))
 
 _OUTLINE = ("position", "depth", "turn", "parent_turn", "link")
-_PASSAGES = pa.list_(pa.struct({"level": pa.int32(), "digest": pa.int64(), "chars": pa.int32()}))
+_PASSAGES = pa.list_(
+    pa.struct({"block": pa.int32(), "level": pa.int32(), "digest": pa.int64(), "chars": pa.int32()})
+)
 _REPLIES = pa.list_(
     pa.struct(
         {
@@ -53,7 +56,15 @@ _REPLIES = pa.list_(
     )
 )
 
-QuotedLines = list[tuple[int, str]]
+
+class _Line(NamedTuple):
+    level: int
+    content: str
+    # With its quote marks, and after the line that introduces the quote, if there is one.
+    as_written: str
+
+
+QuotedLines = list[_Line]
 
 
 def thread_messages(messages: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
@@ -65,10 +76,13 @@ def thread_messages(messages: DataFrame, task_bytes: int = TASK_BYTES) -> DataFr
     otherwise it is the message before. Adds ``parent_turn``, the kind of ``link`` to it, ``depth``
     and ``position``, both from 0: a message is followed by its replies, oldest first.
 
+    A block of quoted lines is removed, with the line that introduces it, only if an earlier message
+    wrote one of its passages. Quotes of outside text, and prompts such as ">>>", stay as they are.
+
     Repeats of a row count once. Different messages with the same turn are all kept, in a fixed
     order, and those without a turn come last. Rows without a ``conv_id`` are one conversation. A
-    null text is empty, and quotes that match nothing are removed too. Other columns are ignored.
-    ``task_bytes`` decides only where the work is done, never its result.
+    null text is empty, a long one is read whole, and no messages give no rows. Other columns are
+    ignored. ``task_bytes`` decides only where the work is done, never its result.
     """
     small, large = _by_size(messages, task_bytes)
     # An inner generator would make Spark build the threads a second time, for a filter.
@@ -103,22 +117,27 @@ def transcripts(threaded: DataFrame, messages_per_part: int = 64) -> DataFrame:
     return _as_chat(threaded.groupBy("conv_id", part).agg(thread))
 
 
-def quote_levels(text: str | None) -> QuotedLines:
+def quote_levels(text: str | None) -> list[tuple[int, str]]:
     """Each line with the depth at which it is quoted, and without its quote marks.
 
     Fenced code is never a quote. A line such as "On Monday, Sam wrote:" before a quote is left out.
     """
+    return [(line.level, line.content) for line in _lines(text)]
+
+
+def _lines(text: str | None) -> QuotedLines:
     lines: QuotedLines = []
     fenced = False
     for line in (text or "").split("\n"):
         marks = "" if fenced else _QUOTE_MARKS.match(line)[0]
-        level = marks.count(">")
+        level, as_written = marks.count(">"), line
         fenced ^= line.lstrip().startswith("```")
         if lines and level > lines[-1][0]:
             last = -2 if len(lines) > 1 and not lines[-1][1].strip() else -1
             if _ATTRIBUTION.search(lines[last][1]):
+                as_written = "\n".join([*(before.as_written for before in lines[last:]), line])
                 del lines[last:]
-        lines.append((level, line[len(marks) :]))
+        lines.append(_Line(level, line[len(marks) :], as_written))
     return lines
 
 
@@ -196,11 +215,14 @@ def _thread_across_tasks(messages: DataFrame) -> DataFrame:
     keyed = messages.select(F.struct("conv_id").alias("chat"), _place(), "role", "text")
     passages = F.arrow_udf(_passages, from_arrow_type(_PASSAGES))
     parsed = checkpoint(keyed.select("chat", "place", passages("text").alias("passages")))
-    tree = checkpoint(_reply_tree(parsed))
-    bodies = keyed.withColumn("text", F.arrow_udf(_without_quotes, "string")("text"))
+    matches = checkpoint(_matches(parsed))
+    tree = checkpoint(_reply_tree(parsed, matches))
+    linked = matches.groupBy("chat", "place").agg(F.collect_set("block").alias("linked"))
     return (
         tree.join(_depth_first(tree), ["chat", "place"])
-        .join(bodies.dropDuplicates(["chat", "place"]), ["chat", "place"])
+        .join(keyed.dropDuplicates(["chat", "place"]), ["chat", "place"])
+        .join(linked, ["chat", "place"], "left")
+        .withColumn("text", F.arrow_udf(_without_quotes, "string")("text", "linked"))
         .select(
             "chat.conv_id",
             "position",
@@ -214,28 +236,30 @@ def _thread_across_tasks(messages: DataFrame) -> DataFrame:
     )
 
 
-def _reply_tree(parsed: DataFrame) -> DataFrame:
+def _reply_tree(parsed: DataFrame, matches: DataFrame) -> DataFrame:
     """Each message with its ``parent``, and the number of the ``link`` to it among ``LINKS``."""
     in_order = Timeline(["chat"], ["place"], parsed).scan(
         parsed.select("chat", "place").distinct(), parent=previous("place")
     )
-    proposals = _quote_links(parsed).unionByName(
-        in_order.withColumn("link", F.lit(_BY_ORDER))
-    )
+    proposals = _quote_links(matches).unionByName(in_order.withColumn("link", F.lit(_BY_ORDER)))
     best = F.max_by(F.struct("parent", "link"), F.struct(-F.col("link"), "parent"))
     chosen = proposals.groupBy("chat", "place").agg(best.alias("best"))
     return chosen.select("chat", "place", "best.*")
 
 
-def _quote_links(parsed: DataFrame) -> DataFrame:
+def _matches(parsed: DataFrame) -> DataFrame:
+    """The quoted passages that an earlier message wrote, each with that ``original``."""
     passages = parsed.select("chat", "place", F.inline("passages"))
     originals = (
         passages.where("level = 0").groupBy("chat", "digest").agg(F.min("place").alias("original"))
     )
+    quoted = lookup(passages.where("level > 0"), originals, ["chat", "digest"], "inner")
+    return quoted.where("original < place")
+
+
+def _quote_links(matches: DataFrame) -> DataFrame:
     chains = (
-        lookup(passages.where("level > 0"), originals, ["chat", "digest"], "inner")
-        .where("original < place")
-        .groupBy("chat", "place", "level", "original")
+        matches.groupBy("chat", "place", "level", "original")
         .agg(F.sum("chars").alias("chars"))
         .groupBy("chat", "place", "level")
         .agg(F.max_by("original", F.struct("chars", "original")).alias("original"))
@@ -289,17 +313,19 @@ def _depth_first(tree: DataFrame) -> DataFrame:
     )
 
 
-def _parents(messages: Sequence[QuotedLines]) -> list[tuple[int, int]]:
-    """``_reply_tree`` for one conversation: each message's parent, -1 for none, and its link."""
+def _links(messages: Sequence[QuotedLines]) -> tuple[list[tuple[int, int]], list[set[int]]]:
+    """For one conversation: each message's parent, -1 for none, and link; and its linked blocks."""
     originals: dict[int, int] = {}
     proposals = [[(number - 1, _BY_ORDER)] for number in range(len(messages))]
+    linked = [set() for _ in messages]
     for number, lines in enumerate(messages):
         quoted: dict[int, Counter] = defaultdict(Counter)
-        for level, digest, chars in _hashed_passages(lines):
+        for block, level, digest, chars in _hashed_passages(lines):
             if not level:
                 originals.setdefault(digest, number)
             elif originals.get(digest, number) < number:
                 quoted[level][originals[digest]] += chars
+                linked[number].add(block)
         chain = sorted(
             (level, max(chars.items(), key=itemgetter(1, 0))[0]) for level, chars in quoted.items()
         )
@@ -308,36 +334,44 @@ def _parents(messages: Sequence[QuotedLines]) -> list[tuple[int, int]]:
         for (outer_level, outer), (inner_level, inner) in pairwise(chain):
             if inner_level == outer_level + 1 and inner < outer:
                 proposals[outer].append((inner, _BY_NESTED_QUOTE))
-    return [max(options, key=lambda option: (-option[1], option[0])) for options in proposals]
+    parents = [max(options, key=lambda option: (-option[1], option[0])) for options in proposals]
+    return parents, linked
 
 
 def _walk(texts: Sequence[str | None]) -> Iterator[tuple[int, int, int, int, str]]:
     """The messages of one conversation, depth first, with the fields of ``_REPLIES``."""
-    messages = list(map(quote_levels, texts))
-    parents, replies = _parents(messages), defaultdict(list)
+    messages = list(map(_lines, texts))
+    (parents, linked), replies = _links(messages), defaultdict(list)
     for number, (parent, _) in enumerate(parents):
         replies[parent].append(number)
     waiting = [(0, 0)]
     while waiting:
         number, depth = waiting.pop()
-        yield number, *parents[number], depth, _own_text(messages[number])
+        yield number, *parents[number], depth, _own_text(messages[number], linked[number])
         waiting.extend((reply, depth + 1) for reply in reversed(replies[number]))
 
 
-def _hashed_passages(lines: QuotedLines) -> set[tuple[int, int, int]]:
+def _hashed_passages(lines: QuotedLines) -> set[tuple[int, int, int, int]]:
     """Lines match quotes that were trimmed, and sentences match quotes that were wrapped anew."""
     found = set()
-    for level, block in groupby(lines, itemgetter(0)):
-        text = "\n".join(line for _, line in block).casefold()
+    for number, (level, block) in enumerate(groupby(lines, itemgetter(0))):
+        text = "\n".join(line.content for line in block).casefold()
         plain = (text if text.isascii() else _WIDE_PUNCTUATION.sub(" ", text)).encode()
         for passage in (*plain.split(b"\n"), *_SENTENCE_END.split(plain)):
             if words := b" ".join(passage.translate(_BLANK_PUNCTUATION).split()):
-                found.add((level, xxhash.xxh3_64_intdigest(words) >> 1, len(words)))
+                found.add((number, level, xxhash.xxh3_64_intdigest(words) >> 1, len(words)))
     return found
 
 
-def _own_text(lines: QuotedLines) -> str:
-    return "\n".join(line for level, line in lines if not level).strip("\r\n")
+def _own_text(lines: QuotedLines, linked: set[int]) -> str:
+    """A message without its ``linked`` blocks, and without blank ones between those."""
+    kept = []
+    for number, (level, grouped) in enumerate(groupby(lines, itemgetter(0))):
+        block = list(grouped)
+        is_spacer = level and linked and not any(line.content.strip() for line in block)
+        if number not in linked and not is_spacer:
+            kept += [line.as_written for line in block]
+    return "\n".join(kept).strip("\r\n")
 
 
 def _replies(conversations: pa.Array) -> pa.Array:
@@ -345,8 +379,9 @@ def _replies(conversations: pa.Array) -> pa.Array:
 
 
 def _passages(texts: pa.Array) -> pa.Array:
-    return pa.array((sorted(_hashed_passages(quote_levels(t.as_py()))) for t in texts), _PASSAGES)
+    return pa.array((sorted(_hashed_passages(_lines(t.as_py()))) for t in texts), _PASSAGES)
 
 
-def _without_quotes(texts: pa.Array) -> pa.Array:
-    return pa.array((_own_text(quote_levels(text.as_py())) for text in texts), texts.type)
+def _without_quotes(texts: pa.Array, linked: pa.Array) -> pa.Array:
+    pairs = zip(texts.to_pylist(), linked.to_pylist())
+    return pa.array((_own_text(_lines(text), set(own or ())) for text, own in pairs), texts.type)
