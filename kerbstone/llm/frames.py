@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import measured
+from kerbstone.session import checkpoint
 
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
@@ -40,7 +41,7 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     repeated = measured(counts.where("count > 1").select("digest"))
     is_repeated = digest == F.col("digest")
     unique = texts.join(repeated, is_repeated, "left_anti")
-    return unique.union(texts.join(repeated, is_repeated, "left_semi").distinct())
+    return unique.union(checkpoint(texts.join(repeated, is_repeated, "left_semi").distinct()))
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema: str) -> DataFrame:

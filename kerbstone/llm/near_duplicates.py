@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.frames import free_name, map_groups
+from kerbstone.llm.frames import distinct_texts, free_name, map_groups
 from kerbstone.llm.odd_sketches import Sketcher, distances
 from kerbstone.llm.words import chunks, shingle_sets
 from kerbstone.operators.graphs import connected_components
@@ -66,7 +66,7 @@ def near_duplicate_groups(
 
     A null, empty or blank text is linked with nothing. Neither is a row without an id, which has no
     component and is kept. Rows that share an id are one document, linked through any of its texts.
-    Other columns are ignored.
+    Long texts are shingled whole, and no documents give no rows. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signatures = checkpoint(texts.mapInArrow(partial(_sign, settings), _SIGNATURES))
@@ -115,15 +115,20 @@ def drop_near_duplicates(
 
 
 def with_duplicate_clusters(
-    documents: DataFrame, name: str, settings: NearDuplicateSettings = NearDuplicateSettings()
+    documents: DataFrame,
+    name: str,
+    settings: NearDuplicateSettings = NearDuplicateSettings(),
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column ``name`` in which the exact and the near copies of a ``text`` agree.
 
-    Texts are known by their hashes, so null and repeated ids make no difference.
+    Each distinct text is signed once and known by its hash, so null and repeated ids make no
+    difference. ``texts`` are the documents' ``distinct_texts``, if the caller has them already.
     """
     digest, link = F.xxhash64("text"), free_name(documents, f"{name}_link")
-    groups = near_duplicate_groups(documents.select(digest.alias("doc_id"), "text"), settings)
-    copies = groups.where("NOT kept").select("doc_id", "component_id").distinct()
+    texts = distinct_texts(documents) if texts is None else texts
+    groups = near_duplicate_groups(texts.select(digest.alias("doc_id"), "text"), settings)
+    copies = groups.where("NOT kept").select("doc_id", "component_id")
     links, linked = measured(copies.select(F.struct("*").alias(link))), F.col(link)
     return (
         documents.join(links, digest == linked.doc_id, "left")

@@ -4,6 +4,9 @@ Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations I
 Modeling", 2024). The pieces are dealt into shards by a hash, which spreads even a huge source or
 cluster evenly, and each shard is packed by one task. The emptiest sequences of several shards are
 then packed again together, level by level, until those of all shards have met.
+
+Each distinct text is tokenised once. A piece carries its tokens, so the task that fills a sequence
+also assembles it.
 """
 
 from __future__ import annotations
@@ -17,17 +20,23 @@ from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.frames import distinct_texts
 from kerbstone.llm.tokens import Tokenizer
+from kerbstone.operators.joins import measured
 from kerbstone.session import checkpoint
 
 _PIECE_KEY = ("doc_id", "text_hash", "source", "cluster", "copy", "start")
 _COPIES_AT_ONCE = 2**16
 _SHARDS_PER_MERGE = 8
+# The copies of one text meet its tokens in lots of about this many.
+_COPIES_PER_LOT = 256
+# Only for choosing the number of shards before the texts are tokenised.
+_BYTES_PER_TOKEN = 3
 
 
 @dataclass(frozen=True)
@@ -75,75 +84,98 @@ def pack_documents(
     Every repeat of a row is packed, numbered by ``copy`` from 0. A null or empty text has one piece
     without tokens and without a sequence. A null source or cluster conflicts with nothing, and null
     ids are packed like any other. Ties are settled by clusters and ids, so the result does not
-    depend on the order of the rows. Other columns are ignored.
+    depend on the order of the rows. A long text has as many pieces as it needs, and no documents
+    give no rows. Other columns are ignored.
+    """
+    packed = _pack(documents, distinct_texts(documents), tokenizer, rules, cluster)
+    return packed.select(F.inline("parts"), "sequence_id").drop("tokens")
+
+
+def pack_sequences(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    rules: PackingRules = PackingRules(),
+    cluster: str = "text",
+    texts: DataFrame | None = None,
+) -> DataFrame:
+    """The sequences in which ``pack_documents`` places the pieces: ``sequence_id``, ``token_ids``.
+
+    ``doc_ids``, ``starts`` and ``offsets`` say where each piece is from and where it lies.
+    ``texts`` are the documents' ``distinct_texts``, if the caller has them already.
     """
-    sized = documents.select(
+    texts = distinct_texts(documents) if texts is None else texts
+    return (
+        _pack(documents, texts, tokenizer, rules, cluster)
+        .where("sequence_id IS NOT NULL")
+        .select(
+            "sequence_id",
+            F.col("parts.doc_id").alias("doc_ids"),
+            F.col("parts.start").alias("starts"),
+            F.col("parts.offset").alias("offsets"),
+            tokenizer.join(F.col("parts.tokens")).alias("token_ids"),
+        )
+    )
+
+
+def _pack(
+    documents: DataFrame, texts: DataFrame, tokenizer: Tokenizer, rules: PackingRules, cluster: str
+) -> DataFrame:
+    """Each ``sequence_id`` with its pieces in order, as ``parts``."""
+    rows = documents.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.col("source").cast("string"),
         F.when(F.isnotnull(cluster), F.xxhash64(cluster)).alias("cluster"),
-        tokenizer.count(F.col("text")).alias("length"),
+        F.zeroifnull(F.octet_length("text")).alias("bytes"),
     )
-    counted = checkpoint(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
-    last_token = F.greatest(counted.length - 1, F.lit(0))
-    starts = F.sequence(F.lit(0).cast("long"), last_token, F.lit(rules.capacity).cast("long"))
-    total = counted.agg(F.sum(counted.copies * F.size(starts))).first()[0] or 0
-    pieces = (
-        _each_copy(counted.withColumn("start", F.explode(starts)))
-        .withColumn("n_tokens", F.least(F.col("length") - F.col("start"), F.lit(rules.capacity)))
-        .select(*_PIECE_KEY, "n_tokens")
-    )
-    shards = total // rules.shard_pieces + 1
-    added = "sequence_id long, offset long, next_shard long"
-    schema = f"{pieces.schema.toDDL().replace(' NOT NULL', '')}, {added}"
+    counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    about = F.floor(counted.bytes / (_BYTES_PER_TOKEN * rules.capacity)) + 1
+    shards = (counted.agg(F.sum(counted.copies * about)).first()[0] or 0) // rules.shard_pieces + 1
+    pieces = _with_tokens(counted, texts, tokenizer, rules.capacity)
+    part = f"{pieces.schema.toDDL().replace(' NOT NULL', '')}, offset long"
+    schema = f"sequence_id long, next_shard long, parts array<struct<{part}>>"
 
     def pack(rows: DataFrame, shard: Column) -> DataFrame:
         return rows.groupBy(shard.alias("shard")).applyInArrow(
             lambda key, table: _pack_shard(key[0].as_py(), table, rules), schema
         )
 
+    # Each level is packed twice from one shuffle, which is cheaper than storing its tokens again.
     placed, settled = pack(pieces, F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shards))), []
     while shards > 1:
-        placed = checkpoint(placed)
         settled.append(placed.where("next_shard IS NULL"))
-        placed = pack(placed.where("next_shard IS NOT NULL"), F.col("next_shard"))
+        onward = placed.where("next_shard IS NOT NULL").select("*", F.inline("parts"))
+        placed = pack(onward.drop("parts"), F.col("next_shard"))
         shards = math.ceil(shards / _SHARDS_PER_MERGE)
     return reduce(lambda rows, more: rows.union(more), settled, placed).drop("next_shard")
 
 
-def assemble_sequences(
-    documents: DataFrame,
-    pieces: DataFrame,
-    tokenizer: Tokenizer,
-    rules: PackingRules = PackingRules(),
+def _with_tokens(
+    counted: DataFrame, texts: DataFrame, tokenizer: Tokenizer, capacity: int
 ) -> DataFrame:
-    """The sequences that ``pack_documents`` planned: ``sequence_id`` and ``token_ids``.
-
-    ``doc_ids``, ``starts`` and ``offsets`` say where each piece is from and where it lies. Texts
-    are cut before they meet their pieces, so a long one is not copied for each of them.
-    """
-    encoded = tokenizer.cut(F.col("text"), rules.capacity)
+    """A row per piece of every copy of the ``counted`` rows, with its ``tokens``."""
+    lots = F.ceil(F.sum("copies") / _COPIES_PER_LOT).alias("lots")
+    common = measured(counted.groupBy("text_hash").agg(lots).where("lots > 1"))
+    own_lots = F.coalesce("lots", F.lit(1))
     # An outer explode without null keys: any filter on the result would tokenise each text again.
-    start = F.zeroifnull("number").cast("long") * rules.capacity
     cut = (
-        distinct_texts(documents)
-        .select(F.xxhash64("text").alias("text_hash"), encoded.alias("encoded"))
+        texts.select(F.xxhash64("text"), tokenizer.cut(F.col("text"), capacity))
+        .toDF("text_hash", "encoded")
         .select("text_hash", F.posexplode_outer("encoded").alias("number", "tokens"))
-        .select("text_hash", "tokens", start.alias("start"))
+        .join(common, "text_hash", "left")
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), own_lots - 1)))
     )
-    part = F.struct("offset", "doc_id", "start", "tokens")
+    sizes = {
+        "start": F.zeroifnull("number").cast("long") * capacity,
+        "n_tokens": F.zeroifnull(tokenizer.size(F.col("tokens"))),
+    }
     return (
-        pieces.where("n_tokens > 0")
-        .join(cut, ["text_hash", "start"])
-        .groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .select(
-            "sequence_id",
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.start").alias("starts"),
-            F.col("parts.offset").alias("offsets"),
-            tokenizer.join(F.col("parts.tokens")).alias("token_ids"),
-        )
+        _each_copy(counted)
+        .join(common, "text_hash", "left")
+        .withColumn("lot", F.pmod(F.xxhash64("doc_id", "source", "copy"), own_lots))
+        .join(cut.drop("lots"), ["text_hash", "lot"], "left")
+        .withColumns(sizes)
+        .select(*_PIECE_KEY, "n_tokens", "tokens")
     )
 
 
@@ -244,10 +276,19 @@ def _pack_shard(shard: int, table: pa.Table, rules: PackingRules) -> pa.Table:
         sequences[index], offsets[index] = ids[number], offset
     emptiest = _emptiest(pieces, sequences, rules)
     onward = [shard // _SHARDS_PER_MERGE if own in emptiest else None for own in sequences]
-    table = table.select([*_PIECE_KEY, "n_tokens"])
-    for name, values in ("sequence_id", sequences), ("offset", offsets), ("next_shard", onward):
+    table = table.select([*_PIECE_KEY, "n_tokens", "tokens"])
+    for name, values in ("offset", offsets), ("sequence_id", sequences), ("next_shard", onward):
         table = table.append_column(name, pa.array(values, pa.int64()))
-    return table
+    return _by_sequence(table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]))
+
+
+def _by_sequence(pieces: pa.Table) -> pa.Table:
+    """Sorted pieces as a row per sequence; those without one share a last row."""
+    heads = pieces.select(["sequence_id", "next_shard"])
+    firsts = np.flatnonzero(np.diff(pieces["sequence_id"].fill_null(-1).to_numpy(), prepend=-2))
+    parts = pieces.drop_columns(heads.column_names).to_struct_array().combine_chunks()
+    listed = pa.ListArray.from_arrays(np.r_[firsts, len(pieces)], parts)
+    return heads.take(firsts).append_column("parts", listed)
 
 
 def _emptiest(pieces: list[Piece], sequences: list[int | None], rules: PackingRules) -> set[int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.llm.frames import distinct_texts
 from kerbstone.llm.mixing import DomainClassifier, Mixture, plan_mixture
 from kerbstone.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -12,10 +13,12 @@ from kerbstone.llm.near_duplicates import (
     with_duplicate_clusters,
 )
 from kerbstone.llm.odd_sketches import Sketcher
-from kerbstone.llm.packing import assemble_sequences, pack_documents
+from kerbstone.llm.packing import pack_sequences
 from kerbstone.llm.personal_data import PersonalDataDetector
 from kerbstone.llm.quality import judge_documents
+from kerbstone.llm.quotations import format_conversations
 from kerbstone.llm.retrieval_packing import pack_by_retrieval
+from kerbstone.llm.secret_scan import SecretForest, scan_secrets
 from kerbstone.llm.tokens import Tokenizer, vocabulary_path
 from kerbstone.llm.toxicity import ToxicityModel
 from kerbstone.llm.vector_search import VectorIndex
@@ -49,6 +52,18 @@ def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_language_mixture(read_corpus_table(spark, data_dir, "documents"))
 
 
+def secret_verdicts(spark: SparkSession, data_dir: str, findings: DataFrame) -> DataFrame:
+    """Every candidate in the documents, as judged by a forest trained on labelled ``findings``."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    located = documents.withColumn("path", F.concat_ws("/", "source", F.lit("pages")))
+    return scan_secrets(located, SecretForest.train(findings), "path")
+
+
+def conversation_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as transcripts in reply order, without the quotes of earlier turns."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict; ``base_failed`` means too short or too repetitive."""
     judged = judge_documents(read_corpus_table(spark, data_dir, "documents"))
@@ -118,10 +133,9 @@ def packed_sequences(
 ) -> DataFrame:
     """All tokens of the documents in sequences of up to 2,048, with near copies kept apart."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    clustered = with_duplicate_clusters(documents, "cluster")
-    tokenizer = Tokenizer(spark, vocabulary)
-    pieces = pack_documents(clustered, tokenizer, cluster="cluster")
-    return assemble_sequences(documents, pieces, tokenizer)
+    texts = distinct_texts(documents)
+    clustered = with_duplicate_clusters(documents, "cluster", texts=texts)
+    return pack_sequences(clustered, Tokenizer(spark, vocabulary), cluster="cluster", texts=texts)
 
 
 def retrieval_packed_pieces(

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from kerbstone.llm.packing import PackingRules, Piece, assemble_sequences, best_fit, pack_documents
+from kerbstone.llm.packing import PackingRules, Piece, best_fit, pack_documents, pack_sequences
 from kerbstone.llm.queries import packed_sequences
 from kerbstone.llm.tokens import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
@@ -62,7 +62,7 @@ def test_every_text_can_be_read_back_from_the_sequences(spark, byte_tokenizer):
     documents = with_clashes(frame(spark, rows))
     rules = PackingRules(capacity=400, shard_pieces=900)
     pieces = pack_documents(documents, byte_tokenizer, rules)
-    assembled = assemble_sequences(documents, pieces, byte_tokenizer, rules).collect()
+    assembled = pack_sequences(documents, byte_tokenizer, rules).collect()
     assert all(len(row.token_ids) <= 400 and row.doc_ids.count(None) <= 1 for row in assembled)
     sequences = {row.sequence_id: row for row in assembled}
 
@@ -84,6 +84,15 @@ def test_part_empty_sequences_of_different_shards_are_merged(spark, byte_tokeniz
     assert sorted(piece.offset for piece in pieces) == list(range(0, 300, 3))
 
 
+def test_sources_and_copies_stay_apart_when_shards_merge(spark, byte_tokenizer):
+    rows = [(i, f"{i:03}" if i % 2 else "copy", f"source{i % 7}") for i in range(600)]
+    pieces = pack_documents(frame(spark, rows), byte_tokenizer, PackingRules(300, shard_pieces=40))
+    placed = pieces.collect()
+    assert sorted(piece.doc_id for piece in placed if piece.n_tokens) == list(range(600))
+    assert len({(piece.sequence_id, piece.source) for piece in placed}) == 600
+    assert len({(piece.sequence_id, piece.cluster) for piece in placed}) == 600
+
+
 def test_any_column_can_name_the_clusters(spark, byte_tokenizer):
     rows = [(1, "aaa", None, "x"), (2, "bb", None, "x"), (3, "c", None, None)]
     pieces = pack_documents(frame(spark, rows), byte_tokenizer, cluster="lang")
@@ -111,5 +120,7 @@ def test_packed_sequences_hold_the_tokens(spark, near_copies):
     assert sorted(row.token_ids for row in packed) == sorted(tokens for (tokens,) in encoded)
 
 
-def test_no_documents(spark, byte_tokenizer):
+def test_no_documents(spark, byte_tokenizer, tmp_path):
+    frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert packed_sequences(spark, str(tmp_path)).count() == 0
     assert pack_documents(frame(spark, []), byte_tokenizer).count() == 0
