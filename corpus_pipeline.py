@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents with the columns that they came with.
+but the last return documents with the columns that they came with, whatever those are called. Every
+stage reads texts of any length whole, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm.frames import free_name
 from kerbstone.llm.mixing import apply_mixture
 from kerbstone.llm.near_duplicates import drop_near_duplicates
-from kerbstone.llm.packing import assemble_sequences, pack_documents
+from kerbstone.llm.packing import pack_sequences
 from kerbstone.llm.personal_data import PersonalDataDetector
 from kerbstone.llm.quality import drop_low_quality
 from kerbstone.llm.queries import plan_language_mixture, read_corpus_table
@@ -21,7 +22,10 @@ from kerbstone.session import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, null and empty ones among them, and those of bad hosts."""
+    """Drop documents that break a rule, null and empty ones among them, and those of bad hosts.
+
+    Repeats of a row all count towards their host, and share a verdict.
+    """
     return drop_low_quality(docs)
 
 
@@ -36,7 +40,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and correct ``n_chars`` where a text has changed.
 
-    Every row stays, and null and empty texts stay as they are.
+    Every row stays, and null and empty texts stay as they are. Credentials are not personal data
+    and stay too: ``redact_secrets`` removes them, but needs labelled findings to learn from.
     """
     name = free_name(docs, "redacted")
     redacted = F.col(name)
@@ -51,18 +56,20 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents until each language has its target share of the tokens.
 
-    A document without a language tag is placed by its text, like all others.
+    A document without a language tag is placed by its text, like all others, and one that fits two
+    languages equally counts half for each. A null or empty text is kept once. Repeats of a row all
+    count, and share their number of copies.
     """
     return apply_mixture(docs, plan_language_mixture(docs))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a sequence, with the repeats that mixing made in different ones.
 
-    There is a row per sequence, with its ``token_ids``. A null or empty text is in none.
+    There is a row per sequence, with its ``token_ids``. A null or empty text is in none, a long one
+    in several, and pieces of equal length go by their clusters and ids.
     """
-    tokenizer = Tokenizer(spark)
-    return assemble_sequences(docs, pack_documents(docs, tokenizer), tokenizer)
+    return pack_sequences(docs, Tokenizer(spark))
 
 
 STAGES = [
@@ -70,7 +77,7 @@ STAGES = [
     ("near_duplicates", deduplicate),
     ("personal_data", redact_personal_data),
     ("mixing", mix_languages),
-    ("packing", pack_sequences),
+    ("packing", pack_tokens),
 ]
 
 
