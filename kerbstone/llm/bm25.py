@@ -60,18 +60,23 @@ class Bm25:
         weights = rarity * counts * (self.k1 + 1) / (counts + np.repeat(damping, terms.lengths))
         return terms.where(found_in > 1), weights[found_in > 1].astype(np.float32)
 
-    def strongest_term(self, text: Column) -> Column:
-        """The shared term that weighs most in a text, the largest of equals; 0 if it has none."""
+    def topic(self, text: Column) -> Column:
+        """One of a text's shared terms, drawn in proportion to its weight; 0 if it has none.
+
+        A term has the same luck in every text, as in weighted MinHash. So two texts draw the same
+        topic about as often as their weights overlap.
+        """
 
         def run(texts: pa.Array) -> pa.Array:
-            strongest = np.zeros(len(texts), np.int64)
+            topics = np.zeros(len(texts), np.int64)
             for rows in chunks(texts):
                 terms, weights = self.weigh(texts[rows])
-                owners, heaviest = terms.owners(), np.zeros(len(terms.lengths), np.float32)
-                np.maximum.at(heaviest, owners, weights)
-                best = np.flatnonzero(weights == heaviest[owners])
-                np.maximum.at(strongest[rows], owners[best], terms.values[best])
-            return pa.array(strongest)
+                claims = weights / -np.log((terms.values + 0.5) / 2**TERM_BITS)
+                owners, highest = terms.owners(), np.zeros(len(terms.lengths))
+                np.maximum.at(highest, owners, claims)
+                best = np.flatnonzero(claims == highest[owners])
+                topics[rows][owners[best]] = terms.values[best]
+            return pa.array(topics)
 
         return F.arrow_udf(run, "long")(text)
 
@@ -96,25 +101,26 @@ class InvertedIndex:
         self._own_lists, self._own_weights = shared.values, weights[is_shared]
         self._own_starts = shared.offsets().tolist()
 
-    def neighbours(
-        self, seed: int, query_terms: int, allowed: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """All ``allowed`` texts that match a seed's query, and their scores as shares of its own.
+    def neighbours(self, seed: int, query_terms: int, allowed: np.ndarray) -> Iterator[int]:
+        """All ``allowed`` texts that match a seed's query, best first and then by their places.
 
-        The query is the seed's heaviest terms among those that another text in the index has. The
-        best match comes first, and of equal ones the first in the index.
+        The query is the seed's heaviest terms among those that another text in the index has.
         """
         own = slice(self._own_starts[seed], self._own_starts[seed + 1])
+        if own.start == own.stop:
+            return
         heaviest = np.argsort(-self._own_weights[own], kind="stable")[:query_terms]
         lists = self._own_lists[own][heaviest]
-        starts = self._starts[lists]
-        sizes = self._starts[lists + 1] - starts
-        postings = np.arange(sizes.sum()) + np.repeat(starts - sizes.cumsum() + sizes, sizes)
-        postings = postings[allowed[self._texts[postings]]]
-        found, places = np.unique(self._texts[postings], return_inverse=True)
-        scores = np.bincount(places, self._weights[postings])
-        ranking = np.argsort(-scores, kind="stable")
-        return found[ranking], scores[ranking] / self._own_weights[own][heaviest].sum()
+        postings = list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
+        scores = allowed * np.bincount(
+            np.concatenate([self._texts[part] for part in postings]),
+            np.concatenate([self._weights[part] for part in postings]),
+            len(allowed),
+        )
+        # A window seldom takes more than a few matches, so they are not all ranked.
+        while scores[best := int(scores.argmax())] > 0:
+            yield best
+            scores[best] = 0
 
 
 def term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:

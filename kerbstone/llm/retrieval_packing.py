@@ -4,10 +4,10 @@ A seed document opens a window, an inverted index returns its unused neighbours,
 them fill the window (Staniszewski et al., "Structured Packing in LLM Training Improves Long Context
 Utilization", 2023). The document that overflows is cut, and is the seed of the next window.
 
-The index is sharded by topic: a document goes to the shard of its strongest term, so that related
-ones meet however large the corpus is. Term weights come from all documents. A shard belongs to one
-task, which is thus the only one that has to know which of its documents are used. Texts are
-shuffled once.
+The index is sharded by topic: a document goes to the shard of one of its terms, drawn by weight, so
+that related ones meet however large the corpus is. Term weights come from all documents. A shard
+belongs to one task, which is thus the only one that has to know which of its documents are used.
+Texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ PIECES_DDL = (
 
 # What a row costs beside its text, so that a shard cannot hold any number of empty ones.
 _ROW_BYTES = 256
-# A large topic is dealt out in lots, several to a shard. A sample by size finds such topics.
+# A topic of more than two lots is dealt out to several shards. A sample by size finds such topics.
 _LOTS_PER_SHARD = 8
 _SAMPLES_PER_LOT = 8
 _DOCUMENTS_PER_BATCH = 1024
@@ -51,8 +51,6 @@ class RetrievalPacking:
     separator: int = 1
     # A seed's query is this many of its terms, those with the highest BM25 weights.
     query_terms: int = 32
-    # A neighbour is close if it gets this share of the score that the seed itself gets.
-    close_share: float = 0.1
     shard_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
@@ -120,9 +118,8 @@ def fill_windows(
 ) -> list[int]:
     """The order in which to lay documents of ``sizes`` tokens end to end, after ``filled`` tokens.
 
-    The last document that was placed is the seed, and its close neighbours fill the window. Distant
-    ones have little to do with each other, so without a close one only the best is placed, to be
-    the next seed. Without any, the first unused document is.
+    A seed's neighbours are placed until its window is full or they run out, and the last of them is
+    the next seed. If a seed has no unused neighbour, the first unused document is.
     """
     unused, order = np.ones(len(sizes), bool), []
     for fresh in range(len(sizes)):
@@ -131,10 +128,11 @@ def fill_windows(
             order += taken
             unused[taken] = False
             filled += int(sizes[taken].sum())
-            found, shares = index.neighbours(taken[-1], packing.query_terms, unused)
-            found = found[: max(np.count_nonzero(shares >= packing.close_share), 1)]
-            room = packing.capacity - filled % packing.capacity
-            taken = found[: sizes[found].cumsum().searchsorted(room) + 1].tolist()
+            seed, taken, room = taken[-1], [], packing.capacity - filled % packing.capacity
+            for neighbour in index.neighbours(seed, packing.query_terms, unused):
+                taken.append(neighbour)
+                if (room := room - sizes[neighbour]) <= 0:
+                    break
     return order
 
 
@@ -144,13 +142,13 @@ def _sharded(texts: DataFrame, bm25: Bm25, packing: RetrievalPacking) -> DataFra
     lot_bytes = packing.shard_bytes / _LOTS_PER_SHARD
     sample_bytes = F.lit(int(lot_bytes / _SAMPLES_PER_LOT) + 1)
     size, luck = F.octet_length("text") + _ROW_BYTES, F.xxhash64("doc_id", "text")
-    topic = bm25.strongest_term(F.col("text")).alias("topic")
+    topic = bm25.topic(F.col("text")).alias("topic")
     large_topics = measured(
         texts.where(F.pmod(luck, sample_bytes) < size)
         .select(topic, F.greatest(size, sample_bytes).alias("stands_for"))
         .groupBy("topic")
         .agg(F.ceil(F.sum("stands_for") / lot_bytes).alias("lots"))
-        .where("lots > 1")
+        .where("lots > 2")
     )
     lot = F.pmod(F.hash(luck), F.coalesce("lots", F.lit(1)))
     return (

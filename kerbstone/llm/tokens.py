@@ -50,6 +50,8 @@ class Encoder:
     """A tokenizer as a task uses it: from an Arrow array of texts to their ids."""
 
     encode_text: Callable[[str], Sequence[int]]
+    # The same, for a text that is nothing but runs of ASCII letters, each after one space.
+    encode_plain_words: Callable[[str], Sequence[int]]
     # How many bytes of text each id stands for.
     token_sizes: np.ndarray
     # Whether the vocabulary splits by ``SPLIT_PATTERN``; other texts are encoded whole.
@@ -76,7 +78,7 @@ class Encoder:
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.may_cut:
-            is_letter = (data | 0x20) - ord("a") < 26
+            is_letter = _is_letter(data)
             is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
             is_cut[:-2] |= _opens_word(data[:-1], data[1:])
         for special in self.special_texts:
@@ -95,21 +97,27 @@ class Encoder:
         data, bounds = text_bytes(fragments)
         sizes, starts = np.diff(bounds), bounds[:-1]
         is_word = _opens_word(data[starts], data.take(starts + 1, mode="clip"))
-        is_word &= (sizes > 1) & (sizes <= _WORD_BYTES)
+        is_word &= (sizes > 1) & (sizes <= _WORD_BYTES) & self.may_cut
+        is_plain = is_word & (np.add.reduceat(~_is_letter(data), starts, dtype=np.uint8) == 1)
 
-        def encode_all(texts: pa.Array) -> Ragged:
-            each = [self.encode_text(text.decode(errors="replace")) for text in texts.to_pylist()]
-            ids = np.concatenate([[], *each], dtype=id_type, casting="unsafe")
+        def one_by_one(texts: pa.Array, encode: Callable[[str], Sequence[int]]) -> Ragged:
+            each = [np.asarray(encode(text.decode()), id_type) for text in texts.to_pylist()]
+            ids = np.concatenate([np.zeros(0, id_type), *each])
             return Ragged(ids, np.fromiter(map(len, each), np.int64))
 
-        words, word_ends = text_bytes(fragments.filter(is_word))
-        call_sizes = np.diff(word_ends[:-1:_WORDS_PER_CALL], append=len(words))
-        ids = encode_all(Ragged(words, call_sizes).as_bytes()).values
-        token_ends = np.cumsum(self.token_sizes[ids])
-        of_words = Ragged(ids, np.diff(np.searchsorted(token_ends, word_ends, "right")))
-        both = Ragged.joined([of_words, encode_all(fragments.filter(~is_word))])
-        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
-        return both.as_bytes().take(places)
+        def many_at_once(texts: pa.Array, encode: Callable[[str], Sequence[int]]) -> Ragged:
+            words, ends = text_bytes(texts)
+            calls = Ragged(words, np.diff(ends[:-1:_WORDS_PER_CALL], append=len(words)))
+            ids = one_by_one(calls.as_bytes(), encode).values
+            return Ragged(ids, np.diff(self.token_sizes[ids].cumsum().searchsorted(ends, "right")))
+
+        plain, mixed, others = map(np.flatnonzero, (is_plain, is_word & ~is_plain, ~is_word))
+        encoded = [
+            many_at_once(fragments.take(plain), self.encode_plain_words),
+            many_at_once(fragments.take(mixed), self.encode_text),
+            one_by_one(fragments.take(others), self.encode_text),
+        ]
+        return Ragged.joined(encoded).as_bytes().take(np.argsort(np.r_[plain, mixed, others]))
 
 
 class Tokenizer:
@@ -177,6 +185,10 @@ class Tokenizer:
         return F.arrow_udf(run, sql_type)(text)
 
 
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") < 26
+
+
 def _opens_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Whether two bytes are a space and the start of something that is certainly no white space."""
     return (first == 0x20) & (second > 0x20) & (second != 0xC2) & (second - 0xE1 > 2)
@@ -207,7 +219,7 @@ def _load_ranks(content: Broadcast, pattern: str) -> Encoder:
         parts = re.findall(rf"(?s).{{1,{_LONGEST_BLANK}}}(?<=\S)\S*|\s{{1,{_LONGEST_BLANK}}}", text)
         return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
-    return Encoder(encode, _token_sizes(ranks), pattern == SPLIT_PATTERN)
+    return Encoder(encode, encode, _token_sizes(ranks), pattern == SPLIT_PATTERN)
 
 
 def _load_json(content: Broadcast) -> Encoder:
@@ -220,10 +232,18 @@ def _load_json(content: Broadcast) -> Encoder:
         and isinstance(splitter := bpe.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(re.fullmatch("[!-~]+", t.content) and not (t.lstrip or t.rstrip) for t in added)
+        and all(re.fullmatch("<[!-~]+>", t.content) and not (t.lstrip or t.rstrip) for t in added)
     )
 
     def encode(text: str) -> list[int]:
         return bpe.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    return Encoder(encode, _token_sizes(bpe.get_vocab()), may_cut, [t.content for t in added])
+    # Plain words need no pattern, which is half of the cost: just the byte-level sign for a space.
+    merger = tokenizers.Tokenizer(bpe.model)
+    merger.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+
+    def encode_plain_words(text: str) -> list[int]:
+        return merger.encode_batch_fast([text.replace(" ", " Ġ")])[0].ids
+
+    sizes = _token_sizes(bpe.get_vocab())
+    return Encoder(encode, encode_plain_words, sizes, may_cut, [t.content for t in added])

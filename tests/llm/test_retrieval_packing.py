@@ -58,7 +58,7 @@ def test_neighbours_are_the_unused_texts_in_the_order_of_their_scores(spark):
         allowed = (np.arange(len(texts)) % 5 > 0) & (np.arange(len(texts)) != seed)
         scores = bm25_scores(texts, seed)
         expected = sorted((s for s, ok in zip(scores, allowed) if ok and s > 0), reverse=True)
-        found, _ = index.neighbours(seed, 1000, allowed)
+        found = index.neighbours(seed, 1000, allowed)
         assert [scores[place] for place in found] == pytest.approx(expected, rel=1e-5)
 
 
