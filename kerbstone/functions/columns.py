@@ -21,8 +21,8 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def mapped(key: ColumnOrName, table: Mapping) -> Column:

@@ -6,15 +6,19 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from itertools import compress, count
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.columns import ColumnOrName, as_column
+
 CONCURRENT_CHECKS = 16
 
 # File systems allow 255 bytes for a name, and a partition folder's also holds the column's.
 MAX_FOLDER_VALUE_BYTES = 240
+DIGEST_PREFIX = "sha256-"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -58,6 +62,15 @@ class FileSystem:
         """Create an empty marker file."""
         self._store.createNewFile(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file; it must not exist yet."""
+        with closing(self._store.create(self._path(path), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._store.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
     def move(self, path: str, to: str) -> None:
         """Move a file into an existing folder; it is fine if someone else just has."""
         if not self.exists(to) and not self._store.rename(self._path(path), self._path(to)):
@@ -99,18 +112,18 @@ def table_folder(name: str) -> str:
     return re.sub("^[._]", _escape, folder_name(name))
 
 
-def fits_folder_name(column: str) -> Column:
+def fits_folder_name(column: ColumnOrName) -> Column:
     """Whether a text can be written as a partition value and read back."""
-    text, size = F.col(column), F.octet_length(column)
+    text, size = as_column(column), F.octet_length(column)
     escapes = F.regexp_count(text, F.lit(_ESCAPED_IN_FOLDERS.pattern))
     is_short = (3 * size <= MAX_FOLDER_VALUE_BYTES) | (size + 2 * escapes <= MAX_FOLDER_VALUE_BYTES)
     return is_short & ~text.contains("\0") & ~text.isin("", _NULL_FOLDER)
 
 
-def folder_value(column: str) -> Column:
+def folder_value(column: ColumnOrName) -> Column:
     """A text as a partition value: itself, or its digest if it cannot name a folder."""
-    digest = F.concat(F.lit("sha256-"), F.sha2(column, 256))
-    return F.when(fits_folder_name(column), F.col(column)).otherwise(digest)
+    digest = F.concat(F.lit(DIGEST_PREFIX), F.sha2(column, 256))
+    return F.when(fits_folder_name(column), as_column(column)).otherwise(digest)
 
 
 def _escape(character: re.Match) -> str:

@@ -24,6 +24,7 @@ from kerbstone.functions.columns import ColumnOrName, quoted
 from kerbstone.operators.rows import stack
 from kerbstone.session import run_together
 from kerbstone.sources.filesystem import (
+    DIGEST_PREFIX,
     FileSystem,
     fits_folder_name,
     folder_name,
@@ -61,6 +62,14 @@ def partitioned(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     return appender(rows.hint("rebalance", *columns) if columns else rows).partitionBy(*columns)
 
 
+def restored(stored: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Put back those values of the partition columns ``texts`` that were filed under digests."""
+    for name in texts:
+        in_full = f"{name}_in_full"
+        stored = stored.withColumn(name, F.coalesce(in_full, name)).drop(in_full)
+    return stored
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows and holds each ``key`` once.
@@ -82,13 +91,30 @@ class AppendTable:
     table_format: str = "parquet"
 
     def read(self) -> DataFrame:
-        exists = FileSystem(self.spark, self.path).exists(self.path)
-        return self._restored(self.stored([self.path] if exists else []))
-
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """What the table holds in the partitions that ``rows`` fall in."""
-        scans = (held for held, _ in self._scans(rows, self.partition_by, F.lit(0)))
-        return stack([no_rows(self.spark, self.schema), *scans])
+        """The whole table; filters and joins on its partition columns prune it."""
+        stored = self.stored(FileSystem(self.spark, self.path).existing([self.path]))
+        if not self._texts:
+            return stored
+        plain = stored.where(f"NOT {self._has_digest}").drop(*self._in_full)
+        return plain.unionByName(restored(stored.where(self._has_digest), self._texts))
+
+    def restoring_query(self, stored: str) -> str:
+        """``read`` in SQL, on a table of the ``stored_schema``."""
+        names = self._columns.names
+        whole = (f"coalesce({n}_in_full, {n})" if n in self._texts else quoted(n) for n in names)
+        return (
+            f"SELECT {', '.join(map(quoted, names))} FROM {stored} WHERE NOT {self._has_digest}"
+            f" UNION ALL SELECT {', '.join(whole)} FROM {stored} WHERE {self._has_digest}"
+        )
+
+    def partitions_of(self, rows: DataFrame, rising: str | None = None) -> DataFrame:
+        """What the table holds in the partitions that ``rows`` fall in.
+
+        With ``rising``, only about as far as their values of that column reach.
+        """
+        scans = self._scans(rows, self.partition_by, rising or F.lit(0))
+        held = (lot.where(_in_ranges(rising, ranges)) if rising else lot for lot, ranges in scans)
+        return stack([no_rows(self.spark, self.schema), *held])
 
     def missing(
         self, rows: DataFrame, key: Sequence[str] | None = None, within: Sequence[str] | None = None
@@ -113,13 +139,12 @@ class AppendTable:
 
     def stored(self, folders: Sequence[str]) -> DataFrame:
         """The rows as they lie in some folders, with digests for the texts that name none."""
-        schema = ", ".join([self.schema, *(f"{name}_in_full string" for name in self._texts)])
         if not folders:
-            return no_rows(self.spark, schema)
+            return no_rows(self.spark, self.stored_schema)
         reader = self.spark.read.format(self.table_format)
         if self.table_format == "delta":
             return reader.load(self.path)
-        reader = reader.schema(schema).option("basePath", self.path)
+        reader = reader.schema(self.stored_schema).option("basePath", self.path)
         return reader.load([literal_path(folder) for folder in folders])
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
@@ -129,6 +154,10 @@ class AppendTable:
             rows = rows.withColumns({f"{name}_in_full": in_full, name: folder_value(name)})
         return rows
 
+    @cached_property
+    def stored_schema(self) -> str:
+        return ", ".join([self.schema, *(f"{name} string" for name in self._in_full)])
+
     @cached_property
     def _columns(self) -> T.StructType:
         return T.StructType.fromDDL(self.schema)
@@ -137,11 +166,15 @@ class AppendTable:
     def _texts(self) -> list[str]:
         return [n for n in self.partition_by if self._columns[n].dataType == T.StringType()]
 
-    def _restored(self, stored: DataFrame) -> DataFrame:
-        for name in self._texts:
-            in_full = f"{name}_in_full"
-            stored = stored.withColumn(name, F.coalesce(in_full, name)).drop(in_full)
-        return stored
+    @cached_property
+    def _in_full(self) -> list[str]:
+        return [f"{name}_in_full" for name in self._texts]
+
+    @cached_property
+    def _has_digest(self) -> str:
+        """SQL for the partitions that are read apart, as Spark cannot prune by a restored text."""
+        tests = " OR ".join(f"startswith({name}, '{DIGEST_PREFIX}')" for name in self._texts)
+        return f"coalesce({tests}, false)"
 
     def _scans(
         self, rows: DataFrame, levels: Sequence[str], rising: ColumnOrName
@@ -157,7 +190,8 @@ class AppendTable:
         touched = ranges.dropna(subset="_low").toLocalIterator()
         while lot := list(islice(touched, PARTITIONS_PER_SCAN)):
             if folders := files.existing(self._folder(partition, levels) for partition in lot):
-                yield self._restored(self.stored(folders)), [partition[-2:] for partition in lot]
+                held = restored(self.stored(folders), self._texts)
+                yield held, [partition[-2:] for partition in lot]
 
     def _folder(self, partition: Row, levels: Sequence[str]) -> str:
         """Where a partition is read from; Delta finds its files through its own log."""

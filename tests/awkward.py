@@ -118,6 +118,7 @@ class Awkward(Random):
         usual["TyreContactPoint"] = [[1, 2.5], []]
         payload = {key: self.mostly(value, *odd) for key, value in usual.items()}
         payload.pop(self.mostly(None, *usual, share=0.3), None)
+        payload["CurrentTyreSet"] = len(payload)
         extra = {self.choice(["speedkmh", "é", "x:y", *"abcdefgh"]): self.choice(odd)}
         return payload | self.mostly({}, extra, share=0.2)
 
@@ -247,6 +248,8 @@ class Awkward(Random):
         for i in range(40):
             user, uid = f"guest{self.randint(0, 30)}", f"venue{self.randint(0, 30)}"
             yield b.login_session(f"g{i}", user, uid)
+        for i, seconds in enumerate([WEEK - b.DAY, WEEK - 100]):
+            yield b.login_session(f"late{i}", "ann", "venue0", created_at=b.at(seconds))
 
     def refresh_tokens(self) -> Iterator[dict]:
         for i in range(120):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import struct
+import time
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -69,6 +70,8 @@ class DataFolder:
         # Streams ignore hidden files, so they never see one that is half written.
         hidden = folder / ".writing"
         pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), hidden)
+        # They take files in the order of their times, which must therefore differ.
+        time.sleep(0.005)
         hidden.rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 

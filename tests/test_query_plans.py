@@ -7,11 +7,12 @@ import pytest
 from kerbstone.plans.lake.silver import first_deliveries, silver_tables
 from kerbstone.plans.racing.laps import laps
 from kerbstone.queries import QUERIES
-from kerbstone.session import checkpoint, setting
+from kerbstone.session import checkpoint
 from kerbstone.settings import ConsumerSettings
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming.consumer import TopicStream
 from tests.builders import message, rows_of
+from tests.scans import final_plan
 
 PAYLOAD_FIELDS_READ = {
     "session_car_specs": {"CarModel"},
@@ -25,12 +26,6 @@ PAYLOAD_FIELDS_READ = {
 }
 
 
-def final_plan(frame):
-    with setting(frame.sparkSession, "spark.sql.maxMetadataStringLength", "100000"):
-        frame.collect()
-        return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
-
-
 def payload_fields_in(plan):
     return set(re.findall(r"[<,]([A-Z]\w*):", " ".join(re.findall("ReadSchema: (.*)", plan))))
 
