@@ -1,4 +1,10 @@
-"""The consumer's own account of the windows that it has written."""
+"""The consumer's own account of the windows that it has written.
+
+Every batch commits a report per window. To count a replayed message only once, a ledger holds the
+offsets that have been reported, as merged intervals per topic partition and block of offsets. A
+commit carries on only the blocks that are in use; finished ones move to an archive, which is read
+only when old offsets come again. So a batch costs the same however much was reported before it.
+"""
 
 from __future__ import annotations
 
@@ -8,38 +14,104 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.functions.times import utc_date
 from kerbstone.model.keys import POSITION
-from kerbstone.model.schemas import POSITION_DDL
+from kerbstone.operators.intervals import as_intervals, members, merge_intervals
+from kerbstone.operators.joins import lookup
+from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.bronze import BRONZE_DDL
 from kerbstone.plans.ingest.windows import WINDOW, schema_versions
-from kerbstone.sources.sinks import AppendTable
+from kerbstone.session import cached
+from kerbstone.sources.commits import CommitLog
+from kerbstone.sources.sinks import AppendTable, no_rows
 
 log = logging.getLogger(__name__)
 
-_RECEIPT_DDL = (
-    f"{POSITION_DDL}, usuario_id string, session_id string, start_ms bigint, end_ms bigint, "
-    "bronze_table string, schema_version int, date date"
+# A block has 2^16 offsets, which bounds its intervals however many gaps a topic has.
+BLOCK_BITS = 16
+
+_PARTITION = ["topic", "partition_no"]
+_BLOCK = [*_PARTITION, "block"]
+_INTERVAL_DDL = "topic string, partition_no int, first bigint, last bigint, block bigint"
+_REPORT_DDL = (
+    "topic string, usuario_id string, session_id string, start_ms bigint, end_ms bigint, "
+    "bronze_table string, batch bigint, records bigint, columns int, schema_versions array<int>, "
+    "first_offset bigint, last_offset bigint"
 )
 
 
 class WriteReports:
-    """A narrow receipt per landed message, so that a repeated batch is not counted twice."""
+    """Reports under ``<target>/write_reports``, in batches that are numbered from 1."""
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = AppendTable(spark, f"{target}/write_reports", _RECEIPT_DDL, POSITION, ["date"])
+        self.spark = spark
+        self._commits = CommitLog(spark, f"{target}/write_reports/batches")
+        self._archive = AppendTable(
+            spark, f"{target}/write_reports/archive", _INTERVAL_DDL, _BLOCK, ["block"]
+        )
+
+    def last_batch(self) -> int:
+        return self._commits.last()
+
+    def read(self, after: int = 0, until: int | None = None) -> DataFrame:
+        """Per window and ``batch``: its table, new records, columns, versions and offsets."""
+        return self._commits.read("windows", _REPORT_DDL, after, until)
+
+    def messages(self, after: int = 0, until: int | None = None) -> DataFrame:
+        """The places on the broker of the messages that some batches reported."""
+        intervals = self._commits.read("offsets", _INTERVAL_DDL, after, until)
+        return members(intervals, _PARTITION, "msg_offset")
+
+    def ledger(self) -> DataFrame:
+        """All reported offsets, from ``first`` to ``last``; no interval crosses a ``block``."""
+        return merge_intervals(stack([self._carried(), self._archive.read()]), _BLOCK)
 
     def add(self, landed: DataFrame) -> None:
-        """Note windowed rows that bronze now holds, and log each window that has gained some."""
-        new = self.table.missing(landed.withColumn("date", utc_date("start_ms")))
-        self.table.append(new)
+        """Report cached, distinct, windowed rows that bronze now holds, unless they have been."""
+        landed = landed.withColumn("block", F.shiftright("msg_offset", BLOCK_BITS))
+        reach = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
+        with cached(landed.groupBy(*_BLOCK).agg(*reach)) as touched:
+            known = self._intervals_in_use(touched)
+            overlaps = known.join(touched, _BLOCK).selectExpr(
+                *_PARTITION, "greatest(first, low) AS first", "least(last, high) AS last"
+            )
+            repeated = members(overlaps, _PARTITION, "msg_offset")
+            new = landed.join(repeated, list(POSITION), "left_anti")
+            offsets = as_intervals(new, _BLOCK, "msg_offset")
+            with self._commits.committing() as commit:
+                commit.write(
+                    windows=_summaries(new, commit.number),
+                    offsets=offsets,
+                    ledger=merge_intervals(stack([known, offsets]), _BLOCK),
+                )
         if log.isEnabledFor(logging.INFO):
-            for window in summaries(new).toLocalIterator():
+            for window in self.read(commit.number - 1).toLocalIterator():
                 log.info("wrote window %s", window.asDict())
 
+    def _carried(self) -> DataFrame:
+        return self._commits.read_parts([(self.last_batch(), "ledger")], _INTERVAL_DDL)
+
+    def _intervals_in_use(self, touched: DataFrame) -> DataFrame:
+        """Those of the ``touched`` blocks and of each partition's newest; the rest is archived.
+
+        Only what has been committed is archived, so doing it twice changes no answer.
+        """
+        if not self.last_batch():
+            return no_rows(self.spark, _INTERVAL_DDL)
+        carried = self._carried()
+        newest = stack([carried, touched]).groupBy(*_PARTITION).agg(F.max("block").alias("block"))
+        in_use = newest.union(touched.select(*_BLOCK))
+        self._archive.append(lookup(carried, in_use, _BLOCK, "left_anti"))
+        kept = lookup(carried, in_use, _BLOCK, "left_semi")
+        archived = self._archive.partitions_of(touched.join(carried, _BLOCK, "left_anti"))
+        return stack([kept, archived.join(touched, _BLOCK, "left_semi")])
+
 
-def summaries(receipts: DataFrame) -> DataFrame:
-    """Each window's table, records, columns and schema versions."""
-    columns = F.lit(len(T.StructType.fromDDL(BRONZE_DDL))).alias("columns")
-    windows = receipts.groupBy(*WINDOW, "bronze_table")
-    return windows.agg(F.count("*").alias("records"), columns, schema_versions())
+def _summaries(landed: DataFrame, batch: int) -> DataFrame:
+    return landed.groupBy(*WINDOW, "bronze_table").agg(
+        F.lit(batch).cast("bigint").alias("batch"),
+        F.count("*").alias("records"),
+        F.lit(len(T.StructType.fromDDL(BRONZE_DDL))).alias("columns"),
+        schema_versions(),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )

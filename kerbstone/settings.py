@@ -77,6 +77,7 @@ class ConsumerSettings:
             files from a folder, 1,000 if not given.
         hold_unregistered: Whether JSON messages wait for their schema id to be registered, as Avro
             messages always must.
+        database: Where in Spark's catalog the bronze tables are kept published; nowhere if empty.
     """
 
     broker: str
@@ -90,6 +91,7 @@ class ConsumerSettings:
     table_format: str = "parquet"
     batch_limit: int | None = None
     hold_unregistered: bool = False
+    database: str = ""
 
     def __post_init__(self) -> None:
         named = ("earliest", "latest") if self.broker.startswith(KAFKA_SCHEME) else ("earliest",)
@@ -109,6 +111,10 @@ class ConsumerSettings:
                 "avro bodies need a registry_dir": self.body_format != "avro" or self.registry_dir,
                 "holding needs a registry_dir": not self.hold_unregistered or self.registry_dir,
                 f"table_format must be one of {TABLE_FORMATS}": self.table_format in TABLE_FORMATS,
+                "database must be a plain name": re.fullmatch("[a-z0-9_]{0,100}", self.database),
+                "only parquet tables are published": (
+                    not self.database or self.table_format == "parquet"
+                ),
                 "batch_limit must be positive": _unset_or_positive(self.batch_limit),
             }
         )

@@ -7,10 +7,11 @@ import threading
 from abc import abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.envelopes import parse_payload, payload_columns
+from kerbstone.functions.frames import frame_problem
 from kerbstone.functions.times import calendar_parts, period_start
 from kerbstone.model.keys import POSITION
 from kerbstone.model.pages import PAGE_KINDS, PageKind
@@ -48,6 +49,15 @@ class LandingStream(TopicStream):
     def store(self, decoded: DataFrame) -> None:
         """Land or set aside a cached batch of decoded messages."""
 
+    def observed(self) -> dict[str, Column]:
+        has_value = F.isnotnull("msg_value")
+        return {
+            "polled": F.count("*"),
+            "bytes": F.sum(F.octet_length("msg_value")),
+            "tombstones": F.count_if(~has_value),
+            "bad_frames": F.count_if(has_value & frame_problem("msg_value").isNotNull()),
+        }
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.consumer.decode(batch)) as decoded:
             self.store(decoded)
@@ -145,6 +155,17 @@ def topics_to_bronze_stream(
     return landed.select(*POSITION, "bronze_table", *ENVELOPE, "payload", *CALENDAR)
 
 
+def landed_offset_ranges(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Consume all topics, and list from the consumer's ledger the runs of offsets in bronze."""
+    stream = BronzeStream(spark, table_settings(spark, data_dir, target))
+    stream.drain()
+    return stream.consumer.reports.ledger().selectExpr(
+        "topic", "partition_no", "first AS first_offset", "last AS last_offset"
+    )
+
+
 def flattened_bronze_landing(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
