@@ -6,21 +6,25 @@ import logging
 import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 log = logging.getLogger(__name__)
 
 TEND_SECONDS = 5
+REPORT_SECONDS = 30
 _POLL_SECONDS = 0.2
 
 
 class StreamJob(ABC):
     """A stream whose micro-batches go to ``write``, with its progress kept under ``target``.
 
-    After a failure Spark hands the last batch over again, so ``write`` must be idempotent.
+    After a failure Spark hands the last batch over again, so ``write`` must be idempotent. Whether
+    it drains or follows, a job is tended between batches and logs its ``counters`` every
+    ``REPORT_SECONDS``, even during a batch.
     """
 
     name: str
@@ -29,6 +33,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
         self.target = target
+        self.seen: Counter[str] = Counter()
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -38,13 +43,26 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch."""
 
+    def observed(self) -> dict[str, Column]:
+        """Sums that Spark takes as the rows pass; only for a ``write`` that reads them once."""
+        return {}
+
+    def counters(self) -> dict[str, int]:
+        """The batches and ``observed`` sums since this job was made; it costs no Spark job."""
+        return dict(self.seen)
+
     def tend(self) -> None:
         """Catch up on what had to wait. Runs every ``TEND_SECONDS`` between batches, and last."""
 
+    def idle(self) -> None:
+        """Runs several times a second while a following job has handled all input."""
+
     def drain(self) -> None:
         """Process everything that has arrived, and return."""
-        self._writer(self.write).trigger(availableNow=True).start().awaitTermination()
+        run = _Run(self)
+        run.until(threading.Event(), availableNow=True)
         self.tend()
+        run.report()
 
     def follow(self, stop: threading.Event, interval_seconds: float = 1) -> None:
         """Process what arrives, a batch per interval, until ``stop`` is set; then drain the rest.
@@ -52,49 +70,97 @@ class StreamJob(ABC):
         The batch under way is allowed to finish and to be recorded, so a shutdown neither looks
         like a failed write nor repeats a batch.
         """
-        writing, halted, last_written = threading.Lock(), threading.Event(), -1
-
-        def write_unless_halted(batch: DataFrame, batch_id: int) -> None:
-            nonlocal last_written
-            with writing:
-                if halted.is_set():
-                    raise InterruptedError(f"batch {batch_id} is left for the final drain")
-                self.write(batch, batch_id)
-                last_written = batch_id
-
-        interval = f"{int(interval_seconds * 1000)} milliseconds"
-        query = self._writer(write_unless_halted).trigger(processingTime=interval).start()
+        _Run(self).until(stop, processingTime=f"{int(interval_seconds * 1000)} milliseconds")
+        self.drain()
+
+
+class _Run:
+    """One start of a job's query, with the timers around it."""
+
+    def __init__(self, job: StreamJob) -> None:
+        self.job = job
+        self.query: StreamingQuery | None = None
+        self._writing, self._counting = threading.Lock(), threading.Lock()
+        self._halted = threading.Event()
+        self._written = self._counted = -1
+        self._tend_at = time.monotonic()
+        self._report_at = time.monotonic() + REPORT_SECONDS
+
+    def until(self, stop: threading.Event, **trigger: object) -> None:
+        with self._writing:
+            self.query = self._start(trigger)
         try:
-            due = time.monotonic()
-            while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
-                if time.monotonic() >= due:
-                    with writing:
-                        self.tend()
-                    due = time.monotonic() + TEND_SECONDS
+            while not stop.is_set() and not self.query.awaitTermination(_POLL_SECONDS):
+                self._poll(is_following="processingTime" in trigger)
         finally:
-            halted.set()
-            with writing:
-                while query.isActive and _last_recorded(query) < last_written:
+            self._halted.set()
+            with self._writing:
+                while self.query.isActive and not self._count_recorded():
                     time.sleep(_POLL_SECONDS)
-            query.stop()
-        self.drain()
+                self._count_recorded()
+            self.query.stop()
 
-    def _writer(self, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        def write_and_log(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
-            log.info("%s: batch %d stored", self.name, batch_id)
+    def report(self) -> None:
+        log.info("%s: counters %s", self.job.name, self.job.counters())
+        self._report_at = time.monotonic() + REPORT_SECONDS
 
+    def _start(self, trigger: dict[str, object]) -> StreamingQuery:
+        job, rows = self.job, self.job.rows()
+        if sums := job.observed():
+            rows = rows.observe(job.name, *(total.alias(name) for name, total in sums.items()))
         return (
-            self.rows()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.target}/progress/{self.name}")
-            .foreachBatch(write_and_log)
+            rows.writeStream.outputMode(job.output_mode)
+            .option("checkpointLocation", f"{job.target}/progress/{job.name}")
+            .foreachBatch(self._write)
+            .trigger(**trigger)
+            .start()
         )
 
-
-def _last_recorded(query: StreamingQuery) -> int:
-    """The last batch in the checkpoint. An idle query reports the id that its next one will get."""
-    progress = query.lastProgress
-    if progress is None:
-        return -1
-    return progress.batchId if "addBatch" in progress.durationMs else progress.batchId - 1
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        with self._writing:
+            if self._halted.is_set():
+                raise InterruptedError(f"batch {batch_id} is left for the final drain")
+            self._count_recorded()
+            # Batches of a backlog leave no gap in which the timer would find the job free.
+            self._tend_if_due()
+            self.job.write(batch, batch_id)
+            self._written = batch_id
+            log.info("%s: batch %d stored", self.job.name, batch_id)
+
+    def _poll(self, is_following: bool) -> None:
+        is_recorded = self._count_recorded()
+        if time.monotonic() >= self._report_at:
+            self.report()
+        if is_recorded and self._writing.acquire(blocking=False):
+            try:
+                if is_following and self._is_caught_up():
+                    self.job.idle()
+                self._tend_if_due()
+            finally:
+                self._writing.release()
+
+    def _tend_if_due(self) -> None:
+        if time.monotonic() >= self._tend_at:
+            self.job.tend()
+            self._tend_at = time.monotonic() + TEND_SECONDS
+
+    def _is_caught_up(self) -> bool:
+        status = self.query.status
+        return status["message"].startswith("Waiting") and not status["isDataAvailable"]
+
+    def _count_recorded(self) -> bool:
+        """Whether Spark has recorded the last written batch; its progress then gives its sums."""
+        with self._counting:
+            if self._counted < self._written and (progress := self._progress_of(self._written)):
+                sums = progress.observedMetrics.get(self.job.name)
+                observed = {name: sums[name] or 0 for name in sums.asDict()} if sums else {}
+                self.job.seen.update(observed, batches=1)
+                self._counted = progress.batchId
+            return self._counted == self._written
+
+    def _progress_of(self, batch_id: int) -> StreamingQueryProgress | None:
+        """An idle query reports too, under the id that its next batch will get."""
+        last = self.query.lastProgress
+        reports = self.query.recentProgress if last and last.batchId > batch_id else [last]
+        ran = (p for p in reports if p and p.batchId == batch_id and "addBatch" in p.durationMs)
+        return next(ran, None)
