@@ -10,6 +10,7 @@ from kerbstone.model.pages import PAGE_KINDS, PageField, PageKind
 from kerbstone.operators.rows import stack
 from kerbstone.plans.lake.silver import build_silver
 from kerbstone.session import output_folder
+from kerbstone.sources.catalog import Database
 from kerbstone.sources.tables import read_table
 
 # Sketches of 2^14 registers estimate distinct values to within about one percent.
@@ -18,7 +19,8 @@ SKETCH_PRECISION = 14
 
 def _cell(field: PageField) -> str:
     """SQL for a field's value in a shape that all fields share."""
-    numbers = {0: "array({})", 1: "{}", 2: "flatten({})"}[len(field.shape)].format(field.name)
+    innermost = {0: "array({})", 1: "{}", 2: "flatten(array_compact({}))"}
+    numbers = innermost[len(field.shape)].format(field.name)
     return (
         f"struct({field.name} IS NULL AS is_null,"
         f" string({field.name if field.is_text else 'NULL'}) AS text,"
@@ -58,20 +60,25 @@ def column_statistics(table: DataFrame, kind: PageKind) -> DataFrame:
     )
 
 
-def silver_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the silver tables as views, and catalogue every payload column.
+def silver_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "default"
+) -> DataFrame:
+    """Publish the silver tables by name, and catalogue every payload column.
 
-    The session gets the views ``silver_physics``, ``silver_graphics``, ``silver_statics`` and
-    ``silver_catalog``. Other sessions find each table's ``location`` in the written catalogue.
+    The ``database`` of Spark's catalog gets the external tables ``silver_physics``,
+    ``silver_graphics``, ``silver_statics`` and ``silver_catalog``, which any session can query. The
+    last also gives each table's ``location``.
     """
-    events = read_table(spark, data_dir, "telemetry_events")
-    silver, firsts = build_silver(events, output_folder(spark, target))
-    entries = []
+    events, target = read_table(spark, data_dir, "telemetry_events"), output_folder(spark, target)
+    silver, firsts = build_silver(events, target)
+    names, entries = Database(spark, database), []
+    names.create(f"{target}/silver_names")
     for kind in PAGE_KINDS:
         table = silver.read(kind.column, T.StructType([*firsts.schema, *kind.payload_type]).toDDL())
-        table.createOrReplaceTempView(name := f"silver_{kind.column}")
-        where = {"table_name": F.lit(name), "location": F.lit(silver.versions(kind.column)[-1])}
+        name, location = f"silver_{kind.column}", silver.versions(kind.column)[-1]
+        names.publish(name, location, table.schema.toDDL(), ["event_date"])
+        where = {"table_name": F.lit(name), "location": F.lit(location)}
         entries.append(column_statistics(table, kind).withColumns(where))
     catalog = silver.replace("catalog", stack(entries))
-    catalog.createOrReplaceTempView("silver_catalog")
+    names.publish("silver_catalog", silver.versions("catalog")[-1], catalog.schema.toDDL())
     return catalog.drop("table_name", "location")

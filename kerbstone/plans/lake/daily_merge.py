@@ -1,4 +1,4 @@
-"""The silver layer, kept current by merging in the messages of each new day."""
+"""The silver layer, kept current by merging in new messages: a day's, or any others."""
 
 from __future__ import annotations
 
@@ -14,11 +14,10 @@ from kerbstone.functions.times import date_of
 from kerbstone.model.keys import EVENT_KEY, POSITION, USER_SESSION
 from kerbstone.model.pages import PAGE_KINDS, PageField, PageKind
 from kerbstone.model.schemas import ENVELOPE, ENVELOPE_DDL, POSITION_DDL
-from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import collect_bounded, stack
 from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable, payload_keys
+from kerbstone.plans.lake.session_files import Located, SessionFiles, session_key
 from kerbstone.session import cached, checkpoint, output_folder
-from kerbstone.sources.sinks import Snapshots
 from kerbstone.sources.tables import read_table
 
 MAX_LOAD_DAYS = 100_000
@@ -30,8 +29,7 @@ IDENTITY = (*EVENT_KEY, "apart")
 
 _LEDGER_DDL = (
     "topic string, usuario_id string, session_id string, event_id string, apart bigint, "
-    "load_day date, sent bigint, last_seen timestamp, "
-    "first struct<broker_ts timestamp, partition_no int, msg_offset bigint>"
+    "broker_ts timestamp, partition_no int, msg_offset bigint, session_key string"
 )
 
 
@@ -61,42 +59,53 @@ def pending_loads(
 class SilverEvents:
     """Typed events under ``<target>/silver_events``, each once, with how often it was sent.
 
-    A *load* is the messages that the broker took on one UTC day. A narrow ledger notes per event
-    and day how often it was sent, and which message came first. A wide row is inserted only for an
-    event that is new, or whose first message turns out to be an earlier one. So loads can be
-    applied in any order and any number of times, and none rewrites the rows of another.
+    A narrow ledger notes every message of every event. A wide row is inserted only for an event
+    that is new, or whose first message turns out to be an earlier one. So messages can be applied
+    in any order and any number of times, and no load rewrites the rows of another. All tables are
+    ``SessionFiles``, and a load reads only what its own sessions have in them.
 
     Each page kind's table has that kind's fields. A payload with any other key, like all those of
     other topics, is also kept as JSON in ``untyped_payload``.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._commits = Snapshots(spark, f"{target}/silver_events")
+        self.files = SessionFiles(spark, f"{target}/silver_events")
 
     def loads(self) -> DataFrame:
-        """The ``load_sizes`` of all that has been applied."""
-        return self._all("loads", LOADS_DDL)
+        """The ``load_sizes`` of all daily loads that have been applied."""
+        return self.files.read("loads", LOADS_DDL)
 
-    def ledger(self) -> DataFrame:
-        """Per event and day: the messages ``sent``, ``last_seen`` and the ``first`` arrival."""
-        return _per_day(self._all("ledger", _LEDGER_DDL), F.max("sent"))
+    def progress(self) -> dict[str, int]:
+        """What calls of ``apply`` have noted."""
+        return self.files.commits.note()
 
-    def apply(self, decoded: DataFrame, sizes: DataFrame) -> None:
-        """Commit the distinct, readable messages of some whole loads, and their ``sizes``."""
+    def ledger(self, of: Located | None = None) -> DataFrame:
+        """The event and the arrival of every message, or of those ``of`` some sessions."""
+        return self.files.read("ledger", _LEDGER_DDL, of)
+
+    def apply(self, decoded: DataFrame, sizes: DataFrame | None = None, **progress: int) -> None:
+        """Commit distinct, readable messages, with their loads' ``sizes`` or other ``progress``."""
         anonymous = (F.col("session_id") == "") | (F.col("event_id") == "")
         apart = F.when(anonymous, F.col("event_time")).otherwise(0).alias("apart")
-        columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, load_day()]
+        columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, load_day(), session_key()]
         with cached(decoded.select(*columns)) as loads:
-            changes = checkpoint(self._changes(loads))
+            sessions = checkpoint(loads.select("session_key").distinct())
+            known = self.ledger(self.files.locate(sessions))
+            new = loads.select(*known.columns).join(known, list(POSITION), "left_anti")
             inserts = (
-                changes.groupBy(*IDENTITY)
-                .agg(F.min("first").alias("first"), F.min("known_first").alias("known_first"))
-                .where("known_first IS NULL OR first < known_first")
+                stack([known, new.withColumn("is_new", F.lit(True))])
+                .groupBy(*IDENTITY)
+                .agg(F.min(F.struct(*ARRIVAL, "is_new")).alias("first"))
+                .where("first.is_new")
                 .select("topic", "first.partition_no", "first.msg_offset")
             )
             inserted = loads.join(checkpoint(inserts), list(POSITION))
             tables = {_table_name(kind): _typed(inserted, kind) for kind in (*PAGE_KINDS, None)}
-            self._commits.commit(loads=sizes, ledger=changes.drop("known_first"), **tables)
+            with self.files.commits.committing() as commit:
+                self.files.add(commit, sessions, {"ledger": new, **tables})
+                if sizes is not None:
+                    commit.write(loads=sizes)
+                commit.note.update(progress)
 
     def read(self, fields: Sequence[PageField] = ()) -> DataFrame:
         """Every event as its first message had it, with some payload ``fields`` of any kind."""
@@ -110,52 +119,26 @@ class SilverEvents:
             frames.append(rows)
         return self._current(stack(frames), self.ledger())
 
-    def table(self, kind: PageKind, sessions: DataFrame | None = None) -> DataFrame:
-        """The events of one kind's topic with that kind's fields; all, or those of ``sessions``."""
-        parts = [self.inserted(kind), self.ledger().where(F.col("topic") == kind.topic)]
-        if sessions is not None:
-            parts = [rows.join(sessions, list(USER_SESSION), "left_semi") for rows in parts]
-        return self._current(*parts)
+    def table(self, kind: PageKind, of: Located | None = None) -> DataFrame:
+        """The events of one kind's topic with that kind's fields; all, or ``of`` some sessions."""
+        inserted = self.files.read(_table_name(kind), _schema(kind), of)
+        return self._current(inserted, self.ledger(of).where(F.col("topic") == kind.topic))
 
-    def commit_count(self) -> int:
-        return len(self._commits.versions("loads"))
+    def last_commit(self) -> int:
+        return self.files.commits.last()
 
     def inserted(self, kind: PageKind | None, since_commit: int = 0) -> DataFrame:
         """The wide rows that commits have added to a table, superseded ones included."""
-        typed = [f"{field.name} {field.data_type.simpleString()}" for field in _fields(kind)]
-        own = "broker_ts timestamp, apart bigint, load_day date, untyped_payload string"
-        folders = self._commits.versions(_table_name(kind))[since_commit:]
-        return self._commits.load(folders, ", ".join([POSITION_DDL, ENVELOPE_DDL, own, *typed]))
-
-    def _all(self, name: str, schema: str) -> DataFrame:
-        return self._commits.load(self._commits.versions(name), schema)
-
-    def _changes(self, loads: DataFrame) -> DataFrame:
-        """The ledger rows that some loads add, each with its event's ``known_first`` arrival."""
-        sessions = loads.select(*USER_SESSION).distinct()
-        # An event has about one ledger row per day on which it was sent.
-        recorded = F.collect_set(F.struct("load_day", "sent", "first")).alias("recorded")
-        known = (
-            lookup(self._all("ledger", _LEDGER_DDL), sessions, USER_SESSION, "left_semi")
-            .groupBy(*IDENTITY)
-            .agg(F.min("first").alias("known_first"), recorded)
-        )
-        arrivals = loads.withColumns({"last_seen": F.col("broker_ts"), "first": F.struct(*ARRIVAL)})
-        return (
-            _per_day(arrivals, F.count("*"))
-            .join(known, list(IDENTITY), "left")
-            .where("array_contains(recorded, struct(load_day, sent, first)) IS NOT TRUE")
-            .drop("recorded")
-        )
+        return self.files.commits.read(_table_name(kind), _schema(kind), since_commit)
 
     @staticmethod
     def _current(inserted: DataFrame, ledger: DataFrame) -> DataFrame:
         repeated = (
             ledger.groupBy(*IDENTITY)
             .agg(
-                F.sum("sent").alias("copies"),
-                F.max("last_seen").alias("last_seen"),
-                F.min("first").alias("first"),
+                F.count("*").alias("copies"),
+                F.max("broker_ts").alias("last_seen"),
+                F.min(F.struct(*ARRIVAL)).alias("first"),
             )
             .where("copies > 1")
         )
@@ -164,14 +147,14 @@ class SilverEvents:
             .where(F.isnull("first") | (F.col("first") == F.struct(*ARRIVAL)))
             .withColumn("last_seen", F.coalesce("last_seen", "broker_ts"))
             .fillna({"copies": 1})
-            .drop("first", "apart")
+            .drop("first", "apart", "session_key")
         )
 
 
-def _per_day(rows: DataFrame, sent: Column) -> DataFrame:
-    return rows.groupBy(*IDENTITY, "load_day").agg(
-        sent.alias("sent"), F.max("last_seen").alias("last_seen"), F.min("first").alias("first")
-    )
+def _schema(kind: PageKind | None) -> str:
+    typed = [f"{field.name} {field.data_type.simpleString()}" for field in _fields(kind)]
+    own = "broker_ts timestamp, apart bigint, load_day date, untyped_payload string"
+    return ", ".join([POSITION_DDL, ENVELOPE_DDL, "session_key string", own, *typed])
 
 
 def _table_name(kind: PageKind | None) -> str:
@@ -202,7 +185,8 @@ def merge_pending_days(
 ) -> None:
     """Apply every daily load that is new or has gained messages, however old its day is.
 
-    A backlog is committed several loads at a time, which reads the ledger less often.
+    A *load* is the messages that the broker took on one UTC day. A backlog is committed several
+    loads at a time, which makes fewer files.
     """
     for taken in pending_loads(messages, silver.loads(), loads_per_commit):
         silver.apply(distinct_readable(taken), load_sizes(taken))

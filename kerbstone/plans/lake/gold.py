@@ -7,10 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions.text import non_empty
 from kerbstone.model.keys import POSITION, USER_SESSION
-from kerbstone.model.pages import GRAPHICS
+from kerbstone.model.pages import GRAPHICS, STATIC
 from kerbstone.model.schemas import ENVELOPE_DDL, POSITION_DDL
-from kerbstone.operators.joins import measured
+from kerbstone.operators.joins import lookup
+from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.messages import MessageQuarantine, decode_messages, is_readable
 from kerbstone.plans.lake.daily_merge import (
     LOADS_PER_COMMIT,
@@ -21,10 +23,11 @@ from kerbstone.plans.lake.daily_merge import (
 )
 from kerbstone.plans.racing.laps import laps
 from kerbstone.session import cached, checkpoint, output_folder, run_together
-from kerbstone.sources.sinks import AppendTable, Snapshots
+from kerbstone.sources.commits import CommitLog
+from kerbstone.sources.sinks import AppendTable
 from kerbstone.sources.tables import read_table
 
-_SESSION_DDL = "usuario_id string, session_id string, silver_commits int"
+_SESSION_DDL = "usuario_id string, session_id string, track string, silver_commit int"
 _PACE_DDL = (
     "laps bigint, timed_laps bigint, clean_laps bigint, best_ms int, mean_ms double, "
     "stddev_ms double, load_days bigint"
@@ -38,47 +41,69 @@ _LAP_FIELDS = "CompletedLaps ILastTime IsValidLap IsInPitLane CurrentTyreSet Rai
 
 
 class GoldTables:
-    """Laps, session pace and tyre stints; a refresh writes only the sessions that have changed."""
+    """Laps, session pace and tyre stints, each with the session's track.
+
+    A refresh reads and writes only the sessions that have changed.
+    """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._commits = Snapshots(spark, f"{target}/gold_sessions")
+        self._commits = CommitLog(spark, f"{target}/gold_sessions")
 
     def read(self, name: str) -> DataFrame:
         """One of ``GOLD_TABLES``, with each session as of its last refresh."""
-        latest = self._all("sessions").groupBy(*USER_SESSION).agg(_newest())
-        rows = self._all(name, GOLD_TABLES[name]).join(latest, latest.columns, "left_semi")
-        return rows.drop("silver_commits")
+        return self._current(name).drop("silver_commit")
+
+    def fold(self) -> None:
+        """Commit the tables whole, so that readers need none of the refreshes before."""
+        if self._commits.last() > self._commits.note().get("folded", 1):
+            tables = {name: self._current(name) for name in GOLD_TABLES}
+            with self._commits.committing() as commit:
+                commit.write(sessions=self._latest(), **tables)
+                commit.note["folded"] = commit.number
 
     def refresh(self, silver: SilverEvents) -> None:
-        """Recompute the sessions that have gained graphics events since the last refresh."""
-        done = self._commits.read("progress", "silver_commits int").agg(_newest()).first()[0] or 0
-        if done == (commits := silver.commit_count()):
+        """Recompute the sessions that have gained graphics or static events since the last time."""
+        done, last = self._commits.note().get("silver_commit", 0), silver.last_commit()
+        if done == last:
             return
-        touched = measured(silver.inserted(GRAPHICS, done).select(*USER_SESSION).distinct())
-        events = silver.table(GRAPHICS, touched).where(F.col("event_id") != "")
-        events = events.withColumn("graphics", F.struct(*_LAP_FIELDS))
-        driven = checkpoint(laps(events, days=F.collect_set("load_day")))
+        gains = (silver.inserted(kind, done).select("session_id") for kind in (GRAPHICS, STATIC))
+        touched = checkpoint(stack(gains).where("session_id <> ''").distinct())
+        located = silver.files.locate(touched)
+        graphics, statics = (
+            silver.table(kind, located).where("usuario_id <> '' AND event_id <> ''")
+            for kind in (GRAPHICS, STATIC)
+        )
+        events = graphics.withColumn("graphics", F.struct(*_LAP_FIELDS))
+        tracks = statics.groupBy("session_id").agg(F.max(non_empty("Track")).alias("track"))
+        driven = laps(events, days=F.collect_set("load_day"))
+        driven = checkpoint(lookup(driven, tracks, "session_id"))
         tables = {
-            "progress": touched.sparkSession.range(1, numPartitions=1).drop("id"),
             "sessions": touched,
             "laps": driven,
-            "session_pace": driven.groupBy(*USER_SESSION).agg(*_pace()),
-            "tyre_stints": driven.groupBy(*USER_SESSION, "tyre_set").agg(
+            "session_pace": driven.groupBy(*USER_SESSION, "track").agg(*_pace()),
+            "tyre_stints": driven.groupBy(*USER_SESSION, "track", "tyre_set").agg(
                 *_pace(),
                 F.min("lap_no").alias("first_lap"),
                 F.max("lap_no").alias("last_lap"),
                 F.regr_slope(_clean_time(), "lap_no").alias("ms_per_lap"),
             ),
         }
-        stamp = {"silver_commits": F.lit(commits)}
-        self._commits.commit(**{name: rows.withColumns(stamp) for name, rows in tables.items()})
+        stamp = {"silver_commit": F.lit(last)}
+        with self._commits.committing() as commit:
+            commit.write(**{name: rows.withColumns(stamp) for name, rows in tables.items()})
+            commit.note["silver_commit"] = last
 
-    def _all(self, name: str, *columns: str) -> DataFrame:
-        return self._commits.load(self._commits.versions(name), ", ".join([_SESSION_DDL, *columns]))
+    def _current(self, name: str) -> DataFrame:
+        latest, rows = self._latest(), self._since_fold(name, GOLD_TABLES[name])
+        return rows.join(latest, latest.columns, "left_semi").select(*rows.columns)
 
+    def _latest(self) -> DataFrame:
+        refreshed = self._since_fold("sessions").groupBy("session_id")
+        return refreshed.agg(F.max("silver_commit").alias("silver_commit"))
 
-def _newest() -> Column:
-    return F.max("silver_commits").alias("silver_commits")
+    def _since_fold(self, name: str, *columns: str) -> DataFrame:
+        folded = self._commits.note().get("folded", 1)
+        return self._commits.read(name, ", ".join([_SESSION_DDL, *columns]), after=folded - 1)
 
 
 def _clean_time() -> Column:
@@ -129,4 +154,4 @@ def incremental_gold_refresh(
 ) -> DataFrame:
     """Carry each day's messages into the gold race tables, and list every session's pace."""
     messages = read_table(spark, data_dir, "topic_messages")
-    return refresh_lake(messages, output_folder(spark, target)).read("session_pace")
+    return refresh_lake(messages, output_folder(spark, target)).read("session_pace").drop("track")

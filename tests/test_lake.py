@@ -9,6 +9,7 @@ from kerbstone.model.pages import GRAPHICS, PHYSICS
 from kerbstone.plans.ingest.bronze import BronzeStore, deliveries_as_messages
 from kerbstone.plans.ingest.messages import distinct_readable
 from kerbstone.plans.ingest.windows import in_windows
+from kerbstone.plans.lake.catalog import silver_catalog
 from kerbstone.plans.lake.compaction import compact_bronze, partition_report
 from kerbstone.plans.lake.daily_merge import SilverEvents, load_sizes, merge_pending_days
 from kerbstone.plans.lake.gold import GoldTables, refresh_lake
@@ -111,6 +112,20 @@ def test_silver_has_a_flat_table_per_payload_kind(spark, data, target):
         assert values_of(bare, "record_id") == [4]
 
 
+def test_other_sessions_query_silver_by_name_and_missing_wheels_hide_no_values(spark, data, target):
+    points = [[1.0, 2.0, 3.0], None, [4.0, 5.0, 6.0], [7.0, 8.0, 9.0]]
+    data.add("telemetry_events", [b.event(1, physics={"TyreContactPoint": points})])
+    silver_catalog(spark, data.path, target, database="analysts")
+
+    other = spark.newSession()
+    assert rows_of(other.table("analysts.silver_physics"), "record_id", "event_date") == [
+        (1, b.START.date())
+    ]
+    assert other.table("analysts.silver_graphics").count() == 0
+    entry = other.table("analysts.silver_catalog").where("field_name = 'TyreContactPoint'")
+    assert rows_of(entry, "value_count", "min_value", "max_value") == [(9, 1.0, 9.0)]
+
+
 def test_daily_loads_insert_update_and_can_be_repeated(spark, data, tmp_path):
     def sent(offset, number, day):
         body = b.envelope(number, payload={"TC": offset})
