@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import stack
-from kerbstone.plans.delivery.metrics import delivery_totals
+from kerbstone.plans.delivery.metrics import total_counters
+from kerbstone.sources.commits import CommitLog
 from kerbstone.sources.filesystem import FileSystem, literal_path
 from kerbstone.sources.sinks import COMMIT_MARKER, appender, no_rows
 from kerbstone.sources.tables import table_path
@@ -23,27 +22,28 @@ class Journal:
 
     An *entry* is the rows of one batch or one retry. They depend only on stored facts, so writing
     an entry again after a crash adds exact copies, which every reader of a journal ignores.
+    The counters are observed while an entry is written, and committing their new totals is what
+    completes it.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self.spark = spark
         self.path = table_path(target, "delivery_log")
         self._files = FileSystem(spark, self.path)
-        self._totals: Counter[str] | None = None
-        self._uncounted: list[str] = []
+        self._totals = CommitLog(spark, f"{target}/delivery_totals")
 
     def has(self, entry: str) -> bool:
-        return self._files.exists(f"{self.path}/entry={entry}/{COMMIT_MARKER}")
+        return self._files.exists(self._marker(entry)) or self._totals.note().get("entry") == entry
 
     def read(self) -> DataFrame:
-        return self._load(self._files.existing([self.path]))
+        if not self._files.exists(self.path):
+            return no_rows(self.spark, TABLES["delivery_log"])
+        reader = self.spark.read.schema(TABLES["delivery_log"])
+        return reader.parquet(literal_path(self.path), recursiveFileLookup=True)
 
     def totals(self) -> dict[str, int]:
-        """The producer's counters and backlog; after the first call only new entries are read."""
-        rows = self.read() if self._totals is None else self._load(self._uncounted)
-        self._totals, self._uncounted = self._totals or Counter(), []
-        self._totals.update(delivery_totals(rows).fillna(0).first().asDict())
-        return dict(self._totals)
+        """The producer's counters and backlog over all its starts; no entry is read for them."""
+        return self._totals.note().get("totals", {})
 
     def record_batch(self, entry: str, messages: DataFrame, sent: DataFrame) -> None:
         """Note a batch of outgoing messages, of which all but those ``sent`` are dead letters."""
@@ -78,17 +78,18 @@ class Journal:
     def _write(self, entry: str, *parts: DataFrame) -> None:
         rows = stack([no_rows(self.spark, TABLES["delivery_log"]), *parts])
         log_id = F.xxhash64(F.lit(entry), "event_kind", *_MESSAGE)
-        folder = f"{self.path}/entry={entry}"
-        appender(rows.withColumn("log_id", log_id).hint("rebalance")).parquet(folder)
-        self._files.mark(f"{folder}/{COMMIT_MARKER}")
-        if self._totals is not None:
-            self._uncounted.append(folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, TABLES["delivery_log"])
-        reader = self.spark.read.schema(TABLES["delivery_log"])
-        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+        counted = Observation()
+        rows = rows.withColumn("log_id", log_id).hint("rebalance")
+        appender(rows.observe(counted, *total_counters())).parquet(f"{self.path}/entry={entry}")
+        with self._totals.committing() as commit:
+            if "entry" in commit.note:
+                self._files.mark(self._marker(commit.note["entry"]))
+            before = commit.note.get("totals", {})
+            totals = {name: before.get(name, 0) + (n or 0) for name, n in counted.get.items()}
+            commit.note.update(entry=entry, totals=totals)
+
+    def _marker(self, entry: str) -> str:
+        return f"{self.path}/entry={entry}/{COMMIT_MARKER}"
 
 
 def _per_batch(messages: DataFrame, kind: str) -> DataFrame:

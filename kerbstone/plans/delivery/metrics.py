@@ -35,11 +35,16 @@ def delivery_counters() -> dict[str, Column]:
     }
 
 
-def delivery_totals(journal: DataFrame, *keys: str) -> DataFrame:
-    """The counters of a whole journal per ``keys``, and the messages that were ``buffered``."""
+def total_counters() -> list[Column]:
+    """The named ``delivery_counters``, and the messages that were ``buffered``."""
     counters = delivery_counters() | {"buffered": _messages("buffered")}
+    return [counter.alias(name) for name, counter in counters.items()]
+
+
+def delivery_totals(journal: DataFrame, *keys: str) -> DataFrame:
+    """The ``total_counters`` of a whole journal per ``keys``."""
     rows = journal.select(*keys, "log_id", "event_kind", "messages").distinct()
-    return rows.groupBy(*keys).agg(*(counter.alias(name) for name, counter in counters.items()))
+    return rows.groupBy(*keys).agg(*total_counters())
 
 
 def delivery_metrics_report(spark: SparkSession, data_dir: str, seconds: int = 30) -> DataFrame:

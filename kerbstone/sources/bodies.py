@@ -119,11 +119,20 @@ def _event_columns(kind: PageKind) -> dict[str, _Source]:
 
 
 def _record_sql(fields: Mapping[str, dict], sources: Mapping[str, _Source]) -> str | None:
-    """A struct of ``fields``, matched by name; None if one has neither a source nor a default."""
+    """A struct of ``fields``, matched by name; None if one has neither a source nor a default.
+
+    A long is narrowed where the schema wants an int. If it does not fit, the struct is null.
+    """
     values = {name: _field_sql(field, sources.get(name)) for name, field in fields.items()}
     if None in values.values():
         return None
-    return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in values.items())})"
+    record = f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in values.items())})"
+    overflows = [
+        f"{source.path} NOT BETWEEN {-(2**31)} AND {2**31 - 1}"
+        for name, source in sources.items()
+        if name in fields and _narrows(source.data_type, spark_type(fields[name]["type"]))
+    ]
+    return f"if({' OR '.join(overflows)}, NULL, {record})" if overflows else record
 
 
 def _field_sql(field: dict, source: _Source | None) -> str | None:
@@ -134,6 +143,8 @@ def _field_sql(field: dict, source: _Source | None) -> str | None:
     options = []
     if source and _promotes(source.data_type, wanted):
         options.append(f"CAST({source.path} AS {wanted.simpleString()})")
+    elif source and _narrows(source.data_type, wanted):
+        options.append(f"try_cast({source.path} AS int)")
     if "default" in field:
         default = sql_string(json.dumps([field["default"]]))
         options.append(f"from_json({default}, {sql_string(T.ArrayType(wanted).json())})[0]")
@@ -146,3 +157,7 @@ def _promotes(held: T.DataType, wanted: T.DataType) -> bool:
     if held in _PROMOTIONS:
         return wanted in _PROMOTIONS[_PROMOTIONS.index(held) :]
     return held == wanted
+
+
+def _narrows(held: T.DataType, wanted: T.DataType) -> bool:
+    return held == T.LongType() and wanted == T.IntegerType()

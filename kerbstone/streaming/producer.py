@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 import time
 from abc import abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.frames import frame_body
@@ -20,6 +19,7 @@ from kerbstone.plans.capture.sessions import RUN_STATE_DDL, attribute_pages, run
 from kerbstone.plans.delivery.dead_letters import retry_own_letters
 from kerbstone.plans.delivery.journal import Journal
 from kerbstone.plans.delivery.metrics import delivery_totals
+from kerbstone.plans.delivery.pending import Lot
 from kerbstone.plans.delivery.publisher import Publisher, Recorder
 from kerbstone.session import cached, checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
@@ -28,10 +28,6 @@ from kerbstone.sources.topics import Origin
 from kerbstone.streaming.job import StreamJob
 from kerbstone.streaming.upserts import UpsertTable
 
-log = logging.getLogger(__name__)
-
-REPORT_SECONDS = 30
-
 TALLY_KEY = ("run_id", "session_ordinal", "usuario_id", "topic")
 TALLY_DDL = (
     "run_id bigint, session_ordinal bigint, usuario_id string, topic string, messages bigint, "
@@ -42,7 +38,8 @@ TALLY_DDL = (
 class PublishingStream(StreamJob):
     """Publishes the rows of ``source``, and keeps a ``journal`` of its deliveries.
 
-    Between batches, even when no input arrives, it retries its dead letters and logs its counters.
+    Between batches, even when no input arrives, it retries the letters that the broker refused.
+    Those that lack a fitting schema are left alone until their topic has another.
     """
 
     source: str
@@ -52,7 +49,6 @@ class PublishingStream(StreamJob):
         self.settings = settings
         self.publisher = publisher
         self.journal = Journal(self.spark, settings.target)
-        self._next_report = time.monotonic()
 
     @abstractmethod
     def publish(self, batch: DataFrame, batch_id: int, record: Recorder) -> None:
@@ -66,27 +62,26 @@ class PublishingStream(StreamJob):
         if not self.journal.has(entry := f"{self.name}-{batch_id}"):
             self.publish(batch, batch_id, partial(self.journal.record_batch, entry))
 
+    def counters(self) -> dict[str, int]:
+        return super().counters() | self.journal.totals()
+
     def tend(self) -> None:
-        if self.publisher.open_days.names():
-            self._retry()
-        if time.monotonic() >= self._next_report:
-            log.info("%s: %s", self.name, self.journal.totals())
-            self._next_report = time.monotonic() + REPORT_SECONDS
+        if lots := self.publisher.due_lots():
+            self._retry(lots)
 
     def delivery_status(self) -> DataFrame:
         """The journal's counters per run and topic."""
         return delivery_totals(self.journal.read(), "run_id", "topic")
 
-    def _retry(self) -> None:
-        """Retry the pending letters, and settle the days on which none is left."""
-        days, acknowledgements = self.publisher.open_days, self.publisher.acknowledgements
-        self.publisher.refresh_registry()
-        stuck = retry_own_letters(self.publisher).where(F.col("outcome") != "republished")
+    def _retry(self, lots: list[Lot]) -> None:
+        """Retry the letters of some lots; those that fail again are entered in their place."""
+        publisher, pending = self.publisher, self.publisher.pending
+        stuck = retry_own_letters(publisher, lots).where(F.col("outcome") != "republished")
         # This also notes retries that were acknowledged, but not journalled, before a crash.
-        self.journal.record_acknowledged(days.read(acknowledgements))
+        self.journal.record_acknowledged(pending.read(publisher.acknowledgements, lots))
         if not stuck.isEmpty():
             self.journal.record_failed_retry(stuck, time.time_ns() // 1000)
-        days.settle_all_but(stuck)
+        pending.enter(stuck, "outcome", publisher.registry, replacing=lots)
 
 
 class PageStream(PublishingStream):
@@ -106,6 +101,9 @@ class PageStream(PublishingStream):
         self.runs = UpsertTable(spark, f"{self.target}/runs", RUN_STATE_DDL, ["run_id"])
         self.tallies = UpsertTable(spark, f"{self.target}/sent", TALLY_DDL, TALLY_KEY)
 
+    def observed(self) -> dict[str, Column]:
+        return {"pages": F.count("*"), "page_bytes": F.sum(F.octet_length("page_bytes"))}
+
     def publish(self, batch: DataFrame, batch_id: int, record: Recorder) -> None:
         with cached(batch) as captures:
             runs = measured(captures.select("run_id").distinct())

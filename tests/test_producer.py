@@ -19,10 +19,12 @@ from kerbstone.plans.delivery.dead_letters import (
     outgoing_message_validation,
     retry_own_letters,
 )
-from kerbstone.plans.delivery.metrics import delivery_metrics_report
+from kerbstone.plans.delivery.metrics import delivery_metrics_report, delivery_totals
 from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.plans.ingest.bronze import BronzeStore
 from kerbstone.settings import ProducerSettings
+from kerbstone.sources.bodies import AvroBodies
+from kerbstone.sources.registry import read_registry
 from kerbstone.sources.tables import read_table
 from kerbstone.sources.topics import FileTopics
 from kerbstone.streaming.platform import capture_to_bronze_end_to_end, capture_to_bronze_over_avro
@@ -31,6 +33,7 @@ from tests import builders as b
 from tests.awkward import awkward_rows
 from tests.builders import rows_of, values_of
 from tests.failures import crash_after_next_batch
+from tests.scans import files_opened
 
 
 def published(spark, target):
@@ -206,7 +209,7 @@ def test_a_batch_and_its_retry_read_nothing_of_settled_days(spark, data, target,
     data.add("schema_registry", b.full_registry())
     stream = EventStream(spark, ProducerSettings(data.path, target))
     publish_through_an_outage([event_on(day, day) for day in range(11)])
-    assert stream.publisher.open_days.names() == []
+    assert stream.publisher.pending.lots() == []
 
     # All that was stored, but for the last day, is corrupted on purpose: reading it would fail.
     last_day = f"date={b.at(86_400 * 10).date()}"
@@ -218,10 +221,41 @@ def test_a_batch_and_its_retry_read_nothing_of_settled_days(spark, data, target,
     sent = spark.read.parquet(f"{target}/topics/{PHYSICS.topic}/{last_day}")
     assert values_of(sent, "msg_offset") == [10, 11]
     restarted = Publisher(spark, stream.settings)
-    assert restarted.open_days.names() == [f"date={b.at(86_400 * 11).date()}"]
+    assert restarted.pending.lots() == [("stray", "2025-01-12", "no_schema", "", 12, 12)]
     assert values_of(restarted.pending_letters(), "sequence") == [12]
 
 
+def test_letters_without_a_schema_wait_unread_until_the_registry_changes(
+    spark, data, target, monkeypatch
+):
+    data.add("schema_registry", b.full_registry([PHYSICS]))
+    data.add("telemetry_events", [b.event(1, topic=GRAPHICS.topic), b.event(2)])
+    stream = EventStream(spark, ProducerSettings(data.path, target))
+    with monkeypatch.context() as outage:
+        fail_topic(outage, PHYSICS.topic)
+        outage.setattr(stream, "tend", lambda: None)
+        stream.drain()
+
+    with files_opened() as opened:
+        stream.tend()
+    assert values_of(published(spark, target), "msg_offset") == [2]
+    assert not [file for file in opened if GRAPHICS.topic in file or "delivery_log" in file]
+
+    data.add("schema_registry", b.full_registry([STATIC]))
+    written = set(Path(target).rglob("*"))
+    stream.tend()
+    assert set(Path(target).rglob("*")) == written
+
+    data.add("schema_registry", b.full_registry([GRAPHICS]))
+    restarted = EventStream(spark, stream.settings)
+    restarted.tend()
+    assert values_of(published(spark, target), "msg_offset") == [1, 2]
+    assert restarted.publisher.pending.lots() == []
+    from_journal = delivery_totals(restarted.journal.read()).first().asDict()
+    assert restarted.counters() == from_journal
+    assert (from_journal["retry_success"], from_journal["backlog_size"]) == (2, 0)
+
+
 def test_a_resumed_run_parses_only_its_new_user_files(spark, data):
     readings = [b.reading(i, 5 * i, b.user_file_text("ann", "ann")) for i in range(200)]
     data.add("stored_files", [*readings, b.reading(200, 1000, b.user_file_text("bob", "bob"))])
@@ -249,6 +283,26 @@ def test_an_event_that_avro_cannot_encode_waits_for_a_schema_that_fits(spark, da
     assert (value[:5], value[-5:]) == (b.framed(b"", 2), struct.pack("<Bf", 2, float("inf")))
 
 
+@pytest.mark.parametrize("declared", [{"type": "int"}, {"type": ["null", "int"], "default": None}])
+def test_a_long_is_narrowed_to_an_avro_int_only_if_it_fits(spark, data, declared):
+    schema = b.event_schema([{"name": "Gear", "type": "int"}])
+    schema["fields"] = [{"name": "event_time"} | declared, schema["fields"][-1]]
+    text = {"schema_text": json.dumps(schema)}
+    data.add("schema_registry", [b.registration(PHYSICS.topic, 1, []) | text])
+    times = [-(2**31) - 1, -(2**31), 2**31 - 1, 2**31]
+    data.add("telemetry_events", [b.event(1, event_time=t, physics={"Gear": 3}) for t in times])
+
+    bodies = AvroBodies(read_registry(spark, data.path))
+    encoded = bodies.encode(read_table(spark, data.path, "telemetry_events"))
+    read_back = F.get_json_object(bodies.as_json(F.lit(1), encoded.body), "$.event_time")
+    assert rows_of(encoded, "event_time", read_back.cast("long"), F.isnotnull("event_json")) == [
+        (times[0], None, True),
+        (times[1], times[1], False),
+        (times[2], times[2], False),
+        (times[3], None, True),
+    ]
+
+
 def test_the_journal_is_retried_until_each_letter_is_out(spark, data, target):
     def letter(log_id, **fields):
         contents = {"message_id": f"m{log_id}", "message_key": " key ", "payload": b"body"}
