@@ -11,6 +11,7 @@ from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.accounts.requests import has_email, has_machine, requests_to
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.session import checkpoint
+from kerbstone.sources.buckets import Part
 from kerbstone.sources.tables import read_table
 
 
@@ -48,6 +49,12 @@ def read_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide_logins(log, users)
 
 
+def decide_pending_logins(store: AccountStore) -> DataFrame:
+    """``decide_logins`` for a store, which reads only the accounts near the emails in question."""
+    log = store.pending_requests()
+    return decide_logins(log, store.near("app_users", requests_to(log, "login")).rows)
+
+
 def accepted(logins: DataFrame) -> DataFrame:
     return logins.where(F.col("outcome") == "ok")
 
@@ -74,6 +81,12 @@ def merge_machines(machines: DataFrame, logins: DataFrame) -> DataFrame:
     )
 
 
+def upserted_machines(store: AccountStore, logins: DataFrame) -> Part:
+    """``merge_machines`` on just the buckets that accepted logins fall in."""
+    stored = store.near("machines", logins)
+    return stored.replaced_by(merge_machines(stored.rows, logins))
+
+
 def login_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate login requests and check their credentials against the accounts."""
     logins = read_logins(spark, data_dir)
@@ -83,8 +96,8 @@ def login_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the machines seen in accepted logins into the machine table."""
     store = AccountStore(spark, data_dir, target)
-    logins = accepted(decide_logins(store.pending_requests(), store.table("app_users")))
-    machines = checkpoint(merge_machines(store.table("machines"), logins))
-    store.commit(machines=machines)
+    logins = checkpoint(accepted(decide_pending_logins(store)))
+    machines = merge_machines(store.table("machines"), logins)
+    store.commit(machines=upserted_machines(store, logins))
     # Should an export repeat a uid, the table keeps all its rows and the lowest id is reported.
     return first_per_key(machines, ["machine_uid"], ["id"])

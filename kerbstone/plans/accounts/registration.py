@@ -62,7 +62,9 @@ def with_new_users(users: DataFrame, registrations: DataFrame) -> DataFrame:
 def register_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decide pending registrations and add the new accounts, refusing emails that are taken."""
     store = AccountStore(spark, data_dir, target)
-    users = store.table("app_users")
-    registrations = checkpoint(decide_registrations(store.pending_requests(), users))
-    store.commit(app_users=with_new_users(users, registrations), decisions=registrations)
+    log = store.pending_requests()
+    users = store.near("app_users", requests_to(log, "register"))
+    registrations = checkpoint(decide_registrations(log, users.rows))
+    with_created = users.replaced_by(with_new_users(users.rows, registrations))
+    store.commit(app_users=with_created, decisions=registrations)
     return registrations.select("request_id", "email", "display_name", "outcome", "user_id")

@@ -26,7 +26,12 @@ from kerbstone.plans.accounts.credentials import (
     issue_tokens,
     revoke_tokens,
 )
-from kerbstone.plans.accounts.logins import accepted, decide_logins, merge_machines, new_machine_id
+from kerbstone.plans.accounts.logins import (
+    accepted,
+    decide_pending_logins,
+    new_machine_id,
+    upserted_machines,
+)
 from kerbstone.plans.accounts.requests import MOMENT
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.session import checkpoint
@@ -96,12 +101,12 @@ class LoginEffects(NamedTuple):
 def apply_logins(store: AccountStore, policy: Policy) -> LoginEffects:
     """Decide pending logins, and commit the machines, sessions and tokens that result."""
     machines, tokens = store.table("machines"), store.table("refresh_tokens")
-    decided = checkpoint(decide_logins(store.pending_requests(), store.table("app_users")))
+    decided = checkpoint(decide_pending_logins(store))
     logins = accepted(decided)
     planned = checkpoint(plan_sessions(store.table("auth_sessions"), machines, logins, policy))
     if not decided.isEmpty():
         store.commit(
-            machines=merge_machines(machines, logins),
+            machines=upserted_machines(store, logins),
             auth_sessions=apply_ending(planned),
             refresh_tokens=session_tokens(tokens, planned, policy),
             decisions=decided,

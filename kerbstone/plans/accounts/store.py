@@ -2,53 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kerbstone.model.schemas import TABLES
 from kerbstone.session import output_folder
-from kerbstone.sources.sinks import Snapshots
+from kerbstone.sources.buckets import BucketedTables, Keyed, Part
 from kerbstone.sources.tables import read_table
 
-ACCOUNT_TABLES = ("app_users", "machines", "auth_sessions", "refresh_tokens")
-
-_SCHEMAS = {name: TABLES[name] for name in ACCOUNT_TABLES} | {
-    "decisions": (
-        "request_id bigint, requested_at timestamp, endpoint string, outcome string, user_id string"
-    )
+# The unique column by which each table is looked up, and therefore bucketed.
+UNIQUE_KEYS = {
+    "app_users": "email",
+    "machines": "machine_uid",
+    "auth_sessions": "id",
+    "refresh_tokens": "token_hash",
 }
+ACCOUNT_TABLES = tuple(UNIQUE_KEYS)
+
+_DECISIONS_DDL = (
+    "request_id bigint, requested_at timestamp, endpoint string, outcome string, user_id string"
+)
 
 
 class AccountStore:
-    """Versions of the account tables on top of the export in ``data_dir``, which is never changed.
+    """The account tables on top of the export in ``data_dir``, which is never changed.
 
-    A job commits all tables that it changes at once, with the ``decisions`` that led there.
+    A job commits all tables that it changes at once, with the ``decisions`` that led there. A
+    table's first commit files it in hash buckets of its unique key. From then on, looking keys up
+    reads only their buckets, and a commit writes only the buckets in which a row has changed.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self._snapshots = Snapshots(spark, f"{output_folder(spark, target)}/accounts")
+        layouts = {name: Keyed(TABLES[name], key) for name, key in UNIQUE_KEYS.items()}
+        self._tables = BucketedTables(spark, f"{output_folder(spark, target)}/accounts", layouts)
 
     def table(self, name: str) -> DataFrame:
-        if self._snapshots.versions(name):
-            return self._snapshots.read(name, _SCHEMAS[name])
+        if self._tables.has(name):
+            return self._tables.read(name)
         return read_table(self.spark, self.data_dir, name)
 
+    def near(self, name: str, keys: DataFrame) -> Part:
+        """The part of a table that has all its rows for the unique keys in ``keys``."""
+        return self._tables.near(name, keys) if self._tables.has(name) else Part(self.table(name))
+
+    def find(self, name: str, value: Column) -> DataFrame:
+        """The rows whose unique key is a constant ``value``."""
+        key = UNIQUE_KEYS[name]
+        asked = self.spark.range(1, numPartitions=1).select(value.alias(key))
+        return self.near(name, asked).rows.where(F.col(key) == value)
+
+    def adopt(self, *names: str) -> None:
+        """File exported tables in buckets without changing them, unless a job already has."""
+        self.commit(**{name: self.table(name) for name in names if not self._tables.has(name)})
+
     def decisions(self) -> DataFrame:
         """Every request that a committed job has decided, with its outcome and user, if known."""
-        return self._snapshots.load(self._snapshots.versions("decisions"), _SCHEMAS["decisions"])
+        return self._tables.commits.read("decisions", _DECISIONS_DDL)
 
     def pending_requests(self) -> DataFrame:
         """The logged requests that no committed job has decided."""
         log = read_table(self.spark, self.data_dir, "auth_requests")
         return log.join(self.decisions(), "request_id", "left_anti")
 
-    def commit(self, **tables: DataFrame) -> None:
-        """Store the declared columns of some tables, and of ``decisions``."""
-        self._snapshots.commit(
-            **{
-                name: rows.select(*T.StructType.fromDDL(_SCHEMAS[name]).names)
-                for name, rows in tables.items()
-            }
-        )
+    def commit(self, decisions: DataFrame | None = None, **tables: DataFrame | Part) -> None:
+        """Store the declared columns of whole tables or parts of them, and of ``decisions``."""
+        parts = {name: t if isinstance(t, Part) else Part(t) for name, t in tables.items()}
+        declared = T.StructType.fromDDL(_DECISIONS_DDL).names
+        logs = {} if decisions is None else {"decisions": decisions.select(*declared)}
+        self._tables.commit(parts, **logs)

@@ -48,6 +48,19 @@ def token_records(tokens: DataFrame, sessions: DataFrame, machines: DataFrame) -
     )
 
 
+def presented_hashes(log: DataFrame) -> DataFrame:
+    """The ``token_hash`` and the time of every request that presents a token."""
+    requests = stack(requests_to(log, endpoint) for endpoint in ("refresh", "logout"))
+    hashed = token_hash("refresh_token").alias("token_hash")
+    return requests.where(F.col("refresh_token") != "").select(hashed, "requested_at")
+
+
+def _records_near(store: AccountStore, log: DataFrame) -> DataFrame:
+    """``token_records`` from just the buckets of the tokens that some requests present."""
+    tokens = store.near("refresh_tokens", presented_hashes(log)).rows
+    return token_records(tokens, store.table("auth_sessions"), store.table("machines"))
+
+
 def _obstacle(now: Column) -> Column:
     """Why a token record cannot be used ``now``, or null. The instant of expiry is still valid."""
     return first_that_applies(
@@ -154,16 +167,18 @@ def refresh_token_rotation(
 ) -> DataFrame:
     """Decide pending refresh requests, and rotate each token at most once."""
     store, policy = AccountStore(spark, data_dir, target), Policy()
-    tokens, sessions, machines = map(store.table, TOKEN_TABLES)
-    records = token_records(tokens, sessions, machines)
-    refreshes = decide_refreshes(store.pending_requests(), records)
-    store.commit(refresh_tokens=rotate_tokens(tokens, refreshes, policy), decisions=refreshes)
+    log = store.pending_requests()
+    refreshes = decide_refreshes(log, _records_near(store, log))
+    granted = F.col("outcome") == "ok"
+    old_and_new = (refreshes.where(granted), issue_tokens(refreshes.where(granted), policy))
+    tokens = store.near("refresh_tokens", stack(rows.select("token_hash") for rows in old_and_new))
+    rotated = tokens.replaced_by(rotate_tokens(tokens.rows, refreshes, policy))
+    store.commit(refresh_tokens=rotated, decisions=refreshes)
     grant = {
         "token_id": F.col("token_id"),
         "session_id": F.col("session_id"),
         "new_expires_at": plus_hours("requested_at", policy.token_hours),
     }
-    granted = F.col("outcome") == "ok"
     return refreshes.select(
         "request_id",
         "outcome",
@@ -174,11 +189,10 @@ def refresh_token_rotation(
 def logout_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply pending logouts: each revokes its session and all of that session's active tokens."""
     store = AccountStore(spark, data_dir, target)
-    tokens, sessions, machines = map(store.table, TOKEN_TABLES)
-    records = token_records(tokens, sessions, machines)
-    logouts = checkpoint(decide_logouts(store.pending_requests(), records))
+    log, sessions = store.pending_requests(), store.table("auth_sessions")
+    logouts = checkpoint(decide_logouts(log, _records_near(store, log)))
     endings = logout_endings(logouts)
-    tokens = revoke_tokens(tokens, endings)
+    tokens = revoke_tokens(store.table("refresh_tokens"), endings)
     store.commit(
         auth_sessions=revoke_sessions(sessions, endings), refresh_tokens=tokens, decisions=logouts
     )
