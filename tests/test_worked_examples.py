@@ -159,3 +159,29 @@ def test_the_catalogue_counts_finite_values_of_first_deliveries(spark, data, tar
     assert catalog["statics", "Track"] == ("string", 1, 0, 1, None, None, 1)
     assert catalog["graphics", "CarCoordinates"] == ("array<array<float>>", 0, 0, 0, None, None, 0)
     assert rows_of(spark.sql("SELECT Track FROM silver_statics")) == [("ring",)]
+
+
+def test_corners_and_apex_speeds(spark, data):
+    steering = {10: 0.3, 11: 0.5, 12: -0.4, 13: 0.05, 63: 0.2}
+    apexes = [("ann", 0, 80), ("ann", 1, 100), ("ann", 2, 95), ("bob", 0, 90), ("bob", 1, 70)]
+    ring = {"Track": "Ring"}
+    events = [b.event(n, session_id=s, statics=ring) for n, s in enumerate(["ann", "bob"])]
+    for user, lap_no, apex in apexes:
+        for segment, angle in steering.items():
+            n, who = len(events), {"usuario_id": user, "session_id": user}
+            car = {"SpeedKmh": apex + abs(segment - 11), "SteerAngle": angle}
+            place = {"CompletedLaps": lap_no, "NormalizedCarPosition": segment / 64}
+            events += [
+                b.event(n, n, physics=car, **who),
+                b.event(n + 1, n, physics=car | {"SpeedKmh": float("nan")}, **who),
+                b.event(n + 2, n, graphics=place | {"Status": 2, "IsInPitLane": 0}, **who),
+            ]
+    data.add("telemetry_events", events)
+    assert rows_of(queries.corner_analysis(spark, data.path).drop("track")) == [
+        (10, 11, 1, "ann", 3, 95, 95),
+        (10, 11, 1, "bob", 2, 80, 95),
+        (12, 12, -1, "ann", 3, 96, 96),
+        (12, 12, -1, "bob", 2, 81, 96),
+        (63, 63, 1, "ann", 3, 147, 147),
+        (63, 63, 1, "bob", 2, 132, 147),
+    ]
