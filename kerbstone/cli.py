@@ -8,6 +8,7 @@ import inspect
 import logging
 import os
 import signal
+import sys
 import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.model.pages import TOPIC_NAMES
 from kerbstone.plans.accounts.credentials import Policy
+from kerbstone.plans.accounts.lookups import find_account, find_token
 from kerbstone.plans.accounts.replay import replay_requests
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.plans.capture.producer import Producer
@@ -25,9 +27,13 @@ from kerbstone.plans.capture.user_files import read_user_files
 from kerbstone.plans.delivery.dead_letters import retry_own_letters
 from kerbstone.plans.delivery.publisher import Publisher
 from kerbstone.plans.ingest.bronze import BronzeStore
+from kerbstone.plans.ingest.driver_export import export_telemetry
 from kerbstone.plans.ingest.landing import Consumer
+from kerbstone.plans.ingest.published import PublishedBronze
 from kerbstone.plans.ingest.replay import WINDOW_SUFFIX, replay_windows
 from kerbstone.plans.lake.compaction import compact_bronze
+from kerbstone.plans.lake.gold import GoldTables
+from kerbstone.plans.lake.refinery import Refinery
 from kerbstone.queries import AREAS, QUERIES
 from kerbstone.session import build_session
 from kerbstone.settings import TABLE_FORMATS, ConsumerSettings, ProducerSettings, SettingsError
@@ -36,18 +42,23 @@ from kerbstone.sources.database import export_accounts
 from kerbstone.sources.documents import read_documents
 from kerbstone.sources.tables import stream_table
 from kerbstone.sources.topics import Start
+from kerbstone.streaming.clock import wall_clock
 from kerbstone.streaming.consumer import BronzeStream, FlatStream
 from kerbstone.streaming.job import TEND_SECONDS, StreamJob
+from kerbstone.streaming.lake import LakeStream
 from kerbstone.streaming.live_logins import ActiveLogins
 from kerbstone.streaming.live_telemetry import DistinctEvents, driver_states, window_summaries
 from kerbstone.streaming.monitoring import ConsumptionCounters, SchemaAlerts
+from kerbstone.streaming.open_buckets import OpenBuckets
 from kerbstone.streaming.producer import EventStream, PageStream
+from kerbstone.streaming.window_closing import WindowClosing
 
 Settings = TypeVar("Settings", ProducerSettings, ConsumerSettings, Policy)
 
 PRODUCERS = {"pages": PageStream, "events": EventStream}
 CONSUMERS = {
     "bronze": BronzeStream,
+    "lake": LakeStream,
     "flat": FlatStream,
     "counters": ConsumptionCounters,
     "schema-alerts": SchemaAlerts,
@@ -57,6 +68,7 @@ LIVE_TABLES = {
     "driver-states": driver_states,
     "distinct-events": DistinctEvents,
 }
+CLOCKED = {"windows": WindowClosing, "buckets": OpenBuckets}
 
 
 def list_queries(args: argparse.Namespace) -> None:
@@ -118,8 +130,42 @@ def replay(args: argparse.Namespace) -> DataFrame:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite bronze into few, large files; stop the consumer first."""
-    compact_bronze(BronzeStore(build_session(), args.target))
+    """Rewrite bronze and gold into few, large files; stop the consumer and the refinery first."""
+    spark = build_session()
+    compact_bronze(BronzeStore(spark, args.target))
+    GoldTables(spark, args.target).fold()
+
+
+def refine(args: argparse.Namespace) -> None:
+    """Carry what a consumer has landed in bronze on into silver and gold."""
+    refinery = Refinery(BronzeStore(build_session(), args.target), args.target)
+    stop = _stop_on_signal() if args.follow else None
+    refinery.catch_up()
+    while stop and not stop.wait(args.interval):
+        refinery.catch_up()
+
+
+def hand_out(args: argparse.Namespace) -> DataFrame:
+    """Publish bronze, and export a driver's or a session's telemetry, or that of listed drivers."""
+    if bool(args.drivers) == bool(args.driver or args.session):
+        raise SettingsError("give either --drivers, or --driver, --session or both")
+    spark = build_session()
+    published = PublishedBronze(spark, args.database)
+    published.publish(BronzeStore(spark, args.target))
+    if args.drivers:
+        rows = published.of_drivers(spark.read.parquet(args.drivers))
+    else:
+        rows = published.select(args.driver, args.session)
+    return export_telemetry(rows, args.to).groupBy("usuario_id", "topic").count()
+
+
+def close(args: argparse.Namespace) -> None:
+    """Announce windows or buckets of decoded events as the clock of their arrival closes them."""
+    events = stream_table(build_session(), args.data_dir, "telemetry_events", args.files_per_batch)
+    stream = CLOCKED[args.what](events, args.target, live_clock=wall_clock)
+    _run(stream, args)
+    if args.for_good:
+        stream.shut_down()
 
 
 def live(args: argparse.Namespace) -> None:
@@ -141,6 +187,12 @@ def accounts(args: argparse.Namespace) -> DataFrame:
     return store.decisions().groupBy("endpoint", "outcome").count()
 
 
+def find(args: argparse.Namespace) -> DataFrame:
+    """Look up an account by its email, or else the refresh token on standard input."""
+    store = AccountStore(build_session(), args.data_dir, args.target)
+    return find_account(store, args.email) if args.email else find_token(store, sys.stdin.read())
+
+
 def export(args: argparse.Namespace) -> None:
     """Export the account database as KERBSTONE_DB_USER with KERBSTONE_DB_PASSWORD."""
     variables = {"user": "KERBSTONE_DB_USER", "password": "KERBSTONE_DB_PASSWORD"}
@@ -199,9 +251,23 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--hold-unregistered", action="store_true")
         sub.add_argument("--body-format", choices=BODY_FORMATS)
         sub.add_argument("--table-format", choices=TABLE_FORMATS)
+        sub.add_argument("--database", help="keep bronze published in this database")
 
     command("replay", replay, "--files", "--target")
     command("compact", compact, "--target")
+    followable(command("refine", refine, "--target"), 60)
+
+    sub = command("hand-out", hand_out, "--target", "--to")
+    sub.add_argument("--driver")
+    sub.add_argument("--session")
+    sub.add_argument("--drivers", help="Parquet table with a column usuario_id")
+    sub.add_argument("--database", default="bronze")
+
+    sub = command("close", close, "--data-dir", "--target")
+    sub.add_argument("what", choices=CLOCKED)
+    sub.add_argument("--files-per-batch", type=int, help="limit on a micro-batch of events")
+    sub.add_argument("--for-good", action="store_true", help="at the end, close all that is open")
+    followable(sub)
 
     sub = command("live", live, "--data-dir", "--target")
     sub.add_argument("table", choices=[*LIVE_TABLES, "active-logins"])
@@ -213,6 +279,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--session-hours", type=int)
     sub.add_argument("--token-hours", type=int)
 
+    command("find", find, "--data-dir", "--target").add_argument("--email")
     command("export", export, "--url", "--data-dir")
     command("users", users, "--files")
     return parser

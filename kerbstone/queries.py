@@ -8,6 +8,7 @@ from kerbstone.plans.accounts.abuse import (
 )
 from kerbstone.plans.accounts.integrity import account_constraint_audit, expired_session_purge
 from kerbstone.plans.accounts.logins import login_outcomes, machine_upsert
+from kerbstone.plans.accounts.lookups import presented_token_lookup
 from kerbstone.plans.accounts.registration import register_users
 from kerbstone.plans.accounts.replay import account_log_replay
 from kerbstone.plans.accounts.sessions import login_sessions, login_token_revocation
@@ -35,6 +36,7 @@ from kerbstone.plans.delivery.dead_letters import (
 )
 from kerbstone.plans.delivery.metrics import delivery_metrics_report, publish_outages
 from kerbstone.plans.ingest.audits import partition_offset_audit, schema_drift_report
+from kerbstone.plans.ingest.driver_export import driver_bronze_export
 from kerbstone.plans.ingest.frozen_schema import frozen_schema_enforcement
 from kerbstone.plans.ingest.landing import bronze_backfill, failed_window_export
 from kerbstone.plans.ingest.messages import envelope_decode, message_quarantine
@@ -59,6 +61,7 @@ from kerbstone.plans.racing.car_state import (
     lap_tyre_brake_state,
     tyre_operating_ranges,
 )
+from kerbstone.plans.racing.corners import corner_analysis
 from kerbstone.plans.racing.episodes import (
     braking_zones,
     damage_incidents,
@@ -94,7 +97,12 @@ from kerbstone.plans.usage.timeliness import (
     ingest_latency_percentiles,
     late_event_report,
 )
-from kerbstone.streaming.consumer import flattened_bronze_landing, topics_to_bronze_stream
+from kerbstone.streaming.consumer import (
+    flattened_bronze_landing,
+    landed_offset_ranges,
+    topics_to_bronze_stream,
+)
+from kerbstone.streaming.lake import stream_bronze_to_gold
 from kerbstone.streaming.live_logins import stream_active_logins
 from kerbstone.streaming.live_telemetry import (
     stream_live_driver_state,
@@ -102,8 +110,10 @@ from kerbstone.streaming.live_telemetry import (
     stream_window_summary,
 )
 from kerbstone.streaming.monitoring import stream_new_schema_alerts, topic_consumption_metrics
+from kerbstone.streaming.open_buckets import stream_open_buckets
 from kerbstone.streaming.platform import capture_to_bronze_end_to_end, capture_to_bronze_over_avro
 from kerbstone.streaming.producer import capture_to_topics_stream, publish_with_dead_letters
+from kerbstone.streaming.window_closing import stream_window_closing
 
 AREAS = {
     "capture": (
@@ -140,6 +150,7 @@ AREAS = {
         payload_schema_validation,
         payload_schema_upgrade,
         failed_window_replay,
+        driver_bronze_export,
     ),
     "lake": (
         bronze_to_silver_merge,
@@ -160,6 +171,10 @@ AREAS = {
         capture_to_bronze_over_avro,
         capture_to_topics_stream,
         publish_with_dead_letters,
+        landed_offset_ranges,
+        stream_bronze_to_gold,
+        stream_window_closing,
+        stream_open_buckets,
     ),
     "accounts": (
         token_rotation_chains,
@@ -177,6 +192,7 @@ AREAS = {
         token_status,
         refresh_token_rotation,
         logout_sessions,
+        presented_token_lookup,
     ),
     "racing": (
         lap_fuel_use,
@@ -203,6 +219,7 @@ AREAS = {
         telemetry_downsample,
         track_speed_profile,
         lap_delta_to_best,
+        corner_analysis,
     ),
     "usage": (
         daily_usage_rollup,

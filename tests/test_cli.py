@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from kerbstone.cli import main
-from kerbstone.model.pages import PHYSICS, STATIC
+from kerbstone.model.pages import GRAPHICS, PHYSICS, STATIC
 from kerbstone.plans.ingest.bronze import BronzeStore
+from kerbstone.plans.lake.gold import GoldTables
 from kerbstone.queries import QUERIES
 from kerbstone.settings import ConsumerSettings, ProducerSettings, SettingsError
 from tests import builders as b
@@ -55,6 +56,30 @@ def test_pages_reach_bronze_through_the_commands(spark, data, target):
     assert values_of(BronzeStore(spark, target).read(), "source") == ["shm_physics", "shm_static"]
 
 
+def test_landed_bronze_is_refined_and_handed_out(spark, data, target, tmp_path):
+    bodies = [b.envelope(usuario_id=user, payload={"CompletedLaps": 4}) for user in ("ann", "bob")]
+    messages = [b.message(i, b.framed(body), topic=GRAPHICS.topic) for i, body in enumerate(bodies)]
+    data.add("topic_messages", messages)
+    main(["consume", "--broker", data.table("topic_messages"), "--target", target])
+    main(["refine", "--target", target])
+    laps = GoldTables(spark, target).read("laps")
+    assert rows_of(laps, "usuario_id", "lap_no") == [("ann", 4), ("bob", 4)]
+
+    main(["hand-out", "--target", target, "--driver", "bob", "--to", str(tmp_path / "out")])
+    assert [file.parent.name for file in (tmp_path / "out").rglob("part-*")] == ["usuario_id=bob"]
+
+
+def test_windows_are_closed_for_good_and_accounts_are_found(spark, data, target, capsys):
+    data.add("telemetry_events", [b.event(1)])
+    main(["close", "windows", "--data-dir", data.path, "--target", target, "--for-good"])
+    announced = spark.read.parquet(f"{target}/window_closing/announcements")
+    assert rows_of(announced, "records", "closed_by") == [(1, "shutdown")]
+
+    data.add("app_users", [b.account("ann")])
+    main(["find", "--data-dir", data.path, "--target", target, "--email", "ANN@example.com"])
+    assert "ann@example.com" in capsys.readouterr().out
+
+
 def test_window_and_user_files_are_read_from_folders(spark, tmp_path, target):
     texts = {
         "rig 1/users.json": b.user_file_text("bob", "ann", "bob"),
