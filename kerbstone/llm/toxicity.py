@@ -8,6 +8,7 @@ toxic part of it. Keeping that estimate from going negative prevents overfitting
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.frames import bounded_sample, distinct_texts
 from kerbstone.llm.words import chunks
+from kerbstone.operators.rows import collect_bounded
 from kerbstone.session import checkpoint
 
 # From weights and bias to the mean of ``WordFeatures.clean_loss`` over a set of texts.
 Risk = Callable[[np.ndarray], np.ndarray]
 
 _BLOCKS = "texts long, rows array<long>, columns array<long>, values array<double>"
-_CELL_BYTES = 24
-_CELLS_PER_TASK = 2**23
+# Every step pays for every task, so a task has at least the first and at most about the second.
+_CELLS_PER_TASK = (2**20, 2**23)
+# No task, and not the driver, adds up more gradients than this.
+_FAN_IN = 64
 
 
 @dataclass(frozen=True)
@@ -36,11 +40,12 @@ class ToxicityTraining:
     """Settings of the fit. Only the confirmed toxic texts are sampled."""
 
     max_toxic: int = 5_000
-    # Features up to this size are fetched once. Larger ones stay on the executors and cost a job
-    # per step, with the same result.
-    fetch_bytes: int = 128 * 2**20
-    # A word is a feature only if its surplus in toxic texts has a G statistic of at least this.
+    # A word is a feature only if its surplus in toxic texts has a G statistic of at least this,
     min_significance: float = 10.0
+    # and if this many of them have it: in a large corpus every stray word would be significant.
+    min_toxic_texts: int = 3
+    # The model is sent to every task. Training fails, and drops no word, if it would have more.
+    max_words: int = 2**19
     # The L1 penalty on the weights of words, times the number of toxic examples.
     sparsity: float = 0.015
     steps: int = 400
@@ -100,7 +105,7 @@ class ToxicityModel:
         """Fit to the column ``text`` of both; ``prior`` is the toxic share of ``unlabelled``.
 
         Null texts are skipped and equal texts count once. If either side has no text, or no word
-        tells them apart, every score is the prior.
+        tells them apart, every score is the prior. Other columns are ignored.
         """
         if not 0 < prior < 1:
             raise ValueError("prior must be between 0 and 1")
@@ -109,7 +114,7 @@ class ToxicityModel:
         if not (vocabulary := _suspect_words(confirmed, corpus, training)):
             return cls([], np.zeros(0), float(np.log(prior / (1 - prior))))
         features = _stacked(_blocks(confirmed, vocabulary).toArrow(), len(vocabulary))
-        with _corpus_risk(corpus, vocabulary, training) as risk:
+        with corpus_risk(corpus, vocabulary) as risk:
             return cls(vocabulary, *minimise_risk(features, risk, prior, training))
 
     def score(self, text: Column) -> Column:
@@ -168,9 +173,12 @@ def _suspect_words(toxic: DataFrame, corpus: DataFrame, training: ToxicityTraini
         counts.texts - counts.toxic, (1 - share) * counts.texts
     )
     suspects = counts.where(
-        (counts.toxic > share * counts.texts) & (significance >= training.min_significance)
+        (counts.toxic > share * counts.texts)
+        & (counts.toxic >= training.min_toxic_texts)
+        & (significance >= training.min_significance)
     )
-    return sorted(word for (word,) in suspects.select("word").collect() if word)
+    found = collect_bounded(suspects.select("word"), training.max_words, "telling words")
+    return sorted(word for (word,) in found if word)
 
 
 def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,25 +205,28 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 @contextmanager
-def _corpus_risk(
-    corpus: DataFrame, vocabulary: list[str], training: ToxicityTraining
-) -> Iterator[Risk]:
+def corpus_risk(corpus: DataFrame, vocabulary: list[str]) -> Iterator[Risk]:
+    """The ``Risk`` on all of a corpus. Its features stay on the executors; a call is one job."""
     blocks, width = checkpoint(_blocks(corpus, vocabulary)), len(vocabulary)
     n_texts, n_cells = blocks.agg(F.sum("texts"), F.sum(F.size("rows"))).first()
-    if _CELL_BYTES * (n_texts + n_cells) <= training.fetch_bytes:
-        features = _stacked(blocks.toArrow(), width)
-        yield lambda point: features.clean_loss(point) / n_texts
-        return
 
     def of_block(block: Row) -> WordFeatures:
         cells = np.int32(block.rows), np.int32(block.columns), np.float64(block["values"])
         return WordFeatures(*cells, (block.texts, width))
 
-    # Every step pays for every task, so there are as few as keep the cores busy.
-    tasks = max(corpus.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_TASK)
+    most, fewest = ((n_texts + n_cells) // cells + 1 for cells in _CELLS_PER_TASK)
+    tasks = max(min(corpus.sparkSession.sparkContext.defaultParallelism, most), fewest)
+    depth = max(math.ceil(math.log(tasks, _FAN_IN)), 1)
     spread = blocks.repartition(tasks).rdd.map(of_block).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def risk(point: np.ndarray) -> np.ndarray:
+        def add(total: np.ndarray, own: WordFeatures) -> np.ndarray:
+            return total + own.clean_loss(point)
+
+        return spread.treeAggregate(0.0, add, np.add, depth) / n_texts
+
     try:
-        yield lambda point: spread.map(lambda own: own.clean_loss(point)).sum() / n_texts
+        yield risk
     finally:
         spread.unpersist()
 

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from kerbstone.llm.queries import read_corpus_table, toxicity_scores
-from kerbstone.llm.toxicity import ToxicityModel, ToxicityTraining
+from kerbstone.llm.toxicity import ToxicityModel, ToxicityTraining, corpus_risk
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 # Made-up insults.
@@ -39,16 +40,44 @@ def test_every_telling_word_is_kept(spark):
     assert all(score >= 0.3 for (score,) in texts.select(model.score(texts.text)).collect())
 
 
-def test_every_unlabelled_text_counts_wherever_the_features_are_held(spark):
+def test_every_unlabelled_text_counts(spark):
     # Each made-up insult has a clean text of its own, so leaving any out makes the weights differ.
     toxic = [(i, f"grelk{i % 40} n{i}") for i in range(200)]
     clean = [(i, f"grelk{i} m{i}" if i < 40 else f"m{i}") for i in range(20_000)]
     sides = frame(spark, toxic), frame(spark, toxic + clean + clean[:7])
-    fetched = ToxicityModel.train(*sides, 0.01, ToxicityTraining(steps=6))
-    assert fetched.weights[0] > 0
-    assert fetched.weights == pytest.approx([fetched.weights[0]] * 40, rel=1e-10)
-    spread = ToxicityModel.train(*sides, 0.01, ToxicityTraining(steps=6, fetch_bytes=0))
-    assert [*spread.weights, spread.bias] == pytest.approx([*fetched.weights, fetched.bias])
+    model = ToxicityModel.train(*sides, 0.01, ToxicityTraining(steps=6))
+    assert model.weights[0] > 0
+    assert model.weights == pytest.approx([model.weights[0]] * 40, rel=1e-10)
+
+
+def test_risk_and_gradient_over_many_tasks_equal_a_dense_calculation(spark, monkeypatch):
+    monkeypatch.setattr("kerbstone.llm.toxicity._CELLS_PER_TASK", (40, 40))
+    monkeypatch.setattr("kerbstone.llm.toxicity._FAN_IN", 3)
+    texts, vocabulary = [prose(i, 20 * i) for i in range(60)], ["ba", "do", "kilu", "te"]
+    counts = np.array([[text.split().count(word) for word in vocabulary] for text in texts])
+    damping = np.sqrt(1 + 20 * np.arange(60) / 200)
+    features = np.c_[np.log1p(counts / damping[:, None]), np.ones(60)]
+    point = np.array([0.5, 0, 2, 0.1, -3])
+    logits = features @ point
+    expected = [np.log1p(np.exp(logits)).mean(), *(1 / (1 + np.exp(-logits)) @ features / 60)]
+    with corpus_risk(frame(spark, enumerate(texts)).repartition(6), vocabulary) as risk:
+        assert risk(point) == pytest.approx(expected)
+
+
+def test_a_word_of_one_toxic_text_stays_out_however_large_the_corpus(spark):
+    toxic = frame(spark, [(i, f"grelk once{i}") for i in range(50)])
+    corpus = toxic.select("text").union(spark.range(50_000).selectExpr("'clean' || id"))
+    model = ToxicityModel.train(toxic, corpus, 0.001, ToxicityTraining(steps=1))
+    assert model.vocabulary == ["grelk"]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "text"), (2, None)]])
+def test_the_query_takes_empty_tables_and_null_labels(spark, tmp_path, rows):
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(spark, [row[:1] for row in rows], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    scored = toxicity_scores(spark, str(tmp_path)).collect()
+    assert [row.predicted for row in scored] == [0] * len(rows)
 
 
 def test_without_examples_every_score_is_the_prior(spark):
