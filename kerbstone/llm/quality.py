@@ -78,7 +78,8 @@ def judge_documents(
 
     A null or empty text has no words and is too short. A null origin belongs to no host and is
     never blocked. Ids are only passed on, so null and repeated ones are judged like any other, and
-    every repeat of a row counts towards its host. Other columns are ignored.
+    every repeat of a row counts towards its host. Long texts are measured whole, and no documents
+    give no rows. Other columns are ignored.
     """
     judged = checkpoint(_judged(documents, rules, origin))
     blocked = F.coalesce("host_blocked", F.lit(False))

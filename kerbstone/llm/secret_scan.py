@@ -60,6 +60,7 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     Returns ``doc_id``, ``path``, ``start`` and ``end`` in code points, the ``value``, and the text
     ``before`` and ``after`` it. Texts are searched whole; null and empty ones have no candidates.
     Ids and paths may be null, a repeated row repeats its findings, and other columns are ignored.
+    No documents give no rows.
     """
     origin = _path(path).alias("path")
     # An inner generator would make Spark search a second time, for a filter.

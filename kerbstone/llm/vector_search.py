@@ -64,7 +64,8 @@ class VectorIndex:
 
     Rows take no part if their id or vector is null, if the vector is zero or has a null or
     non-finite component, or if its length is not the commonest. Of several rows with one id, that
-    with the smallest vector counts. The same holds for queries. Other columns are ignored.
+    with the smallest vector counts. The same holds for queries. An empty index finds nothing.
+    Other columns are ignored.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:

@@ -79,7 +79,8 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored
     as a response and the others are revisits of it. A null id is smaller than any other, and rows
     that tie for the largest are all responses. A null ``html`` is an empty payload, a null ``url``
-    is "about:blank", and other columns are ignored. ``folder`` must not exist yet.
+    is "about:blank", and other columns are ignored. A page of any length is one record, and no
+    pages give no records. ``folder`` must not exist yet.
     """
     payload = F.coalesce("html", F.lit(""))
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20")

@@ -4,7 +4,7 @@ from operator import itemgetter
 
 import pytest
 
-from kerbstone.llm.quality import drop_low_quality, judge_documents
+from kerbstone.llm.quality import drop_low_quality, host_verdicts, judge_documents
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes, words_of
 
 TEXTS = [
@@ -75,6 +75,16 @@ def test_a_large_bad_host_is_blocked_and_a_small_one_gets_the_benefit_of_the_dou
     assert sum(row.kept for row in verdicts if row.host == "tiny") == 1
 
 
+def test_the_prior_equals_a_calculation_by_hand(spark):
+    # Rates of 0.1, 0.3 and 0.5 have the mean 0.3 and the variance 0.04. With ten documents a host,
+    # the correlation within hosts is (0.04 / 0.21 - 0.1) / 0.9 = 19 / 189: a strength of 170 / 19.
+    failures = {"a": 1, "b": 3, "c": 5}
+    rows = [(host, ["symbols"] * (i < n)) for host, n in failures.items() for i in range(10)]
+    hosts = host_verdicts(frame(spark, rows, "host string, failed_rules array<string>"))
+    rates = [row.host_failure_rate for row in sorted(hosts.collect())]
+    assert rates == pytest.approx([70 / 360, 108 / 360, 146 / 360])
+
+
 def test_the_filter_keeps_what_the_verdicts_keep_with_all_columns(documents, verdicts):
     kept = drop_low_quality(documents)
     assert kept.columns == documents.columns

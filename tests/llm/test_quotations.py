@@ -3,6 +3,7 @@ import textwrap
 
 import pytest
 
+from kerbstone.llm.queries import conversation_transcripts
 from kerbstone.llm.quotations import (
     LINKS,
     TASK_BYTES,
@@ -31,6 +32,11 @@ ODD = [
     (None, 7, "long " * 100_000),
     (None, 7, ""),
 ]
+OUTSIDE = [
+    (3, 0, "Translate this:\n> Der Hund schläft."),
+    (3, 1, 'Why?\n>>> int("x")\nValueError'),
+    (3, 2, "Sam wrote:\n> Translate this:\n>>\nDone. A poet wrote:\n\n> Let it sleep."),
+]
 PARENTS = [None, *(random.Random(turn).randrange(max(0, turn - 6), turn) for turn in range(1, 30))]
 
 
@@ -52,7 +58,7 @@ def tangled_threads():
 
 @pytest.fixture(scope="module", params=[TASK_BYTES, 0], ids=["within_tasks", "across_tasks"])
 def threaded(spark, request):
-    messages = with_clashes(frame(spark, [*THREAD, *ODD, *long_thread()], MESSAGES))
+    messages = with_clashes(frame(spark, [*THREAD, *ODD, *OUTSIDE, *long_thread()], MESSAGES))
     with setting(spark, SLICE_ROWS_SETTING, "8"):
         return checkpoint(thread_messages(messages, task_bytes=request.param))
 
@@ -87,11 +93,20 @@ def test_a_long_conversation_equals_a_recursive_walk(threaded):
     assert sorted(rows.collect()) == [(i, *step) for i, step in enumerate(walk(0, 0))]
 
 
+def test_only_quotes_of_earlier_messages_are_removed(threaded):
+    rows = threaded.where("conv_id = 3").orderBy("turn").select("link", "text").collect()
+    assert rows == [
+        (None, OUTSIDE[0][2]),
+        ("order", OUTSIDE[1][2]),
+        ("quote", "Done. A poet wrote:\n\n> Let it sleep."),
+    ]
+
+
 def test_odd_rows(threaded):
     rows = threaded.where("conv_id IS NULL").orderBy("position").collect()
     assert [row.turn for row in rows] == [5, 7, 7, None]
     assert [row.link for row in rows] == [None, "order", "order", "order"]
-    assert sorted(len(row.text) for row in rows) == [0, 0, 4, 500_000]
+    assert sorted(len(row.text) for row in rows) == [0, 0, len(ODD[2][2]), 500_000]
 
 
 def test_transcripts_come_in_parts_and_cannot_be_forged(threaded):
@@ -122,5 +137,12 @@ def test_small_conversations_are_shuffled_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_the_query_formats_a_data_folder(spark, tmp_path):
+    frame(spark, THREAD, MESSAGES).write.parquet(f"{tmp_path}/conversations.parquet")
+    (part,) = conversation_transcripts(spark, str(tmp_path)).collect()
+    assert [entry.turn for entry in part.outline] == [0, 1, 4, 2, 3]
+    assert part.transcript.endswith("<|im_start|>user\nThanks.<|im_end|>\n")
+
+
 def test_no_messages(spark):
     assert transcripts(thread_messages(frame(spark, [], MESSAGES))).count() == 0

@@ -4,8 +4,12 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from kerbstone.llm import secret_scan
+from kerbstone.llm.queries import secret_verdicts
 from kerbstone.llm.secret_scan import (
     DICTIONARY,
     SecretForest,
@@ -55,6 +59,32 @@ def test_held_out_findings_are_told_apart_by_value_path_and_neighbours(spark, fo
     assert sum(right) >= 392
 
 
+def test_scores_are_the_votes_of_the_fitted_trees(spark, monkeypatch):
+    fit, fitted = RandomForestClassifier.fit, []
+
+    def fit_and_keep(self, examples):
+        fitted.append(fit(self, examples))
+        return fitted[0]
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_keep)
+    noisy = labelled(spark, made_up_files(2, 200)).withColumn("is_secret", F.col("doc_id") % 3 == 0)
+    own = SecretForest.train(noisy)
+    finding = F.struct(*secret_scan.FINDING_COLUMNS)
+    features = secret_scan._features(finding, own.dictionary, own.terms)
+    scored, trees = noisy.select(own.score(finding), features).take(20), fitted[0].trees
+    assert len({score for score, _ in scored}) > 3
+    for score, values in scored:
+        assert score == sum(tree.predict(Vectors.dense(values)) for tree in trees) / len(trees)
+
+
+def test_the_query_scans_a_data_folder(spark, tmp_path):
+    assigned = [row for row in made_up_files(3, 60) if "=" in row[1]]
+    frame(spark, assigned).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_verdicts(spark, str(tmp_path), labelled(spark, made_up_files(0, 800))).collect()
+    assert sorted(row.doc_id for row in found) == [row[0] for row in assigned]
+    assert all(row.is_secret == (row.doc_id % 2 == 0) for row in found)
+
+
 def test_odd_rows(spark, forest):
     # A made-up password, at the end of a long text.
     text = "😀 words " * 50_000 + "password=hunter2hunter2; see https://a.b/c"
