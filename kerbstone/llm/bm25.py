@@ -16,13 +16,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.words import Ragged, chunks, mix, text_bytes
+from kerbstone.llm.words import Ragged, chunks, run_hashes, text_bytes
 
 TERM_BITS = 40
 # Document frequencies are kept for this many buckets of terms, so they take 16 MiB to broadcast.
 FREQUENCY_BUCKETS = 2**22
 
-_BASE = 0x9E3779B97F4A7C15
 _KEPT = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
 _FOLDED = bytes(byte if byte in _KEPT else 0 for byte in range(256)).lower()
 # The totals of the corpus travel in the buckets after the last.
@@ -127,17 +126,8 @@ def term_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
     """Each text's distinct terms in order, how often it has each, and its number of terms."""
     raw, bounds = text_bytes(texts)
     letters = np.frombuffer(raw.tobytes().translate(_FOLDED), np.uint8)
-    follows_gap = np.r_[True, letters == 0]
-    follows_gap[bounds] = True
-    starts = np.flatnonzero(follows_gap[:-1] & (letters > 0))
-
-    # A polynomial hash of all terms at once: each is summed where it lies, then shifted to 0.
-    powers = np.cumprod(np.full(len(letters) + 1, _BASE, np.uint64))
-    sums = np.add.reduceat(letters * powers[:-1], starts)
-    shifted = sums * powers[len(letters) - starts] * np.uint64(pow(_BASE, -len(letters), 2**64))
-    hashes = (mix(shifted) >> (64 - TERM_BITS)).view(np.int64)
-
-    lengths = np.diff(np.searchsorted(starts, bounds))
+    runs = run_hashes(letters, bounds, letters > 0)
+    hashes, lengths = (runs.values >> (64 - TERM_BITS)).view(np.int64), runs.lengths
     firsts = np.arange(len(texts) + 1) << TERM_BITS
     cells = np.sort(np.repeat(firsts[:-1], lengths) | hashes)
     distinct = np.flatnonzero(np.diff(cells, prepend=-1))

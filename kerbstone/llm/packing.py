@@ -14,23 +14,26 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.frames import distinct_texts
 from kerbstone.llm.tokens import Tokenizer
+from kerbstone.llm.words import text_bytes
 from kerbstone.operators.joins import measured
 from kerbstone.session import checkpoint
 
 _PIECE_KEY = ("doc_id", "text_hash", "source", "cluster", "copy", "start")
+_PLACE = ("sequence_id", "offset", "next_shard")
 _COPIES_AT_ONCE = 2**16
 _SHARDS_PER_MERGE = 8
 # The copies of one text meet its tokens in lots of about this many.
@@ -87,8 +90,12 @@ def pack_documents(
     depend on the order of the rows. A long text has as many pieces as it needs, and no documents
     give no rows. Other columns are ignored.
     """
-    packed = _pack(documents, distinct_texts(documents), tokenizer, rules, cluster)
-    return packed.select(F.inline("parts"), "sequence_id").drop("tokens")
+    schema = (
+        f"doc_id {dict(documents.dtypes)['doc_id']}, text_hash long, source string, cluster long, "
+        "copy long, start long, n_tokens long, sequence_id long, offset long"
+    )
+    pieces, shards = _pieces(documents, distinct_texts(documents), tokenizer, rules, cluster)
+    return _pack(pieces.drop("tokens"), shards, rules, lambda placed: placed, schema)
 
 
 def pack_sequences(
@@ -104,23 +111,18 @@ def pack_sequences(
     ``texts`` are the documents' ``distinct_texts``, if the caller has them already.
     """
     texts = distinct_texts(documents) if texts is None else texts
-    return (
-        _pack(documents, texts, tokenizer, rules, cluster)
-        .where("sequence_id IS NOT NULL")
-        .select(
-            "sequence_id",
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.start").alias("starts"),
-            F.col("parts.offset").alias("offsets"),
-            tokenizer.join(F.col("parts.tokens")).alias("token_ids"),
-        )
+    schema = (
+        f"sequence_id long, doc_ids array<{dict(documents.dtypes)['doc_id']}>, "
+        "starts array<long>, offsets array<long>, token_ids array<int>"
     )
+    pieces, shards = _pieces(documents, texts, tokenizer, rules, cluster)
+    return _pack(pieces, shards, rules, partial(_assembled, tokenizer.id_type), schema)
 
 
-def _pack(
+def _pieces(
     documents: DataFrame, texts: DataFrame, tokenizer: Tokenizer, rules: PackingRules, cluster: str
-) -> DataFrame:
-    """Each ``sequence_id`` with its pieces in order, as ``parts``."""
+) -> tuple[DataFrame, int]:
+    """The pieces of all rows with their ``tokens``, and about how many shards they fill."""
     rows = documents.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
@@ -131,23 +133,39 @@ def _pack(
     counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     about = F.floor(counted.bytes / (_BYTES_PER_TOKEN * rules.capacity)) + 1
     shards = (counted.agg(F.sum(counted.copies * about)).first()[0] or 0) // rules.shard_pieces + 1
-    pieces = _with_tokens(counted, texts, tokenizer, rules.capacity)
-    part = f"{pieces.schema.toDDL().replace(' NOT NULL', '')}, offset long"
-    schema = f"sequence_id long, next_shard long, parts array<struct<{part}>>"
+    return _with_tokens(counted, texts, tokenizer, rules.capacity), shards
+
+
+def _pack(
+    pieces: DataFrame,
+    shards: int,
+    rules: PackingRules,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``finish`` makes of the pieces of whole sequences, once they have their last place.
+
+    Each level is packed twice from one shuffle, which is cheaper than storing its tokens again.
+    """
+    carried = pieces.schema.toDDL().replace(" NOT NULL", "")
+    placed_schema = f"{carried}, sequence_id long, offset long, next_shard long"
+
+    def everything(key: tuple, table: pa.Table) -> pa.Table:
+        return finish(_pack_shard(key[0].as_py(), table, rules).drop_columns("next_shard"))
 
-    def pack(rows: DataFrame, shard: Column) -> DataFrame:
-        return rows.groupBy(shard.alias("shard")).applyInArrow(
-            lambda key, table: _pack_shard(key[0].as_py(), table, rules), schema
-        )
+    def settled(key: tuple, table: pa.Table) -> pa.Table:
+        placed = _pack_shard(key[0].as_py(), table, rules, pc.is_null)
+        return finish(placed.drop_columns("next_shard"))
 
-    # Each level is packed twice from one shuffle, which is cheaper than storing its tokens again.
-    placed, settled = pack(pieces, F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shards))), []
+    def onward(key: tuple, table: pa.Table) -> pa.Table:
+        return _pack_shard(key[0].as_py(), table, rules, pc.is_valid)
+
+    level, done = pieces.groupBy(F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(shards)).alias("shard")), []
     while shards > 1:
-        settled.append(placed.where("next_shard IS NULL"))
-        onward = placed.where("next_shard IS NOT NULL").select("*", F.inline("parts"))
-        placed = pack(onward.drop("parts"), F.col("next_shard"))
+        done.append(level.applyInArrow(settled, schema))
+        level = level.applyInArrow(onward, placed_schema).groupBy("next_shard")
         shards = math.ceil(shards / _SHARDS_PER_MERGE)
-    return reduce(lambda rows, more: rows.union(more), settled, placed).drop("next_shard")
+    return reduce(lambda rows, more: rows.union(more), done, level.applyInArrow(everything, schema))
 
 
 def _with_tokens(
@@ -258,9 +276,15 @@ def _each_copy(counted: DataFrame) -> DataFrame:
     return lots.withColumn("copy", numbers(lots.lot, lot_end, 1))
 
 
-def _pack_shard(shard: int, table: pa.Table, rules: PackingRules) -> pa.Table:
-    """Pack the pieces of a shard. Those that have a place move only if that saves a sequence."""
-    table = table.sort_by([(name, "ascending") for name in _PIECE_KEY])
+def _pack_shard(
+    shard: int, rows: pa.Table, rules: PackingRules, wanted: Callable | None = None
+) -> pa.Table:
+    """Pack the pieces of a shard. Those that have a place move only if that saves a sequence.
+
+    Returns them in the order of their places: all, or those whose ``next_shard`` is ``wanted``.
+    """
+    order = pc.sort_indices(rows, [(name, "ascending") for name in _PIECE_KEY])
+    table = rows.select([name for name in rows.column_names if name != "tokens"]).take(order)
     columns = (table[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
     pieces = list(map(Piece, *columns))
     placed = best_fit(pieces, rules)
@@ -276,19 +300,28 @@ def _pack_shard(shard: int, table: pa.Table, rules: PackingRules) -> pa.Table:
         sequences[index], offsets[index] = ids[number], offset
     emptiest = _emptiest(pieces, sequences, rules)
     onward = [shard // _SHARDS_PER_MERGE if own in emptiest else None for own in sequences]
-    table = table.select([*_PIECE_KEY, "n_tokens", "tokens"])
-    for name, values in ("offset", offsets), ("sequence_id", sequences), ("next_shard", onward):
-        table = table.append_column(name, pa.array(values, pa.int64()))
-    return _by_sequence(table.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]))
-
-
-def _by_sequence(pieces: pa.Table) -> pa.Table:
-    """Sorted pieces as a row per sequence; those without one share a last row."""
-    heads = pieces.select(["sequence_id", "next_shard"])
-    firsts = np.flatnonzero(np.diff(pieces["sequence_id"].fill_null(-1).to_numpy(), prepend=-2))
-    parts = pieces.drop_columns(heads.column_names).to_struct_array().combine_chunks()
-    listed = pa.ListArray.from_arrays(np.r_[firsts, len(pieces)], parts)
-    return heads.take(firsts).append_column("parts", listed)
+    places = pa.table(
+        [pa.array(values, pa.int64()) for values in (sequences, offsets, onward)] + [order],
+        [*_PLACE, "row"],
+    ).sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    if wanted:
+        places = places.filter(wanted(places["next_shard"]))
+    own = rows.drop_columns(set(_PLACE) & set(rows.column_names)).take(places["row"])
+    return pa.table([*own.columns, *places.select(_PLACE).columns], [*own.column_names, *_PLACE])
+
+
+def _assembled(id_type: np.dtype, placed: pa.Table) -> pa.Table:
+    """Pieces in the order of their places as a row per sequence. Those without one come last."""
+    placed = placed.slice(0, len(placed) - placed["sequence_id"].null_count)
+    sequences = placed["sequence_id"].to_numpy()
+    bounds = np.flatnonzero(np.diff(sequences, prepend=-1, append=-2))
+    data, ends = text_bytes(placed["tokens"].combine_chunks())
+    columns = {"sequence_id": sequences[bounds[:-1]]}
+    for name in ("doc_id", "start", "offset"):
+        columns[f"{name}s"] = pa.ListArray.from_arrays(bounds, placed[name].combine_chunks())
+    ids = data.view(id_type).astype(np.int32)
+    columns["token_ids"] = pa.ListArray.from_arrays(ends[bounds] // id_type.itemsize, ids)
+    return pa.table(columns)
 
 
 def _emptiest(pieces: list[Piece], sequences: list[int | None], rules: PackingRules) -> set[int]:

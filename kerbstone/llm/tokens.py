@@ -6,7 +6,7 @@ places that no token can span, and each distinct fragment of a batch is encoded
 
 from __future__ import annotations
 
-import base64
+import binascii
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
@@ -136,7 +136,7 @@ class Tokenizer:
         content = spark.sparkContext.broadcast(file.read_bytes())
         load = _load_json if file.suffix == ".json" else partial(_load_ranks, pattern=pattern)
         self._load = partial(load, content)
-        self._id_type = _id_type(len(self._load().token_sizes))
+        self.id_type = _id_type(len(self._load().token_sizes))
 
     def encoder_factory(self) -> Callable[[], Encoder]:
         """A function that a task calls once, to get its ``Encoder``."""
@@ -161,18 +161,7 @@ class Tokenizer:
 
     def size(self, piece: Column) -> Column:
         """The number of tokens in a piece that ``cut`` made."""
-        return F.call_function("div", F.octet_length(piece), F.lit(self._id_type.itemsize))
-
-    def join(self, pieces: Column) -> Column:
-        """The token ids in an array of pieces that ``cut`` made."""
-        id_type = self._id_type
-
-        def run(arrays: pa.Array) -> pa.Array:
-            data, bounds = text_bytes(arrays.flatten())
-            ends = bounds[np.r_[0, np.cumsum(arrays.value_lengths().to_numpy())]]
-            return _id_lists(Ragged(data.view(id_type), np.diff(ends) // id_type.itemsize))
-
-        return F.arrow_udf(run, "array<int>")(pieces)
+        return F.call_function("div", F.octet_length(piece), F.lit(self.id_type.itemsize))
 
     def _apply(self, text: Column, finish: Callable[[Ragged], pa.Array], sql_type: str) -> Column:
         load = self._load
@@ -181,6 +170,8 @@ class Tokenizer:
             encode = load()
             for texts in batches:
                 yield finish(encode(texts))
+                # An idle worker would otherwise keep the memory of its largest batch.
+                pa.default_memory_pool().release_unused()
 
         return F.arrow_udf(run, sql_type)(text)
 
@@ -210,8 +201,10 @@ def _token_sizes(ids: dict[bytes, int] | dict[str, int]) -> np.ndarray:
 
 def _load_ranks(content: Broadcast, pattern: str) -> Encoder:
     fields = content.value.split()
-    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-    bpe = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    ranks = dict(zip(map(binascii.a2b_base64, fields[::2]), map(int, fields[1::2])))
+    # It is never allowed, but without any special token the search for them stops at every byte.
+    unused = {"<|unused|>": max(ranks.values()) + 1}
+    bpe = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens=unused)
 
     def encode(text: str) -> np.ndarray:
         if len(text) <= _LONGEST_BLANK:

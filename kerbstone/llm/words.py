@@ -9,10 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 CHUNK_BYTES = 2**20
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -72,14 +73,30 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """The words of each text, as ASCII white space separates them; a null text has none."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    coded = pc.dictionary_encode(pieces.flatten())
-    distinct = coded.dictionary.cast(pa.large_binary())
-    spelled = distinct.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-    is_word = pc.binary_length(distinct).to_numpy() > 0
-    codes = coded.indices.to_numpy()
-    return Ragged(hashes[codes], pieces.value_lengths().to_numpy()).where(is_word[codes])
+    data, bounds = text_bytes(texts)
+    return run_hashes(data, bounds, (data != ord(" ")) & (data - ord("\t") > 4))
+
+
+def run_hashes(data: np.ndarray, bounds: np.ndarray, is_inside: np.ndarray) -> Ragged:
+    """For ``text_bytes``, a hash of each run of bytes that are inside, taken eight at a time."""
+    is_edge = np.diff(is_inside, prepend=False, append=False)
+    is_edge[bounds] = True
+    starts = np.flatnonzero(is_edge[:-1] & is_inside)
+    sizes = np.flatnonzero(is_edge[1:] & is_inside) + 1 - starts
+    eights = np.ndarray(len(data), "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=1)
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond = (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        return mix((eights[at] << beyond) + left.view(np.uint64) * _GOLDEN_RATIO)
+
+    hashes = hashed(starts, sizes)
+    long = np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) // 8
+    owners, firsts = np.repeat(long, more), np.cumsum(more) - more
+    skipped = 8 * (np.arange(1, len(owners) + 1) - np.repeat(firsts, more))
+    rest = np.add.reduceat(hashed(starts[owners] + skipped, sizes[owners] - skipped), firsts)
+    hashes[long] = mix(hashes[long] + rest)
+    return Ragged(hashes, np.diff(np.searchsorted(starts, bounds)))
 
 
 def windows(words: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
