@@ -85,6 +85,12 @@ def test_only_fragmented_partitions_are_rewritten_where_they_are(spark, bronze,
     assert spark.read.parquet(str(path)).count() == 901
 
 
+def test_many_partitions_are_compacted_a_page_at_a_time(bronze, monkeypatch):
+    monkeypatch.setattr("kerbstone.plans.lake.compaction.PARTITIONS_PER_REWRITE", 1)
+    compact_bronze(bronze)
+    assert rows_of(partition_report(bronze), "records", "files") == [(90, 1), (90, 1), (720, 1)]
+
+
 def test_a_large_partition_is_compacted_into_several_files(bronze):
     busy = Path(bronze.table(PHYSICS.table).path, "usuario_id=busy")
     compact_bronze(bronze, sum(file.stat().st_size for file in busy.rglob("part-*")) - 1)
