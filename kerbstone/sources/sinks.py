@@ -11,7 +11,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import islice
+from heapq import nlargest
+from itertools import accumulate, islice, pairwise
 from operator import or_
 
 from py4j.protocol import Py4JJavaError
@@ -35,6 +36,8 @@ from kerbstone.sources.filesystem import (
 # One scan reads this many partitions at most, and filters them by this many ranges of keys.
 PARTITIONS_PER_SCAN = 10_000
 RANGES_PER_SCAN = 32
+# Under these key columns offsets rise at rates of their own, so each value gets its own range.
+SEPARATE_COUNTERS = ("topic", "partition_no")
 COMMIT_MARKER = "_COMMITTED"
 
 # How a failed write reaches Python.
@@ -124,7 +127,8 @@ class AppendTable:
         If copies agree only in some leading partition columns, name those as ``within``.
         """
         key = list(key or self.key)
-        scans = self._scans(rows.dropna(subset=key), within or self.partition_by, key[-1])
+        apart = [name for name in key if name in SEPARATE_COUNTERS]
+        scans = self._scans(rows.dropna(subset=key), within or self.partition_by, key[-1], apart)
         near = [held.where(_in_ranges(key[-1], ranges)).select(*key) for held, ranges in scans]
         return rows.join(stack(near).distinct(), key, "left_anti") if near else rows
 
@@ -177,7 +181,11 @@ class AppendTable:
         return f"coalesce({tests}, false)"
 
     def _scans(
-        self, rows: DataFrame, levels: Sequence[str], rising: ColumnOrName
+        self,
+        rows: DataFrame,
+        levels: Sequence[str],
+        rising: ColumnOrName,
+        apart: Sequence[str] = (),
     ) -> Iterator[tuple[DataFrame, list[tuple]]]:
         """The partitions that ``rows`` touch, a lot at a time, with their ranges of ``rising``."""
         files = FileSystem(self.spark, self.path)
@@ -186,7 +194,7 @@ class AppendTable:
         # Spark spells the values, since Python has no dates for the years that wrong clocks give.
         values = [folder_value(name) if name in self._texts else F.col(name) for name in levels]
         spelled = [value.cast("string").alias(name) for name, value in zip(levels, values)]
-        ranges = rows.groupBy(*spelled).agg(F.min(rising).alias("_low"), F.max(rising))
+        ranges = rows.groupBy(*spelled, *apart).agg(F.min(rising).alias("_low"), F.max(rising))
         touched = ranges.dropna(subset="_low").toLocalIterator()
         while lot := list(islice(touched, PARTITIONS_PER_SCAN)):
             if folders := files.existing(self._folder(partition, levels) for partition in lot):
@@ -200,10 +208,14 @@ class AppendTable:
 
 
 def _in_ranges(column: str, ranges: Sequence[tuple]) -> Column:
-    """A filter that covers all ``ranges``; neighbours are merged where there are too many."""
-    ordered, step = sorted(ranges), -(-len(ranges) // RANGES_PER_SCAN)
-    groups = (ordered[start : start + step] for start in range(0, len(ordered), step))
-    bounds = ((group[0][0], max(high for _, high in group)) for group in groups)
+    """A filter that covers all ``ranges``; where there are too many, only the widest gaps stay."""
+    lows, highs = zip(*sorted(ranges))
+    reach = list(accumulate(highs, max))
+    gaps = [place for place in range(1, len(lows)) if lows[place] > reach[place - 1]]
+    if isinstance(lows[0], int):
+        gaps = sorted(nlargest(RANGES_PER_SCAN - 1, gaps, key=lambda at: lows[at] - reach[at - 1]))
+    cuts = [0, *gaps[:: len(gaps) // RANGES_PER_SCAN + 1], len(lows)]
+    bounds = ((lows[first], reach[end - 1]) for first, end in pairwise(cuts))
     return reduce(or_, (F.col(column).between(low, high) for low, high in bounds))
 
 

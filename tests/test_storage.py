@@ -1,5 +1,6 @@
 """Output tables under reruns and crashes, and the ways into other systems."""
 
+import re
 import shutil
 from datetime import UTC, datetime
 from pathlib import Path
@@ -19,6 +20,7 @@ from kerbstone.sources.sinks import WRITE_ERRORS, AppendTable, Snapshots, no_row
 from kerbstone.sources.topics import from_kafka_records, open_topics
 from kerbstone.streaming import upserts
 from tests.builders import ODD_IDS, rows_of, values_of
+from tests.scans import final_plan
 
 SCHEMA = "id int, part string"
 ODD_PARTS = ["007", "a/b=c", "{x},y}", "*", "%41", "é ü", "a\\b", "..", "_hidden", "a:b#c?", None]
@@ -141,3 +143,14 @@ def test_kafka_is_read_in_the_shape_of_topic_messages(spark):
         ("startingTimestamp", "86400000"),
         ("maxOffsetsPerTrigger", "500"),
     }
+
+
+def test_a_slow_topic_does_not_make_an_append_read_a_fast_ones_history(spark, target):
+    table = AppendTable(spark, target, "topic string, n bigint", ["topic", "n"])
+    table.append(spark.range(50_000).selectExpr("'fast' AS topic", "id AS n"))
+    slow = spark.range(100).selectExpr("'slow' || id AS topic", "2 * id AS n")
+    new = table.missing(slow.union(spark.range(49_999, 50_002).selectExpr("'fast'", "id")))
+    assert new.count() == 102
+    pushed = r"GreaterThanOrEqual\(n,(\d+)\),LessThanOrEqual\(n,(\d+)\)"
+    ranges = set(re.findall(pushed, final_plan(new)))
+    assert 100 < sum(int(high) - int(low) + 1 for low, high in ranges) < 203
