@@ -32,6 +32,7 @@ SYMBOL_BYTES = 16
 MAX_SKELETON_NODES = 2**19
 SAMPLES_PER_SHARD = 8
 
+_MIN_SHARD_PATHS = 64
 _ROWS_PER_BATCH = 4096
 _STRETCH = ["conv_id", "stretch"]
 _BELOW = ("n_children", "n_leaves", "saved_tokens")
@@ -51,8 +52,9 @@ class TrieLayout:
     """How the work is divided; no result depends on it."""
 
     stretch_turns: int = 32
-    # Shards hold about this many paths, or more where there would be too many shards.
-    shard_paths: int = 1024
+    # Shards hold about this many paths: more where there would be too many shards, and fewer where
+    # there would be fewer shards than shuffle partitions.
+    shard_paths: int = 100_000
     max_shards: int = 8192
 
     def __post_init__(self) -> None:
@@ -152,7 +154,9 @@ class Skeleton(NamedTuple):
     @classmethod
     def sample(cls, paths: DataFrame, layout: TrieLayout) -> Skeleton:
         total = paths.count()
-        shards = min(total // layout.shard_paths + 1, layout.max_shards)
+        tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        at_least = min(tasks, total // _MIN_SHARD_PATHS)
+        shards = min(max(total // layout.shard_paths + 1, at_least), layout.max_shards)
         wanted = SAMPLES_PER_SHARD * shards
         is_drawn = F.pmod(F.xxhash64(*_STRETCH), F.lit(max(total, 1))) < wanted
         drawn = paths.where(is_drawn).select("path", "conv_id").limit(2 * wanted).collect()
@@ -227,8 +231,9 @@ def _sweep_shards(
     stretches: DataFrame, like: DataFrame, layout: TrieLayout
 ) -> tuple[DataFrame, DataFrame]:
     """The nodes on some stretches, each with its ``level`` within them, and the endings."""
+    sampled = Skeleton.sample(like, layout)
     # As a plain tuple, since executors need not have this package.
-    shared = stretches.sparkSession.sparkContext.broadcast(tuple(Skeleton.sample(like, layout)))
+    shared = stretches.sparkSession.sparkContext.broadcast(tuple(sampled))
 
     def route(paths: pa.Array, ids: pa.Array) -> pa.Array:
         shards = map(Skeleton(*shared.value).shard_of, paths.to_pylist(), ids.to_pylist())
@@ -244,7 +249,7 @@ def _sweep_shards(
     is_last = (F.size("tokens") <= layout.stretch_turns).alias("is_last")
     swept = checkpoint(
         stretches.select(shard, "path", "conv_id", top_depth, "tokens", is_last, *_BELOW)
-        .repartition("shard")
+        .repartitionById(len(sampled.splitters) + 1, "shard")
         .sortWithinPartitions("shard", "path", "conv_id")
         .mapInArrow(sweep, _SWEPT_DDL)
     )
