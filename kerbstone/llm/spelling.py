@@ -146,11 +146,13 @@ def near_words(words: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     vectors = checkpoint(words.select("word", "n", letter_vector(F.col("word")).alias("vector")))
     entries = _in_small_buckets(_signed(vectors, scheme), scheme.bucket_words)
     sides = entries.select("bucket", "word", "n", "vector")
-    is_close = F.expr(f"bit_count(vector ^ other_vector) <= {MAX_DISTANCE} AND word < other")
+    is_close = F.expr(f"bit_count(a.vector ^ b.vector) <= {MAX_DISTANCE} AND a.word < b.word")
+    # Columns are renamed only after the join, so that both sides are one shuffle.
     return (
-        sides.join(sides.toDF("bucket", "other", "other_n", "other_vector"), "bucket")
-        .where(is_close & (F.levenshtein("word", "other", 1) == 1))
-        .select("word", "n", "other", "other_n")
+        sides.alias("a")
+        .join(sides.alias("b"), "bucket")
+        .where(is_close & (F.levenshtein("a.word", "b.word", 1) == 1))
+        .selectExpr("a.word", "a.n", "b.word AS other", "b.n AS other_n")
         .distinct()
     )
 

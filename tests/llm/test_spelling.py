@@ -1,15 +1,25 @@
 """Spelling variants against a comparison of all pairs. The misspellings are made up."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations_with_replacement, permutations
 from os.path import commonprefix
 
 import pytest
 
-from kerbstone.llm.spelling import VECTOR_BITS, PartEnum, VariantRules, group_variants, letter_runs
+from kerbstone.llm.spelling import (
+    VECTOR_BITS,
+    PartEnum,
+    VariantRules,
+    group_variants,
+    letter_runs,
+    near_words,
+)
+from kerbstone.session import checkpoint
 from tests.builders import rows_of, values_of
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes
+from tests.scans import final_plan
 
 
 def is_near(one, other):
@@ -65,6 +75,12 @@ def test_vectors_within_the_distance_share_a_signature(scheme):
         assert any(not mask & 1 << one for mask in insertion_masks)
 
 
+def test_signatures_are_shuffled_once_for_both_sides_of_their_join(spark):
+    counted = spark.range(300).selectExpr("'word' || id AS word").groupBy("word").count()
+    plan = final_plan(near_words(checkpoint(counted.toDF("word", "n"))))
+    assert re.search(r"ReusedExchange .* hashpartitioning\(bucket", plan)
+
+
 def test_runs_are_whole_and_only_ascii_is_lowered(spark):
     documents = frame(spark, enumerate([*ODD_TEXTS, "ÉCOLE d'Été×2 Straße-Ārt"]))
     assert values_of(letter_runs(with_clashes(documents), 4), "word") == sorted(
