@@ -28,7 +28,7 @@ from kerbstone.session import checkpoint
 # From weights and bias to the mean of ``WordFeatures.clean_loss`` over a set of texts.
 Risk = Callable[[np.ndarray], np.ndarray]
 
-_BLOCKS = "texts long, rows array<long>, columns array<long>, values array<double>"
+_BLOCKS = "texts long, cells long, lengths binary, columns binary, values binary"
 # Every step pays for every task, so a task has at least the first and at most about the second.
 _CELLS_PER_TASK = (2**20, 2**23)
 # No task, and not the driver, adds up more gradients than this.
@@ -54,9 +54,12 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class WordFeatures:
-    """A sparse matrix with a row per text, and a column per word of the vocabulary."""
+    """A sparse matrix with a row per text, and a column per word of the vocabulary.
 
-    rows: np.ndarray
+    The cells lie row after row, in types that are cheap to hand to a task at every step.
+    """
+
+    lengths: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     shape: tuple[int, int]
@@ -71,13 +74,29 @@ class WordFeatures:
         rows, columns = np.divmod(cells, width)
         lengths = np.bincount(owners, minlength=len(texts))
         values = np.log1p(counts / np.sqrt(1 + lengths[rows] / 200))
-        return cls(rows, columns, values, (len(texts), len(vocabulary)))
+        return cls(
+            np.bincount(rows, minlength=len(texts)),
+            columns.astype(np.min_scalar_type(width)),
+            values.astype(np.float32),
+            (len(texts), len(vocabulary)),
+        )
+
+    @classmethod
+    def of_blocks(cls, blocks: Sequence[Row], width: int) -> WordFeatures:
+        def joined(name: str, kind: type | np.dtype) -> np.ndarray:
+            return np.frombuffer(b"".join(block[name] for block in blocks), kind)
+
+        lengths, columns = joined("lengths", np.int64), joined("columns", np.min_scalar_type(width))
+        return cls(lengths, columns, joined("values", np.float32), (len(lengths), width))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        sums, filled = np.zeros(self.shape[0]), self.lengths > 0
+        starts = (np.cumsum(self.lengths) - self.lengths)[filled]
+        sums[filled] = np.add.reduceat(self.values * weights.take(self.columns), starts)
+        return sums
 
     def transposed_times(self, per_text: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_text[self.rows], self.shape[1])
+        return np.bincount(self.columns, self.values * per_text.repeat(self.lengths), self.shape[1])
 
     def clean_loss(self, point: np.ndarray) -> np.ndarray:
         """The logistic loss of calling all texts clean, then its gradient by weights and bias."""
@@ -113,7 +132,7 @@ class ToxicityModel:
         corpus = distinct_texts(unlabelled)
         if not (vocabulary := _suspect_words(confirmed, corpus, training)):
             return cls([], np.zeros(0), float(np.log(prior / (1 - prior))))
-        features = _stacked(_blocks(confirmed, vocabulary).toArrow(), len(vocabulary))
+        features = WordFeatures.of_blocks(_blocks(confirmed, vocabulary).collect(), len(vocabulary))
         with corpus_risk(corpus, vocabulary) as risk:
             return cls(vocabulary, *minimise_risk(features, risk, prior, training))
 
@@ -208,16 +227,12 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def corpus_risk(corpus: DataFrame, vocabulary: list[str]) -> Iterator[Risk]:
     """The ``Risk`` on all of a corpus. Its features stay on the executors; a call is one job."""
     blocks, width = checkpoint(_blocks(corpus, vocabulary)), len(vocabulary)
-    n_texts, n_cells = blocks.agg(F.sum("texts"), F.sum(F.size("rows"))).first()
-
-    def of_block(block: Row) -> WordFeatures:
-        cells = np.int32(block.rows), np.int32(block.columns), np.float64(block["values"])
-        return WordFeatures(*cells, (block.texts, width))
-
+    n_texts, n_cells = blocks.agg(F.sum("texts"), F.sum("cells")).first()
     most, fewest = ((n_texts + n_cells) // cells + 1 for cells in _CELLS_PER_TASK)
     tasks = max(min(corpus.sparkSession.sparkContext.defaultParallelism, most), fewest)
     depth = max(math.ceil(math.log(tasks, _FAN_IN)), 1)
-    spread = blocks.repartition(tasks).rdd.map(of_block).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = blocks.repartition(tasks).rdd.map(lambda block: WordFeatures.of_blocks([block], width))
+    spread.persist(StorageLevel.MEMORY_AND_DISK)
 
     def risk(point: np.ndarray) -> np.ndarray:
         def add(total: np.ndarray, own: WordFeatures) -> np.ndarray:
@@ -241,24 +256,16 @@ def _blocks(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "texts": [found.shape[0]],
-                        "rows": [found.rows],
-                        "columns": [found.columns],
-                        "values": [found.values],
+                        "cells": [len(found.values)],
+                        "lengths": [found.lengths.tobytes()],
+                        "columns": [found.columns.tobytes()],
+                        "values": [found.values.tobytes()],
                     }
                 )
 
     return texts.mapInArrow(run, _BLOCKS)
 
 
-def _stacked(blocks: pa.Table, width: int) -> WordFeatures:
-    rows, columns, values = (
-        pc.list_flatten(blocks[name]).to_numpy() for name in ("rows", "columns", "values")
-    )
-    sizes = blocks["texts"].to_numpy()
-    firsts = np.repeat(np.cumsum(sizes) - sizes, pc.list_value_length(blocks["rows"]).to_numpy())
-    return WordFeatures(rows + firsts, columns, values, (int(sizes.sum()), width))
-
-
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of letters and digits in lower case, and the number of the text that each is in."""
     spaced = pc.replace_substring_regex(texts.fill_null(""), r"[^\pL\pN\s]+", " ")
