@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.model.pages import TOPIC_NAMES
 from kerbstone.plans.accounts.credentials import Policy
-from kerbstone.plans.accounts.lookups import find_account, find_token
+from kerbstone.plans.accounts.lookups import find_account, find_logins, find_token
 from kerbstone.plans.accounts.replay import replay_requests
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.plans.capture.producer import Producer
@@ -193,6 +193,12 @@ def find(args: argparse.Namespace) -> DataFrame:
     return find_account(store, args.email) if args.email else find_token(store, sys.stdin.read())
 
 
+def logins(args: argparse.Namespace) -> DataFrame:
+    """List the sessions in which the account with an email is logged in."""
+    store = AccountStore(build_session(), args.data_dir, args.target)
+    return find_logins(store, find_account(store, args.email).selectExpr("id AS user_id"))
+
+
 def export(args: argparse.Namespace) -> None:
     """Export the account database as KERBSTONE_DB_USER with KERBSTONE_DB_PASSWORD."""
     variables = {"user": "KERBSTONE_DB_USER", "password": "KERBSTONE_DB_PASSWORD"}
@@ -280,6 +286,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--token-hours", type=int)
 
     command("find", find, "--data-dir", "--target").add_argument("--email")
+    sub = command("logins", logins, "--data-dir", "--target")
+    sub.add_argument("--email", required=True)
     command("export", export, "--url", "--data-dir")
     command("users", users, "--files")
     return parser

@@ -1,4 +1,4 @@
-"""Finding accounts and refresh tokens by their unique keys, in the buckets that hold those."""
+"""Finding accounts, their logins and refresh tokens in just the buckets that hold them."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.text import simple_lower, trimmed
+from kerbstone.operators.joins import lookup
 from kerbstone.plans.accounts.credentials import token_hash
-from kerbstone.plans.accounts.store import AccountStore
+from kerbstone.plans.accounts.logins import decide_pending_logins
+from kerbstone.plans.accounts.store import ACCOUNT_TABLES, ACTIVE, AccountStore
 from kerbstone.plans.accounts.tokens import presented_hashes
 from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
@@ -25,6 +27,63 @@ def find_token(store: AccountStore, text: str) -> DataFrame:
     return store.find("refresh_tokens", F.lit(typed.select(token_hash(trimmed("text"))).first()[0]))
 
 
+def find_logins(store: AccountStore, users: DataFrame) -> DataFrame:
+    """The unrevoked sessions of each ``user_id``, with their machine and their ``active_tokens``.
+
+    The indexes lead from the users to their sessions, and from those to machines and tokens.
+    """
+    ids = users.select("user_id").distinct()
+    near = store.near("auth_sessions", user_id=ids).rows.withColumnRenamed("id", "session_id")
+    sessions = checkpoint(lookup(near.where(ACTIVE), ids, "user_id", "inner"))
+    machines = store.near("machines", id=sessions.selectExpr("machine_id AS id")).rows
+    tokens = store.near("refresh_tokens", session_id=sessions).rows.where(ACTIVE)
+    return (
+        sessions.join(machines.selectExpr("id AS machine_id", "machine_uid"), "machine_id", "left")
+        .join(tokens.groupBy("session_id").count(), "session_id", "left")
+        .select(
+            "user_id",
+            "session_id",
+            "machine_uid",
+            "expires_at",
+            F.zeroifnull("count").alias("active_tokens"),
+        )
+    )
+
+
+def refused_login_exposure(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """List the open sessions of the accounts for which pending logins give a wrong password.
+
+    Wrong passwords from the session's own machine are likely slips; ``refused_elsewhere`` counts
+    the others, which tells whom to warn and where to reach them.
+    """
+    store = AccountStore(spark, data_dir, target)
+    store.adopt(*ACCOUNT_TABLES)
+    refused = decide_pending_logins(store).where(F.col("outcome") == "invalid_credentials")
+    attempts = checkpoint(
+        refused.groupBy("email", "machine_uid").agg(
+            F.count("*").alias("attempts"), F.max("requested_at").alias("last_at")
+        )
+    )
+    accounts = store.near("app_users", attempts).rows.selectExpr("email", "id AS user_id")
+    per_machine = attempts.join(accounts, "email")
+    per_user = per_machine.groupBy("user_id").agg(
+        F.sum("attempts").alias("refused"), F.max("last_at").alias("last_refused_at")
+    )
+    logins = find_logins(store, per_user)
+    return (
+        lookup(logins, per_user, "user_id")
+        .join(per_machine, ["user_id", "machine_uid"], "left")
+        .select(
+            *logins.columns,
+            "refused",
+            (F.col("refused") - F.zeroifnull("attempts")).alias("refused_elsewhere"),
+            "last_refused_at",
+        )
+    )
+
+
 def presented_token_lookup(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -16,15 +16,22 @@ from kerbstone.operators.rows import stack
 from kerbstone.plans.accounts.credentials import Policy, apply_ending
 from kerbstone.plans.accounts.logins import accepted, decide_logins, merge_machines
 from kerbstone.plans.accounts.registration import decide_registrations, with_new_users
-from kerbstone.plans.accounts.sessions import plan_sessions, session_tokens
+from kerbstone.plans.accounts.requests import requests_to
+from kerbstone.plans.accounts.sessions import (
+    plan_sessions,
+    session_tokens,
+    sessions_near,
+    tokens_near,
+)
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.plans.accounts.tokens import (
-    TOKEN_TABLES,
     decide_logouts,
     decide_refreshes,
     logout_endings,
+    presented_hashes,
+    records_near,
     rotate_tokens,
-    token_records,
+    rotated_hashes,
 )
 from kerbstone.session import checkpoint
 
@@ -32,33 +39,40 @@ from kerbstone.session import checkpoint
 def replay_requests(store: AccountStore, policy: Policy, until: datetime | None = None) -> None:
     """Apply the pending requests made before ``until``, or all, and commit every table at once.
 
-    A token issued here has not been handed to anyone yet, so only a later call can meet it.
+    Of each table, only the buckets that those requests bear on are read. A token issued here has
+    not been handed to anyone yet, so only a later call can meet it.
     """
     log = store.pending_requests()
     if until is not None:
         log = log.where(F.col("requested_at") < until)
-    tokens, sessions, machines = map(store.table, TOKEN_TABLES)
-    records = token_records(tokens, sessions, machines)
+    presented = presented_hashes(log).select("token_hash").distinct()
+    records = checkpoint(records_near(store, log).join(presented, "token_hash"))
 
-    stored_users = store.table("app_users")
-    registrations = checkpoint(decide_registrations(log, stored_users))
-    users = with_new_users(stored_users, registrations)
+    emails = stack(requests_to(log, endpoint).select("email") for endpoint in ("register", "login"))
+    stored_users = store.near("app_users", emails)
+    registrations = checkpoint(decide_registrations(log, stored_users.rows))
+    users = with_new_users(stored_users.rows, registrations)
     logins = checkpoint(decide_logins(log, users))
     logouts = checkpoint(decide_logouts(log, records))
 
+    admitted = accepted(logins)
+    machines = store.near("machines", admitted)
+    sessions = sessions_near(store, machines.rows, admitted, records.selectExpr("session_id AS id"))
     planned = checkpoint(
-        plan_sessions(sessions, machines, accepted(logins), policy)
+        plan_sessions(sessions.rows, machines.rows, admitted, policy)
         .join(logout_endings(logouts).toDF("id", "logout"), "id", "left")
         .withColumn("ending", F.least("ending", "logout"))
     )
     endings = planned.selectExpr("id AS session_id", "ending")
     refreshes = decide_refreshes(log, records.join(endings, "session_id"))
+    tokens = tokens_near(store, planned, policy, rotated_hashes(refreshes, policy))
+    rotated = rotate_tokens(tokens.rows, refreshes, policy)
 
     store.commit(
-        app_users=users,
-        machines=merge_machines(machines, accepted(logins)),
-        auth_sessions=apply_ending(planned),
-        refresh_tokens=session_tokens(rotate_tokens(tokens, refreshes, policy), planned, policy),
+        app_users=stored_users.replaced_by(users),
+        machines=machines.replaced_by(merge_machines(machines.rows, admitted)),
+        auth_sessions=sessions.replaced_by(apply_ending(planned)),
+        refresh_tokens=tokens.replaced_by(session_tokens(rotated, planned, policy)),
         decisions=stack([registrations, logins, refreshes, logouts]),
     )
 

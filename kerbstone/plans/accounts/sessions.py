@@ -7,8 +7,6 @@ what became of the ones before it.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +22,19 @@ from kerbstone.plans.accounts.credentials import (
     apply_ending,
     ending,
     issue_tokens,
+    revoke_sessions,
     revoke_tokens,
 )
 from kerbstone.plans.accounts.logins import (
     accepted,
     decide_pending_logins,
+    merge_machines,
     new_machine_id,
-    upserted_machines,
 )
 from kerbstone.plans.accounts.requests import MOMENT
 from kerbstone.plans.accounts.store import AccountStore
 from kerbstone.session import checkpoint
+from kerbstone.sources.buckets import Part
 
 # The column that a login shares with the sessions it displaces, and where its moment is noted.
 _RIVALS = {"user_id": "by_user", "machine_uid": "by_machine"}
@@ -47,6 +47,10 @@ def _displacement() -> Column:
     )
 
 
+def _opened_id() -> Column:
+    return stable_uuid("login", "request_id")
+
+
 def _stored_sessions(sessions: DataFrame, machines: DataFrame, logins: DataFrame) -> DataFrame:
     uids = machines.selectExpr("id AS machine_id", "machine_uid")
     stored = sessions.join(uids, "machine_id", "left")
@@ -63,7 +67,7 @@ def _opened_sessions(machines: DataFrame, logins: DataFrame, policy: Policy) ->
     machine_ids = machines.groupBy("machine_uid").agg(F.min("id").alias("machine_id"))
     return lookup(opened, machine_ids, "machine_uid").withColumns(
         {
-            "id": stable_uuid("login", "request_id"),
+            "id": _opened_id(),
             "machine_id": F.coalesce("machine_id", new_machine_id()),
             "created_at": F.col("requested_at"),
             "expires_at": plus_hours("requested_at", policy.session_hours),
@@ -84,40 +88,71 @@ def plan_sessions(
     return stack([stored, _opened_sessions(machines, logins, policy)]).drop(*_RIVALS.values())
 
 
-def session_tokens(tokens: DataFrame, planned: DataFrame, policy: Policy) -> DataFrame:
-    """``tokens`` and a first one for each opened session, revoked as their sessions end."""
-    by_session = planned.withColumnRenamed("id", "session_id")
-    issued = issue_tokens(by_session.where(F.col("request_id").isNotNull()), policy)
-    return revoke_tokens(stack([tokens, issued]), by_session.where(F.col("ending").isNotNull()))
+def sessions_near(
+    store: AccountStore, machines: DataFrame, logins: DataFrame, *ids: DataFrame
+) -> Part:
+    """The buckets of the sessions that accepted logins open or displace, and of further ``ids``.
+
+    ``machines`` must include the stored ones that the logins come from.
+    """
+    opened = logins.select(_opened_id().alias("id"))
+    taken = machines.join(logins.select("machine_uid").distinct(), "machine_uid")
+    by_machine = taken.selectExpr("id AS machine_id")
+    return store.near("auth_sessions", stack([opened, *ids]), user_id=logins, machine_id=by_machine)
+
+
+def _opened(planned: DataFrame) -> DataFrame:
+    return planned.where(F.col("request_id").isNotNull())
 
 
-class LoginEffects(NamedTuple):
-    """The sessions after some logins, and what became of the tokens that were stored before."""
+def _first_tokens(planned: DataFrame, policy: Policy) -> DataFrame:
+    return issue_tokens(_opened(planned).withColumnRenamed("id", "session_id"), policy)
 
-    sessions: DataFrame
-    stored_tokens: DataFrame
 
+def _endings(planned: DataFrame) -> DataFrame:
+    return planned.where(F.col("ending").isNotNull()).selectExpr("id AS session_id", "ending")
 
-def apply_logins(store: AccountStore, policy: Policy) -> LoginEffects:
-    """Decide pending logins, and commit the machines, sessions and tokens that result."""
-    machines, tokens = store.table("machines"), store.table("refresh_tokens")
+
+def tokens_near(store: AccountStore, planned: DataFrame, policy: Policy, *more: DataFrame) -> Part:
+    """The buckets of the tokens that ``session_tokens`` adds or revokes, and of ``more`` hashes."""
+    hashes = stack([_first_tokens(planned, policy).select("token_hash"), *more])
+    return store.near("refresh_tokens", hashes, session_id=_endings(planned))
+
+
+def session_tokens(tokens: DataFrame, planned: DataFrame, policy: Policy) -> DataFrame:
+    """``tokens`` and a first one for each opened session, revoked as their sessions end."""
+    return revoke_tokens(stack([tokens, _first_tokens(planned, policy)]), _endings(planned))
+
+
+def apply_logins(store: AccountStore, policy: Policy) -> DataFrame:
+    """Decide pending logins, and commit the machines, sessions and tokens that result.
+
+    Only the buckets that they bear on are read. Returns ``plan_sessions`` for those.
+    """
     decided = checkpoint(decide_pending_logins(store))
     logins = accepted(decided)
-    planned = checkpoint(plan_sessions(store.table("auth_sessions"), machines, logins, policy))
+    machines = store.near("machines", logins)
+    sessions = sessions_near(store, machines.rows, logins)
+    planned = checkpoint(plan_sessions(sessions.rows, machines.rows, logins, policy))
     if not decided.isEmpty():
+        tokens = tokens_near(store, planned, policy)
         store.commit(
-            machines=upserted_machines(store, logins),
-            auth_sessions=apply_ending(planned),
-            refresh_tokens=session_tokens(tokens, planned, policy),
+            machines=machines.replaced_by(merge_machines(machines.rows, logins)),
+            auth_sessions=sessions.replaced_by(apply_ending(planned)),
+            refresh_tokens=tokens.replaced_by(session_tokens(tokens.rows, planned, policy)),
             decisions=decided,
         )
-    endings = planned.withColumnRenamed("id", "session_id")
-    return LoginEffects(apply_ending(planned), revoke_tokens(tokens, endings))
+    return planned
 
 
 def login_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply pending logins, and list every stored or opened session in its final state."""
-    return apply_logins(AccountStore(spark, data_dir, target), Policy()).sessions.selectExpr(
+    store = AccountStore(spark, data_dir, target)
+    uids = store.table("machines").selectExpr("id AS machine_id", "machine_uid")
+    stored = store.table("auth_sessions").join(uids, "machine_id", "left")
+    planned = apply_logins(store, Policy())
+    sessions = stack([revoke_sessions(stored, _endings(planned)), apply_ending(_opened(planned))])
+    return sessions.selectExpr(
         "coalesce('login:' || request_id, id) AS session_ref",
         "user_id",
         "machine_uid",
@@ -132,6 +167,8 @@ def login_token_revocation(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Apply pending logins, and list the stored tokens with the login that revoked each."""
-    return apply_logins(AccountStore(spark, data_dir, target), Policy()).stored_tokens.selectExpr(
+    store = AccountStore(spark, data_dir, target)
+    stored = store.table("refresh_tokens")
+    return revoke_tokens(stored, _endings(apply_logins(store, Policy()))).selectExpr(
         "id AS token_id", "session_id", "revoked_at", "revoked_reason", "revoked_by AS request_id"
     )

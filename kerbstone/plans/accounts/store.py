@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from kerbstone.model.schemas import TABLES
 from kerbstone.session import output_folder
-from kerbstone.sources.buckets import BucketedTables, Keyed, Part
+from kerbstone.sources.buckets import BucketedTables, Index, Keyed, Part
 from kerbstone.sources.tables import read_table
 
 # The unique column by which each table is looked up, and therefore bucketed.
@@ -20,6 +20,15 @@ UNIQUE_KEYS = {
 }
 ACCOUNT_TABLES = tuple(UNIQUE_KEYS)
 
+# No request changes a revoked row, so the indexes grow with who is logged in and not with history.
+ACTIVE = "revoked_at IS NULL"
+INDEXES = {
+    "app_users": [],
+    "machines": [Index("id")],
+    "auth_sessions": [Index("user_id", ACTIVE), Index("machine_id", ACTIVE)],
+    "refresh_tokens": [Index("session_id", ACTIVE)],
+}
+
 _DECISIONS_DDL = (
     "request_id bigint, requested_at timestamp, endpoint string, outcome string, user_id string"
 )
@@ -29,14 +38,15 @@ class AccountStore:
     """The account tables on top of the export in ``data_dir``, which is never changed.
 
     A job commits all tables that it changes at once, with the ``decisions`` that led there. A
-    table's first commit files it in hash buckets of its unique key. From then on, looking keys up
-    reads only their buckets, and a commit writes only the buckets in which a row has changed.
+    table's first commit files it in hash buckets of its unique key, and builds its ``INDEXES``.
+    From then on, a lookup reads only the buckets that hold its rows, and a commit writes only those
+    in which a row has changed.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        layouts = {name: Keyed(TABLES[name], key) for name, key in UNIQUE_KEYS.items()}
+        layouts = {n: Keyed(TABLES[n], key, INDEXES[n]) for n, key in UNIQUE_KEYS.items()}
         self._tables = BucketedTables(spark, f"{output_folder(spark, target)}/accounts", layouts)
 
     def table(self, name: str) -> DataFrame:
@@ -44,9 +54,14 @@ class AccountStore:
             return self._tables.read(name)
         return read_table(self.spark, self.data_dir, name)
 
-    def near(self, name: str, keys: DataFrame) -> Part:
-        """The part of a table that has all its rows for the unique keys in ``keys``."""
-        return self._tables.near(name, keys) if self._tables.has(name) else Part(self.table(name))
+    def near(self, name: str, keys: DataFrame | None = None, /, **indexed: DataFrame) -> Part:
+        """The part of a table that has all its rows for the unique keys in ``keys``.
+
+        With ``user_id=logins``, say, it also has the rows that an index finds for those users.
+        """
+        if self._tables.has(name):
+            return self._tables.near(name, keys, **indexed)
+        return Part(self.table(name))
 
     def find(self, name: str, value: Column) -> DataFrame:
         """The rows whose unique key is a constant ``value``."""
@@ -55,8 +70,9 @@ class AccountStore:
         return self.near(name, asked).rows.where(F.col(key) == value)
 
     def adopt(self, *names: str) -> None:
-        """File exported tables in buckets without changing them, unless a job already has."""
-        self.commit(**{name: self.table(name) for name in names if not self._tables.has(name)})
+        """File tables in buckets and index them, without a change, unless a job already has."""
+        filed = [name for name in names if self._tables.has(name) and self._tables.is_indexed(name)]
+        self.commit(**{name: self.table(name) for name in names if name not in filed})
 
     def decisions(self) -> DataFrame:
         """Every request that a committed job has decided, with its outcome and user, if known."""

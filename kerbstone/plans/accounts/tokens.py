@@ -55,10 +55,14 @@ def presented_hashes(log: DataFrame) -> DataFrame:
     return requests.where(F.col("refresh_token") != "").select(hashed, "requested_at")
 
 
-def _records_near(store: AccountStore, log: DataFrame) -> DataFrame:
-    """``token_records`` from just the buckets of the tokens that some requests present."""
-    tokens = store.near("refresh_tokens", presented_hashes(log)).rows
-    return token_records(tokens, store.table("auth_sessions"), store.table("machines"))
+def records_near(store: AccountStore, log: DataFrame) -> DataFrame:
+    """``token_records`` from the buckets of presented tokens, of their sessions and machines."""
+    hashes = presented_hashes(log).select("token_hash").distinct()
+    tokens = store.near("refresh_tokens", hashes).rows
+    session_ids = tokens.join(hashes, "token_hash").selectExpr("session_id AS id").distinct()
+    sessions = store.near("auth_sessions", session_ids).rows
+    machine_ids = sessions.join(session_ids, "id").selectExpr("machine_id AS id")
+    return token_records(tokens, sessions, store.near("machines", id=machine_ids).rows)
 
 
 def _obstacle(now: Column) -> Column:
@@ -119,6 +123,12 @@ def decide_refreshes(log: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(requests, first_uses, "token_hash").withColumn("outcome", outcome)
 
 
+def rotated_hashes(refreshes: DataFrame, policy: Policy) -> DataFrame:
+    """The ``token_hash`` of every token that ``rotate_tokens`` revokes or adds."""
+    granted = refreshes.where(F.col("outcome") == "ok")
+    return stack(rows.select("token_hash") for rows in (granted, issue_tokens(granted, policy)))
+
+
 def rotate_tokens(tokens: DataFrame, refreshes: DataFrame, policy: Policy) -> DataFrame:
     """The token table with each used token revoked, linked to its successor, and that added."""
     granted = refreshes.where(F.col("outcome") == "ok")
@@ -168,12 +178,11 @@ def refresh_token_rotation(
     """Decide pending refresh requests, and rotate each token at most once."""
     store, policy = AccountStore(spark, data_dir, target), Policy()
     log = store.pending_requests()
-    refreshes = decide_refreshes(log, _records_near(store, log))
-    granted = F.col("outcome") == "ok"
-    old_and_new = (refreshes.where(granted), issue_tokens(refreshes.where(granted), policy))
-    tokens = store.near("refresh_tokens", stack(rows.select("token_hash") for rows in old_and_new))
+    refreshes = decide_refreshes(log, records_near(store, log))
+    tokens = store.near("refresh_tokens", rotated_hashes(refreshes, policy))
     rotated = tokens.replaced_by(rotate_tokens(tokens.rows, refreshes, policy))
     store.commit(refresh_tokens=rotated, decisions=refreshes)
+    granted = F.col("outcome") == "ok"
     grant = {
         "token_id": F.col("token_id"),
         "session_id": F.col("session_id"),
@@ -189,12 +198,16 @@ def refresh_token_rotation(
 def logout_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply pending logouts: each revokes its session and all of that session's active tokens."""
     store = AccountStore(spark, data_dir, target)
-    log, sessions = store.pending_requests(), store.table("auth_sessions")
-    logouts = checkpoint(decide_logouts(log, _records_near(store, log)))
+    log = store.pending_requests()
+    logouts = checkpoint(decide_logouts(log, records_near(store, log)))
     endings = logout_endings(logouts)
-    tokens = revoke_tokens(store.table("refresh_tokens"), endings)
+    sessions = store.near("auth_sessions", endings.selectExpr("session_id AS id"))
+    stored = store.near("refresh_tokens", session_id=endings)
+    tokens = revoke_tokens(stored.rows, endings)
     store.commit(
-        auth_sessions=revoke_sessions(sessions, endings), refresh_tokens=tokens, decisions=logouts
+        auth_sessions=sessions.replaced_by(revoke_sessions(sessions.rows, endings)),
+        refresh_tokens=stored.replaced_by(tokens),
+        decisions=logouts,
     )
 
     effective = endings.selectExpr("ending.moment.request_id", "true AS is_first")

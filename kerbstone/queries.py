@@ -8,7 +8,7 @@ from kerbstone.plans.accounts.abuse import (
 )
 from kerbstone.plans.accounts.integrity import account_constraint_audit, expired_session_purge
 from kerbstone.plans.accounts.logins import login_outcomes, machine_upsert
-from kerbstone.plans.accounts.lookups import presented_token_lookup
+from kerbstone.plans.accounts.lookups import presented_token_lookup, refused_login_exposure
 from kerbstone.plans.accounts.registration import register_users
 from kerbstone.plans.accounts.replay import account_log_replay
 from kerbstone.plans.accounts.sessions import login_sessions, login_token_revocation
@@ -193,6 +193,7 @@ AREAS = {
         refresh_token_rotation,
         logout_sessions,
         presented_token_lookup,
+        refused_login_exposure,
     ),
     "racing": (
         lap_fuel_use,

@@ -1,4 +1,9 @@
-"""Keyed tables in hash buckets, so that a few keys cost a few buckets to read or to change."""
+"""Keyed tables in hash buckets, so that a few keys cost a few buckets to read or to change.
+
+Rows are found by other columns through an *index*, which is a bucketed table itself. An entry says
+that a *term*, the hash of a column's name and value, occurs in some bucket. A value has thus at
+most one entry per bucket however many rows hold it, and a collision costs only a needless read.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbstone.operators.rows import stack
 from kerbstone.session import checkpoint, run_together
 from kerbstone.sources.commits import CommitLog
 
@@ -20,11 +26,22 @@ DEFAULT_BUCKETS = 16
 KEYS_PER_ROW_GROUP = 100_000
 
 
+class Index(NamedTuple):
+    """Finds the rows that meet the SQL condition ``where`` by their value in ``column``."""
+
+    column: str
+    where: str = "true"
+
+
 class Keyed(NamedTuple):
-    """A table's columns, and the one whose hash picks a row's bucket."""
+    """A table's columns, the one whose hash picks a row's bucket, and other ways to its rows."""
 
     schema: str
     key: str
+    indexes: Sequence[Index] = ()
+
+
+_ENTRIES = Keyed("term bigint, found_in int", "term")
 
 
 class Part(NamedTuple):
@@ -57,12 +74,12 @@ class BucketedTables:
 
     That is the effect of a dynamic partition overwrite, which however could be cut short between
     two buckets or two tables. Here changed buckets go to a new commit, whose note says which commit
-    holds each bucket now.
+    holds each bucket now. Indexes change in the same commit as their tables.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Keyed]) -> None:
         self.spark = spark
-        self.tables = tables
+        self.tables = {**tables, **{_index_of(name): _ENTRIES for name in tables}}
         self.commits = CommitLog(spark, path)
 
     @property
@@ -80,27 +97,48 @@ class BucketedTables:
         parts = [(homes[bucket], f"{name}/bucket={bucket}") for bucket in chosen]
         return self.commits.read_parts(parts, self.tables[name].schema)
 
-    def near(self, name: str, keys: DataFrame) -> Part:
-        """The buckets that the values of the table's key in ``keys`` fall in."""
-        if not self.has(name):
+    def near(self, name: str, keys: DataFrame | None = None, /, **indexed: DataFrame) -> Part:
+        """The buckets that the values of the table's key in ``keys`` fall in.
+
+        Each of ``indexed`` names an indexed column and a frame that has it, and adds the buckets in
+        which the index finds those values. Until that index is built, that is every bucket.
+        """
+        if unknown := set(indexed) - {index.column for index in self.tables[name].indexes}:
+            raise ValueError(f"{name} has no index on {', '.join(sorted(unknown))}")
+        if not self.has(name) or (indexed and not self.is_indexed(name)):
             return Part(self.read(name))
-        touched = keys.select(bucket_of(self.tables[name].key, self.buckets)).distinct()
-        buckets = sorted(row.bucket for row in touched.collect())
-        return Part(self.read(name, buckets), buckets)
+        touched = set() if keys is None else _distinct(keys, self._bucket(name))
+        if indexed:
+            terms = checkpoint(
+                stack(rows.select(_term(column)) for column, rows in indexed.items()).distinct()
+            )
+            entries = self.near(_index_of(name), terms).rows.join(terms, "term", "left_semi")
+            touched |= _distinct(entries, F.col("found_in"))
+        return Part(self.read(name, sorted(touched)), sorted(touched))
+
+    def is_indexed(self, name: str) -> bool:
+        """Whether a table's stored index is the declared one; if not, its next commit builds it."""
+        built = self.commits.note().get("indexes", {}).get(name, [])
+        return [Index(*index) for index in built] == list(self.tables[name].indexes)
 
     def commit(self, parts: Mapping[str, Part], **logs: DataFrame) -> None:
         """Replace parts of some tables, and add rows to plain ``logs``, all at once.
 
         If that changes nothing, nothing is written.
         """
-        compared = [partial(self._changed, name, part) for name, part in parts.items()]
-        changes = dict(zip(parts, run_together(self.spark, compared)))
-        changes = {name: part for name, part in changes.items() if part.buckets}
+        compared = [partial(self._changes, name, part) for name, part in parts.items()]
+        changes = {
+            name: part
+            for found in run_together(self.spark, compared)
+            for name, part in found.items()
+            if part.buckets
+        }
         if not changes and all(rows.isEmpty() for rows in logs.values()):
             return
         count = self.buckets
         with self.commits.committing() as commit:
             commit.note["buckets"] = count
+            commit.note.setdefault("indexes", {}).update({n: self.tables[n].indexes for n in parts})
             for name, part in changes.items():
                 homes = commit.note.setdefault("homes", {}).setdefault(name, [0] * count)
                 for bucket in part.buckets:
@@ -112,22 +150,63 @@ class BucketedTables:
         """For each bucket of a table, the commit that holds it."""
         return self.commits.note().get("homes", {}).get(name, [])
 
+    def _bucket(self, name: str) -> Column:
+        return bucket_of(self.tables[name].key, self.buckets)
+
+    def _changes(self, name: str, part: Part) -> dict[str, Part]:
+        """What ``part`` changes in a table and in its index."""
+        change = self._changed(name, part)
+        if not self.tables[name].indexes or (self.is_indexed(name) and not change.buckets):
+            return {name: change}
+        return {name: change, _index_of(name): self._reindexed(name, change)}
+
     def _changed(self, name: str, part: Part) -> Part:
         """The buckets in which ``part`` differs from what is stored, with their new rows."""
-        schema, key = self.tables[name]
-        rows = part.rows.select(*T.StructType.fromDDL(schema).names)
+        rows = part.rows.select(*T.StructType.fromDDL(self.tables[name].schema).names)
         if not self.has(name):
             return Part(rows, range(self.buckets))
-        rows, bucket = checkpoint(rows), bucket_of(key, self.buckets)
-        stored = self.read(name, part.buckets)
-        differing = (
-            rows.withColumn("_sign", F.lit(1))
-            .union(stored.withColumn("_sign", F.lit(-1)))
-            .groupBy(*rows.columns)
-            .agg(F.sum("_sign").alias("_sign"))
-            .where("_sign <> 0")
-        )
-        buckets = [row.bucket for row in differing.select(bucket).distinct().collect()]
-        if part.buckets is not None and not set(buckets) <= set(part.buckets):
+        rows, bucket = checkpoint(rows), self._bucket(name)
+        buckets = _distinct(_difference(rows, self.read(name, part.buckets)), bucket)
+        if part.buckets is not None and not buckets <= set(part.buckets):
             raise ValueError(f"rows for {name} lie outside the buckets that they replace")
-        return Part(rows.where(bucket.isin(buckets)), buckets)
+        return Part(rows.where(bucket.isin(buckets)), sorted(buckets))
+
+    def _reindexed(self, name: str, change: Part) -> Part:
+        """The buckets of a table's index that gain or lose an entry by a ``change``."""
+        index = _index_of(name)
+        if not self.is_indexed(name):
+            others = self.read(name, sorted(set(range(self.buckets)) - set(change.buckets)))
+            return Part(self._entries(name, change.rows.union(others)), range(self.buckets))
+        before = self._entries(name, self.read(name, change.buckets))
+        moved = checkpoint(_difference(self._entries(name, change.rows), before))
+        stored = self.near(index, moved)
+        # An entry that moved is stored if it has gone, and not stored if it is new.
+        return stored.replaced_by(_difference(stored.rows, moved))
+
+    def _entries(self, name: str, rows: DataFrame) -> DataFrame:
+        terms = [
+            F.when(F.expr(index.where) & F.isnotnull(index.column), _term(index.column))
+            for index in self.tables[name].indexes
+        ]
+        found = rows.select(F.explode(F.array(*terms)), self._bucket(name))
+        return found.toDF("term", "found_in").dropna().distinct()
+
+
+def _index_of(name: str) -> str:
+    return f"{name}_index"
+
+
+def _term(column: str) -> Column:
+    return F.xxhash64(F.lit(column), F.col(column).cast("string")).alias("term")
+
+
+def _distinct(rows: DataFrame, bucket: Column) -> set[int]:
+    """The bucket numbers among ``rows``; there are no more than a table has buckets."""
+    return {number for (number,) in rows.select(bucket).distinct().collect()}
+
+
+def _difference(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows that two frames do not hold equally often."""
+    signed = one.withColumn("_sign", F.lit(1)).union(other.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_sign"))
+    return balances.where("_sign <> 0").drop("_sign")

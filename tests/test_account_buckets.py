@@ -33,7 +33,8 @@ def test_one_login_rewrites_one_bucket_of_machines_and_a_rerun_none(spark, data,
     data.add("auth_requests", [b.login(1, 5, "user1", "rig7", device_name="Sim")])
     machine_upsert(spark, data.path, target)
     once = files()
-    assert (len(before), len(once - before)) == (DEFAULT_BUCKETS, 1)
+    # The table and its index have a file per bucket each, and the index does not change.
+    assert (len(before), len(once - before)) == (2 * DEFAULT_BUCKETS, 1)
 
     machine_upsert(spark, data.path, target)
     assert files() == once
