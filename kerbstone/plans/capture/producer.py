@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from kerbstone.functions.columns import mapped, stable_uuid
 from kerbstone.functions.pages import decode_page
 from kerbstone.model.pages import PAGE_KINDS, TOPIC_NAMES
-from kerbstone.operators.joins import lookup, measured
+from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import spread
 from kerbstone.plans.capture.identity import identity_periods
 from kerbstone.plans.capture.pages import PageQuarantine, page_problem
 from kerbstone.plans.capture.sessions import attribute_pages
+from kerbstone.plans.capture.spans import with_attributes
 from kerbstone.plans.delivery.publisher import Publisher, Recorder, message_key
 from kerbstone.session import checkpoint, output_folder, run_together
 from kerbstone.settings import ProducerSettings
@@ -76,9 +77,8 @@ class Producer:
         self, captures: DataFrame, pages: DataFrame, record: Recorder | None = None
     ) -> None:
         """Publish all other ``captures``."""
-        contents = spread(captures.select("capture_id", "page_bytes"))
-        envelopes = page_envelopes(pages, self.settings.topic_names)
-        events = lookup(contents, envelopes, "capture_id", "inner").withColumns(page_payloads())
+        attributed = with_attributes(spread(captures), pages)
+        events = page_envelopes(attributed, self.settings.topic_names).withColumns(page_payloads())
         self.publisher.publish(
             events, Origin.PAGES, sequence="capture_id", time="captured_at", record=record
         )

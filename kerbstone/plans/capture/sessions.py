@@ -31,22 +31,31 @@ def _session_id() -> Column:
     return stable_uuid("session", "run_id", "session_ordinal")
 
 
+def _turn() -> Column:
+    return mapped("page_kind", {kind.name: turn for turn, kind in enumerate(PAGE_KINDS)})
+
+
+def valid_pages(captures: DataFrame) -> DataFrame:
+    """The captures that can be decoded, with their ``packet_id`` and their ``turn``."""
+    packet = F.when(F.col("page_kind") != STATIC.name, packet_id("page_bytes"))
+    valid = captures.where(page_problem().isNull())
+    return valid.withColumns({"turn": _turn(), "packet_id": packet})
+
+
 def attribute_pages(
     captures: DataFrame, identities: DataFrame | None = None, resumed: DataFrame | None = None
 ) -> DataFrame:
     """The headers of valid pages, with ``packet_id``, ``session_ordinal`` and ``session_id``.
 
     With ``identities`` (see ``identity_periods``) each page also gets the ``identity`` in force, or
-    null; it rides along in the same sort. ``resumed`` continues runs from their ``run_states``.
+    null, and the reading that it holds ``since``; both ride along in the same sort. ``resumed``
+    continues runs from their ``run_states``.
     """
-    turns = {kind.name: turn for turn, kind in enumerate(PAGE_KINDS)}
-    ranked = captures.withColumn("turn", mapped("page_kind", turns))
-    timeline = Timeline(["run_id"], CAPTURE_ORDER, like=ranked)
+    timeline = Timeline(["run_id"], CAPTURE_ORDER, like=captures.withColumn("turn", _turn()))
 
     kind = F.col("page_kind")
     rows = [
-        ranked.where(page_problem().isNull())
-        .withColumn("packet_id", F.when(kind != STATIC.name, packet_id("page_bytes")))
+        valid_pages(captures)
         .withColumn("counter", F.when(kind == PHYSICS.name, F.col("packet_id")))
         .drop("page_bytes")
     ]
@@ -60,9 +69,10 @@ def attribute_pages(
                 f"{IDENTITY_TURN} AS turn",
                 "file_id AS capture_id",
                 "struct(usuario_id, username) AS identity",
+                "struct(valid_from, file_id) AS since",
             )
         )
-        scans["identity"] = latest("identity")
+        scans |= {name: latest(name) for name in ("identity", "since")}
     if resumed is not None:
         # Having no capture time, these rows sort before all pages of their run.
         carried = ("run_id", "counter", "identity", "session_ordinal AS resets_so_far")
