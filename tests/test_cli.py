@@ -80,6 +80,16 @@ def test_windows_are_closed_for_good_and_accounts_are_found(spark, data, target,
     assert "ann@example.com" in capsys.readouterr().out
 
 
+def test_the_logins_of_an_account_are_listed(spark, data, target, capsys):
+    data.add("app_users", [b.account("ann"), b.account("bob")])
+    data.add("machines", [b.machine("attic"), b.machine("cellar")])
+    sessions = [b.login_session("s1", "ann", "attic"), b.login_session("s2", "bob", "cellar")]
+    data.add("auth_sessions", sessions)
+    main(["logins", "--data-dir", data.path, "--target", target, "--email", "Ann@example.com"])
+    shown = capsys.readouterr().out
+    assert "attic" in shown and "cellar" not in shown
+
+
 def test_window_and_user_files_are_read_from_folders(spark, tmp_path, target):
     texts = {
         "rig 1/users.json": b.user_file_text("bob", "ann", "bob"),
