@@ -92,19 +92,25 @@ class SilverEvents:
             sessions = checkpoint(loads.select("session_key").distinct())
             known = self.ledger(self.files.locate(sessions))
             new = loads.select(*known.columns).join(known, list(POSITION), "left_anti")
-            inserts = (
+            inserts = checkpoint(
                 stack([known, new.withColumn("is_new", F.lit(True))])
                 .groupBy(*IDENTITY)
-                .agg(F.min(F.struct(*ARRIVAL, "is_new")).alias("first"))
+                .agg(
+                    F.min(F.struct(*ARRIVAL, "is_new")).alias("first"),
+                    F.bool_or(F.isnull("is_new")).alias("was_known"),
+                )
                 .where("first.is_new")
-                .select("topic", "first.partition_no", "first.msg_offset")
+                .select("topic", "first.*", "session_id", "was_known")
             )
-            inserted = loads.join(checkpoint(inserts), list(POSITION))
+            revised = inserts.where("was_known").select("session_id")
+            inserted = loads.join(inserts.select(*POSITION), list(POSITION))
             tables = {_table_name(kind): _typed(inserted, kind) for kind in (*PAGE_KINDS, None)}
             with self.files.commits.committing() as commit:
                 self.files.add(commit, sessions, {"ledger": new, **tables})
                 if sizes is not None:
                     commit.write(loads=sizes)
+                if not revised.isEmpty():
+                    commit.write(revisions=revised.distinct())
                 commit.note.update(progress)
 
     def read(self, fields: Sequence[PageField] = ()) -> DataFrame:
@@ -131,6 +137,10 @@ class SilverEvents:
         """The wide rows that commits have added to a table, superseded ones included."""
         return self.files.commits.read(_table_name(kind), _schema(kind), since_commit)
 
+    def revised(self, since_commit: int) -> DataFrame:
+        """The sessions in which commits have superseded a row by that of an earlier message."""
+        return self.files.commits.read("revisions", "session_id string", since_commit)
+
     @staticmethod
     def _current(inserted: DataFrame, ledger: DataFrame) -> DataFrame:
         repeated = (

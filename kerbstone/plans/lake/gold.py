@@ -7,12 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.text import non_empty
 from kerbstone.model.keys import POSITION, USER_SESSION
-from kerbstone.model.pages import GRAPHICS, STATIC
 from kerbstone.model.schemas import ENVELOPE_DDL, POSITION_DDL
-from kerbstone.operators.joins import lookup
-from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.messages import MessageQuarantine, decode_messages, is_readable
 from kerbstone.plans.lake.daily_merge import (
     LOADS_PER_COMMIT,
@@ -21,9 +17,9 @@ from kerbstone.plans.lake.daily_merge import (
     load_sizes,
     pending_loads,
 )
-from kerbstone.plans.racing.laps import laps
+from kerbstone.plans.lake.lap_states import STATE_DDL, advance_states, laps_of, touched_sessions
+from kerbstone.plans.lake.session_files import SessionFiles
 from kerbstone.session import cached, checkpoint, output_folder, run_together
-from kerbstone.sources.commits import CommitLog
 from kerbstone.sources.sinks import AppendTable
 from kerbstone.sources.tables import read_table
 
@@ -37,17 +33,19 @@ GOLD_TABLES = {
     "session_pace": _PACE_DDL,
     "tyre_stints": f"tyre_set int, {_PACE_DDL}, first_lap int, last_lap int, ms_per_lap double",
 }
-_LAP_FIELDS = "CompletedLaps ILastTime IsValidLap IsInPitLane CurrentTyreSet RainIntensity".split()
+_FILED_STATE_DDL = f"session_key string, commit_no int, {STATE_DDL}"
 
 
 class GoldTables:
     """Laps, session pace and tyre stints, each with the session's track.
 
-    A refresh reads and writes only the sessions that have changed.
+    A refresh writes only the sessions that have changed. It reads their new events and the
+    ``lap_states`` that the refresh before left, however long a session has been running.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self._commits = CommitLog(spark, f"{target}/gold_sessions")
+        self._files = SessionFiles(spark, f"{target}/gold_sessions")
+        self._commits = self._files.commits
 
     def read(self, name: str) -> DataFrame:
         """One of ``GOLD_TABLES``, with each session as of its last refresh."""
@@ -62,21 +60,14 @@ class GoldTables:
                 commit.note["folded"] = commit.number
 
     def refresh(self, silver: SilverEvents) -> None:
-        """Recompute the sessions that have gained graphics or static events since the last time."""
+        """Correct the sessions that have gained graphics or static events since the last time."""
         done, last = self._commits.note().get("silver_commit", 0), silver.last_commit()
         if done == last:
             return
-        gains = (silver.inserted(kind, done).select("session_id") for kind in (GRAPHICS, STATIC))
-        touched = checkpoint(stack(gains).where("session_id <> ''").distinct())
-        located = silver.files.locate(touched)
-        graphics, statics = (
-            silver.table(kind, located).where("usuario_id <> '' AND event_id <> ''")
-            for kind in (GRAPHICS, STATIC)
-        )
-        events = graphics.withColumn("graphics", F.struct(*_LAP_FIELDS))
-        tracks = statics.groupBy("session_id").agg(F.max(non_empty("Track")).alias("track"))
-        driven = laps(events, days=F.collect_set("load_day"))
-        driven = checkpoint(lookup(driven, tracks, "session_id"))
+        touched = checkpoint(touched_sessions(silver, done))
+        before = self._files.read_newest("states", _FILED_STATE_DDL, touched)
+        states = checkpoint(advance_states(before, touched, silver, done))
+        driven = checkpoint(laps_of(states))
         tables = {
             "sessions": touched,
             "laps": driven,
@@ -91,6 +82,9 @@ class GoldTables:
         stamp = {"silver_commit": F.lit(last)}
         with self._commits.committing() as commit:
             commit.write(**{name: rows.withColumns(stamp) for name, rows in tables.items()})
+            filing = {"session_key": F.col("session_id"), "commit_no": F.lit(commit.number)}
+            keys = touched.toDF("session_key")
+            self._files.add(commit, keys, {"states": states.withColumns(filing)})
             commit.note["silver_commit"] = last
 
     def _current(self, name: str) -> DataFrame:

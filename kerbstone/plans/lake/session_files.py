@@ -14,6 +14,7 @@ from kerbstone.functions.times import HOUR_MS, period_number
 from kerbstone.operators.intervals import members, merge_intervals
 from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import stack
+from kerbstone.session import checkpoint
 from kerbstone.sources.buckets import BucketedTables, Keyed, bucket_of, write_buckets
 from kerbstone.sources.commits import Commit, CommitLog
 
@@ -69,19 +70,36 @@ class SessionFiles:
         sessions = sessions.toDF(_KEY)
         if not self.commits.last():
             return Located(sessions, [], [])
-        runs = self._index.near(_INDEX, sessions).rows.join(sessions, _KEY, "left_semi")
-        bucket = bucket_of(_KEY, self._index.buckets)
-        places = members(runs, [_KEY], "number").select("number", bucket)
+        places = self._places(members(self._runs(sessions), [_KEY], "commit_no"))
         ids = [key for (key,) in sessions.take(IDS_PER_FILTER + 1)]
-        few = ids if len(ids) <= IDS_PER_FILTER else None
-        return Located(sessions, list(map(tuple, places.distinct().toLocalIterator())), few)
+        return Located(sessions, places, ids if len(ids) <= IDS_PER_FILTER else None)
 
     def read(self, name: str, schema: str, of: Located | None = None) -> DataFrame:
         """A whole table, or the rows ``of`` some sessions."""
         if of is None:
             return self.commits.read(name, schema)
-        parts = ((number, f"{name}/bucket={bucket}") for number, bucket in of.places)
-        rows = self.commits.read_parts(parts, schema)
+        rows = self._read_places(name, schema, of.places)
         if of.ids is None:
             return lookup(rows, of.sessions, _KEY, "left_semi")
         return rows.where(F.col(_KEY).isin(of.ids))
+
+    def read_newest(self, name: str, schema: str, sessions: DataFrame) -> DataFrame:
+        """What the last commit of each of some sessions added to a table that has ``commit_no``.
+
+        A session has no rows if that commit failed.
+        """
+        runs = self._runs(sessions.toDF(_KEY))
+        newest = checkpoint(runs.groupBy(_KEY).agg(F.max("last").alias("commit_no")))
+        rows = self._read_places(name, schema, self._places(newest))
+        return rows.join(newest, newest.columns, "left_semi")
+
+    def _runs(self, sessions: DataFrame) -> DataFrame:
+        return self._index.near(_INDEX, sessions).rows.join(sessions, _KEY, "left_semi")
+
+    def _places(self, commits: DataFrame) -> list[tuple[int, int]]:
+        places = commits.select("commit_no", bucket_of(_KEY, self._index.buckets))
+        return list(map(tuple, places.distinct().toLocalIterator()))
+
+    def _read_places(self, name: str, schema: str, places: Sequence[tuple[int, int]]) -> DataFrame:
+        parts = ((number, f"{name}/bucket={bucket}") for number, bucket in places)
+        return self.commits.read_parts(parts, schema)

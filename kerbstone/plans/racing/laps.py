@@ -32,6 +32,11 @@ def laps(events: DataFrame, **extra: Column) -> DataFrame:
     throughout and known to be outside the pit lane throughout. Redelivered rows change none of the
     measures, so they need not be removed first.
     """
+    return timed_laps(lap_measures(events, **extra))
+
+
+def lap_measures(events: DataFrame, **extra: Column) -> DataFrame:
+    """What each lap's own rows say, with the time of the lap before in ``shown_ms``."""
     graphics = F.col("graphics")
     measures = {
         "start_time": F.min("event_time"),
@@ -42,7 +47,7 @@ def laps(events: DataFrame, **extra: Column) -> DataFrame:
         "rain": F.max(graphics["RainIntensity"]),
         **extra,
     }
-    driven = (
+    return (
         lap_rows(events)
         .groupBy(*LAP)
         .agg(
@@ -50,6 +55,26 @@ def laps(events: DataFrame, **extra: Column) -> DataFrame:
             *(measure.alias(name) for name, measure in measures.items()),
         )
     )
+
+
+def merge_measures(parts: DataFrame, **extra: Column) -> DataFrame:
+    """The ``lap_measures`` of some events, from those of parts of them."""
+    merges = {
+        "shown_ms": F.max,
+        "start_time": F.min,
+        "is_valid": F.bool_and,
+        "used_pit_lane": F.bool_or,
+        "stayed_on_track": F.bool_and,
+        "tyre_set": F.min,
+        "rain": F.max,
+    }
+    merged = {name: merge(name) for name, merge in merges.items()} | extra
+    return parts.groupBy(*LAP).agg(*(measure.alias(name) for name, measure in merged.items()))
+
+
+def timed_laps(driven: DataFrame) -> DataFrame:
+    """The ``laps`` that some ``lap_measures`` make."""
+    measures = [name for name in driven.columns if name not in (*LAP, "shown_ms")]
     # Each lap reports once to itself and once to the lap before. Grouping the reports by lap needs
     # no window over a whole session and no second scan.
     own = F.col("laps_back") == 0

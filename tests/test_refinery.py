@@ -1,5 +1,7 @@
 """From the consumer's own bronze to gold, reading only what a load touches."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from kerbstone.model.pages import GRAPHICS, STATIC
 from kerbstone.plans.ingest.messages import distinct_readable
 from kerbstone.plans.lake import session_files
 from kerbstone.plans.lake.daily_merge import SilverEvents
-from kerbstone.plans.lake.gold import GoldTables
+from kerbstone.plans.lake.gold import GOLD_TABLES, GoldTables
 from kerbstone.settings import ConsumerSettings
+from kerbstone.sources.filesystem import FileSystem
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming.lake import LakeStream
 from tests import builders as b
@@ -109,6 +112,75 @@ def test_a_load_of_one_session_reads_no_file_of_the_others(spark, data, target,
     assert rows_of(silver.ledger(silver.files.locate(own)), "session_id") == [("s1",)] * 2
 
 
+def test_a_refresh_reads_new_events_and_a_row_per_lap_however_long_the_session(spark, data, target):
+    def sample(offset, lap_no):
+        payload = {"CompletedLaps": lap_no, "ILastTime": 90_000 + lap_no}
+        body = b.framed(b.envelope(offset, payload=payload))
+        return b.message(offset, body, topic=GRAPHICS.topic)
+
+    data.add("topic_messages", [sample(offset, offset // 1000) for offset in range(3005)])
+    messages = distinct_readable(read_table(spark, data.path, "topic_messages"))
+    silver, gold = SilverEvents(spark, target), GoldTables(spark, target)
+    silver.apply(messages.where("msg_offset < 3000"))
+    gold.refresh(silver)
+    silver.apply(messages.where("msg_offset >= 3000"))
+    with files_opened() as opened:
+        gold.refresh(silver)
+
+    # Five new events, three laps, the session's own row and its entry in the index.
+    assert rows_in(opened) == 5 + 3 + 1 + 1
+    timed = [(0, 90_001), (1, 90_002), (2, 90_003), (3, None)]
+    assert rows_of(gold.read("laps"), "lap_no", "lap_ms") == timed
+
+
+def test_loads_in_any_order_and_a_failed_refresh_give_the_gold_of_one_load(
+    spark, data, target, monkeypatch
+):
+    luck = random.Random(0)
+    readings = {
+        "CompletedLaps": [0, 1, 2, 3, None],
+        "ILastTime": [0, 90_000, 91_000, 92_000, None],
+        "IsValidLap": [1] * 20 + [0, None],
+        "IsInPitLane": [0] * 20 + [1, None],
+        "CurrentTyreSet": [1, 2, 3, None],
+        "RainIntensity": [0, 1, 2, None],
+    }
+
+    def sample(offset):
+        kind = luck.choice([GRAPHICS] * 9 + [STATIC])
+        options = readings if kind is GRAPHICS else {"Track": ["", "Park", "Ring"]}
+        payload = {name: luck.choice(values) for name, values in options.items()}
+        # Only one session repeats its events, so that the others are merged and not revised.
+        session = luck.randrange(12)
+        body = b.envelope(offset if session else offset % 4, offset, session_id=f"s{session}")
+        taken_at = luck.randrange(9 * b.DAY)
+        return b.message(offset, b.framed(body | {"payload": payload}), taken_at, topic=kind.topic)
+
+    def mark_all_but_gold(files, path, mark=FileSystem.mark):
+        if "/gold_sessions/" in path:
+            raise OSError("power cut")
+        mark(files, path)
+
+    data.add("topic_messages", list(map(sample, range(240))))
+    messages = distinct_readable(read_table(spark, data.path, "topic_messages")).cache()
+    silver, gold = SilverEvents(spark, target), GoldTables(spark, target)
+    for load in ("msg_offset < 100", "msg_offset > 105"):
+        silver.apply(messages.where(load))
+        gold.refresh(silver)
+    assert rows_of(silver.revised(0)) == [("s0",)]
+    silver.apply(messages)
+    with monkeypatch.context() as crash, pytest.raises(OSError, match="power cut"):
+        crash.setattr(FileSystem, "mark", mark_all_but_gold)
+        gold.refresh(silver)
+    gold.refresh(silver)
+
+    at_once, wanted = SilverEvents(spark, f"{target}/once"), GoldTables(spark, f"{target}/once")
+    at_once.apply(messages)
+    wanted.refresh(at_once)
+    for name in GOLD_TABLES:
+        assert rows_of(gold.read(name)) == list(map(pytest.approx, rows_of(wanted.read(name))))
+
+
 def test_events_outside_sessions_are_compared_only_with_their_own_hour(spark, data, target):
     times = [0, 0, 5 * b.HOUR]
     bodies = [b.framed(b.envelope(1, seconds, session_id="")) for seconds in times]
