@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ from kerbstone.session import checkpoint
 Risk = Callable[[np.ndarray], np.ndarray]
 
 _BLOCKS = "texts long, cells long, lengths binary, columns binary, values binary"
-# Every step pays for every task, so a task has at least the first and at most about the second.
-_CELLS_PER_TASK = (2**20, 2**23)
+# Every step pays as much for starting a task as for ten million cells. So a task is added for each
+# lot of the first size while cores are idle, and none has much more than the second.
+_CELLS_PER_TASK = (2**23, 2**25)
+# A tile is worth its calls and its gradient, and its arrays still fit the processor's cache.
+_CELLS_PER_TILE = 2**17
 # No task, and not the driver, adds up more gradients than this.
 _FAN_IN = 64
 
@@ -105,6 +109,41 @@ class WordFeatures:
         return np.r_[np.logaddexp(0, logits).sum(), self.transposed_times(scores), scores.sum()]
 
 
+@dataclass(frozen=True)
+class FeaturesByWord:
+    """``WordFeatures`` with the cells word after word, which is cheaper to train on.
+
+    Most weights are zero, above all those of common words, and the logits then skip their cells.
+    """
+
+    words: np.ndarray
+    lengths: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+    n_texts: int
+
+    @classmethod
+    def of(cls, features: WordFeatures) -> FeaturesByWord:
+        n_texts, order = features.shape[0], np.argsort(features.columns, kind="stable")
+        rows = np.arange(n_texts, dtype=np.min_scalar_type(n_texts)).repeat(features.lengths)
+        words, lengths = np.unique(features.columns, return_counts=True)
+        return cls(words, lengths.astype(np.int32), rows[order], features.values[order], n_texts)
+
+    def clean_loss(self, point: np.ndarray) -> np.ndarray:
+        """As ``WordFeatures.clean_loss``."""
+        weights, starts = point[self.words], np.cumsum(self.lengths) - self.lengths
+        active = np.flatnonzero(weights)
+        sizes = self.lengths[active]
+        cells = np.arange(sizes.sum()) + np.repeat(starts[active] - sizes.cumsum() + sizes, sizes)
+        terms = self.values[cells] * weights[active].repeat(sizes)
+        logits = np.bincount(self.rows[cells], terms, self.n_texts) + point[-1]
+        scores, slopes = _sigmoid(logits), np.zeros(len(point) - 1)
+        pulls = scores.take(self.rows)
+        pulls *= self.values
+        slopes[self.words] = np.add.reduceat(pulls, starts)
+        return np.concatenate([[np.logaddexp(0, logits).sum()], slopes, [scores.sum()]])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A logistic model whose words can only add to a score, so that polite ones hide nothing."""
@@ -231,11 +270,11 @@ def corpus_risk(corpus: DataFrame, vocabulary: list[str]) -> Iterator[Risk]:
     most, fewest = ((n_texts + n_cells) // cells + 1 for cells in _CELLS_PER_TASK)
     tasks = max(min(corpus.sparkSession.sparkContext.defaultParallelism, most), fewest)
     depth = max(math.ceil(math.log(tasks, _FAN_IN)), 1)
-    spread = blocks.repartition(tasks).rdd.map(lambda block: WordFeatures.of_blocks([block], width))
+    spread = blocks.repartition(tasks).rdd.mapPartitions(partial(_tiles, width=width))
     spread.persist(StorageLevel.MEMORY_AND_DISK)
 
     def risk(point: np.ndarray) -> np.ndarray:
-        def add(total: np.ndarray, own: WordFeatures) -> np.ndarray:
+        def add(total: np.ndarray, own: FeaturesByWord) -> np.ndarray:
             return total + own.clean_loss(point)
 
         return spread.treeAggregate(0.0, add, np.add, depth) / n_texts
@@ -246,6 +285,18 @@ def corpus_risk(corpus: DataFrame, vocabulary: list[str]) -> Iterator[Risk]:
         spread.unpersist()
 
 
+def _tiles(blocks: Iterable[Row], width: int) -> Iterator[FeaturesByWord]:
+    """Blocks joined up to about ``_CELLS_PER_TILE`` texts and cells."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        if (size := size + block.texts + block.cells) >= _CELLS_PER_TILE:
+            yield FeaturesByWord.of(WordFeatures.of_blocks(held, width))
+            held, size = [], 0
+    if held:
+        yield FeaturesByWord.of(WordFeatures.of_blocks(held, width))
+
+
 def _blocks(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """The features of ``texts``, with a row per chunk of them."""
 

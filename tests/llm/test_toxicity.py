@@ -1,10 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbstone.llm.queries import read_corpus_table, toxicity_scores
-from kerbstone.llm.toxicity import ToxicityModel, ToxicityTraining, corpus_risk
+from kerbstone.llm.toxicity import (
+    FeaturesByWord,
+    ToxicityModel,
+    ToxicityTraining,
+    WordFeatures,
+    corpus_risk,
+)
 from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashes
 
 # Made-up insults.
@@ -16,6 +23,15 @@ def made_up_text(number):
     return " ".join([prose(number), *insults])
 
 
+@pytest.mark.parametrize("weights", [[0, 0, 0, 0], [0.5, 0, 0, 2], [1, 2, 3, 4]])
+@pytest.mark.parametrize("texts", [["b d d", None, "a b", "", "d a a e"], ["e", None]])
+def test_skipping_the_words_without_weight_changes_neither_loss_nor_gradient(texts, weights):
+    features, point = WordFeatures.of(pa.array(texts), list("abcd")), np.r_[weights, -1.0]
+    assert FeaturesByWord.of(features).clean_loss(point) == pytest.approx(
+        features.clean_loss(point), rel=1e-12
+    )
+
+
 def test_toxic_texts_are_found_without_any_clean_example(spark):
     corpus = [(i, made_up_text(i)) for i in range(1000)]
     confirmed = frame(spark, [*corpus[:300:5] * 2, (None, None)])
