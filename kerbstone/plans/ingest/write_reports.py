@@ -78,14 +78,15 @@ class WriteReports:
             new = landed.join(repeated, list(POSITION), "left_anti")
             offsets = as_intervals(new, _BLOCK, "msg_offset")
             with self._commits.committing() as commit:
+                windows = _summaries(new, commit.number)
                 commit.write(
-                    windows=_summaries(new, commit.number),
+                    windows=windows,
                     offsets=offsets,
                     ledger=merge_intervals(stack([known, offsets]), _BLOCK),
                 )
-        if log.isEnabledFor(logging.INFO):
-            for window in self.read(commit.number - 1).toLocalIterator():
-                log.info("wrote window %s", window.asDict())
+            if log.isEnabledFor(logging.INFO):
+                for window in windows.toLocalIterator():
+                    log.info("wrote window %s", window.asDict())
 
     def _carried(self) -> DataFrame:
         return self._commits.read_parts([(self.last_batch(), "ledger")], _INTERVAL_DDL)
