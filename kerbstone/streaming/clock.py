@@ -21,8 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbstone.functions.times import SECOND_MS, WINDOW_MS, floor_ms, period_number
 from kerbstone.operators.rows import stack
-from kerbstone.plans.ingest.windows import in_windows
-from kerbstone.session import cached, checkpoint
+from kerbstone.plans.ingest.windows import WINDOW, in_windows
+from kerbstone.session import checkpoint, staged
 from kerbstone.sources.commits import Commit, CommitLog
 from kerbstone.sources.filesystem import FileSystem
 from kerbstone.sources.sinks import no_rows
@@ -90,6 +90,10 @@ class ClockedStream(StreamJob):
         self._files = FileSystem(self.spark, target)
         self._ticked_slot: int | None = None
 
+    @abstractmethod
+    def details(self) -> list[Column]:
+        """What ``reduce`` needs of a row beside its window and times; ``event`` is all of it."""
+
     @abstractmethod
     def reduce(self, arrivals: DataFrame, commit: Commit) -> DataFrame:
         """Summaries of windowed rows with ``arrived_at`` and the start of its window, ``slot_ms``.
@@ -116,12 +120,13 @@ class ClockedStream(StreamJob):
         if batch_id <= note.get("batch", -1):
             return
         clock = F.lit(note.get("clock_micros")).cast("bigint")
-        arrivals = (
+        needed = (
             in_windows(batch.withColumn("event", F.struct("*")), self.window_ms)
             .withColumn("arrived_at", F.greatest("received_at", F.timestamp_micros(clock)))
             .withColumn("slot_ms", floor_ms(F.unix_millis("arrived_at"), self.window_ms))
+            .select(*WINDOW, "event_time", "arrived_at", "slot_ms", *self.details())
         )
-        with cached(batch), self.handovers.committing() as commit:
+        with staged(needed) as arrivals, self.handovers.committing() as commit:
             now = arrivals.agg(F.greatest(F.max(F.unix_micros("arrived_at")), clock)).first()[0]
             self._stage(commit, arrivals, self.reduce(arrivals, commit))
             commit.note.update(batch=batch_id, clock_micros=now)
@@ -166,8 +171,8 @@ class ClockedStream(StreamJob):
     def _hand_over(self) -> None:
         """Show the newest commit to the second stage, whole, by one rename; and wait for it."""
         number = self.handovers.last()
-        if self._files.exists(staged := f"{self.handovers.folder(number)}/staged"):
-            self._files.move(staged, f"{self._inbox}/{number:010d}")
+        if self._files.exists(waiting := f"{self.handovers.folder(number)}/staged"):
+            self._files.move(waiting, f"{self._inbox}/{number:010d}")
         self.stateful.processAllAvailable()
 
     @contextmanager

@@ -11,7 +11,7 @@ from functools import cached_property
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -114,6 +114,9 @@ class OpenBuckets(ClockedStream):
         path, schema = f"{self.target}/{self.name}/closed", f"{_STREAM_DDL}, {_BUCKET_DDL}"
         return AppendTable(self.spark, path, f"{schema}, date date", ["first_record_id"], ["date"])
 
+    def details(self) -> list[Column]:
+        return [F.col("record_id"), F.col("schema_version")]
+
     def reduce(self, arrivals: DataFrame, commit: Commit) -> DataFrame:
         place = F.expr("struct(unix_micros(arrived_at) AS arrived, record_id AS first_record_id)")
         rows = arrivals.withColumns({"place": place, "in_time": is_in_time()}).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import date_of, utc_date
@@ -44,9 +44,12 @@ class WindowClosing(ClockedStream):
         path = f"{self.target}/{self.name}/corrections"
         return AppendTable(self.spark, path, schema, ["record_id"], ["date"])
 
+    def details(self) -> list[Column]:
+        return [F.when(~is_in_time(), F.col("event")).alias("event")]
+
     def reduce(self, arrivals: DataFrame, commit: Commit) -> DataFrame:
-        late = arrivals.where(~is_in_time()).select("event.*", date_of("received_at").alias("date"))
-        self.corrections.append_missing(late)
+        late = arrivals.where(~is_in_time()).select("event.*")
+        self.corrections.append_missing(late.withColumn("date", date_of("received_at")))
         windows = arrivals.where(is_in_time()).groupBy(*_WINDOW, due_at(F.col("end_ms")))
         return windows.agg(F.count("*").alias("records"))
 
