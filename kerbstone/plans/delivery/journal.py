@@ -11,7 +11,8 @@ from kerbstone.operators.rows import stack
 from kerbstone.plans.delivery.metrics import total_counters
 from kerbstone.sources.commits import CommitLog
 from kerbstone.sources.filesystem import FileSystem, literal_path
-from kerbstone.sources.sinks import COMMIT_MARKER, appender, no_rows
+from kerbstone.sources.sinks import COMMIT_MARKER, no_rows
+from kerbstone.sources.small_files import appender
 from kerbstone.sources.tables import table_path
 
 _MESSAGE = ("run_id", "topic", "message_id")

@@ -12,7 +12,8 @@ from kerbstone.model.pages import PAGE_KINDS
 from kerbstone.operators.rows import first_per_key, stack
 from kerbstone.plans.ingest.windows import with_fallback_ids
 from kerbstone.session import checkpoint, output_folder
-from kerbstone.sources.sinks import Snapshots, appender
+from kerbstone.sources.sinks import Snapshots
+from kerbstone.sources.small_files import appender
 from kerbstone.sources.tables import read_table
 
 # A day is written in lots of this many consecutive delivery numbers.

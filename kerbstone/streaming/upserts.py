@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.rows import last_per_key, stack
 from kerbstone.sources.filesystem import FileSystem, literal_path
-from kerbstone.sources.sinks import COMMIT_MARKER, appender, no_rows
+from kerbstone.sources.sinks import COMMIT_MARKER, no_rows
+from kerbstone.sources.small_files import appender
 
 BATCHES_PER_FOLD = 20
 
