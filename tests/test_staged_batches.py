@@ -58,3 +58,14 @@ def test_closing_windows_keeps_only_the_payloads_of_late_rows(events, target):
     stream = WindowClosing(events, target)
     kept = first_given_to(stream, "reduce", look, lambda: stream.write(events, 0))
     assert kept == [(b.ms(0), None, None), (b.ms(0), 2, 2)]
+
+
+def test_avro_bodies_of_all_topics_take_one_scan(spark, data, events):
+    gear, status = ([{"name": name, "type": "int"}] for name in ("Gear", "Status"))
+    schemas = [b.registration(PHYSICS.topic, 1, gear), b.registration(GRAPHICS.topic, 2, status)]
+    data.add("schema_registry", schemas)
+    bodies = AvroBodies(read_registry(spark, data.path))
+    encoded = bodies.encode(events)
+    assert final_plan(encoded).count("FileScan") == 1
+    payload = F.get_json_object(bodies.as_json(encoded.record_id, encoded.body), "$.payload")
+    assert rows_of(encoded, "record_id", payload) == [(1, '{"Gear":3}'), (2, '{"Status":2}')]
