@@ -83,3 +83,14 @@ def test_tasks_swap_many_partitions_and_finish_after_a_stop(spark, windowed, tar
         compact_bronze(bronze)
     assert rows_of(bronze.read()) == before
     assert written_by_tasks(bronze.path) == USERS
+
+
+def test_many_partitions_are_listed_by_fewer_tasks(spark, windowed, target):
+    table = BronzeStore(spark, target).table(PHYSICS.table)
+    table.append(windowed)
+    held = table.partitions_of(windowed)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    (listing,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(listing).numTasks < USERS
+    assert (held.count(), written_by_tasks(table.path)) == (2 * USERS, USERS)
