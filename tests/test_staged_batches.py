@@ -69,3 +69,14 @@ def test_avro_bodies_of_all_topics_take_one_scan(spark, data, events):
     assert final_plan(encoded).count("FileScan") == 1
     payload = F.get_json_object(bodies.as_json(encoded.record_id, encoded.body), "$.payload")
     assert rows_of(encoded, "record_id", payload) == [(1, '{"Gear":3}'), (2, '{"Status":2}')]
+
+
+def test_outgoing_messages_are_encoded_once_and_not_cached(spark, data, events, target):
+    stream = EventStream(spark, ProducerSettings(data.path, target))
+    plan = first_given_to(
+        stream.publisher,
+        "send",
+        lambda rows: rows._jdf.queryExecution().withCachedData().toString(),
+        lambda: stream.write(events, 0),
+    )
+    assert "InMemoryRelation" not in plan and "to_json" not in plan
