@@ -94,3 +94,13 @@ def test_many_partitions_are_listed_by_fewer_tasks(spark, windowed, target):
     (listing,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
     assert tracker.getStageInfo(listing).numTasks < USERS
     assert (held.count(), written_by_tasks(table.path)) == (2 * USERS, USERS)
+
+
+def test_only_large_documents_are_joined_to_their_heads(spark, windowed, target, monkeypatch):
+    saved, joined = SavedWindows(spark, target), []
+    saves = [saved.save(windowed.where("msg_offset < 3").withColumn("usuario_id", F.lit("ann")))]
+    monkeypatch.setattr(documents, "measured", lambda heads: joined.append(heads.count()) or heads)
+    whole = rows_of(saved.read(saves))
+    monkeypatch.setattr(documents, "WHOLE_LISTING_BYTES", 1)
+    assert rows_of(saved.read(saves)) == whole
+    assert (len(whole), joined, written_by_tasks(saved.path)) == (3, [0, 1], 1)
