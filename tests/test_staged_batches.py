@@ -80,3 +80,9 @@ def test_outgoing_messages_are_encoded_once_and_not_cached(spark, data, events,
         lambda: stream.write(events, 0),
     )
     assert "InMemoryRelation" not in plan and "to_json" not in plan
+
+
+def test_open_buckets_keep_no_payload(events, target):
+    stream = OpenBuckets(events, target)
+    kept = first_given_to(stream, "reduce", lambda r: r.columns, lambda: stream.write(events, 0))
+    assert not {"event", "physics", "graphics", "statics"} & set(kept)
