@@ -29,7 +29,8 @@ def export_telemetry(rows: DataFrame, target: str) -> DataFrame:
     """
 
     def table(folder: str) -> AppendTable:
-        return AppendTable(rows.sparkSession, folder, BRONZE_DDL, POSITION, ["usuario_id"])
+        layout = BRONZE_DDL, POSITION, ["usuario_id"]
+        return AppendTable(rows.sparkSession, folder, *layout, many_partitions=True)
 
     exports = Snapshots(rows.sparkSession, f"{target}/driver_exports")
     exports.commit(telemetry=lambda folder: table(folder).append(rows))

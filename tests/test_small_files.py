@@ -104,3 +104,8 @@ def test_only_large_documents_are_joined_to_their_heads(spark, windowed, target,
     monkeypatch.setattr(documents, "WHOLE_LISTING_BYTES", 1)
     assert rows_of(saved.read(saves)) == whole
     assert (len(whole), joined, written_by_tasks(saved.path)) == (3, [0, 1], 1)
+
+
+def test_tasks_write_the_exports(windowed, target):
+    exported = export_telemetry(windowed.where("msg_offset < 3"), target)
+    assert (values_of(exported, "msg_offset"), written_by_tasks(target)) == ([0, 1, 2], 3)
