@@ -109,3 +109,9 @@ def test_only_large_documents_are_joined_to_their_heads(spark, windowed, target,
 def test_tasks_write_the_exports(windowed, target):
     exported = export_telemetry(windowed.where("msg_offset < 3"), target)
     assert (values_of(exported, "msg_offset"), written_by_tasks(target)) == ([0, 1, 2], 3)
+
+
+def test_tasks_write_what_the_consumer_lands(spark, data, target):
+    data.add("topic_messages", [b.message(1, b.framed(b.envelope()))])
+    landed = consumer.topics_to_bronze_stream(spark, data.path, target)
+    assert (values_of(landed, "msg_offset"), written_by_tasks(f"{target}/bronze")) == ([1], 1)
