@@ -115,3 +115,12 @@ def test_tasks_write_what_the_consumer_lands(spark, data, target):
     data.add("topic_messages", [b.message(1, b.framed(b.envelope()))])
     landed = consumer.topics_to_bronze_stream(spark, data.path, target)
     assert (values_of(landed, "msg_offset"), written_by_tasks(f"{target}/bronze")) == ([1], 1)
+
+
+def test_tasks_write_the_user_files(spark, target):
+    texts = [F.lit("a").alias(name) for name in ("machine_uid", "email", "display_name")]
+    numbered = spark.range(3).selectExpr("-id entry_no", "string(id) user_id", "id = 1 is_active")
+    write_user_files(numbered.select("*", *texts, F.lit(b.START).alias("created_at")), target)
+    assert written_by_tasks(target) == 1
+    stored = json.loads(next(Path(target).rglob("part-*")).read_text())
+    assert (stored["active_user_id"], [u["id"] for u in stored["users"]]) == ("1", ["2", "1", "0"])
