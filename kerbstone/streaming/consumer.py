@@ -106,8 +106,8 @@ class FlatStream(LandingStream):
         envelope = [f"{name} {ENVELOPE[name]}" for name in _unshadowed(kind)]
         payload = [f"{field.name} {field.data_type.simpleString()}" for field in kind.fields]
         columns = [POSITION_DDL, "window_start timestamp", *envelope, *payload, CALENDAR_DDL]
-        path = f"{self.target}/flat/{kind.table}"
-        return AppendTable(self.spark, path, ", ".join(columns), POSITION, PARTITIONS)
+        path, schema = f"{self.target}/flat/{kind.table}", ", ".join(columns)
+        return AppendTable(self.spark, path, schema, POSITION, PARTITIONS, many_partitions=True)
 
     def store(self, decoded: DataFrame) -> None:
         self.consumer.set_aside(decoded)

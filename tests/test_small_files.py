@@ -124,3 +124,9 @@ def test_tasks_write_the_user_files(spark, target):
     assert written_by_tasks(target) == 1
     stored = json.loads(next(Path(target).rglob("part-*")).read_text())
     assert (stored["active_user_id"], [u["id"] for u in stored["users"]]) == ("1", ["2", "1", "0"])
+
+
+def test_tasks_write_the_flat_tables(spark, data, target):
+    data.add("topic_messages", [b.message(1, b.framed(b.envelope(payload={"SpeedKmh": 1.5})))])
+    landed = consumer.flattened_bronze_landing(spark, data.path, target)
+    assert (values_of(landed, "speed_kmh"), written_by_tasks(f"{target}/flat")) == ([1.5], 1)
