@@ -17,7 +17,7 @@ from kerbstone.model.schemas import TABLES
 from kerbstone.operators.rows import first_per_key
 from kerbstone.plans.ingest.windows import in_windows, schema_versions
 from kerbstone.plans.racing.samples import at_last, narrowed
-from kerbstone.session import cached, output_folder
+from kerbstone.session import output_folder
 from kerbstone.sources.sinks import AppendTable
 from kerbstone.sources.tables import stream_table
 from kerbstone.streaming.job import StreamJob
@@ -125,6 +125,7 @@ class DistinctEvents(StreamJob):
             f"{TABLES['telemetry_events']}, event_date date, event_hour bigint",
             key=RECORD_KEY,
             partition_by=["event_date", "event_hour"],
+            many_partitions=True,
         )
 
     def rows(self) -> DataFrame:
@@ -132,8 +133,7 @@ class DistinctEvents(StreamJob):
         return self.events.withColumns({"event_date": utc_date("event_time"), "event_hour": hour})
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(first_per_key(batch, RECORD_KEY, ["record_id"])) as events:
-            self.table.append_missing(events)
+        self.table.append(first_per_key(self.table.missing(batch), RECORD_KEY, ["record_id"]))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,14 @@ def test_tasks_write_the_flat_tables(spark, data, target):
     data.add("topic_messages", [b.message(1, b.framed(b.envelope(payload={"SpeedKmh": 1.5})))])
     landed = consumer.flattened_bronze_landing(spark, data.path, target)
     assert (values_of(landed, "speed_kmh"), written_by_tasks(f"{target}/flat")) == ([1.5], 1)
+
+
+def test_tasks_write_distinct_events_with_their_payloads(spark, data, target):
+    payloads = [{"WheelSlip": [1.5, None], "Gear": 2}, {"WheelSlip": []}, {}, None]
+    data.add("telemetry_events", 2 * [b.event(n, physics=p) for n, p in enumerate(payloads)])
+    events = read_table(spark, data.path, "telemetry_events")
+    stream = DistinctEvents(events, target)
+    for batch_id in range(2):
+        stream.write(stream.rows(), batch_id)
+    assert rows_of(stream.table.read(), *events.columns) == rows_of(events.distinct())
+    assert written_by_tasks(target) == 1
