@@ -21,8 +21,14 @@ from kerbstone.model.avro_schemas import AvroSchema, spark_type, type_name
 from kerbstone.model.keys import POSITION
 from kerbstone.model.schemas import ENVELOPE
 from kerbstone.operators.joins import measured
-from kerbstone.operators.rows import first_per_key
-from kerbstone.plans.ingest.messages import ARRIVAL, distinct_readable, payload_keys
+from kerbstone.operators.rows import first_per_key, spread
+from kerbstone.plans.ingest.messages import (
+    ARRIVAL,
+    decode_messages,
+    distinct_readable,
+    is_readable,
+    payload_keys,
+)
 from kerbstone.session import checkpoint, output_folder
 from kerbstone.sources.filesystem import table_folder
 from kerbstone.sources.registry import read_registry
@@ -68,16 +74,22 @@ def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each topic's payload schema: the union of all keys, each typed by its first value.
 
     Messages are first grouped by which keys they have and which are null. Few such shapes exist,
-    and only each one's first message is taken apart.
+    and only each one's first message is read again and taken apart, so no other payload is sorted
+    or shuffled.
     """
     members = F.from_json("payload", "map<string, string>")
     shape = F.map_entries(F.transform_values(members, lambda _, value: value.isNull()))
-    messages = distinct_readable(read_table(spark, data_dir, "topic_messages"))
-    shapes = first_per_key(
-        messages.select("topic", shape.alias("shape"), *ARRIVAL, "payload"),
-        ["topic", "shape"],
-        ARRIVAL,
-        alike=F.count("*"),
+    polls = read_table(spark, data_dir, "topic_messages")
+    messages = (
+        decode_messages(spread(polls))
+        .where(is_readable())
+        .select("topic", F.sha2(F.to_json(shape), 256).alias("shape"), *ARRIVAL)
+        .dropDuplicates(list(POSITION))
+    )
+    place = F.struct(*POSITION).alias("place")
+    firsts = first_per_key(messages, ["topic", "shape"], ARRIVAL, alike=F.count("*"))
+    shapes = distinct_readable(
+        polls.select("*", place).join(measured(firsts.select(place, "alike")), "place")
     )
     return (
         shapes.select("*", F.inline(distinct_entries(outlines("payload"))))

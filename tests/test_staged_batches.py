@@ -86,3 +86,13 @@ def test_open_buckets_keep_no_payload(events, target):
     stream = OpenBuckets(events, target)
     kept = first_given_to(stream, "reduce", lambda r: r.columns, lambda: stream.write(events, 0))
     assert not {"event", "physics", "graphics", "statics"} & set(kept)
+
+
+def test_inference_groups_messages_without_their_payloads(spark, data):
+    payloads = [{"a": None}, {"a": 1, "b": [1.5]}, {"a": 2.5, "b": []}, {}]
+    bodies = [b.framed(b.envelope(payload=payload)) for payload in payloads]
+    data.add("topic_messages", 2 * [b.message(*numbered) for numbered in enumerate(bodies)])
+    fields = payload_schema_inference(spark, data.path)
+    assert rows_of(fields.drop("topic")) == [("a", "string", 3, 1), ("b", "array<double>", 2, 0)]
+    picks = [line for line in final_plan(fields).splitlines() if "min_by" in line]
+    assert picks and not any("payload" in line for line in picks)
