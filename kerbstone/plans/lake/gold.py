@@ -19,10 +19,13 @@ from kerbstone.plans.lake.daily_merge import (
 )
 from kerbstone.plans.lake.lap_states import STATE_DDL, advance_states, laps_of, touched_sessions
 from kerbstone.plans.lake.session_files import SessionFiles
-from kerbstone.session import cached, checkpoint, output_folder, run_together
+from kerbstone.session import checkpoint, output_folder, run_together, staged
 from kerbstone.sources.sinks import AppendTable
 from kerbstone.sources.tables import read_table
 
+# Silver caches a load unpacked, so it is dealt out by its number of messages, not its file sizes.
+MESSAGES_PER_TASK = 20_000
+
 _SESSION_DDL = "usuario_id string, session_id string, track string, silver_commit int"
 _PACE_DDL = (
     "laps bigint, timed_laps bigint, clean_laps bigint, best_ms int, mean_ms double, "
@@ -133,12 +136,14 @@ def refresh_lake(
 
     gold.refresh(silver)
     for taken in pending_loads(messages, silver.loads(), loads_per_commit):
-        with cached(decode_messages(taken.dropDuplicates(list(POSITION)))) as decoded:
+        with staged(decode_messages(taken.dropDuplicates(list(POSITION)))) as decoded:
             readable = decoded.where(is_readable()).select("*", load_day())
             writes = [partial(bronze.append_missing, readable), partial(quarantine.add, decoded)]
             run_together(spark, writes)
         sizes = checkpoint(load_sizes(taken))
-        silver.apply(bronze.partitions_of(sizes), sizes)
+        blocks = sizes.agg(F.ceil(F.sum("messages") / MESSAGES_PER_TASK)).first()[0]
+        tasks = max(blocks, spark.sparkContext.defaultParallelism)
+        silver.apply(bronze.partitions_of(sizes).repartition(tasks, *POSITION), sizes)
         gold.refresh(silver)
     return gold
 

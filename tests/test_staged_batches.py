@@ -96,3 +96,16 @@ def test_inference_groups_messages_without_their_payloads(spark, data):
     assert rows_of(fields.drop("topic")) == [("a", "string", 3, 1), ("b", "array<double>", 2, 0)]
     picks = [line for line in final_plan(fields).splitlines() if "min_by" in line]
     assert picks and not any("payload" in line for line in picks)
+
+
+def test_a_large_load_reaches_silver_in_more_tasks(spark, data, target, monkeypatch):
+    count = 10 * spark.sparkContext.defaultParallelism
+    data.add("topic_messages", [b.message(n, b.framed(b.envelope(n))) for n in range(count)])
+    monkeypatch.setattr(gold, "MESSAGES_PER_TASK", 5)
+    load = first_given_to(
+        gold.SilverEvents,
+        "apply",
+        lambda rows: (rows.rdd.getNumPartitions(), rows.count()),
+        lambda: gold.refresh_lake(read_table(spark, data.path, "topic_messages"), target),
+    )
+    assert load == (count // 5, count)
