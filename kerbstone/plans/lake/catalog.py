@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kerbstone.model.pages import PAGE_KINDS, PageField, PageKind
+from kerbstone.model.pages import PAGE_KINDS, PageKind
 from kerbstone.operators.rows import stack
 from kerbstone.plans.lake.silver import build_silver
 from kerbstone.session import output_folder
@@ -16,34 +21,47 @@ from kerbstone.sources.tables import read_table
 # Sketches of 2^14 registers estimate distinct values to within about one percent.
 SKETCH_PRECISION = 14
 
+_COUNTS = ["events", "null_events", "value_count"]
+_TALLY_DDL = ", ".join(["field int, text string, number double", *(f"{n} long" for n in _COUNTS)])
 
-def _cell(field: PageField) -> str:
-    """SQL for a field's value in a shape that all fields share."""
-    innermost = {0: "array({})", 1: "{}", 2: "flatten(array_compact({}))"}
-    numbers = innermost[len(field.shape)].format(field.name)
-    return (
-        f"struct({field.name} IS NULL AS is_null,"
-        f" string({field.name if field.is_text else 'NULL'}) AS text,"
-        f" cast({'NULL' if field.is_text else numbers} AS array<double>) AS numbers)"
-    )
+
+def _tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for field, column in enumerate(batch.columns):
+            yield _tally(field, column)
+
+
+def _tally(field: int, column: pa.Array) -> pa.RecordBatch:
+    """A row with the counts of a batch's column, and a row for each of its distinct values."""
+    values = column
+    while pa.types.is_nested(values.type):
+        values = values.flatten()
+    if pa.types.is_primitive(values.type):
+        values = values.filter(pc.is_finite(values))
+        name, distinct = "number", pc.add(values.unique().cast(pa.float64()), 0.0)
+    else:
+        values = values.drop_null()
+        name, distinct = "text", values.unique().cast(pa.string())
+    rows, counts = len(distinct) + 1, (len(column), column.null_count, len(values))
+    cells = {"text": pa.nulls(rows, pa.string()), "number": pa.nulls(rows, pa.float64())}
+    cells[name] = pa.concat_arrays([pa.nulls(1, distinct.type), distinct])
+    totals = {total: np.pad([count], (0, rows - 1)) for total, count in zip(_COUNTS, counts)}
+    return pa.record_batch({"field": np.full(rows, field, np.int32), **cells, **totals})
 
 
 def column_statistics(table: DataFrame, kind: PageKind) -> DataFrame:
-    """The type, nulls, extremes and distinct values of each payload column, in one scan."""
-    is_first = F.coalesce("place", F.lit(0)) == 0
+    """The type, nulls, extremes and distinct values of each payload column, in one scan.
+
+    Values are counted a column of an Arrow batch at a time, and only its distinct ones become rows.
+    """
     value = F.when(F.isnotnull("text") | F.isnotnull("number"), F.xxhash64("text", "number"))
     sketch = F.hll_sketch_agg(value, SKETCH_PRECISION)
-    cells = ", ".join(map(_cell, kind.fields))
     measured = (
-        table.selectExpr(f"posexplode(array({cells})) AS (field, cell)")
-        .selectExpr("field", "cell.*")
-        .selectExpr("field", "is_null", "text", "posexplode_outer(numbers) AS (place, number)")
-        .withColumn("number", F.expr("if(abs(number) < double('infinity'), number + 0d, NULL)"))
+        table.select(*(field.name for field in kind.fields))
+        .mapInArrow(_tallies, _TALLY_DDL)
         .groupBy("field")
         .agg(
-            F.count_if(is_first).alias("events"),
-            F.count_if("is_null").alias("null_events"),
-            F.count(value).alias("value_count"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
             F.hll_sketch_estimate(sketch).alias("distinct_values"),
@@ -54,7 +72,7 @@ def column_statistics(table: DataFrame, kind: PageKind) -> DataFrame:
     fields = table.sparkSession.sql(f"VALUES {listed} AS fields(field, field_name, data_type)")
     return (
         fields.join(measured, "field", "left")
-        .fillna(0, ["events", "null_events", "value_count", "distinct_values"])
+        .fillna(0, [*_COUNTS, "distinct_values"])
         .select(F.lit(kind.column).alias("payload_kind"), "*")
         .drop("field")
     )

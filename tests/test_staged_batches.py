@@ -109,3 +109,13 @@ def test_a_large_load_reaches_silver_in_more_tasks(spark, data, target, monkeypa
         lambda: gold.refresh_lake(read_table(spark, data.path, "topic_messages"), target),
     )
     assert load == (count // 5, count)
+
+
+def test_column_statistics_make_no_row_per_value(spark, data):
+    slips = [[1.0, -0.0, 0.0, None], [float("nan"), float("-inf"), 1.0], [], None]
+    data.add("telemetry_events", [b.event(1, physics={"WheelSlip": slip}) for slip in slips])
+    table = read_table(spark, data.path, "telemetry_events").select("physics.*")
+    statistics = catalog.column_statistics(table, PHYSICS)
+    assert "explode" not in final_plan(statistics)
+    (slip,) = rows_of(statistics.where("field_name = 'WheelSlip'"))
+    assert slip[3:] == (4, 1, 4, 0.0, 1.0, 2)
