@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbstone.model.pages import PHYSICS
+from kerbstone.model.pages import GRAPHICS, PHYSICS
 from kerbstone.plans.capture.user_caches import write_user_files
 from kerbstone.plans.ingest.bronze import BronzeStore, deliveries_as_messages
 from kerbstone.plans.ingest.driver_export import export_telemetry
@@ -19,7 +19,7 @@ from kerbstone.sources import documents
 from kerbstone.sources.filesystem import FileSystem, MountedFiles
 from kerbstone.sources.small_files import write_partitions
 from kerbstone.sources.tables import read_table
-from kerbstone.streaming import consumer
+from kerbstone.streaming import consumer, lake, platform
 from kerbstone.streaming.live_telemetry import DistinctEvents
 from tests import builders as b
 from tests.builders import rows_of, values_of
@@ -141,3 +141,15 @@ def test_tasks_write_distinct_events_with_their_payloads(spark, data, target):
         stream.write(stream.rows(), batch_id)
     assert rows_of(stream.table.read(), *events.columns) == rows_of(events.distinct())
     assert written_by_tasks(target) == 1
+
+
+def test_tasks_write_the_messages_that_waited_for_a_schema(spark, data, target):
+    data.add("topic_messages", [b.message(1, b.framed(b.envelope()))])
+    waiting = {"registry_dir": data.path, "hold_unregistered": True}
+    settings = consumer.table_settings(spark, data.path, target, **waiting)
+    stream = consumer.BronzeStream(spark, settings)
+    stream.drain()
+    assert written_by_tasks(f"{target}/bronze") == 0
+    data.add("schema_registry", b.full_registry([PHYSICS]))
+    stream.tend()
+    assert written_by_tasks(f"{target}/bronze") == 1
