@@ -153,3 +153,11 @@ def test_tasks_write_the_messages_that_waited_for_a_schema(spark, data, target):
     data.add("schema_registry", b.full_registry([PHYSICS]))
     stream.tend()
     assert written_by_tasks(f"{target}/bronze") == 1
+
+
+def test_tasks_write_the_pages_that_the_platform_lands(spark, data, target):
+    data.add("schema_registry", b.full_registry([PHYSICS]))
+    data.add("stored_files", [b.reading(1, 0, b.user_file_text("ann", "ann"))])
+    data.add("page_captures", [b.capture(1, 1, PacketID=1)])
+    fates = platform.capture_to_bronze_end_to_end(spark, data.path, target)
+    assert (values_of(fates, "landed"), written_by_tasks(f"{target}/bronze")) == ([1], 1)
