@@ -161,3 +161,10 @@ def test_tasks_write_the_pages_that_the_platform_lands(spark, data, target):
     data.add("page_captures", [b.capture(1, 1, PacketID=1)])
     fates = platform.capture_to_bronze_end_to_end(spark, data.path, target)
     assert (values_of(fates, "landed"), written_by_tasks(f"{target}/bronze")) == ([1], 1)
+
+
+def test_tasks_write_the_messages_that_the_ledger_lists(spark, data, target):
+    data.add("topic_messages", [b.message(n, b.framed(b.envelope(n))) for n in (1, 2, 4)])
+    ranges = consumer.landed_offset_ranges(spark, data.path, target)
+    assert rows_of(ranges, "first_offset", "last_offset") == [(1, 2), (4, 4)]
+    assert written_by_tasks(f"{target}/bronze") == 1
