@@ -168,3 +168,10 @@ def test_tasks_write_the_messages_that_the_ledger_lists(spark, data, target):
     ranges = consumer.landed_offset_ranges(spark, data.path, target)
     assert rows_of(ranges, "first_offset", "last_offset") == [(1, 2), (4, 4)]
     assert written_by_tasks(f"{target}/bronze") == 1
+
+
+def test_gold_follows_the_bronze_that_tasks_wrote(spark, data, target):
+    body = b.framed(b.envelope(payload={"CompletedLaps": 0, "CurrentTyreSet": 2}))
+    data.add("topic_messages", [b.message(1, body, topic=GRAPHICS.topic)])
+    stints = lake.stream_bronze_to_gold(spark, data.path, target)
+    assert (values_of(stints, "tyre_set"), written_by_tasks(f"{target}/bronze")) == ([2], 1)
