@@ -114,6 +114,10 @@ class OpenBuckets(ClockedStream):
         path, schema = f"{self.target}/{self.name}/closed", f"{_STREAM_DDL}, {_BUCKET_DDL}"
         return AppendTable(self.spark, path, f"{schema}, date date", ["first_record_id"], ["date"])
 
+    def rows(self) -> DataFrame:
+        # Spark prunes no column across a micro-batch, so the payloads must be dropped ahead of it.
+        return self.events.select(*STREAM, "event_time", "received_at", *self.details())
+
     def details(self) -> list[Column]:
         return [F.col("record_id"), F.col("schema_version")]
 

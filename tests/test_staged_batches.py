@@ -88,6 +88,11 @@ def test_open_buckets_keep_no_payload(events, target):
     assert not {"event", "physics", "graphics", "statics"} & set(kept)
 
 
+def test_open_buckets_read_no_payload(events, target):
+    plan = final_plan(OpenBuckets(events, target).rows())
+    assert "record_id" in plan and not any(name in plan for name in ("physics", "graphics"))
+
+
 def test_inference_groups_messages_without_their_payloads(spark, data):
     payloads = [{"a": None}, {"a": 1, "b": [1.5]}, {"a": 2.5, "b": []}, {}]
     bodies = [b.framed(b.envelope(payload=payload)) for payload in payloads]
