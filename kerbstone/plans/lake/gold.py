@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,12 @@ def _pace() -> list[Column]:
     ]
 
 
+def dealt_out(load: DataFrame, messages: int) -> DataFrame:
+    """A load of so many ``messages`` in even parts of bounded size, at least one for each core."""
+    cores = load.sparkSession.sparkContext.defaultParallelism
+    return load.repartition(max(ceil(messages / MESSAGES_PER_TASK), cores), *POSITION)
+
+
 def refresh_lake(
     messages: DataFrame, target: str, loads_per_commit: int = LOADS_PER_COMMIT
 ) -> GoldTables:
@@ -141,9 +148,8 @@ def refresh_lake(
             writes = [partial(bronze.append_missing, readable), partial(quarantine.add, decoded)]
             run_together(spark, writes)
         sizes = checkpoint(load_sizes(taken))
-        blocks = sizes.agg(F.ceil(F.sum("messages") / MESSAGES_PER_TASK)).first()[0]
-        tasks = max(blocks, spark.sparkContext.defaultParallelism)
-        silver.apply(bronze.partitions_of(sizes).repartition(tasks, *POSITION), sizes)
+        (count,) = sizes.agg(F.sum("messages")).first()
+        silver.apply(dealt_out(bronze.partitions_of(sizes), count), sizes)
         gold.refresh(silver)
     return gold
 

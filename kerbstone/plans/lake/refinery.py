@@ -12,7 +12,7 @@ from kerbstone.plans.ingest.bronze import BRONZE_DDL, BronzeStore
 from kerbstone.plans.ingest.windows import FALLBACK_IDS
 from kerbstone.plans.ingest.write_reports import WriteReports
 from kerbstone.plans.lake.daily_merge import SilverEvents
-from kerbstone.plans.lake.gold import GoldTables
+from kerbstone.plans.lake.gold import GoldTables, dealt_out
 from kerbstone.sources.sinks import no_rows
 from kerbstone.sources.topics import topics_in
 
@@ -46,8 +46,8 @@ class Refinery:
     def landed(self, after: int, until: int) -> DataFrame:
         """The bronze rows of some batches; the fallback ids of bronze are empty again."""
         bounds = F.explode(F.array("first_offset", "last_offset")).alias("msg_offset")
-        windows = self.reports.read(after, until).select("*", bounds)
-        windows = windows.withColumns(calendar_parts("start_ms"))
+        reported = self.reports.read(after, until)
+        windows = reported.select("*", bounds).withColumns(calendar_parts("start_ms"))
         nearby = [
             self.bronze.table(name).partitions_of(
                 windows.where(F.col("bronze_table") == name), rising="msg_offset"
@@ -57,4 +57,6 @@ class Refinery:
         rows = stack([no_rows(self.bronze.spark, BRONZE_DDL), *nearby])
         for name, fallback in FALLBACK_IDS.items():
             rows = rows.replace(fallback, "", [name])
-        return rows.join(self.reports.messages(after, until), list(POSITION), "left_semi")
+        (count,) = reported.agg(F.zeroifnull(F.sum("records"))).first()
+        places = dealt_out(self.reports.messages(after, until), count).hint("shuffle_hash")
+        return dealt_out(rows, count).join(places, list(POSITION), "left_semi")

@@ -96,6 +96,19 @@ def test_many_partitions_are_listed_by_fewer_tasks(spark, windowed, target):
     assert (held.count(), written_by_tasks(table.path)) == (2 * USERS, USERS)
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_mounted_partitions_need_no_hadoop_call_each(spark, windowed, target, monkeypatch, scheme):
+    def exists(files, path, exists=FileSystem.exists):
+        asked.append(path)
+        return exists(files, path)
+
+    table, asked = BronzeStore(spark, f"{scheme}{target} 100%").table(PHYSICS.table), []
+    table.append(windowed.where("msg_offset < 3"))
+    monkeypatch.setattr(FileSystem, "exists", exists)
+    assert values_of(table.partitions_of(windowed), "msg_offset") == [0, 1, 2]
+    assert asked == [table.path]
+
+
 def test_only_large_documents_are_joined_to_their_heads(spark, windowed, target, monkeypatch):
     saved, joined = SavedWindows(spark, target), []
     saves = [saved.save(windowed.where("msg_offset < 3").withColumn("usuario_id", F.lit("ann")))]

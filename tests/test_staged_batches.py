@@ -14,6 +14,8 @@ from kerbstone.settings import ProducerSettings
 from kerbstone.sources.bodies import AvroBodies
 from kerbstone.sources.registry import read_registry
 from kerbstone.sources.tables import read_table
+from kerbstone.streaming.consumer import table_settings
+from kerbstone.streaming.lake import LakeStream
 from kerbstone.streaming.open_buckets import OpenBuckets
 from kerbstone.streaming.producer import EventStream
 from kerbstone.streaming.window_closing import WindowClosing
@@ -25,7 +27,7 @@ from tests.scans import final_plan
 def first_given_to(owner, method, look, run):
     """Stop ``run`` when it reaches a method, and return a ``look`` at that method's frame."""
 
-    def stop(rows, *_):
+    def stop(rows, *_, **__):
         raise InterruptedError(look(rows))
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError) as stopped:
@@ -116,6 +118,20 @@ def test_a_large_load_reaches_silver_in_more_tasks(spark, data, target, monkeypa
     assert load == (count // 5, count)
 
 
+def test_a_large_landed_batch_reaches_silver_in_more_tasks(spark, data, target, monkeypatch):
+    count = 10 * spark.sparkContext.defaultParallelism
+    data.add("topic_messages", [b.message(n, b.framed(b.envelope(n))) for n in range(count)])
+    monkeypatch.setattr(gold, "MESSAGES_PER_TASK", 5)
+    stream = LakeStream(spark, table_settings(spark, data.path, target))
+    load = first_given_to(
+        gold.SilverEvents,
+        "apply",
+        lambda rows: (rows.rdd.getNumPartitions(), rows.count()),
+        lambda: stream.write(read_table(spark, data.path, "topic_messages"), 0),
+    )
+    assert load == (count // 5, count)
+
+
 def test_column_statistics_make_no_row_per_value(spark, data):
     slips = [[1.0, -0.0, 0.0, None], [float("nan"), float("-inf"), 1.0], [], None]
     data.add("telemetry_events", [b.event(1, physics={"WheelSlip": slip}) for slip in slips])
