@@ -20,7 +20,7 @@ from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.landing import Consumer
 from kerbstone.plans.ingest.messages import is_readable
 from kerbstone.plans.ingest.windows import CALENDAR, CALENDAR_DDL, PARTITIONS, with_fallback_ids
-from kerbstone.session import cached, output_folder, run_together
+from kerbstone.session import output_folder, run_together, staged
 from kerbstone.settings import ConsumerSettings
 from kerbstone.sources.sinks import WRITE_ERRORS, AppendTable
 from kerbstone.sources.tables import table_path
@@ -47,7 +47,7 @@ class LandingStream(TopicStream):
 
     @abstractmethod
     def store(self, decoded: DataFrame) -> None:
-        """Land or set aside a cached batch of decoded messages."""
+        """Land or set aside a staged batch of decoded messages."""
 
     def observed(self) -> dict[str, Column]:
         has_value = F.isnotnull("msg_value")
@@ -59,7 +59,7 @@ class LandingStream(TopicStream):
         }
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.consumer.decode(batch)) as decoded:
+        with staged(self.consumer.decode(batch)) as decoded:
             self.store(decoded)
 
     def tend(self) -> None:

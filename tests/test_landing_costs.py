@@ -4,8 +4,9 @@ import pytest
 
 from kerbstone.model.pages import PHYSICS
 from kerbstone.plans.ingest.landing import Consumer
+from kerbstone.plans.ingest.write_reports import WriteReports
 from kerbstone.sources.tables import read_table
-from kerbstone.streaming import consumer
+from kerbstone.streaming import consumer, platform
 from tests import builders as b
 from tests.builders import rows_of, values_of
 from tests.scans import final_plan
@@ -36,3 +37,24 @@ def test_released_messages_are_not_decoded_again_after_others_are_set_aside(spar
     data.add("schema_registry", b.full_registry([PHYSICS]))
     waiting.release_held(store)
     assert stored == [(['{"Gear":3}'], False)]
+
+
+@pytest.fixture
+def reports_read_payloads(monkeypatch):
+    """For each reported batch, whether its payloads are read along with its offsets."""
+
+    def add(reports, landed, add=WriteReports.add):
+        answers.append("payload" in final_plan(landed.select("msg_offset")))
+        add(reports, landed)
+
+    answers = []
+    monkeypatch.setattr(WriteReports, "add", add)
+    return answers
+
+
+def test_the_platform_reports_from_narrow_columns(spark, data, target, reports_read_payloads):
+    data.add("schema_registry", b.full_registry([PHYSICS]))
+    data.add("stored_files", [b.reading(1, 0, b.user_file_text("ann", "ann"))])
+    data.add("page_captures", [b.capture(1, 1, PacketID=1)])
+    fates = platform.capture_to_bronze_end_to_end(spark, data.path, target)
+    assert (values_of(fates, "landed"), reports_read_payloads) == ([1], [False])
