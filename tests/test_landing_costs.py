@@ -3,7 +3,7 @@
 import pytest
 
 from kerbstone.model.pages import PHYSICS
-from kerbstone.plans.ingest.landing import Consumer
+from kerbstone.plans.ingest.landing import Consumer, bronze_backfill
 from kerbstone.plans.ingest.write_reports import WriteReports
 from kerbstone.sources.tables import read_table
 from kerbstone.streaming import consumer, platform
@@ -58,3 +58,9 @@ def test_the_platform_reports_from_narrow_columns(spark, data, target, reports_r
     data.add("page_captures", [b.capture(1, 1, PacketID=1)])
     fates = platform.capture_to_bronze_end_to_end(spark, data.path, target)
     assert (values_of(fates, "landed"), reports_read_payloads) == ([1], [False])
+
+
+@pytest.mark.parametrize("load", [consumer.topics_to_bronze_stream, bronze_backfill])
+def test_loads_report_from_narrow_columns(spark, data, target, reports_read_payloads, load):
+    data.add("topic_messages", 2 * [b.message(1, b.framed(b.envelope()))])
+    assert (load(spark, data.path, target).count(), reports_read_payloads) == (1, [False])
