@@ -4,14 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstone.functions.columns import quoted
+
 
 def as_intervals(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Each key's values of ``number`` as the fewest intervals."""
-    points = rows.select(*keys, F.col(number).alias("first"), F.col(number).alias("last"))
-    return merge_intervals(points, keys)
+    """Each key's values of ``number`` as the fewest intervals.
+
+    Tasks first pack 64 neighbouring numbers into the bits of a word, so only words and their runs
+    of set bits are shuffled and sorted, not a row per number.
+    """
+    words = rows.groupBy(*keys, F.col(number).bitwiseAND(-64).alias("base")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({quoted(number)} & 63))) AS bits")
+    )
+    firsts = _numbers_at("bits & ~shiftleft(bits, 1)").alias("first")
+    lasts = _numbers_at("bits & ~shiftrightunsigned(bits, 1)").alias("last")
+    return merge_intervals(words.select(*keys, F.inline(F.arrays_zip(firsts, lasts))), keys)
+
+
+def _numbers_at(bits: str) -> Column:
+    """The numbers, from a word's ``base`` on, for which the SQL expression ``bits`` has a 1."""
+    places = f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
+    return F.expr(f"transform({places}, place -> base + place)")
 
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

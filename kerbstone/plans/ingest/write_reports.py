@@ -20,7 +20,7 @@ from kerbstone.operators.joins import lookup
 from kerbstone.operators.rows import stack
 from kerbstone.plans.ingest.bronze import BRONZE_DDL
 from kerbstone.plans.ingest.windows import WINDOW, schema_versions
-from kerbstone.session import cached
+from kerbstone.session import cached, checkpoint
 from kerbstone.sources.commits import CommitLog
 from kerbstone.sources.sinks import AppendTable, no_rows
 
@@ -66,7 +66,7 @@ class WriteReports:
         return merge_intervals(stack([self._carried(), self._archive.read()]), _BLOCK)
 
     def add(self, landed: DataFrame) -> None:
-        """Report cached, distinct, windowed rows that bronze now holds, unless they have been."""
+        """Report staged, distinct, windowed rows that bronze now holds, unless they have been."""
         landed = landed.withColumn("block", F.shiftright("msg_offset", BLOCK_BITS))
         reach = F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
         with cached(landed.groupBy(*_BLOCK).agg(*reach)) as touched:
@@ -76,7 +76,7 @@ class WriteReports:
             )
             repeated = members(overlaps, _PARTITION, "msg_offset")
             new = landed.join(repeated, list(POSITION), "left_anti")
-            offsets = as_intervals(new, _BLOCK, "msg_offset")
+            offsets = checkpoint(as_intervals(new, _BLOCK, "msg_offset"))
             with self._commits.committing() as commit:
                 windows = _summaries(new, commit.number)
                 commit.write(

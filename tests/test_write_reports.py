@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from kerbstone.operators.intervals import members, merge_intervals
+from kerbstone.operators.intervals import as_intervals, members, merge_intervals
 from kerbstone.plans.ingest import write_reports
 from kerbstone.plans.ingest.windows import in_windows
 from kerbstone.plans.ingest.write_reports import WriteReports
@@ -37,6 +37,20 @@ def reports(spark, target, monkeypatch):
     return WriteReports(spark, target)
 
 
+def test_numbers_become_the_runs_that_they_form(spark):
+    extremes = [-(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1]
+    numbers = {*extremes, *range(-70, 200), *random.Random(0).sample(range(-900, 900), 1200)}
+    rows = spark.createDataFrame(2 * [(None, n) for n in numbers], "key string, n bigint")
+    firsts, lasts = (sorted(n for n in numbers if n + step not in numbers) for step in (-1, 1))
+    runs = rows_of(as_intervals(rows, ["key"], "n"), "first", "last")
+    assert sorted(runs) == list(zip(firsts, lasts))
+
+
+def test_dense_numbers_are_not_sorted_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr("kerbstone.operators.intervals.merge_intervals", lambda rows, _: rows)
+    assert as_intervals(spark.range(6400).selectExpr("0 key", "id"), ["key"], "id").count() == 100
+
+
 def test_intervals_merge_into_the_runs_of_their_union(spark):
     luck = random.Random(0)
     starts = [(luck.randrange(2), luck.randrange(-60, 60)) for _ in range(60)]
