@@ -9,7 +9,12 @@ from kerbstone.functions.columns import first_that_applies
 from kerbstone.functions.text import non_empty
 from kerbstone.operators.joins import measured
 from kerbstone.operators.timeline import Timeline, next_row, previous
-from kerbstone.plans.capture.user_files import READING_ORDER, read_user_files, user_file_rows
+from kerbstone.plans.capture.user_files import (
+    READING_ORDER,
+    read_user_files,
+    stored_user_files,
+    user_file_rows,
+)
 from kerbstone.session import checkpoint
 from kerbstone.sources.tables import read_table
 
@@ -76,7 +81,7 @@ def active_user_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         "display_name": F.col("active_user.display_name"),
         "cached_users": F.size("users"),
     }
-    return read_user_files(read_table(spark, data_dir, "stored_files")).select(
+    return stored_user_files(spark, data_dir).select(
         "file_id",
         "run_id",
         status.alias("status"),

@@ -17,14 +17,13 @@ from kerbstone.plans.accounts.logins import accepted, read_logins
 from kerbstone.plans.capture.user_files import (
     READING_ORDER,
     USER_DETAILS,
-    read_user_files,
+    stored_user_files,
     user_entries,
 )
 from kerbstone.session import checkpoint, output_folder
 from kerbstone.sources.documents import write_listings
 from kerbstone.sources.filesystem import fits_folder_name, folder_value
 from kerbstone.sources.sinks import AppendTable, Snapshots
-from kerbstone.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +109,7 @@ def user_cache_load(spark: SparkSession, data_dir: str, target: str | None = Non
 
     Malformed files are kept in ``quarantine/user_files`` and their number is logged.
     """
-    readings = read_user_files(read_table(spark, data_dir, "stored_files"))
+    readings = stored_user_files(spark, data_dir)
     path = f"{output_folder(spark, target)}/quarantine/user_files"
     malformed = AppendTable(spark, path, TABLES["stored_files"], key=["file_id"])
     malformed.append_missing(readings.where("NOT is_readable"))
@@ -123,7 +122,7 @@ def user_cache_load(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def cached_user_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fold all user-file readings into one user directory per machine, and store it."""
-    directory = user_directory(read_user_files(read_table(spark, data_dir, "stored_files")))
+    directory = user_directory(stored_user_files(spark, data_dir))
     return Snapshots(spark, f"{output_folder(spark, target)}/users").replace("directory", directory)
 
 
@@ -131,7 +130,7 @@ def user_cache_login_merge(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge accepted logins into each machine's user cache, and store the new user files."""
-    entries = current_entries(read_user_files(read_table(spark, data_dir, "stored_files")))
+    entries = current_entries(stored_user_files(spark, data_dir))
     users = checkpoint(merge_logins(entries, accepted(read_logins(spark, data_dir))))
     stored = Snapshots(spark, f"{output_folder(spark, target)}/users")
     stored.commit(files=partial(write_user_files, users))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.columns import computed_once, holds
 from kerbstone.functions.json_text import document, is_optional_text, parse_document
 from kerbstone.functions.text import non_empty, or_empty
 from kerbstone.functions.times import parse_iso
+from kerbstone.operators.rows import spread
+from kerbstone.sources.tables import read_table
 
 READING_ORDER = ("read_at", "file_id")
 USER_DETAILS = ("email", "display_name", "created_at")
@@ -69,6 +71,11 @@ def read_user_files(stored_files: DataFrame) -> DataFrame:
     )
 
 
+def stored_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_user_files`` of all stored readings, on all cores however well they compress."""
+    return read_user_files(spread(read_table(spark, data_dir, "stored_files")))
+
+
 def user_entries(readings: DataFrame, *kept: str) -> DataFrame:
     """One row per listed user, numbered from 1 in ``entry_no``, with the columns ``kept``."""
     entries = readings.select(*kept, F.posexplode("users").alias("place", "user"))

@@ -25,6 +25,13 @@ def test_each_reading_says_who_is_active_or_why_nobody_is(spark, data):
     ]
 
 
+def test_user_files_of_one_split_are_parsed_on_all_cores(spark, data):
+    cores = spark.sparkContext.defaultParallelism
+    add_readings(data, *[user_file_text("ann", "ann")] * 4 * cores)
+    readings = active_user_resolution(spark, data.path)
+    assert (readings.rdd.getNumPartitions(), readings.count()) == (cores, 4 * cores)
+
+
 def test_only_a_new_and_listed_active_id_changes_the_identity(spark, data):
     ann = user_file_text("ann", "ann")
     renamed = user_file_text("ann", {"id": "ann", "display_name": "Annie"})
