@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.model.schemas import TABLES
 from kerbstone.operators.joins import measured
 from kerbstone.operators.rows import stack
 from kerbstone.plans.delivery.metrics import total_counters
+from kerbstone.plans.delivery.publisher import is_undelivered
+from kerbstone.session import checkpoint
 from kerbstone.sources.commits import CommitLog
 from kerbstone.sources.filesystem import FileSystem, literal_path
 from kerbstone.sources.sinks import COMMIT_MARKER, no_rows
 from kerbstone.sources.small_files import appender
 from kerbstone.sources.tables import table_path
+from kerbstone.sources.topics import topics_in
 
 _MESSAGE = ("run_id", "topic", "message_id")
 
@@ -46,16 +49,24 @@ class Journal:
         """The producer's counters and backlog over all its starts; no entry is read for them."""
         return self._totals.note().get("totals", {})
 
-    def record_batch(self, entry: str, messages: DataFrame, sent: DataFrame) -> None:
-        """Note a batch of outgoing messages, of which all but those ``sent`` are dead letters."""
-        messages, sent = (m.withColumnRenamed("created_at", "logged_at") for m in (messages, sent))
-        failed = messages.select(*_MESSAGE, "logged_at").join(sent, "message_id", "left_anti")
-        letters = messages.join(measured(failed.select("message_id")), "message_id", "left_semi")
+    def record_batch(self, entry: str, messages: DataFrame, dead: DataFrame) -> None:
+        """Note a batch of staged messages; those with one of the distinct keys ``dead`` failed."""
+        messages = messages.withColumnRenamed("created_at", "logged_at")
+        key, dead = dead.columns, measured(dead)
+        counts = checkpoint(
+            messages.join(dead.withColumn("is_dead", F.lit(True)), key, "left")
+            .groupBy("run_id", "topic", "problem", "is_dead")
+            .agg(F.max("logged_at").alias("logged_at"), F.count("*").alias("messages"))
+        )
+        sent, failed = counts.where(F.isnull("is_dead")), counts.where("is_dead")
+        # These include the topics that were refused in an earlier attempt at the batch.
+        refused = topics_in(failed.where(F.isnull("problem")))
+        letters = messages.where(is_undelivered(refused)).join(dead, key, "left_semi")
         self._write(
             entry,
-            _per_batch(messages, "enqueue"),
-            _per_batch(sent, "publish_ok"),
-            _per_batch(letters, "publish_error"),
+            _per_batch(counts, "enqueue", F.sum("messages")),
+            _per_batch(sent, "publish_ok", F.sum("messages")),
+            _per_batch(failed, "publish_error", F.sum("messages")),
             _per_message(letters, "buffered", "message_key", "payload"),
         )
 
@@ -93,11 +104,11 @@ class Journal:
         return f"{self.path}/entry={entry}/{COMMIT_MARKER}"
 
 
-def _per_batch(messages: DataFrame, kind: str) -> DataFrame:
+def _per_batch(messages: DataFrame, kind: str, count: Column | None = None) -> DataFrame:
     return messages.groupBy("run_id", "topic").agg(
         F.lit(kind).alias("event_kind"),
         F.max("logged_at").alias("logged_at"),
-        F.count("*").alias("messages"),
+        (F.count("*") if count is None else count).alias("messages"),
     )
 
 

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone.sources.filesystem import literal_path, scratch_folder
 
@@ -19,6 +20,9 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 4
 # A task holds one row group of staged rows in memory, and no split is smaller than one.
 STAGED_ROW_GROUP_BYTES = 8 * 2**20
+PARQUET_PAGE_BYTES = 2**20
+# A task stages its rows in at most this many files at once.
+STAGED_LANES = 8
 
 RUNTIME_DEFAULTS = {
     # Split hot join keys early, and even where that costs the next operator a shuffle.
@@ -113,17 +117,39 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, lane: Column | None = None) -> Iterator[DataFrame]:
     """Keep wide ``rows`` for several actions, as Parquet files in the shared folder.
 
     A cache holds them unpacked, in one block per input split, and every action reads whole blocks.
     Of these files it reads only its own columns, a bounded split per task.
+
+    Rows with different ``lane`` numbers go to different files, as far as ``STAGED_LANES`` reach, so
+    that Parquet's statistics let a filter skip the others. That changes a setting for the length of
+    the write, so ``rows`` must have their session to themselves, as a micro-batch does.
     """
     spark = rows.sparkSession
     with scratch_folder(spark, shared_root(spark)) as folder:
-        writer = rows.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES)
-        writer.parquet(f"{folder}/rows", compression="zstd")
-        yield spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))
+        path = f"{folder}/rows"
+        if lane is None:
+            writer = rows.write.option("parquet.block.size", STAGED_ROW_GROUP_BYTES)
+            writer.parquet(path, compression="zstd")
+        else:
+            _write_lanes(rows, lane, path)
+        yield spark.read.schema(rows.schema).parquet(literal_path(path), recursiveFileLookup=True)
+
+
+def _write_lanes(rows: DataFrame, lane: Column, path: str) -> None:
+    """Write a task's lanes side by side, without a sort; they share one file's buffer space."""
+    buffers = {
+        "parquet.block.size": STAGED_ROW_GROUP_BYTES // STAGED_LANES,
+        "parquet.page.size": PARQUET_PAGE_BYTES // STAGED_LANES,
+        "parquet.dictionary.page.size": PARQUET_PAGE_BYTES // STAGED_LANES,
+    }
+    numbered = rows.withColumn("lane", F.pmod(F.zeroifnull(lane), F.lit(STAGED_LANES)))
+    # Spark sorts the remaining rows as soon as a task has this many files open.
+    limit = str(STAGED_LANES + 1)
+    with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", limit):
+        numbered.write.options(**buffers).partitionBy("lane").parquet(path, compression="zstd")
 
 
 @contextmanager

@@ -119,11 +119,14 @@ class AppendTable:
         If copies agree only in some leading partition columns, name those as ``within``.
         """
         key = list(key or self.key)
-        apart = [name for name in key if name in SEPARATE_COUNTERS]
-        scans = self._scans(rows.dropna(subset=key), within or self.partition_by, key[-1], apart)
-        near = [held.where(_in_ranges(key[-1], ranges)).select(*key) for held, ranges in scans]
+        near = self._keys_near(rows, key, within or self.partition_by)
         return rows.join(stack(near).distinct(), key, "left_anti") if near else rows
 
+    def keys_near(self, rows: DataFrame) -> DataFrame:
+        """The distinct keys that ``missing`` compares ``rows`` with."""
+        near = self._keys_near(rows, list(self.key), self.partition_by)
+        return stack([no_rows(self.spark, self.schema).select(*self.key), *near]).distinct()
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows that are not there yet; ``rows`` must not repeat a key."""
         self.append(self.missing(rows))
@@ -177,6 +180,11 @@ class AppendTable:
         tests = " OR ".join(f"startswith({name}, '{DIGEST_PREFIX}')" for name in self._texts)
         return f"coalesce({tests}, false)"
 
+    def _keys_near(self, rows: DataFrame, key: list[str], levels: Sequence[str]) -> list[DataFrame]:
+        apart = [name for name in key if name in SEPARATE_COUNTERS]
+        scans = self._scans(rows.dropna(subset=key), levels, key[-1], apart)
+        return [held.where(_in_ranges(key[-1], ranges)).select(*key) for held, ranges in scans]
+
     def _scans(
         self,
         rows: DataFrame,

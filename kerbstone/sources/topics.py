@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import IntEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions.times import date_of
@@ -160,5 +160,10 @@ def topics_in(rows: DataFrame, column: str = "topic") -> list[str]:
     return sorted(row[column] for row in found)
 
 
+def topic_number(known: Iterable[str]) -> Column:
+    """The place of a row's ``topic`` among some ``known`` ones, from 1; 0 for any other."""
+    return F.array_position(F.lit(list(known)).cast("array<string>"), F.col("topic"))
+
+
 def _of_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

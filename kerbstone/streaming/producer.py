@@ -162,7 +162,12 @@ class EventStream(PublishingStream):
 
     def publish(self, batch: DataFrame, batch_id: int, record: Recorder) -> None:
         self.publisher.publish(
-            spread(batch), Origin.EVENTS, sequence="record_id", time="received_at", record=record
+            spread(batch),
+            Origin.EVENTS,
+            sequence="record_id",
+            time="received_at",
+            record=record,
+            in_lanes=True,
         )
 
 

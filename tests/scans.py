@@ -29,9 +29,18 @@ def partition_filters(frame: DataFrame) -> list[str]:
 
 def files_scanned(frame: DataFrame) -> int:
     """Run a frame without joins, and add up the metric 'number of files read' of its scans."""
+    return _scanned(frame, "numFiles")
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Like ``files_scanned``, for the rows that its scans could not skip."""
+    return _scanned(frame, "numOutputRows")
+
+
+def _scanned(frame: DataFrame, metric: str) -> int:
     frame.collect()
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(i).metrics().apply("numFiles").value() for i in range(leaves.size()))
+    return sum(leaves.apply(i).metrics().apply(metric).value() for i in range(leaves.size()))
 
 
 @contextmanager
