@@ -123,12 +123,22 @@ class SilverEvents:
                 value = parse_payload("untyped_payload", [field])[field.name]
                 rows = rows.withColumn(field.name, text_of(value) if field.is_text else value)
             frames.append(rows)
-        return self._current(stack(frames), self.ledger())
+        return self._current(stack(frames), _repeated(self.ledger()))
 
-    def table(self, kind: PageKind, of: Located | None = None) -> DataFrame:
-        """The events of one kind's topic with that kind's fields; all, or ``of`` some sessions."""
+    def table(
+        self, kind: PageKind, of: Located | None = None, repeats: DataFrame | None = None
+    ) -> DataFrame:
+        """The events of one kind's topic with that kind's fields; all, or ``of`` some sessions.
+
+        Several tables share one pass over the ledger if they are given those sessions' ``repeats``.
+        """
         inserted = self.files.read(_table_name(kind), _schema(kind), of)
-        return self._current(inserted, self.ledger(of).where(F.col("topic") == kind.topic))
+        repeats = self.repeats([kind], of) if repeats is None else repeats
+        return self._current(inserted, repeats.where(F.col("topic") == kind.topic))
+
+    def repeats(self, kinds: Sequence[PageKind], of: Located | None = None) -> DataFrame:
+        """The events of some kinds that were sent more than once; all, or ``of`` some sessions."""
+        return _repeated(self.ledger(of).where(F.col("topic").isin([k.topic for k in kinds])))
 
     def last_commit(self) -> int:
         return self.files.commits.last()
@@ -142,16 +152,7 @@ class SilverEvents:
         return self.files.commits.read("revisions", "session_id string", since_commit)
 
     @staticmethod
-    def _current(inserted: DataFrame, ledger: DataFrame) -> DataFrame:
-        repeated = (
-            ledger.groupBy(*IDENTITY)
-            .agg(
-                F.count("*").alias("copies"),
-                F.max("broker_ts").alias("last_seen"),
-                F.min(F.struct(*ARRIVAL)).alias("first"),
-            )
-            .where("copies > 1")
-        )
+    def _current(inserted: DataFrame, repeated: DataFrame) -> DataFrame:
         return (
             inserted.join(repeated, list(IDENTITY), "left")
             .where(F.isnull("first") | (F.col("first") == F.struct(*ARRIVAL)))
@@ -161,6 +162,18 @@ class SilverEvents:
         )
 
 
+def _repeated(ledger: DataFrame) -> DataFrame:
+    return (
+        ledger.groupBy(*IDENTITY)
+        .agg(
+            F.count("*").alias("copies"),
+            F.max("broker_ts").alias("last_seen"),
+            F.min(F.struct(*ARRIVAL)).alias("first"),
+        )
+        .where("copies > 1")
+    )
+
+
 def _schema(kind: PageKind | None) -> str:
     typed = [f"{field.name} {field.data_type.simpleString()}" for field in _fields(kind)]
     own = "broker_ts timestamp, apart bigint, load_day date, untyped_payload string"

@@ -40,11 +40,12 @@ def advance_states(
     carried = checkpoint(states.join(silver.revised(since_commit), "session_id", "left_anti"))
     own_rows = carried.where(F.isnull("lap_no")).select("session_id", "track")
     afresh = silver.files.locate(sessions.join(own_rows, "session_id", "left_anti"))
+    has_ids = "usuario_id <> '' AND event_id <> ''"
+    repeats = checkpoint(silver.repeats((GRAPHICS, STATIC), afresh).where(has_ids))
 
     def events(kind: PageKind) -> DataFrame:
         gained = lookup(silver.inserted(kind, since_commit), own_rows, "session_id", "left_semi")
-        rows = stack([gained, silver.table(kind, afresh)])
-        return rows.where("usuario_id <> '' AND event_id <> ''")
+        return stack([gained, silver.table(kind, afresh, repeats)]).where(has_ids)
 
     graphics = events(GRAPHICS).withColumn("graphics", F.struct(*_LAP_FIELDS))
     measures = lap_measures(graphics, days=F.collect_set("load_day"))

@@ -59,4 +59,6 @@ class Refinery:
             rows = rows.replace(fallback, "", [name])
         (count,) = reported.agg(F.zeroifnull(F.sum("records"))).first()
         places = dealt_out(self.reports.messages(after, until), count).hint("shuffle_hash")
-        return dealt_out(rows, count).join(places, list(POSITION), "left_semi")
+        # No place is reported twice. Spark would repeat a semi-join for each table, ahead of the
+        # dealing out, and so shuffle the payloads twice.
+        return dealt_out(rows, count).join(places, list(POSITION))

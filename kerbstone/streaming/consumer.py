@@ -24,6 +24,7 @@ from kerbstone.session import output_folder, run_together, staged
 from kerbstone.settings import ConsumerSettings
 from kerbstone.sources.sinks import WRITE_ERRORS, AppendTable
 from kerbstone.sources.tables import table_path
+from kerbstone.sources.topics import topic_number
 from kerbstone.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,9 @@ class LandingStream(TopicStream):
         }
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(self.consumer.decode(batch)) as decoded:
+        # Each table, and the quarantine, then skips the files of the others.
+        lane = F.when(is_readable(), topic_number(self.settings.tables)).otherwise(-1)
+        with staged(self.consumer.decode(batch), lane) as decoded:
             self.store(decoded)
 
     def tend(self) -> None:
