@@ -45,15 +45,16 @@ def load_sizes(messages: DataFrame) -> DataFrame:
 
 def pending_loads(
     messages: DataFrame, recorded: DataFrame, loads_per_commit: int
-) -> Iterator[DataFrame]:
-    """The messages of the days whose ``load_sizes`` are not ``recorded``, oldest days first."""
-    changed = load_sizes(messages).exceptAll(recorded)
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The messages and ``load_sizes`` of days whose sizes are not ``recorded``, oldest first."""
+    changed = checkpoint(load_sizes(messages).exceptAll(recorded))
     days: list[date] = sorted(r.load_day for r in collect_bounded(changed, MAX_LOAD_DAYS, "days"))
     for first in range(0, len(days), loads_per_commit):
         some = days[first : first + loads_per_commit]
         start = datetime.combine(some[0], time.min, UTC)
         end = datetime.combine(some[-1], time.max, UTC)
-        yield messages.where(F.col("broker_ts").between(start, end) & load_day().isin(some))
+        taken = messages.where(F.col("broker_ts").between(start, end) & load_day().isin(some))
+        yield taken, changed.where(F.col("load_day").isin(some))
 
 
 class SilverEvents:
@@ -90,8 +91,12 @@ class SilverEvents:
         columns = ["topic", *ARRIVAL, *ENVELOPE, "payload", apart, load_day(), session_key()]
         with cached(decoded.select(*columns)) as loads:
             sessions = checkpoint(loads.select("session_key").distinct())
-            known = self.ledger(self.files.locate(sessions))
-            new = loads.select(*known.columns).join(known, list(POSITION), "left_anti")
+            earlier = self.files.locate(sessions)
+            known = self.ledger(earlier)
+            new = loads.select(*known.columns)
+            if earlier.places:
+                # Both the inserts and the ledger need these, and each would repeat the join.
+                new = checkpoint(new.join(known, list(POSITION), "left_anti"))
             inserts = checkpoint(
                 stack([known, new.withColumn("is_new", F.lit(True))])
                 .groupBy(*IDENTITY)
@@ -211,8 +216,8 @@ def merge_pending_days(
     A *load* is the messages that the broker took on one UTC day. A backlog is committed several
     loads at a time, which makes fewer files.
     """
-    for taken in pending_loads(messages, silver.loads(), loads_per_commit):
-        silver.apply(distinct_readable(taken), load_sizes(taken))
+    for taken, sizes in pending_loads(messages, silver.loads(), loads_per_commit):
+        silver.apply(distinct_readable(taken), sizes)
 
 
 def bronze_to_silver_merge(

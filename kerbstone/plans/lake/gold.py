@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from kerbstone.model.keys import POSITION, USER_SESSION
 from kerbstone.model.schemas import ENVELOPE_DDL, POSITION_DDL
 from kerbstone.plans.ingest.messages import MessageQuarantine, decode_messages, is_readable
-from kerbstone.plans.lake.daily_merge import (
-    LOADS_PER_COMMIT,
-    SilverEvents,
-    load_day,
-    load_sizes,
-    pending_loads,
-)
+from kerbstone.plans.lake.daily_merge import LOADS_PER_COMMIT, SilverEvents, load_day, pending_loads
 from kerbstone.plans.lake.lap_states import STATE_DDL, advance_states, laps_of, touched_sessions
 from kerbstone.plans.lake.session_files import SessionFiles
 from kerbstone.session import checkpoint, output_folder, run_together, staged
@@ -142,12 +136,11 @@ def refresh_lake(
     silver, gold = SilverEvents(spark, target), GoldTables(spark, target)
 
     gold.refresh(silver)
-    for taken in pending_loads(messages, silver.loads(), loads_per_commit):
+    for taken, sizes in pending_loads(messages, silver.loads(), loads_per_commit):
         with staged(decode_messages(taken.dropDuplicates(list(POSITION)))) as decoded:
             readable = decoded.where(is_readable()).select("*", load_day())
             writes = [partial(bronze.append_missing, readable), partial(quarantine.add, decoded)]
             run_together(spark, writes)
-        sizes = checkpoint(load_sizes(taken))
         (count,) = sizes.agg(F.sum("messages")).first()
         silver.apply(dealt_out(bronze.partitions_of(sizes), count), sizes)
         gold.refresh(silver)
